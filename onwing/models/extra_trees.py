@@ -1,0 +1,128 @@
+"""Extremely randomised trees (Geurts, Ernst and Wehenkel, 2006), which MLlib lacks.
+
+Every tree sees all training rows. A node draws one random cut per input and keeps the best. One pass
+grows a level of all trees, and since a cut needs only two sums per side, what it returns is small.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from functools import cache, partial
+from itertools import batched
+from typing import Self
+
+import numpy as np
+from pyspark import StorageLevel
+
+from onwing.models.base import Predictor, Regressor, Trial
+from onwing.models.data import Block, TrainingSet, sum_over
+from onwing.models.trees import BestSplits, Bins, Tree, TreeEnsemble, count_and_sum, training_columns
+
+_N_BINS = 256
+_MOST_NODES_PER_PASS = 65_536
+
+
+@dataclass(frozen=True)
+class ExtraTrees(Regressor):
+    """``max_leaves`` keeps deep trees from growing with the data; up to a depth of 12 it has no effect."""
+
+    n_trees: int = 100
+    max_depth: int = 10
+    max_leaves: int = 4096
+    min_split: int = 2
+    min_leaf: int = 1
+    seed: int = 42
+
+    predictor_type = TreeEnsemble
+
+    @classmethod
+    def fit_trials(cls, data: TrainingSet, trials: Sequence[Trial[Self]]) -> list[Predictor]:
+        bins = Bins.fit(data, _N_BINS)
+        forests = []
+        for trial in trials:
+            mean_label = data.label_summary(trial.held_out_fold).mean
+            forests.append([_RandomTree(trial, number, bins, mean_label) for number in range(trial.settings.n_trees)])
+        widest_level = max(min(2 ** (t.settings.max_depth - 1), t.settings.max_leaves, data.n_rows) for t in trials)
+
+        binned = data.blocks.map(bins.encode).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            everyone = [tree for forest in forests for tree in forest]
+            for group in batched(everyone, max(1, _MOST_NODES_PER_PASS // widest_level)):
+                while group := [tree for tree in group if tree.can_grow]:
+                    cuts = [tree.draw_cuts() for tree in group]
+                    for tree, own_cuts, sides in zip(group, cuts, sum_over(binned, partial(_measure, all_cuts=cuts))):
+                        tree.grow(own_cuts.last_left_bins, sides)
+        finally:
+            binned.unpersist()
+
+        def averaged(forest: Sequence[_RandomTree]) -> TreeEnsemble:
+            trees = [bins.decode(member.tree) for member in forest]
+            return TreeEnsemble(0.0, [replace(tree, value=tree.value / len(trees)) for tree in trees])
+
+        return [averaged(forest) for forest in forests]
+
+
+@dataclass(frozen=True)
+class _Cuts:
+    """One candidate cut per input for each node of a tree's newest level."""
+
+    tree: Tree
+    held_out_fold: int
+    last_left_bins: np.ndarray
+
+
+def _measure(block: Block, all_cuts: Sequence[_Cuts]) -> list[np.ndarray]:
+    """Per tree, an array of the shape (count or label sum, node, input, left or right)."""
+    columns_without = cache(partial(training_columns, block))
+    labels_without = cache(lambda fold: block.labels[block.training_rows(fold)])
+    measured = []
+    for cuts in all_cuts:
+        columns, labels = columns_without(cuts.held_out_fold), labels_without(cuts.held_out_fold)
+        n_nodes, n_inputs = cuts.last_left_bins.shape
+        # Rows that ended in an older leaf fall into the spare slot 0, which is dropped.
+        slots = np.maximum(cuts.tree.route(columns) - (len(cuts.tree) - n_nodes) + 1, 0)
+        left_cells = 2 * slots
+        sides = np.empty((2, n_nodes, n_inputs, 2))
+        for feature, last_left in enumerate(np.pad(cuts.last_left_bins.T, [(0, 0), (1, 0)])):
+            cells = count_and_sum(left_cells + (columns[feature] > last_left.take(slots)), labels, 2 * n_nodes + 2)
+            sides[:, :, feature] = cells.reshape(2, -1, 2)[:, 1:]
+        measured.append(sides)
+    return measured
+
+
+class _RandomTree:
+    """A growing tree. ``lowest`` and ``highest`` bound the bins that can occur in each of its newest nodes."""
+
+    def __init__(self, trial: Trial[ExtraTrees], tree_no: int, bins: Bins, mean_label: float):
+        self.settings, self.held_out_fold = trial.settings, trial.held_out_fold
+        self.random = np.random.default_rng([self.settings.seed, tree_no])
+        self.tree = Tree.leaf(mean_label)
+        self.highest = np.array([[len(edges) for edges in bins.edges]])
+        self.lowest = np.zeros_like(self.highest)
+
+    @property
+    def spare_leaves(self) -> int:
+        return self.settings.max_leaves - (len(self.tree) + 1) // 2
+
+    @property
+    def can_grow(self) -> bool:
+        return len(self.lowest) > 0 and self.tree.depth < self.settings.max_depth and self.spare_leaves > 0
+
+    def draw_cuts(self) -> _Cuts:
+        drawn = self.random.integers(self.lowest, np.maximum(self.highest, self.lowest + 1))
+        return _Cuts(self.tree, self.held_out_fold, drawn.astype(np.uint8))
+
+    def grow(self, last_left_bins: np.ndarray, sides: np.ndarray) -> None:
+        best = BestSplits.choose(sides[..., 0], sides[..., 1], self.settings.min_split, self.settings.min_leaf)
+        nodes = np.argsort(-best.gain, kind="stable")[: min(self.spare_leaves, np.count_nonzero(best.gain))]
+        features = best.candidate[nodes]
+        cuts = last_left_bins[nodes, features].astype(int)
+        counts, sums = best.sides[:, nodes].reshape(2, -1)
+        first_newest = len(self.tree) - len(self.lowest)
+        self.tree = self.tree.split(first_newest + nodes, features, cuts, sums / counts, best.gain[nodes])
+
+        self.lowest, self.highest = (np.repeat(bounds[nodes], 2, axis=0) for bounds in (self.lowest, self.highest))
+        left_children = 2 * np.arange(len(nodes))
+        self.highest[left_children, features] = cuts
+        self.lowest[left_children + 1, features] = cuts + 1
