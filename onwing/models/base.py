@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from onwing import cluster
 from onwing.models.data import INPUTS, NO_FOLD, Block, InputScaler, TrainingSet, sum_over
 from onwing.operators import metrics
-from onwing.operators.column_stats import as_matrix
+from onwing.operators.arrays import as_matrix
 from onwing.operators.folds import FOLD
 from onwing.schema import PREDICTION
 from onwing.sources import files

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from onwing import cluster
 from onwing.functions import sql
-from onwing.operators.column_stats import CrossProducts, as_matrix, column_statistics, cross_products
+from onwing.operators.arrays import as_matrix, in_chunks
+from onwing.operators.column_stats import CrossProducts, column_statistics, cross_products
 from onwing.operators.folds import FOLD
 from onwing.schema import LABEL, ROW_ID
 
@@ -186,25 +187,14 @@ def _add_arrays(left: list[np.ndarray], right: list[np.ndarray]) -> list[np.ndar
 
 
 def _pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pending: list[pa.RecordBatch] = []
-    for batch in batches:
-        pending.append(batch)
-        if sum(map(len, pending)) >= _BLOCK_ROWS:
-            yield _pack_block(pending)
-            pending = []
-    if pending:
-        yield _pack_block(pending)
-
-
-def _pack_block(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
-    rows = pa.Table.from_batches(batches)
-    arrays = {
-        "keys": rows[ROW_ID].to_numpy(),
-        "folds": rows[FOLD].to_numpy().astype(np.int16),
-        "inputs": as_matrix(rows[INPUTS]),
-        "labels": rows[LABEL].to_numpy(),
-    }
-    return pa.record_batch({name: [array.tobytes()] for name, array in arrays.items()})
+    for rows in in_chunks(batches, _BLOCK_ROWS):
+        arrays = {
+            "keys": rows[ROW_ID].to_numpy(),
+            "folds": rows[FOLD].to_numpy().astype(np.int16),
+            "inputs": as_matrix(rows[INPUTS]),
+            "labels": rows[LABEL].to_numpy(),
+        }
+        yield pa.record_batch({name: [array.tobytes()] for name, array in arrays.items()})
 
 
 def _unpack_block(packed: Row) -> Block:

@@ -22,7 +22,7 @@ from onwing.functions import sql
 from onwing.models.base import FoldScore, Predictor, Regressor, Trial
 from onwing.models.data import INPUTS, TrainingSet, sample_inputs
 from onwing.models.kd_tree import Boxes, PointIndex
-from onwing.operators.column_stats import as_matrix
+from onwing.operators.arrays import as_matrix
 from onwing.operators.folds import FOLD
 from onwing.operators.skew import MAX_PIECES, SALT, salt_heavy_keys
 from onwing.schema import LABEL, PREDICTION, ROW_ID

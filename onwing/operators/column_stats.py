@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from onwing import cluster
 from onwing.functions import sql
-from onwing.operators.quantiles import COLUMN_NO, VALUE, stack_columns
+from onwing.operators.arrays import COLUMN_NO, VALUE, as_matrix, stack_columns
 
 
 def column_statistics(
@@ -27,14 +27,6 @@ def column_statistics(
     return {columns[row[COLUMN_NO]]: row for row in sorted(rows)}
 
 
-def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """An Arrow column of equally long arrays as one row per array, with NaN for null."""
-    if isinstance(vectors, pa.ChunkedArray):
-        vectors = vectors.combine_chunks()
-    values = vectors.flatten().to_numpy(zero_copy_only=False)
-    return values.reshape(len(vectors), len(values) // max(len(vectors), 1))
-
-
 @dataclass(frozen=True)
 class CrossProducts:
     """The sums of all pairwise products of the constant 1 and some columns, in that order.

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from onwing.functions import sql
+from onwing.operators.arrays import COLUMN_NO, VALUE, stack_columns
 from onwing.operators.column_stats import column_statistics
-from onwing.operators.quantiles import COLUMN_NO, VALUE, stack_columns
 from onwing.operators.skew import Lookup
 
 BINS = 30

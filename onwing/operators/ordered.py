@@ -26,6 +26,7 @@ IN_CUT_GROUP = "_in_cut_group"
 UP_TO_THIS_ROW = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 BEFORE_THIS_ROW = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
+_ORDER_TERM = "_order_term_"
 _SAMPLES_PER_SEGMENT = 64
 
 
@@ -68,7 +69,7 @@ class OrderedGroups:
     @classmethod
     def of(cls, df: DataFrame, keys: Sequence[str], order: Sequence[str], lookback: int = 0) -> OrderedGroups:
         """Measure the groups and cut the heavy ones. ``lookback`` is the reach of :meth:`trailing`."""
-        whole = cls(df, tuple(keys), tuple(order), lookback)
+        whole = cls.uncut(df, keys, order, lookback)
         heavy = HeavyKeys.find(df, keys)
         if not heavy:
             return whole
@@ -78,17 +79,29 @@ class OrderedGroups:
         rows = whole._with_segments(cuts)
         return replace(whole, rows=rows, cut_input=rows.where(IN_CUT_GROUP))
 
+    @classmethod
+    def uncut(cls, df: DataFrame, keys: Sequence[str], order: Sequence[str], lookback: int = 0) -> OrderedGroups:
+        """For groups that are already known to fit in one task each."""
+        # Spark reuses a sort for the next window only if the order is made of the same columns.
+        columns = [term if term in df.columns else f"{_ORDER_TERM}{index}" for index, term in enumerate(order)]
+        computed = {column: term for column, term in zip(columns, order) if column != term}
+        return cls(sql.assign(df, computed), tuple(keys), tuple(columns), lookback)
+
     @property
     def is_cut(self) -> bool:
         return self.cut_input is not None
 
     def result(self) -> DataFrame:
-        return self.rows.drop(SEGMENT, IN_CUT_GROUP)
+        return self.result_with_cut_flag().drop(IN_CUT_GROUP)
+
+    def result_with_cut_flag(self) -> DataFrame:
+        """The result, still with ``IN_CUT_GROUP`` if any group was cut."""
+        return self.rows.drop(SEGMENT, *[name for name in self.order if name.startswith(_ORDER_TERM)])
 
     def over(self, frame: str = "", within: Sequence[str] = (), order: Sequence[str] | None = None) -> str:
         """The ``OVER`` clause of one segment, optionally subdivided ``within`` more columns."""
         partition = sql.quote_all([*self._segment_keys, *within])
-        sort = ", ".join(self.order if order is None else order)
+        sort = sql.quote_all(self.order if order is None else order)
         return f"OVER ({partition and 'PARTITION BY'} {partition} {sort and 'ORDER BY'} {sort} {frame})"
 
     def assign(self, expressions: Mapping[str, str]) -> OrderedGroups:
@@ -106,7 +119,8 @@ class OrderedGroups:
         """
         if not self.is_cut:
             return replace(self, rows=derive(self.rows))
-        from_the_end = self.over(order=[f"({term}) DESC" for term in self.order])
+        backwards = ", ".join(f"{sql.quote(name)} DESC" for name in self.order)
+        from_the_end = f"OVER (PARTITION BY {sql.quote_all(self._segment_keys)} ORDER BY {backwards})"
         tails = sql.assign(self.rows.where(IN_CUT_GROUP), {"_from_end": f"row_number() {from_the_end}"})
         borrowed = sql.assign(tails.where(f"_from_end <= {self.lookback}"), {SEGMENT: f"{SEGMENT} + 1"})
         padded = self.rows.unionByName(borrowed, allowMissingColumns=True)
@@ -162,7 +176,7 @@ class OrderedGroups:
 
     @property
     def _position(self) -> str:
-        return f"struct({', '.join(f'{term} AS term_{index}' for index, term in enumerate(self.order))})"
+        return f"struct({sql.quote_all(self.order)})"
 
     def _choose_cuts(self, heavy: HeavyKeys) -> Lookup:
         """Per heavy key, the sorted positions at which its segments end.
@@ -199,7 +213,7 @@ def with_rank(summary: DataFrame, order: Sequence[str], name: str = "rank_no") -
     """Number all rows of a computed table from 1. Only a table measured as small is ranked in one task."""
     lookup = Lookup.of(summary)
     if lookup.local is not None and lookup.local.num_rows <= cluster.task_rows(summary.sparkSession):
-        groups = OrderedGroups(lookup.table, (), tuple(order))
+        groups = OrderedGroups.uncut(lookup.table, (), order)
     else:
         groups = OrderedGroups.of(lookup.table, (), order)
     return groups.numbered(name).result()

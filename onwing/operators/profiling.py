@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from onwing.functions import sql
+from onwing.operators.arrays import COLUMN_NO, VALUE, stack_columns
 from onwing.operators.clipping import IQR_FACTOR
 from onwing.operators.features import recent_history, time_order
 from onwing.operators.imputation import fill_constants
 from onwing.operators.ordered import OrderedGroups, Running, with_rank
-from onwing.operators.quantiles import COLUMN_NO, QUARTILE_LEVELS, VALUE, column_quantiles, stack_columns
+from onwing.operators.quantiles import QUARTILE_LEVELS, column_quantiles
 from onwing.operators.skew import Lookup, key_hash, literal_table
 from onwing.schema import CYCLE, ENGINE, FAN_MARGIN, HPT_TEMPERATURE, LABEL, ROW_ID, STATE
 

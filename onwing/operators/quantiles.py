@@ -1,36 +1,39 @@
-"""Exact quantiles of groups of any size.
+"""Exact quantiles of groups and columns of any size.
 
 Spark's ``percentile`` gathers all of a group's distinct values in one task. Here a first pass builds a
 fixed-size sketch whose rank error is guaranteed, which brackets every wanted value. A second pass
-counts the values, merging all those between two brackets into one, so that only about half a percent
-of the data per quantile is shuffled. Running totals of the counts then give the exact values.
+counts the values, moving each one outside the brackets down to the end of the bracket below it. That
+keeps their order, and leaves under one percent of them per quantile to be shuffled. Running totals of
+the counts then give the exact values.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
+import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from onwing import cluster
 from onwing.functions import sql
+from onwing.operators.arrays import COLUMN_NO, VALUE, as_matrix, in_chunks, stack_columns, vector_of
 from onwing.operators.ordered import OrderedGroups, Running
 from onwing.operators.skew import Lookup
 from onwing.sources.scratch import materialize
 
-COLUMN_NO = "column_no"
-VALUE = "value"
-
 QUARTILE_LEVELS = (0.25, 0.5, 0.75)
 
 _GRID_STEPS = 1000
+# The sketch is off by at most half a step of the grid.
 _SKETCH_ACCURACY = 2 * _GRID_STEPS
-# A bracket spans at most four grid steps, and each of its ends may be half a step off.
-_BRACKET_SHARE = 5 / _GRID_STEPS
+
+_CHUNK_ROWS = 65_536
+_THINNING_STRIDE = 64
 
 
 @dataclass(frozen=True)
@@ -51,23 +54,21 @@ class Quantile:
         return Quantile(below, above, self.fraction)
 
 
+@dataclass(frozen=True)
+class ColumnPoints:
+    """A column's size and the wanted points of its sorted values."""
+
+    n_rows: int
+    n_values: int
+    points: tuple[Quantile, ...]
+
+
 def position_of(level: float | Fraction, count: str = "n_values") -> str:
     """The 0-based position of a quantile among ``count`` values. Whole positions come out exactly whole."""
     ratio = Fraction(str(level))
     return f"(double({count} - 1) * {ratio.numerator}D / {ratio.denominator}D)"
 
 
-def interpolate(point: str) -> str:
-    """The value of one element of the ``points`` that :func:`order_statistics` returns."""
-    return f"({point}.below + ({point}.above - {point}.below) * {point}.fraction)"
-
-
-def stack_columns(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """Turn numeric columns into rows of (``column_no``, ``value``), so one plan serves them all."""
-    values = f"CAST(array({sql.quote_all(columns)}) AS array<double>)"
-    return df.selectExpr(*map(sql.quote, keep), f"posexplode({values}) AS ({COLUMN_NO}, {VALUE})")
-
-
 def order_statistics(df: DataFrame, keys: Sequence[str], value: str, positions: Sequence[str]) -> DataFrame:
     """Per group, the sorted non-null values on both sides of each 0-based position.
 
@@ -75,82 +76,35 @@ def order_statistics(df: DataFrame, keys: Sequence[str], value: str, positions:
     nulls. A position outside the values gives the nearest one. The result has the keys, the two counts
     and ``points``, an array of (below, above, fraction). Keys must not be null, and values not NaN.
     """
-    x = sql.quote(value)
-    brackets = Lookup.of(_bracket(df, keys, x, positions))
-
-    # Merging keeps the order of the values and changes none inside a bracket.
-    reached = [f"IF({x} >= _from_{i}, least({x}, _to_{i}), NULL)" for i in range(len(positions))]
-    merged = F.expr(f"greatest(-{sql.INFINITY}, {', '.join(reached)}) AS _value")
-    counts = brackets.attach_to(df, keys).groupBy(*keys, merged).agg(F.expr(f"count({x}) AS _copies"))
-
-    if _brackets_fit_one_task(brackets, len(positions)):
-        groups = OrderedGroups(counts, tuple(keys), ("_value",))
-    else:
-        groups = OrderedGroups.of(materialize(counts), keys, ["_value"])
-    ranked = groups.running({"_values_so_far": (Running.SUM, "_copies")}).result()
+    x = f"double({sql.quote(value)})"
+    sizes = {"n_rows": "count(*)", "n_values": f"count({x})", "_doubt": "0L"}
+    brackets = Lookup.of(_bracket(df.groupBy(*keys).agg(*sql.named(sizes | _sketch(x))), positions, stride=1))
 
-    def value_at(rank: str) -> str:
-        return f"min(IF(_values_so_far > {_valid_rank(rank)}, _value, NULL))"
-
-    points = [
-        f"struct({value_at(f'floor({position})')} AS below, {value_at(f'ceil({position})')} AS above, "
-        f"double({position} - floor({position})) AS fraction)"
-        for position in positions
-    ]
-    with_counts = brackets.attach_to(ranked, keys).groupBy(*keys, "n_rows", "n_values")
-    return with_counts.agg(F.expr(f"array({', '.join(points)}) AS points"))
-
-
-def _valid_rank(rank: str) -> str:
-    return f"greatest(0, least({rank}, n_values - 1))"
-
-
-def _bracket(df: DataFrame, keys: Sequence[str], x: str, positions: Sequence[str]) -> DataFrame:
-    """Per group, its counts and a closed range of values certain to hold each position."""
-    grid = sql.numbers(step / _GRID_STEPS for step in range(_GRID_STEPS + 1))
-    sketch = {
-        "n_rows": "count(*)",
-        "n_values": f"count({x})",
-        "_grid": f"percentile_approx(double({x}), {grid}, {_SKETCH_ACCURACY})",
-    }
-    ends = {}
-    for i, position in enumerate(positions):
-        first = f"floor({_valid_rank(f'floor({position})')} / greatest(n_values, 1) * {_GRID_STEPS}) - 1"
-        last = f"ceil(({_valid_rank(f'ceil({position})')} + 1) / greatest(n_values, 1) * {_GRID_STEPS}) + 1"
-        ends[f"_from_{i}"] = f"coalesce(get(_grid, int({first})), -{sql.INFINITY})"
-        ends[f"_to_{i}"] = f"coalesce(get(_grid, int({last})), {sql.INFINITY})"
-    return sql.assign(df.groupBy(*keys).agg(*sql.named(sketch)), ends).drop("_grid")
-
-
-def _brackets_fit_one_task(brackets: Lookup, n_positions: int) -> bool:
-    if brackets.local is None:
-        return False
-    largest_group = pc.max(brackets.local["n_values"]).as_py() or 0
-    return largest_group * n_positions * _BRACKET_SHARE <= cluster.task_rows(brackets.table.sparkSession)
+    reached = [f"IF({x} >= _from[{i}], least({x}, _to[{i}]), NULL)" for i in range(len(positions))]
+    moved = F.expr(f"greatest(-{sql.INFINITY}, {', '.join(reached)}) AS {VALUE}")
+    counts = brackets.attach_to(df, keys).groupBy(*keys, moved).agg(F.expr(f"count({x}) AS copies"))
+    return _resolve(counts, keys, brackets, positions)
 
 
 def grouped_quantiles(df: DataFrame, keys: Sequence[str], value: str, levels: dict[str, float]) -> DataFrame:
     """Per group, ``n_values`` and one linearly interpolated quantile for each ``{name: level}``."""
     found = order_statistics(df, keys, value, [position_of(level) for level in levels.values()])
-    quantiles = {name: interpolate(f"points[{index}]") for index, name in enumerate(levels)}
+    quantiles = {
+        name: f"points[{i}].below + (points[{i}].above - points[{i}].below) * points[{i}].fraction"
+        for i, name in enumerate(levels)
+    }
     return found.select(*keys, "n_values", *sql.named(quantiles))
 
 
-@dataclass(frozen=True)
-class ColumnPoints:
-    """A column's size and the wanted points of its sorted values."""
-
-    n_rows: int
-    n_values: int
-    points: tuple[Quantile, ...]
-
-
 def column_points(df: DataFrame, columns: Sequence[str], positions: Sequence[str]) -> dict[str, ColumnPoints]:
     """:func:`order_statistics` of several whole columns at once. Columns without values are left out."""
-    found = order_statistics(stack_columns(df, columns), [COLUMN_NO], VALUE, positions)
+    if len(columns) == 1:
+        found = order_statistics(stack_columns(df, columns), [COLUMN_NO], VALUE, positions)
+    else:
+        found = _wide_order_statistics(df.selectExpr(f"{vector_of(columns)} AS vector"), positions)
     return {
-        columns[row[COLUMN_NO]]: ColumnPoints(row.n_rows, row.n_values, tuple(Quantile(*p) for p in row.points))
-        for row in sorted(found.where("n_values > 0").collect())
+        columns[column_no]: ColumnPoints(n_rows, n_values, tuple(Quantile(*point) for point in points))
+        for column_no, n_rows, n_values, points in sorted(found.where("n_values > 0").collect())
     }
 
 
@@ -173,3 +127,107 @@ def count_cuts_passed(value: str, cuts: Sequence[float]) -> str:
     """The number of cuts at or below a value, which is its bin; null for a null value."""
     passed = " + ".join(f"int({value} >= {sql.number(cut)})" for cut in cuts) or "0"
     return f"IF({value} IS NULL, NULL, {passed})"
+
+
+def _sketch(x: str) -> dict[str, str]:
+    grid = ",".join(str(step / _GRID_STEPS) for step in range(_GRID_STEPS + 1))
+    levels = f"CAST(split('{grid}', ',') AS array<double>)"
+    return {"_n_sketched": f"count({x})", "_grid": f"percentile_approx({x}, {levels}, {_SKETCH_ACCURACY})"}
+
+
+def _valid_rank(rank: str) -> str:
+    return f"greatest(0, least({rank}, n_values - 1))"
+
+
+def _bracket(sketches: DataFrame, positions: Sequence[str], stride: int) -> DataFrame:
+    """Add ``_from`` and ``_to``, the ends of a closed range that is certain to hold each position.
+
+    Every sketched value stands for ``stride`` values, and its true rank may be up to ``_doubt`` higher.
+    """
+    per_sample = f"{_GRID_STEPS} / greatest(_n_sketched, 1)"
+    starts, ends = [], []
+    for position in positions:
+        first = f"floor(({_valid_rank(f'floor({position})')} - _doubt) / {stride})"
+        last = f"ceil(({_valid_rank(f'ceil({position})')} + 1) / {stride})"
+        starts.append(f"coalesce(get(_grid, try_cast(floor({first} * {per_sample}) - 1 AS int)), -{sql.INFINITY})")
+        ends.append(f"coalesce(get(_grid, try_cast(ceil({last} * {per_sample}) + 1 AS int)), {sql.INFINITY})")
+    brackets = {
+        "_from": f"array({', '.join(starts)})",
+        "_to": f"array({', '.join(ends)})",
+        "_most_inside": f"{len(positions)} * (5 * n_values / {_GRID_STEPS} + 2 * (_doubt + {stride}))",
+    }
+    return sql.assign(sketches, brackets).drop("_grid", "_n_sketched", "_doubt")
+
+
+def _resolve(counts: DataFrame, keys: Sequence[str], brackets: Lookup, positions: Sequence[str]) -> DataFrame:
+    """Read the wanted values off the running totals of each group's (``value``, ``copies``) rows."""
+    limit = cluster.task_rows(counts.sparkSession)
+    if brackets.local is not None and (pc.max(brackets.local["_most_inside"]).as_py() or 0) <= limit:
+        groups = OrderedGroups.uncut(counts, keys, [VALUE])
+    else:
+        groups = OrderedGroups.of(materialize(counts), keys, [VALUE])
+    ranked = groups.running({"_values_so_far": (Running.SUM, "copies")}).result()
+
+    def value_at(rank: str) -> str:
+        return f"min(IF(_values_so_far > {_valid_rank(rank)}, {VALUE}, NULL))"
+
+    points = [
+        f"struct({value_at(f'floor({position})')} AS below, {value_at(f'ceil({position})')} AS above, "
+        f"double({position} - floor({position})) AS fraction)"
+        for position in positions
+    ]
+    with_sizes = brackets.attach_to(ranked, keys).groupBy(*keys, "n_rows", "n_values")
+    return with_sizes.agg(F.expr(f"array({', '.join(points)}) AS points"))
+
+
+def _wide_order_statistics(vectors: DataFrame, positions: Sequence[str]) -> DataFrame:
+    """The same search for many columns, several times faster than stacking them into rows.
+
+    In both passes the tasks sort their chunks with NumPy and hand on only a small share of the values.
+    """
+    cluster.ship_package(vectors.sparkSession)
+    thinned = vectors.mapInArrow(_thin, f"{COLUMN_NO} bigint, n_rows bigint, n_values bigint, kept array<double>")
+    samples = thinned.selectExpr(COLUMN_NO, "n_rows", "n_values", f"posexplode_outer(kept) AS (place, {VALUE})")
+    per_chunk = {"n_rows": "n_rows", "n_values": "n_values", "_doubt": f"least(n_values, {_THINNING_STRIDE - 1})"}
+    sizes = {name: f"sum(IF(place > 0, 0, {amount}))" for name, amount in per_chunk.items()}
+    sketches = samples.groupBy(COLUMN_NO).agg(*sql.named(sizes | _sketch(VALUE)))
+    brackets = Lookup.of_bounded(_bracket(sketches, positions, _THINNING_STRIDE))
+    ranges = {row[COLUMN_NO]: list(zip(row["_from"], row["_to"])) for row in brackets.local.to_pylist()}
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, columns in _sorted_chunks(batches):
+            values, copies = zip(*(_count_moved(column, ranges[number]) for number, column in enumerate(columns)))
+            numbers = np.repeat(np.arange(len(columns)), [len(own) for own in values])
+            yield pa.record_batch({COLUMN_NO: numbers, VALUE: np.hstack(values), "copies": np.hstack(copies)})
+
+    counted = vectors.mapInArrow(count, f"{COLUMN_NO} bigint, {VALUE} double, copies bigint")
+    counts = counted.groupBy(COLUMN_NO, VALUE).agg(F.expr("sum(copies) AS copies"))
+    return _resolve(counts, [COLUMN_NO], brackets, positions)
+
+
+def _sorted_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[np.ndarray]]]:
+    """Each chunk's number of rows, and the sorted non-null values of each of its columns."""
+    for chunk in in_chunks(batches, _CHUNK_ROWS):
+        columns = np.sort(np.ascontiguousarray(as_matrix(chunk["vector"]).T))
+        yield chunk.num_rows, [column[~np.isnan(column)] for column in columns]
+
+
+def _thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for n_rows, columns in _sorted_chunks(batches):
+        kept = [column[_THINNING_STRIDE - 1 :: _THINNING_STRIDE] for column in columns]
+        yield pa.record_batch(
+            {
+                COLUMN_NO: range(len(columns)),
+                "n_rows": [n_rows] * len(columns),
+                "n_values": [len(column) for column in columns],
+                "kept": pa.array(kept, pa.list_(pa.float64())),
+            }
+        )
+
+
+def _count_moved(values: np.ndarray, ranges: Sequence[tuple[float, float]]) -> tuple[np.ndarray, np.ndarray]:
+    moved = np.full(len(values), -np.inf)
+    for start, end in ranges:
+        reached = slice(np.searchsorted(values, start), None)
+        moved[reached] = np.maximum(moved[reached], np.minimum(values[reached], end))
+    return np.unique(moved, return_counts=True)

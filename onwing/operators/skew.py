@@ -51,9 +51,10 @@ def key_hash(keys: Sequence[str]) -> Column:
 
 def join_on_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An equi-join in which null keys match each other, keeping the key columns of ``rows``."""
-    aliases = {key: f"_other_key_{index}" for index, key in enumerate(keys)}
-    condition = " AND ".join(f"{sql.quote(key)} <=> {alias}" for key, alias in aliases.items())
-    return rows.join(other.withColumnsRenamed(aliases), F.expr(condition), how).drop(*aliases.values())
+    # Structs compare null fields as equal, and one renamed column is far cheaper to plan than many.
+    key = sql.quote(keys[0]) if len(keys) == 1 else f"struct({sql.quote_all(keys)})"
+    keyed = sql.assign(other, {"_other_key": key}).drop(*keys)
+    return rows.join(keyed, F.expr(f"{key} <=> _other_key"), how).drop("_other_key")
 
 
 @dataclass(frozen=True)

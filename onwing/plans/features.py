@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from onwing.functions import sql
 from onwing.functions.telemetry import lifecycle_stage, with_health_code
 from onwing.operators import features
-from onwing.schema import CYCLE, ENGINE, ROW_ID
+from onwing.schema import CYCLE, ENGINE, KEY_SENSORS, ROW_ID
 from onwing.sources.tables import read_readings
 
 
@@ -50,7 +50,8 @@ def cumulative_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def engine_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key sensors against their engine's own whole-life level and spread."""
     readings = read_readings(spark, data_dir)
-    return _added_columns(readings, features.with_baselines(features.engine_history(readings)).result())
+    baselines = features.with_baselines(features.engine_history(readings)).result()
+    return baselines.select(ROW_ID, ENGINE, *[baselines.colRegex(f"`{name}_.*engine_.*`") for name in KEY_SENSORS])
 
 
 def lifecycle_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,15 +46,17 @@ def temporary_folder(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into a temporary table, for work that reads it several times.
+    """Compute ``df`` once into a reliable checkpoint, for work that reads it several times.
 
-    Unlike a cache, the table survives the loss of executors, cuts the lineage, and lets later
-    passes read only the columns they need.
+    Unlike a cache, this cuts the lineage and survives the loss of executors. The checkpoint's files are
+    removed when the application ends.
     """
     spark = df.sparkSession
-    path = files.join(temporary_folder(spark), "table")
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    shared_folder(spark)
+    stored = df.checkpoint()
+    file_system, location = files.locate(spark, stored._jdf.logicalPlan().rdd().getCheckpointFile().get())
+    file_system.deleteOnExit(location)
+    return stored
 
 
 @contextmanager
