@@ -57,7 +57,7 @@ class SupportVectorRegression(Regressor):
     epsilon: float = 0.1
     kernel: str = "rbf"
     gamma: float | None = None
-    n_landmarks: int = 400
+    n_landmarks: int = 256
     max_passes: int = 40
     tolerance: float = 1e-4
     seed: int = 42

@@ -34,7 +34,7 @@ NEIGHBOURS = "neighbours"
 # The share of a query's current search radius within which other boxes are opened. In many dimensions a
 # box near the rim of that ball almost never holds a neighbour, so a short reach loses little.
 EXACT_REACH = 1.0
-APPROXIMATE_REACH = 0.3
+APPROXIMATE_REACH = 0.22
 
 _NEIGHBOURS_TYPE = f"array<struct<squared_distance: double, {ROW_ID}: bigint, {LABEL}: double>>"
 _FOUND_SCHEMA = f"{ROW_ID} bigint, {NEIGHBOURS} {_NEIGHBOURS_TYPE}"

@@ -114,7 +114,7 @@ def fleet_summary(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def engine_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every engine's detail page. :func:`onwing.operators.fleet.look_up_engine` gives a single one."""
+    """Every engine's detail page. :func:`look_up_engine` gives a single one."""
     return fleet.with_details(_current_fleet(spark, data_dir), read_table(spark, data_dir, "advice_texts")).select(
         ENGINE,
         "display_id",
@@ -129,6 +129,12 @@ def engine_details(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def look_up_engine(spark: SparkSession, data_dir: str, display_id: str) -> dict:
+    """One engine's detail page, with its failure reason and the factors behind its risk. An unknown id is an error."""
+    forecasts, advice_texts = (read_table(spark, data_dir, name) for name in ("forecasts", "advice_texts"))
+    return fleet.look_up_engine(forecasts, advice_texts, display_id)
+
+
 def fleet_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One counted alert for each rule that some engine currently breaks."""
     return fleet.alerts(_current_fleet(spark, data_dir))

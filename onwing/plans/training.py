@@ -36,13 +36,17 @@ RESULTS_FILE = "training_results.json"
 N_NEIGHBOURS = 5
 FEWEST_DRAWS = 3
 
-# Comparing families fits each of them six times, so the standard comparison uses smaller ensembles.
+# Comparing families fits each of them six times, so the standard comparison uses smaller models.
+_SMALL_FOREST = {"n_trees": 12, "max_depth": 8}
+_SHORT_BOOSTING = {"n_trees": 20, "learning_rate": 0.3}
 COMPARISON_SETTINGS = {
-    "random_forest": {"n_trees": 25, "max_depth": 8},
-    "extra_trees": {"n_trees": 25, "max_depth": 8},
-    "gradient_boosting": {"n_trees": 40, "learning_rate": 0.2},
-    "subsampled_boosting": {"n_trees": 40, "learning_rate": 0.2},
-    "leaf_limited_boosting": {"n_trees": 40, "learning_rate": 0.2},
+    "random_forest": _SMALL_FOREST,
+    "extra_trees": _SMALL_FOREST,
+    "gradient_boosting": _SHORT_BOOSTING,
+    "subsampled_boosting": _SHORT_BOOSTING,
+    "leaf_limited_boosting": _SHORT_BOOSTING,
+    "svr": {"n_landmarks": 100, "tolerance": 1e-3},
+    "mlp": {"hidden_layers": (50,)},
 }
 
 
@@ -51,12 +55,13 @@ def run_training(
     readings_path: str,
     split_lists_path: str | None,
     model_dir: str,
-    settings: Regressor = FAMILIES["random_forest"].default,
+    model: Regressor | str = "random_forest",
 ) -> DataFrame:
-    """Train one model on raw or processed telemetry and save it.
+    """Train one model, given by its settings or its family's name, on raw or processed telemetry and save it.
 
     Returns the reloaded model's predictions for the held-out engines; none without split lists.
     """
+    settings = choose_families([model])[model].default if isinstance(model, str) else model
     known, unseen = _read_and_hold_out(spark, readings_path, split_lists_path)
     with TrainingSet(known, split_files.feature_columns(known)) as data:
         settings.fit(data).save(spark, model_dir)
@@ -71,6 +76,7 @@ def run_model_comparison(
     families: Sequence[str] | Mapping[str, Family] | None = None,
     tune: bool = False,
     n_draws: int = tuning.DEFAULT_DRAWS,
+    fold_by_engine: bool = False,
 ) -> DataFrame:
     """Train the named families, by default all, and compare them on the held-out engines.
 
@@ -78,7 +84,7 @@ def run_model_comparison(
     """
     chosen = families if isinstance(families, Mapping) else choose_families(families)
     known, unseen = _read_and_hold_out(spark, readings_path, split_lists_path)
-    return train_and_save(known, unseen, output_dir, chosen, tune, n_draws).leaderboard(spark)
+    return train_and_save(known, unseen, output_dir, chosen, tune, n_draws, fold_by_engine).leaderboard(spark)
 
 
 def train_and_save(
@@ -90,7 +96,7 @@ def train_and_save(
     n_draws: int = tuning.DEFAULT_DRAWS,
     fold_by_engine: bool = False,
 ) -> comparison.Comparison:
-    """Train and compare families on all feature columns.
+    """Train and compare families on all feature columns, with folds of consecutive rows or of whole engines.
 
     Writes each model to ``models/NAME``, the winner again to ``best_model``, the settings, fold scores and
     times to ``training_results.json``, and the ranking to ``leaderboard.csv``.
@@ -147,7 +153,7 @@ def train_all_models(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def _predict_held_out(spark: SparkSession, data_dir: str, output_dir: str | None, family: str) -> DataFrame:
     model_dir = files.join(output_folder(spark, output_dir, family), MODEL_FOLDER)
-    return run_training(spark, *_input_paths(data_dir), model_dir, FAMILIES[family].default)
+    return run_training(spark, *_input_paths(data_dir), model_dir, family)
 
 
 def train_random_forest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from pathlib import Path
@@ -111,3 +112,21 @@ def ridge_predictions(x: np.ndarray, y: np.ndarray, new_x: np.ndarray, alpha: fl
 
 def rmse(errors: np.ndarray | pd.Series) -> float:
     return float(np.sqrt(np.nanmean(np.square(errors))))
+
+
+def student_t(degrees: int, confidence: float = 0.95) -> float:
+    """The two-sided critical value, by bisection on the finite series of Abramowitz and Stegun, 26.7.3 and 26.7.4."""
+
+    def mass(angle: float) -> float:
+        odd = degrees % 2
+        term, total = math.cos(angle) ** odd, 0.0
+        for power in range(odd, degrees - 1, 2):
+            total += term
+            term *= math.cos(angle) ** 2 * (power + 1) / (power + 2)
+        return 2 / math.pi * (angle + math.sin(angle) * total) if odd else math.sin(angle) * total
+
+    low, high = 0.0, math.pi / 2
+    for _ in range(60):
+        middle = (low + high) / 2
+        low, high = (middle, high) if mass(middle) < confidence else (low, middle)
+    return math.sqrt(degrees) * math.tan(low) if degrees else math.nan
