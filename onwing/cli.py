@@ -138,7 +138,8 @@ def _add_streaming_commands(commands: argparse._SubParsersAction) -> None:
 
     streaming("stream-uploads", run_upload_merge, "uploads_path")
     streaming("stream-features", run_engine_features, "readings_path")
-    streaming("stream-risk", run_risk_scoring, "readings_path", "terms_path").option("model_name", default=DEPLOYED_MODEL)
+    risk = streaming("stream-risk", run_risk_scoring, "readings_path", "terms_path")
+    risk.option("model_name", default=DEPLOYED_MODEL)
     streaming("stream-errors", run_error_monitor, "predictions_path", "readings_path")
     streaming("stream-fleet", run_fleet_upsert, "forecasts_path")
     streaming("stream-alerts", run_daily_alerts, "forecasts_path")

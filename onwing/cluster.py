@@ -44,7 +44,7 @@ def task_slots(spark: SparkSession) -> int:
 def spread(scan: DataFrame) -> DataFrame:
     """Repartition a file scan that has too few splits to keep the cluster busy with costly per-row work."""
     slots = task_slots(scan.sparkSession)
-    return scan.repartition(slots) if scan.rdd.getNumPartitions() < slots else scan
+    return scan if scan.isStreaming or scan.rdd.getNumPartitions() >= slots else scan.repartition(slots)
 
 
 def ship_package(spark: SparkSession) -> None:

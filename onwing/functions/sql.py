@@ -51,6 +51,16 @@ def assign(df: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
     return df.withColumns({name: F.expr(text) for name, text in expressions.items()})
 
 
+def assign_once(df: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
+    """Add new columns that are costly to compute and will be filtered on.
+
+    Spark pushes a filter below a projection by copying the projected expressions into it, once per mention.
+    It cannot do that with the output of a generator, so the columns are generated from a one-element array.
+    """
+    fields = ", ".join(f"{text} AS {quote(name)}" for name, text in expressions.items())
+    return df.selectExpr("*", f"inline_outer(array(struct({fields})))")
+
+
 def finite(value: str) -> str:
     """The value, or null if it is NaN or infinite. Spark orders NaN above infinity."""
     return f"IF(abs({value}) < {INFINITY}, {value}, NULL)"

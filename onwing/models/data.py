@@ -6,6 +6,8 @@ import math
 import threading
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import add
 from typing import Any, TypeVar
 
 import numpy as np
@@ -157,6 +159,9 @@ class TrainingSet:
         """Per fold, the cross products of the inputs followed by the label."""
         return self._view("products", lambda: cross_products(self._source, f"array_append({INPUTS}, {LABEL})", FOLD))
 
+    def training_products(self, held_out_fold: int = NO_FOLD) -> CrossProducts:
+        return reduce(add, [self.products[fold] for fold in self.folds if fold != held_out_fold])
+
     def sample_inputs(self, size: int, seed: int = 0) -> np.ndarray:
         return sample_inputs(self.rows, self.n_rows, size, seed)
 

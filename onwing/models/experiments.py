@@ -35,21 +35,20 @@ def backtest(
     columns = [*values, *(f"double({sql.quote(name)} IS NULL)" for name in inputs)]
     runs = cross_products(rows, f"array({', '.join(columns)}, {LABEL})", TESTED_IN)
 
-    predictions, sizes = [], []
-    for training in accumulate(runs[run] for run in sorted(runs)[:-1]):
-        predictions.append(_fit_with_own_scaling(training, len(inputs), regressor).expression(columns))
-        sizes.append(training.n_rows)
-    cases = " ".join(f"WHEN {fold} THEN {prediction}" for fold, prediction in enumerate(predictions))
-    scored = sql.assign(rows, {PREDICTION: f"CASE {TESTED_IN} WHEN {NEVER_TESTED} THEN double(NULL) {cases} END"})
-    tested = metrics.with_residual(scored.where(F.col(TESTED_IN) != NEVER_TESTED))
-    return tested.groupBy(TESTED_IN).agg(*metrics.measures("n", "rmse", "mae", "bias")).select(
-        F.col(TESTED_IN).alias(FOLD),
-        F.lit(sizes).cast("array<bigint>")[F.col(TESTED_IN)].alias("n_train"),
-        F.col("n").alias("n_test"),
-        "rmse",
-        "mae",
-        "bias",
-    )
+    earlier_runs = [runs.get(run, CrossProducts.empty(len(columns) + 1)) for run in range(NEVER_TESTED, n_folds - 1)]
+    cases, sizes = [], []
+    for fold, training in enumerate(accumulate(earlier_runs)):
+        cases.append(f"WHEN {fold} THEN {_fit_with_own_scaling(training, len(inputs), regressor).expression(columns)}")
+        sizes.append((fold, training.n_rows))
+    tested = rows.where(F.col(TESTED_IN) != NEVER_TESTED)
+    scored = sql.assign(tested, {FOLD: TESTED_IN, PREDICTION: f"CASE {TESTED_IN} {' '.join(cases)} END"})
+    folds = literal_table(rows.sparkSession, sizes, f"{FOLD} int, n_train bigint")
+    return _with_test_errors(folds, scored, FOLD, "rmse", "mae", "bias")
+
+
+def _with_test_errors(models: DataFrame, scored: DataFrame, key: str, *measures: str) -> DataFrame:
+    errors = metrics.with_residual(scored).groupBy(key).agg(F.expr("count(*) AS n_test"), *metrics.measures(*measures))
+    return models.join(errors, key, "left").fillna(0, ["n_test"])
 
 
 def _fit_with_own_scaling(products: CrossProducts, n_inputs: int, regressor: LinearRegressor) -> LinearPredictor:
@@ -80,7 +79,7 @@ def compare_input_sets(
     """Per named set of inputs, the test errors of a model fitted to just those."""
     everything = list(dict.fromkeys(name for names in input_sets.values() for name in names))
     with TrainingSet(training, everything) as data:
-        products, values = sum(data.products.values(), CrossProducts.empty(len(everything) + 1)), data.scaler.expressions()
+        products, values = data.training_products(), data.scaler.expressions()
 
     predictions = []
     for set_name, names in input_sets.items():
@@ -88,8 +87,6 @@ def compare_input_sets(
         fitted = regressor.solve(products.select([*places, len(everything)]))
         predictions += [F.lit(set_name), F.expr(fitted.expression([values[place] for place in places]))]
     scored = testing.select(LABEL, F.explode(F.create_map(*predictions)).alias("input_set", PREDICTION))
-    errors = metrics.with_residual(scored).groupBy("input_set").agg(*metrics.measures("n", "rmse", "mae"))
-
     sizes = [(set_name, len(names)) for set_name, names in input_sets.items()]
     sets = literal_table(training.sparkSession, sizes, "input_set string, n_inputs int")
-    return sets.join(errors, "input_set", "left").fillna(0, ["n"]).withColumnRenamed("n", "n_test")
+    return _with_test_errors(sets, scored, "input_set", "rmse", "mae")

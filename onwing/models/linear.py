@@ -9,8 +9,6 @@ from __future__ import annotations
 from abc import abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import add
 from typing import Self
 
 import numpy as np
@@ -58,7 +56,7 @@ class LinearPredictor(ArrayPredictor):
             FoldScore(
                 data.products[fold].n_rows,
                 predictor.mean_squared_error(data.products[fold]),
-                predictor.mean_squared_error(_training_products(data, fold)),
+                predictor.mean_squared_error(data.training_products(fold)),
             )
             for predictor, fold in zip(predictors, folds)
         ]
@@ -83,7 +81,7 @@ class LinearRegressor(Regressor):
 
     @classmethod
     def fit_trials(cls, data: TrainingSet, trials: Sequence[Trial[Self]]) -> list[Predictor]:
-        return [trial.settings.solve(_training_products(data, trial.held_out_fold)) for trial in trials]
+        return [trial.settings.solve(data.training_products(trial.held_out_fold)) for trial in trials]
 
 
 @dataclass(frozen=True)
@@ -117,10 +115,6 @@ class ElasticNet(LinearRegressor):
         return self.alpha * self.l1_ratio, self.alpha * (1 - self.l1_ratio)
 
 
-def _training_products(data: TrainingSet, held_out_fold: int) -> CrossProducts:
-    return reduce(add, [data.products[fold] for fold in data.folds if fold != held_out_fold])
-
-
 def _minimise(curvature: np.ndarray, slope: np.ndarray, l1: float) -> np.ndarray:
     """Minimise ``w @ curvature @ w / 2 - slope @ w + l1 * sum(abs(w))``.
 

@@ -57,7 +57,7 @@ class CrossValidation:
 
 @dataclass(frozen=True)
 class Tuning:
-    """The candidates from best to worst and the winner refitted on all rows, or else the ``error`` and a default fit."""
+    """The candidates from best to worst and the refitted winner; after a failure, the error and a default fit."""
 
     model: Model
     candidates: list[CrossValidation]

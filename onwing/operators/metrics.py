@@ -158,7 +158,7 @@ def leaderboard(pairs: DataFrame, confidence: float = CONFIDENCE) -> DataFrame:
 def errors_by_stage(predictions: DataFrame, readings: DataFrame) -> DataFrame:
     """Each model's errors in each stage of the engines' observed lives."""
     pairs = pair_predictions(predictions, readings, keep=[ENGINE, CYCLE])
-    lives = Lookup.of(readings.groupBy(ENGINE).agg(F.max(CYCLE).alias("last_cycle")))
+    lives = Lookup.of_growing(readings.groupBy(ENGINE).agg(F.max(CYCLE).alias("last_cycle")))
     stage = F.coalesce(lifecycle_stage(F.try_divide(CYCLE, "last_cycle")), F.lit(UNKNOWN))
     return lives.attach_to(pairs, [ENGINE]).groupBy(MODEL, stage.alias("lifecycle_stage")).agg(
         *measures("n"),

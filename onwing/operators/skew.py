@@ -111,7 +111,7 @@ def salt_heavy_keys(
 
 @dataclass(frozen=True)
 class Lookup:
-    """A summary table, computed once and measured.
+    """A summary table that has been computed and measured.
 
     A table within the broadcast limits is held in the plan, and ``local`` has its rows. A larger one is
     written to the shared folder, and ``local`` is None.
@@ -122,12 +122,14 @@ class Lookup:
 
     @classmethod
     def of(cls, summary: DataFrame) -> Lookup:
-        spark = summary.sparkSession
-        limit = cluster.broadcast_rows(spark)
-        head = summary.limit(limit + 1).toArrow()
-        if head.num_rows <= limit and head.nbytes <= _MAX_BROADCAST_BYTES:
-            return cls(_from_arrow(spark, head, summary.schema), head)
-        return cls(materialize(summary), None)
+        """For a table that is usually small, such as one row per model. A large one is computed a second time."""
+        return cls._if_small(summary) or cls(materialize(summary), None)
+
+    @classmethod
+    def of_growing(cls, summary: DataFrame) -> Lookup:
+        """For a table that grows with the data, such as one row per engine. It is stored before it is measured."""
+        stored = materialize(summary)
+        return cls._if_small(stored) or cls(stored, None)
 
     @classmethod
     def of_bounded(cls, summary: DataFrame) -> Lookup:
@@ -135,6 +137,14 @@ class Lookup:
         rows = summary.toArrow()
         return cls(_from_arrow(summary.sparkSession, rows, summary.schema), rows)
 
+    @classmethod
+    def _if_small(cls, summary: DataFrame) -> Lookup | None:
+        limit = cluster.broadcast_rows(summary.sparkSession)
+        head = summary.limit(limit + 1).toArrow()
+        if head.num_rows > limit or head.nbytes > _MAX_BROADCAST_BYTES:
+            return None
+        return cls(_from_arrow(summary.sparkSession, head, summary.schema), head)
+
     def attach_to(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
         """Join the table onto ``rows`` by non-null keys: broadcast if small, else with heavy keys salted."""
         if self.local is not None:

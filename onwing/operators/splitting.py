@@ -18,6 +18,7 @@ from onwing.operators.ordered import OrderedGroups
 from onwing.operators.quantiles import count_cuts_passed, quantile_cuts
 from onwing.operators.skew import Lookup, join_on_keys, literal_table
 from onwing.schema import CYCLE, ENGINE, HEALTH_CODE, LABEL, SPLIT
+from onwing.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -82,7 +83,7 @@ def split_engines(readings: DataFrame, settings: SplitSettings = SplitSettings()
         "mean_rul": f"avg({LABEL})",
         HEALTH_CODE: first_code if HEALTH_CODE in coded.columns else str(UNKNOWN_HEALTH_CODE),
     }
-    engines = Lookup.of(coded.groupBy(ENGINE).agg(*sql.named(summary))).table
+    engines = materialize(coded.groupBy(ENGINE).agg(*sql.named(summary)))
     bins = max(1, min(LABEL_BINS, engines.count() // ENGINES_PER_BIN))
     cuts = quantile_cuts(engines, "mean_rul", bins)
     engines = sql.assign(engines, {"rul_bin": count_cuts_passed("mean_rul", cuts)})

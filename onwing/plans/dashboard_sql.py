@@ -68,7 +68,8 @@ WHERE risk_category = 'Critical' AND predicted_rul BETWEEN 5 AND 40
   AND ({each("contains(lower({c}), 'borescope')", _SEARCHED, " OR ")})
 """
 
-_IF_FILTERED = each("CASE WHEN n_showing < n_total THEN {c} END AS {c}", ("n_safe", "n_warning", "n_critical", "mean_rul"))
+_SHOWN_FIGURES = ("n_safe", "n_warning", "n_critical", "mean_rul")
+_IF_FILTERED = each("CASE WHEN n_showing < n_total THEN {c} END AS {c}", _SHOWN_FIGURES)
 
 FILTERED_FLEET_SUMMARY = f"""
 SELECT n_total, n_showing, n_showing < n_total AS is_filtered, {_IF_FILTERED} FROM (

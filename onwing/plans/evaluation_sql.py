@@ -74,7 +74,8 @@ GROUP BY ALL
 
 
 def _number(path: str) -> str:
-    return f"CASE WHEN json_type(entry, '$.{path}') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN (entry->'$.{path}')::DOUBLE END"
+    is_number = f"json_type(entry, '$.{path}') IN ('BIGINT', 'UBIGINT', 'DOUBLE')"
+    return f"CASE WHEN {is_number} THEN (entry->'$.{path}')::DOUBLE END"
 
 
 def _entries(kind: str, path: str) -> str:

@@ -16,7 +16,7 @@ def run_ingestion(spark: SparkSession, input_path: str, output_dir: str) -> Data
     Writes ``telemetry``, ``quarantine`` (bad lines with their reason) and ``refused`` (files that are empty
     or lack a required column), and warns of columns without any value.
     """
-    received = spread(uploads.read_uploads(spark, input_path))
+    received = uploads.read_uploads(spark, input_path)
     lines = uploads.parse_lines(received)
     tables.write_parquet(uploads.refused_files(received), output_dir, "refused")
     tables.write_parquet(uploads.quarantined_lines(lines), output_dir, "quarantine")

@@ -14,14 +14,14 @@ from onwing.models import comparison
 from onwing.models.catalog import FAMILIES, Family, load_model
 from onwing.models.extra_trees import ExtraTrees
 from onwing.operators import fleet, metrics, splitting
-from onwing.operators.ordered import with_rank
+from onwing.operators.ordered import OrderedGroups
 from onwing.operators.preprocessor import Preprocessor, PreprocessSettings
 from onwing.operators.splitting import TEST, TRAIN, VALIDATION, SplitSettings
 from onwing.plans import training
 from onwing.plans.preprocessing import PREPROCESSOR_FILE
 from onwing.schema import CYCLE, ENGINE, LABEL, MODEL, PREDICTION, ROW_ID, SPLIT
 from onwing.sources import files, tables
-from onwing.sources.scratch import output_folder
+from onwing.sources.scratch import materialize, output_folder
 
 logger = logging.getLogger(__name__)
 
@@ -137,7 +137,8 @@ class _Stages:
             "priority",
             "days_until_failure",
         )
-        tables.write_parquet(with_rank(engines, [PREDICTION, ENGINE]).orderBy("rank_no"), self.folder, "worklist")
+        ranked = OrderedGroups.of(materialize(engines), (), [PREDICTION, ENGINE]).numbered("rank_no").result()
+        tables.write_parquet(ranked.orderBy("rank_no"), self.folder, "worklist")
 
 
 def telemetry_to_worklist(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

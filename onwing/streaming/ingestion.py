@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from onwing.cluster import spread
 from onwing.schema import CYCLE, ENGINE, TELEMETRY_TYPES
 from onwing.sources import files, uploads
 from onwing.sources.scratch import output_folder
@@ -28,7 +27,7 @@ def run_upload_merge(
     telemetry = UpsertTable(spark, files.join(output_dir, "telemetry"), schema, _FLIGHT, _LINE_VERSION)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        lines = uploads.parse_lines(spread(batch), _FLIGHT)
+        lines = uploads.parse_lines(batch, _FLIGHT)
         reason = "IF(verdict = 'empty', 'empty file', concat('missing columns: ', missing_columns)) AS reason"
         refused = uploads.refused_files(batch).selectExpr("upload_id", "file_name", reason)
         rejects = uploads.quarantined_lines(lines).unionByName(refused, allowMissingColumns=True)

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from onwing.functions import sql
 from onwing.functions.risk import RiskCurve
-from onwing.models.stored import read_linear_models
+from onwing.models.stored import StoredLinearModel, read_linear_models
 from onwing.operators import fleet, metrics
 from onwing.operators.metrics import RESIDUAL
 from onwing.schema import ENGINE, LABEL, MODEL, PREDICTION, ROW_ID
@@ -17,6 +19,8 @@ from onwing.sources.tables import table_path
 from onwing.streaming.runtime import StreamSettings, read_stream, run_stream
 from onwing.streaming.upserts import UpsertTable
 
+logger = logging.getLogger(__name__)
+
 DEPLOYED_MODEL = "ridge_v2"
 
 _MODEL_DAY = [MODEL, "score_date"]
@@ -40,11 +44,11 @@ def run_risk_scoring(
 ) -> DataFrame:
     """Append each arriving reading to the table ``risk``, exactly once, scored by a saved linear model."""
     terms = tables.read_declared(spark, terms_path, "model_terms").where(F.col(MODEL) == model_name)
-    found = read_linear_models(terms)
-    if not found:
-        raise LookupError(f"{terms_path} has no model named {model_name!r}")
+    (model,) = read_linear_models(terms) or [StoredLinearModel(model_name, [])]
+    if not model.rows:
+        logger.warning("%s has no terms of model %s, so every reading will count as worn out", terms_path, model_name)
     readings = tables.null_non_finite(read_stream(spark, readings_path, "readings", settings))
-    scored = sql.assign(readings, {PREDICTION: found[0].expression(tables.double_columns(readings))})
+    scored = sql.assign(readings, {PREDICTION: model.expression(tables.double_columns(readings))})
     labelled = fleet.label_risk(scored, curve).withColumn("risk_pct", curve.percent(F.col(PREDICTION)))
     rows = labelled.select(ROW_ID, ENGINE, PREDICTION, "risk_pct", "risk_category", "health_status")
 

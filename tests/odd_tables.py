@@ -123,9 +123,9 @@ def csv_uploads() -> list[dict]:
     bodies = [
         None,
         "",
-        "﻿\r\n\n",
+        "\ufeff\r\n\n",
         header,
-        f"﻿{header}\r\n1,1,100,healthy,22.5\r\n\r\n1,2,99,,n/a\r\n",
+        f"\ufeff{header}\r\n1,1,100,healthy,22.5\r\n\r\n1,2,99,,n/a\r\n",
         f'{header}\n1,1,98,"says ""ok"", really", 1.5e1 \n1,1,97,"",inf\n{header}\n"2","3","4"," x ","-.5"',
         f'{header}\n3,1,5,"open,1\n3,2,5,mid"dle,1\n3,3,5,"a"b,1\n3,4,5\n3,5,5,a,1,extra\n \n3,,5,a,1',
         f"{header}\n+7, 8 ,1.0,a,1e999\n7.0,1,1,a,1\n9223372036854775808,1,1,a,1\n٣,1,1,a,1\n-7,2,\t3,a,1f",

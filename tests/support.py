@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import io
 import json
 import math
 from collections.abc import Iterator, Sequence
@@ -81,7 +82,8 @@ def read_json(path: Path) -> dict:
 
 
 def read_csv_folder(folder: Path) -> pd.DataFrame:
-    return pd.concat([pd.read_csv(part) for part in sorted(folder.rglob("part-*.csv"))], ignore_index=True)
+    parts = [part.read_text().partition("\n") for part in sorted(folder.rglob("part-*.csv"))]
+    return pd.read_csv(io.StringIO(parts[0][0] + "\n" + "".join(body for _, _, body in parts)))
 
 
 def plan_of(df: DataFrame) -> str:

@@ -65,7 +65,8 @@ def test_looking_up_one_engine(spark, tmp_path):
     advice = {"tier": "Critical", "reason": "Worn", "advice": "Ground it", "checklist": ["Inspect"]}
     data_dir = write_tables(tmp_path, forecasts=[forecast], advice_texts=[advice])
     engine = dashboard.look_up_engine(spark, data_dir, "ENG-0007")
-    assert (engine["failure_reason"], engine["priority_score"], engine["recommended_actions"]) == ("Worn", 159, ["Inspect"])
+    assert (engine["failure_reason"], engine["priority_score"]) == ("Worn", 159)
+    assert engine["recommended_actions"] == ["Inspect"]
     assert engine["risk_factors"] == ["73.1% risk of failure", "90 cycles flown", "40.0 cycles of life remaining"]
     with pytest.raises(EngineNotFoundError):
         dashboard.look_up_engine(spark, data_dir, "ENG-7")

@@ -58,7 +58,8 @@ def test_density_curves_match_a_sum_over_all_values(spark, request, tight_limits
         values = samples[key]
         bandwidth = values.std(ddof=1) * len(values) ** -0.2
         x = np.linspace(values.min() - 3 * bandwidth, values.max() + 3 * bandwidth, 200)
-        density = np.exp(-(((x[:, None] - values) / bandwidth) ** 2) / 2).mean(axis=1) / (bandwidth * np.sqrt(2 * np.pi))
+        kernels = np.exp(-(((x[:, None] - values) / bandwidth) ** 2) / 2)
+        density = kernels.mean(axis=1) / (bandwidth * np.sqrt(2 * np.pi))
         np.testing.assert_allclose(curve.x, x, rtol=1e-9, atol=1e-9)
         np.testing.assert_allclose(curve.density, density, atol=1e-4 * density.max())
 
@@ -78,7 +79,8 @@ def test_neighbour_mutual_information_recovers_known_values(spark):
         "empty": pa.nulls(n_rows, pa.float64()),
     }
     rows = spark.createDataFrame(pa.table({"reading_id": np.arange(n_rows), "rul": label, **columns}))
-    found = {row.feature: row for row in relevance.neighbour_mutual_information(rows, columns, block_rows=8000).collect()}
+    estimates = relevance.neighbour_mutual_information(rows, columns, block_rows=8000)
+    found = {row.feature: row for row in estimates.collect()}
 
     theory = {"correlated": -np.log(0.6), "sign": np.log(2), "coarse_noise": 0, "gappy_noise": 0, "constant": 0}
     assert {name: found[name].mutual_info for name in theory} == pytest.approx(theory, abs=0.03)

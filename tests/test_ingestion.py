@@ -39,5 +39,8 @@ def test_a_missing_input_is_an_error(spark, tmp_path):
 def test_exploration_reports_repeated_and_complete_readings(spark, odd_dir, tmp_path):
     exploration.explore_telemetry(spark, odd_dir, tmp_path)
     content = pandas_readings(odd_dir).drop(columns="reading_id")
-    expected = {"n_readings": len(content), "n_repeated": content.duplicated().sum(), "n_complete": len(content.dropna())}
-    assert read_json(tmp_path / "row_quality.json") == expected
+    assert read_json(tmp_path / "row_quality.json") == {
+        "n_readings": len(content),
+        "n_repeated": content.duplicated().sum(),
+        "n_complete": len(content.dropna()),
+    }

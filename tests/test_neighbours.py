@@ -39,7 +39,8 @@ def test_exact_predictions(spark, request, tight_limits, tables):
         near = np.flatnonzero(to_all <= np.partition(to_all, 4)[4])
         nearest = near[np.argsort(to_all[near], kind="stable")[:5]]
         gaps, labels = to_all[nearest], train.rul.to_numpy()[nearest]
-        expected.append((gaps.max(), labels.mean(), np.average(labels, weights=gaps == 0 if gaps[0] == 0 else 1 / gaps)))
+        weights = gaps == 0 if gaps[0] == 0 else 1 / gaps
+        expected.append((gaps.max(), labels.mean(), np.average(labels, weights=weights)))
     found = training.knn_predict(spark, data_dir).toPandas().sort_values("reading_id")
     assert list(found.reading_id) == list(test.reading_id)
     np.testing.assert_allclose(found.iloc[:, 2:], expected, atol=1e-8)

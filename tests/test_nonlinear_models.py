@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from onwing.functions import sql
 from onwing.models import tuning
 from onwing.models.base import Trial
 from onwing.models.boosting import GradientBoosting
@@ -44,15 +45,15 @@ def predictions(model, rows):
     return np.array(column(model.transform(rows), "predicted_rul"))
 
 
-def best_split(members, residuals, settings):
-    found = (0.0, None)
-    for x in X[members].T if len(members) >= settings.min_split else ():
+def best_split(depth, members, residuals, settings):
+    best_gain, best_sides = 0.0, None
+    for x in X[members].T if len(members) >= settings.min_split and depth < settings.max_depth else ():
         for cut in np.unique(x)[:-1]:
-            left, right = members[x <= cut], members[x > cut]
-            if min(len(left), len(right)) >= settings.min_leaf:
-                remaining = sum(residuals[side].var() * len(side) for side in (left, right))
-                found = max(found, (residuals[members].var() * len(members) - remaining, (left, right)), key=lambda f: f[0])
-    return found
+            sides = members[x <= cut], members[x > cut]
+            gain = residuals[members].var() * len(members) - sum(residuals[side].var() * len(side) for side in sides)
+            if gain > best_gain and min(map(len, sides)) >= settings.min_leaf:
+                best_gain, best_sides = gain, sides
+    return best_gain, best_sides
 
 
 def textbook_boosting(settings):
@@ -61,7 +62,7 @@ def textbook_boosting(settings):
     for _ in range(settings.n_trees):
         residuals, leaves = Y - estimate, [(0, np.arange(N_ROWS))]
         while len(leaves) < (settings.max_leaves or N_ROWS):
-            options = [best_split(own, residuals, settings) if d < settings.max_depth else (0, None) for d, own in leaves]
+            options = [best_split(*leaf, residuals, settings) for leaf in leaves]
             best = max(range(len(leaves)), key=lambda place: options[place][0])
             if options[best][1] is None:
                 break
@@ -150,7 +151,8 @@ def test_the_network_gradient_matches_finite_differences(activation):
 
     gradient, _ = Network(np.array([5, 4, 3, 1]), activation, parameters, 20.0, 30.0).gradient(inputs, labels, 0.7)
     steps = 1e-6 * np.eye(len(parameters))
-    np.testing.assert_allclose(gradient, [(objective(parameters + h) - objective(parameters - h)) / 2e-6 for h in steps], atol=1e-6)
+    differences = [(objective(parameters + step) - objective(parameters - step)) / 2e-6 for step in steps]
+    np.testing.assert_allclose(gradient, differences, atol=1e-6)
 
 
 SMALL_MODELS = [
@@ -175,10 +177,10 @@ def test_every_family_learns_scores_its_folds_and_survives_saving(spark, data, r
 
     model = settings.fit(data)
     model.save(spark, tmp_path)
-    odd_rows = rows.where("reading_id < 50").selectExpr("reading_id", "nullif(a, 3) AS a", "b * 99 AS b", "c", "d", "7 AS constant")
-    reloaded = predictions(load_model(spark, tmp_path), odd_rows)
+    odd = sql.assign(rows.where("reading_id < 50").drop("rul"), {"a": "nullif(a, 3)", "b": "b * 99", "constant": "7"})
+    reloaded = predictions(load_model(spark, tmp_path), odd)
     assert np.isfinite(reloaded).all()
-    np.testing.assert_array_equal(reloaded, predictions(model, odd_rows))
+    np.testing.assert_array_equal(reloaded, predictions(model, odd))
 
 
 @pytest.mark.parametrize("settings", [SMALL_MODELS[index] for index in (1, 2, 3, 6)], ids=lambda s: type(s).__name__)

@@ -79,5 +79,5 @@ def test_collecting_more_than_expected_is_an_error(spark):
 
 
 def test_the_latest_row_wins_whole_with_its_nulls(spark):
-    versions = spark.createDataFrame([(1, 1, "old"), (1, 2, None), (1, None, "unknown")], "key int, at int, note string")
-    assert latest_per_key(versions, ["key"], ["at"]).collect() == [(1, 2, None)]
+    notes = spark.createDataFrame([(1, 1, "old"), (1, 2, None), (1, None, "undated")], "key int, at int, note string")
+    assert latest_per_key(notes, ["key"], ["at"]).collect() == [(1, 2, None)]

@@ -26,7 +26,8 @@ def narrow(spark, small_dir):
 
 def test_the_fleet_median_counts_values_filled_from_engine_medians(spark):
     rows = [(1, 1.0), (1, None), (1, None), (1, None), (2, 10.0), (2, 20.0), (3, None)]
-    readings = spark.createDataFrame([(n, *row) for n, row in enumerate(rows)], "reading_id int, engine_id int, x double")
+    numbered = [(number, *row) for number, row in enumerate(rows)]
+    readings = spark.createDataFrame(numbered, "reading_id int, engine_id int, x double")
     by_engine = imputation.fill_engine_medians(engine_history(readings), ["x"])
     assert imputation.MedianFill.fit(by_engine, ["x"]).medians == {"x": 1.0}
 
@@ -71,7 +72,8 @@ def test_principal_components_match_a_singular_value_decomposition(spark, reques
 
     scores = preprocessing.pca_scores(spark, data_dir, tmp_path).toPandas().sort_values("reading_id")
     np.testing.assert_allclose(scores.iloc[:, 2:], centred @ directions.T, atol=1e-8)
-    np.testing.assert_allclose(read_json(tmp_path / "components.json")["components"]["directions"], directions, atol=1e-9)
+    saved = read_json(tmp_path / "components.json")["components"]
+    np.testing.assert_allclose(saved["directions"], directions, atol=1e-9)
 
 
 def test_transforming_before_fitting_is_an_error(narrow):

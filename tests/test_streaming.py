@@ -104,9 +104,11 @@ def test_refused_files_and_bad_lines_are_quarantined_with_a_reason(spark, odd_di
     }
 
 
-def test_scoring_with_an_unknown_model_is_an_error(spark, odd_dir, tmp_path):
-    with pytest.raises(LookupError, match="absent"):
-        scoring.run_risk_scoring(spark, odd_dir, f"{odd_dir}/model_terms.parquet", tmp_path, "absent")
+def test_a_model_without_terms_predicts_no_life_and_is_warned_of(spark, odd_dir, tmp_path, caplog):
+    paths = f"{odd_dir}/readings.parquet", f"{odd_dir}/model_terms.parquet"
+    scored = scoring.run_risk_scoring(spark, *paths, tmp_path, "absent")
+    assert scored.select("predicted_rul").distinct().collect() == [(0,)]
+    assert "no terms of model absent" in caplog.text
 
 
 def test_compaction_keeps_the_rows_and_frees_older_batches(spark, tmp_path):

@@ -15,6 +15,7 @@ from onwing.models.tuning import SearchSpace
 from onwing.operators.features import FeatureSettings
 from onwing.operators.preprocessor import PreprocessSettings
 from onwing.plans import scoring, training, worklist
+from onwing.schema import FAN_MARGIN, HPC_TEMPERATURE, HPT_TEMPERATURE
 from onwing.sources import run_archive
 from tests.support import assert_same_rows, pandas_readings, read_csv_folder, read_json, rmse
 
@@ -91,8 +92,8 @@ def test_all_families_beat_the_mean_and_can_be_evaluated_from_their_folders(spar
 
 def test_one_failing_family_does_not_stop_the_tuning_of_others(spark, small_dir, tmp_path):
     families = {"fussy": Family(FussyRidge(2), SearchSpace({})), "ridge": FAMILIES["ridge"], "lasso": FAMILIES["lasso"]}
-    readings_path, _ = input_paths(small_dir)
-    board = training.run_model_comparison(spark, readings_path, None, tmp_path, families, tune=True, fold_by_engine=True)
+    readings, _ = input_paths(small_dir)
+    board = training.run_model_comparison(spark, readings, None, tmp_path, families, tune=True, fold_by_engine=True)
     board = board.toPandas().set_index("model_name")
     assert board.error_text.dropna().to_dict() == {"fussy": "ArithmeticError: made to fail"}
     assert board.val_rmse.isna().all() and board.rank_no.equals(board.cv_mean.rank())
@@ -112,8 +113,8 @@ def test_evaluating_stored_models_writes_every_result(spark, odd_dir, tmp_path):
     assert results["outdated"]["error"] == "Unknown features: bleed_flow"
     assert len(pd.read_parquet(tmp_path / "test_predictions")) == board.n.sum()
     importances = read_json(tmp_path / "feature_importance.json")
-    assert importances["gappy"] == {"hpc_outlet_temperature_r": 0.75, "fan_stall_margin": 0.25, "hpt_outlet_temperature_r": 0}
-    assert importances["ridge_v2"] == {"fan_stall_margin": 2, "hpc_outlet_temperature_r": 30}
+    assert importances["gappy"] == {HPC_TEMPERATURE: 0.75, FAN_MARGIN: 0.25, HPT_TEMPERATURE: 0}
+    assert importances["ridge_v2"] == {FAN_MARGIN: 2, HPC_TEMPERATURE: 30}
     risks = read_csv_folder(tmp_path / "failure_risk.csv")
     assert risks.model_name.value_counts().to_dict() == dict(board[board.rank_no == 1][["model_name", "n"]].values)
 
