@@ -8,6 +8,7 @@ import weakref
 import zipfile
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from pathlib import Path
 from typing import TypeVar
 
@@ -41,6 +42,11 @@ def task_slots(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of shuffle partitions that the session asks for, but at least one per task slot."""
+    return max(task_slots(spark), int(spark.conf.get("spark.sql.shuffle.partitions", "1")))
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Repartition a file scan that has too few splits to keep the cluster busy with costly per-row work."""
     slots = task_slots(scan.sparkSession)
@@ -65,10 +71,12 @@ def ship_package(spark: SparkSession) -> None:
         _shipped_to.add(context)
 
 
-def run_concurrently(
-    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], at_once: int = 4
-) -> list[Result]:
+def run_together(spark: SparkSession, *jobs: Callable[[], Result], at_once: int = 4) -> list[Result]:
     """Submit independent Spark jobs side by side, so that one's idle slots are used by the others."""
     with ThreadPoolExecutor(at_once) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
         return [future.result() for future in futures]
+
+
+def map_together(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    return run_together(spark, *[partial(job, item) for item in items])

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import gc
 import math
 import threading
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
 from operator import add
 from typing import Any, TypeVar
 
@@ -49,15 +50,16 @@ class InputScaler:
     names: list[str]
     means: list[float | None]
     deviations: list[float]
+    n_rows: int
 
     @classmethod
-    def fit(cls, df: DataFrame, names: Sequence[str], n_rows: int | None = None) -> InputScaler:
-        n_rows = df.count() if n_rows is None else n_rows
+    def fit(cls, df: DataFrame, names: Sequence[str]) -> InputScaler:
         statistics = {"n": "count(*)", "mean": sql.mean("value"), "std": sql.population_std("value")}
-        found = column_statistics(df, names, statistics)
-        means = {name: row.mean for name, row in found.items()}
+        found = column_statistics(df.withColumn("_every_row", F.lit(0)), [*names, "_every_row"], statistics)
+        n_rows = found["_every_row"].n if found else 0
+        means = [found[name].mean if name in found else None for name in names]
         deviations = {name: row.std * math.sqrt(row.n / n_rows) for name, row in found.items()}
-        return cls(list(names), [means.get(name) for name in names], [deviations.get(name) or 1.0 for name in names])
+        return cls(list(names), means, [deviations.get(name) or 1.0 for name in names], n_rows)
 
     def expressions(self, centred: bool = True) -> list[str]:
         scaled = []
@@ -99,16 +101,12 @@ class TrainingSet:
 
     def __init__(self, readings: DataFrame, inputs: Sequence[str]):
         rows = labelled(readings if FOLD in readings.columns else readings.withColumn(FOLD, F.lit(0)))
-        label = f"double({LABEL})"
-        sums = {"n": "count(*)", "total": f"sum({label})", "squares": f"sum({label} * {label})"}
-        self._label_sums = {row[0]: np.array(row[1:]) for row in rows.groupBy(FOLD).agg(*sql.named(sums)).collect()}
-        if not self._label_sums:
-            raise ValueError("There are no labelled readings to train on")
         self.spark = readings.sparkSession
-        self.folds = sorted(self._label_sums)
-        self.n_rows = self.label_summary().n_rows
-        self.scaler = InputScaler.fit(rows, inputs, self.n_rows)
-        self._source = self.scaler.with_inputs(rows).selectExpr(ROW_ID, FOLD, INPUTS, f"{label} AS {LABEL}")
+        self.scaler = InputScaler.fit(rows, inputs)
+        self.n_rows = self.scaler.n_rows
+        if self.n_rows == 0:
+            raise ValueError("There are no labelled readings to train on")
+        self._source = self.scaler.with_inputs(rows).selectExpr(ROW_ID, FOLD, INPUTS, f"double({LABEL}) AS {LABEL}")
         self._views: dict[str, Any] = {}
         self._lock = threading.RLock()
 
@@ -123,6 +121,10 @@ class TrainingSet:
     def n_inputs(self) -> int:
         return len(self.scaler.names)
 
+    @property
+    def folds(self) -> list[int]:
+        return sorted(self._label_sums)
+
     def label_summary(self, held_out_fold: int = NO_FOLD) -> LabelSummary:
         n, total, squares = sum(self._label_sums[fold] for fold in self.folds if fold != held_out_fold)
         return LabelSummary(int(n), total / n, math.sqrt(max(0.0, squares / n - (total / n) ** 2)))
@@ -160,11 +162,19 @@ class TrainingSet:
         return self._view("products", lambda: cross_products(self._source, f"array_append({INPUTS}, {LABEL})", FOLD))
 
     def training_products(self, held_out_fold: int = NO_FOLD) -> CrossProducts:
-        return reduce(add, [self.products[fold] for fold in self.folds if fold != held_out_fold])
+        return reduce(add, [products for fold, products in self.products.items() if fold != held_out_fold])
 
     def sample_inputs(self, size: int, seed: int = 0) -> np.ndarray:
         return sample_inputs(self.rows, self.n_rows, size, seed)
 
+    @property
+    def _label_sums(self) -> dict[int, np.ndarray]:
+        def add_up() -> dict[int, np.ndarray]:
+            sums = sql.named({"n": "count(*)", "total": f"sum({LABEL})", "squares": f"sum({LABEL} * {LABEL})"})
+            return {row[FOLD]: np.array(row[1:]) for row in self._source.groupBy(FOLD).agg(*sums).collect()}
+
+        return self._view("label_sums", add_up)
+
     def _view(self, name: str, compute: Callable[[], Item]) -> Item:
         with self._lock:
             if name not in self._views:
@@ -180,13 +190,25 @@ def sample_inputs(rows: DataFrame, n_rows: int, size: int, seed: int = 0) -> np.
 
 def sum_over(items: RDD[Item], measure: Callable[[Item], list[np.ndarray]]) -> list[np.ndarray]:
     """One training pass: the element-wise sums of the arrays that ``measure`` returns for each block."""
-    measured = items.map(measure)
+
+    def measure_all(blocks: Iterator[Item]) -> Iterator[list[np.ndarray]]:
+        _exempt_modules_from_collection()
+        return map(measure, blocks)
+
+    measured = items.mapPartitions(measure_all)
     partitions = items.getNumPartitions()
     if partitions <= _DIRECT_FAN_IN:
         return measured.reduce(_add_arrays)
     return measured.treeReduce(_add_arrays, depth=math.ceil(math.log(partitions, _DIRECT_FAN_IN)))
 
 
+@cache
+def _exempt_modules_from_collection() -> None:
+    """PySpark collects garbage after every task, and scanning the imported modules takes longer than a short pass."""
+    gc.collect()
+    gc.freeze()
+
+
 def _add_arrays(left: list[np.ndarray], right: list[np.ndarray]) -> list[np.ndarray]:
     return [first + second for first, second in zip(left, right, strict=True)]
 

@@ -64,7 +64,7 @@ class RandomForest(Regressor):
         def fit(trial: Trial[RandomForest]) -> Predictor:
             return ForestPredictor(trial.settings._estimator().fit(rows.where(F.col(FOLD) != trial.held_out_fold)))
 
-        return cluster.run_concurrently(data.spark, fit, trials, at_once=3)
+        return cluster.map_together(data.spark, fit, trials)
 
     def _estimator(self) -> RandomForestRegressor:
         return RandomForestRegressor(

@@ -199,7 +199,7 @@ class NeighbourPredictor(Predictor):
             n_test, *mses = found.selectExpr("count(*)", *errors).first()
             return {number: FoldScore(n_test, mse) for number, mse in zip(searches[search], mses)}
 
-        scores = {n: s for found in cluster.run_concurrently(data.spark, score, searches) for n, s in found.items()}
+        scores = {n: s for found in cluster.map_together(data.spark, score, searches) for n, s in found.items()}
         return [scores[number] for number in range(len(predictors))]
 
 

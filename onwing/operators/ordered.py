@@ -118,13 +118,13 @@ class OrderedGroups:
         Each segment borrows the last rows of the one before it, and drops them again afterwards.
         """
         if not self.is_cut:
-            return replace(self, rows=derive(self.rows))
+            return replace(self, rows=derive(self._spread(self.rows)))
         backwards = ", ".join(f"{sql.quote(name)} DESC" for name in self.order)
         from_the_end = f"OVER (PARTITION BY {sql.quote_all(self._segment_keys)} ORDER BY {backwards})"
         tails = sql.assign(self.rows.where(IN_CUT_GROUP), {"_from_end": f"row_number() {from_the_end}"})
         borrowed = sql.assign(tails.where(f"_from_end <= {self.lookback}"), {SEGMENT: f"{SEGMENT} + 1"})
         padded = self.rows.unionByName(borrowed, allowMissingColumns=True)
-        return replace(self, rows=derive(padded).where("_from_end IS NULL").drop("_from_end"))
+        return replace(self, rows=derive(self._spread(padded)).where("_from_end IS NULL").drop("_from_end"))
 
     def running(self, aggregates: Mapping[str, tuple[Running, str | None]]) -> OrderedGroups:
         """Add running aggregates, given as ``{name: (kind, column)}``. Nulls are skipped."""
@@ -170,9 +170,15 @@ class OrderedGroups:
         chosen = {name: f"IF({IN_CUT_GROUP}, {whole[name]}, {sql.quote(name)})" for name in aggregates}
         return replace(own, rows=sql.assign(joined, chosen).drop(*whole.values()))
 
+    def _spread(self, rows: DataFrame) -> DataFrame:
+        """Shuffle at full width. Spark would merge partitions by their bytes, but these windows cost far more."""
+        width = cluster.shuffle_width(rows.sparkSession)
+        return rows.repartition(width, *map(sql.quote, self._segment_keys)) if self._segment_keys else rows
+
     @property
     def _segment_keys(self) -> tuple[str, ...]:
-        return (*self.keys, SEGMENT) if self.is_cut else self.keys
+        """The flag divides nothing further, but as a key it lets a filter on it pass below the windows."""
+        return (*self.keys, IN_CUT_GROUP, SEGMENT) if self.is_cut else self.keys
 
     @property
     def _position(self) -> str:

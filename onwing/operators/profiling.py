@@ -16,7 +16,7 @@ from onwing.operators.clipping import IQR_FACTOR
 from onwing.operators.features import recent_history, time_order
 from onwing.operators.imputation import fill_constants
 from onwing.operators.ordered import OrderedGroups, Running, with_rank
-from onwing.operators.quantiles import QUARTILE_LEVELS, column_quantiles
+from onwing.operators.quantiles import QUARTILE_LEVELS, quantiles_of
 from onwing.operators.skew import Lookup, key_hash, literal_table
 from onwing.schema import CYCLE, ENGINE, FAN_MARGIN, HPT_TEMPERATURE, LABEL, ROW_ID, STATE
 
@@ -162,8 +162,7 @@ def summarise_engines(readings: DataFrame) -> DataFrame:
 
 def summarise_dataset(readings: DataFrame) -> DataFrame:
     """One row: the numbers of engines and readings, and the distribution of the label."""
-    points = column_quantiles(readings, [LABEL], QUARTILE_LEVELS).get(LABEL)
-    q1, median, q3 = [point.value for point in points] if points else [None] * 3
+    q1, median, q3 = quantiles_of(readings, LABEL, QUARTILE_LEVELS) or [None] * 3
     statistics = {
         "n_engines": f"count(DISTINCT {ENGINE})",
         "n_readings": "count(*)",

@@ -9,9 +9,12 @@ the counts then give the exact values.
 
 from __future__ import annotations
 
+import math
+from bisect import bisect
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +24,7 @@ from pyspark.sql import functions as F
 
 from onwing import cluster
 from onwing.functions import sql
-from onwing.operators.arrays import COLUMN_NO, VALUE, as_matrix, in_chunks, stack_columns, vector_of
+from onwing.operators.arrays import COLUMN_NO, VALUE, as_matrix, in_chunks, vector_of
 from onwing.operators.ordered import OrderedGroups, Running
 from onwing.operators.skew import Lookup
 from onwing.sources.scratch import materialize
@@ -98,10 +101,7 @@ def grouped_quantiles(df: DataFrame, keys: Sequence[str], value: str, levels: di
 
 def column_points(df: DataFrame, columns: Sequence[str], positions: Sequence[str]) -> dict[str, ColumnPoints]:
     """:func:`order_statistics` of several whole columns at once. Columns without values are left out."""
-    if len(columns) == 1:
-        found = order_statistics(stack_columns(df, columns), [COLUMN_NO], VALUE, positions)
-    else:
-        found = _wide_order_statistics(df.selectExpr(f"{vector_of(columns)} AS vector"), positions)
+    found = _wide_order_statistics(df.selectExpr(f"{vector_of(columns)} AS vector"), positions)
     return {
         columns[column_no]: ColumnPoints(n_rows, n_values, tuple(Quantile(*point) for point in points))
         for column_no, n_rows, n_values, points in sorted(found.where("n_values > 0").collect())
@@ -116,10 +116,30 @@ def column_quantiles(
     return {name: column.points for name, column in found.items()}
 
 
+def quantiles_of(df: DataFrame, column: str, levels: Sequence[float | Fraction]) -> list[float]:
+    """Exact quantiles of one column; none if it is empty.
+
+    A column with few different values, such as a count of cycles, needs only a count of each.
+    """
+    limit = cluster.task_rows(df.sparkSession)
+    counts = df.selectExpr(f"double({sql.quote(column)}) AS {VALUE}").dropna().groupBy(VALUE).count()
+    head = counts.limit(limit + 1).toArrow().sort_by(VALUE)
+    if head.num_rows > limit:
+        return [point.value for point in column_quantiles(df, [column], levels)[column]]
+    if head.num_rows == 0:
+        return []
+    values, values_so_far = head[VALUE].to_pylist(), list(accumulate(head["count"].to_pylist()))
+
+    def at(position: Fraction) -> float:
+        below, above = (values[bisect(values_so_far, rank)] for rank in (math.floor(position), math.ceil(position)))
+        return Quantile(below, above, float(position % 1)).value
+
+    return [at(Fraction(str(level)) * (values_so_far[-1] - 1)) for level in levels]
+
+
 def quantile_cuts(df: DataFrame, column: str, bins: int) -> list[float]:
     """The distinct cuts into ``bins`` equally filled bins that lie strictly inside the column's range."""
-    levels = [Fraction(step, bins) for step in range(bins + 1)]
-    edges = [point.value for point in column_quantiles(df, [column], levels).get(column, ())]
+    edges = quantiles_of(df, column, [Fraction(step, bins) for step in range(bins + 1)])
     return sorted({edge for edge in edges if edges[0] < edge < edges[-1]})
 
 

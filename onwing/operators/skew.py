@@ -71,8 +71,7 @@ class HeavyKeys:
     @classmethod
     def find(cls, df: DataFrame, keys: Sequence[str]) -> HeavyKeys:
         spark = df.sparkSession
-        partitions = max(cluster.task_slots(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
-        pieces = min(MAX_PIECES, _PIECES_PER_PARTITION * partitions)
+        pieces = min(MAX_PIECES, _PIECES_PER_PARTITION * cluster.shuffle_width(spark))
         smallest_piece = cluster.task_rows(spark)
         counts = df.select(key_hash(keys).alias(KEY_HASH)).rollup(KEY_HASH).count()
         sizes = dict(counts.where(f"count > {smallest_piece}").orderBy(F.desc("count")).take(pieces + 1))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from onwing.cluster import spread
+from onwing.cluster import run_together, spread
 from onwing.schema import TELEMETRY_TYPES
 from onwing.sources import tables, uploads
 from onwing.sources.scratch import output_folder
@@ -18,10 +18,13 @@ def run_ingestion(spark: SparkSession, input_path: str, output_dir: str) -> Data
     """
     received = uploads.read_uploads(spark, input_path)
     lines = uploads.parse_lines(received)
-    tables.write_parquet(uploads.refused_files(received), output_dir, "refused")
-    tables.write_parquet(uploads.quarantined_lines(lines), output_dir, "quarantine")
     typed = uploads.good_lines(lines).select("upload_id", "line_no", *TELEMETRY_TYPES)
-    telemetry = tables.write_parquet(typed, output_dir, "telemetry")
+    telemetry, *_ = run_together(
+        spark,
+        lambda: tables.write_parquet(typed, output_dir, "telemetry"),
+        lambda: tables.write_parquet(uploads.quarantined_lines(lines), output_dir, "quarantine"),
+        lambda: tables.write_parquet(uploads.refused_files(received), output_dir, "refused"),
+    )
     tables.warn_of_empty_columns(telemetry)
     return telemetry
 

@@ -6,6 +6,7 @@ from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
+from onwing import cluster
 from onwing.functions.telemetry import with_health_code
 from onwing.operators import density, folds, profiling, splitting
 from onwing.operators.splitting import SplitSettings
@@ -25,14 +26,20 @@ def run_split(
     """
     readings = with_health_code(tables.read_telemetry(spark, input_path))
     engines = tables.write_parquet(splitting.split_engines(readings, settings), output_dir, "engines")
-    shared_engines = sum(pair.n_engines for pair in splitting.audit_leakage(readings, engines).collect())
+    _, overlaps, dataset, splits = cluster.run_together(
+        spark,
+        lambda: split_files.save_splits(splitting.with_split(readings, engines), output_dir),
+        lambda: splitting.audit_leakage(readings, engines).collect(),
+        lambda: profiling.summarise_dataset(readings).first(),
+        lambda: splitting.summarise_splits(readings, engines).collect(),
+    )
+    shared_engines = sum(pair.n_engines for pair in overlaps)
     if shared_engines:
         raise RuntimeError(f"{shared_engines} engines ended up in two splits")
-    split_files.save_splits(splitting.with_split(readings, engines), output_dir)
     info = {
         "settings": asdict(settings),
-        "dataset": profiling.summarise_dataset(readings).first().asDict(),
-        "splits": {row[SPLIT]: row.asDict() for row in splitting.summarise_splits(readings, engines).collect()},
+        "dataset": dataset.asDict(),
+        "splits": {row[SPLIT]: row.asDict() for row in splits},
         "engines_in_two_splits": shared_engines,
     }
     files.write_json(spark, files.join(output_dir, "split_info.json"), info)

@@ -41,7 +41,7 @@ def save_splits(rows: DataFrame, folder: str) -> None:
         "features": rows.select(SPLIT, ROW_ID, *map(sql.quote, feature_columns(rows))),
         "labels": rows.select(SPLIT, ROW_ID, LABEL),
     }
-    cluster.run_concurrently(spark, lambda name: tables.write_csv(parts[name], folder, name, [SPLIT]), parts)
+    cluster.map_together(spark, lambda name: tables.write_csv(parts[name], folder, name, [SPLIT]), parts)
     schemas = {name: part.schema.jsonValue() for name, part in parts.items()}
     files.write_json(spark, files.join(folder, _SCHEMAS_FILE), schemas)
 

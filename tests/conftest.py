@@ -7,6 +7,14 @@ from pyspark.sql import SparkSession
 from tests import odd_tables
 from tests.support import size_limits, write_tables
 
+# On tiny tables the time goes into compiling and planning, so these favour a quick start over peak speed.
+QUICK_START = {
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -18,6 +26,7 @@ def spark():
         .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config(map=QUICK_START)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

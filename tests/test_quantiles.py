@@ -4,7 +4,7 @@ import pytest
 
 from onwing.operators.arrays import COLUMN_NO, VALUE, stack_columns
 from onwing.operators.imputation import MedianFill
-from onwing.operators.quantiles import column_quantiles, grouped_quantiles, quantile_cuts
+from onwing.operators.quantiles import column_quantiles, grouped_quantiles, quantile_cuts, quantiles_of
 from tests.support import size_limits
 
 LEVELS = (0, 0.001, 0.25, 0.5, 0.6, 0.99, 1)
@@ -53,6 +53,12 @@ def test_quartiles_after_filling_follow_from_the_unfilled_column(spark, n_rows):
         assert [point.value for point in fill.quartiles[name]] == pytest.approx(np.quantile(filled, [0.25, 0.5, 0.75]))
 
 
+@pytest.mark.parametrize("name", ["normal", "mostly_null", "two_values"])
+def test_one_column_with_many_or_few_different_values(spark, tight_limits, name):
+    values = awkward_columns(500)[name]
+    assert quantiles_of(as_frame(spark, {name: values}), name, LEVELS) == pytest.approx(np.nanquantile(values, LEVELS))
+
+
 def test_equal_cuts_merge_and_cuts_at_the_extremes_are_dropped(spark):
     values = as_frame(spark, {"x": np.array([0.0] * 4 + [5.0] * 6 + [9.0])})
     assert quantile_cuts(values, "x", 5) == [5.0]
