@@ -19,12 +19,13 @@ from itertools import count
 from typing import Self
 
 import numpy as np
-from pyspark import StorageLevel
+from pyspark import RDD, StorageLevel
+from pyspark.sql import SparkSession
 
 from onwing.models.base import Predictor, Regressor, Trial
 from onwing.models.data import Block, TrainingSet, sum_over
 from onwing.models.trees import BestSplits, Bins, Tree, TreeEnsemble, count_and_sum, training_columns
-from onwing.sources.scratch import shared_folder
+from onwing.sources.scratch import cut_lineage
 
 N_BINS = 32
 
@@ -55,7 +56,6 @@ class GradientBoosting(Regressor):
 
     @classmethod
     def fit_trials(cls, data: TrainingSet, trials: Sequence[Trial[Self]]) -> list[Predictor]:
-        shared_folder(data.spark)
         bins = Bins.fit(data, N_BINS)
         folds = [trial.held_out_fold for trial in trials]
         bases = [data.label_summary(fold).mean for fold in folds]
@@ -65,32 +65,35 @@ class GradientBoosting(Regressor):
             residuals = [block.labels[block.training_rows(fold)] - base for fold, base in zip(folds, bases)]
             return _Residuals(bins.encode(block), folds, residuals)
 
-        cached = [data.blocks.map(start).persist(StorageLevel.MEMORY_AND_DISK)]
-        applied = [0] * len(boosters)
-        try:
-            for pass_no in count(1):
-                probes = [booster.next_probes() for booster in boosters]
-                if not any(probes):
-                    break
-                newer = [booster.trees[n_applied:] for booster, n_applied in zip(boosters, applied)]
-                if pass_no % _PASSES_PER_REFRESH == 0:
-                    refreshed = cached[-1].map(partial(_Residuals.after, trees=newer))
-                    cached.append(refreshed.persist(StorageLevel.MEMORY_AND_DISK))
-                    if pass_no % _PASSES_PER_CHECKPOINT == 0:
-                        refreshed.checkpoint()
-                    applied, newer = [len(booster.trees) for booster in boosters], [[] for _ in boosters]
-
-                sums = iter(sum_over(cached[-1], partial(_Residuals.measure, newer=newer, probes=probes)))
-                for booster, own_probes in zip(boosters, probes):
-                    booster.learn([(next(sums), next(sums)) for _ in own_probes])
-                if len(cached) > 1:
-                    cached.pop(0).unpersist()
-        finally:
-            for residuals in cached:
-                residuals.unpersist()
+        _boost(data.spark, data.blocks.map(start), boosters)
         return [TreeEnsemble(base, [*map(bins.decode, booster.trees)]) for base, booster in zip(bases, boosters)]
 
 
+def _boost(spark: SparkSession, residuals: RDD[_Residuals], boosters: Sequence[_Booster]) -> None:
+    """Make passes until every model has all its trees."""
+    cached = [residuals.persist(StorageLevel.MEMORY_AND_DISK)]
+    try:
+        for pass_no in count(1):
+            probes = [booster.next_probes() for booster in boosters]
+            if not any(probes):
+                return
+            if pass_no % _PASSES_PER_REFRESH == 0:
+                update = partial(_Residuals.after, trees=[booster.hand_over_new_trees() for booster in boosters])
+                cached.append(cached[-1].map(update).persist(StorageLevel.MEMORY_AND_DISK))
+                if pass_no % _PASSES_PER_CHECKPOINT == 0:
+                    cut_lineage(spark, cached[-1])
+
+            newer = [booster.new_trees for booster in boosters]
+            sums = iter(sum_over(cached[-1], partial(_Residuals.measure, newer=newer, probes=probes)))
+            for booster, own_probes in zip(boosters, probes):
+                booster.learn([(next(sums), next(sums)) for _ in own_probes])
+            if len(cached) > 1:
+                cached.pop(0).unpersist()
+    finally:
+        for remaining in cached:
+            remaining.unpersist()
+
+
 @dataclass(frozen=True)
 class _Probe:
     """What one unfinished tree needs from a pass. ``tree`` has its shape and leaf values so far."""
@@ -239,6 +242,16 @@ class _Booster:
         self.n_inputs = n_inputs
         self.trees: list[Tree] = []
         self.saplings: deque[_Sapling] = deque()
+        self._n_handed_over = 0
+
+    @property
+    def new_trees(self) -> list[Tree]:
+        """The finished trees that the cached residuals do not include yet."""
+        return self.trees[self._n_handed_over :]
+
+    def hand_over_new_trees(self) -> list[Tree]:
+        new_trees, self._n_handed_over = self.new_trees, len(self.trees)
+        return new_trees
 
     def next_probes(self) -> list[_Probe]:
         n_begun = len(self.trees) + len(self.saplings)

@@ -24,6 +24,8 @@ from onwing.sources.scratch import shared_folder
 UNLIMITED_DEPTH = 30
 
 _VECTOR = "_vector"
+# Every running task holds this much, so MLlib's default of 256 exhausts a small executor with many cores.
+_HISTOGRAM_MEGABYTES = 48
 
 
 @dataclass(frozen=True)
@@ -77,6 +79,7 @@ class RandomForest(Regressor):
             featureSubsetStrategy=self.split_inputs,
             seed=self.seed,
             cacheNodeIds=True,
+            maxMemoryInMB=_HISTOGRAM_MEGABYTES,
         )
 
 

@@ -1,7 +1,7 @@
 """Kernel support vector regression.
 
 An exact solver needs the kernel between all pairs of rows. Here the kernel is approximated through a
-fixed number of landmark rows (Williams and Seeger, 2001), which makes the model linear in that many
+fixed number of landmark points (Williams and Seeger, 2001), which makes the model linear in that many
 features. Its epsilon-insensitive loss over all rows is minimised by iteratively reweighted least squares,
 one pass per step.
 """
@@ -21,7 +21,9 @@ from onwing.models.data import Block, TrainingSet, sum_over
 
 KERNELS = ("rbf", "poly", "sigmoid")
 
-_CHUNK_ROWS = 4096
+_CHUNK_ROWS = 1024
+_SAMPLES_PER_LANDMARK = 16
+_CLUSTERING_STEPS = 5
 _POLYNOMIAL_DEGREE = 3
 # Residuals closer than this share of the label's deviation to a kink of the loss count as that close.
 _SMOOTHING = 1e-3
@@ -43,7 +45,10 @@ class KernelPredictor(ArrayPredictor):
         if self.kernel == "sigmoid":
             return np.tanh(products)
         row_norms, landmark_norms = (self.gamma * (points**2).sum(axis=1) for points in (inputs, self.landmarks))
-        return np.exp(2 * products - row_norms[:, None] - landmark_norms)
+        products *= 2
+        products -= row_norms[:, None]
+        products -= landmark_norms
+        return np.exp(products, out=products)
 
     def predict_array(self, inputs: np.ndarray) -> np.ndarray:
         return self.similarities(inputs) @ self.weights[:-1] + self.weights[-1]
@@ -71,7 +76,7 @@ class SupportVectorRegression(Regressor):
     @classmethod
     def fit_trials(cls, data: TrainingSet, trials: Sequence[Trial[Self]]) -> list[Predictor]:
         draws = {(trial.settings.n_landmarks, trial.settings.seed) for trial in trials}
-        landmarks = {draw: data.sample_inputs(*draw) for draw in draws}
+        landmarks = {draw: _choose_landmarks(data, *draw) for draw in draws}
         solvers = [_Solver(data, t, landmarks[t.settings.n_landmarks, t.settings.seed]) for t in trials]
         while active := [solver for solver in solvers if not solver.done]:
             sums = sum_over(data.blocks, partial(_measure, steps=[solver.step for solver in active]))
@@ -80,6 +85,16 @@ class SupportVectorRegression(Regressor):
         return [solver.step.predictor for solver in solvers]
 
 
+def _choose_landmarks(data: TrainingSet, n_landmarks: int, seed: int) -> np.ndarray:
+    """Cluster centres of a small sample, which approximate a kernel better than random rows (Zhang et al., 2008)."""
+    sample = np.unique(data.sample_inputs(n_landmarks * _SAMPLES_PER_LANDMARK, seed), axis=0)
+    centres = np.random.default_rng(seed).permutation(sample)[:n_landmarks]
+    for _ in range(_CLUSTERING_STEPS):
+        nearest = ((centres**2).sum(axis=1) - 2 * sample @ centres.T).argmin(axis=1)
+        centres = np.array([sample[nearest == cluster].mean(axis=0) for cluster in np.unique(nearest)])
+    return centres
+
+
 @dataclass(frozen=True)
 class _Step:
     """A model so far, with what a task needs to weigh its rows for the next least-squares problem."""

@@ -8,7 +8,7 @@ that distance. Neither side is broadcast, and no task sees more than one cell of
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from typing import Self
 
@@ -34,10 +34,11 @@ NEIGHBOURS = "neighbours"
 # The share of a query's current search radius within which other boxes are opened. In many dimensions a
 # box near the rim of that ball almost never holds a neighbour, so a short reach loses little.
 EXACT_REACH = 1.0
-APPROXIMATE_REACH = 0.22
+APPROXIMATE_REACH = 0.27
 
 _NEIGHBOURS_TYPE = f"array<struct<squared_distance: double, {ROW_ID}: bigint, {LABEL}: double>>"
 _FOUND_SCHEMA = f"{ROW_ID} bigint, {NEIGHBOURS} {_NEIGHBOURS_TYPE}"
+_ONWARD_SCHEMA = f"{_FOUND_SCHEMA}, {INPUTS} array<double>, limit double, other_cells array<bigint>"
 
 _FEWEST_CELL_ROWS, _MOST_CELL_ROWS = 4096, 250_000
 _SAMPLES_PER_CELL = 32
@@ -62,15 +63,15 @@ def nearest_neighbours(queries: DataFrame, training: DataFrame, k: int, reach: f
     cell_of = F.arrow_udf(search.cell_of, "bigint")(INPUTS).alias("cell")
     points = materialize(_without_surplus_copies(training, k).select("*", cell_of))
 
-    def meet(visitors: DataFrame):
+    def visit_cells(visitors: DataFrame, answer: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
         sides = salt_heavy_keys(visitors, points, ["cell"], F.xxhash64(ROW_ID))
         left, right = (side.repartition(n_cells, "cell", SALT).groupBy("cell", SALT) for side in sides)
-        return left.cogroup(right)
+        # Spark would count a method's ``self`` as a third argument and pass the group's key to it.
+        return left.cogroup(right).applyInArrow(lambda asked, known: answer(asked, known), schema)
 
-    onward = f"{_FOUND_SCHEMA}, {INPUTS} array<double>, limit double, other_cells array<bigint>"
-    at_home = materialize(meet(queries.select(ROW_ID, INPUTS, cell_of)).applyInArrow(search.at_home(), onward))
+    at_home = materialize(visit_cells(queries.select(ROW_ID, INPUTS, cell_of), search.at_home, _ONWARD_SCHEMA))
     visitors = at_home.selectExpr(ROW_ID, INPUTS, "limit", "explode(other_cells) AS cell")
-    elsewhere = meet(visitors).applyInArrow(search.elsewhere(), _FOUND_SCHEMA).where(f"size({NEIGHBOURS}) > 0")
+    elsewhere = visit_cells(visitors, search.elsewhere, _FOUND_SCHEMA).where(f"size({NEIGHBOURS}) > 0")
 
     nearest = F.expr(f"slice(sort_array(flatten(collect_list({NEIGHBOURS}))), 1, {k}) AS {NEIGHBOURS}")
     return queries.join(at_home.select(ROW_ID, NEIGHBOURS).union(elsewhere).groupBy(ROW_ID).agg(nearest), ROW_ID)
@@ -97,25 +98,27 @@ class _CellSearch:
     def cell_of(self, vectors: pa.Array) -> pa.Array:
         return pa.array(self.cells.containing(as_matrix(vectors)), pa.int64())
 
-    def at_home(self):
-        def answer(queries: pa.Table, points: pa.Table) -> pa.Table:
-            neighbours, limits = self._search(queries, points, np.full(queries.num_rows, np.inf))
-            other_cells = [[] for _ in range(queries.num_rows)]
-            for cell, rows in self.cells.others_near(self._vectors(queries), limits, self.reach):
-                for row in rows.tolist():
-                    other_cells[row].append(cell)
-            onward = {"limit": limits, "other_cells": pa.array(other_cells, pa.list_(pa.int64()))}
-            inputs = queries[INPUTS].cast(pa.list_(pa.float64()))
-            return pa.table({ROW_ID: queries[ROW_ID], NEIGHBOURS: neighbours, INPUTS: inputs, **onward})
-
-        return answer
-
-    def elsewhere(self):
-        def answer(queries: pa.Table, points: pa.Table) -> pa.Table:
-            neighbours, _ = self._search(queries, points, queries["limit"].to_numpy())
-            return pa.table({ROW_ID: queries[ROW_ID], NEIGHBOURS: neighbours})
-
-        return answer
+    def at_home(self, queries: pa.Table, points: pa.Table) -> pa.Table:
+        """Each query's neighbours in its own cell, and the other cells that may hold nearer ones."""
+        neighbours, limits = self._search(queries, points, np.full(queries.num_rows, np.inf))
+        other_cells = [[] for _ in range(queries.num_rows)]
+        for cell, rows in self.cells.others_near(self._vectors(queries), limits, self.reach):
+            for row in rows.tolist():
+                other_cells[row].append(cell)
+        return pa.table(
+            {
+                ROW_ID: queries[ROW_ID],
+                NEIGHBOURS: neighbours,
+                INPUTS: queries[INPUTS].cast(pa.list_(pa.float64())),
+                "limit": limits,
+                "other_cells": pa.array(other_cells, pa.list_(pa.int64())),
+            }
+        )
+
+    def elsewhere(self, queries: pa.Table, points: pa.Table) -> pa.Table:
+        """Each query's neighbours in another cell that are at least as near as those it has."""
+        neighbours, _ = self._search(queries, points, queries["limit"].to_numpy())
+        return pa.table({ROW_ID: queries[ROW_ID], NEIGHBOURS: neighbours})
 
     def _vectors(self, rows: pa.Table) -> np.ndarray:
         return as_matrix(rows[INPUTS]).reshape(rows.num_rows, len(self.cells.centre))

@@ -11,7 +11,7 @@ import numpy as np
 from onwing.models.base import ArrayPredictor
 from onwing.models.data import Block, TrainingSet
 
-_ROWS_FOR_BIN_EDGES = 20_000
+_ROWS_FOR_BIN_EDGES = 5_000
 _NODE_FIELDS = ("feature", "threshold", "left", "value", "gain")
 
 

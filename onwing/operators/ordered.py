@@ -57,20 +57,22 @@ class OrderedGroups:
 
     ``order`` holds ascending SQL expressions that tell all rows of a group apart. ``rows`` is the
     result so far. ``cut_input`` has the untouched input columns of the groups that were cut, or is
-    None if none was; summarising it avoids computing earlier windows a second time.
+    None if none was; summarising it avoids computing earlier windows a second time. ``all_small`` says
+    that every group is small enough to be held in memory, which an uncut group of a huge table need not be.
     """
 
     rows: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
     lookback: int = 0
+    all_small: bool = True
     cut_input: DataFrame | None = None
 
     @classmethod
     def of(cls, df: DataFrame, keys: Sequence[str], order: Sequence[str], lookback: int = 0) -> OrderedGroups:
         """Measure the groups and cut the heavy ones. ``lookback`` is the reach of :meth:`trailing`."""
-        whole = cls.uncut(df, keys, order, lookback)
         heavy = HeavyKeys.find(df, keys)
+        whole = replace(cls.uncut(df, keys, order, lookback), all_small=heavy.all_small)
         if not heavy:
             return whole
         cuts = whole._choose_cuts(heavy)
@@ -92,11 +94,7 @@ class OrderedGroups:
         return self.cut_input is not None
 
     def result(self) -> DataFrame:
-        return self.result_with_cut_flag().drop(IN_CUT_GROUP)
-
-    def result_with_cut_flag(self) -> DataFrame:
-        """The result, still with ``IN_CUT_GROUP`` if any group was cut."""
-        return self.rows.drop(SEGMENT, *[name for name in self.order if name.startswith(_ORDER_TERM)])
+        return self.rows.drop(SEGMENT, IN_CUT_GROUP, *[name for name in self.order if name.startswith(_ORDER_TERM)])
 
     def over(self, frame: str = "", within: Sequence[str] = (), order: Sequence[str] | None = None) -> str:
         """The ``OVER`` clause of one segment, optionally subdivided ``within`` more columns."""

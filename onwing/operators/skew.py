@@ -63,10 +63,12 @@ class HeavyKeys:
 
     A piece is a quarter of a task's fair share of the rows, or more if that would make over
     ``MAX_PIECES`` pieces. So there are fewer than ``MAX_PIECES`` heavy keys, however large the table.
+    ``all_small`` says that no key even exceeds the session's row limit for a task.
     """
 
     piece_rows: int
     rows_by_hash: dict[int, int]
+    all_small: bool
 
     @classmethod
     def find(cls, df: DataFrame, keys: Sequence[str]) -> HeavyKeys:
@@ -76,7 +78,7 @@ class HeavyKeys:
         counts = df.select(key_hash(keys).alias(KEY_HASH)).rollup(KEY_HASH).count()
         sizes = dict(counts.where(f"count > {smallest_piece}").orderBy(F.desc("count")).take(pieces + 1))
         piece_rows = max(smallest_piece, math.ceil(sizes.pop(None, 0) / pieces))
-        return cls(piece_rows, {hashed: size for hashed, size in sizes.items() if size > piece_rows})
+        return cls(piece_rows, {hashed: size for hashed, size in sizes.items() if size > piece_rows}, not sizes)
 
     def __bool__(self) -> bool:
         return bool(self.rows_by_hash)

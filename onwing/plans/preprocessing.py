@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
-from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
 from onwing.operators import imputation, relevance, splitting
 from onwing.operators.clipping import ZSCORE_THRESHOLD, Clipper
-from onwing.operators.components import PrincipalComponents
+from onwing.operators.components import SensorCompressor
 from onwing.operators.features import engine_history
 from onwing.operators.preprocessor import Preprocessor, PreprocessSettings
 from onwing.operators.scaling import Scaler
@@ -176,22 +174,9 @@ def scale_minmax(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return _fit_and_save_scaler(readings.where(f"NOT {splitting.HELD_OUT}"), "minmax", output_dir).transform(readings)
 
 
-def pca_scores(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    n_components: int = 3,
-    sensors: Sequence[str] = SENSORS,
-) -> DataFrame:
-    """The filled and robustly scaled sensors, compressed into principal component scores.
-
-    The fill values, scaling and components are saved as ``components.json``, for new rows.
-    """
-    readings = read_readings(spark, data_dir).select(ROW_ID, ENGINE, *sensors)
-    fill = imputation.MedianFill.fit(readings, sensors)
-    scaler = Scaler.from_quartiles(sensors, fill.quartiles)
-    scaled = scaler.transform(imputation.fill_constants(readings, fill.medians))
-    components = PrincipalComponents.fit(scaled, sensors, n_components)
-    fitted = {"fill_values": fill.medians, "scaler": asdict(scaler), "components": asdict(components)}
-    files.write_json(spark, files.join(output_folder(spark, output_dir, "pca_scores"), "components.json"), fitted)
-    return components.transform(scaled)
+def pca_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None, n_components: int = 3) -> DataFrame:
+    """The sensors compressed into principal component scores. The fit is saved as ``components.json``."""
+    readings = read_readings(spark, data_dir).select(ROW_ID, ENGINE, *SENSORS)
+    compressor = SensorCompressor.fit(readings, SENSORS, n_components)
+    compressor.save(spark, files.join(output_folder(spark, output_dir, "pca_scores"), "components.json"))
+    return compressor.transform(readings)

@@ -10,7 +10,7 @@ from onwing import cluster
 from onwing.functions.telemetry import with_health_code
 from onwing.operators import density, folds, profiling, splitting
 from onwing.operators.splitting import SplitSettings
-from onwing.schema import ENGINE, HEALTH_CODE, LABEL, ROW_ID, SENSORS, SPLIT
+from onwing.schema import CYCLE, ENGINE, HEALTH_CODE, LABEL, ROW_ID, SENSORS, SPLIT
 from onwing.sources import files, split_files, tables
 from onwing.sources.scratch import output_folder
 from onwing.sources.tables import read_readings, read_table
@@ -60,7 +60,8 @@ def rul_strata(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expanding_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five folds that each train on every engine's earlier readings and test on its next ones."""
-    return folds.expanding_folds(read_readings(spark, data_dir)).select(folds.FOLD, ROW_ID, ENGINE, "fold_role")
+    readings = tables.read_telemetry(spark, tables.table_path(data_dir, "readings"), required=(ENGINE, CYCLE))
+    return folds.expanding_folds(readings).select(folds.FOLD, ROW_ID, ENGINE, "fold_role")
 
 
 def _readings_and_lists(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

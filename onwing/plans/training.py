@@ -7,7 +7,7 @@ every engine that ``split_lists`` names for validation or test.
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 
 import numpy as np
@@ -84,7 +84,8 @@ def run_model_comparison(
     """
     chosen = families if isinstance(families, Mapping) else choose_families(families)
     known, unseen = _read_and_hold_out(spark, readings_path, split_lists_path)
-    return train_and_save(known, unseen, output_dir, chosen, tune, n_draws, fold_by_engine).leaderboard(spark)
+    with_folds = with_engine_folds if fold_by_engine else with_consecutive_folds
+    return train_and_save(known, unseen, output_dir, chosen, tune, n_draws, with_folds).leaderboard(spark)
 
 
 def train_and_save(
@@ -94,9 +95,9 @@ def train_and_save(
     families: Mapping[str, Family],
     tune: bool = False,
     n_draws: int = tuning.DEFAULT_DRAWS,
-    fold_by_engine: bool = False,
+    with_folds: Callable[[DataFrame], DataFrame] | None = None,
 ) -> comparison.Comparison:
-    """Train and compare families on all feature columns, with folds of consecutive rows or of whole engines.
+    """Train and compare families on all feature columns. ``with_folds`` adds the folds to cross-validate on.
 
     Writes each model to ``models/NAME``, the winner again to ``best_model``, the settings, fold scores and
     times to ``training_results.json``, and the ranking to ``leaderboard.csv``.
@@ -107,8 +108,7 @@ def train_and_save(
     tables.warn_of_nulls(n_rows, {LABEL: counts.pop(LABEL)}, "labels")
     tables.warn_of_nulls(n_rows, counts, "features")
 
-    with_folds = with_engine_folds if fold_by_engine else with_consecutive_folds
-    with TrainingSet(with_folds(labelled(training)), inputs) as data:
+    with TrainingSet(with_folds(labelled(training)) if with_folds else training, inputs) as data:
         outcome = comparison.compare_families(data, validation, families, tune, n_draws)
         for name, family in outcome.trained.items():
             family.model.save(spark, files.join(output_dir, MODELS_FOLDER, name))

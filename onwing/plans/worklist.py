@@ -14,6 +14,7 @@ from onwing.models import comparison
 from onwing.models.catalog import FAMILIES, Family, load_model
 from onwing.models.extra_trees import ExtraTrees
 from onwing.operators import fleet, metrics, splitting
+from onwing.operators.folds import with_engine_folds
 from onwing.operators.ordered import OrderedGroups
 from onwing.operators.preprocessor import Preprocessor, PreprocessSettings
 from onwing.operators.splitting import TEST, TRAIN, VALIDATION, SplitSettings
@@ -112,7 +113,8 @@ class _Stages:
     def train(self) -> None:
         """Save every model, and as ``best_model`` the one with the lowest validation error."""
         known, validation = self.read("processed", TRAIN), self.read("processed", VALIDATION)
-        outcome = training.train_and_save(known, validation, self.folder, self.settings.families, self.settings.tune)
+        tuning = {"tune": True, "with_folds": with_engine_folds} if self.settings.tune else {}
+        outcome = training.train_and_save(known, validation, self.folder, self.settings.families, **tuning)
         if outcome.winner is None:
             raise RuntimeError(f"No model could be trained: {outcome.errors}")
 

@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
 
 from onwing.sources import files
@@ -51,14 +52,25 @@ def materialize(df: DataFrame) -> DataFrame:
     Unlike a cache, this cuts the lineage and survives the loss of executors. The checkpoint's files are
     removed when the application ends.
     """
-    spark = df.sparkSession
-    shared_folder(spark)
+    shared_folder(df.sparkSession)
     stored = df.checkpoint()
-    file_system, location = files.locate(spark, stored._jdf.logicalPlan().rdd().getCheckpointFile().get())
-    file_system.deleteOnExit(location)
+    _remove_at_exit(df.sparkSession, stored._jdf.logicalPlan().rdd().getCheckpointFile().get())
     return stored
 
 
+def cut_lineage(spark: SparkSession, cached_rdd: RDD) -> None:
+    """:func:`materialize` for a cached RDD that no job has used yet."""
+    shared_folder(spark)
+    cached_rdd.checkpoint()
+    cached_rdd.count()
+    _remove_at_exit(spark, cached_rdd.getCheckpointFile())
+
+
+def _remove_at_exit(spark: SparkSession, own_checkpoint: str) -> None:
+    file_system, location = files.locate(spark, own_checkpoint)
+    file_system.deleteOnExit(location)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` on the executors for the length of a block. Lost parts are recomputed from its lineage."""

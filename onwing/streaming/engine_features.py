@@ -38,10 +38,8 @@ def run_engine_features(
     tails_path = files.join(output_dir, "tails")
 
     def store(arrived: DataFrame, batch_id: int) -> None:
-        with cached(table.read(before=batch_id, only=arrived)) as stored:
-            current_tails = stored.selectExpr(ENGINE, f"tail_batch AS {BATCH}")
-            tails = read_batches(spark, tails_path, readings.schema).where(F.col(BATCH) < batch_id)
-            known = tails.join(current_tails, [ENGINE, BATCH], "left_semi").drop(BATCH).unionByName(arrived)
+        with cached(table.read(before=batch_id, only=arrived.select(ENGINE))) as stored:
+            known = _stored_tails(stored, read_batches(spark, tails_path, readings.schema)).unionByName(arrived)
             with cached(engine_history(known).numbered("place").result()) as numbered:
                 tail = _tail(numbered)
                 write_batch(tail.select(*readings.columns), tails_path, batch_id)
@@ -52,6 +50,14 @@ def run_engine_features(
     return table.read().drop("tail_batch")
 
 
+def _stored_tails(engines: DataFrame, all_tails: DataFrame) -> DataFrame:
+    """The tails that these engines were last stored with. Only the batches that wrote them are read."""
+    current = engines.selectExpr(ENGINE, f"tail_batch AS {BATCH}")
+    batch_ids = [row[BATCH] for row in current.select(BATCH).distinct().collect()]
+    candidates = all_tails.where(F.col(BATCH).isin(batch_ids))
+    return Lookup.of(current).attach_to(candidates, [ENGINE, BATCH], "left_semi").drop(BATCH)
+
+
 def _tail(numbered: DataFrame) -> DataFrame:
     """The rows that still matter, with the place of the engine's last row and of each sensor's last value."""
     last_values = {f"{sensor}_place": f"max(IF({sensor} IS NULL, 0, place))" for sensor in KEY_SENSORS}

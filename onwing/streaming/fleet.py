@@ -59,8 +59,7 @@ def run_daily_alerts(
     def store(changed: DataFrame, batch_id: int) -> None:
         with cached(changed):
             engines.upsert(changed, batch_id)
-            touched = engines.read().join(changed.select(*_ALERT_DAY).distinct(), _ALERT_DAY, "left_semi")
-            days.upsert(_per_day(touched), batch_id)
+            days.upsert(_per_day(engines.read(only=changed.select(*_ALERT_DAY))), batch_id)
 
     run_stream(spark, per_engine.writeStream.outputMode("update").foreachBatch(store), output_dir, settings)
     return days.read()

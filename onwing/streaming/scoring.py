@@ -77,7 +77,7 @@ def run_error_monitor(
 
     def store(new_pairs: DataFrame, batch_id: int) -> None:
         with cached(_error_totals(new_pairs)) as added:
-            both = days.read(before=batch_id, only=added).unionByName(added)
+            both = days.read(before=batch_id, only=added.select(*_MODEL_DAY)).unionByName(added)
             days.upsert(both.groupBy(*_MODEL_DAY).agg(*[F.sum(name).alias(name) for name in _ERROR_TOTALS]), batch_id)
 
     run_stream(spark, pairs.writeStream.foreachBatch(store), output_dir, settings)

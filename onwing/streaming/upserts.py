@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from onwing.operators.ordered import latest_per_key
-from onwing.operators.skew import literal_table
+from onwing.operators.skew import Lookup, literal_table
 from onwing.sources import files, tables
 
 BATCH = "batch_id"
@@ -53,7 +53,7 @@ class UpsertTable:
             write_batch(self._merge(self._last_snapshot(before=batch_id), batch_id + 1), self._snapshots, batch_id)
 
     def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
-        """The current rows; optionally as they were ``before`` a batch, and ``only`` for the keys of a table.
+        """The current rows; optionally as they were ``before`` a batch, and ``only`` for some values of key columns.
 
         A batch that builds on stored rows reads them as of before itself, which makes a replay harmless.
         """
@@ -83,5 +83,5 @@ class UpsertTable:
             compacted = read_batches(self.spark, self._snapshots, self.schema).where(F.col(BATCH) == snapshot)
             rows = rows.where(F.col(BATCH) > snapshot).unionByName(compacted)
         if only is not None:
-            rows = rows.join(only.select(*self.keys).distinct(), list(self.keys), "left_semi")
+            rows = Lookup.of(only.distinct()).attach_to(rows, only.columns, "left_semi")
         return latest_per_key(rows, self.keys, [*self.version, BATCH]).select(*self.schema.names)

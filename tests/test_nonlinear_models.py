@@ -1,11 +1,13 @@
 """Trees, kernels and networks: their structure on small rows, and their accuracy on unseen engines."""
 
+import itertools
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from onwing.functions import sql
-from onwing.models import tuning
+from onwing.models import boosting, tuning
 from onwing.models.base import Trial
 from onwing.models.boosting import GradientBoosting
 from onwing.models.catalog import load_model
@@ -191,6 +193,22 @@ def test_labels_of_the_held_out_fold_have_no_influence(data, rows, settings):
     np.testing.assert_allclose(first.predict_array(X / 10 - 1), second.predict_array(X / 10 - 1))
 
 
+def test_losing_every_cached_block_again_and_again_does_not_change_the_model(spark, data, monkeypatch):
+    settings = GradientBoosting(n_trees=33, row_fraction=0.7)
+    undisturbed = settings.fit(data).predictor
+    passes = itertools.count(1)
+
+    def sum_after_losses(items, measure):
+        if next(passes) % 8 == 0:
+            for rdd_id in spark._jsc.getPersistentRDDs():
+                spark._jsc.env().blockManager().master().removeRdd(rdd_id, True)
+        return sum_over(items, measure)
+
+    monkeypatch.setattr(boosting, "sum_over", sum_after_losses)
+    monkeypatch.setattr(boosting, "_PASSES_PER_CHECKPOINT", 20)
+    np.testing.assert_array_equal(settings.fit(data).predictor.predict_array(X / 9), undisturbed.predict_array(X / 9))
+
+
 def test_sums_over_many_partitions_are_added_in_a_tree(spark, data):
     assert data.blocks.count() == 1
     numbers = spark.sparkContext.parallelize(range(100), 40)

@@ -1,5 +1,7 @@
 """Cutting heavy groups must change the distribution of work and nothing else."""
 
+import re
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -53,7 +55,7 @@ def test_ordinary_groups_get_one_shuffle_and_one_sort(rows):
 
 def test_a_large_table_is_ranked_without_a_single_partition(rows, tight_limits):
     ranked = with_rank(rows, ["-place"])
-    assert "Window [row_number() windowspecdefinition(_segment" in plan_of(ranked)
+    assert re.search(r"row_number\(\) windowspecdefinition\(_in_cut_group#\d+, _segment#", plan_of(ranked))
     assert column(ranked, "rank_no", order="place") == list(range(N_ROWS, 0, -1))
 
 

@@ -3,6 +3,7 @@ import pytest
 
 from onwing.operators import imputation
 from onwing.operators.clipping import Clipper
+from onwing.operators.components import SensorCompressor
 from onwing.operators.features import FeatureSettings, engine_history
 from onwing.operators.preprocessor import NotFittedError, Preprocessor, PreprocessSettings
 from onwing.operators.scaling import Scaler
@@ -32,6 +33,13 @@ def test_the_fleet_median_counts_values_filled_from_engine_medians(spark):
     assert imputation.MedianFill.fit(by_engine, ["x"]).medians == {"x": 1.0}
 
 
+def test_an_engine_too_large_for_memory_but_too_small_to_cut_gets_its_exact_median(spark, tight_limits):
+    engine = "IF(id < 60, 0, id) AS engine_id"
+    history = engine_history(spark.range(4000).selectExpr("id AS reading_id", engine, "nullif(id, 0) / 1 AS x"))
+    assert not history.is_cut and not history.all_small
+    assert column(imputation.fill_engine_medians(history, ["x"]), "x") == [30, *range(1, 4000)]
+
+
 def test_quartile_fences_keep_nulls(spark):
     values = values_frame(spark, [1.0, 2.0, 3.0, 4.0, 100.0, None])
     clipper = Clipper.fit_iqr(values, ["x"])
@@ -72,8 +80,9 @@ def test_principal_components_match_a_singular_value_decomposition(spark, reques
 
     scores = preprocessing.pca_scores(spark, data_dir, tmp_path).toPandas().sort_values("reading_id")
     np.testing.assert_allclose(scores.iloc[:, 2:], centred @ directions.T, atol=1e-8)
-    saved = read_json(tmp_path / "components.json")["components"]
-    np.testing.assert_allclose(saved["directions"], directions, atol=1e-9)
+    one_row = read_readings(spark, data_dir).orderBy("reading_id").limit(1)
+    again = SensorCompressor.load(spark, tmp_path / "components.json").transform(one_row).first()
+    assert again[-3:] == tuple(scores.iloc[0, 2:])
 
 
 def test_transforming_before_fitting_is_an_error(narrow):
