@@ -109,7 +109,7 @@ def _add_model_commands(commands: argparse._SubParsersAction) -> None:
     compare = _Command(commands, "compare", training.run_model_comparison, "readings_path", "output_dir")
     compare.option("split_lists_path").option("families", nargs="+", choices=FAMILIES)
     compare.option("tune", action="store_true").option("n_draws", type=int, default=DEFAULT_DRAWS)
-    compare.option("fold_by_engine", action="store_true")
+    compare.option("fold_by_engine", action="store_true").option("spare_test_engines", action="store_true")
 
     _Command(commands, "predict", scoring.run_prediction, "readings_path", "model_dir", "output_dir")
     test_data = ("readings_path", "split_lists_path")

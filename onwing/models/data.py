@@ -127,7 +127,7 @@ class TrainingSet:
 
     def label_summary(self, held_out_fold: int = NO_FOLD) -> LabelSummary:
         n, total, squares = sum(self._label_sums[fold] for fold in self.folds if fold != held_out_fold)
-        return LabelSummary(int(n), total / n, math.sqrt(max(0.0, squares / n - (total / n) ** 2)))
+        return LabelSummary(int(n), float(total / n), math.sqrt(max(0.0, squares / n - (total / n) ** 2)))
 
     @property
     def rows(self) -> DataFrame:

@@ -73,7 +73,7 @@ class Network(ArrayPredictor):
             weight_gradient[:] = fed.T @ delta + l2 * weights
             bias_gradient[:] = delta.sum(axis=0)
             if fed is not inputs:
-                delta = delta @ weights.T * slope(fed)
+                delta = delta.dot(weights.T) * slope(fed)
         return gradient / len(labels), float((errors**2).sum())
 
 
@@ -123,7 +123,9 @@ class _Lesson:
         """The new parameters and then the mean squared error on the way, times the number of rows used."""
         settings = self.trial.settings
         rows = np.arange(len(block.labels))[block.training_rows(self.trial.held_out_fold)]
-        network = replace(self.network, parameters=self.network.parameters.copy())
+        # Single precision is ample for noisy gradient steps, and much faster.
+        network = replace(self.network, parameters=self.network.parameters.astype(np.float32))
+        inputs, labels = block.inputs.astype(np.float32), block.labels.astype(np.float32)
         random = np.random.default_rng([settings.seed, self.epochs.start])
         orders = [random.permutation(rows) for _ in self.epochs]
         starts = range(0, len(rows), settings.batch_size)
@@ -131,7 +133,7 @@ class _Lesson:
 
         first_moment = second_moment = squared_error = 0.0
         for step, batch in enumerate(batches, 1):
-            gradient, batch_error = network.gradient(block.inputs[batch], block.labels[batch], settings.l2)
+            gradient, batch_error = network.gradient(inputs[batch], labels[batch], settings.l2)
             squared_error += batch_error
             first_moment += (1 - _FIRST_MOMENT_DECAY) * (gradient - first_moment)
             second_moment += (1 - _SECOND_MOMENT_DECAY) * (gradient**2 - second_moment)

@@ -11,6 +11,7 @@ from itertools import batched, product
 
 import numpy as np
 
+from onwing import cluster
 from onwing.models.base import FoldScore, Model, Regressor, Trial
 from onwing.models.data import TrainingSet
 
@@ -70,7 +71,9 @@ class Tuning:
 
 def cross_validate(data: TrainingSet, candidates: Sequence[Regressor]) -> list[CrossValidation]:
     """Score candidates of one family on each of the training set's folds, fitted on the other folds."""
-    return [result for group in batched(candidates, _CANDIDATES_AT_ONCE) for result in _validate(data, group, ())[0]]
+    groups = batched(candidates, _CANDIDATES_AT_ONCE)
+    validated = cluster.map_together(data.spark, lambda group: _validate(data, group, also_fit=()), groups)
+    return [result for results, _ in validated for result in results]
 
 
 def fit_and_validate(data: TrainingSet, settings: Regressor) -> tuple[Model, CrossValidation]:

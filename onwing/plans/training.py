@@ -22,7 +22,18 @@ from onwing.models.neighbours import NEIGHBOURS
 from onwing.operators import features, splitting
 from onwing.operators.folds import with_consecutive_folds, with_engine_folds
 from onwing.operators.skew import literal_table
-from onwing.schema import CYCLE, ENGINE, HEALTH_CODE, KEY_SENSORS, LABEL, MODEL_INPUTS, PREDICTION, ROW_ID, SENSORS
+from onwing.schema import (
+    CYCLE,
+    ENGINE,
+    HEALTH_CODE,
+    KEY_SENSORS,
+    LABEL,
+    MODEL_INPUTS,
+    PREDICTION,
+    ROW_ID,
+    SENSORS,
+    SPLIT,
+)
 from onwing.sources import files, split_files, tables
 from onwing.sources.scratch import materialize, output_folder
 
@@ -77,13 +88,18 @@ def run_model_comparison(
     tune: bool = False,
     n_draws: int = tuning.DEFAULT_DRAWS,
     fold_by_engine: bool = False,
+    spare_test_engines: bool = False,
 ) -> DataFrame:
     """Train the named families, by default all, and compare them on the held-out engines.
 
-    Without split lists they are compared by cross-validation. See :func:`train_and_save` for what is written.
+    ``spare_test_engines`` keeps the test engines out of the comparison, for an unbiased evaluation afterwards.
+    Without split lists, families are compared by cross-validation. See :func:`train_and_save` for what is written.
     """
     chosen = families if isinstance(families, Mapping) else choose_families(families)
     known, unseen = _read_and_hold_out(spark, readings_path, split_lists_path)
+    if spare_test_engines and split_lists_path:
+        lists = tables.read_declared(spark, split_lists_path, "split_lists")
+        unseen, _ = splitting.hold_out(unseen, lists.where(f"{SPLIT} = '{splitting.TEST}'"))
     with_folds = with_engine_folds if fold_by_engine else with_consecutive_folds
     return train_and_save(known, unseen, output_dir, chosen, tune, n_draws, with_folds).leaderboard(spark)
 

@@ -1,5 +1,7 @@
 """Every batch query that SQL can state, against that SQL in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from onwing.plans import (
@@ -20,7 +22,7 @@ from onwing.plans import (
     splits,
     splits_sql,
 )
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, run_sql, size_limits
 
 SQL_MODULES = {
     ingestion: ingestion_sql,
@@ -33,27 +35,42 @@ SQL_MODULES = {
     dashboard: dashboard_sql,
 }
 
-QUERIES = [
-    pytest.param(query, getattr(sql_module, name.upper()), id=name)
+# These name all candidate features even without readings, while their SQL finds the names in the rows.
+PER_CANDIDATE = ("preprocessing_report", "select_features")
+
+CASES = [
+    pytest.param(tables, query, getattr(sql_module, name.upper()), id=f"{name}-{tables}")
     for module, sql_module in SQL_MODULES.items()
     for name, query in vars(module).items()
     if getattr(query, "__module__", None) == module.__name__ and hasattr(sql_module, name.upper())
+    for tables in ("ordinary", "odd", "empty")
+    if tables != "empty" or name not in PER_CANDIDATE
 ]
 
-# These name all candidate features even without readings, while their SQL finds the names in the rows.
-PER_CANDIDATE = ("preprocessing_report", "select_features")
 
+@pytest.fixture(scope="module")
+def folders(small_dir, odd_dir, empty_dir):
+    return {"ordinary": small_dir, "odd": odd_dir, "empty": empty_dir}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """The selected cases, started side by side since planning a query keeps only one core busy.
 
-@pytest.mark.parametrize(("query", "sql"), QUERIES)
-def test_on_ordinary_tables(spark, small_dir, query, sql):
-    assert_same_rows(query(spark, small_dir), run_sql(small_dir, sql))
+    The odd tables get a session in which heavy groups are cut and hardly anything is broadcast.
+    """
+    cramped = spark.newSession()
 
+    def run(tables, query):
+        return query(cramped if tables == "odd" else spark, folders[tables]).toArrow()
 
-@pytest.mark.parametrize(("query", "sql"), QUERIES)
-def test_on_odd_tables_with_heavy_groups_cut_and_nothing_broadcast(spark, odd_dir, tight_limits, query, sql):
-    assert_same_rows(query(spark, odd_dir), run_sql(odd_dir, sql))
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    keys = [(case["tables"], case["query"]) for case in selected]
+    with size_limits(cramped, task_rows=50, broadcast_rows=3), ThreadPoolExecutor(6) as pool:
+        yield {key: pool.submit(run, *key) for key in keys}
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize(("query", "sql"), [case for case in QUERIES if case.id not in PER_CANDIDATE])
-def test_on_empty_tables(spark, empty_dir, query, sql):
-    assert_same_rows(query(spark, empty_dir), run_sql(empty_dir, sql))
+@pytest.mark.parametrize(("tables", "query", "sql"), CASES)
+def test_query_matches_its_sql(results, folders, tables, query, sql):
+    assert_same_rows(results[tables, query].result(), run_sql(folders[tables], sql))

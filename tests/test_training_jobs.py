@@ -101,6 +101,13 @@ def test_one_failing_family_does_not_stop_the_tuning_of_others(spark, small_dir,
     assert len(results["ridge"]["tuning_results"]["candidates"]) == 5
 
 
+def test_test_engines_can_be_kept_out_of_the_comparison(spark, odd_dir, tmp_path):
+    board = training.run_model_comparison(spark, *input_paths(odd_dir), tmp_path, ["ridge"], spare_test_engines=True)
+    readings = pandas_readings(odd_dir).dropna(subset="rul")
+    test_engines = pd.read_parquet(input_paths(odd_dir)[1]).query("split_name == 'test'").engine_id
+    assert board.first().n_val == (readings.held_out & ~readings.engine_id.isin(test_engines)).sum()
+
+
 def test_unknown_families_are_refused(spark, small_dir, tmp_path):
     with pytest.raises(ValueError, match="Unknown model families: oracle"):
         training.run_model_comparison(spark, *input_paths(small_dir), tmp_path, ["ridge", "oracle"])
