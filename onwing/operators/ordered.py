@@ -30,8 +30,18 @@ _ORDER_TERM = "_order_term_"
 _SAMPLES_PER_SEGMENT = 64
 
 
+def _over(partition: Sequence[str], order: Sequence[str], frame: str) -> str:
+    partition_by = f"PARTITION BY {sql.quote_all(partition)}" if partition else ""
+    order_by = f"ORDER BY {sql.quote_all(order)}" if order else ""
+    return f"OVER ({partition_by} {order_by} {frame})"
+
+
 class Running(Enum):
-    """Aggregates that can be carried from one segment into the next."""
+    """Aggregates that can be carried from one segment into the next.
+
+    Each has four SQL templates: the running value within a segment, a segment's total, the aggregate
+    over the totals of earlier segments, and how that is combined with the running value.
+    """
 
     COUNT = ("bigint(row_number() {over})", "count(*)", "sum({x})", "coalesce({earlier}, 0) + {own}")
     SUM = ("sum({x}) {over}", "sum({x})", "sum({x})", "coalesce({earlier} + {own}, {earlier}, {own})")
@@ -98,9 +108,7 @@ class OrderedGroups:
 
     def over(self, frame: str = "", within: Sequence[str] = (), order: Sequence[str] | None = None) -> str:
         """The ``OVER`` clause of one segment, optionally subdivided ``within`` more columns."""
-        partition = sql.quote_all([*self._segment_keys, *within])
-        sort = sql.quote_all(self.order if order is None else order)
-        return f"OVER ({partition and 'PARTITION BY'} {partition} {sort and 'ORDER BY'} {sort} {frame})"
+        return _over([*self._segment_keys, *within], self.order if order is None else order, frame)
 
     def assign(self, expressions: Mapping[str, str]) -> OrderedGroups:
         """Add or replace columns by expressions that need nothing outside the row's segment."""
@@ -137,8 +145,7 @@ class OrderedGroups:
 
         untouched = all(column in (None, *self.cut_input.columns) for _, column in aggregates.values())
         source = self.cut_input if untouched else self.rows.where(IN_CUT_GROUP)
-        partition = sql.quote_all(self.keys)
-        earlier_segments = f"OVER ({partition and 'PARTITION BY'} {partition} ORDER BY {SEGMENT} {BEFORE_THIS_ROW})"
+        earlier_segments = _over(self.keys, [SEGMENT], BEFORE_THIS_ROW)
         totals, carried, combined = {}, {}, {}
         for index, (name, kind) in enumerate(kinds.items()):
             carry = f"_carry_{index}"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from onwing.cluster import run_together, spread
+from onwing.cluster import run_together
 from onwing.schema import TELEMETRY_TYPES
 from onwing.sources import tables, uploads
 from onwing.sources.scratch import output_folder
@@ -37,7 +37,7 @@ def ingest_telemetry(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def validate_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict on each upload, with what is wrong with it, to send back to its station."""
-    return uploads.inspect_uploads(spread(tables.read_table(spark, data_dir, "csv_uploads")))
+    return uploads.inspect_uploads(tables.read_table(spark, data_dir, "csv_uploads"))
 
 
 def quarantined_lines(spark: SparkSession, data_dir: str) -> DataFrame:

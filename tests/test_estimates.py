@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from onwing.operators import relevance
-from onwing.plans import evaluation, exploration
+from onwing.plans import evaluation, exploration, preprocessing
 from onwing.plans.shared_sql import HEALTH_CODE, PAIRS
 from tests.support import pandas_readings, run_sql
 
@@ -87,3 +87,11 @@ def test_neighbour_mutual_information_recovers_known_values(spark):
     assert found["folded"].rank_no == 1
     assert 0 < found["correlated"].std_error < 0.03
     assert (found["empty"].n, found["empty"].mutual_info, found["empty"].rank_no) == (0, None, len(columns))
+
+
+def test_neighbour_mutual_information_ranks_every_candidate(spark, small_dir):
+    scores = preprocessing.neighbour_mutual_information(spark, small_dir).toPandas().set_index("feature")
+    assert sorted(scores.rank_no) == list(range(1, 102))
+    information = scores.mutual_info
+    assert information["cycle_percentage"] > 0.4 > 0.05 > information["fan_stall_margin_trend"]
+    assert information["fan_speed_demand_pct"] == 0

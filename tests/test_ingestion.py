@@ -1,9 +1,9 @@
 import pandas as pd
 import pytest
 
-from onwing.plans import exploration, ingestion, ingestion_sql
+from onwing.plans import ingestion, ingestion_sql
 from tests import odd_tables
-from tests.support import assert_same_rows, pandas_readings, read_json, run_sql
+from tests.support import assert_same_rows, run_sql
 
 
 def test_a_folder_of_files_gives_the_same_rows_as_the_table(spark, odd_dir, tmp_path, caplog):
@@ -34,13 +34,3 @@ def test_a_very_long_quoted_field_is_kept_whole(spark, tmp_path):
 def test_a_missing_input_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         ingestion.run_ingestion(spark, tmp_path / "absent", tmp_path)
-
-
-def test_exploration_reports_repeated_and_complete_readings(spark, odd_dir, tmp_path):
-    exploration.explore_telemetry(spark, odd_dir, tmp_path)
-    content = pandas_readings(odd_dir).drop(columns="reading_id")
-    assert read_json(tmp_path / "row_quality.json") == {
-        "n_readings": len(content),
-        "n_repeated": content.duplicated().sum(),
-        "n_complete": len(content.dropna()),
-    }

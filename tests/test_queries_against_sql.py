@@ -1,5 +1,6 @@
 """Every batch query that SQL can state, against that SQL in DuckDB."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -22,7 +23,7 @@ from onwing.plans import (
     splits,
     splits_sql,
 )
-from tests.support import assert_same_rows, run_sql, size_limits
+from tests.support import assert_same_rows, plan_of, run_sql, size_limits
 
 SQL_MODULES = {
     ingestion: ingestion_sql,
@@ -62,7 +63,8 @@ def results(request, spark, folders):
     cramped = spark.newSession()
 
     def run(tables, query):
-        return query(cramped if tables == "odd" else spark, folders[tables]).toArrow()
+        result = query(cramped if tables == "odd" else spark, folders[tables])
+        return plan_of(result), result.toArrow()
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     keys = [(case["tables"], case["query"]) for case in selected]
@@ -72,5 +74,7 @@ def results(request, spark, folders):
 
 
 @pytest.mark.parametrize(("tables", "query", "sql"), CASES)
-def test_query_matches_its_sql(results, folders, tables, query, sql):
-    assert_same_rows(results[tables, query].result(), run_sql(folders[tables], sql))
+def test_query_matches_its_sql_without_cross_joins_or_row_by_row_python(results, folders, tables, query, sql):
+    plan, rows = results[tables, query].result()
+    assert_same_rows(rows, run_sql(folders[tables], sql))
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
