@@ -100,7 +100,7 @@ def test_a_reloaded_preprocessor_treats_unlabelled_rows_like_the_fitted_ones(spa
     settings = PreprocessSettings(FEW_FEATURES, "zscore", n_features=6, scaler="standard", n_components=2)
     fitted = Preprocessor(settings)
     processed = fitted.fit_transform(narrow).drop("rul").toArrow()
-    assert processed.column_names[-2:] == ["pca_component_1", "pca_component_2"]
+    assert processed.column_names[-2:] == fitted.state.output_features == ["pca_component_1", "pca_component_2"]
     fitted.save(spark, tmp_path / "state.json")
     assert_same_rows(Preprocessor.load(spark, tmp_path / "state.json").transform(narrow.drop("rul")), processed)
 
