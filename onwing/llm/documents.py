@@ -21,6 +21,11 @@ def identity(id_column: str, text_column: str) -> Column:
     ).alias(DOCUMENT)
 
 
+def lottery(*columns: Column | str) -> Column:
+    """A number from 0 up to 1 that looks random but follows from the given values."""
+    return F.shiftrightunsigned(F.xxhash64(*columns), 11) / float(1 << 53)
+
+
 def free_name(df: DataFrame, wanted: str) -> str:
     """A name for a working column that no column of ``df`` has."""
     taken = {name.lower() for name in df.columns}
