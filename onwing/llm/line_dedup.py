@@ -74,8 +74,9 @@ def remove_duplicate_lines(
     similarity: LineSimilarity = LineSimilarity(),
     id_column: str = "doc_id",
     text_column: str = "text",
+    count_column: str = "n_removed",
 ) -> DataFrame:
-    """Return every row with its duplicate lines cut from the text, and with their number as ``n_removed``.
+    """Return every row with its duplicate lines cut from the text, and with their number in ``count_column``.
 
     Lines end at ``\\n`` and are compared whole, without the white space around them. Blank lines always stay.
     The occurrence that stays is the earliest in the document with the smallest id; between different texts
@@ -96,7 +97,7 @@ def remove_duplicate_lines(
         return rows.withColumns(
             {
                 text_column: F.when(removed.isNull(), text).otherwise(_without_lines(text, removed)),
-                "n_removed": F.coalesce(F.array_size(removed), F.lit(0)).cast("long"),
+                count_column: F.coalesce(F.array_size(removed), F.lit(0)).cast("long"),
             }
         )
 

@@ -2,14 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from onwing.llm import line_dedup, sharding, url_filter
+from onwing.llm import (
+    decontamination,
+    html_extraction,
+    language_id,
+    line_dedup,
+    near_dedup,
+    packing,
+    quality,
+    sharding,
+    url_filter,
+    vector_search,
+)
 from onwing.llm.tables import read_corpus_table
+from onwing.llm.vocabularies import read_ranked_pieces, vocabulary_path
 
 ALLOWED_URLS = ("example.net/en/", "org/fr/")
 BLOCKED_URLS = ("net/", "example.com/de/")
+PACKING_TOKENIZER = "byte_bpe_50k.json"
+LANGUAGE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 N_SHARDS = 64
+MIN_QUALITY = 0.3
+QUERY_EVERY = 20
+N_NEIGHBOURS = 20
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,12 +36,75 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return url_filter.judge_urls(read_corpus_table(spark, data_dir, "pages"), rules)
 
 
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, the words that lie in ten-word benchmark passages, and a digest of those items' ids."""
+    docs, items = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.measure_contamination(docs, items).selectExpr(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        "bigint(size(item_ids)) AS n_items",
+        "sha2(array_join(sort_array(CAST(item_ids AS array<string>)), ','), 256) AS items_sha256",
+        "contaminated",
+        "hit_spans",
+    )
+
+
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The place of every piece of every document in sequences of 2,048 tokens, with a checksum of its ids."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    pieces = packing.cut_into_pieces(docs, vocabulary_path(PACKING_TOKENIZER, tokenizer_dir))
+    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
 def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's slot in the lookup table, and which of 64 shards owns it."""
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id")
     return sharding.assign_shards(docs, sharding.ShardTable.fill(N_SHARDS))
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score and verdict, from a model that has not seen the labels of a held-out fifth."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = _in_fold(0, of=5)
+    model = quality.train_quality_model(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= MIN_QUALITY).cast("int").alias("predicted")
+    return quality.score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page as plain text, one block per line."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    return html_extraction.extract_main_text(pages).select("page_id", "url", "text", "n_chars")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the twenty others with the largest inner product that the graph search finds."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    asked = vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return vector_search.search(vector_search.build_index(vectors), asked, N_NEIGHBOURS)
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text without the lines that repeat or nearly repeat an earlier one, and their number."""
     return line_dedup.remove_duplicate_lines(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of copies and near copies, at a similarity of 0.85 between five-word shingle sets."""
+    return near_dedup.find_near_duplicates(read_corpus_table(spark, data_dir, "documents"))
+
+
+def predicted_languages(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's language, from a model that has not seen a held-out quarter."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    held_out = _in_fold(2, of=4)
+    pieces = read_ranked_pieces(vocabulary_path(LANGUAGE_VOCABULARY, tokenizer_dir))
+    model = language_id.train_language_model(docs.where(~held_out), pieces)
+    identified = language_id.identify_languages(docs.select("doc_id", "text"), model)
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    """Whether the CRC-32 of a document's id, written as text, leaves this remainder. A null id is in no fold."""
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
