@@ -10,6 +10,8 @@ import numpy as np
 _BATCH = 256
 _EXPANSIONS = 4
 _NONE = -1
+# Vectors with this quantile of the lengths are projected onto the sphere's equator.
+_EQUATOR_QUANTILE = 0.1
 
 
 @dataclass(frozen=True)
@@ -27,25 +29,27 @@ class GraphShape:
 def build(vectors: np.ndarray, shape: GraphShape) -> tuple[np.ndarray, np.ndarray]:
     """Each vector's neighbours, padded with -1, and the nodes from which a search reaches all others.
 
-    One more coordinate puts all vectors on a sphere, where the nearest has the largest inner product. They are
-    inserted in batches that start small and double.
+    Distances are taken after a stereographic projection onto a sphere. Like the Möbius transformation of Zhou et al.
+    (NeurIPS 2019), it draws the long vectors together, among which the largest inner products lie, and leaves vectors
+    of equal length as they are. They are inserted in batches that start small and double.
     """
-    squares = np.einsum("ij,ij->i", vectors, vectors)
-    points = (np.column_stack([vectors, np.sqrt(squares.max() - squares)]) / np.sqrt(squares.max())).astype(np.float32)
-    centre = np.argmax(points @ points.mean(axis=0), keepdims=True)
-    waiting = np.random.default_rng(0).permutation(np.delete(np.arange(len(points)), centre))
+    lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
+    short = np.quantile(lengths, _EQUATOR_QUANTILE)
+    points = (np.hstack([2 * short * vectors, lengths**2 - short**2]) / (lengths**2 + short**2)).astype(np.float32)
+    start = lengths.argmax(axis=0)
+    waiting = np.random.default_rng(0).permutation(np.delete(np.arange(len(points)), start))
     # Edges back to new nodes pile up in the spare columns, so that a node is pruned only now and then.
     edges = np.full((len(points), 3 * shape.degree), _NONE, np.int32)
     done = 0
     while done < len(waiting):
         new = waiting[done : done + min(done + 1, _BATCH)]
-        proposed, _ = beam_search(points, edges[:, : 2 * shape.degree], centre, points[new], shape.build_beam)
+        proposed, _ = beam_search(points, edges[:, : 2 * shape.degree], start, points[new], shape.build_beam)
         edges[new, : shape.degree] = robust_prune(points, new, proposed, shape)
         _prune_again(points, edges, _link_back(points, edges, new, shape.degree), 2 * shape.degree, shape)
         done += len(new)
     _prune_again(points, edges, np.arange(len(points)), shape.degree, shape)
     edges = edges[:, : shape.degree]
-    return edges, _entries(edges, centre)
+    return edges, _entries(edges, start)
 
 
 def beam_search(
@@ -156,11 +160,11 @@ def _prune_again(points: np.ndarray, edges: np.ndarray, nodes: np.ndarray, allow
         edges[batch, shape.degree :] = _NONE
 
 
-def _entries(edges: np.ndarray, centre: np.ndarray) -> np.ndarray:
-    """The centre, and one more node for each part of the graph that pruning has cut off from it."""
+def _entries(edges: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """The starting node, and one more node for each part of the graph that pruning has cut off from it."""
     reached = np.zeros(len(edges) + 1, bool)
     reached[_NONE] = True
-    entries, frontier = [], centre
+    entries, frontier = [], start
     while len(frontier):
         entries.append(frontier[0])
         while len(frontier):
