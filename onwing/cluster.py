@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import math
 import threading
 import weakref
 import zipfile
@@ -19,6 +20,8 @@ from onwing.sources import files, scratch
 
 TASK_ROWS_SETTING = "spark.onwing.taskRows"
 BROADCAST_ROWS_SETTING = "spark.onwing.broadcastRows"
+# A task is given as many rows as so many of the largest groups that are never split.
+_GROUPS_PER_TASK = 16
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -42,9 +45,10 @@ def task_slots(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def shuffle_width(spark: SparkSession) -> int:
-    """The number of shuffle partitions that the session asks for, but at least one per task slot."""
-    return max(task_slots(spark), int(spark.conf.get("spark.sql.shuffle.partitions", "1")))
+def shuffle_width(spark: SparkSession, n_rows: int = 0) -> int:
+    """The number of shuffle partitions that the session asks for, or more if the task slots or the rows need it."""
+    for_rows = math.ceil(n_rows / (_GROUPS_PER_TASK * task_rows(spark)))
+    return max(task_slots(spark), int(spark.conf.get("spark.sql.shuffle.partitions", "1")), for_rows)
 
 
 def spread(scan: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from onwing import cluster
 from onwing.functions import sql
 from onwing.operators.skew import HeavyKeys, Lookup, join_on_keys, key_hash
+from onwing.sources.scratch import materialize
 
 SEGMENT = "_segment"
 IN_CUT_GROUP = "_in_cut_group"
@@ -77,19 +78,24 @@ class OrderedGroups:
     lookback: int = 0
     all_small: bool = True
     cut_input: DataFrame | None = None
+    n_partitions: int | None = None
 
     @classmethod
     def of(cls, df: DataFrame, keys: Sequence[str], order: Sequence[str], lookback: int = 0) -> OrderedGroups:
         """Measure the groups and cut the heavy ones. ``lookback`` is the reach of :meth:`trailing`."""
         heavy = HeavyKeys.find(df, keys)
-        whole = replace(cls.uncut(df, keys, order, lookback), all_small=heavy.all_small)
+        whole = replace(cls.uncut(df, keys, order, lookback), all_small=heavy.all_small, n_partitions=heavy.n_partitions)
         if not heavy:
             return whole
         cuts = whole._choose_cuts(heavy)
         if cuts.local.num_rows == 0:
             return whole
         rows = whole._with_segments(cuts)
-        return replace(whole, rows=rows, cut_input=rows.where(IN_CUT_GROUP))
+        # The cut groups are read again for what their segments pass on, so they are stored. With constant flags, the
+        # optimiser drops the other groups from those branches of the plan, and their input is scanned only once.
+        cut = sql.assign(materialize(rows.where(IN_CUT_GROUP)), {IN_CUT_GROUP: "true"})
+        others = sql.assign(rows.where(f"NOT {IN_CUT_GROUP}"), {IN_CUT_GROUP: "false", SEGMENT: "0"})
+        return replace(whole, rows=cut.unionByName(others) if keys else cut, cut_input=cut)
 
     @classmethod
     def uncut(cls, df: DataFrame, keys: Sequence[str], order: Sequence[str], lookback: int = 0) -> OrderedGroups:
@@ -177,7 +183,7 @@ class OrderedGroups:
 
     def _spread(self, rows: DataFrame) -> DataFrame:
         """Shuffle at full width. Spark would merge partitions by their bytes, but these windows cost far more."""
-        width = cluster.shuffle_width(rows.sparkSession)
+        width = self.n_partitions or cluster.shuffle_width(rows.sparkSession)
         return rows.repartition(width, *map(sql.quote, self._segment_keys)) if self._segment_keys else rows
 
     @property

@@ -63,22 +63,25 @@ class HeavyKeys:
 
     A piece is a quarter of a task's fair share of the rows, or more if that would make over
     ``MAX_PIECES`` pieces. So there are fewer than ``MAX_PIECES`` heavy keys, however large the table.
-    ``all_small`` says that no key even exceeds the session's row limit for a task.
+    ``all_small`` says that no key even exceeds the session's row limit for a task, and ``n_partitions``
+    is the width of shuffle that the table's size calls for.
     """
 
     piece_rows: int
     rows_by_hash: dict[int, int]
     all_small: bool
+    n_partitions: int
 
     @classmethod
     def find(cls, df: DataFrame, keys: Sequence[str]) -> HeavyKeys:
         spark = df.sparkSession
-        pieces = min(MAX_PIECES, _PIECES_PER_PARTITION * cluster.shuffle_width(spark))
         smallest_piece = cluster.task_rows(spark)
         counts = df.select(key_hash(keys).alias(KEY_HASH)).rollup(KEY_HASH).count()
-        sizes = dict(counts.where(f"count > {smallest_piece}").orderBy(F.desc("count")).take(pieces + 1))
-        piece_rows = max(smallest_piece, math.ceil(sizes.pop(None, 0) / pieces))
-        return cls(piece_rows, {hashed: size for hashed, size in sizes.items() if size > piece_rows}, not sizes)
+        sizes = dict(counts.where(f"count > {smallest_piece}").orderBy(F.desc("count")).take(MAX_PIECES + 1))
+        n_rows = sizes.pop(None, 0)
+        width = cluster.shuffle_width(spark, n_rows)
+        piece_rows = max(smallest_piece, math.ceil(n_rows / min(MAX_PIECES, _PIECES_PER_PARTITION * width)))
+        return cls(piece_rows, {hashed: size for hashed, size in sizes.items() if size > piece_rows}, not sizes, width)
 
     def __bool__(self) -> bool:
         return bool(self.rows_by_hash)

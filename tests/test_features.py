@@ -1,3 +1,5 @@
+import re
+
 import numpy as np
 import pytest
 
@@ -6,7 +8,7 @@ from onwing.operators.features import FeatureSettings
 from onwing.plans.features import feature_table
 from onwing.schema import KEY_SENSORS
 from onwing.sources.tables import read_readings
-from tests.support import assert_same_rows, column, pandas_readings, plan_of
+from tests.support import assert_same_rows, column, pandas_readings, plan_of, size_limits
 
 SCHEMA = "reading_id long, engine_id long, flight_cycle_number long, x double"
 
@@ -79,3 +81,11 @@ def test_all_features_share_one_shuffle_and_need_no_python(spark, small_dir):
     assert len(table.columns) == 2 + 87
     assert plan_of(table).count("Exchange") == 1
     assert "Python" not in plan_of(table)
+
+
+def test_a_cut_engine_adds_no_scan_of_the_readings_and_the_shuffle_follows_the_rows(spark, medium_dir):
+    n_partitions = -(-len(pandas_readings(medium_dir)) // (16 * 100))
+    with size_limits(spark, task_rows=100, broadcast_rows=1000):
+        plan = plan_of(feature_table(spark, medium_dir))
+    assert plan.count("FileScan") == 1
+    assert n_partitions > 8 and re.search(rf"_segment#\d+, {n_partitions}\), REPARTITION_BY_NUM", plan)
