@@ -11,7 +11,6 @@ import io
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from functools import reduce
 from typing import ClassVar, Generic, Self, TypeVar
 
 import numpy as np
@@ -21,9 +20,7 @@ from pyspark.sql import functions as F
 
 from onwing import cluster
 from onwing.models.data import INPUTS, NO_FOLD, Block, InputScaler, TrainingSet, sum_over
-from onwing.operators import metrics
 from onwing.operators.arrays import as_matrix
-from onwing.operators.folds import FOLD
 from onwing.schema import PREDICTION
 from onwing.sources import files
 
@@ -43,11 +40,23 @@ class Trial(Generic[Settings]):
 
 @dataclass(frozen=True)
 class FoldScore:
-    """A trial's mean squared error on its held-out fold and, where that costs nothing, on its own rows."""
+    """A trial's mean squared error on its held-out fold and on its own rows; on request, its mean absolute error."""
 
     n_test: int
     test_mse: float
-    train_mse: float | None = None
+    train_mse: float
+    test_mae: float | None = None
+
+    @staticmethod
+    def sums(errors: np.ndarray, tested: np.ndarray) -> np.ndarray:
+        """What one block adds to a score, given all its errors and which of its rows are in the fold."""
+        own, other = errors[tested], errors[~tested]
+        return np.array([len(own), own @ own, np.abs(own).sum(), len(other), other @ other])
+
+    @classmethod
+    def from_sums(cls, sums: np.ndarray) -> FoldScore:
+        n_test, squares, absolutes, n_train, train_squares = sums.tolist()
+        return cls(int(n_test), squares / n_test, train_squares / n_train, absolutes / n_test)
 
 
 class Predictor(ABC):
@@ -69,15 +78,11 @@ class Predictor(ABC):
         return None
 
     @classmethod
-    def score_folds(cls, data: TrainingSet, predictors: Sequence[Self], folds: Sequence[int]) -> list[FoldScore]:
-        """Score each predictor on the fold that it was fitted without."""
-        scored = [
-            predictor.predict(data.rows.where(F.col(FOLD) == fold)).withColumn("trial_no", F.lit(number))
-            for number, (predictor, fold) in enumerate(zip(predictors, folds))
-        ]
-        pairs = metrics.with_residual(reduce(DataFrame.unionByName, scored))
-        errors = pairs.groupBy("trial_no").agg(*metrics.measures("n", "mse")).collect()
-        return [FoldScore(row.n, row.mse) for row in sorted(errors)]
+    @abstractmethod
+    def score_folds(
+        cls, data: TrainingSet, predictors: Sequence[Self], folds: Sequence[int], with_mae: bool = False
+    ) -> list[FoldScore]:
+        """Score each predictor on the fold that it was fitted without, and on the others."""
 
 
 class ArrayPredictor(Predictor):
@@ -117,26 +122,32 @@ class ArrayPredictor(Predictor):
         return cls.from_arrays({name: array if array.ndim else array.item() for name, array in saved.items()})
 
     @classmethod
-    def score_folds(cls, data: TrainingSet, predictors: Sequence[Self], folds: Sequence[int]) -> list[FoldScore]:
-        def squared_errors(block: Block) -> list[np.ndarray]:
-            sums = []
-            for predictor, fold in zip(predictors, folds):
-                tested = block.folds == fold
-                errors = predictor.predict_array(block.inputs[tested]) - block.labels[tested]
-                sums.append(np.array([len(errors), errors @ errors]))
-            return sums
+    def score_folds(
+        cls, data: TrainingSet, predictors: Sequence[Self], folds: Sequence[int], with_mae: bool = False
+    ) -> list[FoldScore]:
+        def error_sums(block: Block) -> list[np.ndarray]:
+            errors = (predictor.predict_array(block.inputs) - block.labels for predictor in predictors)
+            return [FoldScore.sums(own, block.folds == fold) for own, fold in zip(errors, folds)]
 
-        return [FoldScore(int(n), float(total / n)) for n, total in sum_over(data.blocks, squared_errors)]
+        return [FoldScore.from_sums(sums) for sums in sum_over(data.blocks, error_sums)]
 
 
 class Regressor(ABC):
     predictor_type: ClassVar[type[Predictor]]
+    # So many candidates of a search are fitted together. A family that bounds its own passes can take more.
+    candidates_at_once: ClassVar[int] = 10
 
     @classmethod
     @abstractmethod
     def fit_trials(cls, data: TrainingSet, trials: Sequence[Trial[Self]]) -> list[Predictor]:
         """Fit one predictor per trial."""
 
+    @classmethod
+    def score_trials(cls, data: TrainingSet, trials: Sequence[Trial[Self]], with_mae: bool = False) -> list[FoldScore]:
+        """Fit and score each trial without keeping its predictor."""
+        folds = [trial.held_out_fold for trial in trials]
+        return cls.predictor_type.score_folds(data, cls.fit_trials(data, trials), folds, with_mae)
+
     def fit(self, data: TrainingSet) -> Model:
         return Model(self, data.scaler, self.fit_trials(data, [Trial(self)])[0])
 

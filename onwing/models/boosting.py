@@ -1,45 +1,42 @@
 """Gradient-boosted trees on squared error, from histograms that Spark sums over the data.
 
-MLlib's booster has no leaf limit, no smallest node to split and no per-tree choice of inputs, and it
-needs one pass per level of every tree of every model. Here one pass serves all the models of a search,
-and consecutive trees overlap: while one tree gets its last level, the next gets its last but one, and
-so on, each seeing the residuals left by the unfinished trees before it. Leaf values are fixed only once
-all earlier trees are final. A fit takes about ``n_trees + max_depth`` passes, not their product.
+MLlib's booster has no leaf limit, no smallest node to split and no per-tree choice of inputs, and it fits one
+model at a time. Here a pass adds a level to the current tree of many models at once. Of two sibling nodes
+only the smaller is measured; the other's histogram is their parent's less that. Candidates that differ only in
+their number of trees share one fit.
 """
 
 from __future__ import annotations
 
 import heapq
 import math
-from collections import deque
+from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass, field
-from functools import cache, partial
-from itertools import count
+from dataclasses import dataclass, replace
+from functools import partial
+from itertools import batched
 from typing import Self
 
 import numpy as np
 from pyspark import RDD, StorageLevel
-from pyspark.sql import SparkSession
 
+from onwing import cluster
 from onwing.models.base import Predictor, Regressor, Trial
 from onwing.models.data import Block, TrainingSet, sum_over
-from onwing.models.trees import BestSplits, Bins, Tree, TreeEnsemble, count_and_sum, training_columns
+from onwing.models.trees import BestSplits, Bins, Tree, TreeEnsemble
 from onwing.sources.scratch import cut_lineage
 
 N_BINS = 32
 
-# Cached residuals are brought up to date this often; in between, tasks replay the newer trees.
-_PASSES_PER_REFRESH = 10
-_PASSES_PER_CHECKPOINT = 120
+_MODELS_PER_PASS = 80
+_TREES_PER_CHECKPOINT = 25
+# A task works on about so many pairs of a row and a model at a time, which then fit in the processor's cache.
+_PAIRS_AT_ONCE = 1 << 15
 
 
 @dataclass(frozen=True)
 class GradientBoosting(Regressor):
-    """``max_leaves`` grows trees best leaf first. The two fractions are drawn anew for each tree.
-
-    With ``overlap`` off, each tree is finished before the next begins.
-    """
+    """``max_leaves`` grows trees best leaf first. The two fractions are drawn anew for each tree."""
 
     n_trees: int = 100
     learning_rate: float = 0.1
@@ -49,219 +46,180 @@ class GradientBoosting(Regressor):
     min_leaf: int = 1
     row_fraction: float = 1.0
     input_fraction: float = 1.0
-    overlap: bool = True
     seed: int = 42
 
     predictor_type = TreeEnsemble
+    candidates_at_once = 100
 
     @classmethod
     def fit_trials(cls, data: TrainingSet, trials: Sequence[Trial[Self]]) -> list[Predictor]:
-        bins = Bins.fit(data, N_BINS)
-        folds = [trial.held_out_fold for trial in trials]
-        bases = [data.label_summary(fold).mean for fold in folds]
-        boosters = [_Booster(trial.settings, data.n_inputs) for trial in trials]
-
-        def start(block: Block) -> _Residuals:
-            residuals = [block.labels[block.training_rows(fold)] - base for fold, base in zip(folds, bases)]
-            return _Residuals(bins.encode(block), folds, residuals)
-
-        _boost(data.spark, data.blocks.map(start), boosters)
-        return [TreeEnsemble(base, [*map(bins.decode, booster.trees)]) for base, booster in zip(bases, boosters)]
-
-
-def _boost(spark: SparkSession, residuals: RDD[_Residuals], boosters: Sequence[_Booster]) -> None:
-    """Make passes until every model has all its trees."""
-    cached = [residuals.persist(StorageLevel.MEMORY_AND_DISK)]
+        longest = {_without_length(trial): trial for trial in sorted(trials, key=lambda trial: trial.settings.n_trees)}
+        by_depth = defaultdict(list)
+        for trial in sorted(longest.values(), key=lambda trial: -trial.settings.n_trees):
+            by_depth[trial.settings.max_depth].append(trial)
+        teams = [team for alike in by_depth.values() for team in batched(alike, _MODELS_PER_PASS)]
+        grown = cluster.map_together(data.spark, partial(_boost, data, Bins.fit(data, N_BINS)), teams)
+        trees = {_without_length(trial): own for pair in zip(teams, grown) for trial, own in zip(*pair)}
+        bases = [data.label_summary(trial.held_out_fold).mean for trial in trials]
+        return [TreeEnsemble(base, trees[_without_length(t)][: t.settings.n_trees]) for base, t in zip(bases, trials)]
+
+
+def _without_length(trial: Trial[GradientBoosting]) -> Trial[GradientBoosting]:
+    """What decides a trial's sequence of trees. A node too small for two leaves is never split anyway."""
+    min_split = max(trial.settings.min_split, 2 * trial.settings.min_leaf)
+    return replace(trial, settings=replace(trial.settings, n_trees=0, min_split=min_split))
+
+
+def _boost(data: TrainingSet, bins: Bins, trials: Sequence[Trial[GradientBoosting]]) -> list[list[Tree]]:
+    """The trees of some models of equal depth, of which those with more trees come first."""
+    bases = np.array([data.label_summary(trial.held_out_fold).mean for trial in trials])
+    start = data.blocks.map(lambda block: _Residuals(bins.encode(block), block.labels - bases[:, None]))
+    cached, trees = [start.persist(StorageLevel.MEMORY_AND_DISK)], [[] for _ in trials]
     try:
-        for pass_no in count(1):
-            probes = [booster.next_probes() for booster in boosters]
-            if not any(probes):
-                return
-            if pass_no % _PASSES_PER_REFRESH == 0:
-                update = partial(_Residuals.after, trees=[booster.hand_over_new_trees() for booster in boosters])
-                cached.append(cached[-1].map(update).persist(StorageLevel.MEMORY_AND_DISK))
-                if pass_no % _PASSES_PER_CHECKPOINT == 0:
-                    cut_lineage(spark, cached[-1])
-
-            newer = [booster.new_trees for booster in boosters]
-            sums = iter(sum_over(cached[-1], partial(_Residuals.measure, newer=newer, probes=probes)))
-            for booster, own_probes in zip(boosters, probes):
-                booster.learn([(next(sums), next(sums)) for _ in own_probes])
+        for tree_no in range(trials[0].settings.n_trees):
+            if tree_no and tree_no % _TREES_PER_CHECKPOINT == 0:
+                cut_lineage(data.spark, cached[-1])
+            saplings = _Saplings([t for t in trials if tree_no < t.settings.n_trees], data.n_inputs, tree_no)
+            finished = saplings.grow(cached[-1])
+            for own, tree in zip(trees, saplings.separate(bins.decode(finished))):
+                own.append(tree)
             if len(cached) > 1:
                 cached.pop(0).unpersist()
+            update = partial(_Residuals.after, trees=finished, n_models=saplings.n_models)
+            cached.append(cached[-1].map(update).persist(StorageLevel.MEMORY_AND_DISK))
     finally:
         for remaining in cached:
             remaining.unpersist()
+    return trees
 
 
 @dataclass(frozen=True)
-class _Probe:
-    """What one unfinished tree needs from a pass. ``tree`` has its shape and leaf values so far."""
-
-    tree: Tree
-    open_leaves: list[int]
-    inputs: np.ndarray
-    row_fraction: float
-    row_multiplier: np.uint64
-
-    def measure(self, keys: np.ndarray, columns: np.ndarray, leaves: np.ndarray, residuals: np.ndarray) -> list:
-        """Counts and residual sums per leaf, and per open leaf, input and bin."""
-        n_nodes, n_open = len(self.tree), len(self.open_leaves)
-        if self.row_fraction < 1:
-            drawn = keys * self.row_multiplier < np.uint64(self.row_fraction * 2.0**64)
-            leaves = np.where(drawn, leaves, n_nodes)
-        totals = count_and_sum(leaves, residuals, n_nodes + 1)[:, :n_nodes]
-
-        # Rows that are not drawn or not in an open leaf fall into a spare histogram, which is dropped.
-        first_cell = np.full(n_nodes + 1, n_open * N_BINS)
-        first_cell[self.open_leaves] = np.arange(n_open) * N_BINS
-        offsets = first_cell.take(leaves)
-        histograms = np.empty((2, n_open, len(self.inputs), N_BINS))
-        for place, feature in enumerate(self.inputs if n_open else ()):
-            cells = count_and_sum(offsets + columns[feature], residuals, (n_open + 1) * N_BINS)
-            histograms[:, :, place] = cells.reshape(2, -1, N_BINS)[:, :n_open]
-        return [totals, histograms]
+class _RowDraws:
+    """Per model, the fold that it leaves out, and how it draws rows by their hashes."""
+
+    folds: np.ndarray
+    multipliers: np.ndarray
+    fractions: np.ndarray
+
+    def of(self, block: Block, models: np.ndarray) -> np.ndarray:
+        drawn = block.folds != self.folds[models, None]
+        if self.fractions[models].min() < 1:
+            drawn &= (block.keys * self.multipliers[models, None]) >> 11 < self.fractions[models, None] * 2**53
+        return drawn
 
 
 @dataclass(frozen=True)
 class _Residuals:
-    """A binned block and, for each model, its held-out fold and the residuals of its training rows."""
+    """A binned block, and one row of residuals per model."""
 
     block: Block
-    folds: Sequence[int]
-    residuals: Sequence[np.ndarray]
-
-    def after(self, trees: Sequence[Sequence[Tree]]) -> _Residuals:
-        columns_without = cache(partial(training_columns, self.block))
-        updated = [
-            residuals - sum(tree.predict(columns_without(fold)) for tree in own_trees)
-            for fold, residuals, own_trees in zip(self.folds, self.residuals, trees)
-        ]
-        return _Residuals(self.block, self.folds, updated)
-
-    def measure(self, newer: Sequence[Sequence[Tree]], probes: Sequence[Sequence[_Probe]]) -> list[np.ndarray]:
-        columns_without = cache(partial(training_columns, self.block))
-        sums = []
-        for fold, residuals, own_probes in zip(self.folds, self.after(newer).residuals, probes):
-            keys = self.block.keys[self.block.training_rows(fold)]
-            for probe in own_probes:
-                leaves = probe.tree.route(columns_without(fold))
-                sums += probe.measure(keys, columns_without(fold), leaves, residuals)
-                residuals = residuals - probe.tree.value.take(leaves)
-        return sums
-
-
-@dataclass(eq=False)
-class _Node:
-    """A node of an unfinished tree. Once examined, it knows its best split, whether or not that is used."""
-
-    n_rows: float = 0.0
-    total: float = 0.0
-    examined: bool = False
-    gain: float = 0.0
-    feature: int = 0
-    last_left_bin: int = 0
-    children: list[_Node] = field(default_factory=list)
-
-
-class _Sapling:
-    """A tree that gains one level per pass."""
-
-    def __init__(self, settings: GradientBoosting, n_inputs: int, tree_no: int):
-        random = np.random.default_rng([settings.seed, tree_no])
-        self.settings = settings
-        self.inputs = np.sort(random.permutation(n_inputs)[: max(1, round(settings.input_fraction * n_inputs))])
-        self.row_multiplier = random.integers(2**64, dtype=np.uint64) | np.uint64(1)
-        self.nodes = [_Node()]
-        self.probe = self._lay_out()
-
-    def learn(self, totals: np.ndarray, histograms: np.ndarray) -> None:
-        """Renew every node's sums, and find the best split of each open leaf."""
-        for node, (n_rows, total), gain in reversed([*zip(self.nodes, totals.T.tolist(), self.probe.tree.gain)]):
-            below = node.children if gain else ()
-            node.n_rows = n_rows + sum(child.n_rows for child in below)
-            node.total = total + sum(child.total for child in below)
-        if self.probe.open_leaves:
-            self._examine([self.nodes[index] for index in self.probe.open_leaves], histograms)
-        self.probe = self._lay_out()
-
-    def _examine(self, leaves: Sequence[_Node], histograms: np.ndarray) -> None:
-        left = histograms.cumsum(axis=-1)
-        sides = [side.reshape(2, len(leaves), -1) for side in (left, left[..., -1:] - left)]
-        best = BestSplits.choose(*sides, self.settings.min_split, self.settings.min_leaf)
-        children = best.sides.transpose(1, 2, 0).tolist()
-        for leaf, candidate, gain, pair in zip(leaves, best.candidate.tolist(), best.gain.tolist(), children):
-            place, leaf.last_left_bin = divmod(candidate, N_BINS)
-            leaf.examined, leaf.gain, leaf.feature = True, gain, self.inputs[place]
-            leaf.children = [_Node(*child) for child in pair]
-
-    def _splits_in_use(self) -> set[_Node]:
-        """The splits that best-first growth takes among those known so far.
+    values: np.ndarray
+
+    def after(self, trees: Tree, n_models: int) -> _Residuals:
+        steps = [trees.predict(self.block.inputs, models) for models in self._in_batches(n_models)]
+        return _Residuals(self.block, self.values[:n_models] - np.concatenate(steps))
+
+    def measure(self, trees: Tree, leaves: np.ndarray, owners: np.ndarray, draws: _RowDraws) -> list[np.ndarray]:
+        """Row counts and residual sums by (input, leaf, bin), for some leaves in the order of their models."""
+        columns = self.block.inputs
+        histograms = np.zeros((2, len(columns), len(leaves) * N_BINS))
+        first_cells = np.full(len(trees), -1)
+        first_cells[leaves] = N_BINS * np.arange(len(leaves))
+        for models in self._in_batches(len(draws.folds)):
+            start, stop = N_BINS * np.searchsorted(owners, [models[0], models[-1] + 1])
+            if start == stop:
+                continue
+            offsets = first_cells.take(trees.route(columns, models))
+            pairs = np.flatnonzero((offsets >= 0) & draws.of(self.block, models))
+            rows, residuals = pairs % columns.shape[1], self.values[models[0] :].take(pairs)
+            offsets = offsets.take(pairs) - start
+            for counts, sums, column in zip(*histograms[:, :, start:stop], columns):
+                cells = offsets + column.take(rows)
+                counts[:], sums[:] = np.bincount(cells, None, len(counts)), np.bincount(cells, residuals, len(sums))
+        return [histograms.reshape(2, len(columns), len(leaves), N_BINS)]
+
+    def _in_batches(self, n_models: int) -> list[np.ndarray]:
+        size = math.ceil(_PAIRS_AT_ONCE / len(self.block.labels))
+        return np.split(np.arange(n_models), range(size, n_models, size))
+
+
+class _Saplings:
+    """The next tree of each of several models. They share one set of arrays, in which ``owners`` tells them apart."""
+
+    def __init__(self, trials: Sequence[Trial[GradientBoosting]], n_inputs: int, tree_no: int):
+        self.settings, self.n_models = [trial.settings for trial in trials], len(trials)
+        self.usable = np.zeros((self.n_models, n_inputs), bool)
+        multipliers = np.ones(self.n_models, np.uint64)
+        for model, settings in enumerate(self.settings):
+            random = np.random.default_rng([settings.seed, tree_no])
+            self.usable[model, random.permutation(n_inputs)[: max(1, round(settings.input_fraction * n_inputs))]] = True
+            multipliers[model] |= random.integers(2**64, dtype=np.uint64)
+        self.draws = _RowDraws(np.array([t.held_out_fold for t in trials]), multipliers, self._setting("row_fraction"))
+        self.trees, self.owners = Tree.leaves(np.zeros(self.n_models)), np.arange(self.n_models)
+
+    def grow(self, residuals: RDD[_Residuals]) -> Tree:
+        """Add one level per pass, and return the finished trees."""
+        leaves = np.arange(self.n_models)
+        histograms = self._measure(residuals, leaves)
+        self.trees = Tree.leaves(self._steps(leaves, *histograms[:, :, 0].sum(axis=-1)))
+        while True:
+            best = self._split(leaves, histograms)
+            in_use = self._splits_in_use()
+            parents = np.flatnonzero(in_use[leaves])
+            if self.trees.depth == self.settings[0].max_depth or not len(parents):
+                return self.trees.pruned(in_use)
+            lefts, smaller = self.trees.left[leaves[parents]], best.sides[0, parents].argmin(axis=1)
+            measured = self._measure(residuals, lefts + smaller)
+            others, pairs = histograms[:, parents] - measured, 2 * np.arange(len(parents))
+            others[1] *= others[0] > 0
+            histograms = np.empty((2, 2 * len(parents), *measured.shape[2:]))
+            histograms[:, pairs + smaller], histograms[:, pairs + 1 - smaller] = measured, others
+            leaves = np.column_stack([lefts, lefts + 1]).ravel()
+
+    def separate(self, finished: Tree) -> list[Tree]:
+        children = finished.left[np.isfinite(finished.threshold)]
+        reachable = np.sort(np.concatenate([np.arange(self.n_models), children, children + 1]))
+        return [finished.part(reachable[self.owners[reachable] == model]) for model in range(self.n_models)]
+
+    def _setting(self, name: str) -> np.ndarray:
+        return np.array([getattr(settings, name) for settings in self.settings])
+
+    def _steps(self, owners: np.ndarray, counts: np.ndarray, sums: np.ndarray) -> np.ndarray:
+        return self._setting("learning_rate")[owners] * sums / np.maximum(counts, 1)
+
+    def _measure(self, residuals: RDD[_Residuals], leaves: np.ndarray) -> np.ndarray:
+        owners = self.owners[leaves]
+        task = partial(_Residuals.measure, trees=self.trees, leaves=leaves, owners=owners, draws=self.draws)
+        (histograms,) = sum_over(residuals, task, 16 * len(leaves) * self.usable.shape[1] * N_BINS)
+        return histograms.swapaxes(1, 2)
+
+    def _split(self, leaves: np.ndarray, histograms: np.ndarray) -> BestSplits:
+        owners = self.owners[leaves]
+        limits = [self._setting(name)[owners] for name in ("min_split", "min_leaf")]
+        best = BestSplits.choose(histograms, *limits, self.usable[owners])
+        made = np.flatnonzero(best.gain)
+        children = np.repeat(owners[made], 2)
+        steps = self._steps(children, *best.sides[:, made].reshape(2, -1))
+        self.trees = self.trees.split(leaves[made], best.place[made], best.last_left[made], steps, best.gain[made])
+        self.owners = np.append(self.owners, children)
+        return best
+
+    def _splits_in_use(self) -> np.ndarray:
+        """Mark the splits that best-first growth takes among those known so far.
 
         Finding deeper splits can push one out but never bring one back, so working level by level ends
         with the same tree as splitting the best leaf one at a time.
         """
-        used: set[_Node] = set()
-        arrival = count()
-        frontier = [(-self.nodes[0].gain, next(arrival), self.nodes[0])]
-        while frontier[0][0] < 0 and len(used) + 1 < (self.settings.max_leaves or math.inf):
-            *_, node = heapq.heappop(frontier)
-            used.add(node)
-            for child in node.children:
-                heapq.heappush(frontier, (-child.gain, next(arrival), child))
-        return used
-
-    def _lay_out(self) -> _Probe:
-        def step(node: _Node) -> float:
-            return self.settings.learning_rate * node.total / max(node.n_rows, 1)
-
-        used, level = self._splits_in_use(), self.nodes[:1]
-        self.nodes, tree, open_leaves = [], Tree.leaf(step(level[0])), []
-        while level:
-            numbered = dict(enumerate(level, len(self.nodes)))
-            self.nodes += level
-            if tree.depth < self.settings.max_depth:
-                open_leaves += [index for index, node in numbered.items() if not node.examined]
-            parents = {index: node for index, node in numbered.items() if node in used}
-            level = [child for node in parents.values() for child in node.children]
-            tree = tree.split(
-                list(parents),
-                [node.feature for node in parents.values()],
-                [node.last_left_bin for node in parents.values()],
-                [step(child) for child in level],
-                [node.gain for node in parents.values()],
-            )
-        return _Probe(tree, open_leaves, self.inputs, self.settings.row_fraction, self.row_multiplier)
-
-
-class _Booster:
-    """One model's finished trees, and its unfinished ones from oldest to youngest."""
-
-    def __init__(self, settings: GradientBoosting, n_inputs: int):
-        self.settings = settings
-        self.n_inputs = n_inputs
-        self.trees: list[Tree] = []
-        self.saplings: deque[_Sapling] = deque()
-        self._n_handed_over = 0
-
-    @property
-    def new_trees(self) -> list[Tree]:
-        """The finished trees that the cached residuals do not include yet."""
-        return self.trees[self._n_handed_over :]
-
-    def hand_over_new_trees(self) -> list[Tree]:
-        new_trees, self._n_handed_over = self.new_trees, len(self.trees)
-        return new_trees
-
-    def next_probes(self) -> list[_Probe]:
-        n_begun = len(self.trees) + len(self.saplings)
-        if n_begun < self.settings.n_trees and (self.settings.overlap or not self.saplings):
-            self.saplings.append(_Sapling(self.settings, self.n_inputs, n_begun))
-        return [sapling.probe for sapling in self.saplings]
-
-    def learn(self, measurements: Sequence[tuple[np.ndarray, np.ndarray]]) -> None:
-        for sapling, measured in zip(self.saplings, measurements):
-            sapling.learn(*measured)
-        # Only the oldest tree was measured on final residuals, so only it can be finished.
-        if self.saplings and not self.saplings[0].probe.open_leaves:
-            self.trees.append(self.saplings.popleft().probe.tree)
+        in_use = np.isfinite(self.trees.threshold)
+        n_known = np.bincount(self.owners[in_use], minlength=self.n_models)
+        gains, lefts = np.where(in_use, self.trees.gain, -1).tolist(), self.trees.left.tolist()
+        for root, settings in enumerate(self.settings):
+            if settings.max_leaves and n_known[root] >= settings.max_leaves:
+                in_use[self.owners == root] = False
+                frontier = [(0.0, root)]
+                for _ in range(settings.max_leaves - 1):
+                    _, node = heapq.heappop(frontier)
+                    in_use[node] = True
+                    for child in (lefts[node], lefts[node] + 1):
+                        heapq.heappush(frontier, (-gains[child], child))
+        return in_use

@@ -10,8 +10,7 @@ from pyspark.sql import SparkSession
 from onwing.models.base import DESCRIPTION_FILE, Model, Regressor
 from onwing.models.boosting import GradientBoosting
 from onwing.models.data import InputScaler
-from onwing.models.extra_trees import ExtraTrees
-from onwing.models.forest import UNLIMITED_DEPTH, RandomForest
+from onwing.models.forest import ExtraTrees, RandomForest
 from onwing.models.kernel import KERNELS, SupportVectorRegression
 from onwing.models.linear import ElasticNet, Lasso, Ridge
 from onwing.models.neighbours import NearestNeighbours
@@ -28,7 +27,7 @@ class Family:
 
 # Values that several search spaces share.
 _TREE_COUNTS = (100, 200, 300)
-_FOREST_DEPTHS = (10, 20, UNLIMITED_DEPTH)
+_FOREST_DEPTHS = (10, 20, 30, None)
 _LEARNING_RATES = (0.01, 0.1, 0.2)
 _SPLIT_SIZES = (2, 5, 10)
 _LEAF_SIZES = (1, 2, 4)
@@ -42,6 +41,7 @@ FAMILIES = {
             {
                 "n_trees": _TREE_COUNTS,
                 "max_depth": _FOREST_DEPTHS,
+                "min_split": _SPLIT_SIZES,
                 "min_leaf": _LEAF_SIZES,
                 "split_inputs": ("sqrt", "log2", "all"),
             }
@@ -73,7 +73,7 @@ FAMILIES = {
     ),
     "svr": Family(
         SupportVectorRegression(),
-        SearchSpace({"c": (0.1, 1.0, 10.0, 100.0), "gamma": (None, 0.001, 0.01, 0.1), "kernel": KERNELS}),
+        SearchSpace({"c": (0.1, 1.0, 10.0, 100.0), "gamma": ("scale", "auto", 0.001, 0.01, 0.1), "kernel": KERNELS}),
     ),
     "knn": Family(
         NearestNeighbours(),

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from onwing import cluster
 from onwing.functions import sql
-from onwing.operators.arrays import as_matrix, in_chunks
+from onwing.operators.arrays import as_matrix
 from onwing.operators.column_stats import CrossProducts, column_statistics, cross_products
 from onwing.operators.folds import FOLD
 from onwing.schema import LABEL, ROW_ID
@@ -27,11 +27,14 @@ from onwing.schema import LABEL, ROW_ID
 INPUTS = "inputs"
 NO_FOLD = -1
 
+# Blocks follow from the rows alone. The size of the cluster plays no part, so it cannot change a model.
 _BLOCK_ROWS = 65_536
-_FEWEST_ROWS_PER_TASK = 5_000
-_MOST_ROWS_PER_TASK = 1_000_000
-# More partial sums than this are first added up on the executors.
+_FEWEST_ROWS_PER_TASK = 2_500
+_MOST_ROWS_PER_TASK = 250_000
+_TASKS_FOR_FEW_ROWS = 8
+# More partial sums than this, or more bytes of them, are first added up on the executors.
 _DIRECT_FAN_IN = 32
+_FAN_IN_BYTES = 256 << 20
 
 Item = TypeVar("Item")
 
@@ -61,6 +64,11 @@ class InputScaler:
         deviations = {name: row.std * math.sqrt(row.n / n_rows) for name, row in found.items()}
         return cls(list(names), means, [deviations.get(name) or 1.0 for name in names], n_rows)
 
+    @classmethod
+    def neutral(cls, names: Sequence[str], n_rows: int) -> InputScaler:
+        """For inputs that are scaled already. It only makes nulls 0."""
+        return cls(list(names), [0.0] * len(names), [1.0] * len(names), n_rows)
+
     def expressions(self, centred: bool = True) -> list[str]:
         scaled = []
         for name, mean, deviation in zip(self.names, map(sql.number, self.means), self.deviations):
@@ -92,6 +100,10 @@ class LabelSummary:
     mean: float
     std: float
 
+    @classmethod
+    def of(cls, n: float, total: float, squares: float) -> LabelSummary:
+        return cls(int(n), float(total / n), math.sqrt(max(0.0, squares / n - (total / n) ** 2)))
+
 
 class TrainingSet:
     """The labelled rows of a table, with filled and standardised inputs and, if it has any, their folds.
@@ -99,10 +111,10 @@ class TrainingSet:
     Models take the view they need. Each view is computed on first use, and released when the ``with`` block ends.
     """
 
-    def __init__(self, readings: DataFrame, inputs: Sequence[str]):
+    def __init__(self, readings: DataFrame, inputs: Sequence[str], standardise: bool = True):
         rows = labelled(readings if FOLD in readings.columns else readings.withColumn(FOLD, F.lit(0)))
         self.spark = readings.sparkSession
-        self.scaler = InputScaler.fit(rows, inputs)
+        self.scaler = InputScaler.fit(rows, inputs) if standardise else InputScaler.neutral(inputs, rows.count())
         self.n_rows = self.scaler.n_rows
         if self.n_rows == 0:
             raise ValueError("There are no labelled readings to train on")
@@ -126,16 +138,18 @@ class TrainingSet:
         return sorted(self._label_sums)
 
     def label_summary(self, held_out_fold: int = NO_FOLD) -> LabelSummary:
-        n, total, squares = sum(self._label_sums[fold] for fold in self.folds if fold != held_out_fold)
-        return LabelSummary(int(n), float(total / n), math.sqrt(max(0.0, squares / n - (total / n) ** 2)))
+        return LabelSummary.of(*sum(self._label_sums[fold] for fold in self.folds if fold != held_out_fold))
+
+    def fold_summary(self, fold: int) -> LabelSummary:
+        return LabelSummary.of(*self._label_sums[fold])
 
     @property
     def rows(self) -> DataFrame:
         """The rows, cached, evenly spread and in a random order that depends only on their ids."""
 
         def arrange() -> DataFrame:
-            busy_tasks = min(cluster.task_slots(self.spark), math.ceil(self.n_rows / _FEWEST_ROWS_PER_TASK))
-            tasks = max(busy_tasks, math.ceil(self.n_rows / _MOST_ROWS_PER_TASK))
+            few_rows = min(_TASKS_FOR_FEW_ROWS, math.ceil(self.n_rows / _FEWEST_ROWS_PER_TASK))
+            tasks = max(few_rows, math.ceil(self.n_rows / _MOST_ROWS_PER_TASK))
             return self._source.repartition(tasks, ROW_ID).sortWithinPartitions(F.xxhash64(ROW_ID)).persist()
 
         return self._view("rows", arrange)
@@ -183,13 +197,16 @@ class TrainingSet:
 
 
 def sample_inputs(rows: DataFrame, n_rows: int, size: int, seed: int = 0) -> np.ndarray:
-    """A repeatable random sample of at most ``size`` input vectors, for placing bins, landmarks and cells."""
+    """A repeatable random sample of at most ``size`` input vectors, for placing landmarks and cells."""
     drawn = rows.selectExpr(ROW_ID, INPUTS, f"pmod(xxhash64({ROW_ID}, {seed}), {n_rows}L) AS draw")
     return as_matrix(drawn.where(f"draw < {2 * size + 20}").orderBy("draw", ROW_ID).limit(size).toArrow()[INPUTS])
 
 
-def sum_over(items: RDD[Item], measure: Callable[[Item], list[np.ndarray]]) -> list[np.ndarray]:
-    """One training pass: the element-wise sums of the arrays that ``measure`` returns for each block."""
+def sum_over(items: RDD[Item], measure: Callable[[Item], list[np.ndarray]], n_bytes: int = 1) -> list[np.ndarray]:
+    """One training pass: the element-wise sums of the arrays that ``measure`` returns for each block.
+
+    ``n_bytes`` is about how large those arrays are. The larger, the fewer partial sums meet in one place.
+    """
 
     def measure_all(blocks: Iterator[Item]) -> Iterator[list[np.ndarray]]:
         _exempt_modules_from_collection()
@@ -197,9 +214,10 @@ def sum_over(items: RDD[Item], measure: Callable[[Item], list[np.ndarray]]) -> l
 
     measured = items.mapPartitions(measure_all)
     partitions = items.getNumPartitions()
-    if partitions <= _DIRECT_FAN_IN:
+    fan_in = min(_DIRECT_FAN_IN, max(2, _FAN_IN_BYTES // max(n_bytes, 1)))
+    if partitions <= fan_in:
         return measured.reduce(_add_arrays)
-    return measured.treeReduce(_add_arrays, depth=math.ceil(math.log(partitions, _DIRECT_FAN_IN)))
+    return measured.treeReduce(_add_arrays, depth=math.ceil(math.log(partitions, fan_in)))
 
 
 @cache
@@ -214,7 +232,9 @@ def _add_arrays(left: list[np.ndarray], right: list[np.ndarray]) -> list[np.ndar
 
 
 def _pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in in_chunks(batches, _BLOCK_ROWS):
+    whole = pa.Table.from_batches(listed) if (listed := list(batches)) else pa.table({})
+    for start in range(0, whole.num_rows, _BLOCK_ROWS):
+        rows = whole.slice(start, _BLOCK_ROWS)
         arrays = {
             "keys": rows[ROW_ID].to_numpy(),
             "folds": rows[FOLD].to_numpy().astype(np.int16),

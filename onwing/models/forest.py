@@ -1,87 +1,368 @@
-"""Random forests, trained by MLlib."""
+"""Random forests (Breiman, 2001) and extremely randomised trees (Geurts, Ernst and Wehenkel, 2006).
+
+Both are grown as in PLANET (Panda et al., VLDB 2009). Near the roots, one pass over the data adds a level to many
+trees, from sums that Spark adds up. Once a level's sums would outweigh its rows, the rows are shuffled by node
+instead, and tasks finish the branches below. Every random choice comes from a hash of the node's path or of the
+row's id, so a tree is the same wherever its nodes are split.
+
+For the same reason a shallower tree, or one that needs larger nodes to split, is a deeper one pruned. So a
+search grows each distinct forest once and scores its prunings.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-from typing import Self
+import math
+from abc import abstractmethod
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
+from functools import partial
+from itertools import batched
+from typing import ClassVar, NamedTuple, Self
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark import RDD, StorageLevel
 
 from onwing import cluster
-from onwing.models.base import Predictor, Regressor, Trial
-from onwing.models.data import INPUTS, TrainingSet
-from onwing.operators.folds import FOLD
-from onwing.schema import LABEL, PREDICTION
-from onwing.sources import files
-from onwing.sources.scratch import shared_folder
+from onwing.models.base import FoldScore, Predictor, Regressor, Trial
+from onwing.models.data import Block, TrainingSet, sum_over
+from onwing.models.trees import BestSplits, Bins, Tree, TreeEnsemble
 
-# The deepest tree that MLlib can grow, which stands in for no limit.
-UNLIMITED_DEPTH = 30
+# How many of so many inputs a random forest tries at each split.
+SPLIT_INPUTS = {"all": float, "onethird": lambda n_inputs: n_inputs / 3, "sqrt": math.sqrt, "log2": math.log2}
 
-_VECTOR = "_vector"
-# Every running task holds this much, so MLlib's default of 256 exhausts a small executor with many cores.
-_HISTOGRAM_MEGABYTES = 48
+_BYTES_PER_PASS = 16 << 20
+_NODES_PER_COLLECTION = 4_000_000
+_ROWS_PER_BRANCH_TASK = 250_000
+# The deeper levels' sums are taken to weigh so many times those of the next level, at most.
+_LOOK_AHEAD = 8
+# The cumulative probabilities of drawing a row 0, 1, 2, ... times into a bootstrap sample.
+_POISSON = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(12)])
 
 
-@dataclass(frozen=True)
-class ForestPredictor(Predictor):
-    forest: RandomForestRegressionModel
+class _Forest(Regressor):
+    """The mean of ``n_trees`` trees. A ``max_depth`` of None sets no limit, so the trees grow with the data."""
 
-    def predict(self, rows: DataFrame) -> DataFrame:
-        return self.forest.transform(_with_vector(rows)).drop(_VECTOR)
+    n_trees: int
+    max_depth: int | None
+    min_split: int
+    min_leaf: int
+    seed: int
 
-    def importances(self, n_inputs: int) -> np.ndarray:
-        return self.forest.featureImportances.toArray()
+    predictor_type = TreeEnsemble
+    candidates_at_once = 1000
+    n_bins: ClassVar[int]
+    bootstrap: ClassVar[bool]
 
-    def save(self, spark: SparkSession, folder: str) -> None:
-        self.forest.write().session(spark).overwrite().save(files.join(folder, "forest"))
+    @abstractmethod
+    def draw(self, frontier: _Frontier) -> _Candidates:
+        """The cuts that each node may choose from."""
+
+    @property
+    def depth_limit(self) -> float:
+        return math.inf if self.max_depth is None else self.max_depth
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> Self:
-        return cls(RandomForestRegressionModel.read().session(spark).load(files.join(folder, "forest")))
+    def fit_trials(cls, data: TrainingSet, trials: Sequence[Trial[Self]]) -> list[Predictor]:
+        def fit(trial: Trial[Self]) -> TreeEnsemble:
+            trees = [bins.decode(grown.tree) for grown in _grow_forest(data, bins, binned, trial)]
+            return TreeEnsemble(0.0, [replace(tree, value=tree.value / len(trees)) for tree in trees])
+
+        with _binned(data, cls.n_bins) as (bins, binned):
+            return cluster.map_together(data.spark, fit, trials)
+
+    @classmethod
+    def score_trials(cls, data: TrainingSet, trials: Sequence[Trial[Self]], with_mae: bool = False) -> list[FoldScore]:
+        kin = defaultdict(list)
+        for trial in trials:
+            kin[replace(trial.settings, n_trees=0, max_depth=0, min_split=0), trial.held_out_fold].append(trial)
+
+        def score(related: list[Trial[Self]]) -> dict[Trial, FoldScore]:
+            largest = replace(
+                max((trial.settings for trial in related), key=lambda settings: settings.depth_limit),
+                n_trees=max(trial.settings.n_trees for trial in related),
+                min_split=min(trial.settings.min_split for trial in related),
+            )
+            forest = _grow_forest(data, bins, binned, replace(related[0], settings=largest))
+            with _broadcast(binned, forest) as shared:
+                sums = sum_over(binned, lambda block: [_error_sums(block, shared.value, trial) for trial in related])
+            return dict(zip(related, map(FoldScore.from_sums, sums)))
+
+        with _binned(data, cls.n_bins) as (bins, binned):
+            scores = {t: s for found in cluster.map_together(data.spark, score, kin.values()) for t, s in found.items()}
+        return [scores[trial] for trial in trials]
 
 
 @dataclass(frozen=True)
-class RandomForest(Regressor):
-    """The mean of trees grown on bootstrap samples. ``split_inputs`` is all, onethird, sqrt or log2."""
+class RandomForest(_Forest):
+    """Each tree has a bootstrap sample of the rows, and each node takes the best cut of some ``SPLIT_INPUTS``."""
 
     n_trees: int = 100
-    max_depth: int = 10
+    max_depth: int | None = 10
+    min_split: int = 2
     min_leaf: int = 1
     split_inputs: str = "onethird"
     seed: int = 42
 
-    predictor_type = ForestPredictor
+    n_bins = 32
+    bootstrap = True
+
+    def draw(self, frontier: _Frontier) -> _Candidates:
+        n_tried = max(1, int(SPLIT_INPUTS[self.split_inputs](frontier.lowest.shape[1])))
+        constant_last = frontier.lots() + (frontier.lowest >= frontier.highest)
+        return _Candidates(np.argsort(constant_last, axis=1)[:, :n_tried], None, self.n_bins)
+
+
+@dataclass(frozen=True)
+class ExtraTrees(_Forest):
+    """Each tree has all rows, and each node takes the best of one random cut per input."""
+
+    n_trees: int = 100
+    max_depth: int | None = 10
+    min_split: int = 2
+    min_leaf: int = 1
+    seed: int = 42
+
+    n_bins = 256
+    bootstrap = False
+
+    def draw(self, frontier: _Frontier) -> _Candidates:
+        cuts = frontier.lowest + frontier.lots() * (frontier.highest - frontier.lowest)
+        return _Candidates(None, cuts.astype(np.uint8), 2)
+
+
+@contextmanager
+def _binned(data: TrainingSet, n_bins: int) -> Iterator[tuple[Bins, RDD[Block]]]:
+    bins = Bins.fit(data, n_bins)
+    binned = data.blocks.map(bins.encode).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield bins, binned
+    finally:
+        binned.unpersist()
+
+
+@contextmanager
+def _broadcast(rdd: RDD, value: object) -> Iterator:
+    shared = rdd.context.broadcast(value)
+    try:
+        yield shared
+    finally:
+        shared.destroy()
+
+
+def _scramble(values: np.ndarray) -> np.ndarray:
+    """The finaliser of MurmurHash3, on 64-bit values."""
+    for factor in (0xFF51AFD7ED558CCD, 0xC4CEB9FE1A85EC53):
+        values = (values ^ (values >> 33)) * np.uint64(factor)
+    return values ^ (values >> 33)
+
+
+def _uniform(hashes: np.ndarray) -> np.ndarray:
+    return (_scramble(hashes) >> 11) * 2.0**-53
+
+
+class _Rows(NamedTuple):
+    """A tree's rows that are in open nodes. ``slots`` are those nodes' places in the frontier."""
+
+    slots: np.ndarray
+    bins: np.ndarray
+    weights: np.ndarray
+    labels: np.ndarray
+
+    def take(self, chosen: np.ndarray) -> _Rows:
+        return _Rows(*(array.take(chosen, axis=0) for array in self))
+
+
+class _Frontier(NamedTuple):
+    """A tree's open nodes: their numbers, the hashes of their paths, and per input the bins that can occur in them."""
+
+    nodes: np.ndarray
+    paths: np.ndarray
+    lowest: np.ndarray
+    highest: np.ndarray
+
+    def take(self, chosen: np.ndarray) -> _Frontier:
+        return _Frontier(*(array.take(chosen, axis=0) for array in self))
+
+    def lots(self) -> np.ndarray:
+        """A random number from 0 up to 1 for each node and input."""
+        return _uniform(self.paths[:, None] - np.arange(self.lowest.shape[1], dtype=np.uint64))
+
+
+class _Candidates(NamedTuple):
+    """Per node, either some ``inputs`` that may be cut at any bin, or ``cuts``: one last left bin for every input."""
+
+    inputs: np.ndarray | None
+    cuts: np.ndarray | None
+    n_cells: int
+
+    @property
+    def shape(self) -> tuple[int, int, int]:
+        return (*(self.inputs if self.cuts is None else self.cuts).shape, self.n_cells)
+
+    def measure(self, rows: _Rows) -> np.ndarray:
+        """Weights and label sums by (node, input, cell)."""
+        _, width, n_cells = self.shape
+        if self.cuts is None:
+            cells = rows.bins.take(self.inputs.take(rows.slots, 0) + rows.bins.shape[1] * np.c_[: len(rows.slots)])
+        else:
+            cells = rows.bins > self.cuts.take(rows.slots, axis=0)
+        cells = (cells + n_cells * np.arange(width) + np.int64(width * n_cells) * rows.slots[:, None]).ravel()
+        values = rows.weights.astype(float), rows.weights * rows.labels
+        sums = [np.bincount(cells, np.repeat(own, width), math.prod(self.shape)) for own in values]
+        return np.array(sums, float).reshape(2, *self.shape)
+
+
+@dataclass(frozen=True)
+class _Sapling:
+    """A tree so far, or some branches of one whose roots are ``level`` deep. ``sizes`` counts each node's rows."""
+
+    trial: Trial[_Forest]
+    tree: Tree
+    sizes: np.ndarray
+    frontier: _Frontier
+    level: int = 0
+    row_salt: np.uint64 = np.uint64(0)
 
     @classmethod
-    def fit_trials(cls, data: TrainingSet, trials: Sequence[Trial[Self]]) -> list[Predictor]:
-        shared_folder(data.spark)
-        rows = _with_vector(data.rows)
-
-        def fit(trial: Trial[RandomForest]) -> Predictor:
-            return ForestPredictor(trial.settings._estimator().fit(rows.where(F.col(FOLD) != trial.held_out_fold)))
-
-        return cluster.map_together(data.spark, fit, trials)
-
-    def _estimator(self) -> RandomForestRegressor:
-        return RandomForestRegressor(
-            featuresCol=_VECTOR,
-            labelCol=LABEL,
-            predictionCol=PREDICTION,
-            numTrees=self.n_trees,
-            maxDepth=self.max_depth,
-            minInstancesPerNode=self.min_leaf,
-            featureSubsetStrategy=self.split_inputs,
-            seed=self.seed,
-            cacheNodeIds=True,
-            maxMemoryInMB=_HISTOGRAM_MEGABYTES,
-        )
-
-
-def _with_vector(rows: DataFrame) -> DataFrame:
-    return rows.withColumn(_VECTOR, array_to_vector(F.col(INPUTS)))
+    def plant(cls, trial: Trial[_Forest], tree_no: int, bins: Bins, mean_label: float) -> _Sapling:
+        path, row_salt = np.random.default_rng([trial.settings.seed, tree_no]).integers(2**64, size=2, dtype=np.uint64)
+        highest = bins.counts[None].astype(np.int16)
+        frontier = _Frontier(np.zeros(1, int), np.array([path]), np.zeros_like(highest), highest)
+        return cls(trial, Tree.leaf(mean_label), np.full(1, np.inf, np.float32), frontier, 0, row_salt)
+
+    @property
+    def is_open(self) -> bool:
+        return len(self.frontier.nodes) > 0
+
+    @property
+    def candidates(self) -> _Candidates:
+        return self.trial.settings.draw(self.frontier)
+
+    def rows_of(self, block: Block) -> _Rows:
+        weights = (block.folds != self.trial.held_out_fold).astype(np.uint8)
+        if self.trial.settings.bootstrap:
+            weights *= np.searchsorted(_POISSON, _uniform(block.keys ^ self.row_salt)).astype(np.uint8)
+        slots = self._slots().take(self.tree.route(block.inputs))
+        chosen = np.flatnonzero((slots >= 0) & (weights > 0))
+        bins = np.ascontiguousarray(block.inputs.take(chosen, axis=1).T)
+        return _Rows(slots.take(chosen), bins, weights.take(chosen), block.labels.take(chosen))
+
+    def split(self, candidates: _Candidates, sums: np.ndarray) -> _Sapling:
+        """Split every open node that can be split, and open those of their children that may be."""
+        settings, sizes = self.trial.settings, self.sizes.copy()
+        best = BestSplits.choose(sums, settings.min_split, settings.min_leaf)
+        sizes[self.frontier.nodes] = best.sides[0].sum(axis=1)
+        made = np.flatnonzero(best.gain)
+        children = self.frontier.take(np.repeat(made, 2))
+        if candidates.cuts is None:
+            features, cuts = candidates.inputs[made, best.place[made]], best.last_left[made]
+        else:
+            features, cuts = best.place[made], candidates.cuts[made, best.place[made]].astype(int)
+        lefts = 2 * np.arange(len(made))
+        children.highest[lefts, features], children.lowest[lefts + 1, features] = cuts, cuts + 1
+        paths = _scramble(children.paths + np.tile(np.array([1, 2], np.uint64), len(made)))
+        children = children._replace(nodes=len(self.tree) + np.arange(len(paths)), paths=paths)
+
+        counts, totals = best.sides[:, made].reshape(2, -1)
+        tree = self.tree.split(self.frontier.nodes[made], features, cuts, totals / counts, best.gain[made])
+        may_split = counts >= max(settings.min_split, 2 * settings.min_leaf)
+        opened = children.take(np.flatnonzero(may_split & (self.level + tree.depth < settings.depth_limit)))
+        return replace(self, tree=tree, sizes=np.append(sizes, counts.astype(np.float32)), frontier=opened)
+
+    def is_cheaper_by_rows(self, n_partitions: int) -> bool:
+        sizes = self.sizes[self.frontier.nodes]
+        levels = min(self.trial.settings.depth_limit - self.tree.depth, math.log2(_LOOK_AHEAD + 1))
+        sum_bytes = 16 * math.prod(self.candidates.shape) * n_partitions * (2**levels - 1)
+        return sizes.max() <= _ROWS_PER_BRANCH_TASK and sizes.sum() * (self.frontier.lowest.shape[1] + 13) < sum_bytes
+
+    def task_bounds(self) -> list[tuple[int, int]]:
+        """Deal the open nodes to tasks, as ranges of slots."""
+        sizes = self.sizes[self.frontier.nodes].astype(float)
+        tasks = (np.cumsum(sizes) - sizes / 2) // min(_ROWS_PER_BRANCH_TASK, sizes.sum() / 2)
+        starts = np.flatnonzero(np.diff(tasks, prepend=-1)).tolist()
+        return list(zip(starts, [*starts[1:], len(sizes)]))
+
+    def finish(self, start: int, stop: int, rows: _Rows) -> _Sapling:
+        """Grow the whole branches below a range of slots, given all their rows."""
+        own = self.frontier.take(np.arange(start, stop))
+        roots, frontier = Tree.leaves(self.tree.value[own.nodes]), own._replace(nodes=np.arange(stop - start))
+        branches = _Sapling(self.trial, roots, self.sizes[own.nodes], frontier, self.tree.depth)
+        rows = rows._replace(slots=rows.slots - start)
+        while branches.is_open:
+            nodes, candidates = branches.frontier.nodes.take(rows.slots), branches.candidates
+            branches = branches.split(candidates, candidates.measure(rows))
+            tree = branches.tree
+            values = rows.bins.take(tree.feature.take(nodes) + rows.bins.shape[1] * np.arange(len(nodes)))
+            slots = branches._slots().take(tree.left.take(nodes) + (values > tree.threshold.take(nodes)))
+            rows = rows._replace(slots=slots).take(np.flatnonzero(slots >= 0))
+        return branches
+
+    def with_branches(self, finished: Iterable[tuple[int, int, _Sapling]]) -> _Sapling:
+        tree, sizes = self.tree, [self.sizes]
+        for start, stop, branches in finished:
+            tree = tree.graft(self.frontier.nodes[start:stop], branches.tree, branches.level)
+            sizes.append(branches.sizes[stop - start :])
+        return replace(self, tree=tree, sizes=np.concatenate(sizes), frontier=self.frontier.take(np.arange(0)))
+
+    def _slots(self) -> np.ndarray:
+        slots = np.full(len(self.tree), -1, np.int32)
+        slots[self.frontier.nodes] = np.arange(len(self.frontier.nodes))
+        return slots
+
+
+def _grow_forest(data: TrainingSet, bins: Bins, binned: RDD[Block], trial: Trial[_Forest]) -> list[_Sapling]:
+    label = data.label_summary(trial.held_out_fold)
+    forest = [_Sapling.plant(trial, tree_no, bins, label.mean) for tree_no in range(trial.settings.n_trees)]
+    growing, n_partitions = range(len(forest)), binned.getNumPartitions()
+    while growing := [no for no in growing if forest[no].is_open and not forest[no].is_cheaper_by_rows(n_partitions)]:
+        tree_bytes = max(16 * math.prod(forest[no].candidates.shape) for no in growing)
+        for team in batched(growing, max(1, _BYTES_PER_PASS // tree_bytes)):
+            measured = sum_over(binned, partial(_measure, [forest[no] for no in team]), tree_bytes * len(team))
+            for no, sums in zip(team, measured):
+                forest[no] = forest[no].split(forest[no].candidates, sums)
+
+    tree_nodes = 2 * min(label.n_rows, 2 ** min(trial.settings.depth_limit, 64))
+    unfinished = [no for no, sapling in enumerate(forest) if sapling.is_open]
+    for team in batched(unfinished, max(1, _NODES_PER_COLLECTION // tree_nodes)):
+        for no, whole in zip(team, _finish_in_tasks(data, binned, [forest[no] for no in team])):
+            forest[no] = whole
+    return forest
+
+
+def _measure(saplings: Sequence[_Sapling], block: Block) -> list[np.ndarray]:
+    return [sapling.candidates.measure(sapling.rows_of(block)) for sapling in saplings]
+
+
+def _finish_in_tasks(data: TrainingSet, binned: RDD[Block], saplings: Sequence[_Sapling]) -> list[_Sapling]:
+    """Shuffle each tree's rows by their open nodes, and grow what lies below those where the rows arrive."""
+    bounds = [sapling.task_bounds() for sapling in saplings]
+
+    def deal(block: Block) -> Iterator[tuple[tuple[int, int, int], _Rows]]:
+        for number, sapling in enumerate(saplings):
+            rows = sapling.rows_of(block)
+            order = np.argsort(rows.slots, kind="stable")
+            for slots, (first, last) in zip(bounds[number], np.searchsorted(rows.slots[order], bounds[number])):
+                if first < last:
+                    yield (number, *slots), rows.take(order[first:last])
+
+    def finish(task: tuple[tuple[int, int, int], Iterable[_Rows]]) -> tuple[tuple[int, int, int], _Sapling]:
+        (number, start, stop), parts = task
+        return (number, start, stop), saplings[number].finish(start, stop, _Rows(*map(np.concatenate, zip(*parts))))
+
+    width = max(cluster.task_slots(data.spark), math.ceil(len(saplings) * data.n_rows / (4 * _ROWS_PER_BRANCH_TASK)))
+    branches = binned.flatMap(deal).groupByKey(width, hash).map(finish).collectAsMap()
+    return [
+        sapling.with_branches((start, stop, branches[number, start, stop]) for start, stop in bounds[number])
+        for number, sapling in enumerate(saplings)
+    ]
+
+
+def _error_sums(block: Block, forest: Sequence[_Sapling], trial: Trial[_Forest]) -> np.ndarray:
+    """Score the forest as pruned to a trial's settings."""
+    settings, total = trial.settings, 0.0
+    for grown in forest[: settings.n_trees]:
+        tree = replace(grown.tree, depth=min(grown.tree.depth, settings.depth_limit))
+        total += tree.pruned(grown.sizes >= settings.min_split).predict(block.inputs)
+    return FoldScore.sums(total / settings.n_trees - block.labels, block.folds == trial.held_out_fold)

@@ -8,6 +8,7 @@ one pass per step.
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
@@ -19,12 +20,13 @@ import numpy as np
 from onwing.models.base import ArrayPredictor, Predictor, Regressor, Trial
 from onwing.models.data import Block, TrainingSet, sum_over
 
+logger = logging.getLogger(__name__)
+
 KERNELS = ("rbf", "poly", "sigmoid")
 
 _CHUNK_ROWS = 1024
 _SAMPLES_PER_LANDMARK = 16
 _CLUSTERING_STEPS = 5
-_POLYNOMIAL_DEGREE = 3
 # Residuals closer than this share of the label's deviation to a kink of the loss count as that close.
 _SMOOTHING = 1e-3
 
@@ -41,7 +43,7 @@ class KernelPredictor(ArrayPredictor):
     def similarities(self, inputs: np.ndarray) -> np.ndarray:
         products = inputs @ (self.gamma * self.landmarks.T)
         if self.kernel == "poly":
-            return products**_POLYNOMIAL_DEGREE
+            return products * products * products
         if self.kernel == "sigmoid":
             return np.tanh(products)
         row_norms, landmark_norms = (self.gamma * (points**2).sum(axis=1) for points in (inputs, self.landmarks))
@@ -56,14 +58,18 @@ class KernelPredictor(ArrayPredictor):
 
 @dataclass(frozen=True)
 class SupportVectorRegression(Regressor):
-    """Minimises ``|f|^2 / 2 + c * sum(max(0, |error| - epsilon))``. ``gamma`` defaults to 1 / inputs."""
+    """Minimises ``|f|^2 / 2 + c * sum(max(0, |error| - epsilon))``.
+
+    ``gamma`` is a number, ``auto`` for 1 / inputs, or ``scale`` for 1 / their total variance. A fit that
+    is still improving by more than ``tolerance`` after ``max_passes`` ends with a warning.
+    """
 
     c: float = 10.0
     epsilon: float = 0.1
     kernel: str = "rbf"
-    gamma: float | None = None
+    gamma: float | str = "auto"
     n_landmarks: int = 256
-    max_passes: int = 40
+    max_passes: int = 100
     tolerance: float = 1e-4
     seed: int = 42
 
@@ -82,8 +88,15 @@ class SupportVectorRegression(Regressor):
             sums = sum_over(data.blocks, partial(_measure, steps=[solver.step for solver in active]))
             for solver, products, loss in zip(active, sums[::2], sums[1::2]):
                 solver.advance(products, float(loss))
+        for settings in {solver.settings for solver in solvers if not solver.converged}:
+            logger.warning("Stopped before converging: %s", settings)
         return [solver.step.predictor for solver in solvers]
 
+    def gamma_for(self, data: TrainingSet) -> float:
+        if self.gamma == "scale":
+            return 1 / (np.trace(data.training_products().covariance[:-1, :-1]) or 1.0)
+        return 1 / data.n_inputs if self.gamma == "auto" else float(self.gamma)
+
 
 def _choose_landmarks(data: TrainingSet, n_landmarks: int, seed: int) -> np.ndarray:
     """Cluster centres of a small sample, which approximate a kernel better than random rows (Zhang et al., 2008)."""
@@ -133,7 +146,7 @@ class _Solver:
         self.settings = settings = trial.settings
         label = data.label_summary(trial.held_out_fold)
         weights = np.append(np.zeros(len(landmarks)), label.mean)
-        predictor = KernelPredictor(settings.kernel, settings.gamma or 1 / data.n_inputs, landmarks, weights)
+        predictor = KernelPredictor(settings.kernel, settings.gamma_for(data), landmarks, weights)
         # Weights start nearly equal, which makes the first step a robust least-squares fit.
         self.step = _Step(predictor, trial.held_out_fold, settings.epsilon, closest=label.std or 1.0)
         self.final_closest = _SMOOTHING * self.step.closest
@@ -148,8 +161,10 @@ class _Solver:
 
     @property
     def done(self) -> bool:
-        if len(self.objectives) >= self.settings.max_passes:
-            return True
+        return self.converged or len(self.objectives) >= self.settings.max_passes
+
+    @property
+    def converged(self) -> bool:
         return len(self.objectives) > 2 and self.objectives[-1] >= self.objectives[-2] * (1 - self.settings.tolerance)
 
     def advance(self, products: np.ndarray, loss: float) -> None:

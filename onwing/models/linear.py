@@ -51,7 +51,11 @@ class LinearPredictor(ArrayPredictor):
         return max(0.0, float(residual @ products.covariance @ residual + bias**2))
 
     @classmethod
-    def score_folds(cls, data: TrainingSet, predictors: Sequence[Self], folds: Sequence[int]) -> list[FoldScore]:
+    def score_folds(
+        cls, data: TrainingSet, predictors: Sequence[Self], folds: Sequence[int], with_mae: bool = False
+    ) -> list[FoldScore]:
+        if with_mae:
+            return super().score_folds(data, predictors, folds)
         return [
             FoldScore(
                 data.products[fold].n_rows,

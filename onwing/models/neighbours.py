@@ -40,6 +40,14 @@ _NEIGHBOURS_TYPE = f"array<struct<squared_distance: double, {ROW_ID}: bigint, {L
 _FOUND_SCHEMA = f"{ROW_ID} bigint, {NEIGHBOURS} {_NEIGHBOURS_TYPE}"
 _ONWARD_SCHEMA = f"{_FOUND_SCHEMA}, {INPUTS} array<double>, limit double, other_cells array<bigint>"
 
+# The fields of a fold's score, in order.
+_FOLD_MEASURES = (
+    "count_if(tested)",
+    "avg(error * error) FILTER (WHERE tested)",
+    "avg(error * error) FILTER (WHERE NOT tested)",
+    "avg(error) FILTER (WHERE tested)",
+)
+
 _FEWEST_CELL_ROWS, _MOST_CELL_ROWS = 4096, 250_000
 _SAMPLES_PER_CELL = 32
 _QUERY_CHUNK_ROWS = 32_768
@@ -188,7 +196,9 @@ class NeighbourPredictor(Predictor):
         return cls(settings, spark.read.parquet(files.join(folder, "training")))
 
     @classmethod
-    def score_folds(cls, data: TrainingSet, predictors: Sequence[Self], folds: Sequence[int]) -> list[FoldScore]:
+    def score_folds(
+        cls, data: TrainingSet, predictors: Sequence[Self], folds: Sequence[int], with_mae: bool = False
+    ) -> list[FoldScore]:
         """One search per fold, for the largest ``k``, serves every candidate with the same reach."""
         searches: dict[tuple[int, float], list[int]] = {}
         for number, (predictor, fold) in enumerate(zip(predictors, folds)):
@@ -197,10 +207,12 @@ class NeighbourPredictor(Predictor):
         def score(search: tuple[int, float]) -> dict[int, FoldScore]:
             (fold, reach), served = search, [predictors[number] for number in searches[search]]
             k = max(predictor.settings.k for predictor in served)
-            found = nearest_neighbours(data.rows.where(F.col(FOLD) == fold), served[0].training, k, reach)
-            errors = [f"avg(pow({predictor.estimate} - {LABEL}, 2))" for predictor in served]
-            n_test, *mses = found.selectExpr("count(*)", *errors).first()
-            return {number: FoldScore(n_test, mse) for number, mse in zip(searches[search], mses)}
+            found = nearest_neighbours(data.rows, served[0].training, k, reach)
+            estimates = f"posexplode(array({', '.join(own.estimate for own in served)})) AS (place, estimate)"
+            estimated = found.selectExpr(f"{FOLD} = {fold} AS tested", LABEL, estimates)
+            errors = estimated.withColumn("error", F.abs(F.col("estimate") - F.col(LABEL))).groupBy("place")
+            measured = errors.agg(*map(F.expr, _FOLD_MEASURES)).collect()
+            return {searches[search][place]: FoldScore(*measures) for place, *measures in measured}
 
         scores = {n: s for found in cluster.map_together(data.spark, score, searches) for n, s in found.items()}
         return [scores[number] for number in range(len(predictors))]
@@ -208,11 +220,11 @@ class NeighbourPredictor(Predictor):
 
 @dataclass(frozen=True)
 class NearestNeighbours(Regressor):
-    """Predicts from the ``k`` nearest training rows. Set ``reach`` to ``EXACT_REACH`` for an exact search."""
+    """Predicts from the ``k`` nearest training rows. A ``reach`` under 1 makes the search approximate."""
 
     k: int = 5
     weighting: str = "uniform"
-    reach: float = APPROXIMATE_REACH
+    reach: float = EXACT_REACH
 
     predictor_type = NeighbourPredictor
 

@@ -1,7 +1,8 @@
 """A feed-forward neural network for regression; MLlib's perceptron only classifies.
 
 Training is local stochastic descent with parameter averaging: in each pass every block runs Adam over its
-own mini-batches from the shared parameters, and the results are averaged by their numbers of rows.
+own mini-batches from the shared parameters, and the results are averaged by their numbers of rows. Rows are
+dealt to blocks by a hash of their ids, so a seed gives the same model on any cluster.
 """
 
 from __future__ import annotations
@@ -63,14 +64,19 @@ class Network(ArrayPredictor):
         return self.label_mean + self.label_std * self.forward(inputs)[-1][:, 0]
 
     def gradient(self, inputs: np.ndarray, labels: np.ndarray, l2: float) -> tuple[np.ndarray, float]:
-        """The gradient of ``(squared error + l2 * squared weights) / (2 * rows)``, and the squared error."""
+        """The gradient of ``(squared error + l2 * squared weights) / (2 * rows)``, and the squared error.
+
+        Errors and output weights are in the label's units in that objective. Both results are divided by the
+        label's variance, which moves no minimum.
+        """
         _, slope = ACTIVATIONS[self.activation]
         *layer_inputs, output = self.forward(inputs)
         errors = delta = output - (labels[:, None] - self.label_mean) / self.label_std
         gradient = np.empty_like(self.parameters)
         steps = list(zip(layer_inputs, self.layers(self.parameters), self.layers(gradient)))
         for fed, (weights, _), (weight_gradient, bias_gradient) in reversed(steps):
-            weight_gradient[:] = fed.T @ delta + l2 * weights
+            penalty = l2 if fed is layer_inputs[-1] else l2 / self.label_std**2
+            weight_gradient[:] = fed.T @ delta + penalty * weights
             bias_gradient[:] = delta.sum(axis=0)
             if fed is not inputs:
                 delta = delta.dot(weights.T) * slope(fed)

@@ -1,6 +1,6 @@
 """Models that are kept as rows of the ``model_terms`` and ``model_nodes`` tables.
 
-These tables describe models and do not grow with the telemetry. They are collected under a size check
+These tables describe models and do not grow with the telemetry. Each model is collected under a size check
 and applied to the readings where they lie, without a join or a shuffle.
 """
 
@@ -13,15 +13,15 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
-from typing import ClassVar
+from typing import ClassVar, TypeVar
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from onwing import cluster
 from onwing.functions import sql
 from onwing.models.trees import Tree, TreeEnsemble
-from onwing.operators.skew import collect_at_most
 from onwing.schema import MODEL, PREDICTION
 from onwing.sources.tables import double_columns
 
@@ -30,14 +30,20 @@ logger = logging.getLogger(__name__)
 MODEL_KIND = "model_kind"
 INTERCEPT = "intercept"
 
+# The largest single models that are loaded.
 MAX_TERMS = 100_000
 MAX_NODES = 2_000_000
 
+Loaded = TypeVar("Loaded", bound="StoredModel")
+
 
 @dataclass(frozen=True)
 class StoredModel(ABC):
+    """A model that could not be loaded has an ``error`` instead of rows."""
+
     name: str
     rows: Sequence[Row]
+    error: str | None = None
 
     kind: ClassVar[str]
 
@@ -125,21 +131,32 @@ def _build_tree(nodes: Mapping[int, Row], feature_numbers: Mapping[str, int]) ->
 
 
 def read_linear_models(model_terms: DataFrame) -> list[StoredLinearModel]:
-    rows = sorted(collect_at_most(model_terms, MAX_TERMS, "model terms"), key=itemgetter(MODEL, "feature"))
-    return [StoredLinearModel(name, list(terms)) for name, terms in groupby(rows, itemgetter(MODEL))]
+    return _read_models(model_terms, StoredLinearModel, "feature", MAX_TERMS)
 
 
 def read_tree_models(model_nodes: DataFrame) -> list[StoredTreeModel]:
-    rows = sorted(collect_at_most(model_nodes, MAX_NODES, "tree nodes"), key=itemgetter(MODEL, "tree_no"))
-    return [StoredTreeModel(name, list(nodes)) for name, nodes in groupby(rows, itemgetter(MODEL))]
+    return _read_models(model_nodes, StoredTreeModel, "tree_no", MAX_NODES)
+
+
+def _read_models(table: DataFrame, kind: type[Loaded], order: str, max_rows: int) -> list[Loaded]:
+    """Load each model on its own, so that one that is too large does not stop the others."""
+
+    def load(counted: Row) -> Loaded:
+        name, n_rows = counted
+        if n_rows > max_rows:
+            return kind(name, [], f"Too large to load: {n_rows} rows, the limit is {max_rows}")
+        return kind(name, sorted(table.where(F.col(MODEL) == name).collect(), key=itemgetter(order)))
+
+    return cluster.map_together(table.sparkSession, load, sorted(table.groupBy(MODEL).count().collect()))
 
 
-def unknown_features(model: StoredModel, readings: DataFrame) -> list[str]:
-    """The features that keep a model from scoring these readings. Having any is logged."""
+def why_unusable(model: StoredModel, readings: DataFrame) -> str | None:
+    """What keeps a model from scoring these readings, if anything. It is also logged."""
     unknown = sorted(set(model.features) - set(double_columns(readings)))
-    if unknown:
-        logger.warning("Skipping %s model %s: unknown features %s", model.kind, model.name, ", ".join(unknown))
-    return unknown
+    reason = f"Unknown features: {', '.join(unknown)}" if unknown else model.error
+    if reason:
+        logger.warning("Skipping %s model %s. %s", model.kind, model.name, reason)
+    return reason
 
 
 def score(readings: DataFrame, models: Sequence[StoredModel], keep: Sequence[str]) -> DataFrame:

@@ -4,23 +4,28 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 from typing import Self
 
 import numpy as np
 
+from onwing.functions import sql
 from onwing.models.base import ArrayPredictor
-from onwing.models.data import Block, TrainingSet
+from onwing.models.data import INPUTS, Block, TrainingSet
 
-_ROWS_FOR_BIN_EDGES = 5_000
-_NODE_FIELDS = ("feature", "threshold", "left", "value", "gain")
+_NODE_FIELDS = {"feature": np.int32, "threshold": float, "left": np.int32, "value": float, "gain": np.float32}
+# Bins are placed by so many quantiles of each input, whose ranks are right to within one in _SKETCH_ACCURACY.
+_SKETCH_QUANTILES = 1025
+_SKETCH_ACCURACY = 2000
 
 
 @dataclass(frozen=True)
 class Tree:
     """Node ``i`` sends a row to ``left[i] + 1`` if its ``feature[i]`` exceeds ``threshold[i]``, else to ``left[i]``.
 
-    Node 0 is the root. A leaf has an infinite threshold and is its own left child, so all rows can take
-    ``depth`` steps together. ``gain`` is the squared error that a split removed.
+    Node 0 is the root; trees that grow side by side share the arrays, with their roots first. A leaf has an infinite
+    threshold and is its own left child, so all rows can take ``depth`` steps together. ``gain`` is the squared error
+    that a split removed.
     """
 
     feature: np.ndarray
@@ -30,9 +35,15 @@ class Tree:
     gain: np.ndarray
     depth: int
 
+    @classmethod
+    def leaves(cls, values: Sequence[float], first: int = 0) -> Tree:
+        """Unconnected leaves, numbered from ``first``."""
+        contents = 0, np.inf, first + np.arange(len(values)), values, 0
+        return cls(*(np.full(len(values), content, kind) for content, kind in zip(contents, _NODE_FIELDS.values())), 0)
+
     @classmethod
     def leaf(cls, value: float = 0.0) -> Tree:
-        return cls(np.zeros(1, int), np.array([np.inf]), np.zeros(1, int), np.array([float(value)]), np.zeros(1), 0)
+        return cls.leaves([value])
 
     def __len__(self) -> int:
         return len(self.left)
@@ -46,28 +57,49 @@ class Tree:
         gains: Sequence[float] | float = 0.0,
     ) -> Tree:
         """Add a level by splitting some leaves. Their children are appended in pairs, left then right."""
-        n_children = 2 * len(nodes)
-        if n_children == 0:
+        if len(nodes) == 0:
             return self
-        children = len(self) + np.arange(n_children)
+        children = Tree.leaves(np.broadcast_to(child_values, 2 * len(nodes)), len(self))
         feature, threshold, left, value, gain = (
-            np.append(getattr(self, field), np.broadcast_to(new, n_children))
-            for field, new in zip(_NODE_FIELDS, (0, np.inf, children, child_values, 0.0))
+            np.concatenate([getattr(self, field), getattr(children, field)]) for field in _NODE_FIELDS
         )
-        feature[nodes], threshold[nodes], left[nodes], gain[nodes] = features, thresholds, children[::2], gains
+        feature[nodes], threshold[nodes], left[nodes], gain[nodes] = features, thresholds, children.left[::2], gains
         return Tree(feature, threshold, left, value, gain, self.depth + 1)
 
-    def route(self, columns: np.ndarray) -> np.ndarray:
-        """The leaf of each row, given one contiguous row of ``columns`` per input. NaN goes left."""
+    def graft(self, leaves: np.ndarray, branches: Tree, level: int) -> Tree:
+        """Replace some leaves, all ``level`` deep, by the trees of ``branches``, whose other nodes are appended."""
+        numbers = np.concatenate([leaves, len(self) + np.arange(len(branches) - len(leaves))]).astype(np.int32)
+        branches, arrays = replace(branches, left=numbers[branches.left]), []
+        for field in _NODE_FIELDS:
+            arrays.append(np.concatenate([getattr(self, field), getattr(branches, field)[len(leaves) :]]))
+            arrays[-1][leaves] = getattr(branches, field)[: len(leaves)]
+        return Tree(*arrays, max(self.depth, level + branches.depth))
+
+    def pruned(self, kept: np.ndarray) -> Tree:
+        """The tree in which only the nodes marked as ``kept`` are split."""
+        threshold, left = np.where(kept, self.threshold, np.inf), np.where(kept, self.left, np.arange(len(self)))
+        return replace(self, threshold=threshold, left=left.astype(np.int32), gain=self.gain * kept)
+
+    def part(self, nodes: np.ndarray) -> Tree:
+        """Some nodes in ascending order, which must include their own children, as a tree of their own."""
+        own = Tree(*(getattr(self, field)[nodes] for field in _NODE_FIELDS), self.depth)
+        return replace(own, left=np.searchsorted(nodes, own.left).astype(np.int32))
+
+    def route(self, columns: np.ndarray, roots: int | np.ndarray = 0) -> np.ndarray:
+        """The leaf of each row, given one contiguous row of ``columns`` per input. NaN goes left.
+
+        With an array of roots, the result has one row per root.
+        """
         n_rows = columns.shape[1]
-        values, rows, starts = columns.ravel(), np.arange(n_rows), self.feature * n_rows
-        node = self.left[0] + (columns[self.feature[0]] > self.threshold[0])
+        values, rows, starts = columns.ravel(), np.arange(n_rows), self.feature.astype(np.int64) * n_rows
+        left = self.left.astype(np.int64)
+        node = left[roots, None] + (columns[self.feature[roots]] > self.threshold[roots, None])
         for _ in range(self.depth - 1):
-            node = self.left.take(node) + (values.take(starts.take(node) + rows) > self.threshold.take(node))
+            node = left.take(node) + (values.take(starts.take(node) + rows) > self.threshold.take(node))
         return node
 
-    def predict(self, columns: np.ndarray) -> np.ndarray:
-        return self.value.take(self.route(columns))
+    def predict(self, columns: np.ndarray, roots: int | np.ndarray = 0) -> np.ndarray:
+        return self.value.take(self.route(columns, roots))
 
 
 @dataclass(frozen=True)
@@ -104,15 +136,27 @@ class Bins:
 
     @classmethod
     def fit(cls, data: TrainingSet, n_bins: int) -> Bins:
-        """Edges lie halfway between neighbouring values. An input with few values gets a bin for each."""
+        """Place the edges by a quantile sketch of all rows, which includes each input's exact extremes.
+
+        Edges lie halfway between neighbouring quantiles. The lowest and the highest value are always set apart,
+        so any input that is not constant can be split on, however few rows differ.
+        """
+        levels = f"from_json('{np.linspace(0, 1, _SKETCH_QUANTILES).tolist()}', 'array<double>')"
+        points = f"concat(array(min(x), max(x)), percentile_approx(x, {levels}, {_SKETCH_ACCURACY}))"
+        values = data.rows.selectExpr(f"posexplode({INPUTS}) AS (input_no, x)")
         edges = []
-        for column in data.sample_inputs(_ROWS_FOR_BIN_EDGES).T:
-            values, counts = np.unique(column, return_counts=True)
-            ends_bin = np.diff(np.cumsum(counts) * n_bins // len(column), prepend=0)[:-1] > 0
-            midpoints = (values[:-1] + values[1:]) / 2
-            edges.append(midpoints if len(values) <= n_bins else midpoints[ends_bin])
+        for _, quantiles in sorted(values.groupBy("input_no").agg(*sql.named({"points": points})).collect()):
+            distinct, counts = np.unique(quantiles, return_counts=True)
+            midpoints = (distinct[:-1] + distinct[1:]) / 2
+            ends_bin = np.diff(np.cumsum(counts) * (n_bins - 2) // len(quantiles), prepend=0)[:-1] > 0
+            edges.append(midpoints if len(distinct) <= n_bins else np.union1d(midpoints[ends_bin], midpoints[[0, -1]]))
         return cls(edges)
 
+    @cached_property
+    def counts(self) -> np.ndarray:
+        """The number of edges of each input, which is also its highest bin."""
+        return np.array([len(edges) for edges in self.edges])
+
     def encode(self, block: Block) -> Block:
         """The block with its inputs as bin numbers, laid out one row per input."""
         binned = [np.searchsorted(edges, column) for edges, column in zip(self.edges, block.inputs.T)]
@@ -120,40 +164,46 @@ class Bins:
 
     def decode(self, tree: Tree) -> Tree:
         """The same tree with input values instead of bin numbers as thresholds."""
-        threshold = tree.threshold.copy()
-        for feature, edges in enumerate(self.edges):
-            splits = (tree.feature == feature) & np.isfinite(tree.threshold)
-            threshold[splits] = edges[tree.threshold[splits].astype(int)]
+        threshold, splits = tree.threshold.copy(), np.isfinite(tree.threshold)
+        places = (np.cumsum(self.counts) - self.counts)[tree.feature[splits]] + threshold[splits].astype(int)
+        threshold[splits] = np.concatenate(self.edges)[places]
         return replace(tree, threshold=threshold)
 
 
 @dataclass(frozen=True)
 class BestSplits:
-    """For each node the best candidate, with the row count and label sum of its two sides.
+    """For each node the best cut: the place of its input in the histogram, and the last cell on the left.
 
-    ``sides`` has the shape (count or sum, node, left or right). ``gain`` is 0 if no candidate is allowed.
+    ``sides`` has the shape (count or sum, node, left or right). ``gain`` is 0 if no cut is allowed.
     """
 
-    candidate: np.ndarray
+    place: np.ndarray
+    last_left: np.ndarray
     gain: np.ndarray
     sides: np.ndarray
 
     @classmethod
-    def choose(cls, left: np.ndarray, right: np.ndarray, min_split: int, min_leaf: int) -> BestSplits:
-        """``left`` and ``right`` have the shape (count or sum, node, candidate)."""
-        (n_left, sum_left), (n_right, sum_right) = left, right
-        allowed = (np.minimum(n_left, n_right) >= max(min_leaf, 1)) & (n_left + n_right >= min_split)
-        with np.errstate(divide="ignore", invalid="ignore"):
-            difference = sum_left / n_left - sum_right / n_right
-            gains = np.where(allowed, difference**2 * n_left * n_right / (n_left + n_right), 0.0)
-        nodes, best = np.arange(len(gains)), gains.argmax(axis=1)
-        return cls(best, gains[nodes, best], np.stack([left[:, nodes, best], right[:, nodes, best]], axis=-1))
-
-
-def count_and_sum(groups: np.ndarray, values: np.ndarray, n_groups: int) -> np.ndarray:
-    return np.array([np.bincount(groups, minlength=n_groups), np.bincount(groups, values, n_groups)])
-
-
-def training_columns(binned: Block, held_out_fold: int) -> np.ndarray:
-    """The bin numbers of an encoded block without one fold."""
-    return np.ascontiguousarray(binned.inputs[:, binned.training_rows(held_out_fold)])
+    def choose(
+        cls,
+        histograms: np.ndarray,
+        min_split: int | np.ndarray,
+        min_leaf: int | np.ndarray,
+        usable: np.ndarray | None = None,
+    ) -> BestSplits:
+        """``histograms`` has the shape (count or sum, node, input, cell). The limits may differ by node.
+
+        ``usable`` marks the inputs that each node may cut. Of equally good cuts, the first is taken.
+        """
+        left = histograms.cumsum(axis=-1)
+        (n_left, sum_left), (n_rows, total) = left, left[:, :, :1, -1:]
+        n_right = n_rows - n_left
+        allowed = np.minimum(n_left, n_right) >= np.reshape(np.maximum(min_leaf, 1), (-1, 1, 1))
+        if usable is not None:
+            allowed &= usable[:, :, None]
+        excess = sum_left - n_left * (total / np.maximum(n_rows, 1))
+        merits = np.divide(excess * excess, n_left * n_right, out=np.zeros(excess.shape), where=allowed)
+        nodes = np.arange(len(merits))
+        place, last_left = np.divmod(merits.reshape(len(nodes), -1).argmax(axis=1), histograms.shape[-1])
+        gain = np.where(n_rows.ravel() >= min_split, n_rows.ravel() * merits[nodes, place, last_left], 0.0)
+        chosen = left[:, nodes, place, last_left]
+        return cls(place, last_left, gain, np.stack([chosen, left[:, nodes, place, -1] - chosen], axis=-1))

@@ -5,9 +5,9 @@ from __future__ import annotations
 import logging
 import math
 import random
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
-from itertools import batched, product
+from itertools import batched, chain, product
 
 import numpy as np
 
@@ -19,8 +19,26 @@ logger = logging.getLogger(__name__)
 
 DEFAULT_DRAWS = 50
 
-# So many candidates share their passes over the data. It bounds what one pass returns.
-_CANDIDATES_AT_ONCE = 10
+# What a search can minimise, from a fold's score and the variance of that fold's labels.
+SCORERS: dict[str, Callable[[FoldScore, float], float]] = {
+    "mse": lambda score, _: score.test_mse,
+    "rmse": lambda score, _: math.sqrt(score.test_mse),
+    "mae": lambda score, _: score.test_mae,
+    "r2": lambda score, variance: score.test_mse / (variance or 1.0) - 1,
+}
+
+
+@dataclass(frozen=True)
+class Search:
+    """How many candidates to draw where there are more, and by which of ``SCORERS`` to choose among them."""
+
+    n_draws: int = DEFAULT_DRAWS
+    scorer: str = "mse"
+    seed: int = 42
+
+    def __post_init__(self) -> None:
+        if self.scorer not in SCORERS:
+            raise ValueError(f"Unknown scorer {self.scorer!r}; choose from {', '.join(SCORERS)}")
 
 
 @dataclass(frozen=True)
@@ -52,6 +70,10 @@ class CrossValidation:
     def std_mse(self) -> float:
         return float(np.std([fold.test_mse for fold in self.folds]))
 
+    @property
+    def mean_train_mse(self) -> float:
+        return float(np.mean([fold.train_mse for fold in self.folds]))
+
     def report(self) -> dict:
         return {**asdict(self), "cv_mean": self.mean_mse, "cv_std": self.std_mse}
 
@@ -69,45 +91,42 @@ class Tuning:
         return {"best_settings": asdict(self.model.settings), "candidates": candidates, "error": self.error}
 
 
-def cross_validate(data: TrainingSet, candidates: Sequence[Regressor]) -> list[CrossValidation]:
+def cross_validate(data: TrainingSet, candidates: Sequence[Regressor], with_mae: bool = False) -> list[CrossValidation]:
     """Score candidates of one family on each of the training set's folds, fitted on the other folds."""
-    groups = batched(candidates, _CANDIDATES_AT_ONCE)
-    validated = cluster.map_together(data.spark, lambda group: _validate(data, group, also_fit=()), groups)
-    return [result for results, _ in validated for result in results]
+    family = type(candidates[0])
+    groups = [_trials(data, group) for group in batched(candidates, family.candidates_at_once)]
+    scores = cluster.map_together(data.spark, lambda trials: family.score_trials(data, trials, with_mae), groups)
+    by_candidate = batched(chain.from_iterable(scores), len(data.folds))
+    return [CrossValidation(settings, list(own)) for settings, own in zip(candidates, by_candidate)]
 
 
 def fit_and_validate(data: TrainingSet, settings: Regressor) -> tuple[Model, CrossValidation]:
     """Cross-validate one candidate, and fit it to all rows in the same passes."""
-    (validation,), (model,) = _validate(data, [settings], [settings])
-    return model, validation
+    *by_fold, on_all_rows = settings.fit_trials(data, [*_trials(data, [settings]), Trial(settings)])
+    scores = settings.predictor_type.score_folds(data, by_fold, data.folds)
+    return Model(settings, data.scaler, on_all_rows), CrossValidation(settings, scores)
 
 
-def _validate(
-    data: TrainingSet, candidates: Sequence[Regressor], also_fit: Sequence[Regressor]
-) -> tuple[list[CrossValidation], list[Model]]:
+def _trials(data: TrainingSet, candidates: Sequence[Regressor]) -> list[Trial]:
     if len(data.folds) < 2:
         raise ValueError("Cross-validation needs a training set with at least two folds")
-    family = type(candidates[0])
-    trials = [Trial(settings, fold) for settings in candidates for fold in data.folds]
-    predictors = family.fit_trials(data, [*trials, *map(Trial, also_fit)])
-    folds = [trial.held_out_fold for trial in trials]
-    scores = batched(family.predictor_type.score_folds(data, predictors[: len(trials)], folds), len(data.folds))
-    return (
-        [CrossValidation(settings, list(own_scores)) for settings, own_scores in zip(candidates, scores)],
-        [Model(settings, data.scaler, fitted) for settings, fitted in zip(also_fit, predictors[len(trials) :])],
-    )
-
-
-def tune(
-    data: TrainingSet, default: Regressor, space: SearchSpace, n_draws: int = DEFAULT_DRAWS, seed: int = 42
-) -> Tuning:
+    return [Trial(settings, fold) for settings in candidates for fold in data.folds]
+
+
+def tune(data: TrainingSet, default: Regressor, space: SearchSpace, search: Search = Search()) -> Tuning:
     """Search a space and refit the best candidate, the earliest among equals.
 
     If the search fails, the default settings are fitted instead and the error is kept.
     """
+
+    def badness(result: CrossValidation) -> tuple[bool, float]:
+        variances = [data.fold_summary(fold).std ** 2 for fold in data.folds]
+        mean = np.mean(list(map(SCORERS[search.scorer], result.folds, variances)))
+        return math.isnan(mean), mean
+
     try:
-        results = cross_validate(data, space.candidates(default, n_draws, seed))
-        ranked = sorted(results, key=lambda result: (math.isnan(result.mean_mse), result.mean_mse))
+        candidates = space.candidates(default, search.n_draws, search.seed)
+        ranked = sorted(cross_validate(data, candidates, with_mae=search.scorer == "mae"), key=badness)
         return Tuning(ranked[0].settings.fit(data), ranked)
     except Exception as error:
         logger.exception("Tuning %s failed; fitting its default settings", type(default).__name__)

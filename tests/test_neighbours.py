@@ -69,9 +69,20 @@ def test_fewer_than_five_training_readings(spark, tmp_path, labels, expected):
     assert training.knn_predict(spark, data_dir).collect() == [(9, 2, *expected)]
 
 
-def test_grid_search_ranks_every_candidate(spark, odd_dir, tmp_path):
+def test_grid_search_equals_a_brute_force_cross_validation(spark, odd_dir, tmp_path):
     grid = training.grid_search_knn(spark, odd_dir, tmp_path).toPandas().sort_values("rank_no")
     assert len(grid[["k", "weighting"]].drop_duplicates()) == grid.cv_mse.nunique() == 10
     assert grid.cv_mse.is_monotonic_increasing
-    assert grid.cv_mse.max() < pandas_readings(odd_dir).rul.var()
+    readings = pandas_readings(odd_dir).dropna(subset="rul")
+    points, labels = standardise(readings, readings), readings.rul.to_numpy()
+    errors = {(row.k, row.weighting): [] for row in grid.itertuples()}
+    for tested in np.array_split(np.arange(len(points)), 5):
+        distances = np.linalg.norm(points[tested, None] - points, axis=2)
+        distances[:, tested] = np.inf
+        for (k, weighting), own in errors.items():
+            nearest = np.argsort(distances, axis=1, kind="stable")[:, :k]
+            gaps = np.take_along_axis(distances, nearest, 1)
+            weights = np.ones_like(gaps) if weighting == "uniform" else 1 / np.maximum(gaps, 1e-100)
+            own.append(np.mean((np.average(labels[nearest], 1, weights) - labels[tested]) ** 2))
+    np.testing.assert_allclose(grid.cv_mse, np.mean(list(errors.values()), axis=1))
     assert read_json(tmp_path / "model/model.json")["settings"]["k"] == grid.k.iloc[0]

@@ -6,14 +6,14 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from onwing import cluster
 from onwing.functions import sql
-from onwing.models import boosting, tuning
+from onwing.models import boosting, forest
 from onwing.models.base import Trial
 from onwing.models.boosting import GradientBoosting
 from onwing.models.catalog import load_model
 from onwing.models.data import TrainingSet, sum_over
-from onwing.models.extra_trees import ExtraTrees
-from onwing.models.forest import RandomForest
+from onwing.models.forest import ExtraTrees, RandomForest
 from onwing.models.kernel import SupportVectorRegression
 from onwing.models.neighbours import NearestNeighbours
 from onwing.models.network import Network, Perceptron
@@ -47,6 +47,10 @@ def predictions(model, rows):
     return np.array(column(model.transform(rows), "predicted_rul"))
 
 
+def scaled_inputs(data):
+    return (X - data.scaler.means) / data.scaler.deviations
+
+
 def best_split(depth, members, residuals, settings):
     best_gain, best_sides = 0.0, None
     for x in X[members].T if len(members) >= settings.min_split and depth < settings.max_depth else ():
@@ -80,14 +84,14 @@ def textbook_boosting(settings):
     [{"max_depth": 3, "min_split": 200, "min_leaf": 60}, {"max_depth": 5, "max_leaves": 9}],
     ids=["size limits", "best leaf first"],
 )
-def test_boosting_without_overlap_is_the_textbook_algorithm(data, rows, shape):
-    settings = GradientBoosting(n_trees=5, learning_rate=0.5, overlap=False, **shape)
+def test_boosting_is_the_textbook_algorithm(data, rows, shape):
+    settings = GradientBoosting(n_trees=5, learning_rate=0.5, **shape)
     np.testing.assert_allclose(predictions(settings.fit(data), rows), textbook_boosting(settings), atol=1e-8)
 
 
-def test_overlapping_trees_get_their_leaf_values_from_final_residuals(data):
+def test_leaf_limited_trees_get_their_leaf_values_from_the_residuals(data):
     ensemble = GradientBoosting(n_trees=25, max_depth=6, max_leaves=12).fit(data).predictor
-    columns = np.ascontiguousarray(((X - data.scaler.means) / data.scaler.deviations).T)
+    columns = np.ascontiguousarray(scaled_inputs(data).T)
     residuals = Y - ensemble.base
     assert len(ensemble.trees) == 25
     for tree in ensemble.trees:
@@ -98,10 +102,22 @@ def test_overlapping_trees_get_their_leaf_values_from_final_residuals(data):
         residuals = residuals - tree.value[leaves]
 
 
-def test_overlap_costs_little_accuracy(data):
-    candidates = [GradientBoosting(n_trees=20, overlap=overlap) for overlap in (True, False)]
-    overlapping, in_turn = tuning.cross_validate(data, candidates)
-    assert overlapping.mean_mse < 1.1 * in_turn.mean_mse
+@pytest.mark.parametrize(
+    "candidates",
+    [
+        [GradientBoosting(2), GradientBoosting(4), GradientBoosting(3, min_leaf=90), GradientBoosting(3, max_depth=2)],
+        [RandomForest(3, None, 9), RandomForest(2, 4), RandomForest(2, 30, 40)],
+        [ExtraTrees(2, None, 2, 3), ExtraTrees(3, 5, 100, 3)],
+    ],
+    ids=["boosting", "forest", "extra trees"],
+)
+def test_candidates_that_share_their_trees_score_as_if_fitted_alone(data, candidates):
+    together = candidates[0].score_trials(data, [Trial(settings, 1) for settings in candidates])
+    for settings, score in zip(candidates, together):
+        (alone,) = settings.fit_trials(data, [Trial(settings, 1)])
+        squares = (alone.predict_array(scaled_inputs(data)) - Y) ** 2
+        expected = squares[FOLDS == 1].mean(), squares[FOLDS != 1].mean()
+        assert (score.test_mse, score.train_mse) == pytest.approx(expected)
 
 
 def test_each_subsampled_tree_has_its_own_inputs_and_rows(data):
@@ -114,17 +130,60 @@ def test_each_subsampled_tree_has_its_own_inputs_and_rows(data):
 
 
 def test_extra_trees_differ_and_each_predicts_the_mean_of_its_leaves(data):
-    forest = ExtraTrees(n_trees=6, max_depth=7, max_leaves=40, min_leaf=5).fit(data).predictor
-    columns = np.ascontiguousarray(((X - data.scaler.means) / data.scaler.deviations).T)
-    assert len({tuple(tree.threshold[:7]) for tree in forest.trees}) == 6
-    for tree in forest.trees:
+    trees = ExtraTrees(n_trees=6, max_depth=7, min_leaf=5).fit(data).predictor.trees
+    columns = np.ascontiguousarray(scaled_inputs(data).T)
+    assert len({tuple(tree.threshold[:7]) for tree in trees}) == 6
+    for tree in trees:
         leaves = tree.route(columns)
-        assert 20 < len(set(leaves)) <= 40
+        assert 20 < len(set(leaves)) <= 2**7
         for leaf in set(leaves):
             assert (leaves == leaf).sum() >= 5
             assert 6 * tree.value[leaf] == pytest.approx(Y[leaves == leaf].mean())
 
 
+def test_a_forest_tree_without_resampling_is_the_textbook_tree(data, rows):
+    class WithAllRows(RandomForest):
+        bootstrap = False
+
+    limits = {"max_depth": 6, "min_split": 90, "min_leaf": 20}
+    grown = WithAllRows(n_trees=1, split_inputs="all", **limits).fit(data)
+    np.testing.assert_allclose(predictions(grown, rows), textbook_boosting(GradientBoosting(1, 1.0, **limits)))
+
+
+@pytest.mark.parametrize("settings", [RandomForest(3, 7, min_leaf=8), ExtraTrees(3, 7, min_leaf=8)], ids=repr)
+def test_branches_finished_in_tasks_equal_those_grown_by_passes(data, monkeypatch, settings):
+    in_tasks = settings.fit(data).predictor
+    monkeypatch.setattr(forest, "_ROWS_PER_BRANCH_TASK", 0)
+    by_passes = settings.fit(data).predictor
+    np.testing.assert_allclose(*[grown.predict_array(scaled_inputs(data)) for grown in (in_tasks, by_passes)])
+
+
+def test_deep_trees_have_no_hidden_limit_and_rare_values_are_split_on(spark):
+    rare = {f"rare_{number}": f"double(id % 10000 = {number})" for number in range(4)}
+    smooth = {f"smooth_{number}": f"xxhash64(id, {number}) / 1e19" for number in range(3)}
+    label = f"smooth_0 + smooth_1 * smooth_2 + 1000 * ({' + '.join(rare)})"
+    many = sql.assign(sql.assign(spark.range(30_000), rare | smooth), {"reading_id": "id", "rul": label})
+    with TrainingSet(many, [*rare, *smooth]) as large:
+        (deep,) = ExtraTrees(n_trees=1, max_depth=20).fit(large).predictor.trees
+        (boosted,) = GradientBoosting(n_trees=1, max_depth=4).fit(large).predictor.trees
+    assert np.isinf(deep.threshold).sum() > 4096
+    assert set(boosted.feature[boosted.gain > 1000]) == {0, 1, 2, 3}
+
+
+def test_the_network_does_not_depend_on_the_number_of_task_slots(spark, monkeypatch):
+    many, fitted = spark.range(12_000).selectExpr("id AS reading_id", "sin(id) AS x", "10 * abs(sin(id)) AS rul"), []
+    for slots in (1, 4):
+        monkeypatch.setattr(cluster, "task_slots", lambda _, slots=slots: slots)
+        with TrainingSet(many.repartition(slots), ["x"]) as large:
+            fitted.append(Perceptron((8,), max_epochs=20).fit(large).predictor.parameters)
+    np.testing.assert_allclose(*fitted, atol=1e-5)
+
+
+def test_support_vector_regression_warns_when_it_stops_early(data, caplog):
+    SupportVectorRegression(n_landmarks=20, max_passes=2).fit(data)
+    assert "Stopped before converging" in caplog.text
+
+
 def test_support_vector_regression_meets_the_conditions_of_the_exact_problem(rows):
     """With every row a landmark, a row's weight is c outside the tube, 0 inside it, and the weights sum to 0."""
     few = rows.where("reading_id < 60")
@@ -148,12 +207,13 @@ def test_the_network_gradient_matches_finite_differences(activation):
 
     def objective(flat):
         network = Network(np.array([5, 4, 3, 1]), activation, flat, 20.0, 30.0)
-        errors = (network.predict_array(inputs) - labels) / 30
-        return (errors @ errors + 0.7 * sum((weights**2).sum() for weights, _ in network.layers(flat))) / 60
+        errors = network.predict_array(inputs) - labels
+        *hidden, output = [(weights**2).sum() for weights, _ in network.layers(flat)]
+        return (errors @ errors + 70 * (sum(hidden) + 30**2 * output)) / 60
 
-    gradient, _ = Network(np.array([5, 4, 3, 1]), activation, parameters, 20.0, 30.0).gradient(inputs, labels, 0.7)
+    gradient, _ = Network(np.array([5, 4, 3, 1]), activation, parameters, 20.0, 30.0).gradient(inputs, labels, 70)
     steps = 1e-6 * np.eye(len(parameters))
-    differences = [(objective(parameters + step) - objective(parameters - step)) / 2e-6 for step in steps]
+    differences = [(objective(parameters + step) - objective(parameters - step)) / 2e-6 / 30**2 for step in steps]
     np.testing.assert_allclose(gradient, differences, atol=1e-6)
 
 
@@ -194,18 +254,18 @@ def test_labels_of_the_held_out_fold_have_no_influence(data, rows, settings):
 
 
 def test_losing_every_cached_block_again_and_again_does_not_change_the_model(spark, data, monkeypatch):
-    settings = GradientBoosting(n_trees=33, row_fraction=0.7)
+    settings = GradientBoosting(n_trees=12, row_fraction=0.7)
     undisturbed = settings.fit(data).predictor
     passes = itertools.count(1)
 
-    def sum_after_losses(items, measure):
+    def sum_after_losses(*arguments):
         if next(passes) % 8 == 0:
             for rdd_id in spark._jsc.getPersistentRDDs():
                 spark._jsc.env().blockManager().master().removeRdd(rdd_id, True)
-        return sum_over(items, measure)
+        return sum_over(*arguments)
 
     monkeypatch.setattr(boosting, "sum_over", sum_after_losses)
-    monkeypatch.setattr(boosting, "_PASSES_PER_CHECKPOINT", 20)
+    monkeypatch.setattr(boosting, "_TREES_PER_CHECKPOINT", 5)
     np.testing.assert_array_equal(settings.fit(data).predictor.predict_array(X / 9), undisturbed.predict_array(X / 9))
 
 
@@ -215,6 +275,14 @@ def test_sums_over_many_partitions_are_added_in_a_tree(spark, data):
     assert sum_over(numbers, lambda number: [np.array([1, number])])[0].tolist() == [100, 4950]
 
 
+def test_large_sums_are_added_on_the_executors_even_from_few_partitions(spark, monkeypatch):
+    numbers, depths = spark.sparkContext.parallelize(range(8), 8), []
+    monkeypatch.setattr("pyspark.RDD.treeReduce", lambda *_, depth: depths.append(depth))
+    for n_bytes in (1 << 20, 100 << 20):
+        sum_over(numbers, lambda number: [np.array(number)], n_bytes)
+    assert depths == [3]
+
+
 def test_loading_a_missing_model_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         load_model(spark, tmp_path / "absent")
