@@ -44,6 +44,25 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def holds_csv(spark: SparkSession, path: str) -> bool:
+    """Whether the data at ``path`` is CSV rather than Parquet. The listing stops at the first file of either kind."""
+
+    def first_kind(location: Any) -> str | None:
+        entries = file_system.listStatusIterator(location)
+        while entries.hasNext():
+            entry = entries.next()
+            name = entry.getPath().getName().lower()
+            if name.startswith(("_", ".")):
+                continue
+            own = (kind for kind in (".parquet", ".csv") if kind in name)
+            if kind := first_kind(entry.getPath()) if entry.isDirectory() else next(own, None):
+                return kind
+        return None
+
+    file_system, top = locate(spark, require(spark, path))
+    return first_kind(top) == ".csv"
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     file_system, location = locate(spark, path)
     stream = file_system.create(location, True)

@@ -13,9 +13,6 @@ from onwing.functions import sql
 from onwing.functions.text import UNKNOWN
 from onwing.schema import MODEL
 
-TRAINING_SCHEMA = "struct<results: map<string, variant>>"
-EVALUATION_SCHEMA = "map<string, variant>"
-
 # The columns taken from a training entry, each with its path in the entry and its type.
 TRAINING_FIELDS = {
     **{
@@ -31,15 +28,42 @@ EVALUATION_MEASURES = ("rmse", "mae", "r2")
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# All that is ever read from an entry, as a schema. Reading by it keeps one value of each repeated key.
+_SCORES = "rmse variant, mae variant, r2 variant, mape variant"
+_KNOWN_FIELDS = (
+    f"struct<error variant, training_time_seconds variant, {_SCORES}, val_results struct<{_SCORES}>, "
+    f"train_results struct<{_SCORES}, early_predictions variant, late_predictions variant, cv_scores variant>>"
+)
+
 
-def _whole_document(schema: str) -> Column:
-    """The parsed ``body``, or null unless all of it is one valid JSON value.
+def _whole_document(inside: str | None, value_type: str) -> Column:
+    """The object that is ``body``, or its member ``inside``, as a map; null unless all of ``body`` is valid JSON.
 
-    ``from_json`` ignores whatever follows the first value, and may return part of a cut-off one. Parsing
-    the body as the first of two array elements proves that the parser got cleanly to its end.
+    ``from_json`` ignores whatever follows the first value, and may return part of a cut-off one. So the body is
+    parsed as the first of two array elements. The second holds the body's own hash, which the body cannot contain,
+    and finding it proves that the parser got cleanly to the body's end.
     """
-    both = F.from_json(F.concat(F.lit("["), "body", F.lit(",null]")), f"array<{schema}>", _STRICT_JSON)
-    return F.when(F.size(both) == 2, both[0])
+    seal, schema = F.sha2("body", 256), f"map<string, {value_type}>"
+    marker = F.concat(F.lit('{"'), seal, F.lit('": 0}'))
+    if inside:
+        marker, schema = F.concat(F.lit(f'{{"{inside}": '), marker, F.lit("}")), f"struct<{inside}: {schema}>"
+    both = F.from_json(F.concat(F.lit("["), "body", F.lit(","), marker, F.lit("]")), f"array<{schema}>", _STRICT_JSON)
+
+    def sealed(maps: Column) -> Column:
+        return F.when((F.size(maps) == 2) & F.array_contains(F.map_keys(F.get(maps, 1)), seal), F.get(maps, 0))
+
+    return F.transform(F.array(both[inside] if inside else both), sealed)[0]
+
+
+def _entries(inside: str | None = None) -> Column:
+    """The entries of a document by model. A variant cannot hold a repeated key, so then they are read one by one."""
+
+    def on_its_own(_: Column, entry: Column) -> Column:
+        without_repeats = F.to_json(F.from_json(entry, _KNOWN_FIELDS, _STRICT_JSON))
+        return F.coalesce(F.try_parse_json(entry), F.try_parse_json(without_repeats))
+
+    one_by_one = F.transform_values(_whole_document(inside, "string"), on_its_own)
+    return F.coalesce(_whole_document(inside, "variant"), one_by_one)
 
 
 def _number(variant: str, path: str, data_type: str = "double") -> str:
@@ -53,7 +77,7 @@ def training_results(archive: DataFrame) -> DataFrame:
     A run is ranked by validation error if it has any, else by cross-validation error.
     """
     entries = archive.where("run_kind = 'training'").select(
-        "run_id", F.explode_outer(_whole_document(TRAINING_SCHEMA)["results"]).alias(MODEL, "entry")
+        "run_id", F.explode_outer(_entries("results")).alias(MODEL, "entry")
     )
     fold_scores = "try_variant_get(entry, '$.train_results.cv_scores', 'array<variant>')"
     fields = {name: _number("entry", *place) for name, place in TRAINING_FIELDS.items()}
@@ -83,7 +107,7 @@ def evaluation_results(archive: DataFrame) -> DataFrame:
     entries = archive.where("run_kind = 'evaluation'").select(
         "run_id",
         "written_at",
-        F.posexplode_outer(_whole_document(EVALUATION_SCHEMA)).alias("entry_no", MODEL, "entry"),
+        F.posexplode_outer(_entries()).alias("entry_no", MODEL, "entry"),
     )
     scores = {name: _number("entry", f"$.{name}") for name in EVALUATION_MEASURES}
     return sql.assign(entries, scores).drop("entry").where("rmse IS NOT NULL")

@@ -1,7 +1,7 @@
 """Training files: each split's full rows, features and labels as headed CSV.
 
-Files lie in ``full``, ``features`` and ``labels`` folders, each with one ``split_name=...`` folder per
-split. Distributed files have no shared row order, so features and labels both carry ``reading_id``.
+Files lie in ``full``, ``features``, ``labels`` and ``metadata`` folders, each with one ``split_name=...`` folder
+per split. Distributed files have no shared row order, so they all carry ``reading_id``.
 """
 
 from __future__ import annotations
@@ -16,12 +16,15 @@ from onwing import cluster
 from onwing.functions import sql
 from onwing.schema import CYCLE, ENGINE, LABEL, ROW_ID, SPLIT, SUBSET
 from onwing.sources import files, tables
+from onwing.sources.scratch import materialize
 
 # Keys, the label and the time axis; then names that mark an identifier or a time, in any case.
 NOT_FEATURES = (ROW_ID, ENGINE, SUBSET, CYCLE, LABEL)
 IDENTIFIER_NAMES = ("index", "id", "timestamp", "date", "time")
 
 _SCHEMAS_FILE = "schemas.json"
+_METADATA = (ENGINE, CYCLE)
+_LINE = "_line"
 
 
 def feature_columns(df: DataFrame, exclude: Sequence[str] = NOT_FEATURES) -> list[str]:
@@ -40,12 +43,44 @@ def save_splits(rows: DataFrame, folder: str) -> None:
         "full": rows,
         "features": rows.select(SPLIT, ROW_ID, *map(sql.quote, feature_columns(rows))),
         "labels": rows.select(SPLIT, ROW_ID, LABEL),
+        "metadata": rows.select(SPLIT, ROW_ID, *[name for name in _METADATA if name in rows.columns]),
     }
     cluster.map_together(spark, lambda name: tables.write_csv(parts[name], folder, name, [SPLIT]), parts)
     schemas = {name: part.schema.jsonValue() for name, part in parts.items()}
     files.write_json(spark, files.join(folder, _SCHEMAS_FILE), schemas)
 
 
+def paths_of(folder: str, split: str) -> list[str]:
+    """Where :func:`save_splits` put one split's features, labels and metadata."""
+    return [files.join(folder, part, f"{SPLIT}={split}") for part in ("features", "labels", "metadata")]
+
+
+def read_paired(
+    spark: SparkSession, features_path: str, labels_path: str, metadata_path: str | None = None
+) -> DataFrame:
+    """Join any headed CSV features with their labels, and with the engine and cycle from the metadata, if any.
+
+    Rows pair by ``reading_id`` if all files have one, and else by line order. A missing file is an error, and so
+    are unequal row counts and rows that do not pair one to one. An engine or cycle that no file gives is null.
+    """
+    paths = [files.require(spark, path) for path in (features_path, labels_path, metadata_path) if path is not None]
+    have_ids = [ROW_ID in map(str.lower, spark.read.csv(path, header=True).columns) for path in paths]
+    key = ROW_ID if all(have_ids) else _LINE
+    parts = cluster.map_together(spark, lambda path: tables.read_telemetry(spark, path, (), number_as=key), paths)
+    tables.require_columns(parts[1], [LABEL])
+
+    paired = parts[0].drop(LABEL)
+    for part in parts[1:]:
+        new = [name for name in (ROW_ID, LABEL, *_METADATA) if name in part.columns and name not in paired.columns]
+        paired = paired.join(part.select(key, *new), key)
+    absent = {ROW_ID: _LINE, **dict.fromkeys(_METADATA, "bigint(NULL)")}
+    paired = materialize(sql.assign(paired, {n: value for n, value in absent.items() if n not in paired.columns}))
+    *sizes, n_paired = cluster.map_together(spark, lambda rows: rows.count(), [*parts, paired])
+    if set(sizes) != {n_paired}:
+        raise ValueError(f"The files do not pair up: {dict(zip(paths, sizes))} rows give {n_paired} pairs")
+    return paired.drop(_LINE)
+
+
 def load_part(spark: SparkSession, folder: str, part: str, split: str | None = None) -> DataFrame:
     """Read the ``full``, ``features`` or ``labels`` files of one split or of all."""
     schema = StructType.fromJson(files.read_json(spark, files.join(folder, _SCHEMAS_FILE))[part])

@@ -5,13 +5,13 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StructType
+from pyspark.sql.types import NumericType, StringType, StructType
 
 from onwing.functions import sql
-from onwing.schema import HEALTH_CODE, REQUIRED_COLUMNS, ROW_ID, TABLE_SCHEMAS, TELEMETRY_TYPES
-from onwing.sources import files
+from onwing.schema import ENGINE, HEALTH_CODE, REQUIRED_COLUMNS, ROW_ID, TABLE_SCHEMAS, TELEMETRY_TYPES
+from onwing.sources import csv_files, files
 from onwing.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
@@ -46,34 +46,68 @@ def read_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return null_non_finite(read_table(spark, data_dir, "readings"))
 
 
-def read_telemetry(spark: SparkSession, path: str, required: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
+def read_telemetry(
+    spark: SparkSession, path: str, required: Sequence[str] = REQUIRED_COLUMNS, number_as: str = ROW_ID
+) -> DataFrame:
     """Read telemetry with any set of sensors from Parquet or headed CSV, a file or a folder.
 
-    Column names are lower-cased, sensors become doubles with non-finite values made null, and rows
-    without a ``reading_id`` are numbered in file order. A missing path or required column is an error.
+    Column names are lower-cased, and CSV files are matched by them. Rows without a column ``number_as`` are
+    numbered in file order. A text column is a sensor if at least half of its values are numbers. Sensors become
+    doubles, with unreadable and non-finite values made null. Labels and cycles are integers unless some have a
+    fraction. A missing path or required column is an error, and so is an id that is not an integer.
     """
-    path = files.require(spark, path)
-    if any(".csv" in name.lower() for name in files.list_names(spark, path)):
-        raw = spark.read.csv(path, header=True, inferSchema=True, escape='"', nanValue="nan")
+    if files.holds_csv(spark, path):
+        telemetry = csv_files.read_cells(spark, str(path), number_as)
     else:
-        raw = spark.read.parquet(path)
-    telemetry = raw.toDF(*[name.lower() for name in raw.columns])
+        raw = spark.read.parquet(str(path))
+        telemetry = raw.toDF(*[name.lower() for name in raw.columns])
     require_columns(telemetry, required)
-    telemetry = null_non_finite(_with_standard_types(telemetry))
-    if ROW_ID in telemetry.columns:
+    telemetry = null_non_finite(_with_standard_types(telemetry, number_as))
+    if number_as in telemetry.columns:
         return telemetry
-    return materialize(telemetry.select(F.monotonically_increasing_id().alias(ROW_ID), "*"))
+    return materialize(telemetry.select(F.monotonically_increasing_id().alias(number_as), "*"))
+
+
+def _with_standard_types(telemetry: DataFrame, row_number: str) -> DataFrame:
+    """Convert the columns that lack their standard type, after one pass that finds out what they hold."""
+    declared = {**TELEMETRY_TYPES, ROW_ID: "bigint", row_number: "bigint", HEALTH_CODE: "int"}
+    wanted = {
+        field.name: declared.get(field.name, "double")
+        for field in telemetry.schema
+        if field.name in declared or isinstance(field.dataType, (NumericType, StringType))
+    }
+    wanted = {name: kind for name, kind in wanted.items() if kind != dict(telemetry.dtypes)[name]}
+    casts = {name: f"string({sql.quote(name)})" for name, kind in wanted.items() if kind == "string"}
+    for name, found in _survey(telemetry, [name for name in wanted if name not in casts]).items():
+        if name in (ENGINE, ROW_ID) and found.n_integers < found.n_rows:
+            raise ValueError(f"{found.n_rows - found.n_integers} rows have no integer as {name}")
+        is_text = name not in declared and 2 * found.n_numbers < max(found.n_values, 1)
+        if found.n_numbers < found.n_values and (found.n_numbers or not is_text):
+            outcome = "so it is left as text" if is_text else "which become null"
+            logger.warning("%s has %d unreadable values, %s", name, found.n_values - found.n_numbers, outcome)
+        if not is_text:
+            whole = wanted[name] != "double" and found.n_integers == found.n_finite
+            casts[name] = f"CAST({_as_integer(name)} AS {wanted[name]})" if whole else _as_double(name)
+    return sql.assign(telemetry, casts)
 
 
-def _with_standard_types(telemetry: DataFrame) -> DataFrame:
-    declared = {**TELEMETRY_TYPES, ROW_ID: "bigint", HEALTH_CODE: "int"}
-    casts = {}
-    for field in telemetry.schema:
-        found = field.dataType.simpleString()
-        wanted = declared.get(field.name, "double" if isinstance(field.dataType, NumericType) else found)
-        if wanted != found:
-            casts[field.name] = f"try_cast({sql.quote(field.name)} AS {wanted})"
-    return sql.assign(telemetry, casts)
+def _as_double(column: str) -> str:
+    return f"try_cast({sql.quote(column)} AS double)"
+
+
+def _as_integer(column: str) -> str:
+    """The value as a bigint, exactly, or null if it has a fraction. ``212.0`` has none."""
+    value, number = sql.quote(column), _as_double(column)
+    return f"IF({number} % 1 = 0, coalesce(try_cast({value} AS bigint), try_cast({number} AS bigint)), NULL)"
+
+
+def _survey(df: DataFrame, columns: Sequence[str]) -> dict[str, Row]:
+    counts = {
+        name: f"struct(count(*) n_rows, count({sql.quote(name)}) n_values, count({_as_double(name)}) n_numbers, "
+        f"count({sql.finite(_as_double(name))}) n_finite, count({_as_integer(name)}) n_integers)"
+        for name in columns
+    }
+    return df.agg(*sql.named(counts)).first().asDict() if columns else {}
 
 
 def double_columns(df: DataFrame) -> list[str]:
