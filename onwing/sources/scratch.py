@@ -8,6 +8,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,8 @@ from onwing.sources import files
 
 logger = logging.getLogger(__name__)
 
+_short_lived: ContextVar[list | None] = ContextVar("short_lived_checkpoints", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may leave it unset."""
@@ -69,6 +72,21 @@ def cut_lineage(spark: SparkSession, cached_rdd: RDD) -> None:
 def _remove_at_exit(spark: SparkSession, own_checkpoint: str) -> None:
     file_system, location = files.locate(spark, own_checkpoint)
     file_system.deleteOnExit(location)
+    if (made := _short_lived.get()) is not None:
+        made.append((file_system, location))
+
+
+@contextmanager
+def short_lived_checkpoints() -> Iterator[None]:
+    """Remove the checkpoints that this thread makes inside the block as soon as it ends."""
+    token = _short_lived.set(made := [])
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for file_system, location in made:
+            file_system.cancelDeleteOnExit(location)
+            file_system.delete(location, True)
 
 
 @contextmanager

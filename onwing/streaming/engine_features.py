@@ -1,9 +1,11 @@
 """Each engine's current features, kept up to date as readings arrive in any order.
 
-Counts, totals and peaks do not depend on order and are simply added to. The other features need the
-engine's *tail*: its readings from one smoothing horizon before the oldest of the sensors' last values. A
-late reading can land anywhere in it, and while a sensor is out the tail keeps growing. So tails are kept
-in a table, which any number of tasks can share, instead of in per-key streaming state.
+Counts, totals and peaks do not depend on order and are simply added to. The other features need the engine's
+*tail*: the readings within one smoothing horizon before its last reading, and before each sensor's last value.
+That is a bounded number of rows however long a sensor is out, and it is stored with the engine's features.
+
+Every reading is also appended once to a history. That is read only for an engine in which a late reading becomes
+a sensor's last value, at a place where the tail has a gap.
 """
 
 from __future__ import annotations
@@ -17,57 +19,72 @@ from onwing.operators.features import SMOOTHING, engine_history, smoothing_horiz
 from onwing.operators.skew import Lookup
 from onwing.schema import CYCLE, ENGINE, KEY_SENSORS, ROW_ID
 from onwing.sources import files, tables
-from onwing.sources.scratch import cached, output_folder
-from onwing.streaming.runtime import StreamSettings, read_stream, run_stream
-from onwing.streaming.upserts import BATCH, UpsertTable, read_batches, write_batch
+from onwing.sources.scratch import materialize, output_folder
+from onwing.streaming.runtime import StreamSettings, own_session, read_stream, run_batches
+from onwing.streaming.upserts import UpsertTable, read_batches, write_batch
 
 WINDOW = 10
 
+_REACH = max(WINDOW, smoothing_horizon())
+_ENDS = ("last_place", *(f"{sensor}_place" for sensor in KEY_SENSORS))
+# ``follows_gap`` marks a reading whose predecessor was left out of the tail.
+_TAIL_FIELDS = {CYCLE: "bigint", ROW_ID: "bigint", **dict.fromkeys(KEY_SENSORS, "double"), "follows_gap": "boolean"}
+_TAIL = f"array<struct<{', '.join(f'{name} {kind}' for name, kind in _TAIL_FIELDS.items())}>>"
 _SUFFIXES = (f"rolling_mean_{WINDOW}", f"rolling_std_{WINDOW}", "trend_1st", "ema", "total", "peak")
 _FEATURES = ", ".join(f"{sensor}_{suffix} double" for sensor in KEY_SENSORS for suffix in _SUFFIXES)
-_STORED_SCHEMA = f"{ENGINE} bigint, n_readings bigint, last_reading_id bigint, {_FEATURES}, tail_batch bigint"
+_STORED_SCHEMA = f"{ENGINE} bigint, n_readings bigint, last_reading_id bigint, {_FEATURES}, tail {_TAIL}"
 
 
 def run_engine_features(
     spark: SparkSession, readings_path: str, output_dir: str, settings: StreamSettings = StreamSettings()
 ) -> DataFrame:
     """Keep the table ``engine_features``. A batch reads and rewrites only the engines that it touches."""
+    spark = own_session(spark)
     stream = read_stream(spark, readings_path, "readings", settings)
     readings = tables.null_non_finite(stream.select(ENGINE, CYCLE, ROW_ID, *KEY_SENSORS))
     table = UpsertTable(spark, files.join(output_dir, "engine_features"), StructType.fromDDL(_STORED_SCHEMA), [ENGINE])
-    tails_path = files.join(output_dir, "tails")
+    history_path = files.join(output_dir, "history")
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        arrived = write_batch(batch, history_path, batch_id)
+        stored = materialize(table.read(before=batch_id, only=arrived.select(ENGINE)))
+        placed = _in_order(stored.select(ENGINE, F.inline("tail")).unionByName(arrived, allowMissingColumns=True))
+        if batch_id and not (unsure := _short_of_history(placed)).isEmpty():
+            engines = Lookup.of(unsure)
+            history = read_batches(spark, history_path, readings.schema, range(batch_id + 1))
+            whole = engines.attach_to(history, [ENGINE], "left_semi").selectExpr(*readings.columns, "false follows_gap")
+            placed = engines.attach_to(placed, [ENGINE], "left_anti").unionByName(_in_order(whole))
+        table.upsert(_recent_features(placed).join(_lifetime_features(stored, arrived), ENGINE), batch_id)
+
+    run_batches(readings, store, output_dir, settings)
+    return table.read().drop("tail")
 
-    def store(arrived: DataFrame, batch_id: int) -> None:
-        with cached(table.read(before=batch_id, only=arrived.select(ENGINE))) as stored:
-            known = _stored_tails(stored, read_batches(spark, tails_path, readings.schema)).unionByName(arrived)
-            with cached(engine_history(known).numbered("place").result()) as numbered:
-                tail = _tail(numbered)
-                write_batch(tail.select(*readings.columns), tails_path, batch_id)
-                features = _recent_features(tail).join(_lifetime_features(stored, arrived), ENGINE)
-                table.upsert(sql.assign(features, {"tail_batch": f"{batch_id}L"}), batch_id)
 
-    run_stream(spark, readings.writeStream.foreachBatch(store), output_dir, settings)
-    return table.read().drop("tail_batch")
+def _in_order(readings: DataFrame) -> DataFrame:
+    """Add each reading's ``place`` in its engine, and the places of the last reading and each sensor's last value."""
+    numbered = materialize(engine_history(readings).numbered("place").result())
+    places = ["place", *(f"IF({sensor} IS NULL, 0, place)" for sensor in KEY_SENSORS)]
+    ends = numbered.groupBy(ENGINE).agg(*sql.named({end: f"max({place})" for end, place in zip(_ENDS, places)}))
+    return Lookup.of(ends).attach_to(numbered, [ENGINE])
 
 
-def _stored_tails(engines: DataFrame, all_tails: DataFrame) -> DataFrame:
-    """The tails that these engines were last stored with. Only the batches that wrote them are read."""
-    current = engines.selectExpr(ENGINE, f"tail_batch AS {BATCH}")
-    batch_ids = [row[BATCH] for row in current.select(BATCH).distinct().collect()]
-    candidates = all_tails.where(F.col(BATCH).isin(batch_ids))
-    return Lookup.of(current).attach_to(candidates, [ENGINE, BATCH], "left_semi").drop(BATCH)
+def _short_of_history(placed: DataFrame) -> DataFrame:
+    """The engines in which a new reading is a sensor's last value, but not a whole horizon past the tail's last gap."""
+    earliest_new_end = f"min(IF(follows_gap IS NULL AND place IN ({', '.join(_ENDS)}), place, NULL))"
+    is_short = F.expr(f"{earliest_new_end} - {_REACH} < max(IF(follows_gap, place, NULL)) AS is_short")
+    return placed.groupBy(ENGINE).agg(is_short).where("is_short").select(ENGINE)
 
 
-def _tail(numbered: DataFrame) -> DataFrame:
-    """The rows that still matter, with the place of the engine's last row and of each sensor's last value."""
-    last_values = {f"{sensor}_place": f"max(IF({sensor} IS NULL, 0, place))" for sensor in KEY_SENSORS}
-    ends = numbered.groupBy(ENGINE).agg(F.max("place").alias("last_place"), *sql.named(last_values))
-    reach = max(WINDOW, smoothing_horizon())
-    return Lookup.of(ends).attach_to(numbered, [ENGINE]).where(f"place >= least({', '.join(last_values)}) - {reach}")
+def _in_tail(place: str) -> str:
+    return f"({' OR '.join(f'{place} BETWEEN {end} - {_REACH} AND {end}' for end in _ENDS)})"
 
 
-def _recent_features(tail: DataFrame) -> DataFrame:
+def _recent_features(placed: DataFrame) -> DataFrame:
+    """Each engine's new ``tail``, and the features that follow from it."""
+    follows_gap = f"follows_gap IS TRUE OR (place > 1 AND NOT {_in_tail('place - 1')})"
+    tail = sql.assign(placed.where(_in_tail("place")), {"follows_gap": follows_gap})
     features = {"last_reading_id": f"max_by({ROW_ID}, place)"}
+    features["tail"] = f"collect_list(struct({', '.join(_TAIL_FIELDS)}))"
     for sensor in KEY_SENSORS:
         in_window = f"IF(place > last_place - {WINDOW}, {sensor}, NULL)"
         last, previous = (f"max(IF(place = last_place - {back}, {sensor}, NULL))" for back in (0, 1))

@@ -11,7 +11,7 @@ from onwing.schema import ENGINE, PREDICTION
 from onwing.sources import files
 from onwing.sources.scratch import cached, output_folder
 from onwing.sources.tables import table_path
-from onwing.streaming.runtime import StreamSettings, read_stream, run_stream
+from onwing.streaming.runtime import StreamSettings, own_session, read_stream, run_batches
 from onwing.streaming.upserts import UpsertTable
 
 _ALERT_DAY = ["alert_date", "alert_name"]
@@ -21,6 +21,7 @@ def run_fleet_upsert(
     spark: SparkSession, forecasts_path: str, output_dir: str, settings: StreamSettings = StreamSettings()
 ) -> DataFrame:
     """Keep the table ``fleet`` at each engine's latest forecast, whatever the order of arrival."""
+    spark = own_session(spark)
     assessed = fleet.with_urgency(fleet.with_risk(read_stream(spark, forecasts_path, "forecasts", settings)))
     rows = assessed.select(
         ENGINE,
@@ -34,7 +35,7 @@ def run_fleet_upsert(
         "days_until_failure",
     )
     table = UpsertTable(spark, files.join(output_dir, "fleet"), rows.schema, [ENGINE], fleet.FORECAST_VERSION)
-    run_stream(spark, rows.writeStream.foreachBatch(table.upsert), output_dir, settings)
+    run_batches(rows, table.upsert, output_dir, settings)
     return table.read()
 
 
@@ -46,6 +47,7 @@ def run_daily_alerts(
     A stream cannot count distinct engines, so it counts per engine into ``engine_alerts``, and the days
     that a batch touches are totalled again from there. There is no watermark, since no row is too late.
     """
+    spark = own_session(spark)
     rated = fleet.with_risk(read_stream(spark, forecasts_path, "forecasts", settings))
     alerts = fleet.triggered_alerts(rated).selectExpr(
         "forecast_id", "date(issued_at) AS alert_date", "alert_name", ENGINE, PREDICTION
@@ -59,9 +61,9 @@ def run_daily_alerts(
     def store(changed: DataFrame, batch_id: int) -> None:
         with cached(changed):
             engines.upsert(changed, batch_id)
-            days.upsert(_per_day(engines.read(only=changed.select(*_ALERT_DAY))), batch_id)
+            days.upsert(_per_day(engines.read(before=batch_id + 1, only=changed.select(*_ALERT_DAY))), batch_id)
 
-    run_stream(spark, per_engine.writeStream.outputMode("update").foreachBatch(store), output_dir, settings)
+    run_batches(per_engine, store, output_dir, settings, output_mode="update")
     return days.read()
 
 

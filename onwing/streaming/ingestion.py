@@ -8,7 +8,7 @@ from onwing.schema import CYCLE, ENGINE, TELEMETRY_TYPES
 from onwing.sources import files, uploads
 from onwing.sources.scratch import output_folder
 from onwing.sources.tables import table_path
-from onwing.streaming.runtime import StreamSettings, read_stream, run_stream
+from onwing.streaming.runtime import StreamSettings, own_session, read_stream, run_batches
 from onwing.streaming.upserts import UpsertTable, write_batch
 
 _FLIGHT = (ENGINE, CYCLE)
@@ -22,6 +22,7 @@ def run_upload_merge(
 
     Bad lines and refused files, the latter without a line number, go to ``quarantine`` with a reason.
     """
+    spark = own_session(spark)
     arrivals = read_stream(spark, uploads_path, "csv_uploads", settings)
     schema = _flights(uploads.parse_lines(arrivals, _FLIGHT)).schema
     telemetry = UpsertTable(spark, files.join(output_dir, "telemetry"), schema, _FLIGHT, _LINE_VERSION)
@@ -34,7 +35,7 @@ def run_upload_merge(
         write_batch(rejects, files.join(output_dir, "quarantine"), batch_id)
         telemetry.upsert(_flights(lines), batch_id)
 
-    run_stream(spark, arrivals.writeStream.foreachBatch(store), output_dir, settings)
+    run_batches(arrivals, store, output_dir, settings)
     return telemetry.read().drop("received_at")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +12,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from onwing import cluster
 from onwing.schema import TABLE_SCHEMAS
 from onwing.sources import files
+from onwing.sources.scratch import short_lived_checkpoints
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @dataclass(frozen=True)
@@ -37,20 +40,37 @@ def read_stream(spark: SparkSession, path: str, table: str, settings: StreamSett
     return reader.option("maxFilesPerTrigger", settings.files_per_batch).parquet(path)
 
 
-def run_stream(spark: SparkSession, writer: DataStreamWriter, output_dir: str, settings: StreamSettings) -> None:
-    """Run a job, keeping its progress in ``output_dir`` so that the next run goes on from there.
+def own_session(spark: SparkSession) -> SparkSession:
+    """A copy of the session for a streaming job, with two defaults of its own for settings that are unset.
 
-    Every partition of a stateful step keeps files of its own. So unless the session chooses a number of
-    partitions, the job gets one per task slot rather than Spark's default of 200.
+    State is kept in RocksDB, since it grows with the input and must not fill the heap. And as every partition of a
+    stateful step keeps files of its own, there is one per task slot rather than Spark's 200.
     """
+    own = spark.newSession()
+    defaults = {"spark.sql.shuffle.partitions": cluster.task_slots(spark), STATE_STORE_SETTING: _ROCKS_DB}
+    for name, value in (defaults | spark.conf.getAll).items() - own.conf.getAll.items():
+        own.conf.set(name, value)
+    return own
+
+
+def run_stream(writer: DataStreamWriter, output_dir: str, settings: StreamSettings) -> None:
+    """Run a job, keeping its progress in ``output_dir`` so that the next run goes on from there."""
     trigger = {"processingTime": settings.interval} if settings.interval else {"availableNow": True}
     writer = writer.option("checkpointLocation", files.join(output_dir, "checkpoint")).trigger(**trigger)
-    if spark.conf.get(_SHUFFLE_PARTITIONS, None) is not None:
-        query = writer.start()
-    else:
-        spark.conf.set(_SHUFFLE_PARTITIONS, cluster.task_slots(spark))
-        try:
-            query = writer.start()
-        finally:
-            spark.conf.unset(_SHUFFLE_PARTITIONS)
-    query.awaitTermination()
+    writer.start().awaitTermination()
+
+
+def run_batches(
+    rows: DataFrame,
+    store: Callable[[DataFrame, int], None],
+    output_dir: str,
+    settings: StreamSettings,
+    output_mode: str = "append",
+) -> None:
+    """:func:`run_stream` for a job that stores each batch itself. A batch's checkpoints are removed when it ends."""
+
+    def store_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with short_lived_checkpoints():
+            store(batch, batch_id)
+
+    run_stream(rows.writeStream.outputMode(output_mode).foreachBatch(store_and_tidy), output_dir, settings)

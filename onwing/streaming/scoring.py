@@ -2,25 +2,21 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from onwing.functions import sql
 from onwing.functions.risk import RiskCurve
-from onwing.models.stored import StoredLinearModel, read_linear_models
+from onwing.models.stored import read_linear_models
 from onwing.operators import fleet, metrics
 from onwing.operators.metrics import RESIDUAL
 from onwing.schema import ENGINE, LABEL, MODEL, PREDICTION, ROW_ID
 from onwing.sources import files, tables
 from onwing.sources.scratch import cached, output_folder
 from onwing.sources.tables import table_path
-from onwing.streaming.runtime import StreamSettings, read_stream, run_stream
+from onwing.streaming.runtime import StreamSettings, own_session, read_stream, run_batches, run_stream
 from onwing.streaming.upserts import UpsertTable
 
-logger = logging.getLogger(__name__)
-
 DEPLOYED_MODEL = "ridge_v2"
 
 _MODEL_DAY = [MODEL, "score_date"]
@@ -42,18 +38,22 @@ def run_risk_scoring(
     curve: RiskCurve = RiskCurve(),
     settings: StreamSettings = StreamSettings(),
 ) -> DataFrame:
-    """Append each arriving reading to the table ``risk``, exactly once, scored by a saved linear model."""
+    """Append each arriving reading to the table ``risk``, exactly once, scored by a saved linear model.
+
+    A model without terms is missing, which is an error before the stream starts.
+    """
+    spark = own_session(spark)
     terms = tables.read_declared(spark, terms_path, "model_terms").where(F.col(MODEL) == model_name)
-    (model,) = read_linear_models(terms) or [StoredLinearModel(model_name, [])]
-    if not model.rows:
-        logger.warning("%s has no terms of model %s, so every reading will count as worn out", terms_path, model_name)
+    (model,) = read_linear_models(terms) or [None]
+    if model is None or model.error:
+        raise LookupError(f"Cannot use model {model_name}: {model.error if model else f'{terms_path} lacks it'}")
     readings = tables.null_non_finite(read_stream(spark, readings_path, "readings", settings))
     scored = sql.assign(readings, {PREDICTION: model.expression(tables.double_columns(readings))})
     labelled = fleet.label_risk(scored, curve).withColumn("risk_pct", curve.percent(F.col(PREDICTION)))
     rows = labelled.select(ROW_ID, ENGINE, PREDICTION, "risk_pct", "risk_category", "health_status")
 
     path = files.join(output_dir, "risk")
-    run_stream(spark, rows.writeStream.format("parquet").option("path", path), output_dir, settings)
+    run_stream(rows.writeStream.format("parquet").option("path", path), output_dir, settings)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -69,6 +69,7 @@ def run_error_monitor(
     The stream join yields each pair once, as soon as both halves have arrived, so a batch only adds to the
     stored sums. There is no watermark, since a label may come any time after its prediction.
     """
+    spark = own_session(spark)
     predictions = metrics.usable_predictions(read_stream(spark, predictions_path, "predictions", settings))
     predictions = predictions.selectExpr(MODEL, ROW_ID, PREDICTION, "date(scored_at) AS score_date")
     labels = read_stream(spark, readings_path, "readings", settings).select(ROW_ID, LABEL).dropna()
@@ -80,7 +81,7 @@ def run_error_monitor(
             both = days.read(before=batch_id, only=added.select(*_MODEL_DAY)).unionByName(added)
             days.upsert(both.groupBy(*_MODEL_DAY).agg(*[F.sum(name).alias(name) for name in _ERROR_TOTALS]), batch_id)
 
-    run_stream(spark, pairs.writeStream.foreachBatch(store), output_dir, settings)
+    run_batches(pairs, store, output_dir, settings)
     return days.read().selectExpr(
         *_MODEL_DAY, "n", "sqrt(squared_error / n) AS rmse", "absolute_error / n AS mae", "error / n AS bias", "n_over"
     )

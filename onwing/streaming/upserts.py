@@ -6,7 +6,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from onwing.operators.ordered import latest_per_key
@@ -16,17 +15,22 @@ from onwing.sources import files, tables
 BATCH = "batch_id"
 
 
-def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
-    """Write a batch's rows to their own partition folder, so that a replayed batch replaces itself."""
-    tables.write_parquet(rows, path, f"{BATCH}={batch_id}")
+def write_batch(rows: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """Write a batch's rows to their own partition folder, so that a replayed batch replaces itself, and return them."""
+    return tables.write_parquet(rows, path, f"{BATCH}={batch_id}")
 
 
-def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Everything that :func:`write_batch` wrote to ``path``, with ``batch_id``; no rows before the first."""
+def read_batches(spark: SparkSession, path: str, schema: StructType, batch_ids: Sequence[int]) -> DataFrame:
+    """What :func:`write_batch` wrote for these batches, with ``batch_id``. No other batch's folder is listed."""
     with_batch = StructType([*schema, StructField(BATCH, LongType())])
-    if not files.exists(spark, path):
+    if not batch_ids:
         return literal_table(spark, [], with_batch.toDDL())
-    return spark.read.schema(with_batch).parquet(path)
+    folders = [files.join(path, f"{BATCH}={batch_id}") for batch_id in batch_ids]
+    return spark.read.schema(with_batch).option("basePath", path).parquet(*folders)
+
+
+def _is_complete(spark: SparkSession, path: str, batch_id: int) -> bool:
+    return files.exists(spark, files.join(path, f"{BATCH}={batch_id}", "_SUCCESS"))
 
 
 @dataclass(frozen=True)
@@ -46,7 +50,7 @@ class UpsertTable:
     compact_every: int = 20
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Store a batch. Without ``version`` columns it must have at most one row per key."""
+        """Store the next batch, counting from 0. Without ``version`` columns it must have at most one row per key."""
         changes = latest_per_key(rows, self.keys, self.version) if self.version else rows
         write_batch(changes.select(*self.schema.names), self._changes, batch_id)
         if (batch_id + 1) % self.compact_every == 0:
@@ -57,6 +61,7 @@ class UpsertTable:
 
         A batch that builds on stored rows reads them as of before itself, which makes a replay harmless.
         """
+        before = self._n_batches() if before is None else before
         return self._merge(self._last_snapshot(before), before, only)
 
     @property
@@ -67,21 +72,19 @@ class UpsertTable:
     def _snapshots(self) -> str:
         return files.join(self.path, "snapshots")
 
-    def _last_snapshot(self, before: int | None) -> int | None:
-        folders = [name for name in files.list_names(self.spark, self._snapshots) if name.startswith(BATCH)]
-        for batch_id in sorted((int(name.split("=")[1]) for name in folders), reverse=True):
-            marker = files.join(self._snapshots, f"{BATCH}={batch_id}", "_SUCCESS")
-            if (before is None or batch_id < before) and files.exists(self.spark, marker):
-                return batch_id
-        return None
-
-    def _merge(self, snapshot: int | None, before: int | None, only: DataFrame | None = None) -> DataFrame:
-        rows = read_batches(self.spark, self._changes, self.schema)
-        if before is not None:
-            rows = rows.where(F.col(BATCH) < before)
+    def _n_batches(self) -> int:
+        begun = sum(name.startswith(BATCH) for name in files.list_names(self.spark, self._changes))
+        return begun if not begun or _is_complete(self.spark, self._changes, begun - 1) else begun - 1
+
+    def _last_snapshot(self, before: int) -> int | None:
+        due = reversed(range(self.compact_every - 1, before, self.compact_every))
+        return next((batch_id for batch_id in due if _is_complete(self.spark, self._snapshots, batch_id)), None)
+
+    def _merge(self, snapshot: int | None, before: int, only: DataFrame | None = None) -> DataFrame:
+        newer = range(0 if snapshot is None else snapshot + 1, before)
+        rows = read_batches(self.spark, self._changes, self.schema, newer)
         if snapshot is not None:
-            compacted = read_batches(self.spark, self._snapshots, self.schema).where(F.col(BATCH) == snapshot)
-            rows = rows.where(F.col(BATCH) > snapshot).unionByName(compacted)
+            rows = rows.unionByName(read_batches(self.spark, self._snapshots, self.schema, [snapshot]))
         if only is not None:
             rows = Lookup.of(only.distinct()).attach_to(rows, only.columns, "left_semi")
         return latest_per_key(rows, self.keys, [*self.version, BATCH]).select(*self.schema.names)

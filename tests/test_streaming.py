@@ -1,13 +1,17 @@
 """However rows are batched, ordered and interrupted, a streaming job must end with the table that SQL gives."""
 
+import os
 import random
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from onwing.sources.scratch import shared_folder
 from onwing.streaming import engine_features, final_tables_sql, fleet, ingestion, scoring
-from onwing.streaming.runtime import StreamSettings
+from onwing.streaming.runtime import STATE_STORE_SETTING, StreamSettings
 from onwing.streaming.upserts import UpsertTable
 from tests.support import assert_same_rows, run_sql, size_limits, write_rows, write_tables
 
@@ -87,8 +91,39 @@ def test_late_values_inside_a_long_outage_and_behind_a_trimmed_tail(spark, tmp_p
 
     everything = write_tables(tmp_path / "all", readings=sum(batches, []))
     assert_same_rows(table, run_sql(everything, final_tables_sql.CURRENT_ENGINE_FEATURES))
-    tails = pq.read_table(tmp_path / "out/tails/batch_id=1").to_pandas().engine_id.value_counts()
-    assert tails[2] < 200 < tails[1] < 700
+
+
+def test_a_dead_sensor_keeps_the_cost_of_a_batch_flat_and_no_checkpoint_stays(spark, tmp_path, monkeypatch):
+    """One sensor never works and another fails early. Each batch also has a reading that arrives very late."""
+
+    def reading(cycle):
+        values = {"hpc_outlet_temperature_r": cycle % 7 if cycle < 90 else None, "fan_stall_margin": cycle % 5}
+        return {"reading_id": cycle, "engine_id": 1, "flight_cycle_number": cycle} | values
+
+    batches = [[*map(reading, range(2000 * n, 2000 * n + 2000, 2)), reading(71 + 500 * n)] for n in range(3)]
+    batches[2].append(reading(81))
+    for number, rows in enumerate(batches):
+        write_rows(tmp_path / f"in/{number}.parquet", "readings", rows)
+        os.utime(tmp_path / f"in/{number}.parquet", (number + 1, number + 1))
+    monkeypatch.setattr(engine_features, "read_batches", lambda *_: pytest.fail("The history was read"))
+    checkpoints = Path(urlparse(spark.sparkContext.getCheckpointDir() or shared_folder(spark)).path)
+    earlier = set(checkpoints.rglob("rdd-*"))
+    with size_limits(spark, task_rows=500, broadcast_rows=0):
+        table = engine_features.run_engine_features(spark, tmp_path / "in", tmp_path / "out", ONE_FILE_AT_A_TIME)
+
+    assert set(checkpoints.rglob("rdd-*")) <= earlier
+    everything = write_tables(tmp_path / "all", readings=sum(batches, []))
+    assert_same_rows(table, run_sql(everything, final_tables_sql.CURRENT_ENGINE_FEATURES))
+    written = pq.read_table(tmp_path / "out/engine_features/changes").to_pandas()
+    assert list(written["tail"].map(len)) == [202, 202, 203]
+    assert pq.read_table(tmp_path / "out/history").num_rows == sum(map(len, batches))
+
+
+@pytest.mark.parametrize("query", [fleet.stream_daily_alerts, scoring.stream_model_errors])
+def test_state_is_kept_in_rocksdb_without_touching_the_callers_session(spark, odd_dir, tmp_path, query):
+    query(spark, odd_dir, tmp_path)
+    assert "RocksDBStateStoreProvider" in (tmp_path / "checkpoint/offsets/0").read_text()
+    assert spark.conf.get(STATE_STORE_SETTING, None) is None
 
 
 def test_refused_files_and_bad_lines_are_quarantined_with_a_reason(spark, odd_dir, tmp_path):
@@ -104,11 +139,11 @@ def test_refused_files_and_bad_lines_are_quarantined_with_a_reason(spark, odd_di
     }
 
 
-def test_a_model_without_terms_predicts_no_life_and_is_warned_of(spark, odd_dir, tmp_path, caplog):
+def test_a_missing_model_fails_before_the_stream_starts(spark, odd_dir, tmp_path):
     paths = f"{odd_dir}/readings.parquet", f"{odd_dir}/model_terms.parquet"
-    scored = scoring.run_risk_scoring(spark, *paths, tmp_path, "absent")
-    assert scored.select("predicted_rul").distinct().collect() == [(0,)]
-    assert "no terms of model absent" in caplog.text
+    with pytest.raises(LookupError, match="model absent"):
+        scoring.run_risk_scoring(spark, *paths, tmp_path, "absent")
+    assert not list(tmp_path.iterdir())
 
 
 def test_compaction_keeps_the_rows_and_frees_older_batches(spark, tmp_path):
