@@ -84,7 +84,8 @@ class OrderedGroups:
     def of(cls, df: DataFrame, keys: Sequence[str], order: Sequence[str], lookback: int = 0) -> OrderedGroups:
         """Measure the groups and cut the heavy ones. ``lookback`` is the reach of :meth:`trailing`."""
         heavy = HeavyKeys.find(df, keys)
-        whole = replace(cls.uncut(df, keys, order, lookback), all_small=heavy.all_small, n_partitions=heavy.n_partitions)
+        whole = cls.uncut(df, keys, order, lookback)
+        whole = replace(whole, all_small=heavy.all_small, n_partitions=heavy.n_partitions)
         if not heavy:
             return whole
         cuts = whole._choose_cuts(heavy)

@@ -79,16 +79,31 @@ def test_neighbour_mutual_information_recovers_known_values(spark):
         "empty": pa.nulls(n_rows, pa.float64()),
     }
     rows = spark.createDataFrame(pa.table({"reading_id": np.arange(n_rows), "rul": label, **columns}))
-    estimates = relevance.neighbour_mutual_information(rows, columns, block_rows=8000)
+    estimates = relevance.neighbour_mutual_information(rows, columns)
     found = {row.feature: row for row in estimates.collect()}
 
     theory = {"correlated": -np.log(0.6), "sign": np.log(2), "coarse_noise": 0, "gappy_noise": 0, "constant": 0}
     assert {name: found[name].mutual_info for name in theory} == pytest.approx(theory, abs=0.03)
     assert found["folded"].rank_no == 1
-    assert 0 < found["correlated"].std_error < 0.03
     assert (found["empty"].n, found["empty"].mutual_info, found["empty"].rank_no) == (0, None, len(columns))
 
 
+def test_neighbour_mutual_information_equals_a_brute_force_over_the_whole_table(spark, tight_limits):
+    rng = np.random.default_rng(4)
+    label = np.concatenate([np.zeros(10_000, int), rng.integers(1, 40, 19_000), rng.integers(40, 500, 1000)])
+    x = rng.normal(np.log1p(label))
+    rows = spark.createDataFrame(pa.table({"reading_id": np.arange(len(x)), "rul": label, "x": x}))
+    used = np.bincount(label)[label] > 1
+    everyone, digamma, terms = np.sort(x[used]), np.append([0, 0], np.cumsum(1 / np.arange(1, len(x)))), []
+    for peers in (x[label == own] for own in np.unique(label[used])):
+        k = min(3, len(peers) - 1)
+        radii = np.array([np.partition(np.abs(peers - value), k)[k] for value in peers]) * (1 - 1e-9)
+        closer = np.searchsorted(everyone, peers + radii) - np.searchsorted(everyone, peers - radii)
+        terms.extend(digamma[used.sum()] + digamma[k] - digamma[len(peers)] - digamma[closer])
+    found = relevance.neighbour_mutual_information(rows, ["x"]).first()
+    assert (found.n, found.mutual_info) == (used.sum(), pytest.approx(np.mean(terms), abs=1e-5))
+
+
 def test_neighbour_mutual_information_ranks_every_candidate(spark, small_dir):
     scores = preprocessing.neighbour_mutual_information(spark, small_dir).toPandas().set_index("feature")
     assert sorted(scores.rank_no) == list(range(1, 102))
