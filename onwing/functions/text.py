@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 UNKNOWN = "Unknown"
+ID_PREFIX = "ENG-"
 
 
 def strip(text: Column) -> Column:
@@ -31,4 +32,4 @@ def contains_ignoring_case(text: Column, term: str) -> Column:
 
 def display_id(engine_id: Column) -> Column:
     """The id shown to crews, such as ``ENG-0042``."""
-    return F.format_string("ENG-%04d", engine_id)
+    return F.format_string(f"{ID_PREFIX}%04d", engine_id)

@@ -174,9 +174,14 @@ def with_details(fleet: DataFrame, advice_texts: DataFrame) -> DataFrame:
     )
 
 
+def of_engine(rows: DataFrame, display_id: str) -> DataFrame:
+    """The rows of the engine with exactly this display id. The filter on its number reaches the scan."""
+    number = F.lit(display_id.removeprefix(text.ID_PREFIX)).try_cast("bigint")
+    return rows.where((F.col(ENGINE) == number) & (text.display_id(number) == display_id))
+
+
 def look_up_engine(forecasts: DataFrame, advice_texts: DataFrame, display_id: str) -> dict:
     """One engine's details, with texts that name the factors behind its priority and its risk."""
-    own = forecasts.where(text.display_id(F.col(ENGINE)) == display_id)
     risk_text = F.format_string("%.1f%% risk of failure", "risk_pct")
     age_text = F.format_string("%.0f cycles flown", "cycles")
     life_text = F.format_string("%.1f cycles of life remaining", PREDICTION)
@@ -184,7 +189,7 @@ def look_up_engine(forecasts: DataFrame, advice_texts: DataFrame, display_id: st
         "priority_factors": F.array(risk_text, life_text),
         "risk_factors": F.array(risk_text, age_text, life_text),
     }
-    engine = with_details(current_fleet(own), advice_texts).withColumns(factors).first()
+    engine = with_details(current_fleet(of_engine(forecasts, display_id)), advice_texts).withColumns(factors).first()
     if engine is None:
         raise EngineNotFoundError(f"Engine not found: {display_id}")
     return engine.asDict()

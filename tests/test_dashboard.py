@@ -3,7 +3,7 @@ from datetime import datetime
 
 import pytest
 
-from onwing.operators.fleet import EngineNotFoundError, FleetFilter
+from onwing.operators.fleet import EngineNotFoundError, FleetFilter, of_engine
 from onwing.plans import dashboard, dashboard_sql
 from tests.support import assert_same_rows, plan_of, read_json, run_sql, write_tables
 
@@ -72,6 +72,11 @@ def test_looking_up_one_engine(spark, tmp_path):
         dashboard.look_up_engine(spark, data_dir, "ENG-7")
 
 
+def test_looking_up_one_engine_filters_at_the_scan(spark, small_dir):
+    own = of_engine(spark.read.parquet(f"{small_dir}/forecasts.parquet"), "ENG-0007")
+    assert "EqualTo(engine_id,7)" in plan_of(own)
+
+
 def test_counting_reports_neither_read_nor_shuffle_the_long_notes(spark, small_dir):
     plan = plan_of(dashboard.risk_distribution(spark, small_dir))
     assert "partial_max_by" in plan
