@@ -7,14 +7,17 @@ import importlib
 import json
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from onwing.functions.risk import RiskCurve
 from onwing.models.catalog import FAMILIES
-from onwing.models.tuning import DEFAULT_DRAWS
+from onwing.models.tuning import SCORERS, Search
 from onwing.operators.fleet import EngineNotFoundError, FleetFilter
+from onwing.operators.folds import N_FOLDS
+from onwing.operators.metrics import ErrorSettings
 from onwing.operators.preprocessor import OUTLIER_RULES, PreprocessSettings
 from onwing.operators.scaling import SCALING_METHODS
 from onwing.operators.splitting import SplitSettings
@@ -43,11 +46,11 @@ class _Command:
         self.parser.add_argument(f"--{name.replace('_', '-')}", **how)
         return self
 
-    def settings(self, parameter: str, settings_type: type, **fields: dict) -> _Command:
+    def settings(self, parameter: str, settings_type: type, **options: dict) -> _Command:
         """Offer some fields of a settings class as options, and pass them to the job as one object."""
-        for name, how in fields.items():
+        for name, how in options.items():
             self.option(name, default=getattr(settings_type, name), help="default: %(default)s", **how)
-        self.groups.append((parameter, settings_type, list(fields)))
+        self.groups.append((parameter, settings_type, list(options)))
         return self
 
     def run(self, spark: SparkSession, arguments: dict) -> object:
@@ -107,13 +110,27 @@ def _add_model_commands(commands: argparse._SubParsersAction) -> None:
     train.option("split_lists_path").option("model", choices=FAMILIES, default="random_forest")
 
     compare = _Command(commands, "compare", training.run_model_comparison, "readings_path", "output_dir")
-    compare.option("split_lists_path").option("families", nargs="+", choices=FAMILIES)
-    compare.option("tune", action="store_true").option("n_draws", type=int, default=DEFAULT_DRAWS)
-    compare.option("fold_by_engine", action="store_true").option("spare_test_engines", action="store_true")
-
+    compare.option("split_lists_path").option("fold_by_engine", action="store_true")
+    compare.option("spare_test_engines", action="store_true")
+    file_pair = ("features_path", "labels_path")
+    from_files = _Command(commands, "train-files", training.run_file_training, *file_pair, "output_dir")
+    from_files.option("validation_paths", nargs=2, metavar=("FEATURES", "LABELS"))
+    for command in (compare, from_files):
+        command.option("families", nargs="+", choices=FAMILIES).option("n_folds", type=int, default=N_FOLDS)
+        command.option("tune", action="store_true")
+        command.settings("search", Search, n_draws={"type": int}, scorer={"choices": SCORERS})
+
+    deploy = _Command(commands, "train-preprocessed", training.run_preprocessed_training, "readings_path", "output_dir")
+    deploy.option("model", choices=FAMILIES, default="ridge")
+    saved = ("preprocessor_path", "model_dir", "output_dir")
+    _Command(commands, "score-uploads", scoring.run_upload_scoring, "uploads_path", "history_path", *saved)
     _Command(commands, "predict", scoring.run_prediction, "readings_path", "model_dir", "output_dir")
-    test_data = ("readings_path", "split_lists_path")
-    _Command(commands, "evaluate", scoring.run_trained_model_evaluation, *test_data, "models_dir", "output_dir")
+
+    test_data, results = ("readings_path", "split_lists_path"), ("models_dir", "output_dir")
+    evaluate = _Command(commands, "evaluate", scoring.run_trained_model_evaluation, *test_data, *results)
+    on_files = _Command(commands, "evaluate-files", scoring.run_file_evaluation, *file_pair, *results)
+    for command in (evaluate, on_files.option("metadata_path")):
+        command.settings("errors", ErrorSettings, **{field.name: {"type": float} for field in fields(ErrorSettings)})
     evaluate_stored = scoring.run_stored_model_evaluation
     _Command(commands, "evaluate-stored", evaluate_stored, *test_data, "terms_path", "nodes_path", "output_dir")
 
@@ -124,6 +141,9 @@ def _add_model_commands(commands: argparse._SubParsersAction) -> None:
 def _add_fleet_commands(commands: argparse._SubParsersAction) -> None:
     snapshot = _Command(commands, "snapshot", dashboard.run_snapshot, "forecasts_path", "advice_path", "output_dir")
     snapshot.option("as_of", type=datetime.fromisoformat)
+    build = dashboard.run_evaluation_dashboard
+    from_results = _Command(commands, "dashboard", build, "results_dir", "advice_path", "output_dir")
+    from_results.option("as_of", type=datetime.fromisoformat)
     export = _Command(commands, "export", dashboard.export_fleet, "data_dir", "output_dir")
     export.option("category").option("term").option("as_of", type=datetime.fromisoformat)
     search = _Command(commands, "search", dashboard.search_fleet, "data_dir")

@@ -8,6 +8,7 @@ dangerous kind. All models are evaluated together by grouping.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +31,20 @@ ERROR_LEVELS = {"p50_error": 0.5, "p75_error": 0.75, "p90_error": 0.9, "p95_erro
 RANKING_ERROR = "round(rmse, 4)"
 
 
+@dataclass(frozen=True)
+class ErrorSettings:
+    """What counts as close, in cycles; the divisors of :func:`asymmetric_score`; and the level of the intervals."""
+
+    tolerance: float = 5.0
+    under_scale: float = 13.0
+    over_scale: float = 10.0
+    confidence: float = CONFIDENCE
+
+    def __post_init__(self) -> None:
+        if self.tolerance < 0 or min(self.under_scale, self.over_scale) <= 0 or not 0 < self.confidence < 1:
+            raise ValueError(f"Invalid error settings: {self}")
+
+
 def percent_of(condition: str) -> str:
     """Aggregate: the percentage of rows that meet a condition, among those where it is not null."""
     return f"100D * avg(int({condition}))"
@@ -39,7 +54,7 @@ def percent_within(tolerance: float) -> str:
     return percent_of(f"abs({RESIDUAL}) <= {sql.number(tolerance)}")
 
 
-def asymmetric_score(under_scale: float = 13, over_scale: float = 10) -> str:
+def asymmetric_score(under_scale: float, over_scale: float) -> str:
     """Aggregate: the mean of a penalty that grows exponentially, and faster for overestimates."""
     return f"avg(expm1({RESIDUAL} / IF({RESIDUAL} < 0, -{sql.number(under_scale)}, {sql.number(over_scale)})))"
 
@@ -56,7 +71,7 @@ MEASURES = {
     "mape": f"100 * avg(abs({RESIDUAL}) / greatest(abs(double({LABEL})), {sql.number(2.0**-52)}))",
     "mape_nonzero": f"100 * avg(try_divide(abs({RESIDUAL}), abs(double({LABEL}))))",
     "n_zero_labels": f"count_if({LABEL} = 0)",
-    "rul_score": asymmetric_score(),
+    "rul_score": asymmetric_score(ErrorSettings.under_scale, ErrorSettings.over_scale),
     "within_5_pct": percent_within(5),
     "n_over": f"count_if({RESIDUAL} > 0)",
     "n_under": f"count_if({RESIDUAL} < 0)",
@@ -144,13 +159,17 @@ def rank_models(scores: DataFrame, ties: Sequence[str] = (MODEL,)) -> DataFrame:
     return sql.assign(with_rank(scores, [RANKING_ERROR, *ties]), {"rank_no": "int(rank_no)"})
 
 
-def leaderboard(pairs: DataFrame, confidence: float = CONFIDENCE) -> DataFrame:
+def leaderboard(pairs: DataFrame, settings: ErrorSettings = ErrorSettings()) -> DataFrame:
     """One ranked row per model with the full set of error measures. Reads the pairs four times."""
     accuracy = ("n", "rmse", "mae", "r2", "mape", "mape_nonzero", "rul_score")
-    direction = ("within_5_pct", "over_pct", "under_pct", "bias")
-    coverage = F.expr(f"{percent_of('covered')} AS coverage_pct")
-    scores = with_intervals(pairs, confidence).groupBy(MODEL)
-    scores = scores.agg(*measures(*accuracy, *direction, "residual_std"), coverage)
+    direction = ("within_pct", "over_pct", "under_pct", "bias")
+    known = MEASURES | {
+        "rul_score": asymmetric_score(settings.under_scale, settings.over_scale),
+        "within_pct": percent_within(settings.tolerance),
+        "coverage_pct": percent_of("covered"),
+    }
+    wanted = {name: known[name] for name in (*accuracy, *direction, "residual_std", "coverage_pct")}
+    scores = with_intervals(pairs, settings.confidence).groupBy(MODEL).agg(*sql.named(wanted))
     ranked = rank_models(scores.join(error_quantiles(pairs, names=["p95_error"]).drop("n"), MODEL))
     return ranked.select(MODEL, *accuracy, *direction, "coverage_pct", "p95_error", "residual_std", "rank_no")
 

@@ -2,23 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from onwing.functions import sql
+from onwing.functions.text import UNKNOWN
 from onwing.operators import fleet
 from onwing.operators.fleet import FleetFilter
 from onwing.operators.skew import Lookup
-from onwing.plans.evaluation import best_model_predictions
-from onwing.schema import ENGINE, PREDICTION
-from onwing.sources import files, run_archive, tables
+from onwing.plans.evaluation import RESULTS_FILE, RISK_FILE, best_model_predictions
+from onwing.schema import CYCLE, ENGINE, MODEL, PREDICTION, ROW_ID
+from onwing.sources import csv_files, files, run_archive, tables
 from onwing.sources.scratch import materialize, output_folder
 from onwing.sources.tables import read_table
 
 # The decimals that figures keep in the JSON summaries.
 SUMMARY_DECIMALS = {"mean_rul": 2, "mean_risk_pct": 2, "completeness_pct": 2, "rmse": 4, "mae": 4, "r2": 4}
 
+_RISK_TYPES = {ROW_ID: "bigint", ENGINE: "bigint", CYCLE: "double", PREDICTION: "double", "health_status": "string"}
+
 
 def _current_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.current_fleet(read_table(spark, data_dir, "forecasts"))
@@ -46,14 +51,50 @@ def run_snapshot(
     forecasts = tables.read_declared(spark, forecasts_path, "forecasts")
     advice_texts = tables.read_declared(spark, advice_path, "advice_texts")
     records = materialize(fleet.snapshot(fleet.current_fleet(forecasts), advice_texts))
+    _write_dashboard(records, fleet.summarise(records), output_dir, as_of)
+    return records
+
+
+def run_evaluation_dashboard(
+    spark: SparkSession, results_dir: str, advice_path: str, output_dir: str, as_of: datetime | None = None
+) -> DataFrame:
+    """Build the dashboard from an evaluation's ``evaluation_results.json`` and ``failure_risk.csv``.
+
+    Each engine is shown by its latest reading in the risk table. A missing file is an error. Unreadable or absent
+    numbers count as 0, and failed models are passed over. Writes the same files as :func:`run_snapshot`, and
+    returns the records, each with the best model's scores and the headline figures.
+    """
+    best = _best_model(files.read_json(spark, files.join(results_dir, RESULTS_FILE)))
+    cells = csv_files.read_cells(spark, files.require(spark, files.join(results_dir, RISK_FILE)), number_as=ROW_ID)
+    cells = sql.assign(cells, dict.fromkeys(_RISK_TYPES.keys() - cells.columns, "NULL"))
+    typed = {name: f"try_cast({name} AS {kind})" for name, kind in _RISK_TYPES.items()}
+    engines = fleet.fleet_from_risk_table(cells.select(*sql.named(typed)).fillna(0, [ENGINE]))
+    records = fleet.snapshot(engines, tables.read_declared(spark, advice_path, "advice_texts"))
+    records = materialize(records.withColumnRenamed("forecast_id", ROW_ID))
+    figures = Lookup.of_bounded(fleet.summarise(records)).table
+    _write_dashboard(records, figures.withColumns(best), output_dir, as_of)
+    constants = {name: F.lit(value).cast(kind) for (name, kind), value in zip(figures.dtypes, figures.first())}
+    return records.withColumns(best | constants)
+
+
+def _best_model(results: Mapping[str, dict]) -> dict[str, Column]:
+    """The name and scores of the model that the evaluation ranked first, else of that with the lowest RMSE."""
+    entries = [{MODEL: name} | entry for name, entry in results.items() if isinstance(entry, dict)]
+    scored = [entry for entry in entries if "error" not in entry and isinstance(entry.get("rmse"), int | float)]
+    best = min(scored, key=lambda entry: (entry.get("rank_no") != 1, entry["rmse"]), default={MODEL: UNKNOWN})
+    scores = {name: best.get(name, 0) for name in run_archive.EVALUATION_MEASURES}
+    numbers = {name: score if isinstance(score, int | float | None) else 0 for name, score in scores.items()}
+    return {"best_model": F.lit(best[MODEL])} | {name: F.lit(score).cast("double") for name, score in numbers.items()}
+
+
+def _write_dashboard(records: DataFrame, figures: DataFrame, output_dir: str, as_of: datetime | None) -> None:
     tables.write_json_lines(records, output_dir, "engines.json")
     summary = {
         "as_of": (as_of or datetime.now(UTC)).isoformat(),
-        "fleet": _for_reading(fleet.summarise(records)),
+        "fleet": _for_reading(figures),
         "data_quality": _for_reading(fleet.completeness(records)),
     }
-    files.write_json(spark, files.join(output_dir, "summary.json"), summary)
-    return records
+    files.write_json(records.sparkSession, files.join(output_dir, "summary.json"), summary)
 
 
 def build_fleet_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

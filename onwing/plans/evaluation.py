@@ -17,6 +17,9 @@ from onwing.sources.tables import read_table
 
 logger = logging.getLogger(__name__)
 
+RESULTS_FILE = "evaluation_results.json"
+RISK_FILE = "failure_risk.csv"
+
 REPORTED_DECIMALS = 4
 PREVIEW_ROWS = 10
 
@@ -43,7 +46,7 @@ def write_leaderboard(board: DataFrame, folder: str) -> None:
 def write_risk_table(scored: DataFrame, folder: str, curve: RiskCurve = RiskCurve()) -> DataFrame:
     """Write one model's predictions with their risk to ``failure_risk.csv``, and a preview to ``risk_report.json``."""
     risk_table = fleet.label_risk(scored.select(ROW_ID, ENGINE, CYCLE, LABEL, MODEL, PREDICTION), curve)
-    tables.write_csv(risk_table, folder, "failure_risk.csv")
+    tables.write_csv(risk_table, folder, RISK_FILE)
     report = {
         "status_counts": dict(risk_table.groupBy("health_status").count().collect()),
         "first_rows": [row.asDict() for row in risk_table.orderBy(ROW_ID).take(PREVIEW_ROWS)],
@@ -74,7 +77,7 @@ def prediction_alignment_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluation_leaderboard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The models ranked by error, with every measure. Also written as ``leaderboard.csv``."""
-    board = metrics.leaderboard(_stored_pairs(spark, data_dir))
+    board = metrics.leaderboard(_stored_pairs(spark, data_dir)).withColumnRenamed("within_pct", "within_5_pct")
     write_leaderboard(board, output_folder(spark, output_dir, "evaluation_leaderboard"))
     return board
 

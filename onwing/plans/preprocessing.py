@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -68,10 +69,17 @@ def preprocess_telemetry(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def causal_preprocess(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The model-ready table without anything that a live prediction could not know about its own engine."""
-    folder = output_folder(spark, output_dir, "causal_preprocess")
-    settings = PreprocessSettings(causal=True)
-    return _numbered_features(run_preprocessing(spark, tables.table_path(data_dir, "readings"), folder, settings))
+    """The model-ready table without anything that a live prediction could not know about its own engine.
+
+    The fleet-wide statistics and the choice of features come from the training engines alone, and are saved as
+    ``preprocessor.json``. So no held-out label, and no later held-out reading, changes any feature.
+    """
+    preprocessor = Preprocessor(PreprocessSettings(causal=True))
+    candidates = preprocessor.candidates(read_readings(spark, data_dir))
+    known, _ = splitting.hold_out(candidates.rows, read_table(spark, data_dir, "split_lists"))
+    path = files.join(output_folder(spark, output_dir, "causal_preprocess"), PREPROCESSOR_FILE)
+    preprocessor.fit_candidates(replace(candidates, rows=known)).save(spark, path)
+    return _numbered_features(preprocessor.transform_candidates(candidates))
 
 
 def apply_preprocessor(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import replace
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -19,9 +19,12 @@ from onwing.models.base import Model, Regressor
 from onwing.models.catalog import FAMILIES, Family, choose_families, load_model
 from onwing.models.data import InputScaler, TrainingSet, labelled
 from onwing.models.neighbours import NEIGHBOURS
+from onwing.models.tuning import Search
 from onwing.operators import features, splitting
-from onwing.operators.folds import with_consecutive_folds, with_engine_folds
+from onwing.operators.folds import N_FOLDS, with_consecutive_folds, with_engine_folds
+from onwing.operators.preprocessor import Preprocessor
 from onwing.operators.skew import literal_table
+from onwing.plans.preprocessing import PREPROCESSOR_FILE
 from onwing.schema import (
     CYCLE,
     ENGINE,
@@ -47,19 +50,6 @@ RESULTS_FILE = "training_results.json"
 N_NEIGHBOURS = 5
 FEWEST_DRAWS = 3
 
-# Comparing families fits each of them six times, so the standard comparison uses smaller models.
-_SMALL_FOREST = {"n_trees": 12, "max_depth": 8}
-_SHORT_BOOSTING = {"n_trees": 20, "learning_rate": 0.3}
-COMPARISON_SETTINGS = {
-    "random_forest": _SMALL_FOREST,
-    "extra_trees": _SMALL_FOREST,
-    "gradient_boosting": _SHORT_BOOSTING,
-    "subsampled_boosting": _SHORT_BOOSTING,
-    "leaf_limited_boosting": _SHORT_BOOSTING,
-    "svr": {"n_landmarks": 100, "tolerance": 1e-3},
-    "mlp": {"hidden_layers": (50,)},
-}
-
 
 def run_training(
     spark: SparkSession,
@@ -86,7 +76,8 @@ def run_model_comparison(
     output_dir: str,
     families: Sequence[str] | Mapping[str, Family] | None = None,
     tune: bool = False,
-    n_draws: int = tuning.DEFAULT_DRAWS,
+    search: Search = Search(),
+    n_folds: int = N_FOLDS,
     fold_by_engine: bool = False,
     spare_test_engines: bool = False,
 ) -> DataFrame:
@@ -100,8 +91,40 @@ def run_model_comparison(
     if spare_test_engines and split_lists_path:
         lists = tables.read_declared(spark, split_lists_path, "split_lists")
         unseen, _ = splitting.hold_out(unseen, lists.where(f"{SPLIT} = '{splitting.TEST}'"))
-    with_folds = with_engine_folds if fold_by_engine else with_consecutive_folds
-    return train_and_save(known, unseen, output_dir, chosen, tune, n_draws, with_folds).leaderboard(spark)
+    with_folds = partial(with_engine_folds if fold_by_engine else with_consecutive_folds, n_folds=n_folds)
+    return train_and_save(known, unseen, output_dir, chosen, search if tune else None, with_folds).leaderboard(spark)
+
+
+def run_file_training(
+    spark: SparkSession,
+    features_path: str,
+    labels_path: str,
+    output_dir: str,
+    validation_paths: Sequence[str] | None = None,
+    families: Sequence[str] | Mapping[str, Family] | None = None,
+    tune: bool = False,
+    search: Search = Search(),
+    n_folds: int = N_FOLDS,
+) -> DataFrame:
+    """Train or tune the named families, by default all, on separate feature and label files, and rank them.
+
+    ``validation_paths`` are a second pair of such files. Without them, families are ranked by cross-validation,
+    which an ``n_folds`` of 0 skips. See :func:`train_and_save` for what is written.
+    """
+    chosen = families if isinstance(families, Mapping) else choose_families(families)
+    known = split_files.read_paired(spark, features_path, labels_path)
+    unseen = split_files.read_paired(spark, *validation_paths) if validation_paths else known.where("false")
+    with_folds = partial(with_consecutive_folds, n_folds=n_folds) if n_folds or tune else None
+    return train_and_save(known, unseen, output_dir, chosen, search if tune else None, with_folds).leaderboard(spark)
+
+
+def run_preprocessed_training(spark: SparkSession, readings_path: str, output_dir: str, model: str = "ridge") -> None:
+    """Fit preprocessing and then a model of its features, and save them as ``preprocessor.json`` and ``model``."""
+    settings, preprocessor = choose_families([model])[model].default, Preprocessor()
+    processed = preprocessor.fit_transform(tables.read_telemetry(spark, readings_path))
+    with TrainingSet(processed, split_files.feature_columns(processed), standardise=False) as data:
+        settings.fit(data).save(spark, files.join(output_dir, MODEL_FOLDER))
+    preprocessor.save(spark, files.join(output_dir, PREPROCESSOR_FILE))
 
 
 def train_and_save(
@@ -109,11 +132,10 @@ def train_and_save(
     validation: DataFrame,
     output_dir: str,
     families: Mapping[str, Family],
-    tune: bool = False,
-    n_draws: int = tuning.DEFAULT_DRAWS,
+    search: Search | None = None,
     with_folds: Callable[[DataFrame], DataFrame] | None = None,
 ) -> comparison.Comparison:
-    """Train and compare families on all feature columns. ``with_folds`` adds the folds to cross-validate on.
+    """Train and compare families on all feature columns, tuned if there is a ``search``. ``with_folds`` adds folds.
 
     Writes each model to ``models/NAME``, the winner again to ``best_model``, the settings, fold scores and
     times to ``training_results.json``, and the ranking to ``leaderboard.csv``.
@@ -125,7 +147,7 @@ def train_and_save(
     tables.warn_of_nulls(n_rows, counts, "features")
 
     with TrainingSet(with_folds(labelled(training)) if with_folds else training, inputs) as data:
-        outcome = comparison.compare_families(data, validation, families, tune, n_draws)
+        outcome = comparison.compare_families(data, validation, families, search)
         for name, family in outcome.trained.items():
             family.model.save(spark, files.join(output_dir, MODELS_FOLDER, name))
         if outcome.winner:
@@ -157,14 +179,10 @@ def _folded_training_set(spark: SparkSession, data_dir: str) -> TrainingSet:
 
 
 def train_all_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """All eleven families, untuned, ranked by their error on held-out engines. See :func:`train_and_save`."""
-    families = {
-        name: replace(family, default=replace(family.default, **COMPARISON_SETTINGS.get(name, {})))
-        for name, family in FAMILIES.items()
-    }
+    """All eleven families at their defaults, ranked by their error on held-out engines. See :func:`train_and_save`."""
     folder = output_folder(spark, output_dir, "train_all_models")
-    board = run_model_comparison(spark, *_input_paths(data_dir), folder, families)
-    return board.drop("train_mape", "val_mape", "training_seconds", "n_over", "n_under")
+    board = run_model_comparison(spark, *_input_paths(data_dir), folder)
+    return board.drop("train_mape", "val_mape", "cv_train_mse", "n_candidates", "training_seconds", "n_over", "n_under")
 
 
 def _predict_held_out(spark: SparkSession, data_dir: str, output_dir: str | None, family: str) -> DataFrame:
@@ -277,7 +295,7 @@ def _search(
     """Tune a family on all labelled readings, saving the winner as ``model`` and all scores as ``search.json``."""
     folder = output_folder(spark, output_dir, f"{family}_search")
     with _folded_training_set(spark, data_dir) as data:
-        outcome = tuning.tune(data, FAMILIES[family].default, FAMILIES[family].space, n_draws)
+        outcome = tuning.tune(data, FAMILIES[family].default, FAMILIES[family].space, Search(n_draws))
         outcome.model.save(spark, files.join(folder, MODEL_FOLDER))
     files.write_json(spark, files.join(folder, "search.json"), outcome.report())
     return outcome.candidates
@@ -314,11 +332,6 @@ def random_search_boosting(
     return _ranked_candidates(spark, _search(spark, data_dir, output_dir, "gradient_boosting", n_draws), settings)
 
 
-def short_search_boosting(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """:func:`random_search_boosting` with the fewest draws, for a first look: 16 fits instead of 251."""
-    return random_search_boosting(spark, data_dir, output_dir, FEWEST_DRAWS)
-
-
 def grid_search_knn(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every number and weighting of neighbours, ranked by cross-validation. Saves the winner and ``search.json``."""
     return _ranked_candidates(spark, _search(spark, data_dir, output_dir, "knn"), {"k": "int", "weighting": "string"})

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from onwing.models import comparison
-from onwing.models.catalog import FAMILIES, Family, load_model
-from onwing.models.extra_trees import ExtraTrees
+from onwing.models.catalog import Family, choose_families, load_model
+from onwing.models.tuning import Search
 from onwing.operators import fleet, metrics, splitting
 from onwing.operators.folds import with_engine_folds
 from onwing.operators.ordered import OrderedGroups
@@ -32,7 +32,7 @@ _PROGRESS_FILE = "finished_stages.json"
 
 
 def _one_linear_and_one_tree_family() -> dict[str, Family]:
-    return {"ridge": FAMILIES["ridge"], "extra_trees": replace(FAMILIES["extra_trees"], default=ExtraTrees(20, 8))}
+    return choose_families(["ridge", "extra_trees"])
 
 
 @dataclass(frozen=True)
@@ -113,7 +113,7 @@ class _Stages:
     def train(self) -> None:
         """Save every model, and as ``best_model`` the one with the lowest validation error."""
         known, validation = self.read("processed", TRAIN), self.read("processed", VALIDATION)
-        tuning = {"tune": True, "with_folds": with_engine_folds} if self.settings.tune else {}
+        tuning = {"search": Search(), "with_folds": with_engine_folds} if self.settings.tune else {}
         outcome = training.train_and_save(known, validation, self.folder, self.settings.families, **tuning)
         if outcome.winner is None:
             raise RuntimeError(f"No model could be trained: {outcome.errors}")

@@ -10,7 +10,7 @@ from onwing.operators.scaling import Scaler
 from onwing.plans import preprocessing
 from onwing.schema import FAN_MARGIN, SENSORS
 from onwing.sources.tables import read_readings
-from tests.support import assert_same_rows, column, pandas_readings, read_csv_folder, read_json
+from tests.support import assert_same_rows, column, pandas_readings, read_csv_folder, read_json, run_sql, write_tables
 
 FEW_FEATURES = FeatureSettings(sensors=[FAN_MARGIN], windows=[3])
 
@@ -119,6 +119,17 @@ def test_causal_features_do_not_change_when_later_readings_arrive(narrow):
     assert_same_rows(preprocessor.transform(narrow.where("flight_cycle_number < 80")), with_hindsight)
 
 
+def test_held_out_labels_and_later_held_out_readings_change_no_causal_feature(spark, small_dir, tmp_path):
+    held_out = "engine_id IN (SELECT engine_id FROM split_lists WHERE split_name != 'train')"
+    earlier = f"""SELECT * REPLACE (IF({held_out}, 500 - rul, rul) AS rul) FROM readings
+        WHERE NOT {held_out} OR flight_cycle_number < 80"""
+    readings, lists = (run_sql(small_dir, query).to_pylist() for query in (earlier, "FROM split_lists"))
+    folders = small_dir, write_tables(tmp_path, readings=readings, split_lists=lists)
+    whole, early = (preprocessing.causal_preprocess(spark, folder).drop("rul") for folder in folders)
+    assert len(readings) < whole.count()
+    assert_same_rows(early, whole.join(early, "reading_id", "left_semi").toArrow())
+
+
 def test_the_job_takes_a_plain_csv_file_and_writes_all_its_outputs(spark, narrow, tmp_path, caplog):
     source = narrow.drop("reading_id").toPandas().assign(Unused=None).convert_dtypes()
     source.rename(columns={"engine_id": "Engine_ID", "rul": "RUL"}).to_csv(tmp_path / "in.csv", index=False)

@@ -54,17 +54,24 @@ def test_a_failed_search_falls_back_to_the_default_settings(spark):
     assert (outcome.model.settings, outcome.report()["error"]) == (FussyRidge(), "ArithmeticError: made to fail")
 
 
-def test_random_search_ranks_its_draws_and_saves_the_best(spark, odd_dir, tmp_path):
-    found = training.short_search_boosting(spark, odd_dir, tmp_path).toPandas().sort_values("rank_no")
+def test_random_search_ranks_its_fifty_draws_and_saves_the_best(spark, odd_dir, tmp_path, monkeypatch):
+    family = FAMILIES["gradient_boosting"]
+    short = SearchSpace({**family.space.options, "n_trees": (4, 8, 12)})
+    monkeypatch.setitem(FAMILIES, "gradient_boosting", replace(family, space=short))
+    found = training.random_search_boosting(spark, odd_dir, tmp_path).toPandas().sort_values("rank_no")
     labels = pandas_readings(odd_dir).rul.dropna()
-    assert list(found.rank_no) == [1, 2, 3] and found.cv_mse.is_monotonic_increasing
+    assert list(found.rank_no) == list(range(1, 51)) and found.cv_mse.is_monotonic_increasing
     assert found.cv_mse.iloc[0] < labels.var() / 2 and set(found.n_readings) == {len(labels)}
     assert load_model(spark, tmp_path / "model").settings == GradientBoosting(**found.iloc[0, 1:6])
     candidates = read_json(tmp_path / "search.json")["candidates"]
     assert [np.mean([fold["test_mse"] for fold in entry["folds"]]) for entry in candidates] == list(found.cv_mse)
 
 
-def test_all_families_beat_the_mean_and_can_be_evaluated_from_their_folders(spark, odd_dir, tmp_path, caplog):
+def test_all_families_beat_the_mean_and_are_evaluated_from_their_folders(spark, odd_dir, tmp_path, caplog, monkeypatch):
+    for name, family in FAMILIES.items():
+        if isinstance(family.default, GradientBoosting):
+            shorter = replace(family.default, n_trees=20, learning_rate=0.3)
+            monkeypatch.setitem(FAMILIES, name, replace(family, default=shorter))
     board = training.train_all_models(spark, odd_dir, tmp_path).toPandas().sort_values("rank_no")
     readings = pandas_readings(odd_dir).dropna(subset="rul")
     train, test = readings[~readings.held_out], readings[readings.held_out]
@@ -128,7 +135,18 @@ def test_evaluating_stored_models_writes_every_result(spark, odd_dir, tmp_path):
 
 def test_skipped_models_are_reported_with_their_unknown_features(spark, odd_dir, tmp_path):
     scoring.score_linear_models(spark, odd_dir, tmp_path)
-    assert read_json(tmp_path / "skipped_models.json") == {"outdated": ["bleed_flow"], "peeking": ["rul"]}
+    assert read_json(tmp_path / "skipped_models.json") == {
+        "outdated": "Unknown features: bleed_flow",
+        "peeking": "Unknown features: rul",
+    }
+
+
+def test_an_oversized_model_fails_alone(spark, small_dir, tmp_path, monkeypatch):
+    sizes = pd.read_parquet(f"{small_dir}/model_nodes.parquet").model_name.value_counts()
+    monkeypatch.setattr("onwing.models.stored.MAX_NODES", sizes.max() - 1)
+    board = scoring.evaluate_saved_models(spark, small_dir, tmp_path).toPandas().set_index("model_name")
+    assert board.failed[sizes.idxmax()] and board.rmse[sizes.index].notna().any()
+    assert read_json(tmp_path / "evaluation_results.json")[sizes.idxmax()]["error"].startswith("Too large to load")
 
 
 def test_the_worklist_ranks_each_engine_by_its_latest_reading(spark, medium_dir, tmp_path):
