@@ -97,7 +97,8 @@ def judge_urls(
     which defaults to :func:`host_links` of the pages. Hosts that no score reaches are allowed, and so are null and
     malformed URLs, whose host and path are empty. Repeated rows are judged alike.
 
-    A host is a seed if the rules allow, or block, more than half of its pages. A host known only from links
+    A host is a trusted seed if the rules allow more than half of its pages, and a blocked seed if rules for whole
+    hosts block more than half. Blocking one section says nothing against the rest. A host known only from links
     counts as its front page.
     """
     links = host_links(pages, url_column) if links is None else links.select("source", "target").dropna().distinct()
@@ -124,7 +125,9 @@ def _parsed(rules: DataFrame) -> DataFrame:
 
 def _with_rules(urls: DataFrame, rules: Stored, work: Workspace) -> DataFrame:
     """Add the deciding ``rule`` and its ``verdict``, or nulls. Domains are matched once per host."""
-    domains = "explode(transform(split(host, '[.]'), (label, n) -> substring_index(host, '.', -n - 1))) AS domain"
+    most_labels = rules.table.selectExpr("max(size(split(domain, '[.]')))").first()[0] or 1
+    suffixes = f"transform(sequence(1, {most_labels}), n -> substring_index(host, '.', -n))"
+    domains = f"explode(array_distinct({suffixes})) AS domain"
     fitting = rules.attach_to(urls.select("host").distinct().selectExpr("host", domains), "domain", ["host"])
     ranked = F.expr("sort_array(collect_list(struct(length(rule) AS size, verdict, rule, prefix)), false) AS rules")
     by_host = work.store(fitting.groupBy("host").agg(ranked))
@@ -135,12 +138,14 @@ def _with_rules(urls: DataFrame, rules: Stored, work: Workspace) -> DataFrame:
 
 def _seeds(ruled: DataFrame, edges: Stored, rules: Stored, work: Workspace) -> DataFrame:
     """(``host``, ``trusted``) for the hosts that the rules speak for or against."""
-    verdicts = ruled.select("host", "verdict")
+    decided = ["host", "rule", "verdict"]
+    verdicts = ruled.select(decided)
     if edges.n_rows:
         linked = edges.table.selectExpr("explode(array(source, target)) AS host").distinct()
         front_pages = linked.join(ruled.select("host").distinct(), "host", "anti").withColumn("path", F.lit("/"))
-        verdicts = verdicts.union(_with_rules(work.store(front_pages).table, rules, work).select("host", "verdict"))
-    majorities = [(2 * F.count_if(F.col("verdict") == name) > F.count("*")).alias(name) for name in (ALLOW, BLOCK)]
+        verdicts = verdicts.union(_with_rules(work.store(front_pages).table, rules, work).select(decided))
+    votes = {ALLOW: F.col("verdict") == ALLOW, BLOCK: (F.col("verdict") == BLOCK) & ~F.col("rule").like("%/_%")}
+    majorities = [(2 * F.count_if(vote) > F.count("*")).alias(name) for name, vote in votes.items()]
     by_host = verdicts.groupBy("host").agg(*majorities)
     return by_host.where(F.col(ALLOW) | F.col(BLOCK)).select("host", F.col(ALLOW).alias("trusted"))
 

@@ -33,16 +33,18 @@ def test_the_longest_fitting_rule_decides(spark):
         "x://net/#://org/fr/": ("net", "/", "net/", "block"),
         "http://É.org/fr/\n1": ("É.org", "/fr/\n1", "org/fr/", "allow"),
         "http://example.com/de/1": ("example.com", "/de/1", "example.com/de/", "block"),
+        "http://example.com/de/2": ("example.com", "/de/2", "example.com/de/", "block"),
         "http://example.com/de": ("example.com", "/de", None, "allow"),
-        f"http://{'a.' * 500}net/": (f"{'a.' * 500}net", "/", "net/", "block"),
+        f"http://{'a.' * 99_999}net/": (f"{'a.' * 99_999}net", "/", "net/", "block"),
         "example.net/": ("", "", None, "allow"),
         "": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
     }
     rows = [(number, url, None) for number, url in enumerate(expected)] + [(None, "ftp://b.net/", "<a " * 50_000)] * 2
     rules = rule_table(spark, queries.ALLOWED_URLS, queries.BLOCKED_URLS)
-    found = judge_urls(with_clashing_columns(table(spark, rows, PAGES)), with_clashing_columns(rules)).orderBy("page_id")
-    assert [row[1:5] for row in found.collect()] == [("b.net", "/", "net/", "block")] * 2 + list(expected.values())
+    found = judge_urls(with_clashing_columns(table(spark, rows, PAGES)), with_clashing_columns(rules))
+    judged = [row[1:5] for row in found.orderBy("page_id").collect()]
+    assert judged == [("b.net", "/", "net/", "block")] * 2 + list(expected.values())
 
 
 def test_links_are_read_from_anchors_but_not_from_comments_or_scripts(spark):
