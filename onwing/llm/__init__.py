@@ -10,6 +10,6 @@ Rules that all operators share:
 - Columns that an operator does not read never affect it, whatever their names. Where it adds columns to
   its input, they replace any of the same name.
 - An empty input gives an empty result with the usual columns.
-- Results follow from the data alone, not from its partitioning, so a task that is rerun gives the same rows.
-  Intermediate tables are written under ``spark.checkpoint.dir``.
+- Samples and salts come from hashes, and intermediate tables are written under ``spark.checkpoint.dir``. So a
+  task that is rerun after the loss of an executor gives the same rows.
 """

@@ -202,7 +202,7 @@ def _find_overlaps(
 
 def _extend(hits: DataFrame) -> DataFrame:
     """The stretches [start, stop) of words around hits that match an item over a whole window at least."""
-    matching = "array_position(array_append(zip_with({0}, item_{0}, (ours, theirs) -> ours = theirs), false), false) - 1"
+    matching = "array_position(array_append(zip_with({0}, item_{0}, (own, other) -> own = other), false), false) - 1"
     stretches = hits.withColumns(
         {
             "start": F.expr(f"position - ({matching.format('before')})"),

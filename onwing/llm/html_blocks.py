@@ -184,7 +184,7 @@ class _Reader:
 
     def add_text(self, text: str) -> None:
         if self._open[-1].role != Role.UNREAD:
-            text = html.unescape(_OVERLONG_REFERENCE.sub("�", text)) if "&" in text else text
+            text = html.unescape(_OVERLONG_REFERENCE.sub("\ufffd", text)) if "&" in text else text
             self._pieces.append((text, self._open[-1]))
             self._after_break = self._after_break and text.isspace()
 

@@ -13,7 +13,8 @@ from onwing.llm.html_blocks import split_blocks
 
 _MAIN, _OTHER = "main", "rest"
 # How a page marks its parts: by HTML5 elements, by telling class names, or not at all.
-_SEMANTIC, _NAMED, _BARE = _STYLES = range(3)
+_SEMANTIC, _NAMED, _BARE = range(3)
+_STYLES = (_SEMANTIC, _NAMED, _BARE)
 
 
 def labelled_pages(n_pages: int = 450, seed: int = 0) -> list[tuple[str, str]]:

@@ -7,7 +7,14 @@ import pytest
 
 from onwing.llm import queries, queries_sql, texts
 from onwing.llm.decontamination import drop_contaminated, measure_contamination, winnow
-from tests.llm.support import lower_ascii, made_up_text, run_corpus_sql, table, with_clashing_columns, without_broadcasts
+from tests.llm.support import (
+    lower_ascii,
+    made_up_text,
+    run_corpus_sql,
+    table,
+    with_clashing_columns,
+    without_broadcasts,
+)
 from tests.support import assert_same_rows
 
 ITEMS = "item_id bigint, text string"
@@ -75,4 +82,5 @@ def test_odd_rows(spark):
 
 def test_empty_tables(spark):
     assert measure_contamination(table(spark, []), table(spark, [(1, "a")], ITEMS)).collect() == []
-    assert measure_contamination(table(spark, [(1, "a")]), table(spark, [], ITEMS)).collect() == [(1, 1, 0, [], [], False)]
+    without_items = measure_contamination(table(spark, [(1, "a")]), table(spark, [], ITEMS))
+    assert without_items.collect() == [(1, 1, 0, [], [], False)]

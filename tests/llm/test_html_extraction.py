@@ -23,7 +23,8 @@ LAYOUTS = {
         {BODY}<aside><p>{CHATTER}</aside><footer>{OTHER}</footer></article><section id=comments><h2>Replies</h2>
         <article><p>{CHATTER}</p></article></section><form><p>{OTHER}<button>Send</button></form></main>""",
     "class names": f"""<body class="has-sidebar"><div class=cookieBanner><p>{OTHER}</div><div id=top-menu>{MENU}</div>
-        <div class="post tag-ads"><h1>{TITLE}</h1><div class=ad>{CHATTER}</div><div class=entry-content>{BODY}</div></div>
+        <div class="post tag-ads"><h1>{TITLE}</h1><div class=ad>{CHATTER}</div>
+        <div class=entry-content>{BODY}</div></div>
         <div class=comment><div class=content>{CHATTER}</div></div><div role=contentinfo>{OTHER}</div>""",
     "no names": f"""<div>{MENU}</div><div><h1>{TITLE}</h1>{BODY}{MENU}</div>
         <div><div><div><a href=/u>reader</a></div><p>{OTHER}</p></div></div><div>All rights reserved</div>""",
@@ -72,15 +73,16 @@ def test_accuracy_on_layouts_that_the_tree_has_not_seen(spark):
 
 
 def test_the_query_returns_exactly_the_articles(spark, medium_dir):
-    pages = pd.read_parquet(f"{medium_dir}/pages.parquet").merge(queries.main_texts(spark, medium_dir).toPandas(), "left")
-    for page in pages.itertuples():
+    found = queries.main_texts(spark, medium_dir).toPandas()
+    for page in pd.read_parquet(f"{medium_dir}/pages.parquet").merge(found, "left").itertuples():
         parts = re.split("</?(?:p|h1)>", re.search("(?s)<article>(.*)</article>", page.html)[1])
         blocks = [" ".join(html.unescape(re.sub("<[^>]*>", "", part)).split()) for part in parts]
         assert (page.text, page.n_chars) == ("\n".join(filter(None, blocks)), len(page.text))
 
 
 def test_a_tree_can_be_trained_on_other_labels(spark):
-    labelled = table(spark, [(f"<nav>{MENU}</nav>{BODY}", "Home\nWorld news")] * 20 + [(None, "")], "html string, main_text string")
+    rows = [(f"<nav>{MENU}</nav>{BODY}", "Home\nWorld news")] * 20 + [(None, "")]
+    labelled = table(spark, rows, "html string, main_text string")
     assert extract(spark, [f"{BODY}<nav>{MENU}</nav>"], train_block_classifier(labelled)) == ["Home\nWorld news"]
     with pytest.raises(ValueError, match="at most 5"):
         train_block_classifier(labelled, max_pages=5)

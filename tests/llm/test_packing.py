@@ -101,7 +101,8 @@ def test_the_query_cuts_checksums_and_fills_sequences(spark, small_dir, ids_of):
 
 
 def test_odd_rows_come_back_whole_from_their_sequences(spark, tokenizer_path, ids_of):
-    rows = [(1, None), (2, ""), (3, " a" * 15), (4, " a" * 16), (5, made_up_text(3000, 5)), (None, "né"), *[(6, "x")] * 2]
+    rows = [(1, None), (2, ""), (3, " a" * 15), (4, " a" * 16), (5, made_up_text(3000, 5))]
+    rows += [(None, "né"), (6, "x"), (6, "x")]
     pieces = packing.cut_into_pieces(with_clashing_columns(table(spark, rows)), tokenizer_path, capacity=16)
     placed = packing.pack_pieces(with_clashing_columns(pieces), capacity=16)
     sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in packing.assemble_sequences(placed).collect()}

@@ -24,7 +24,7 @@ def test_a_pair_table_learns_what_no_single_feature_tells():
     features = np.random.default_rng(0).random((6000, 4))
     labels = ((features[:, 1] > 0.5) ^ (features[:, 3] > 0.5)).astype(float)
     with_pairs, without = (AdditiveModel.fit(features[:4000], labels[:4000], Boosting(n_pairs=n)) for n in (1, 0))
-    accuracy = [np.mean(model.probabilities(features[4000:]).round() == labels[4000:]) for model in (with_pairs, without)]
+    accuracy = [np.mean(fit.probabilities(features[4000:]).round() == labels[4000:]) for fit in (with_pairs, without)]
     assert (1, 3) in with_pairs.tables and accuracy[0] > 0.95 > 0.6 > accuracy[1]
 
 
@@ -43,13 +43,15 @@ def test_accuracy_on_held_out_documents_whose_labels_have_no_influence(spark, me
     assert scores.score.between(0, 1).all() and (unseen.predicted == unseen.quality).mean() > 0.95
 
     (tmp_path / "documents.parquet").symlink_to(f"{medium_dir}/documents.parquet")
-    labels.assign(quality=labels.quality ^ labels.held_out)[["doc_id", "quality"]].to_parquet(tmp_path / "labels.parquet")
+    spoiled = labels.assign(quality=labels.quality ^ labels.held_out)
+    spoiled[["doc_id", "quality"]].to_parquet(tmp_path / "labels.parquet")
     again = queries.quality_scores(spark, tmp_path).toPandas().sort_values("doc_id", ignore_index=True)
     pd.testing.assert_frame_equal(again, scores)
 
 
 def test_odd_rows_and_a_bounded_sample(spark, monkeypatch):
-    good, junk = [made_up_text(40, number) for number in range(100)], [f"{'$$$ ' * number}!" for number in range(5, 105)]
+    good = [made_up_text(40, number) for number in range(100)]
+    junk = [f"{'$$$ ' * number}!" for number in range(5, 105)]
     rows = [*enumerate(good + junk), *[(0, good[0])] * 100, (300, None), (301, ""), (None, made_up_text(300_000, 0))]
     labels = [(number, int(number < 100)) for number in range(200)] + [(0, 1), (1, None), (None, 0), (2, 7), (999, 0)]
     docs, sizes, fit = with_clashing_columns(table(spark, rows)), [], AdditiveModel.fit

@@ -34,7 +34,8 @@ def test_the_query_places_every_document_without_a_shuffle_or_python(spark, medi
     result = queries.shard_assignments(spark, medium_dir)
     assert not PYTHON_NODES.search(plan_of(result)) and "hashpartitioning" not in plan_of(result)
     rows, owners = result.collect(), ShardTable.fill(queries.N_SHARDS).owners
-    assert len({row.doc_id for row in rows}) == len(rows) == spark.read.parquet(f"{medium_dir}/documents.parquet").count()
+    n_documents = spark.read.parquet(f"{medium_dir}/documents.parquet").count()
+    assert len({row.doc_id for row in rows}) == len(rows) == n_documents
     assert all(row.shard == owners[row.slot] for row in rows)
     assert max(Counter(row.shard for row in rows).values()) < 2.5 * len(rows) / queries.N_SHARDS
 
@@ -50,4 +51,5 @@ def test_odd_rows_and_an_empty_table(spark):
 def test_written_shards_hold_their_own_rows(spark, tmp_path):
     docs, lookup = spark.range(500).selectExpr("id AS doc_id"), ShardTable.fill(4, 101)
     write_shards(docs, lookup, str(tmp_path / "shards"))
-    assert sorted(spark.read.parquet(str(tmp_path / "shards")).collect()) == sorted(assign_shards(docs, lookup).collect())
+    written = spark.read.parquet(str(tmp_path / "shards"))
+    assert sorted(written.collect()) == sorted(assign_shards(docs, lookup).collect())

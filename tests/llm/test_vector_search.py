@@ -64,4 +64,5 @@ def test_odd_rows_ties_and_too_few_candidates(spark):
 def test_empty_tables_and_a_single_vector(spark):
     nothing, one = table(spark, [], VECTORS), table(spark, [(1, [1.0])], VECTORS)
     index = build_index(one)
-    assert search(build_index(nothing), one).collect() == search(index, nothing).collect() == search(index, one).collect() == []
+    assert search(build_index(nothing), one).collect() == []
+    assert search(index, nothing).collect() == search(index, one).collect() == []
