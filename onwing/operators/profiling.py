@@ -19,6 +19,7 @@ from onwing.operators.ordered import OrderedGroups, Running, with_rank
 from onwing.operators.quantiles import QUARTILE_LEVELS, quantiles_of
 from onwing.operators.skew import Lookup, key_hash, literal_table
 from onwing.schema import CYCLE, ENGINE, FAN_MARGIN, HPT_TEMPERATURE, LABEL, ROW_ID, STATE
+from onwing.sources.scratch import materialize
 
 # The relative rank error of approximate quantiles is one over this.
 QUANTILE_ACCURACY = 10_000
@@ -102,9 +103,11 @@ def row_quality(readings: DataFrame) -> dict[str, int]:
 def repeated_readings(readings: DataFrame) -> DataFrame:
     """The readings equal to an earlier one in all but their id, with ``first_reading_id`` and ``copy_no``."""
     content = _content_columns(readings)
-    # The hash leads the key only to make sorting cheap; equality is decided by the columns themselves.
+    # The hash only picks the few rows that are worth shuffling whole; equality is decided by the columns themselves.
     hashed = readings.withColumn("_content_hash", key_hash(content))
-    copies = OrderedGroups.of(hashed, ["_content_hash", *content], [ROW_ID]).running(
+    seen_twice = Lookup.of_growing(hashed.groupBy("_content_hash").count().where("count > 1").drop("count"))
+    suspects = materialize(seen_twice.attach_to(hashed, ["_content_hash"], "left_semi"))
+    copies = OrderedGroups.of(suspects, ["_content_hash", *content], [ROW_ID]).running(
         {"first_reading_id": (Running.MIN, ROW_ID), "copy_no": (Running.COUNT, None)}
     )
     return sql.assign(copies.result(), {"copy_no": "copy_no - 1"}).where("copy_no > 0").drop("_content_hash")

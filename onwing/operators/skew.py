@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from onwing import cluster
 from onwing.functions import sql
@@ -22,6 +22,7 @@ KEY_HASH = "_key_hash"
 MAX_PIECES = 65_536
 _PIECES_PER_PARTITION = 4
 _MAX_BROADCAST_BYTES = 32 << 20
+_UNBOUNDED_TYPES = (StringType, BinaryType, ArrayType, MapType, StructType)
 
 
 def literal_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
@@ -113,6 +114,19 @@ def salt_heavy_keys(
     )
 
 
+def _head_within_bytes(df: DataFrame, n_rows: int) -> pa.Table | None:
+    """The first rows, or None if their texts and nested values exceed the broadcast limit. An executor checks that."""
+    head = df.limit(n_rows)
+    unbounded = [field.name for field in df.schema if isinstance(field.dataType, _UNBOUNDED_TYPES)]
+    if not unbounded:
+        return head.toArrow()
+    size = " + ".join(f"coalesce(octet_length(string({sql.quote(name)})), 0L)" for name in unbounded)
+    placed = sql.assign(head, {"_part": "spark_partition_id()", "_place": "monotonically_increasing_id()"})
+    measured = sql.assign(placed, {"_fits": f"sum({size}) OVER (PARTITION BY _part) <= {_MAX_BROADCAST_BYTES}"})
+    rows = measured.where("_fits OR _place = 0").drop("_part", "_place").toArrow()
+    return rows.drop_columns("_fits") if not rows.num_rows or rows["_fits"][0].as_py() else None
+
+
 @dataclass(frozen=True)
 class Lookup:
     """A summary table that has been computed and measured.
@@ -144,8 +158,8 @@ class Lookup:
     @classmethod
     def _if_small(cls, summary: DataFrame) -> Lookup | None:
         limit = cluster.broadcast_rows(summary.sparkSession)
-        head = summary.limit(limit + 1).toArrow()
-        if head.num_rows > limit or head.nbytes > _MAX_BROADCAST_BYTES:
+        head = _head_within_bytes(summary, limit + 1)
+        if head is None or head.num_rows > limit or head.nbytes > _MAX_BROADCAST_BYTES:
             return None
         return cls(_from_arrow(summary.sparkSession, head, summary.schema), head)
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from onwing.cluster import run_together
+from onwing.functions import sql
 from onwing.schema import TELEMETRY_TYPES
 from onwing.sources import tables, uploads
-from onwing.sources.scratch import output_folder
+from onwing.sources.scratch import materialize, output_folder
 
 
 def run_ingestion(spark: SparkSession, input_path: str, output_dir: str) -> DataFrame:
@@ -17,7 +18,7 @@ def run_ingestion(spark: SparkSession, input_path: str, output_dir: str) -> Data
     or lack a required column), and warns of columns without any value.
     """
     received = uploads.read_uploads(spark, input_path)
-    lines = uploads.parse_lines(received)
+    lines = materialize(sql.assign(uploads.parse_lines(received), {"line": "IF(reason IS NULL, NULL, line)"}))
     typed = uploads.good_lines(lines).select("upload_id", "line_no", *TELEMETRY_TYPES)
     telemetry, *_ = run_together(
         spark,
