@@ -29,6 +29,9 @@ from onwing.streaming.ingestion import run_upload_merge
 from onwing.streaming.runtime import StreamSettings
 from onwing.streaming.scoring import DEPLOYED_MODEL, run_error_monitor, run_risk_scoring
 
+# Unix sockets to the Python workers take tens of milliseconds off each of training's many short passes.
+_SESSION_SETTINGS = {"spark.ui.enabled": "false", "spark.python.unix.domain.socket.enabled": "true"}
+
 
 class _Command:
     """A subcommand whose arguments are passed by name to a job."""
@@ -170,7 +173,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(parser.parse_args(argv))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("onwing").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName("onwing").config("spark.ui.enabled", "false").getOrCreate()
+    spark = SparkSession.builder.appName("onwing").config(map=_SESSION_SETTINGS).getOrCreate()
     try:
         result = arguments.pop("command").run(spark, arguments)
     except (FileNotFoundError, EngineNotFoundError) as error:

@@ -70,10 +70,17 @@ def _without_length(trial: Trial[GradientBoosting]) -> Trial[GradientBoosting]:
     return replace(trial, settings=replace(trial.settings, n_trees=0, min_split=min_split))
 
 
+def _tasks_per_pass(n_rows: int, trials: Sequence[Trial[GradientBoosting]]) -> int:
+    """The most tasks that each have enough rows to be worth starting, and worth the histograms that they return."""
+    n_leaves = max(min(2**trial.settings.max_depth, trial.settings.max_leaves or math.inf) for trial in trials)
+    return max(2, math.ceil(n_rows / max(_PAIRS_AT_ONCE / len(trials), 2 * N_BINS * n_leaves)))
+
+
 def _boost(data: TrainingSet, bins: Bins, trials: Sequence[Trial[GradientBoosting]]) -> list[list[Tree]]:
     """The trees of some models of equal depth, of which those with more trees come first."""
     bases = np.array([data.label_summary(trial.held_out_fold).mean for trial in trials])
-    start = data.blocks.map(lambda block: _Residuals(bins.encode(block), block.labels - bases[:, None]))
+    blocks = data.blocks.coalesce(_tasks_per_pass(data.n_rows, trials))
+    start = blocks.map(lambda block: _Residuals(bins.encode(block), block.labels - bases[:, None]))
     cached, trees = [start.persist(StorageLevel.MEMORY_AND_DISK)], [[] for _ in trials]
     try:
         for tree_no in range(trials[0].settings.n_trees):

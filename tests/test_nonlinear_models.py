@@ -288,23 +288,30 @@ def test_loading_a_missing_model_is_an_error(spark, tmp_path):
         load_model(spark, tmp_path / "absent")
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        training.train_random_forest,
-        training.fit_extra_trees,
-        training.fit_gradient_boosting,
-        training.fit_subsampled_boosting,
-        training.fit_leaf_limited_boosting,
-        training.fit_svr,
-        training.fit_mlp,
-    ],
-)
-def test_accuracy_on_unseen_engines_is_at_least_that_of_least_squares(spark, medium_dir, query):
+HELD_OUT_QUERIES = [
+    training.fit_leaf_limited_boosting,
+    training.fit_subsampled_boosting,
+    training.fit_gradient_boosting,
+    training.train_random_forest,
+    training.fit_extra_trees,
+    training.fit_svr,
+    training.fit_mlp,
+]
+
+
+@pytest.fixture(scope="module")
+def held_out_predictions(spark, medium_dir):
+    """Trained side by side, since a booster's short passes leave most cores idle."""
+    found = cluster.map_together(spark, lambda query: query(spark, medium_dir).toPandas(), HELD_OUT_QUERIES)
+    return dict(zip(HELD_OUT_QUERIES, found))
+
+
+@pytest.mark.parametrize("query", HELD_OUT_QUERIES)
+def test_accuracy_on_unseen_engines_is_at_least_that_of_least_squares(held_out_predictions, medium_dir, query):
     readings = pandas_readings(medium_dir)
     train, test = readings[~readings.held_out].dropna(subset="rul"), readings[readings.held_out]
     least_squares = ridge_predictions(standardise(train, train), train.rul, standardise(test, train), alpha=1e-9)
-    found = query(spark, medium_dir).toPandas().sort_values("reading_id")
+    found = held_out_predictions[query].sort_values("reading_id")
     assert list(found.reading_id) == list(test.reading_id)
     assert np.isfinite(found.predicted_rul).all()
     assert rmse(found.predicted_rul - found.rul) < rmse(least_squares - test.rul)
