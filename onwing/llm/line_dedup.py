@@ -28,8 +28,8 @@ _CONTROL_SPACE = "\t\r\f\v"
 _CHAR_BYTES = 2
 # Shingles hashed per exploded row. The aggregation's cost per row is shared among them.
 _SHINGLES_PER_ROW = 32
-# Comparisons are dealt out in tiles, which have about so many lines on either side at most.
-_BLOCK_LINES = 128
+# Comparisons are dealt out in blocks of about so many lines at most.
+_BLOCK_LINES = 256
 
 
 @dataclass(frozen=True)
@@ -88,8 +88,9 @@ def remove_duplicate_lines(
     with Workspace(docs.sparkSession) as work:
         signed = work.store(_band_buckets(lines, similarity))
         members = work.store(_in_shared_buckets(signed, work))
-        occurrences = work.store(_suspect_occurrences(lines, signed, members, work))
-        roots = _similar_lines(members, occurrences, similarity, work)
+        weights = work.store(members.table.groupBy("line").agg(F.sum("count").alias("weight")))
+        occurrences = work.store(_suspect_occurrences(lines, signed, weights, work))
+        roots = _similar_lines(_followers(members, weights, work), occurrences, similarity, work)
         removals = retain(_later_occurrences(occurrences, roots, work))
 
     def cut(rows: DataFrame, finding: Column) -> DataFrame:
@@ -125,7 +126,7 @@ def _trimmed(line: Column) -> Column:
 
 
 def _encoded(content: str) -> str:
-    return f"encode(make_valid_utf8({content}), 'UTF-16BE')"
+    return f"encode({content}, 'UTF-16BE')"
 
 
 def _last_start(chars: str, similarity: LineSimilarity) -> str:
@@ -160,100 +161,115 @@ def _band_buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
         *[F.expr(minimum).alias(f"m{place}") for place, minimum in enumerate(minima)],
     )
     buckets = [F.xxhash64(F.lit(no), *[f"m{place}" for place in band]) for no, band in enumerate(similarity.bands)]
-    return signatures.select("line", "repeated", F.array(*buckets).alias("buckets"))
+    return signatures.select("line", "repeated", *[bucket.alias(f"band{no}") for no, bucket in enumerate(buckets)])
 
 
 def _in_shared_buckets(signed: Stored, work: Workspace) -> DataFrame:
-    """(``bucket``, ``line``) for the buckets that hold several distinct lines."""
-    placed = signed.table.select(F.explode("buckets").alias("bucket"), "line")
-    shared = work.store(placed.groupBy("bucket").count().where("count > 1").select("bucket"))
+    """(``bucket``, ``line``, ``count``) for the buckets that hold several distinct lines."""
+    bands = signed.table.drop("line", "repeated").columns
+    placed = signed.table.unpivot("line", bands, "band", "bucket").drop("band")
+    shared = work.store(placed.groupBy("bucket").count().where("count > 1"))
     return shared.attach_to(placed, "bucket", ["line"])
 
 
-def _suspect_occurrences(lines: DataFrame, signed: Stored, members: Stored, work: Workspace) -> DataFrame:
+def _suspect_occurrences(lines: DataFrame, signed: Stored, weights: Stored, work: Workspace) -> DataFrame:
     """The occurrences of lines that repeat or share a bucket. Only the latter keep their ``content``."""
     repeated = signed.table.where("repeated").select("line", F.lit(False).alias("compared"))
-    compared = members.table.select("line", F.lit(True).alias("compared"))
+    compared = weights.table.select("line", F.lit(True).alias("compared"))
     suspects = work.store(repeated.union(compared).groupBy("line").agg(F.max("compared").alias("compared")))
     found = suspects.attach_to(lines, "line", [DOCUMENT, "line_no"])
     return found.select(DOCUMENT, "line_no", "line", F.when(F.col("compared"), F.col("content")).alias("content"))
 
 
-def _similar_lines(members: Stored, occurrences: Stored, similarity: LineSimilarity, work: Workspace) -> Stored:
-    """The components that comparing all bucket mates would give, without comparing them all.
+def _followers(members: Stored, weights: Stored, work: Workspace) -> DataFrame:
+    """(``line``, ``leader``, ``leader_weight``) for all lines of each bucket but its heaviest, which is the leader.
+
+    A line's weight is the total size of its buckets. In a family of variants the original is the heaviest, and
+    it is also the one that most of the others are linked to.
+    """
+    heaviest = F.max_by("line", F.expr("weight + pmod(line, 65536) / 65536")).alias("leader")
+    weighed = weights.attach_to(members.table, "line", ["bucket"]).groupBy("bucket")
+    leaders = work.store(weighed.agg(heaviest, F.max("weight").alias("leader_weight")))
+    return leaders.attach_to(members.table, "bucket", ["line"]).where("line != leader").drop("bucket", "count")
+
+
+def _similar_lines(followers: DataFrame, occurrences: Stored, similarity: LineSimilarity, work: Workspace) -> Stored:
+    """Components that hold every link between bucket mates, without comparing them all.
 
     Each line is first compared with the leader of each of its buckets, which joins a family of variants in
-    linear time. After that, only bucket mates that are still in different components can add anything.
+    linear time. After that, only followers that are still in different components can add anything.
+    """
+    texts = occurrences.table.where("content IS NOT NULL").select("line", "content").distinct()
+    variants = work.store(_differences(followers, texts, similarity)).table
+    linked = variants.where(_reaches("size + leader_size", "size(changes)", similarity))
+    roots = union_find.connected_components(linked.selectExpr("leader AS a", "line AS b"), work)
+
+    further = _links_across_components(union_find.find(variants, "line", roots, into="component"), similarity, work)
+    return union_find.connected_components(further, work, so_far=roots)
+
+
+def _differences(followers: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """For each ``leader`` and ``line``, the sizes of their shingle sets and the ``changes``: the shingles of only one.
+
+    Followers are gathered in blocks of bounded size, and the leader is shingled once per block.
     """
-    texts = occurrences.table.where("content IS NOT NULL").select("line", "content")
-    contents = work.store(texts.distinct())
-    tried = work.store(_pairs_with_leaders(members, work))
-    roots = union_find.connected_components(_confirmed(tried, contents, similarity, work), work)
-
-    labelled = union_find.find(members.table, "line", roots, into="component")
-    undecided = work.store(_pairs_across_components(labelled, work).join(tried.table, ["a", "b"], "anti"))
-    if not undecided.n_rows:
-        return roots
-    further = _confirmed(undecided, contents, similarity, work)
-    return union_find.connected_components(further.unionByName(union_find.as_links(roots)), work)
-
-
-def _pairs_with_leaders(members: Stored, work: Workspace) -> DataFrame:
-    """Each line ``b`` with the smallest line ``a`` of each of its buckets."""
-    leaders = work.store(members.table.groupBy("bucket").agg(F.min("line").alias("leader")))
-    followers = leaders.attach_to(members.table, "bucket", ["line"]).where("line != leader")
-    by_line = followers.groupBy("line").agg(F.collect_set("leader").alias("leaders"))
-    return by_line.selectExpr("explode(leaders) AS a", "line AS b", "array_min(leaders) AS family")
-
-
-def _pairs_across_components(labelled: DataFrame, work: Workspace) -> DataFrame:
-    """Bucket mates in different components. Those in a bucket's main component never meet each other."""
-    sizes = labelled.groupBy("bucket", "component").count()
-    buckets = sizes.groupBy("bucket").agg(
+    block = f"pmod(line, ceil(leader_weight / {_BLOCK_LINES})) AS block"
+    pairs = followers.selectExpr("leader", "line", block)
+    wanted = pairs.selectExpr("leader", "block", "explode(array(leader, line)) AS line").distinct()
+    blocks = wanted.join(texts, "line").groupBy("leader", "block").agg(
+        F.expr("collect_list(if(line = leader, content, NULL))[0] AS leading"),
+        F.expr("collect_list(if(line = leader, NULL, struct(line, content))) AS following"),
+    )
+    shingled = blocks.withColumn("theirs", _once(_shingles("leading", similarity)))
+    shingled = shingled.withColumn("leader_size", _once(F.size(F.array_distinct("theirs"))))
+    rows = shingled.select("leader", "theirs", "leader_size", F.inline("following"))
+    rows = rows.withColumn("own", _once(_shingles("content", similarity)))
+    rows = rows.withColumn("gained", _once(F.array_except("own", "theirs")))
+    rows = rows.withColumn("lost", _once(F.array_except("theirs", "own")))
+    size = "leader_size + size(gained) - size(lost) AS size"
+    return rows.selectExpr("leader", "line", "leader_size", size, "concat(gained, lost) AS changes")
+
+
+def _shingles(content: str, similarity: LineSimilarity) -> Column:
+    starts = f"sequence(1, {_last_start('chars', similarity)}, {_CHAR_BYTES})"
+    shingle = f"xxhash64(substring(chars, start, {similarity.shingle_chars * _CHAR_BYTES}))"
+    # As a column instead of a lambda's variable, the encoded text would be copied for each shingle.
+    return F.expr(f"transform(array({_encoded(content)}), chars -> transform({starts}, start -> {shingle}))[0]")
+
+
+def _reaches(total: str, differing: str, similarity: LineSimilarity) -> Column:
+    """Whether two sets with this total size, and so many shingles in only one of them, are similar enough."""
+    return F.expr(f"(({total}) - ({differing})) / (({total}) + ({differing}))") >= similarity.threshold
+
+
+def _links_across_components(labelled: DataFrame, similarity: LineSimilarity, work: Workspace) -> DataFrame:
+    """Links between the components of a leader's similar followers. Those in the largest never meet each other.
+
+    Two lines differ in exactly the shingles in which their changes to a common leader differ, so these short lists
+    give the exact similarity. Many followers are compared block by block.
+    """
+    sizes = labelled.groupBy("leader", "component").count()
+    buckets = sizes.groupBy("leader").agg(
         F.max_by("component", "count").alias("main"),
         F.ceil(F.sum("count") / _BLOCK_LINES).alias("blocks"),
         F.ceil((F.sum("count") - F.max("count")) / _BLOCK_LINES).alias("stray_blocks"),
     )
-    mixed = work.store(buckets.where("stray_blocks > 0")).attach_to(labelled, "bucket", ["line"])
+    mixed = work.store(buckets.where("stray_blocks > 0")).attach_to(labelled, "leader", ["line"])
     strays = mixed.where("component != main").selectExpr(
-        "bucket",
-        "line AS stray",
-        "component AS stray_component",
+        "leader",
+        "component AS a",
+        "size AS stray_size",
+        "changes AS stray_changes",
         "pmod(line, stray_blocks) AS stray_block",
         "explode(sequence(0, blocks - 1)) AS block",
     )
     mates = mixed.selectExpr("*", "pmod(line, blocks) AS block", "explode(sequence(0, stray_blocks - 1)) stray_block")
-    pairs = strays.join(mates, ["bucket", "block", "stray_block"])
-    across = pairs.where("component = main OR component < stray_component")
-    ends = F.least("stray", "line").alias("a"), F.greatest("stray", "line").alias("b")
-    return across.groupBy(*ends).agg(F.min("main").alias("family"))
-
-
-def _confirmed(pairs: Stored, contents: Stored, similarity: LineSimilarity, work: Workspace) -> DataFrame:
-    """The pairs (``a``, ``b``) whose whole shingle sets reach the threshold.
-
-    Pairs of one ``family`` have many lines in common. They are cut into tiles of bounded size, and each line is
-    fetched and shingled once per tile.
-    """
-    blocks = [F.ceil(F.count_distinct(side) / _BLOCK_LINES).alias(f"blocks_{side}") for side in "ab"]
-    large = work.store(pairs.table.groupBy("family").agg(*blocks).where("blocks_a > 1 OR blocks_b > 1"))
-    tile = "xxhash64(family, pmod(a, blocks_a), pmod(b, blocks_b)) AS tile"
-    tiled = large.attach_to(pairs.table, "family", ["a", "b"], "left").selectExpr(tile, "struct(a, b) AS pair")
-    tiles = work.store(tiled.groupBy("tile").agg(F.collect_list("pair").alias("pairs"))).table
-
-    wanted = tiles.selectExpr("tile", "explode(array_union(pairs.a, pairs.b)) AS line")
-    fetched = contents.attach_to(wanted, "line", ["tile"]).groupBy("tile")
-    filled = fetched.agg(F.collect_list(F.struct("line", "content")).alias("lines")).join(tiles, "tile")
-
-    width = similarity.shingle_chars * _CHAR_BYTES
-    starts = f"sequence(1, {_last_start('chars', similarity)}, {_CHAR_BYTES})"
-    shingles = f"array_distinct(transform({starts}, start -> xxhash64(substring(chars, start, {width}))))"
-    sets = f"transform(transform(lines.content, content -> {_encoded('content')}), chars -> {shingles})"
-    sizes = """transform(pairs, pair -> named_struct(
-        'a', pair.a, 'b', pair.b,
-        'total', size(sets[pair.a]) + size(sets[pair.b]), 'either', size(array_union(sets[pair.a], sets[pair.b]))))"""
-    counted = filled.selectExpr(f"inline(transform(array(map_from_arrays(lines.line, {sets})), sets -> {sizes})[0])")
-    return counted.where(F.expr("(total - either) / either") >= similarity.threshold).select("a", "b")
+    at_least = "abs(size(changes) - size(stray_changes))"
+    exactly = "size(changes) + size(stray_changes) - 2 * size(array_intersect(stray_changes, changes))"
+    similar = [_reaches("size + stray_size", differing, similarity) for differing in (at_least, exactly)]
+    pairs = strays.join(mates, ["leader", "block", "stray_block"])
+    linked = pairs.where(F.expr("component = main OR component < a") & similar[0] & similar[1])
+    return linked.selectExpr("a", "component AS b").distinct()
 
 
 def _later_occurrences(occurrences: Stored, roots: Stored, work: Workspace) -> DataFrame:

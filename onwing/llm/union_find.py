@@ -10,10 +10,11 @@ from onwing.llm.workspace import Stored, Workspace
 _JUMPS_PER_PASS = 3
 
 
-def connected_components(links: DataFrame, work: Workspace) -> Stored:
+def connected_components(links: DataFrame, work: Workspace, so_far: Stored | None = None) -> Stored:
     """Label the graph whose edges are the rows (``a``, ``b``) with the smallest node of each component.
 
-    The result has a row (``node``, ``root``) for every node that is not itself that smallest node.
+    The result has a row (``node``, ``root``) for every node that is not itself that smallest node. To extend an
+    earlier result, give it as ``so_far``, with links between its roots.
 
     In each pass, every node is hooked to its smallest neighbour, the paths are compressed, and the links
     are redrawn between the roots. Every tree merges with another within two passes, so their number is
@@ -21,7 +22,7 @@ def connected_components(links: DataFrame, work: Workspace) -> Stored:
     keys are salted.
     """
     edges = work.store(_oriented(links))
-    roots = None
+    roots = so_far
     while True:
         hooks = edges.table.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("root"))
         merged = _compress(work.store(hooks), work)
