@@ -78,26 +78,24 @@ def candidate_links(sets: Stored, forest: Forest, work: Workspace) -> DataFrame:
     A node gives fewer links than it has sets.
     """
     signatures = sets.table.select("set_id", "tokens")
-    placed = signatures.withColumn("node", F.expr(f"explode(sequence(1L, {forest.trees(sets.n_rows)}L))"))
-    leaves, dense_links = [], []
-    for passes_left in reversed(range(forest.passes(sets.n_rows))):
-        members = _descend(placed, forest)
-        sizes = members.groupBy("node").agg(F.count("*").alias("size"), F.min("set_id").alias("leader"))
-        shared = work.store(work.store(sizes.where("size > 1")).attach_to(members, "node", ["set_id"])).table
-        small = F.col("size") <= forest.leaf_size
-        leaves.append(shared.where(small).select("node", "set_id"))
-        if shared.where(~small).isEmpty():
+    in_roots = signatures.withColumn("node", F.expr(f"explode(sequence(1L, {forest.trees(sets.n_rows)}L))"))
+    shared = _shared_nodes(_descend(in_roots, forest), work)
+    # Most sets are alone in all their nodes by now, and their signatures are not needed again.
+    accompanied = work.store(shared.select("set_id").distinct())
+    signatures = work.store(signatures.join(accompanied.join_side, "set_id", "semi")).table
+
+    is_leaf = F.col("size") <= forest.leaf_size
+    leaves, large, dense = [shared.where(is_leaf)], shared.where(~is_leaf), []
+    for _ in range(forest.passes(sets.n_rows) - 1):
+        if large.isEmpty() or not (sparse := work.store(_sparse_nodes(large, signatures, forest, work))).n_rows:
             break
-        large = shared.where(~small)
-        if passes_left:
-            sparse = work.store(_sparse_nodes(large, signatures, forest, work))
-            placed = sparse.attach_to(large, "node", ["set_id"], "semi").join(signatures, "set_id")
-            large = sparse.attach_to(large, "node", ["set_id"], "anti")
-        dense_links.append(large.selectExpr("leader AS a", "set_id AS b"))
-        if not passes_left or not sparse.n_rows:
-            break
-    leaf_links = _compare_leaves(reduce(DataFrame.union, leaves), signatures, forest)
-    return reduce(DataFrame.union, dense_links, leaf_links)
+        dense.append(sparse.attach_to(large, "node", ["set_id"], "anti"))
+        branching = sparse.attach_to(large, "node", ["set_id"], "semi").join(signatures, "set_id")
+        shared = _shared_nodes(_descend(branching, forest), work)
+        leaves.append(shared.where(is_leaf))
+        large = shared.where(~is_leaf)
+    to_leaders = reduce(DataFrame.unionByName, dense, large).selectExpr("leader AS a", "set_id AS b")
+    return _compare_leaves(reduce(DataFrame.unionByName, leaves), signatures, forest).union(to_leaders)
 
 
 def links_to_roots(ids: np.ndarray, roots: np.ndarray) -> pa.RecordBatch:
@@ -116,6 +114,12 @@ def _descend(placed: DataFrame, forest: Forest) -> DataFrame:
     return placed.select("node", "set_id")
 
 
+def _shared_nodes(members: DataFrame, work: Workspace) -> DataFrame:
+    """The members of the nodes that have several, each with its node's ``size`` and smallest set as ``leader``."""
+    sizes = members.groupBy("node").agg(F.count("*").alias("size"), F.min("set_id").alias("leader"))
+    return work.store(work.store(sizes.where("size > 1")).attach_to(members, "node", ["set_id"])).table
+
+
 def _sparse_nodes(large: DataFrame, signatures: DataFrame, forest: Forest, work: Workspace) -> DataFrame:
     """The large nodes that are worth branching, because on average their sets are unlike their leader."""
     leading = large.where("set_id = leader").join(signatures, "set_id")
