@@ -92,11 +92,13 @@ class OrderedGroups:
         if cuts.local.num_rows == 0:
             return whole
         rows = whole._with_segments(cuts)
-        # The cut groups are read again for what their segments pass on, so they are stored. With constant flags, the
-        # optimiser drops the other groups from those branches of the plan, and their input is scanned only once.
-        cut = sql.assign(materialize(rows.where(IN_CUT_GROUP)), {IN_CUT_GROUP: "true"})
+        # The cut groups are read again for what their segments pass on, so they are stored.
+        cut = materialize(rows.where(IN_CUT_GROUP))
+        if not keys:
+            return replace(whole, rows=cut, cut_input=cut)
+        # With a constant flag, the optimiser drops the other groups from those reads, and scans their input only once.
         others = sql.assign(rows.where(f"NOT {IN_CUT_GROUP}"), {IN_CUT_GROUP: "false", SEGMENT: "0"})
-        return replace(whole, rows=cut.unionByName(others) if keys else cut, cut_input=cut)
+        return replace(whole, rows=cut.unionByName(others), cut_input=cut)
 
     @classmethod
     def uncut(cls, df: DataFrame, keys: Sequence[str], order: Sequence[str], lookback: int = 0) -> OrderedGroups:

@@ -75,6 +75,13 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark, tight_limits):
     assert Lookup.of(spark.range(4)).local is None
 
 
+def test_a_lookup_of_few_but_long_rows_is_not_collected(spark, monkeypatch):
+    monkeypatch.setattr("onwing.operators.skew._MAX_BROADCAST_BYTES", 1000)
+    short, long = (spark.range(0, 10, numPartitions=3).selectExpr(f"repeat('x', {n}) AS note") for n in (50, 150))
+    assert Lookup.of(short).local.num_rows == 10
+    assert Lookup.of(long).local is None
+
+
 def test_collecting_more_than_expected_is_an_error(spark):
     with pytest.raises(ValueError, match="at most 3 things"):
         collect_at_most(spark.range(4), 3, "things")
