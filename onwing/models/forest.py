@@ -352,7 +352,9 @@ def _finish_in_tasks(data: TrainingSet, binned: RDD[Block], saplings: Sequence[_
         return (number, start, stop), saplings[number].finish(start, stop, _Rows(*map(np.concatenate, zip(*parts))))
 
     width = max(cluster.task_slots(data.spark), math.ceil(len(saplings) * data.n_rows / (4 * _ROWS_PER_BRANCH_TASK)))
-    branches = binned.flatMap(deal).groupByKey(width, hash).map(finish).collectAsMap()
+    finished = binned.flatMap(deal).groupByKey(width, hash).map(finish)
+    branches = finished.collectAsMap()
+    finished.cleanShuffleDependencies()
     return [
         sapling.with_branches((start, stop, branches[number, start, stop]) for start, stop in bounds[number])
         for number, sapling in enumerate(saplings)
