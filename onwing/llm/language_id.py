@@ -21,7 +21,6 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from onwing import cluster
 from onwing.llm import texts
 from onwing.llm.documents import free_name, lottery, with_fields
 from onwing.llm.lattice import MAX_WORD_BYTES, WORD_START, PieceTrie, Spellings
@@ -37,7 +36,7 @@ _USABLE_PIECE = re.compile(WORD_START + b"?[" + _LETTERS + b"]+")
 # The share of probability that each language gives to a background model, for pieces that it has not seen.
 _BACKGROUND_SHARE = 1e-3
 # Larger slices have more repeated words, which are scored once.
-_SLICE_BYTES = 6 << 20
+_SLICE_BYTES = 3 << 20
 
 
 @dataclass(frozen=True)
@@ -81,7 +80,7 @@ def train_language_model(
     Without usable rows, the model knows no language.
     """
     spark = docs.sparkSession
-    cluster.ship_package(spark)
+    texts.prepare_workers(spark)
     trie = PieceTrie([WORD_START, *(bytes([letter]) for letter in _LETTERS), *filter(_USABLE_PIECE.fullmatch, pieces)])
     labelled = docs.where(F.col(label_column).isNotNull() & _has_letter(text_column)).select(
         F.col(label_column).cast("string").alias("label"),

@@ -16,7 +16,10 @@ from pyspark.sql.types import DataType
 from onwing import cluster
 
 # Texts are processed so many bytes at a time, which bounds the working arrays. A longer text goes alone.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
+# A task holds several copies of an Arrow batch outside the heap. At Spark's default of 64 MB, they crowd an executor.
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 << 20
 
 # The constants of the SplitMix64 generator.
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -25,17 +28,26 @@ _MIX_FACTORS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Send this package to the Python workers, and give them small batches unless the session sets a size."""
+    cluster.ship_package(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
 def text_function(
     spark: SparkSession, compute: Callable[[pa.Array], pa.Array], returns: str, slice_bytes: int = SLICE_BYTES
 ) -> Callable[[Column | str], Column]:
     """Make a column function of ``compute``, which gets a bounded slice of texts, with null as empty."""
-    cluster.ship_package(spark)
+    prepare_workers(spark)
     data_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(data_type)
 
-    def over_slices(texts: pa.Array) -> pa.Array:
-        parts = [compute(part).cast(arrow_type) for part in slices(texts, slice_bytes)]
-        return pa.concat_arrays(parts or [pa.array([], arrow_type)])
+    def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield from (compute(part).cast(arrow_type) for part in slices(batch, slice_bytes))
+            # Arrow's allocator keeps freed memory to itself, where NumPy cannot reuse it.
+            pa.default_memory_pool().release_unused()
 
     # The result is deterministic. The mark only keeps the optimiser from computing it once per use.
     return F.arrow_udf(over_slices, data_type).asNondeterministic()

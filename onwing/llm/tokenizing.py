@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-import json
 import os
 import string
-from functools import lru_cache
-from itertools import chain
+from functools import lru_cache, partial
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from onwing.llm import texts
 
@@ -21,8 +21,10 @@ _PUNCTUATION = texts.byte_class(string.punctuation.encode())
 _SOLID = texts.byte_class({*range(0x21, 0x7F), *range(0xC3, 0xF5)} - {0xE1, 0xE2, 0xE3})
 
 # The cache starts afresh when half of its slots are used, or its room for ids.
-_CACHE_SLOTS = 1 << 22
-_CACHE_IDS = 1 << 23
+_CACHE_SLOTS = 1 << 21
+_CACHE_IDS = 5 << 20
+# The tokenizer returns a large object for each word, so it is given only so many at a time.
+_WORDS_PER_CALL = 1024
 
 
 class Encoder:
@@ -37,14 +39,10 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        settings = json.loads(definition)
-        splitter = settings["pre_tokenizer"] or {}
-        self._special = [token["content"].encode() for token in settings["added_tokens"]]
-        self._splits_at_words = (
-            (splitter.get("type"), splitter.get("add_prefix_space")) == ("ByteLevel", False)
-            and splitter.get("use_regex", True)
-            and not settings["normalizer"]
-        )
+        self._special = [token.content.encode() for token in self._tokenizer.get_added_tokens_decoder().values()]
+        splitter = self._tokenizer.pre_tokenizer
+        plain = isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
+        self._splits_at_words = plain and self._tokenizer.normalizer is None
         self._forget(0, 0)
 
     def encode(self, batch: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -102,7 +100,8 @@ class Encoder:
     def _learn(self, slots: np.ndarray, raw: bytes, starts: np.ndarray, stops: np.ndarray) -> None:
         self._n_words += len(slots)
         words = [raw[start:stop].decode(errors="replace") for start, stop in zip(starts.tolist(), stops.tolist())]
-        encoded = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        encoded = [encoding.ids for some in batched(words, _WORDS_PER_CALL) for encoding in encode(some)]
         bounds = self._n_ids + texts.bounds_of(np.fromiter(map(len, encoded), np.int64))
         self._n_ids = bounds[-1]
         self._ids[bounds[0] : bounds[-1]] = np.fromiter(chain.from_iterable(encoded), np.int32)
