@@ -27,7 +27,7 @@ _CONTROL_SPACE = "\t\r\f\v"
 # Characters are UTF-16 code units, so that any shingle of a line is reached in constant time.
 _CHAR_BYTES = 2
 # Shingles hashed per exploded row. The aggregation's cost per row is shared among them.
-_SHINGLES_PER_ROW = 32
+_SHINGLES_PER_ROW = 40
 # Comparisons are dealt out in blocks of about so many lines at most.
 _BLOCK_LINES = 256
 
@@ -90,7 +90,7 @@ def remove_duplicate_lines(
         members = work.store(_in_shared_buckets(signed, work))
         weights = work.store(members.table.groupBy("line").agg(F.sum("count").alias("weight")))
         occurrences = work.store(_suspect_occurrences(lines, signed, weights, work))
-        roots = _similar_lines(_followers(members, weights, work), occurrences, similarity, work)
+        roots = _similar_lines(work.store(_followers(members, weights, work)), occurrences, similarity, work)
         removals = retain(_later_occurrences(occurrences, roots, work))
 
     def cut(rows: DataFrame, finding: Column) -> DataFrame:
@@ -174,33 +174,38 @@ def _in_shared_buckets(signed: Stored, work: Workspace) -> DataFrame:
 
 def _suspect_occurrences(lines: DataFrame, signed: Stored, weights: Stored, work: Workspace) -> DataFrame:
     """The occurrences of lines that repeat or share a bucket. Only the latter keep their ``content``."""
-    repeated = signed.table.where("repeated").select("line", F.lit(False).alias("compared"))
-    compared = weights.table.select("line", F.lit(True).alias("compared"))
-    suspects = work.store(repeated.union(compared).groupBy("line").agg(F.max("compared").alias("compared")))
+    repeated = signed.table.where("repeated").selectExpr("line", "repeated", "false AS compared")
+    reasons = repeated.union(weights.table.selectExpr("line", "false", "true")).groupBy("line")
+    suspects = work.store(reasons.agg(*[F.max(name).alias(name) for name in ("repeated", "compared")]))
     found = suspects.attach_to(lines, "line", [DOCUMENT, "line_no"])
-    return found.select(DOCUMENT, "line_no", "line", F.when(F.col("compared"), F.col("content")).alias("content"))
+    return found.selectExpr(DOCUMENT, "line_no", "line", "repeated", "if(compared, content, NULL) AS content")
 
 
 def _followers(members: Stored, weights: Stored, work: Workspace) -> DataFrame:
-    """(``line``, ``leader``, ``leader_weight``) for all lines of each bucket but its heaviest, which is the leader.
+    """Each ``line`` with the ``leader`` of each of its buckets, a ``block`` of that leader's lines, and ``marks``.
 
-    A line's weight is the total size of its buckets. In a family of variants the original is the heaviest, and
-    it is also the one that most of the others are linked to.
+    A bucket's leader is its heaviest line, where a line's weight is the total size of its buckets. In a family of
+    variants that is the original, to which most of the others are linked. A leader is listed in all its blocks.
+    ``marks`` has a bit for each bucket that the two share, so followers without a common bit share no bucket.
     """
     heaviest = F.max_by("line", F.expr("weight + pmod(line, 65536) / 65536")).alias("leader")
     weighed = weights.attach_to(members.table, "line", ["bucket"]).groupBy("bucket")
     leaders = work.store(weighed.agg(heaviest, F.max("weight").alias("leader_weight")))
-    return leaders.attach_to(members.table, "bucket", ["line"]).where("line != leader").drop("bucket", "count")
+    led = leaders.attach_to(members.table, "bucket", ["line"]).where("line != leader")
+    block = f"pmod(line, ceil(leader_weight / {_BLOCK_LINES})) AS block"
+    listed = led.selectExpr("leader", block, "bucket", "explode(array(leader, line)) AS line")
+    return listed.groupBy("leader", "block", "line").agg(F.expr("bit_or(shiftleft(1L, int(bucket & 63))) AS marks"))
 
 
-def _similar_lines(followers: DataFrame, occurrences: Stored, similarity: LineSimilarity, work: Workspace) -> Stored:
+def _similar_lines(followers: Stored, occurrences: Stored, similarity: LineSimilarity, work: Workspace) -> Stored:
     """Components that hold every link between bucket mates, without comparing them all.
 
     Each line is first compared with the leader of each of its buckets, which joins a family of variants in
     linear time. After that, only followers that are still in different components can add anything.
     """
-    texts = occurrences.table.where("content IS NOT NULL").select("line", "content").distinct()
-    variants = work.store(_differences(followers, texts, similarity)).table
+    texts = occurrences.table.where("content IS NOT NULL").select("line", "content", "repeated")
+    texts = texts.where("repeated").distinct().union(texts.where("NOT repeated"))
+    variants = work.store(_differences(texts.join(followers.join_side, "line"), similarity)).table
     linked = variants.where(_reaches("size + leader_size", "size(changes)", similarity))
     roots = union_find.connected_components(linked.selectExpr("leader AS a", "line AS b"), work)
 
@@ -208,17 +213,14 @@ def _similar_lines(followers: DataFrame, occurrences: Stored, similarity: LineSi
     return union_find.connected_components(further, work, so_far=roots)
 
 
-def _differences(followers: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
+def _differences(followers: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """For each ``leader`` and ``line``, the sizes of their shingle sets and the ``changes``: the shingles of only one.
 
     Followers are gathered in blocks of bounded size, and the leader is shingled once per block.
     """
-    block = f"pmod(line, ceil(leader_weight / {_BLOCK_LINES})) AS block"
-    pairs = followers.selectExpr("leader", "line", block)
-    wanted = pairs.selectExpr("leader", "block", "explode(array(leader, line)) AS line").distinct()
-    blocks = wanted.join(texts, "line").groupBy("leader", "block").agg(
-        F.expr("collect_list(if(line = leader, content, NULL))[0] AS leading"),
-        F.expr("collect_list(if(line = leader, NULL, struct(line, content))) AS following"),
+    blocks = followers.groupBy("leader", "block").agg(
+        F.expr("first(if(line = leader, content, NULL), true) AS leading"),
+        F.expr("collect_set(if(line = leader, NULL, struct(line, marks, content))) AS following"),
     )
     shingled = blocks.withColumn("theirs", _once(_shingles("leading", similarity)))
     shingled = shingled.withColumn("leader_size", _once(F.size(F.array_distinct("theirs"))))
@@ -227,7 +229,7 @@ def _differences(followers: DataFrame, texts: DataFrame, similarity: LineSimilar
     rows = rows.withColumn("gained", _once(F.array_except("own", "theirs")))
     rows = rows.withColumn("lost", _once(F.array_except("theirs", "own")))
     size = "leader_size + size(gained) - size(lost) AS size"
-    return rows.selectExpr("leader", "line", "leader_size", size, "concat(gained, lost) AS changes")
+    return rows.selectExpr("leader", "line", "marks", "leader_size", size, "concat(gained, lost) AS changes")
 
 
 def _shingles(content: str, similarity: LineSimilarity) -> Column:
@@ -249,15 +251,16 @@ def _links_across_components(labelled: DataFrame, similarity: LineSimilarity, wo
     give the exact similarity. Many followers are compared block by block.
     """
     sizes = labelled.groupBy("leader", "component").count()
-    buckets = sizes.groupBy("leader").agg(
+    families = sizes.groupBy("leader").agg(
         F.max_by("component", "count").alias("main"),
         F.ceil(F.sum("count") / _BLOCK_LINES).alias("blocks"),
         F.ceil((F.sum("count") - F.max("count")) / _BLOCK_LINES).alias("stray_blocks"),
     )
-    mixed = work.store(buckets.where("stray_blocks > 0")).attach_to(labelled, "leader", ["line"])
+    mixed = work.store(families.where("stray_blocks > 0")).attach_to(labelled, "leader", ["line"])
     strays = mixed.where("component != main").selectExpr(
         "leader",
         "component AS a",
+        "marks AS stray_marks",
         "size AS stray_size",
         "changes AS stray_changes",
         "pmod(line, stray_blocks) AS stray_block",
@@ -268,7 +271,8 @@ def _links_across_components(labelled: DataFrame, similarity: LineSimilarity, wo
     exactly = "size(changes) + size(stray_changes) - 2 * size(array_intersect(stray_changes, changes))"
     similar = [_reaches("size + stray_size", differing, similarity) for differing in (at_least, exactly)]
     pairs = strays.join(mates, ["leader", "block", "stray_block"])
-    linked = pairs.where(F.expr("component = main OR component < a") & similar[0] & similar[1])
+    undecided = F.expr("(component = main OR component < a) AND marks & stray_marks != 0")
+    linked = pairs.where(undecided & similar[0] & similar[1])
     return linked.selectExpr("a", "component AS b").distinct()
 
 

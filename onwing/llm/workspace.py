@@ -21,7 +21,8 @@ class Stored:
     """A table that has been written once, so that it has no lineage and outlives any executor."""
 
     def __init__(self, df: DataFrame, path: str):
-        df.write.parquet(path)
+        # These tables hold mostly hashes, for which Parquet would build a dictionary only to discard it.
+        df.write.option("parquet.enable.dictionary", False).parquet(path)
         self.table = df.sparkSession.read.schema(df.schema).parquet(path)
 
     @cached_property
