@@ -69,11 +69,11 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
     lots = F.xxhash64(F.monotonically_increasing_id()).alias("lot")
     stored = retain(pieces.select(F.col("length").cast("long"), lots, F.struct("*").alias("whole"))).table
     histogram = _histogram(stored, capacity)
-    slots = _slot_table(spark, plan_packing(histogram, capacity))
+    slots, page_sizes = _slot_table(spark, plan_packing(histogram, capacity), histogram)
 
-    ranked = _with_ranks(stored, histogram)
-    in_run = (F.col("length") == F.col("slot_length")) & F.expr("rank >= first_rank AND rank < stop_rank")
-    placed = ranked.join(F.broadcast(slots), in_run)
+    ranked = _with_ranks(stored, histogram).withColumn("page_size", _by_length(page_sizes))
+    paged = ranked.withColumn("page", F.expr("rank DIV page_size"))
+    placed = paged.join(F.broadcast(slots), ["length", "page"]).where("rank >= first_rank AND rank < stop_rank")
     whole = F.col("whole").withField("sequence_id", F.expr("first_sequence + (rank - first_rank) DIV copies"))
     whole = whole.withField("offset", F.expr("first_offset + (rank - first_rank) % copies * length"))
     return placed.select(whole.alias("whole")).select("whole.*")
@@ -95,8 +95,12 @@ def _histogram(pieces: DataFrame, capacity: int) -> np.ndarray:
     return histogram
 
 
-def _slot_table(spark: SparkSession, plan: Counter[Pattern]) -> DataFrame:
-    """One row per length of each pattern, for a run of ranks. Its size depends on the capacity, not on the data."""
+def _slot_table(spark: SparkSession, plan: Counter[Pattern], histogram: np.ndarray) -> tuple[DataFrame, np.ndarray]:
+    """The run of ranks that each length of each pattern takes, and per length the number of ranks on a page.
+
+    A length has about as many pages as runs, and a run is listed on each page that it touches, so a piece meets only
+    a few runs. The size of the table depends on the capacity, not on the data.
+    """
     runs, next_rank, next_sequence = [], Counter(), 0
     for pattern, count in sorted(plan.items()):
         offset = 0
@@ -105,16 +109,20 @@ def _slot_table(spark: SparkSession, plan: Counter[Pattern]) -> DataFrame:
             next_rank[length] += count * copies
             offset += length * copies
         next_sequence += count
-    names = ["slot_length", "first_rank", "stop_rank", "copies", "first_sequence", "first_offset"]
-    columns = np.array(runs, np.int64).reshape(-1, len(names)).T
-    return spark.createDataFrame(pa.table(list(columns), names))
+    names = ["length", "first_rank", "stop_rank", "copies", "first_sequence", "first_offset"]
+    lengths, firsts, stops, *_ = columns = np.array(runs, np.int64).reshape(-1, len(names)).T
+    page_sizes = np.maximum(histogram // np.maximum(np.bincount(lengths, minlength=len(histogram)), 1), 1)
+    first_pages = firsts // page_sizes[lengths]
+    n_pages = (stops - 1) // page_sizes[lengths] + 1 - first_pages
+    paged = pa.table([*np.repeat(columns, n_pages, axis=1), texts.ranges(first_pages, n_pages)], [*names, "page"])
+    return spark.createDataFrame(paged), page_sizes
 
 
 def _with_ranks(pieces: DataFrame, histogram: np.ndarray) -> DataFrame:
     """Number the pieces of each length from 0. A frequent length is dealt into groups that are ranked apart."""
-    spark = pieces.sparkSession
-    group_rows = max(cluster.task_rows(spark), histogram.sum() / (_GROUPS_PER_PARTITION * cluster.shuffle_width(spark)))
-    n_groups = _int_array(np.ceil(histogram / group_rows))[F.col("length").cast("int")]
+    n_pieces = max(int(histogram.sum()), 1)
+    group_rows = n_pieces / (_GROUPS_PER_PARTITION * cluster.shuffle_width(pieces.sparkSession, n_pieces))
+    n_groups = _by_length(np.ceil(histogram / group_rows))
     grouped = pieces.withColumn("group", F.pmod("lot", n_groups))
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("group")) - F.col("count")
     # One row per length, plus a few per shuffle partition.
@@ -123,5 +131,7 @@ def _with_ranks(pieces: DataFrame, histogram: np.ndarray) -> DataFrame:
     return grouped.join(group_starts, ["length", "group"]).withColumn("rank", F.col("earlier") + within)
 
 
-def _int_array(values: np.ndarray) -> Column:
-    return F.split(F.lit(",".join(map(str, values.astype(np.int64)))), ",").cast("array<bigint>")
+def _by_length(values: np.ndarray) -> Column:
+    """The entry of ``values`` at each row's ``length``."""
+    listed = F.split(F.lit(",".join(map(str, values.astype(np.int64)))), ",").cast("array<bigint>")
+    return listed[F.col("length").cast("int")]
