@@ -27,7 +27,7 @@ _CONTROL_SPACE = "\t\r\f\v"
 # Characters are UTF-16 code units, so that any shingle of a line is reached in constant time.
 _CHAR_BYTES = 2
 # Shingles hashed per exploded row. The aggregation's cost per row is shared among them.
-_SHINGLES_PER_ROW = 40
+_SHINGLES_PER_ROW = 32
 # Comparisons are dealt out in blocks of about so many lines at most.
 _BLOCK_LINES = 256
 
@@ -133,6 +133,24 @@ def _last_start(chars: str, similarity: LineSimilarity) -> str:
     return f"greatest(length({chars}) - {similarity.shingle_chars * _CHAR_BYTES - 1}, 1)"
 
 
+def _hashed_stretches(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """(``line``, ``start``, ``h0``, ``h1``, ...): the hashes of all of a line's shingles, a fixed number to a row.
+
+    The last stretch overlaps the one before it, and a short line repeats its first shingle; neither changes a minimum.
+    Constant offsets into a stretch that cannot be null keep the generated code small enough for the JVM to inline.
+    """
+    width = similarity.shingle_chars * _CHAR_BYTES
+    offsets = range(0, _SHINGLES_PER_ROW * _CHAR_BYTES, _CHAR_BYTES)
+    encoded = lines.select("line", _once(F.expr(f"coalesce({_encoded('content')}, X'')")).alias("chars"))
+    starts = encoded.withColumn("final", F.expr(_last_start("chars", similarity))).withColumn(
+        "start", F.expr(f"explode(sequence(1, final, {offsets.stop}))")
+    )
+    stretch = f"substring(chars, greatest(least(start, final - {offsets[-1]}), 1), {offsets[-1] + width})"
+    shingles = [f"substring(stretch, if(final > {offset}, {offset + 1}, 1), {width})" for offset in offsets]
+    hashes = [f"hash({shingle}) AS h{step}" for step, shingle in enumerate(shingles)]
+    return starts.withColumn("stretch", F.expr(stretch)).selectExpr("line", "start", *hashes)
+
+
 def _band_buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """One row per distinct line, with whether it is ``repeated`` and its bucket in each band.
 
@@ -143,20 +161,10 @@ def _band_buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     spacing = (1 << 32) // n_minima
     draw = random.Random(0)
     masks = [number * spacing + draw.randrange(1, spacing) - (1 << 31) for number in range(n_minima)]
-    width = similarity.shingle_chars * _CHAR_BYTES
     steps = range(_SHINGLES_PER_ROW)
 
-    encoded = lines.select("line", _once(F.expr(_encoded("content"))).alias("chars"))
-    stretches = encoded.withColumn("final", F.expr(_last_start("chars", similarity))).withColumn(
-        "start", F.expr(f"explode(sequence(1, final, {_SHINGLES_PER_ROW * _CHAR_BYTES}))")
-    )
-    hashed = stretches.selectExpr(
-        "line",
-        "start",
-        *[f"hash(substring(chars, least(start + {step * _CHAR_BYTES}, final), {width})) AS h{step}" for step in steps],
-    )
     minima = [f"min(least({', '.join(f'h{step} ^ {mask}' for step in steps)}))" for mask in masks]
-    signatures = hashed.groupBy("line").agg(
+    signatures = _hashed_stretches(lines, similarity).groupBy("line").agg(
         F.expr("count_if(start = 1) > 1 AS repeated"),
         *[F.expr(minimum).alias(f"m{place}") for place, minimum in enumerate(minima)],
     )
