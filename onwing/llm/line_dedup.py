@@ -275,13 +275,22 @@ def _links_across_components(labelled: DataFrame, similarity: LineSimilarity, wo
         "explode(sequence(0, blocks - 1)) AS block",
     )
     mates = mixed.selectExpr("*", "pmod(line, blocks) AS block", "explode(sequence(0, stray_blocks - 1)) stray_block")
-    at_least = "abs(size(changes) - size(stray_changes))"
-    exactly = "size(changes) + size(stray_changes) - 2 * size(array_intersect(stray_changes, changes))"
-    similar = [_reaches("size + stray_size", differing, similarity) for differing in (at_least, exactly)]
     pairs = strays.join(mates, ["leader", "block", "stray_block"])
     undecided = F.expr("(component = main OR component < a) AND marks & stray_marks != 0")
-    linked = pairs.where(undecided & similar[0] & similar[1])
-    return linked.selectExpr("a", "component AS b").distinct()
+    return pairs.where(undecided & _stray_is_similar(similarity)).selectExpr("a", "component AS b").distinct()
+
+
+def _stray_is_similar(similarity: LineSimilarity) -> Column:
+    """The exact comparison of a stray with a mate, behind two cheap tests that every similar pair passes.
+
+    The threshold limits how many of the mate's changes the stray may lack, so it must have one of any more than that.
+    """
+    total, surplus = "size + stray_size", "size(changes) - size(stray_changes)"
+    most_differing = f"ceil(({total}) * {(1 - similarity.threshold) / (1 + similarity.threshold)}D)"
+    n_probes = f"int(greatest({most_differing} + {surplus}, 0) div 2 + 1)"
+    probed = F.expr(f"{n_probes} > size(changes) OR arrays_overlap(slice(changes, 1, {n_probes}), stray_changes)")
+    differing = "size(changes) + size(stray_changes) - 2 * size(array_intersect(stray_changes, changes))"
+    return _reaches(total, f"abs({surplus})", similarity) & probed & _reaches(total, differing, similarity)
 
 
 def _later_occurrences(occurrences: Stored, roots: Stored, work: Workspace) -> DataFrame:

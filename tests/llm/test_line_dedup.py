@@ -3,7 +3,7 @@ from contextlib import nullcontext
 
 import pytest
 
-from onwing.llm.line_dedup import LineSimilarity, remove_duplicate_lines
+from onwing.llm.line_dedup import LineSimilarity, _stray_is_similar, remove_duplicate_lines
 from tests.llm.support import (
     PYTHON_NODES,
     brute_force_roots,
@@ -54,6 +54,19 @@ def test_pairs_at_the_threshold_are_found_and_those_just_below_never(spark):
     assert sum(removed[:800]) >= 0.98 * 800 and sum(removed[800:]) == 0
 
 
+@pytest.mark.parametrize("threshold", [0.5, 0.8, 1.0])
+def test_comparing_by_changes_to_a_leader_equals_the_jaccard_similarity(spark, threshold):
+    draw, rows = random.Random(2), []
+    for _ in range(3000):
+        leader = set(range(-1, draw.randint(0, 30)))
+        mate, stray = (leader ^ set(draw.sample(range(0, 36, 3), draw.randint(0, 9))) for _ in range(2))
+        similar = len(mate & stray) / len(mate | stray) >= threshold
+        rows.append((len(mate), list(mate ^ leader), len(stray), list(stray ^ leader), similar))
+    schema = "size int, changes array<bigint>, stray_size int, stray_changes array<bigint>, similar boolean"
+    judged = spark.createDataFrame(rows, schema).select("similar", _stray_is_similar(LineSimilarity(threshold)))
+    assert set(judged.collect()) == {(True, True), (False, False)}
+
+
 def test_odd_rows(spark):
     long_line = made_up_text(40_000, "long")
     expected = [
