@@ -154,16 +154,15 @@ def _hashed_stretches(lines: DataFrame, similarity: LineSimilarity) -> DataFrame
 def _band_buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """One row per distinct line, with whether it is ``repeated`` and its bucket in each band.
 
-    Each shingle is hashed once, and each minimum is taken after flipping a fixed set of the hash's bits.
-    The masks are spaced evenly, so different minima look at different shingles wherever a line has enough.
+    Each minimum orders the shingles anew, by hashing their hashes again with a seed of its own. The recall rests
+    on these orders being independent, however few shingles a line has.
     """
     n_minima = similarity.band_rows * similarity.grid_columns
-    spacing = (1 << 32) // n_minima
     draw = random.Random(0)
-    masks = [number * spacing + draw.randrange(1, spacing) - (1 << 31) for number in range(n_minima)]
+    seeds = [draw.getrandbits(31) for _ in range(n_minima)]
     steps = range(_SHINGLES_PER_ROW)
 
-    minima = [f"min(least({', '.join(f'h{step} ^ {mask}' for step in steps)}))" for mask in masks]
+    minima = [f"min(least({', '.join(f'hash(h{step} ^ {seed})' for step in steps)}))" for seed in seeds]
     signatures = _hashed_stretches(lines, similarity).groupBy("line").agg(
         F.expr("count_if(start = 1) > 1 AS repeated"),
         *[F.expr(minimum).alias(f"m{place}") for place, minimum in enumerate(minima)],

@@ -1,4 +1,6 @@
+import math
 import random
+import string
 from contextlib import nullcontext
 
 import pytest
@@ -54,6 +56,18 @@ def test_pairs_at_the_threshold_are_found_and_those_just_below_never(spark):
     assert sum(removed[:800]) >= 0.98 * 800 and sum(removed[800:]) == 0
 
 
+def test_short_lines_are_found_with_the_stated_recall(spark):
+    """Made-up lines of 12 to 40 letters, each beside its shortest prefix that is similar enough: 11 letters of 12."""
+    draw, lengths, n_pairs, documents = random.Random(3), range(12, 41), 500, []
+    for length in lengths:
+        lines = ["".join(draw.choices(string.ascii_lowercase, k=length)) for _ in range(n_pairs)]
+        documents += [f"{line}\n{line[: 7 + math.ceil(4 * (length - 7) / 5)]}" for line in lines]
+    removed = [row.n_removed for row in sorted(remove_duplicate_lines(table(spark, enumerate(documents))).collect())]
+    found = {length: sum(removed[no * n_pairs : (no + 1) * n_pairs]) for no, length in enumerate(lengths)}
+    assert sum(found.values()) >= LineSimilarity().recall * len(documents), found
+    assert min(found.values()) >= 0.97 * n_pairs, found
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.8, 1.0])
 def test_comparing_by_changes_to_a_leader_equals_the_jaccard_similarity(spark, threshold):
     draw, rows = random.Random(2), []
