@@ -34,8 +34,8 @@ class Propagation:
     """How scores spread and what blocks a host.
 
     A seed starts with a score of 1, so ``block_at`` means the same on a graph of any size. A host passes on
-    the share ``damping`` of what it gets, in equal parts. Spreading ends when no host has got more than
-    ``tolerance`` in a step.
+    the share ``damping`` of what it gets, in equal parts. Spreading ends when all further steps together could
+    add no more than ``tolerance`` to the scores, so no score is short by more than that.
     """
 
     damping: float = 0.85
@@ -160,7 +160,7 @@ def _spread(seeds: DataFrame, edges: Stored, propagation: Propagation, work: Wor
     arrivals = [latest.table]
     if edges.n_rows:
         arcs = work.store(_weighted_arcs(edges, propagation.damping, work)).table
-        while not latest.table.where(F.col("amount") > propagation.tolerance).isEmpty():
+        while _still_to_come(latest, propagation.damping) > propagation.tolerance:
             passed = latest.attach_to(arcs, "node", ["onward"]).groupBy(F.col("onward").alias("node"))
             latest = work.store(passed.agg(F.expr("sum(amount * share) AS amount")))
             arrivals.append(latest.table)
@@ -173,6 +173,12 @@ def _spread(seeds: DataFrame, edges: Stored, propagation: Propagation, work: Wor
     )
 
 
+def _still_to_come(latest: Stored, damping: float) -> float:
+    """The most that all later steps can hand out. However thinly it is spread now, it may gather in one host."""
+    moving = latest.table.agg(F.sum("amount")).first()[0] or 0.0
+    return moving * damping / (1 - damping)
+
+
 def _weighted_arcs(edges: Stored, damping: float, work: Workspace) -> DataFrame:
     """(``node``, ``onward``, ``share``): links forwards for trust, and backwards for distrust."""
     directed = edges.table.selectExpr("stack(2, source, target, true, target, source, false) AS (host, next, trusted)")

@@ -76,6 +76,19 @@ def test_scores_solve_the_pagerank_equations_on_a_graph_with_cycles(spark):
         np.testing.assert_allclose(scores, exact, atol=1e-3)
 
 
+@pytest.mark.parametrize("score", ["distrust", "trust"])
+def test_a_score_that_fans_out_thinly_is_followed_until_it_gathers_again(spark, score):
+    """Each of the 1,000 hosts in between gets less than the tolerance."""
+    arcs = [arc for number in range(1000) for arc in (("seed", f"h{number}"), (f"h{number}", "far"))]
+    if score == "trust":
+        rules, links = rule_table(spark, allow=["seed/"]), table(spark, arcs, "source string, target string")
+    else:
+        rules, links = rule_table(spark, block=["seed/"]), table(spark, arcs, "target string, source string")
+    far = judge_urls(linking_pages(spark, {"far": []}), rules, links).first()
+    assert far[score] == pytest.approx(0.85**2)
+    assert far.verdict == ("allow" if score == "trust" else "block")
+
+
 def test_empty_tables(spark):
     assert judge_urls(table(spark, [], PAGES), rule_table(spark, block=["net/"])).collect() == []
     assert judge_urls(linking_pages(spark, {"a": ["b"]}), rule_table(spark)).first().verdict == "allow"
