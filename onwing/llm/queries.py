@@ -19,6 +19,7 @@ from onwing.llm import (
 )
 from onwing.llm.tables import read_corpus_table
 from onwing.llm.vocabularies import read_ranked_pieces, vocabulary_path
+from onwing.sources import scratch
 
 ALLOWED_URLS = ("example.net/en/", "org/fr/")
 BLOCKED_URLS = ("net/", "example.com/de/")
@@ -56,10 +57,16 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
-def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's slot in the lookup table, and which of 64 shards owns it."""
-    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id")
-    return sharding.assign_shards(docs, sharding.ShardTable.fill(N_SHARDS))
+def shard_assignments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write every whole document into one of 64 shards, and return the stored rows with their slot and shard.
+
+    The shards go to ``output_dir``, which must not exist yet; by default a fresh folder in the cluster's shared one.
+    """
+    docs, table = read_corpus_table(spark, data_dir, "documents"), sharding.ShardTable.fill(N_SHARDS)
+    folder = scratch.output_folder(spark, output_dir, "shards")
+    sharding.write_shards(docs, table, folder)
+    # An empty corpus leaves no file to take the schema from.
+    return spark.read.schema(sharding.assign_shards(docs, table).schema).parquet(folder)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

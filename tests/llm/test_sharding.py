@@ -40,6 +40,24 @@ def test_the_query_places_every_document_without_a_shuffle_or_python(spark, medi
     assert max(Counter(row.shard for row in rows).values()) < 2.5 * len(rows) / queries.N_SHARDS
 
 
+def test_looking_up_shards_needs_no_shuffle_or_python(spark, medium_dir):
+    plan = plan_of(assign_shards(spark.read.parquet(f"{medium_dir}/documents.parquet"), ShardTable.fill(64)))
+    assert not PYTHON_NODES.search(plan) and "hashpartitioning" not in plan
+
+
+def test_the_query_returns_whole_documents_from_the_folders_of_their_shards(spark, medium_dir):
+    docs, result = spark.read.parquet(f"{medium_dir}/documents.parquet"), queries.shard_assignments(spark, medium_dir)
+    assert result.columns == [*docs.columns, "slot", "shard"]
+    assert Counter(result.select(docs.columns).collect()) == Counter(docs.collect())
+    assert all(f"/shard={shard}/" in file for shard, file in result.selectExpr("shard", "input_file_name()").collect())
+
+
+def test_the_query_takes_an_empty_corpus(spark, tmp_path):
+    table(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
+    result = queries.shard_assignments(spark, str(tmp_path), str(tmp_path / "shards"))
+    assert (result.columns, result.collect()) == (["doc_id", "text", "slot", "shard"], [])
+
+
 def test_odd_rows_and_an_empty_table(spark):
     docs = with_clashing_columns(table(spark, [(1, None), (1, ""), (None, "a"), (None, "b"), (-(2**63), "x" * 10**6)]))
     placed = assign_shards(docs.selectExpr("*", "'old' AS shard"), ShardTable.fill(5, 101))
