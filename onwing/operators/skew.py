@@ -121,10 +121,12 @@ def _head_within_bytes(df: DataFrame, n_rows: int) -> pa.Table | None:
     if not unbounded:
         return head.toArrow()
     size = " + ".join(f"coalesce(octet_length(string({sql.quote(name)})), 0L)" for name in unbounded)
-    placed = sql.assign(head, {"_part": "spark_partition_id()", "_place": "monotonically_increasing_id()"})
-    measured = sql.assign(placed, {"_fits": f"sum({size}) OVER (PARTITION BY _part) <= {_MAX_BROADCAST_BYTES}"})
-    rows = measured.where("_fits OR _place = 0").drop("_part", "_place").toArrow()
-    return rows.drop_columns("_fits") if not rows.num_rows or rows["_fits"][0].as_py() else None
+    # Spark drops the limit of a table that it knows to be short, so the rows are brought together explicitly.
+    placed = sql.assign(head.repartition(1), {"_part": "spark_partition_id()", "_place": "monotonically_increasing_id()"})
+    over = "OVER (PARTITION BY _part)"
+    flags = {"_fits": f"sum({size}) {over} <= {_MAX_BROADCAST_BYTES}", "_is_first": f"_place = min(_place) {over}"}
+    rows = sql.assign(placed, flags).where("_fits OR _is_first").drop("_part", "_place", "_is_first").toArrow()
+    return rows.drop_columns("_fits") if all(rows["_fits"].to_pylist()) else None
 
 
 @dataclass(frozen=True)

@@ -82,6 +82,12 @@ def test_a_lookup_of_few_but_long_rows_is_not_collected(spark, monkeypatch):
     assert Lookup.of(long).local is None
 
 
+def test_a_short_table_with_one_heavy_partition_keeps_all_its_rows(spark, monkeypatch):
+    monkeypatch.setattr("onwing.operators.skew._MAX_BROADCAST_BYTES", 1000)
+    uneven = Lookup.of(spark.range(0, 4, numPartitions=2).selectExpr("repeat('x', IF(id < 2, 1, 900)) AS note"))
+    assert uneven.local is None and uneven.table.count() == 4
+
+
 def test_collecting_more_than_expected_is_an_error(spark):
     with pytest.raises(ValueError, match="at most 3 things"):
         collect_at_most(spark.range(4), 3, "things")
