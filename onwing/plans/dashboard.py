@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,13 +15,17 @@ from onwing.operators.fleet import FleetFilter
 from onwing.operators.skew import Lookup
 from onwing.plans.evaluation import RESULTS_FILE, RISK_FILE, best_model_predictions
 from onwing.schema import CYCLE, ENGINE, MODEL, PREDICTION, ROW_ID
-from onwing.sources import csv_files, files, run_archive, tables
+from onwing.sources import csv_files, files, run_archive, tables, versions
 from onwing.sources.scratch import materialize, output_folder
 from onwing.sources.tables import read_table
 
 # The decimals that figures keep in the JSON summaries.
 SUMMARY_DECIMALS = {"mean_rul": 2, "mean_risk_pct": 2, "completeness_pct": 2, "rmse": 4, "mae": 4, "r2": 4}
 
+RECORDS_FILE = "engines.json"
+SUMMARY_FILE = "summary.json"
+
+_COMPARED_FIELDS = f"{ENGINE} bigint, display_id string, {PREDICTION} double, risk_category string, priority string"
 _RISK_TYPES = {ROW_ID: "bigint", ENGINE: "bigint", CYCLE: "double", PREDICTION: "double", "health_status": "string"}
 
 
@@ -43,18 +47,29 @@ def _for_reading(one_row: DataFrame) -> dict:
 def run_snapshot(
     spark: SparkSession, forecasts_path: str, advice_path: str, output_dir: str, as_of: datetime | None = None
 ) -> DataFrame:
-    """Build the fleet records, replacing an earlier snapshot in the same folder.
+    """Build the fleet records, and publish them in place of an earlier snapshot in the same folder.
 
     Writes the records to ``engines.json``, and counts, means and completeness to ``summary.json``. That is
-    stamped with ``as_of``, by default the current time.
+    stamped with ``as_of``, by default the current time. Both go into one version, which
+    :func:`onwing.sources.versions.current` finds, so a refresh that fails leaves the earlier snapshot whole.
     """
     forecasts = tables.read_declared(spark, forecasts_path, "forecasts")
-    advice_texts = tables.read_declared(spark, advice_path, "advice_texts")
+    return _publish_snapshot(forecasts, tables.read_declared(spark, advice_path, "advice_texts"), output_dir, as_of)
+
+
+def _publish_snapshot(forecasts: DataFrame, advice_texts: DataFrame, folder: str, as_of: datetime | None) -> DataFrame:
     records = materialize(fleet.snapshot(fleet.current_fleet(forecasts), advice_texts))
-    _write_dashboard(records, fleet.summarise(records), output_dir, as_of)
+    _write_dashboard(records, fleet.summarise(records), folder, as_of)
     return records
 
 
+def run_snapshot_comparison(spark: SparkSession, dashboard_dir: str) -> DataFrame:
+    """What the last refresh of a dashboard changed for each engine. After the first one, every engine is new."""
+    committed = versions.history(spark, dashboard_dir) or [versions.current(spark, dashboard_dir)]
+    *earlier, latest = (spark.read.json(files.join(own, RECORDS_FILE), _COMPARED_FIELDS) for own in committed[-2:])
+    return fleet.changes(earlier[0] if earlier else latest.where("false"), latest)
+
+
 def run_evaluation_dashboard(
     spark: SparkSession, results_dir: str, advice_path: str, output_dir: str, as_of: datetime | None = None
 ) -> DataFrame:
@@ -88,13 +103,14 @@ def _best_model(results: Mapping[str, dict]) -> dict[str, Column]:
 
 
 def _write_dashboard(records: DataFrame, figures: DataFrame, output_dir: str, as_of: datetime | None) -> None:
-    tables.write_json_lines(records, output_dir, "engines.json")
-    summary = {
-        "as_of": (as_of or datetime.now(UTC)).isoformat(),
-        "fleet": _for_reading(figures),
-        "data_quality": _for_reading(fleet.completeness(records)),
-    }
-    files.write_json(records.sparkSession, files.join(output_dir, "summary.json"), summary)
+    with versions.publish(records.sparkSession, output_dir) as version:
+        tables.write_json_lines(records, version, RECORDS_FILE)
+        summary = {
+            "as_of": (as_of or datetime.now(UTC)).isoformat(),
+            "fleet": _for_reading(figures),
+            "data_quality": _for_reading(fleet.completeness(records)),
+        }
+        files.write_json(records.sparkSession, files.join(version, SUMMARY_FILE), summary)
 
 
 def build_fleet_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -103,6 +119,20 @@ def build_fleet_snapshot(spark: SparkSession, data_dir: str, output_dir: str | N
     return run_snapshot(spark, forecasts_path, advice_path, output_folder(spark, output_dir, "fleet_snapshot"))
 
 
+def fleet_changes(spark: SparkSession, data_dir: str, output_dir: str | None = None, days: int = 7) -> DataFrame:
+    """Each engine's risk now and a week before the newest forecast, and whether it has escalated or eased.
+
+    Both snapshots are published, one after the other, and compared from their files.
+    """
+    folder = output_folder(spark, output_dir, "fleet_changes")
+    forecasts, advice_texts = (read_table(spark, data_dir, name) for name in ("forecasts", "advice_texts"))
+    newest = forecasts.agg(F.max("issued_at")).first()[0]
+    for as_of in (newest - timedelta(days), newest) if newest else [None]:
+        known = forecasts.where(f"issued_at <= TIMESTAMP_NTZ '{as_of}'") if as_of else forecasts
+        _publish_snapshot(known, advice_texts, folder, as_of)
+    return run_snapshot_comparison(spark, folder)
+
+
 def fleet_from_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same records from the best model's prediction for each engine's last scored reading."""
     scored = best_model_predictions(read_table(spark, data_dir, "predictions"), read_table(spark, data_dir, "readings"))
@@ -150,7 +180,7 @@ def fleet_summary(spark: SparkSession, data_dir: str, output_dir: str | None = N
     figures = Lookup.of_bounded(fleet.summarise(_current_fleet(spark, data_dir))).table
     summary = figures.withColumns({name: F.lit(value) for name, value in best.items()})
     folder = output_folder(spark, output_dir, "fleet_summary")
-    files.write_json(spark, files.join(folder, "summary.json"), _for_reading(summary))
+    files.write_json(spark, files.join(folder, SUMMARY_FILE), _for_reading(summary))
     return summary
 
 

@@ -146,3 +146,14 @@ FORECAST_COMPLETENESS = " UNION ALL ".join(
     """
     for name, rows in (("all", "(SELECT DISTINCT * FROM forecasts)"), ("latest", _LATEST))
 )
+
+FLEET_CHANGES = f"""
+WITH week_old AS (FROM forecasts WHERE issued_at <= (SELECT max(issued_at) - INTERVAL 7 DAY FROM forecasts)),
+earlier AS (WITH forecasts AS (FROM week_old) FROM ({BUILD_FLEET_SNAPSHOT})),
+later AS ({BUILD_FLEET_SNAPSHOT})
+SELECT engine_id, later.display_id, earlier.predicted_rul AS previous_rul, earlier.risk_category AS previous_category,
+    earlier.priority AS previous_priority, later.predicted_rul, later.risk_category, later.priority,
+    CASE WHEN earlier.risk_category IS NULL THEN 'new' WHEN earlier.risk_category = later.risk_category THEN 'same'
+        WHEN later.risk_pct > earlier.risk_pct THEN 'escalated' ELSE 'eased' END AS change
+FROM later LEFT JOIN earlier USING (engine_id)
+"""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+import uuid
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -45,7 +46,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def holds_csv(spark: SparkSession, path: str) -> bool:
-    """Whether the data at ``path`` is CSV rather than Parquet. The listing stops at the first file of either kind."""
+    """Whether the data at ``path`` is CSV rather than Parquet. The listing stops at the first data file.
+
+    A file whose name does not tell is Parquet if it starts with that format's magic number.
+    """
 
     def first_kind(location: Any) -> str | None:
         entries = file_system.listStatusIterator(location)
@@ -54,11 +58,20 @@ def holds_csv(spark: SparkSession, path: str) -> bool:
             name = entry.getPath().getName().lower()
             if name.startswith(("_", ".")):
                 continue
-            own = (kind for kind in (".parquet", ".csv") if kind in name)
-            if kind := first_kind(entry.getPath()) if entry.isDirectory() else next(own, None):
+            if kind := first_kind(entry.getPath()) if entry.isDirectory() else kind_of(entry, name):
                 return kind
         return None
 
+    def kind_of(entry: Any, name: str) -> str | None:
+        named = [kind for kind in (".parquet", ".csv") if kind in name]
+        if named or not entry.getLen():
+            return next(iter(named), None)
+        stream = file_system.open(entry.getPath())
+        try:
+            return ".parquet" if bytes(stream.readNBytes(4)) == b"PAR1" else ".csv"
+        finally:
+            stream.close()
+
     file_system, top = locate(spark, require(spark, path))
     return first_kind(top) == ".csv"
 
@@ -72,6 +85,18 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
+def create_whole(spark: SparkSession, folder: str, name: str, content: bytes) -> None:
+    """Add a file of a new name to a folder, so that a reader sees either all of it or nothing.
+
+    It is written under a hidden name, which Spark's readers skip, and then renamed.
+    """
+    hidden = join(folder, f".{uuid.uuid4().hex}.partial")
+    write_bytes(spark, hidden, content)
+    file_system, location = locate(spark, hidden)
+    if not file_system.rename(location, locate(spark, join(folder, name))[1]):
+        raise FileExistsError(f"Could not create {join(folder, name)}")
+
+
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     file_system, location = locate(spark, require(spark, path))
     stream = file_system.open(location)

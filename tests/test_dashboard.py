@@ -1,10 +1,12 @@
 import json
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
 from onwing.operators.fleet import EngineNotFoundError, FleetFilter, of_engine
 from onwing.plans import dashboard, dashboard_sql
+from onwing.sources import files, versions
 from tests.support import assert_same_rows, plan_of, read_json, run_sql, write_tables
 
 AS_OF = datetime(2025, 6, 1, 8, 30, 5)
@@ -12,13 +14,18 @@ AS_OF = datetime(2025, 6, 1, 8, 30, 5)
 
 def snapshot(spark, data_dir, folder):
     dashboard.run_snapshot(spark, f"{data_dir}/forecasts.parquet", f"{data_dir}/advice_texts.parquet", folder, AS_OF)
-    parts = (folder / "engines.json").glob("part-*")
-    return [json.loads(line) for part in parts for line in part.read_text().split("\n") if line]
+    return published(spark, folder)
+
+
+def published(spark, folder):
+    version = Path(versions.current(spark, folder))
+    lines = [line for part in sorted((version / "engines.json").glob("part-*")) for line in part.read_text().split("\n")]
+    return [json.loads(line) for line in lines if line], read_json(version / "summary.json")
 
 
 def test_a_refresh_replaces_the_snapshot(spark, odd_dir, small_dir, tmp_path):
     snapshot(spark, odd_dir, tmp_path)
-    records, summary = snapshot(spark, small_dir, tmp_path), read_json(tmp_path / "summary.json")
+    records, summary = snapshot(spark, small_dir, tmp_path)
     expected = run_sql(small_dir, dashboard_sql.BUILD_FLEET_SNAPSHOT).to_pandas()
     assert sorted(record["forecast_id"] for record in records) == sorted(expected.forecast_id)
     assert summary["as_of"] == "2025-06-01T08:30:05"
@@ -27,6 +34,26 @@ def test_a_refresh_replaces_the_snapshot(spark, odd_dir, small_dir, tmp_path):
     assert summary["data_quality"] == {"n_records": len(expected), "n_missing_cells": 0, "completeness_pct": 100}
 
 
+def test_a_refresh_that_fails_half_way_leaves_the_earlier_dashboard_whole(spark, odd_dir, small_dir, tmp_path, monkeypatch):
+    def fail(*_):
+        raise OSError("made to fail")
+
+    with pytest.raises(FileNotFoundError):
+        dashboard.run_snapshot_comparison(spark, tmp_path)
+    earlier = snapshot(spark, small_dir, tmp_path)
+    for step in ("write_json", "create_whole"):
+        with monkeypatch.context() as patch, pytest.raises(OSError, match="made to fail"):
+            patch.setattr(files, step, fail)
+            snapshot(spark, odd_dir, tmp_path)
+        assert published(spark, tmp_path) == earlier
+    assert {row.change for row in dashboard.run_snapshot_comparison(spark, tmp_path).collect()} == {"new"}
+
+    was, now = ({record["engine_id"] for record in own[0]} for own in (earlier, snapshot(spark, odd_dir, tmp_path)))
+    changes = dashboard.run_snapshot_comparison(spark, tmp_path).toPandas()
+    assert len(versions.history(spark, tmp_path)) == 2 and was != now
+    assert [set(changes.engine_id[changes.change == kind]) for kind in ("gone", "new")] == [was - now, now - was]
+
+
 def test_a_missing_input_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         dashboard.build_fleet_snapshot(spark, tmp_path)
