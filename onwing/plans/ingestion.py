@@ -1,15 +1,48 @@
-"""Taking in the telemetry files that stations upload."""
+"""Taking in telemetry files: a merged data set, and the uploads of stations."""
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from onwing.cluster import run_together
 from onwing.functions import sql
 from onwing.schema import TELEMETRY_TYPES
-from onwing.sources import tables, uploads
+from onwing.sources import files, tables, uploads
 from onwing.sources.scratch import materialize, output_folder
 
+logger = logging.getLogger(__name__)
+
+
+def run_csv_loading(
+    spark: SparkSession,
+    input_path: str,
+    output_dir: str | None = None,
+    sensors: Sequence[str] = (),
+    texts: Sequence[str] = (),
+) -> DataFrame:
+    """Load a merged data set from a headed CSV file or folder into a typed table, with all its columns.
+
+    Records may span lines, and text comes back exactly as written. Declared ``sensors`` become doubles however few
+    of their values are readable, ``texts`` stay text, and other columns get the type that all their values have.
+    A missing input, engine or label column is an error. Writes ``telemetry``, and to ``load_report.json`` the numbers
+    of rows and columns, the columns without any value and the declared sensors that no file has.
+    """
+    folder = output_folder(spark, output_dir, "load_telemetry")
+    typed = tables.read_telemetry(spark, input_path, sensors=sensors, texts=texts)
+    telemetry = tables.write_parquet(typed, folder, "telemetry")
+    report = {
+        "n_rows": telemetry.count(),
+        "n_columns": len(telemetry.columns),
+        "empty_columns": tables.warn_of_empty_columns(telemetry),
+        "absent_sensors": [name for name in sensors if name.lower() not in telemetry.columns],
+    }
+    logger.info("Loaded %s: %s", input_path, report)
+    files.write_json(spark, files.join(folder, "load_report.json"), report)
+    return telemetry
+
 
 def run_ingestion(spark: SparkSession, input_path: str, output_dir: str) -> DataFrame:
     """Turn uploads, given as a table or as a folder of CSV files, into one typed table.

@@ -45,8 +45,9 @@ def run_preprocessing(
 
 def run_saved_preprocessor(spark: SparkSession, input_path: str, preprocessor_path: str, output_dir: str) -> DataFrame:
     """Apply saved preprocessing to new telemetry, which needs no label, and write ``processed.csv``."""
-    readings = tables.read_telemetry(spark, input_path, required=[ENGINE])
-    processed = Preprocessor.load(spark, preprocessor_path).transform(readings)
+    preprocessor = Preprocessor.load(spark, preprocessor_path)
+    readings = tables.read_telemetry(spark, input_path, required=[ENGINE], sensors=preprocessor.state.reports)
+    processed = preprocessor.transform(readings)
     tables.write_csv(processed, output_dir, "processed.csv")
     return processed
 

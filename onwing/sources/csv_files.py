@@ -1,52 +1,103 @@
-"""Headed CSV files that may each have their own columns, in their own order."""
+"""Headed CSV files that may each have their own columns, in their own order, and whose records may span lines.
+
+Spark's own reader gives every file the columns of one header, by position, and must be told in advance whether a
+quoted field can hold a line break. Here one distributed pass first finds each file's header and whether it has such a
+field. Only the distinct headers are collected. Files without line breaks in fields are then read in parallel splits,
+and the others by one task each, since a split of those cannot tell where its first record starts.
+"""
 
 from __future__ import annotations
 
 import csv
-from functools import partial, reduce
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
+from onwing.functions import sql
 from onwing.operators.ordered import OrderedGroups
+from onwing.operators.skew import Lookup, collect_at_most
 from onwing.sources.scratch import materialize
 
-_FILE = "_metadata.file_path"
+MAX_HEADERS = 1000
+# With a null marker that never occurs, the reader tells an empty field (null) from "" (empty text).
+UNUSED_NULL_MARKER = "\0null\0"
+
+_FILE = "_metadata.file_path AS _file"
 # Within a split of a file, rows are read in order.
-_PLACE_IN_FILES = f"struct({_FILE}, _metadata.file_block_start, monotonically_increasing_id()) AS _place"
+_PLACE_IN_FILES = "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id()) AS _place"
+# A line that ends inside a quoted field. A quote opens one only at the start of a field.
+_QUOTED = '"(?:[^"]++|"")*+'
+_ENDS_INSIDE_QUOTES = rf'\A\uFEFF?+(?:(?:{_QUOTED}"|(?!"))[^,]*+,)*+{_QUOTED}\z'
+# In place of the end of a record: every line is one, however it ends.
+_EVERY_LINE = ""
 
 
 def read_cells(spark: SparkSession, path: str, number_as: str) -> DataFrame:
     """Read a file or a folder as text cells under lower-cased names. A file has nulls in the columns that it lacks.
 
-    Unless the files have a column ``number_as``, it is added and counts the lines from 0, by file name and then
-    in order. Spark's own reader would give every file the columns of one header, by position.
+    Cells come back exactly as written, and an empty field is null whereas ``""`` is the empty text. Unless the files
+    have a column ``number_as``, it is added and counts the records from 0, by file name and then in order.
     """
-    reader = spark.read.options(header=True, escape='"')
-    parts = [
-        reader.csv(path, _text_schema(header)).where(F.col(_FILE).isin(own)).selectExpr("*", _PLACE_IN_FILES)
-        for header, own in _files_by_header(spark, path)
-    ]
-    if not parts:
+    by_file = _survey_files(spark, path)
+    distinct = by_file.groupBy("header", "_layout", "_record_end").agg(F.min("_file").alias("first_file"))
+    kinds = sorted(collect_at_most(distinct, MAX_HEADERS, "different headers"), key=lambda kind: kind.first_file)
+    if not kinds:
         raise ValueError(f"No file in {path} has a header")
-    cells = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    layouts = {kind["_layout"]: _column_names(kind.header) for kind in kinds}
+    width = max(map(len, layouts.values()))
+    scans = {end: _scan(spark, path, width, end) for end in sorted({kind["_record_end"] for kind in kinds})}
+    if len(kinds) > 1:
+        known = Lookup.of(by_file.drop("header"))
+        scans = {end: known.attach_to(own, ["_file"]).where(F.col("_record_end") == end) for end, own in scans.items()}
+    cells = reduce(DataFrame.unionByName, scans.values()).select(*sql.named(_cells_by_name(layouts)), "_place")
     if number_as in cells.columns:
         return cells.drop("_place")
     numbered = OrderedGroups.of(materialize(cells), (), ["_place"]).numbered("_number").result()
     return materialize(numbered.selectExpr(f"_number - 1 AS {number_as}", "* EXCEPT (_number, _place)"))
 
 
-def _files_by_header(spark: SparkSession, path: str) -> list[tuple[str, list[str]]]:
-    """Each distinct first line with its files, in the order of their names. Only each file's first split is read."""
-    starts = spark.read.text(path).where("_metadata.file_block_start = 0 AND trim(value) != ''")
-    lines = starts.selectExpr(f"{_FILE} AS file", "value", "monotonically_increasing_id() AS place")
-    headers = lines.groupBy("file").agg(F.min_by("value", "place").alias("header"))
-    grouped = headers.groupBy("header").agg(F.sort_array(F.collect_list("file"))).collect()
-    return sorted(grouped, key=lambda group: group[1])
+def _survey_files(spark: SparkSession, path: str) -> DataFrame:
+    """Each non-blank ``_file`` with its first line as ``header``, that line's hash, and what ends its records."""
+
+    def per_file(**options: str) -> DataFrame:
+        place = "IF(_metadata.file_block_start = 0, monotonically_increasing_id(), NULL) AS place"
+        lines = spark.read.text(path, **options).where("trim(value) != ''").selectExpr(_FILE, "value", place)
+        is_open = F.col("value").contains('"') & F.col("value").rlike(_ENDS_INSIDE_QUOTES)
+        return lines.groupBy("_file").agg(F.min_by("value", "place").alias("header"), F.max(is_open).alias("spans"))
+
+    surveyed = materialize(per_file().withColumn("_layout", F.xxhash64("header")))
+    if surveyed.where("spans").isEmpty():
+        return surveyed.withColumn("_record_end", F.lit(_EVERY_LINE))
+    endings = per_file(lineSep="\n").select("_file", F.col("header").endswith("\r").alias("has_return"))
+    record_end = F.when(~F.col("spans"), _EVERY_LINE).when(F.col("has_return"), "\r\n").otherwise("\n")
+    return materialize(surveyed.join(endings, "_file").withColumn("_record_end", record_end))
 
 
-def _text_schema(header: str) -> StructType:
+def _scan(spark: SparkSession, path: str, width: int, record_end: str) -> DataFrame:
+    """The records below each file's header, with their cells by position."""
+    reader = spark.read.options(header=True, escape='"', nullValue=UNUSED_NULL_MARKER)
+    if record_end != _EVERY_LINE:
+        reader = reader.options(multiLine=True, lineSep=record_end)
+    cells = reader.csv(path, ", ".join(f"_c{place} string" for place in range(width)))
+    return cells.selectExpr("*", _FILE, _PLACE_IN_FILES)
+
+
+def _column_names(header: str) -> list[str]:
     """A column without a name is named by its place."""
-    (names,) = csv.reader([header.removeprefix("\N{BYTE ORDER MARK}")])
-    return StructType([StructField(name.strip().lower() or f"_c{n}", StringType()) for n, name in enumerate(names)])
+    (written,) = csv.reader([header.removeprefix("\N{BYTE ORDER MARK}") + "\n"])
+    names = [name.strip().lower() or f"_c{place}" for place, name in enumerate(written)]
+    if len(set(names)) < len(names) or written[-1].endswith("\n"):
+        raise ValueError(f"A header must name each column once, on one line: {header}")
+    return names
+
+
+def _cells_by_name(layouts: Mapping[int, Sequence[str]]) -> dict[str, str]:
+    """For each name, the cell that holds it in the row's own ``_layout``."""
+    cells = {}
+    for name in dict.fromkeys(name for names in layouts.values() for name in names):
+        places = {layout: f"_c{names.index(name)}" for layout, names in layouts.items() if name in names}
+        choices = " ".join(f"WHEN {layout}L THEN {cell}" for layout, cell in places.items())
+        cells[name] = f"CASE _layout {choices} END" if len(layouts) > 1 else next(iter(places.values()))
+    return cells

@@ -56,17 +56,22 @@ def paths_of(folder: str, split: str) -> list[str]:
 
 
 def read_paired(
-    spark: SparkSession, features_path: str, labels_path: str, metadata_path: str | None = None
+    spark: SparkSession,
+    features_path: str,
+    labels_path: str,
+    metadata_path: str | None = None,
+    sensors: Sequence[str] | None = None,
 ) -> DataFrame:
     """Join any headed CSV features with their labels, and with the engine and cycle from the metadata, if any.
 
     Rows pair by ``reading_id`` if all files have one, and else by line order. A missing file is an error, and so
     are unequal row counts and rows that do not pair one to one. An engine or cycle that no file gives is null.
+    ``sensors`` are declared as in :func:`onwing.sources.tables.read_telemetry`.
     """
     paths = [files.require(spark, path) for path in (features_path, labels_path, metadata_path) if path is not None]
     have_ids = [ROW_ID in map(str.lower, spark.read.csv(path, header=True).columns) for path in paths]
     key = ROW_ID if all(have_ids) else _LINE
-    parts = cluster.map_together(spark, lambda path: tables.read_telemetry(spark, path, (), number_as=key), paths)
+    parts = cluster.map_together(spark, lambda path: tables.read_telemetry(spark, path, (), key, sensors), paths)
     tables.require_columns(parts[1], [LABEL])
 
     paired = parts[0].drop(LABEL)

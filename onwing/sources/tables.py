@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -24,8 +24,13 @@ _CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-# With a null marker that never occurs, the reader tells an empty field (null) from "" (empty text).
-_UNUSED_NULL_MARKER = "\0null\0"
+# Parquet looks at the size of a row group only every hundred rows, which is too late for rows of megabytes.
+_LARGE_ROW_OPTIONS = {
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 1,
+    "parquet.block.size": 32 << 20,
+    "parquet.enable.dictionary": False,
+}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -47,14 +52,23 @@ def read_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_telemetry(
-    spark: SparkSession, path: str, required: Sequence[str] = REQUIRED_COLUMNS, number_as: str = ROW_ID
+    spark: SparkSession,
+    path: str,
+    required: Sequence[str] = REQUIRED_COLUMNS,
+    number_as: str = ROW_ID,
+    sensors: Iterable[str] | None = None,
+    texts: Iterable[str] = (),
 ) -> DataFrame:
     """Read telemetry with any set of sensors from Parquet or headed CSV, a file or a folder.
 
     Column names are lower-cased, and CSV files are matched by them. Rows without a column ``number_as`` are
-    numbered in file order. A text column is a sensor if at least half of its values are numbers. Sensors become
-    doubles, with unreadable and non-finite values made null. Labels and cycles are integers unless some have a
-    fraction. A missing path or required column is an error, and so is an id that is not an integer.
+    numbered in file order. Labels and cycles are integers unless some have a fraction. A missing path or required
+    column is an error, and so is an id that is not an integer.
+
+    The standard sensors and those declared in ``sensors`` become doubles, with unreadable and non-finite values made
+    null, however few values that leaves. The columns in ``texts`` stay text. Any other text column becomes a bigint,
+    a double or a boolean if all its values are one. Only if ``sensors`` is None are further sensors guessed instead:
+    they are the columns in which at least half of the values are numbers.
     """
     if files.holds_csv(spark, path):
         telemetry = csv_files.read_cells(spark, str(path), number_as)
@@ -62,32 +76,39 @@ def read_telemetry(
         raw = spark.read.parquet(str(path))
         telemetry = raw.toDF(*[name.lower() for name in raw.columns])
     require_columns(telemetry, required)
-    telemetry = null_non_finite(_with_standard_types(telemetry, number_as))
+    declared = {name.lower(): kind for kind, names in (("double", sensors or ()), ("string", texts)) for name in names}
+    declared |= {**TELEMETRY_TYPES, ROW_ID: "bigint", number_as: "bigint", HEALTH_CODE: "int"}
+    telemetry = null_non_finite(_with_types(telemetry, declared, guess_sensors=sensors is None))
     if number_as in telemetry.columns:
         return telemetry
     return materialize(telemetry.select(F.monotonically_increasing_id().alias(number_as), "*"))
 
 
-def _with_standard_types(telemetry: DataFrame, row_number: str) -> DataFrame:
-    """Convert the columns that lack their standard type, after one pass that finds out what they hold."""
-    declared = {**TELEMETRY_TYPES, ROW_ID: "bigint", row_number: "bigint", HEALTH_CODE: "int"}
+def _with_types(telemetry: DataFrame, declared: Mapping[str, str], guess_sensors: bool) -> DataFrame:
+    """Convert the columns that lack their declared type or have none, after one pass that finds out what they hold."""
+    open_types = (StringType, NumericType) if guess_sensors else StringType
     wanted = {
         field.name: declared.get(field.name, "double")
         for field in telemetry.schema
-        if field.name in declared or isinstance(field.dataType, (NumericType, StringType))
+        if field.name in declared or isinstance(field.dataType, open_types)
     }
     wanted = {name: kind for name, kind in wanted.items() if kind != dict(telemetry.dtypes)[name]}
     casts = {name: f"string({sql.quote(name)})" for name, kind in wanted.items() if kind == "string"}
     for name, found in _survey(telemetry, [name for name in wanted if name not in casts]).items():
+        n_unreadable = found.n_values - found.n_numbers
         if name in (ENGINE, ROW_ID) and found.n_integers < found.n_rows:
             raise ValueError(f"{found.n_rows - found.n_integers} rows have no integer as {name}")
-        is_text = name not in declared and 2 * found.n_numbers < max(found.n_values, 1)
-        if found.n_numbers < found.n_values and (found.n_numbers or not is_text):
-            outcome = "so it is left as text" if is_text else "which become null"
-            logger.warning("%s has %d unreadable values, %s", name, found.n_values - found.n_numbers, outcome)
-        if not is_text:
+        if name in declared or (guess_sensors and found.n_numbers >= max(n_unreadable, 1)):
+            if n_unreadable:
+                logger.warning("%s has %d unreadable values, which become null", name, n_unreadable)
             whole = wanted[name] != "double" and found.n_integers == found.n_finite
             casts[name] = f"CAST({_as_integer(name)} AS {wanted[name]})" if whole else _as_double(name)
+        elif found.n_values and not n_unreadable:
+            casts[name] = _as_integer(name) if found.n_without_point == found.n_values else _as_double(name)
+        elif found.n_values and found.n_booleans == found.n_values:
+            casts[name] = f"try_cast({sql.quote(name)} AS boolean)"
+        elif guess_sensors and found.n_numbers:
+            logger.warning("%s has %d unreadable values, so it stays text unless declared a sensor", name, n_unreadable)
     return sql.assign(telemetry, casts)
 
 
@@ -102,12 +123,19 @@ def _as_integer(column: str) -> str:
 
 
 def _survey(df: DataFrame, columns: Sequence[str]) -> dict[str, Row]:
+    """How many values of each column can be read as what. The columns are stacked, so that one plan serves all."""
     counts = {
-        name: f"struct(count(*) n_rows, count({sql.quote(name)}) n_values, count({_as_double(name)}) n_numbers, "
-        f"count({sql.finite(_as_double(name))}) n_finite, count({_as_integer(name)}) n_integers)"
-        for name in columns
+        "n_rows": "count(*)",
+        "n_values": "count_if(cell != '')",
+        "n_numbers": f"count({_as_double('cell')})",
+        "n_finite": f"count({sql.finite(_as_double('cell'))})",
+        "n_integers": f"count({_as_integer('cell')})",
+        "n_without_point": f"count_if({_as_integer('cell')} IS NOT NULL AND NOT contains(cell, '.'))",
+        "n_booleans": "count_if(lower(cell) IN ('true', 'false'))",
     }
-    return df.agg(*sql.named(counts)).first().asDict() if columns else {}
+    stacked = df.selectExpr(f"posexplode(array({', '.join(f'string({sql.quote(name)})' for name in columns)}))")
+    found = stacked.toDF("place", "cell").groupBy("place").agg(F.struct(*sql.named(counts))).collect() if columns else []
+    return {name: dict(found).get(place, Row(**dict.fromkeys(counts, 0))) for place, name in enumerate(columns)}
 
 
 def double_columns(df: DataFrame) -> list[str]:
@@ -146,10 +174,10 @@ def warn_of_nulls(n_rows: int, value_counts: dict[str, int], role: str) -> None:
         logger.warning("Null %s in %d rows: %s", role, n_rows, nulls)
 
 
-def write_parquet(df: DataFrame, folder: str, name: str) -> DataFrame:
+def write_parquet(df: DataFrame, folder: str, name: str, large_rows: bool = False) -> DataFrame:
     """Write a job's output table ``name`` inside ``folder`` and return the stored table."""
     path = files.join(folder, name)
-    df.write.parquet(path, mode="overwrite")
+    df.write.options(**_LARGE_ROW_OPTIONS if large_rows else {}).parquet(path, mode="overwrite")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -171,5 +199,5 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, multi_line: boo
     """Read back what :func:`write_csv` wrote. Text with line breaks needs ``multi_line``."""
     reader = spark.read.schema(schema).options(**_CSV_DIALECT)
     return reader.csv(
-        files.require(spark, path), nullValue=_UNUSED_NULL_MARKER, multiLine=multi_line, mode="FAILFAST"
+        files.require(spark, path), nullValue=csv_files.UNUSED_NULL_MARKER, multiLine=multi_line, mode="FAILFAST"
     )
