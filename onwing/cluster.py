@@ -20,6 +20,7 @@ from onwing.sources import files, scratch
 
 TASK_ROWS_SETTING = "spark.onwing.taskRows"
 BROADCAST_ROWS_SETTING = "spark.onwing.broadcastRows"
+MODEL_NODES_SETTING = "spark.onwing.modelNodes"
 # A task is given as many rows as so many of the largest groups that are never split.
 _GROUPS_PER_TASK = 16
 
@@ -40,6 +41,11 @@ def broadcast_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_ROWS_SETTING, "100000"))
 
 
+def model_nodes(spark: SparkSession) -> int:
+    """The most tree nodes that are held in one place. A model with more stays a table and is scored in parts."""
+    return int(spark.conf.get(MODEL_NODES_SETTING, "1000000"))
+
+
 def task_slots(spark: SparkSession) -> int:
     """How many tasks can run at once."""
     return spark.sparkContext.defaultParallelism
@@ -76,11 +82,19 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def run_together(spark: SparkSession, *jobs: Callable[[], Result], at_once: int = 4) -> list[Result]:
-    """Submit independent Spark jobs side by side, so that one's idle slots are used by the others."""
+    """Submit independent Spark jobs side by side, so that one's idle slots are used by the others.
+
+    Once a failure has been seen, the jobs that have not started are given up.
+    """
     with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
-        return [future.result() for future in futures]
+        try:
+            return [future.result() for future in futures]
+        finally:
+            pool.shutdown(cancel_futures=True)
 
 
-def map_together(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    return run_together(spark, *[partial(job, item) for item in items])
+def map_together(
+    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], at_once: int = 4
+) -> list[Result]:
+    return run_together(spark, *[partial(job, item) for item in items], at_once=at_once)

@@ -3,14 +3,19 @@
 A :class:`Regressor` is a frozen set of settings. Its family fits many :class:`Trial` s at once, so that
 the folds and candidates of a search share their passes over the data. Each trial gives a
 :class:`Predictor` of scaled inputs, and a :class:`Model` joins one with the scaling that it expects.
+
+A table of *estimates* has a row for every trial and training row: ``trial_no``, whether the row is ``tested``
+because it lies in the trial's held-out fold, its ``rul`` and the ``predicted_rul``.
 """
 
 from __future__ import annotations
 
 import io
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from collections import defaultdict
+from collections.abc import Callable, Hashable, Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
+from functools import reduce
 from typing import ClassVar, Generic, Self, TypeVar
 
 import numpy as np
@@ -19,12 +24,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from onwing import cluster
-from onwing.models.data import INPUTS, NO_FOLD, Block, InputScaler, TrainingSet, sum_over
-from onwing.operators.arrays import as_matrix
-from onwing.schema import PREDICTION
+from onwing.models.data import INPUTS, NO_FOLD, Block, InputScaler, TrainingSet
+from onwing.models.passes import sum_over
+from onwing.operators.arrays import as_matrix, as_vectors
+from onwing.operators.folds import FOLD
+from onwing.schema import LABEL, PREDICTION
 from onwing.sources import files
 
 DESCRIPTION_FILE = "model.json"
+TRIAL = "trial_no"
+TESTED = "tested"
+
 _PARAMETERS_FILE = "parameters.npz"
 
 Settings = TypeVar("Settings", bound="Regressor")
@@ -40,12 +50,29 @@ class Trial(Generic[Settings]):
 
 @dataclass(frozen=True)
 class FoldScore:
-    """A trial's mean squared error on its held-out fold and on its own rows; on request, its mean absolute error."""
+    """A trial's mean squared error on its held-out fold and on its own rows; on request, its mean absolute error.
+
+    ``test_scores`` and ``train_scores`` hold what the caller's own scorers made of the same two sets of rows.
+    """
 
     n_test: int
     test_mse: float
     train_mse: float
     test_mae: float | None = None
+    test_scores: Mapping[str, float | None] = field(default_factory=dict)
+    train_scores: Mapping[str, float | None] = field(default_factory=dict)
+
+    @classmethod
+    def of_estimates(cls, estimates: DataFrame) -> list[FoldScore]:
+        """The scores of the trials in a table of estimates, by their numbers."""
+        measures = [
+            f"count_if({TESTED})",
+            f"avg(error * error) FILTER (WHERE {TESTED})",
+            f"avg(error * error) FILTER (WHERE NOT {TESTED})",
+            f"avg(error) FILTER (WHERE {TESTED})",
+        ]
+        errors = estimates.withColumn("error", F.abs(F.col(PREDICTION) - F.col(LABEL)))
+        return [cls(*own) for _, *own in sorted(errors.groupBy(TRIAL).agg(*map(F.expr, measures)).collect())]
 
     @staticmethod
     def sums(errors: np.ndarray, tested: np.ndarray) -> np.ndarray:
@@ -59,6 +86,31 @@ class FoldScore:
         return cls(int(n_test), squares / n_test, train_squares / n_train, absolutes / n_test)
 
 
+def as_estimates(rows: DataFrame, predictions: Column, numbers: Sequence[int], folds: Sequence[int]) -> DataFrame:
+    """Estimates from an array of predictions per training row, given each place's trial number and held-out fold."""
+    placed = rows.select(FOLD, LABEL, F.posexplode(predictions).alias("place", PREDICTION))
+    number, fold = (f"array({', '.join(map(str, values))})[place]" for values in (numbers, folds))
+    return placed.selectExpr(f"{number} AS {TRIAL}", f"{FOLD} = {fold} AS {TESTED}", LABEL, PREDICTION)
+
+
+def grouped[Item](items: Iterable[Item], key: Callable[[Item], Hashable]) -> list[list[Item]]:
+    groups = defaultdict(list)
+    for item in items:
+        groups[key(item)].append(item)
+    return list(groups.values())
+
+
+def save_arrays(spark: SparkSession, folder: str, arrays: Mapping[str, object]) -> None:
+    buffer = io.BytesIO()
+    np.savez(buffer, **arrays)
+    files.write_bytes(spark, files.join(folder, _PARAMETERS_FILE), buffer.getvalue())
+
+
+def load_arrays(spark: SparkSession, folder: str) -> dict[str, np.ndarray]:
+    saved = np.load(io.BytesIO(files.read_bytes(spark, files.join(folder, _PARAMETERS_FILE))))
+    return {name: array if array.ndim else array.item() for name, array in saved.items()}
+
+
 class Predictor(ABC):
     @abstractmethod
     def predict(self, rows: DataFrame) -> DataFrame:
@@ -78,11 +130,18 @@ class Predictor(ABC):
         return None
 
     @classmethod
-    @abstractmethod
+    def estimates(cls, data: TrainingSet, predictors: Sequence[Self], folds: Sequence[int]) -> DataFrame:
+        """The table of estimates of predictors that were each fitted without a fold."""
+        own = F.array(PREDICTION)
+        parts = [as_estimates(one.predict(data.rows), own, [no], [folds[no]]) for no, one in enumerate(predictors)]
+        return reduce(DataFrame.union, parts)
+
+    @classmethod
     def score_folds(
         cls, data: TrainingSet, predictors: Sequence[Self], folds: Sequence[int], with_mae: bool = False
     ) -> list[FoldScore]:
         """Score each predictor on the fold that it was fitted without, and on the others."""
+        return FoldScore.of_estimates(cls.estimates(data, predictors, folds))
 
 
 class ArrayPredictor(Predictor):
@@ -112,14 +171,24 @@ class ArrayPredictor(Predictor):
         return cls(**arrays)
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        buffer = io.BytesIO()
-        np.savez(buffer, **self.to_arrays())
-        files.write_bytes(spark, files.join(folder, _PARAMETERS_FILE), buffer.getvalue())
+        save_arrays(spark, folder, self.to_arrays())
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
-        saved = np.load(io.BytesIO(files.read_bytes(spark, files.join(folder, _PARAMETERS_FILE))))
-        return cls.from_arrays({name: array if array.ndim else array.item() for name, array in saved.items()})
+        return cls.from_arrays(load_arrays(spark, folder))
+
+    @classmethod
+    def estimates(cls, data: TrainingSet, predictors: Sequence[Self], folds: Sequence[int]) -> DataFrame:
+        cluster.ship_package(data.spark)
+
+        @F.arrow_udf("array<double>")
+        def predict_all(vectors: pa.Array) -> pa.Array:
+            inputs = as_matrix(vectors)
+            return as_vectors(np.column_stack([predictor.predict_array(inputs) for predictor in predictors]))
+
+        # The result is deterministic. The mark only keeps the optimiser from computing it once per use.
+        rows = data.rows.withColumn("predictions", predict_all.asNondeterministic()(INPUTS))
+        return as_estimates(rows, F.col("predictions"), range(len(predictors)), folds)
 
     @classmethod
     def score_folds(
@@ -134,8 +203,11 @@ class ArrayPredictor(Predictor):
 
 class Regressor(ABC):
     predictor_type: ClassVar[type[Predictor]]
-    # So many candidates of a search are fitted together. A family that bounds its own passes can take more.
-    candidates_at_once: ClassVar[int] = 10
+
+    @property
+    def kinship(self) -> Hashable:
+        """Candidates with equal kinship share work, so a search fits them together. By default all do."""
+        return None
 
     @classmethod
     @abstractmethod
@@ -148,6 +220,12 @@ class Regressor(ABC):
         folds = [trial.held_out_fold for trial in trials]
         return cls.predictor_type.score_folds(data, cls.fit_trials(data, trials), folds, with_mae)
 
+    @classmethod
+    def estimate_trials(cls, data: TrainingSet, trials: Sequence[Trial[Self]]) -> DataFrame:
+        """Fit each trial, and return the table of their estimates."""
+        folds = [trial.held_out_fold for trial in trials]
+        return cls.predictor_type.estimates(data, cls.fit_trials(data, trials), folds)
+
     def fit(self, data: TrainingSet) -> Model:
         return Model(self, data.scaler, self.fit_trials(data, [Trial(self)])[0])
 
@@ -178,3 +256,10 @@ class Model:
             "inputs": asdict(self.scaler),
         }
         files.write_json(spark, files.join(folder, DESCRIPTION_FILE), description)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, families: Iterable[type[Regressor]]) -> Model:
+        """Read a saved model of one of the given families. A missing one is a ``FileNotFoundError``."""
+        description = files.read_json(spark, files.join(folder, DESCRIPTION_FILE))
+        settings = {family.__name__: family for family in families}[description["regressor"]](**description["settings"])
+        return cls(settings, InputScaler(**description["inputs"]), settings.predictor_type.load(spark, folder))

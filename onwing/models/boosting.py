@@ -1,42 +1,40 @@
-"""Gradient-boosted trees on squared error, from histograms that Spark sums over the data.
+"""Gradient-boosted trees on squared error, grown from state that stays on the executors.
 
 MLlib's booster has no leaf limit, no smallest node to split and no per-tree choice of inputs, and it fits one
-model at a time. Here a pass adds a level to the current tree of many models at once. Of two sibling nodes
-only the smaller is measured; the other's histogram is their parent's less that. Candidates that differ only in
-their number of trees share one fit.
+model at a time. Here the folds of a candidate grow side by side, a level to a pass. Each shard keeps every row's
+residual and current node, and its histograms of the open nodes. A pass moves the rows down one level and measures
+only the smaller of two siblings; the other's histogram is their parent's less that. The histograms are added up and
+the cuts chosen on the executors, so only splits travel between passes.
+
+Candidates that differ only in their number of trees share one fit, and their scores are read off the residuals.
 """
 
 from __future__ import annotations
 
 import heapq
-import math
-from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Hashable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import batched
+from itertools import islice
 from typing import Self
 
 import numpy as np
-from pyspark import RDD, StorageLevel
 
 from onwing import cluster
-from onwing.models.base import Predictor, Regressor, Trial
-from onwing.models.data import Block, TrainingSet, sum_over
-from onwing.models.trees import BestSplits, Bins, Tree, TreeEnsemble
-from onwing.sources.scratch import cut_lineage
-
-N_BINS = 32
-
-_MODELS_PER_PASS = 80
-_TREES_PER_CHECKPOINT = 25
-# A task works on about so many pairs of a row and a model at a time, which then fit in the processor's cache.
-_PAIRS_AT_ONCE = 1 << 15
+from onwing.models import cuts
+from onwing.models.base import FoldScore, Predictor, Regressor, Trial, grouped
+from onwing.models.cuts import Columns, Cuts, Members, OpenNodes
+from onwing.models.data import Block, TrainingSet
+from onwing.models.passes import Holder, run_beside
+from onwing.models.trees import Bins, Tree, TreeEnsemble
 
 
 @dataclass(frozen=True)
 class GradientBoosting(Regressor):
-    """``max_leaves`` grows trees best leaf first. The two fractions are drawn anew for each tree."""
+    """``max_leaves`` grows trees best leaf first. The two fractions are drawn anew for each tree.
+
+    Cuts lie between ``n_bins`` equally filled bins of each input. None tries every midpoint between two values.
+    """
 
     n_trees: int = 100
     learning_rate: float = 0.1
@@ -47,186 +45,204 @@ class GradientBoosting(Regressor):
     row_fraction: float = 1.0
     input_fraction: float = 1.0
     seed: int = 42
+    n_bins: int | None = 32
 
     predictor_type = TreeEnsemble
-    candidates_at_once = 100
+
+    @property
+    def kinship(self) -> Hashable:
+        """What decides the sequence of trees. Limits that can never bind are left out."""
+        max_leaves = self.max_leaves if self.max_leaves and self.max_leaves < 2**self.max_depth else None
+        return replace(self, n_trees=0, min_split=max(self.min_split, 2 * self.min_leaf), max_leaves=max_leaves)
 
     @classmethod
     def fit_trials(cls, data: TrainingSet, trials: Sequence[Trial[Self]]) -> list[Predictor]:
-        longest = {_without_length(trial): trial for trial in sorted(trials, key=lambda trial: trial.settings.n_trees)}
-        by_depth = defaultdict(list)
-        for trial in sorted(longest.values(), key=lambda trial: -trial.settings.n_trees):
-            by_depth[trial.settings.max_depth].append(trial)
-        teams = [team for alike in by_depth.values() for team in batched(alike, _MODELS_PER_PASS)]
-        grown = cluster.map_together(data.spark, partial(_boost, data, Bins.fit(data, N_BINS)), teams)
-        trees = {_without_length(trial): own for pair in zip(teams, grown) for trial, own in zip(*pair)}
-        bases = [data.label_summary(trial.held_out_fold).mean for trial in trials]
-        return [TreeEnsemble(base, trees[_without_length(t)][: t.settings.n_trees]) for base, t in zip(bases, trials)]
-
-
-def _without_length(trial: Trial[GradientBoosting]) -> Trial[GradientBoosting]:
-    """What decides a trial's sequence of trees. A node too small for two leaves is never split anyway."""
-    min_split = max(trial.settings.min_split, 2 * trial.settings.min_leaf)
-    return replace(trial, settings=replace(trial.settings, n_trees=0, min_split=min_split))
-
-
-def _tasks_per_pass(n_rows: int, trials: Sequence[Trial[GradientBoosting]]) -> int:
-    """The most tasks that each have enough rows to be worth starting, and worth the histograms that they return."""
-    n_leaves = max(min(2**trial.settings.max_depth, trial.settings.max_leaves or math.inf) for trial in trials)
-    return max(2, math.ceil(n_rows / max(_PAIRS_AT_ONCE / len(trials), 2 * N_BINS * n_leaves)))
-
-
-def _boost(data: TrainingSet, bins: Bins, trials: Sequence[Trial[GradientBoosting]]) -> list[list[Tree]]:
-    """The trees of some models of equal depth, of which those with more trees come first."""
-    bases = np.array([data.label_summary(trial.held_out_fold).mean for trial in trials])
-    blocks = data.blocks.coalesce(_tasks_per_pass(data.n_rows, trials))
-    start = blocks.map(lambda block: _Residuals(bins.encode(block), block.labels - bases[:, None]))
-    cached, trees = [start.persist(StorageLevel.MEMORY_AND_DISK)], [[] for _ in trials]
-    try:
-        for tree_no in range(trials[0].settings.n_trees):
-            if tree_no and tree_no % _TREES_PER_CHECKPOINT == 0:
-                cut_lineage(data.spark, cached[-1])
-            saplings = _Saplings([t for t in trials if tree_no < t.settings.n_trees], data.n_inputs, tree_no)
-            finished = saplings.grow(cached[-1])
-            for own, tree in zip(trees, saplings.separate(bins.decode(finished))):
-                own.append(tree)
-            if len(cached) > 1:
-                cached.pop(0).unpersist()
-            update = partial(_Residuals.after, trees=finished, n_models=saplings.n_models)
-            cached.append(cached[-1].map(update).persist(StorageLevel.MEMORY_AND_DISK))
-    finally:
-        for remaining in cached:
-            remaining.unpersist()
-    return trees
+        return _by_team(data, trials, _Team.fit)
 
+    @classmethod
+    def score_trials(cls, data: TrainingSet, trials: Sequence[Trial[Self]], with_mae: bool = False) -> list[FoldScore]:
+        return _by_team(data, trials, _Team.score)
 
-@dataclass(frozen=True)
-class _RowDraws:
-    """Per model, the fold that it leaves out, and how it draws rows by their hashes."""
 
-    folds: np.ndarray
-    multipliers: np.ndarray
-    fractions: np.ndarray
+def _by_team[Result](
+    data: TrainingSet, trials: Sequence[Trial], work: Callable[[_Team, Holder], dict[Trial, Result]]
+) -> list[Result]:
+    def run(related: list[Trial]) -> dict[Trial, Result]:
+        settings, folds = related[0].settings.kinship, sorted({trial.held_out_fold for trial in related})
+        bins = Bins.of(data, settings.n_bins)
+        team = _Team(settings, related, folds, np.array([data.label_summary(fold).mean for fold in folds]), bins)
+        return run_beside(data.spark, bins.shards(data), partial(work, team))
 
-    def of(self, block: Block, models: np.ndarray) -> np.ndarray:
-        drawn = block.folds != self.folds[models, None]
-        if self.fractions[models].min() < 1:
-            drawn &= (block.keys * self.multipliers[models, None]) >> 11 < self.fractions[models, None] * 2**53
-        return drawn
+    teams = grouped(trials, lambda trial: trial.settings.kinship)
+    results = {trial: own for found in cluster.map_together(data.spark, run, teams) for trial, own in found.items()}
+    return [results[trial] for trial in trials]
 
 
 @dataclass(frozen=True)
-class _Residuals:
-    """A binned block, and one row of residuals per model."""
+class _Team:
+    """One model per fold, all with the same settings, and the trials that are served by their first trees."""
+
+    settings: GradientBoosting
+    trials: Sequence[Trial[GradientBoosting]]
+    folds: list[int]
+    bases: np.ndarray
+    bins: Bins
+
+    def fit(self, shards: Holder) -> dict[Trial, Predictor]:
+        by_fold = list(zip(*(self.bins.decode(trees).separate(len(self.folds)) for trees in self._boost(shards))))
+        models = {trial: self.folds.index(trial.held_out_fold) for trial in self.trials}
+        return {t: TreeEnsemble(self.bases[no], by_fold[no][: t.settings.n_trees]) for t, no in models.items()}
+
+    def score(self, shards: Holder) -> dict[Trial, FoldScore]:
+        lengths, measure = {trial.settings.n_trees for trial in self.trials}, partial(_Shard.errors, folds=self.folds)
+        sums = {n_trees: shards.add_up(measure) for n_trees, _ in enumerate(self._boost(shards), 1) if n_trees in lengths}
+        return {t: FoldScore.from_sums(sums[t.settings.n_trees][self.folds.index(t.held_out_fold)]) for t in self.trials}
+
+    def _boost(self, shards: Holder) -> Iterator[Tree]:
+        """Every model's next tree, in shared arrays, after it has been taken off the shards' residuals."""
+        settings, n_inputs = self.settings, len(self.bins.varies)
+        shards.apply(partial(_Shard.start, bases=self.bases))
+        for tree_no in range(max(trial.settings.n_trees for trial in self.trials)):
+            random = np.random.default_rng([settings.seed, tree_no])
+            inputs = np.sort(random.permutation(n_inputs)[: max(1, round(settings.input_fraction * n_inputs))])
+            multiplier = random.integers(2**64, dtype=np.uint64) | np.uint64(1)
+            shards.apply(partial(_Shard.draw, folds=self.folds, multiplier=multiplier, fraction=settings.row_fraction))
+            varying = inputs[self.bins.varies[inputs]]
+            yield _Saplings(settings, len(self.folds), varying if len(varying) else inputs).grow(shards)
+
+
+@dataclass(frozen=True)
+class _Shard:
+    """A shard's rows and, per model and row, the residual, the current node and whether the current tree has it."""
 
     block: Block
-    values: np.ndarray
-
-    def after(self, trees: Tree, n_models: int) -> _Residuals:
-        steps = [trees.predict(self.block.inputs, models) for models in self._in_batches(n_models)]
-        return _Residuals(self.block, self.values[:n_models] - np.concatenate(steps))
-
-    def measure(self, trees: Tree, leaves: np.ndarray, owners: np.ndarray, draws: _RowDraws) -> list[np.ndarray]:
-        """Row counts and residual sums by (input, leaf, bin), for some leaves in the order of their models."""
-        columns = self.block.inputs
-        histograms = np.zeros((2, len(columns), len(leaves) * N_BINS))
-        first_cells = np.full(len(trees), -1)
-        first_cells[leaves] = N_BINS * np.arange(len(leaves))
-        for models in self._in_batches(len(draws.folds)):
-            start, stop = N_BINS * np.searchsorted(owners, [models[0], models[-1] + 1])
-            if start == stop:
-                continue
-            offsets = first_cells.take(trees.route(columns, models))
-            pairs = np.flatnonzero((offsets >= 0) & draws.of(self.block, models))
-            rows, residuals = pairs % columns.shape[1], self.values[models[0] :].take(pairs)
-            offsets = offsets.take(pairs) - start
-            for counts, sums, column in zip(*histograms[:, :, start:stop], columns):
-                cells = offsets + column.take(rows)
-                counts[:], sums[:] = np.bincount(cells, None, len(counts)), np.bincount(cells, residuals, len(sums))
-        return [histograms.reshape(2, len(columns), len(leaves), N_BINS)]
-
-    def _in_batches(self, n_models: int) -> list[np.ndarray]:
-        size = math.ceil(_PAIRS_AT_ONCE / len(self.block.labels))
-        return np.split(np.arange(n_models), range(size, n_models, size))
+    columns: Columns
+    residuals: np.ndarray
+    nodes: np.ndarray | None = None
+    drawn: np.ndarray | None = None
+    histograms: np.ndarray | None = None
 
+    @classmethod
+    def start(cls, block: Block, bases: np.ndarray) -> _Shard:
+        return cls(block, Columns(block.inputs), block.labels - bases[:, None])
+
+    def draw(self, folds: Sequence[int], multiplier: np.uint64, fraction: float) -> _Shard:
+        """Put all rows into the roots. Those that a model leaves out follow along without being measured."""
+        drawn = self.block.folds != np.array(folds, np.int16)[:, None]
+        if fraction < 1:
+            drawn &= (self.block.keys * multiplier) >> 11 < fraction * 2**53
+        roots = np.broadcast_to(np.arange(len(folds), dtype=np.int32)[:, None], drawn.shape)
+        return replace(self, nodes=roots, drawn=drawn)
+
+    def descend(self, trees: Tree) -> _Shard:
+        return replace(self, nodes=trees.step(self.block.inputs, self.nodes, np.arange(len(self.block.labels))))
+
+    def settle(self, steps: np.ndarray) -> _Shard:
+        return _Shard(self.block, self.columns, self.residuals - steps.take(self.nodes))
+
+    def members(self, slot_of_node: np.ndarray) -> list[Members]:
+        slots, n_rows = slot_of_node.take(self.nodes), len(self.block.labels)
+        pairs = np.flatnonzero((slots >= 0) & self.drawn)
+        tallies = np.ones(len(pairs), complex)
+        tallies.imag = self.residuals.take(pairs)
+        return [Members(self.columns, pairs % n_rows, slots.take(pairs), tallies)]
+
+    def measure(self, slot_of_node: np.ndarray, parents: np.ndarray | None, inputs: np.ndarray, n_bins: int) -> _Shard:
+        """Histograms of the nodes that have a slot, followed by those of their siblings if they have ``parents``."""
+        (members,) = self.members(slot_of_node)
+        measured = np.zeros((slot_of_node.max() + 1, len(inputs), n_bins), complex)
+        firsts = members.slots * (len(inputs) * n_bins)
+        for place, number in enumerate(inputs):
+            cells = firsts + self.block.inputs[number].take(members.rows)
+            np.add.at(measured.ravel()[place * n_bins :], cells, members.tallies)
+        if parents is None:
+            return replace(self, histograms=measured)
+        others = self.histograms[parents] - measured
+        others.imag *= others.real > 0
+        return replace(self, histograms=np.concatenate([measured, others]))
+
+    def errors(self, folds: Sequence[int]) -> list[np.ndarray]:
+        return [FoldScore.sums(own, self.block.folds == fold) for own, fold in zip(self.residuals, folds)]
 
-class _Saplings:
-    """The next tree of each of several models. They share one set of arrays, in which ``owners`` tells them apart."""
 
-    def __init__(self, trials: Sequence[Trial[GradientBoosting]], n_inputs: int, tree_no: int):
-        self.settings, self.n_models = [trial.settings for trial in trials], len(trials)
-        self.usable = np.zeros((self.n_models, n_inputs), bool)
-        multipliers = np.ones(self.n_models, np.uint64)
-        for model, settings in enumerate(self.settings):
-            random = np.random.default_rng([settings.seed, tree_no])
-            self.usable[model, random.permutation(n_inputs)[: max(1, round(settings.input_fraction * n_inputs))]] = True
-            multipliers[model] |= random.integers(2**64, dtype=np.uint64)
-        self.draws = _RowDraws(np.array([t.held_out_fold for t in trials]), multipliers, self._setting("row_fraction"))
-        self.trees, self.owners = Tree.leaves(np.zeros(self.n_models)), np.arange(self.n_models)
-
-    def grow(self, residuals: RDD[_Residuals]) -> Tree:
-        """Add one level per pass, and return the finished trees."""
-        leaves = np.arange(self.n_models)
-        histograms = self._measure(residuals, leaves)
-        self.trees = Tree.leaves(self._steps(leaves, *histograms[:, :, 0].sum(axis=-1)))
-        while True:
-            best = self._split(leaves, histograms)
-            in_use = self._splits_in_use()
-            parents = np.flatnonzero(in_use[leaves])
-            if self.trees.depth == self.settings[0].max_depth or not len(parents):
-                return self.trees.pruned(in_use)
-            lefts, smaller = self.trees.left[leaves[parents]], best.sides[0, parents].argmin(axis=1)
-            measured = self._measure(residuals, lefts + smaller)
-            others, pairs = histograms[:, parents] - measured, 2 * np.arange(len(parents))
-            others[1] *= others[0] > 0
-            histograms = np.empty((2, 2 * len(parents), *measured.shape[2:]))
-            histograms[:, pairs + smaller], histograms[:, pairs + 1 - smaller] = measured, others
-            leaves = np.column_stack([lefts, lefts + 1]).ravel()
-
-    def separate(self, finished: Tree) -> list[Tree]:
-        children = finished.left[np.isfinite(finished.threshold)]
-        reachable = np.sort(np.concatenate([np.arange(self.n_models), children, children + 1]))
-        return [finished.part(reachable[self.owners[reachable] == model]) for model in range(self.n_models)]
-
-    def _setting(self, name: str) -> np.ndarray:
-        return np.array([getattr(settings, name) for settings in self.settings])
-
-    def _steps(self, owners: np.ndarray, counts: np.ndarray, sums: np.ndarray) -> np.ndarray:
-        return self._setting("learning_rate")[owners] * sums / np.maximum(counts, 1)
-
-    def _measure(self, residuals: RDD[_Residuals], leaves: np.ndarray) -> np.ndarray:
-        owners = self.owners[leaves]
-        task = partial(_Residuals.measure, trees=self.trees, leaves=leaves, owners=owners, draws=self.draws)
-        (histograms,) = sum_over(residuals, task, 16 * len(leaves) * self.usable.shape[1] * N_BINS)
-        return histograms.swapaxes(1, 2)
-
-    def _split(self, leaves: np.ndarray, histograms: np.ndarray) -> BestSplits:
-        owners = self.owners[leaves]
-        limits = [self._setting(name)[owners] for name in ("min_split", "min_leaf")]
-        best = BestSplits.choose(histograms, *limits, self.usable[owners])
-        made = np.flatnonzero(best.gain)
-        children = np.repeat(owners[made], 2)
-        steps = self._steps(children, *best.sides[:, made].reshape(2, -1))
-        self.trees = self.trees.split(leaves[made], best.place[made], best.last_left[made], steps, best.gain[made])
-        self.owners = np.append(self.owners, children)
-        return best
-
-    def _splits_in_use(self) -> np.ndarray:
-        """Mark the splits that best-first growth takes among those known so far.
-
-        Finding deeper splits can push one out but never bring one back, so working level by level ends
-        with the same tree as splitting the best leaf one at a time.
-        """
-        in_use = np.isfinite(self.trees.threshold)
-        n_known = np.bincount(self.owners[in_use], minlength=self.n_models)
-        gains, lefts = np.where(in_use, self.trees.gain, -1).tolist(), self.trees.left.tolist()
-        for root, settings in enumerate(self.settings):
-            if settings.max_leaves and n_known[root] >= settings.max_leaves:
-                in_use[self.owners == root] = False
-                frontier = [(0.0, root)]
-                for _ in range(settings.max_leaves - 1):
-                    _, node = heapq.heappop(frontier)
-                    in_use[node] = True
-                    for child in (lefts[node], lefts[node] + 1):
-                        heapq.heappush(frontier, (-gains[child], child))
-        return in_use
+class _Saplings:
+    """The next tree of each of several models. They share one set of arrays, in which ``owners`` tells them apart.
+
+    A node's ``priority`` is the least gain on the way from its root to its own split.
+    """
+
+    def __init__(self, settings: GradientBoosting, n_models: int, inputs: np.ndarray):
+        self.settings, self.n_models, self.inputs = settings, n_models, inputs
+        self.trees, self.owners = Tree.leaves(np.zeros(n_models)), np.arange(n_models)
+        self.priorities = np.full(n_models, np.inf, np.float32)
+
+    def grow(self, shards: Holder) -> Tree:
+        """Add one level per pass, take the finished trees off the residuals, and return them."""
+        leaves, parents = np.arange(self.n_models), None
+        while len(leaves) and self.trees.depth < self.settings.max_depth:
+            best = self._best_cuts(shards, leaves, parents)
+            if parents is None:
+                self.trees = Tree.leaves(self._steps(best.left + best.right))
+            made = np.flatnonzero((best.gain > 0) & ((best.left + best.right).real >= self.settings.min_split))
+            self._split(leaves[made], best, made)
+            shards.apply(partial(_Shard.descend, trees=self.trees))
+            parents = made[self._may_be_kept(leaves[made])]
+            lefts, right_is_smaller = self.trees.left[leaves[parents]], (best.right.real < best.left.real)[parents]
+            leaves = np.concatenate([lefts + right_is_smaller, lefts + ~right_is_smaller])
+        kept = self._kept_splits()
+        shards.apply(partial(_Shard.settle, steps=self.trees.value[self.trees.ends_of(kept)]))
+        return self.trees.pruned(kept)
+
+    def _steps(self, tallies: np.ndarray) -> np.ndarray:
+        return self.settings.learning_rate * tallies.imag / np.maximum(tallies.real, 1)
+
+    def _best_cuts(self, shards: Holder, leaves: np.ndarray, parents: np.ndarray | None) -> Cuts:
+        inputs, n_bins, min_leaf = self.inputs, self.settings.n_bins, self.settings.min_leaf
+        measured = leaves if parents is None or not n_bins else leaves[: len(parents)]
+        slots = np.full(len(self.trees), -1)
+        slots[measured] = np.arange(len(measured))
+        if not n_bins:
+            nodes = OpenNodes(shards, partial(_Shard.members, slot_of_node=slots), len(leaves), min_leaf)
+            return cuts.best_cuts(nodes, np.tile(inputs, (len(leaves), 1)), None)
+        shards.apply(partial(_Shard.measure, slot_of_node=slots, parents=parents, inputs=inputs, n_bins=n_bins))
+        return shards.add_up(
+            lambda shard: [shard.histograms],
+            16 * len(leaves) * len(inputs) * n_bins,
+            lambda sums: cuts.of_histograms(sums[0], inputs, min_leaf),
+        )
+
+    def _split(self, nodes: np.ndarray, best: Cuts, made: np.ndarray) -> None:
+        steps = self._steps(best.children(made))
+        self.trees = self.trees.split(nodes, best.feature[made], best.threshold[made], steps, best.gain[made])
+        self.owners = np.append(self.owners, np.repeat(self.owners[nodes], 2))
+        self.priorities[nodes] = np.minimum(self.priorities[nodes], self.trees.gain[nodes])
+        self.priorities = np.append(self.priorities, np.repeat(self.priorities[nodes], 2))
+
+    def _may_be_kept(self, splits: np.ndarray) -> np.ndarray:
+        """Best-first growth takes splits by priority, so one that has too many ahead of it is lost for good."""
+        hopeful = np.ones(len(splits), bool)
+        if self.settings.max_leaves:
+            known = np.flatnonzero(self.trees.is_split)
+            for model in range(self.n_models):
+                ranked, own = np.sort(-self.priorities[known[self.owners[known] == model]]), self.owners[splits] == model
+                hopeful[own] = np.searchsorted(ranked, -self.priorities[splits[own]]) < self.settings.max_leaves - 2
+        return hopeful
+
+    def _kept_splits(self) -> np.ndarray:
+        """Mark the splits that would be made by splitting the best leaf, one at a time, up to the leaf limit."""
+        if not self.settings.max_leaves:
+            return self.trees.is_split
+        kept, gains, lefts = np.zeros(len(self.trees), bool), self.trees.gain.tolist(), self.trees.left.tolist()
+        for root in range(self.n_models):
+            kept[list(islice(_best_first(root, gains, lefts), self.settings.max_leaves - 1))] = True
+        return kept
+
+
+def _best_first(root: int, gains: Sequence[float], lefts: Sequence[int]) -> Iterator[int]:
+    frontier = [(0.0, root)]
+    while frontier:
+        _, node = heapq.heappop(frontier)
+        if (left := lefts[node]) != node:
+            yield node
+            heapq.heappush(frontier, (-gains[left], left))
+            heapq.heappush(frontier, (-gains[left + 1], left + 1))

@@ -7,16 +7,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from onwing.models.base import DESCRIPTION_FILE, Model, Regressor
+from onwing.models.base import Model, Regressor
 from onwing.models.boosting import GradientBoosting
-from onwing.models.data import InputScaler
 from onwing.models.forest import ExtraTrees, RandomForest
 from onwing.models.kernel import KERNELS, SupportVectorRegression
 from onwing.models.linear import ElasticNet, Lasso, Ridge
 from onwing.models.neighbours import NearestNeighbours
 from onwing.models.network import Perceptron
 from onwing.models.tuning import SearchSpace
-from onwing.sources import files
 
 
 @dataclass(frozen=True)
@@ -127,7 +125,4 @@ def choose_families(names: Sequence[str] | None = None) -> dict[str, Family]:
 
 def load_model(spark: SparkSession, folder: str) -> Model:
     """Read a model of any family that :meth:`Model.save` wrote. A missing one is a ``FileNotFoundError``."""
-    description = files.read_json(spark, files.join(folder, DESCRIPTION_FILE))
-    regressors = {type(family.default).__name__: type(family.default) for family in FAMILIES.values()}
-    settings = regressors[description["regressor"]](**description["settings"])
-    return Model(settings, InputScaler(**description["inputs"]), settings.predictor_type.load(spark, folder))
+    return Model.load(spark, folder, [type(family.default) for family in FAMILIES.values()])

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import gc
 import math
 import threading
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cache, reduce
+from functools import reduce
 from operator import add
 from typing import Any, TypeVar
 
@@ -25,16 +24,15 @@ from onwing.operators.folds import FOLD
 from onwing.schema import LABEL, ROW_ID
 
 INPUTS = "inputs"
+KEY = "row_key"
 NO_FOLD = -1
 
-# Blocks follow from the rows alone. The size of the cluster plays no part, so it cannot change a model.
+# Blocks follow from the rows and the session's size limits. The size of the cluster plays no part.
 _BLOCK_ROWS = 65_536
 _FEWEST_ROWS_PER_TASK = 2_500
-_MOST_ROWS_PER_TASK = 250_000
 _TASKS_FOR_FEW_ROWS = 8
-# More partial sums than this, or more bytes of them, are first added up on the executors.
-_DIRECT_FAN_IN = 32
-_FAN_IN_BYTES = 256 << 20
+# A shard has as many rows as so many of the largest groups that the session never splits.
+_GROUPS_PER_SHARD = 8
 
 Item = TypeVar("Item")
 
@@ -90,6 +88,11 @@ class Block:
     inputs: np.ndarray
     labels: np.ndarray
 
+    @classmethod
+    def of(cls, rows: pa.Table) -> Block:
+        keys, folds = rows[KEY].to_numpy().view(np.uint64), rows[FOLD].to_numpy().astype(np.int16)
+        return cls(keys, folds, as_matrix(rows[INPUTS]), rows[LABEL].to_numpy())
+
     def training_rows(self, held_out_fold: int) -> np.ndarray | slice:
         return slice(None) if held_out_fold == NO_FOLD else np.flatnonzero(self.folds != held_out_fold)
 
@@ -99,10 +102,14 @@ class LabelSummary:
     n_rows: int
     mean: float
     std: float
+    lowest: float
+    highest: float
 
     @classmethod
-    def of(cls, n: float, total: float, squares: float) -> LabelSummary:
-        return cls(int(n), float(total / n), math.sqrt(max(0.0, squares / n - (total / n) ** 2)))
+    def of(cls, folds: Iterable[Row]) -> LabelSummary:
+        *sums, lowest, highest = zip(*folds)
+        n, total, squares = map(sum, sums)
+        return cls(n, total / n, math.sqrt(max(0.0, squares / n - (total / n) ** 2)), min(lowest), max(highest))
 
 
 class TrainingSet:
@@ -119,14 +126,16 @@ class TrainingSet:
         if self.n_rows == 0:
             raise ValueError("There are no labelled readings to train on")
         self._source = self.scaler.with_inputs(rows).selectExpr(ROW_ID, FOLD, INPUTS, f"double({LABEL}) AS {LABEL}")
-        self._views: dict[str, Any] = {}
+        self.shard_rows = _GROUPS_PER_SHARD * cluster.task_rows(self.spark)
+        self._given, self._standardise = rows, standardise
+        self._views: dict[Hashable, Any] = {}
         self._lock = threading.RLock()
 
     def __enter__(self) -> TrainingSet:
         return self
 
     def __exit__(self, *_: object) -> None:
-        for name in {"blocks", "rows"} & set(self._views):
+        for name in [name for name, view in self._views.items() if isinstance(view, RDD | DataFrame)]:
             self._views.pop(name).unpersist()
 
     @property
@@ -137,22 +146,43 @@ class TrainingSet:
     def folds(self) -> list[int]:
         return sorted(self._label_sums)
 
+    @property
+    def n_shards(self) -> int:
+        """The fewest tasks that can hold the rows."""
+        return math.ceil(self.n_rows / self.shard_rows)
+
+    @property
+    def n_tasks(self) -> int:
+        """The tasks of a pass with much work per row, for which even a single shard is worth dividing."""
+        return max(self.n_shards, min(_TASKS_FOR_FEW_ROWS, math.ceil(self.n_rows / _FEWEST_ROWS_PER_TASK)))
+
+    @property
+    def fingerprint(self) -> str:
+        """Equal for training sets with the same inputs, rows and folds, in whatever order and files they came."""
+
+        def digest() -> str:
+            values = f"array({sql.quote_all([LABEL, *self.scaler.names])})"
+            # A hash skips nulls, so they are first given a value that keeps their places apart.
+            row = f"xxhash64({ROW_ID}, {FOLD}, transform(CAST({values} AS array<double>), x -> nvl(x, double('NaN'))))"
+            names = F.xxhash64(F.lit(self.scaler.names), F.lit(self._standardise))
+            return self._given.select(F.hex(F.xxhash64(F.expr(f"sum(CAST({row} AS decimal(28)))"), names))).first()[0]
+
+        return self.view("fingerprint", digest)
+
     def label_summary(self, held_out_fold: int = NO_FOLD) -> LabelSummary:
-        return LabelSummary.of(*sum(self._label_sums[fold] for fold in self.folds if fold != held_out_fold))
+        return LabelSummary.of(self._label_sums[fold] for fold in self.folds if fold != held_out_fold)
 
     def fold_summary(self, fold: int) -> LabelSummary:
-        return LabelSummary.of(*self._label_sums[fold])
+        return LabelSummary.of([self._label_sums[fold]])
 
     @property
     def rows(self) -> DataFrame:
         """The rows, cached, evenly spread and in a random order that depends only on their ids."""
 
         def arrange() -> DataFrame:
-            few_rows = min(_TASKS_FOR_FEW_ROWS, math.ceil(self.n_rows / _FEWEST_ROWS_PER_TASK))
-            tasks = max(few_rows, math.ceil(self.n_rows / _MOST_ROWS_PER_TASK))
-            return self._source.repartition(tasks, ROW_ID).sortWithinPartitions(F.xxhash64(ROW_ID)).persist()
+            return self._source.repartition(self.n_tasks, ROW_ID).sortWithinPartitions(F.xxhash64(ROW_ID)).persist()
 
-        return self._view("rows", arrange)
+        return self.view("rows", arrange)
 
     @property
     def blocks(self) -> RDD[Block]:
@@ -164,16 +194,28 @@ class TrainingSet:
 
         def pack() -> RDD[Block]:
             cluster.ship_package(self.spark)
-            keyed = self.rows.withColumn(ROW_ID, F.xxhash64(ROW_ID))
+            keyed = self.rows.withColumn(KEY, F.xxhash64(ROW_ID)).drop(ROW_ID)
             packed = keyed.mapInArrow(_pack_blocks, "keys binary, folds binary, inputs binary, labels binary")
             return packed.rdd.map(_unpack_block).persist(StorageLevel.MEMORY_AND_DISK)
 
-        return self._view("blocks", pack)
+        return self.view("blocks", pack)
+
+    def shards(self, name: Hashable, prepare: Callable[[Block], Item]) -> RDD[Item]:
+        """The rows as one prepared block per shard, cached under a name that says how they were prepared."""
+
+        def join(blocks: Iterable[Block]) -> list[Item]:
+            fields = list(zip(*(vars(block).values() for block in blocks)))
+            return [prepare(Block(*map(np.concatenate, fields)))] if fields else []
+
+        def arrange() -> RDD[Item]:
+            return self.blocks.coalesce(self.n_shards).mapPartitions(join).persist(StorageLevel.MEMORY_AND_DISK)
+
+        return self.view(name, arrange)
 
     @property
     def products(self) -> dict[int, CrossProducts]:
         """Per fold, the cross products of the inputs followed by the label."""
-        return self._view("products", lambda: cross_products(self._source, f"array_append({INPUTS}, {LABEL})", FOLD))
+        return self.view("products", lambda: cross_products(self._source, f"array_append({INPUTS}, {LABEL})", FOLD))
 
     def training_products(self, held_out_fold: int = NO_FOLD) -> CrossProducts:
         return reduce(add, [products for fold, products in self.products.items() if fold != held_out_fold])
@@ -182,14 +224,12 @@ class TrainingSet:
         return sample_inputs(self.rows, self.n_rows, size, seed)
 
     @property
-    def _label_sums(self) -> dict[int, np.ndarray]:
-        def add_up() -> dict[int, np.ndarray]:
-            sums = sql.named({"n": "count(*)", "total": f"sum({LABEL})", "squares": f"sum({LABEL} * {LABEL})"})
-            return {row[FOLD]: np.array(row[1:]) for row in self._source.groupBy(FOLD).agg(*sums).collect()}
-
-        return self._view("label_sums", add_up)
+    def _label_sums(self) -> dict[int, Row]:
+        sums = F.expr(f"struct(count(*), sum({LABEL}), sum({LABEL} * {LABEL}), min({LABEL}), max({LABEL}))")
+        return self.view("label_sums", lambda: dict(self._source.groupBy(FOLD).agg(sums).collect()))
 
-    def _view(self, name: str, compute: Callable[[], Item]) -> Item:
+    def view(self, name: Hashable, compute: Callable[[], Item]) -> Item:
+        """Something that follows from the rows, computed by the first model that asks for it."""
         with self._lock:
             if name not in self._views:
                 self._views[name] = compute()
@@ -202,45 +242,10 @@ def sample_inputs(rows: DataFrame, n_rows: int, size: int, seed: int = 0) -> np.
     return as_matrix(drawn.where(f"draw < {2 * size + 20}").orderBy("draw", ROW_ID).limit(size).toArrow()[INPUTS])
 
 
-def sum_over(items: RDD[Item], measure: Callable[[Item], list[np.ndarray]], n_bytes: int = 1) -> list[np.ndarray]:
-    """One training pass: the element-wise sums of the arrays that ``measure`` returns for each block.
-
-    ``n_bytes`` is about how large those arrays are. The larger, the fewer partial sums meet in one place.
-    """
-
-    def measure_all(blocks: Iterator[Item]) -> Iterator[list[np.ndarray]]:
-        _exempt_modules_from_collection()
-        return map(measure, blocks)
-
-    measured = items.mapPartitions(measure_all)
-    partitions = items.getNumPartitions()
-    fan_in = min(_DIRECT_FAN_IN, max(2, _FAN_IN_BYTES // max(n_bytes, 1)))
-    if partitions <= fan_in:
-        return measured.reduce(_add_arrays)
-    return measured.treeReduce(_add_arrays, depth=math.ceil(math.log(partitions, fan_in)))
-
-
-@cache
-def _exempt_modules_from_collection() -> None:
-    """PySpark collects garbage after every task, and scanning the imported modules takes longer than a short pass."""
-    gc.collect()
-    gc.freeze()
-
-
-def _add_arrays(left: list[np.ndarray], right: list[np.ndarray]) -> list[np.ndarray]:
-    return [first + second for first, second in zip(left, right, strict=True)]
-
-
 def _pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     whole = pa.Table.from_batches(listed) if (listed := list(batches)) else pa.table({})
     for start in range(0, whole.num_rows, _BLOCK_ROWS):
-        rows = whole.slice(start, _BLOCK_ROWS)
-        arrays = {
-            "keys": rows[ROW_ID].to_numpy(),
-            "folds": rows[FOLD].to_numpy().astype(np.int16),
-            "inputs": as_matrix(rows[INPUTS]),
-            "labels": rows[LABEL].to_numpy(),
-        }
+        arrays = vars(Block.of(whole.slice(start, _BLOCK_ROWS)))
         yield pa.record_batch({name: [array.tobytes()] for name, array in arrays.items()})
 
 

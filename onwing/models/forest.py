@@ -1,102 +1,120 @@
 """Random forests (Breiman, 2001) and extremely randomised trees (Geurts, Ernst and Wehenkel, 2006).
 
-Both are grown as in PLANET (Panda et al., VLDB 2009). Near the roots, one pass over the data adds a level to many
-trees, from sums that Spark adds up. Once a level's sums would outweigh its rows, the rows are shuffled by node
-instead, and tasks finish the branches below. Every random choice comes from a hash of the node's path or of the
-row's id, so a tree is the same wherever its nodes are split.
-
-For the same reason a shallower tree, or one that needs larger nodes to split, is a deeper one pruned. So a
-search grows each distinct forest once and scores its prunings.
+Both are grown as in PLANET (Panda et al., VLDB 2009). Near the roots, passes over the data split the nodes of many
+trees at once, from sums that Spark adds up. These nodes are the crowns. Once a node's rows fit in a task and weigh
+less than its sums would, the rows are shuffled by node instead, and tasks grow the branches below. The branches go
+straight into a table, so no process ever holds a whole forest, or even a whole tree.
+
+Every random choice comes from a hash of the node's path or of the row's id, so a tree is the same wherever its
+nodes are split. For the same reason a shallower tree, or one that needs larger nodes to split, is a deeper one
+pruned. So a search grows each distinct forest once, and scores its prunings in the tasks that grow the branches.
 """
 
 from __future__ import annotations
 
 import math
 from abc import abstractmethod
-from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Hashable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
-from itertools import batched
+from functools import cached_property, partial, reduce
 from typing import ClassVar, NamedTuple, Self
 
 import numpy as np
-from pyspark import RDD, StorageLevel
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from onwing import cluster
-from onwing.models.base import FoldScore, Predictor, Regressor, Trial
-from onwing.models.data import Block, TrainingSet, sum_over
-from onwing.models.trees import BestSplits, Bins, Tree, TreeEnsemble
+from onwing.models import cuts
+from onwing.models.base import FoldScore, Predictor, Regressor, Trial, as_estimates, grouped
+from onwing.models.cuts import Columns, Cuts, Members, OpenNodes
+from onwing.models.data import INPUTS, KEY, Block, TrainingSet
+from onwing.models.grown_forest import BRANCH_SCHEMA, NO_PART, Crowns, GrownForest, branch_row
+from onwing.models.passes import AcrossTasks, InOneTask
+from onwing.models.trees import Bins, Tree
+from onwing.operators.arrays import as_matrix, as_vectors
+from onwing.operators.folds import FOLD
+from onwing.operators.skew import SALT, salt_heavy_keys
+from onwing.schema import LABEL, ROW_ID
+from onwing.sources import scratch, tables
 
 # How many of so many inputs a random forest tries at each split.
 SPLIT_INPUTS = {"all": float, "onethird": lambda n_inputs: n_inputs / 3, "sqrt": math.sqrt, "log2": math.log2}
 
-_BYTES_PER_PASS = 16 << 20
-_NODES_PER_COLLECTION = 4_000_000
-_ROWS_PER_BRANCH_TASK = 250_000
-# The deeper levels' sums are taken to weigh so many times those of the next level, at most.
-_LOOK_AHEAD = 8
+_NODES_PER_PASS = 8192
+# The sums of one node, from one shard, weigh about as much as so many rows.
+_ROWS_PER_NODE_SUMS = 128
+# A task grows branches with about so many rows in all side by side, and at most so many such thickets.
+_THICKET_ROWS, _MOST_THICKETS_PER_LOT = 32_768, 128
+# Labels are rounded to so many binary digits. Their sums within a task are then exact in any order.
+_LABEL_BITS = 34
 # The cumulative probabilities of drawing a row 0, 1, 2, ... times into a bootstrap sample.
 _POISSON = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(12)])
 
 
 class _Forest(Regressor):
-    """The mean of ``n_trees`` trees. A ``max_depth`` of None sets no limit, so the trees grow with the data."""
+    """The mean of ``n_trees`` trees. A ``max_depth`` of None sets no limit, so the trees grow with the data.
+
+    Cuts lie between ``n_bins`` equally filled bins of each input. With None they fall among the values themselves.
+    """
 
     n_trees: int
     max_depth: int | None
     min_split: int
     min_leaf: int
     seed: int
+    n_bins: int | None
 
-    predictor_type = TreeEnsemble
-    candidates_at_once = 1000
-    n_bins: ClassVar[int]
+    predictor_type = GrownForest
     bootstrap: ClassVar[bool]
 
     @abstractmethod
-    def draw(self, frontier: _Frontier) -> _Candidates:
-        """The cuts that each node may choose from."""
+    def choose(self, nodes: OpenNodes, frontier: _Frontier, varies: np.ndarray) -> tuple[Cuts, np.ndarray | bool]:
+        """Each node's best cut among its random candidates, and whether it has candidates left for another try."""
 
     @property
     def depth_limit(self) -> float:
         return math.inf if self.max_depth is None else self.max_depth
 
+    @property
+    def kinship(self) -> Hashable:
+        return self.min_leaf, self.seed, self.n_bins
+
+    def unpruned(self, n_inputs: int) -> Hashable:
+        """Equal for the candidates whose trees are prunings of the same trees."""
+        return self.kinship
+
     @classmethod
     def fit_trials(cls, data: TrainingSet, trials: Sequence[Trial[Self]]) -> list[Predictor]:
-        def fit(trial: Trial[Self]) -> TreeEnsemble:
-            trees = [bins.decode(grown.tree) for grown in _grow_forest(data, bins, binned, trial)]
-            return TreeEnsemble(0.0, [replace(tree, value=tree.value / len(trees)) for tree in trees])
-
-        with _binned(data, cls.n_bins) as (bins, binned):
-            return cluster.map_together(data.spark, fit, trials)
+        return cluster.map_together(data.spark, lambda trial: _fit(data, _grow_crowns(data, trial)), trials)
 
     @classmethod
     def score_trials(cls, data: TrainingSet, trials: Sequence[Trial[Self]], with_mae: bool = False) -> list[FoldScore]:
-        kin = defaultdict(list)
-        for trial in trials:
-            kin[replace(trial.settings, n_trees=0, max_depth=0, min_split=0), trial.held_out_fold].append(trial)
+        return FoldScore.of_estimates(cls.estimate_trials(data, trials))
 
-        def score(related: list[Trial[Self]]) -> dict[Trial, FoldScore]:
+    @classmethod
+    def estimate_trials(cls, data: TrainingSet, trials: Sequence[Trial[Self]]) -> DataFrame:
+        def estimate(numbers: list[int]) -> DataFrame:
+            prunings, fold = [trials[number].settings for number in numbers], trials[numbers[0]].held_out_fold
             largest = replace(
-                max((trial.settings for trial in related), key=lambda settings: settings.depth_limit),
-                n_trees=max(trial.settings.n_trees for trial in related),
-                min_split=min(trial.settings.min_split for trial in related),
+                max(prunings, key=lambda settings: settings.depth_limit),
+                n_trees=max(settings.n_trees for settings in prunings),
+                min_split=min(settings.min_split for settings in prunings),
             )
-            forest = _grow_forest(data, bins, binned, replace(related[0], settings=largest))
-            with _broadcast(binned, forest) as shared:
-                sums = sum_over(binned, lambda block: [_error_sums(block, shared.value, trial) for trial in related])
-            return dict(zip(related, map(FoldScore.from_sums, sums)))
+            found = _estimate(data, _grow_crowns(data, Trial(largest, fold)), prunings)
+            return as_estimates(found, F.col("estimates"), numbers, [fold] * len(numbers))
 
-        with _binned(data, cls.n_bins) as (bins, binned):
-            scores = {t: s for found in cluster.map_together(data.spark, score, kin.values()) for t, s in found.items()}
-        return [scores[trial] for trial in trials]
+        keys = [(trial.settings.unpruned(data.n_inputs), trial.held_out_fold) for trial in trials]
+        forests = grouped(range(len(trials)), keys.__getitem__)
+        return reduce(DataFrame.union, cluster.map_together(data.spark, estimate, forests))
 
 
 @dataclass(frozen=True)
 class RandomForest(_Forest):
-    """Each tree has a bootstrap sample of the rows, and each node takes the best cut of some ``SPLIT_INPUTS``."""
+    """Each tree has a bootstrap sample of the rows, and each node takes the best cut of some ``SPLIT_INPUTS``.
+
+    A node that can cut none of them tries as many others, until none is left.
+    """
 
     n_trees: int = 100
     max_depth: int | None = 10
@@ -104,14 +122,23 @@ class RandomForest(_Forest):
     min_leaf: int = 1
     split_inputs: str = "onethird"
     seed: int = 42
+    n_bins: int | None = 32
 
-    n_bins = 32
     bootstrap = True
 
-    def draw(self, frontier: _Frontier) -> _Candidates:
-        n_tried = max(1, int(SPLIT_INPUTS[self.split_inputs](frontier.lowest.shape[1])))
-        constant_last = frontier.lots() + (frontier.lowest >= frontier.highest)
-        return _Candidates(np.argsort(constant_last, axis=1)[:, :n_tried], None, self.n_bins)
+    def inputs_per_try(self, n_inputs: int) -> int:
+        return max(1, int(SPLIT_INPUTS[self.split_inputs](n_inputs)))
+
+    def unpruned(self, n_inputs: int) -> Hashable:
+        return self.kinship, self.inputs_per_try(n_inputs)
+
+    def choose(self, nodes: OpenNodes, frontier: _Frontier, varies: np.ndarray) -> tuple[Cuts, np.ndarray]:
+        usable = np.flatnonzero(varies)
+        width = min(self.inputs_per_try(len(varies)), len(usable))
+        shuffled = usable[np.argsort(frontier.draws(len(usable)).T, axis=1)]
+        places = (width * frontier.tries[:, None] + np.arange(width)) % len(usable)
+        best = cuts.best_cuts(nodes, np.take_along_axis(shuffled, places, axis=1), self.n_bins)
+        return best, width * (frontier.tries + 1) < len(usable)
 
 
 @dataclass(frozen=True)
@@ -123,32 +150,12 @@ class ExtraTrees(_Forest):
     min_split: int = 2
     min_leaf: int = 1
     seed: int = 42
+    n_bins: int | None = 256
 
-    n_bins = 256
     bootstrap = False
 
-    def draw(self, frontier: _Frontier) -> _Candidates:
-        cuts = frontier.lowest + frontier.lots() * (frontier.highest - frontier.lowest)
-        return _Candidates(None, cuts.astype(np.uint8), 2)
-
-
-@contextmanager
-def _binned(data: TrainingSet, n_bins: int) -> Iterator[tuple[Bins, RDD[Block]]]:
-    bins = Bins.fit(data, n_bins)
-    binned = data.blocks.map(bins.encode).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        yield bins, binned
-    finally:
-        binned.unpersist()
-
-
-@contextmanager
-def _broadcast(rdd: RDD, value: object) -> Iterator:
-    shared = rdd.context.broadcast(value)
-    try:
-        yield shared
-    finally:
-        shared.destroy()
+    def choose(self, nodes: OpenNodes, frontier: _Frontier, varies: np.ndarray) -> tuple[Cuts, bool]:
+        return cuts.random_cuts(nodes, frontier.draws(len(varies))), False
 
 
 def _scramble(values: np.ndarray) -> np.ndarray:
@@ -162,209 +169,237 @@ def _uniform(hashes: np.ndarray) -> np.ndarray:
     return (_scramble(hashes) >> 11) * 2.0**-53
 
 
-class _Rows(NamedTuple):
-    """A tree's rows that are in open nodes. ``slots`` are those nodes' places in the frontier."""
-
-    slots: np.ndarray
-    bins: np.ndarray
-    weights: np.ndarray
-    labels: np.ndarray
-
-    def take(self, chosen: np.ndarray) -> _Rows:
-        return _Rows(*(array.take(chosen, axis=0) for array in self))
-
-
 class _Frontier(NamedTuple):
-    """A tree's open nodes: their numbers, the hashes of their paths, and per input the bins that can occur in them."""
+    """Open nodes: their numbers, their trees, the hashes of their paths, and how often they have found no cut."""
 
     nodes: np.ndarray
+    owners: np.ndarray
     paths: np.ndarray
-    lowest: np.ndarray
-    highest: np.ndarray
-
-    def take(self, chosen: np.ndarray) -> _Frontier:
-        return _Frontier(*(array.take(chosen, axis=0) for array in self))
+    tries: np.ndarray
 
-    def lots(self) -> np.ndarray:
-        """A random number from 0 up to 1 for each node and input."""
-        return _uniform(self.paths[:, None] - np.arange(self.lowest.shape[1], dtype=np.uint64))
+    def take(self, chosen: np.ndarray | slice) -> _Frontier:
+        return _Frontier(*(array[chosen] for array in self))
 
+    def joined(self, other: _Frontier) -> _Frontier:
+        return _Frontier(*map(np.concatenate, zip(self, other)))
 
-class _Candidates(NamedTuple):
-    """Per node, either some ``inputs`` that may be cut at any bin, or ``cuts``: one last left bin for every input."""
+    def by_owner(self) -> _Frontier:
+        return self.take(np.argsort(self.owners, kind="stable"))
 
-    inputs: np.ndarray | None
-    cuts: np.ndarray | None
-    n_cells: int
+    def draws(self, count: int) -> np.ndarray:
+        """So many rows of random numbers from 0 up to 1, with one column per node."""
+        return _uniform(self.paths - np.arange(count, dtype=np.uint64)[:, None])
 
-    @property
-    def shape(self) -> tuple[int, int, int]:
-        return (*(self.inputs if self.cuts is None else self.cuts).shape, self.n_cells)
-
-    def measure(self, rows: _Rows) -> np.ndarray:
-        """Weights and label sums by (node, input, cell)."""
-        _, width, n_cells = self.shape
-        if self.cuts is None:
-            cells = rows.bins.take(self.inputs.take(rows.slots, 0) + rows.bins.shape[1] * np.c_[: len(rows.slots)])
-        else:
-            cells = rows.bins > self.cuts.take(rows.slots, axis=0)
-        cells = (cells + n_cells * np.arange(width) + np.int64(width * n_cells) * rows.slots[:, None]).ravel()
-        values = rows.weights.astype(float), rows.weights * rows.labels
-        sums = [np.bincount(cells, np.repeat(own, width), math.prod(self.shape)) for own in values]
-        return np.array(sums, float).reshape(2, *self.shape)
+    def slots(self, n_nodes: int) -> np.ndarray:
+        """Every node's place in the frontier, or -1."""
+        slots = np.full(n_nodes, -1)
+        slots[self.nodes] = np.arange(len(self.nodes))
+        return slots
 
 
 @dataclass(frozen=True)
-class _Sapling:
-    """A tree so far, or some branches of one whose roots are ``level`` deep. ``sizes`` counts each node's rows."""
+class _Thicket:
+    """Trees or branches that grow side by side, with each node's weight of rows and its depth in its whole tree."""
 
-    trial: Trial[_Forest]
     tree: Tree
     sizes: np.ndarray
-    frontier: _Frontier
-    level: int = 0
-    row_salt: np.uint64 = np.uint64(0)
+    depths: np.ndarray
+
+    def split(self, frontier: _Frontier, best: Cuts, may_retry: np.ndarray | bool) -> tuple[_Thicket, _Frontier]:
+        """Make the cuts that were found. Returns with it the new leaves, and the nodes that get another try."""
+        made = np.flatnonzero(best.gain >= 0)
+        tallies, parents = best.children(made), frontier.take(np.repeat(made, 2))
+        means = tallies.imag / tallies.real
+        tree = self.tree.split(frontier.nodes[made], best.feature[made], best.threshold[made], means, best.gain[made])
+        sizes, depths = np.append(self.sizes, tallies.real), np.append(self.depths, self.depths[parents.nodes] + 1)
+        paths = _scramble(parents.paths + np.tile(np.array([1, 2], np.uint64), len(made)))
+        children = _Frontier(len(self.tree) + np.arange(len(paths)), parents.owners, paths, 0 * parents.tries)
+        stuck = frontier.take((best.gain == cuts.NO_CUT) & may_retry)
+        return _Thicket(tree, sizes, depths), children.joined(stuck._replace(tries=stuck.tries + 1))
+
+    def may_split(self, settings: _Forest, nodes: np.ndarray | slice = slice(None)) -> np.ndarray:
+        large_enough = self.sizes[nodes] >= max(settings.min_split, 2 * settings.min_leaf)
+        return large_enough & (self.depths[nodes] < settings.depth_limit)
+
+    def pruned_values(self, prunings: Sequence[_Forest]) -> np.ndarray:
+        """What a row in each node (rows) is given by the tree as it would have grown under other settings (columns)."""
+        shapes = {(settings.max_depth, settings.min_split): settings for settings in prunings}
+        values = {shape: self.tree.value[self.tree.ends_of(self.may_split(own))] for shape, own in shapes.items()}
+        return np.column_stack([values[settings.max_depth, settings.min_split] for settings in prunings])
 
-    @classmethod
-    def plant(cls, trial: Trial[_Forest], tree_no: int, bins: Bins, mean_label: float) -> _Sapling:
-        path, row_salt = np.random.default_rng([trial.settings.seed, tree_no]).integers(2**64, size=2, dtype=np.uint64)
-        highest = bins.counts[None].astype(np.int16)
-        frontier = _Frontier(np.zeros(1, int), np.array([path]), np.zeros_like(highest), highest)
-        return cls(trial, Tree.leaf(mean_label), np.full(1, np.inf, np.float32), frontier, 0, row_salt)
-
-    @property
-    def is_open(self) -> bool:
-        return len(self.frontier.nodes) > 0
-
-    @property
-    def candidates(self) -> _Candidates:
-        return self.trial.settings.draw(self.frontier)
-
-    def rows_of(self, block: Block) -> _Rows:
-        weights = (block.folds != self.trial.held_out_fold).astype(np.uint8)
-        if self.trial.settings.bootstrap:
-            weights *= np.searchsorted(_POISSON, _uniform(block.keys ^ self.row_salt)).astype(np.uint8)
-        slots = self._slots().take(self.tree.route(block.inputs))
-        chosen = np.flatnonzero((slots >= 0) & (weights > 0))
-        bins = np.ascontiguousarray(block.inputs.take(chosen, axis=1).T)
-        return _Rows(slots.take(chosen), bins, weights.take(chosen), block.labels.take(chosen))
-
-    def split(self, candidates: _Candidates, sums: np.ndarray) -> _Sapling:
-        """Split every open node that can be split, and open those of their children that may be."""
-        settings, sizes = self.trial.settings, self.sizes.copy()
-        best = BestSplits.choose(sums, settings.min_split, settings.min_leaf)
-        sizes[self.frontier.nodes] = best.sides[0].sum(axis=1)
-        made = np.flatnonzero(best.gain)
-        children = self.frontier.take(np.repeat(made, 2))
-        if candidates.cuts is None:
-            features, cuts = candidates.inputs[made, best.place[made]], best.last_left[made]
-        else:
-            features, cuts = best.place[made], candidates.cuts[made, best.place[made]].astype(int)
-        lefts = 2 * np.arange(len(made))
-        children.highest[lefts, features], children.lowest[lefts + 1, features] = cuts, cuts + 1
-        paths = _scramble(children.paths + np.tile(np.array([1, 2], np.uint64), len(made)))
-        children = children._replace(nodes=len(self.tree) + np.arange(len(paths)), paths=paths)
-
-        counts, totals = best.sides[:, made].reshape(2, -1)
-        tree = self.tree.split(self.frontier.nodes[made], features, cuts, totals / counts, best.gain[made])
-        may_split = counts >= max(settings.min_split, 2 * settings.min_leaf)
-        opened = children.take(np.flatnonzero(may_split & (self.level + tree.depth < settings.depth_limit)))
-        return replace(self, tree=tree, sizes=np.append(sizes, counts.astype(np.float32)), frontier=opened)
-
-    def is_cheaper_by_rows(self, n_partitions: int) -> bool:
-        sizes = self.sizes[self.frontier.nodes]
-        levels = min(self.trial.settings.depth_limit - self.tree.depth, math.log2(_LOOK_AHEAD + 1))
-        sum_bytes = 16 * math.prod(self.candidates.shape) * n_partitions * (2**levels - 1)
-        return sizes.max() <= _ROWS_PER_BRANCH_TASK and sizes.sum() * (self.frontier.lowest.shape[1] + 13) < sum_bytes
-
-    def task_bounds(self) -> list[tuple[int, int]]:
-        """Deal the open nodes to tasks, as ranges of slots."""
-        sizes = self.sizes[self.frontier.nodes].astype(float)
-        tasks = (np.cumsum(sizes) - sizes / 2) // min(_ROWS_PER_BRANCH_TASK, sizes.sum() / 2)
-        starts = np.flatnonzero(np.diff(tasks, prepend=-1)).tolist()
-        return list(zip(starts, [*starts[1:], len(sizes)]))
-
-    def finish(self, start: int, stop: int, rows: _Rows) -> _Sapling:
-        """Grow the whole branches below a range of slots, given all their rows."""
-        own = self.frontier.take(np.arange(start, stop))
-        roots, frontier = Tree.leaves(self.tree.value[own.nodes]), own._replace(nodes=np.arange(stop - start))
-        branches = _Sapling(self.trial, roots, self.sizes[own.nodes], frontier, self.tree.depth)
-        rows = rows._replace(slots=rows.slots - start)
-        while branches.is_open:
-            nodes, candidates = branches.frontier.nodes.take(rows.slots), branches.candidates
-            branches = branches.split(candidates, candidates.measure(rows))
-            tree = branches.tree
-            values = rows.bins.take(tree.feature.take(nodes) + rows.bins.shape[1] * np.arange(len(nodes)))
-            slots = branches._slots().take(tree.left.take(nodes) + (values > tree.threshold.take(nodes)))
-            rows = rows._replace(slots=slots).take(np.flatnonzero(slots >= 0))
-        return branches
-
-    def with_branches(self, finished: Iterable[tuple[int, int, _Sapling]]) -> _Sapling:
-        tree, sizes = self.tree, [self.sizes]
-        for start, stop, branches in finished:
-            tree = tree.graft(self.frontier.nodes[start:stop], branches.tree, branches.level)
-            sizes.append(branches.sizes[stop - start :])
-        return replace(self, tree=tree, sizes=np.concatenate(sizes), frontier=self.frontier.take(np.arange(0)))
-
-    def _slots(self) -> np.ndarray:
-        slots = np.full(len(self.tree), -1, np.int32)
-        slots[self.frontier.nodes] = np.arange(len(self.frontier.nodes))
-        return slots
 
+@dataclass(frozen=True)
+class _Growth:
+    """A forest whose crowns have been grown so far. ``waiting`` are the nodes that tasks are to finish, by tree."""
 
-def _grow_forest(data: TrainingSet, bins: Bins, binned: RDD[Block], trial: Trial[_Forest]) -> list[_Sapling]:
-    label = data.label_summary(trial.held_out_fold)
-    forest = [_Sapling.plant(trial, tree_no, bins, label.mean) for tree_no in range(trial.settings.n_trees)]
-    growing, n_partitions = range(len(forest)), binned.getNumPartitions()
-    while growing := [no for no in growing if forest[no].is_open and not forest[no].is_cheaper_by_rows(n_partitions)]:
-        tree_bytes = max(16 * math.prod(forest[no].candidates.shape) for no in growing)
-        for team in batched(growing, max(1, _BYTES_PER_PASS // tree_bytes)):
-            measured = sum_over(binned, partial(_measure, [forest[no] for no in team]), tree_bytes * len(team))
-            for no, sums in zip(team, measured):
-                forest[no] = forest[no].split(forest[no].candidates, sums)
-
-    tree_nodes = 2 * min(label.n_rows, 2 ** min(trial.settings.depth_limit, 64))
-    unfinished = [no for no, sapling in enumerate(forest) if sapling.is_open]
-    for team in batched(unfinished, max(1, _NODES_PER_COLLECTION // tree_nodes)):
-        for no, whole in zip(team, _finish_in_tasks(data, binned, [forest[no] for no in team])):
-            forest[no] = whole
-    return forest
-
-
-def _measure(saplings: Sequence[_Sapling], block: Block) -> list[np.ndarray]:
-    return [sapling.candidates.measure(sapling.rows_of(block)) for sapling in saplings]
-
-
-def _finish_in_tasks(data: TrainingSet, binned: RDD[Block], saplings: Sequence[_Sapling]) -> list[_Sapling]:
-    """Shuffle each tree's rows by their open nodes, and grow what lies below those where the rows arrive."""
-    bounds = [sapling.task_bounds() for sapling in saplings]
-
-    def deal(block: Block) -> Iterator[tuple[tuple[int, int, int], _Rows]]:
-        for number, sapling in enumerate(saplings):
-            rows = sapling.rows_of(block)
-            order = np.argsort(rows.slots, kind="stable")
-            for slots, (first, last) in zip(bounds[number], np.searchsorted(rows.slots[order], bounds[number])):
-                if first < last:
-                    yield (number, *slots), rows.take(order[first:last])
-
-    def finish(task: tuple[tuple[int, int, int], Iterable[_Rows]]) -> tuple[tuple[int, int, int], _Sapling]:
-        (number, start, stop), parts = task
-        return (number, start, stop), saplings[number].finish(start, stop, _Rows(*map(np.concatenate, zip(*parts))))
-
-    width = max(cluster.task_slots(data.spark), math.ceil(len(saplings) * data.n_rows / (4 * _ROWS_PER_BRANCH_TASK)))
-    finished = binned.flatMap(deal).groupByKey(width, hash).map(finish)
-    branches = finished.collectAsMap()
-    finished.cleanShuffleDependencies()
-    return [
-        sapling.with_branches((start, stop, branches[number, start, stop]) for start, stop in bounds[number])
-        for number, sapling in enumerate(saplings)
-    ]
-
-
-def _error_sums(block: Block, forest: Sequence[_Sapling], trial: Trial[_Forest]) -> np.ndarray:
-    """Score the forest as pruned to a trial's settings."""
-    settings, total = trial.settings, 0.0
-    for grown in forest[: settings.n_trees]:
-        tree = replace(grown.tree, depth=min(grown.tree.depth, settings.depth_limit))
-        total += tree.pruned(grown.sizes >= settings.min_split).predict(block.inputs)
-    return FoldScore.sums(total / settings.n_trees - block.labels, block.folds == trial.held_out_fold)
+    trial: Trial[_Forest]
+    bins: Bins
+    row_salts: np.ndarray
+    label_step: float
+    crowns: _Thicket
+    waiting: _Frontier
+
+    @cached_property
+    def thickets(self) -> np.ndarray:
+        """For each waiting node, the number of the thicket in which it grows."""
+        sizes = self.crowns.sizes[self.waiting.nodes]
+        return ((np.cumsum(sizes) - sizes) // _THICKET_ROWS).astype(int)
+
+    def signposts(self, thickets_per_part: int) -> Crowns:
+        """The crowns, with thresholds among raw inputs, leading on to groups of consecutive thickets."""
+        parts = np.full(len(self.crowns.tree), NO_PART, np.int32)
+        parts[self.waiting.nodes] = np.unique_inverse(self.thickets // thickets_per_part).inverse_indices
+        return Crowns(self.bins.decode(self.crowns.tree), self.trial.settings.n_trees, parts)
+
+    def visitors(self, frontier: _Frontier, block: Block) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each tree, the rows of an encoded block that reach some nodes of the crowns, and those nodes' slots."""
+        slot_of_node = frontier.slots(len(self.crowns.tree))
+        for owner in np.unique(frontier.owners):
+            slots = slot_of_node.take(self.crowns.tree.route(block.inputs, owner))
+            rows = np.flatnonzero(slots >= 0)
+            yield owner, rows, slots.take(rows)
+
+    def members(self, frontier: _Frontier, block: Block) -> Iterator[Members]:
+        """Those visitors that each tree learns from."""
+        tallies = 1 + 1j * self.label_step * np.rint(block.labels / self.label_step)
+        for owner, rows, slots in self.visitors(frontier, block):
+            weights = block.folds.take(rows) != self.trial.held_out_fold
+            if self.trial.settings.bootstrap:
+                weights = weights * np.searchsorted(_POISSON, _uniform(block.keys.take(rows) ^ self.row_salts[owner]))
+            drawn = np.flatnonzero(weights)
+            yield Members(Columns(block.inputs), rows[drawn], slots[drawn], weights[drawn] * tallies.take(rows[drawn]))
+
+    def branches(self, in_lot: np.ndarray, block: Block) -> Iterator[tuple[_Frontier, _Thicket]]:
+        """Grow everything below some waiting nodes, given all their rows, a thicket at a time."""
+        columns, thickets = Columns(block.inputs), self.thickets[in_lot]
+        for own in np.split(in_lot, np.flatnonzero(np.diff(thickets)) + 1):
+            roots = self.waiting.take(own)
+            _, *arrays = zip(*self.members(roots, block))
+            yield roots, self._finish(roots, Members(columns, *map(np.concatenate, arrays)))
+
+    def _finish(self, roots: _Frontier, members: Members) -> _Thicket:
+        settings, crowns = self.trial.settings, self.crowns
+        means, sizes, depths = (values[roots.nodes] for values in (crowns.tree.value, crowns.sizes, crowns.depths))
+        thicket, frontier = _Thicket(Tree.leaves(means), sizes, depths), roots._replace(nodes=np.arange(len(means)))
+        while len(frontier.nodes):
+            nodes = OpenNodes(InOneTask(members), lambda own: [own], len(frontier.nodes), settings.min_leaf)
+            places = frontier.nodes.take(members.slots)
+            thicket, frontier = thicket.split(frontier, *settings.choose(nodes, frontier, self.bins.varies))
+            frontier = frontier.take(thicket.may_split(settings, frontier.nodes))
+            places = thicket.tree.step(members.columns.values, places, members.rows)
+            slots = frontier.slots(len(thicket.tree)).take(places)
+            left = np.flatnonzero(slots >= 0)
+            members = Members(members.columns, members.rows.take(left), slots.take(left), members.tallies.take(left))
+        return thicket
+
+
+def _grow_crowns(data: TrainingSet, trial: Trial[_Forest]) -> _Growth:
+    """Split by passes until every node that is still open is better finished by a task."""
+    settings, label = trial.settings, data.label_summary(trial.held_out_fold)
+    bins, trees = Bins.of(data, settings.n_bins), np.arange(settings.n_trees)
+    seeds = [np.random.default_rng([settings.seed, tree]).integers(2**64, size=2, dtype=np.uint64) for tree in trees]
+    paths, row_salts = np.array(seeds).T
+    roots = _Thicket(Tree.leaves(np.full(len(trees), label.mean)), np.full(len(trees), float(label.n_rows)), 0 * trees)
+    pending = _Frontier(trees, trees, paths, 0 * trees).take(roots.may_split(settings) & bins.varies.any())
+    label_step = 2.0 ** (math.frexp(max(-label.lowest, label.highest))[1] - _LABEL_BITS)
+    growth = _Growth(trial, bins, row_salts, label_step, roots, pending.take(np.s_[:0]))
+
+    while True:
+        sizes, depths = growth.crowns.sizes[pending.nodes], growth.crowns.depths[pending.nodes]
+        sums_to_come = _ROWS_PER_NODE_SUMS * data.n_tasks * 2.0 ** np.minimum(settings.depth_limit - depths, 64)
+        for_tasks = sizes <= np.minimum(data.shard_rows, sums_to_come)
+        growth = replace(growth, waiting=growth.waiting.joined(pending.take(for_tasks)).by_owner())
+        pending = pending.take(~for_tasks).by_owner()
+        if not len(pending.nodes):
+            return growth
+        frontier, pending = pending.take(np.s_[:_NODES_PER_PASS]), pending.take(np.s_[_NODES_PER_PASS:])
+        shards = AcrossTasks(data.spark, bins.shards(data))
+        nodes = OpenNodes(shards, partial(growth.members, frontier), len(frontier.nodes), settings.min_leaf)
+        crowns, opened = growth.crowns.split(frontier, *settings.choose(nodes, frontier, bins.varies))
+        growth = replace(growth, crowns=crowns)
+        pending = pending.joined(opened.take(crowns.may_split(settings, opened.nodes)))
+
+
+_LotWork = Callable[[np.ndarray, pa.Table], Iterator[pa.RecordBatch]]
+
+
+def _in_lots(data: TrainingSet, growth: _Growth, work: _LotWork, schema: str, with_held_out: bool) -> DataFrame:
+    """Shuffle the rows to lots of waiting nodes, and call ``work`` with each lot's places among those and its rows.
+
+    A row goes to a lot once, however many of its trees have it there. So a lot has at most about a shard of rows,
+    and may have any number of nodes if the whole table has no more than that. Held-out rows play no part in the size
+    of a node, so where they crowd into one they are dealt out to several copies of its lot.
+    """
+    spark, per_lot = data.spark, math.ceil(data.shard_rows / _THICKET_ROWS)
+    if data.n_shards == 1:
+        n_thickets = growth.thickets.max(initial=0) + 1
+        per_lot = min(_MOST_THICKETS_PER_LOT, math.ceil(n_thickets / cluster.task_slots(spark)))
+    signposts = growth.signposts(per_lot)
+    lots = signposts.parts[growth.waiting.nodes]
+
+    def dealt(rows: DataFrame) -> DataFrame:
+        placed = rows.withColumn("crowns", signposts.visit(spark, INPUTS))
+        return placed.select(*rows.columns, F.xxhash64(ROW_ID).alias(KEY), F.explode("crowns.parts").alias("lot"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches)
+        return work(np.flatnonzero(lots == rows["lot"][0].as_py()), rows)
+
+    held_out = F.col(FOLD) == growth.trial.held_out_fold
+    if with_held_out and data.n_shards > 1:
+        sides = dealt(data.rows.where(held_out)), dealt(data.rows.where(~held_out))
+        rows = DataFrame.unionByName(*salt_heavy_keys(*sides, ["lot"], F.col(KEY)))
+    else:
+        rows = dealt(data.rows.where(~held_out | F.lit(with_held_out))).withColumn(SALT, F.lit(0))
+    n_lots = max(1, int(signposts.parts.max()) + 1)
+    tasks = rows.withColumn("task", F.expr(f"(lot + {SALT}) % {n_lots}")).repartitionById(n_lots, "task")
+    return tasks.groupBy("task", "lot", SALT).applyInArrow(run, schema)
+
+
+def _fit(data: TrainingSet, growth: _Growth) -> GrownForest:
+    """Grow the branches into a table in the shared folder. A part of it has about as many nodes as a model may have."""
+    crowns = growth.signposts(math.ceil(cluster.model_nodes(data.spark) / (2 * _THICKET_ROWS)))
+    parts, n_inputs = crowns.parts, data.n_inputs
+
+    def store(in_lot: np.ndarray, rows: pa.Table) -> Iterator[pa.RecordBatch]:
+        for roots, thicket in growth.branches(in_lot, growth.bins.encode(Block.of(rows))):
+            yield branch_row(parts[roots.nodes[0]], roots.nodes, growth.bins.decode(thicket.tree), n_inputs)
+
+    branches = _in_lots(data, growth, store, BRANCH_SCHEMA, with_held_out=False)
+    stored = tables.write_parquet(branches, scratch.temporary_folder(data.spark), "branches", large_rows=True)
+    label = data.label_summary(growth.trial.held_out_fold)
+    return GrownForest(crowns, stored, (label.lowest, label.highest))
+
+
+def _estimate(data: TrainingSet, growth: _Growth, prunings: Sequence[_Forest]) -> DataFrame:
+    """Every row's fold, label and ``estimates`` under each pruning. No branch leaves the task that grows it.
+
+    A row's estimate is what the crowns give it, plus how far each branch moves it from the value of its own root.
+    """
+    lengths = np.array([settings.n_trees for settings in prunings])
+    shares = (np.arange(lengths.max())[:, None] < lengths) / lengths
+    tops = data.spark.sparkContext.broadcast((growth.signposts(1).nodes, growth.crowns.pruned_values(prunings)))
+
+    @F.arrow_udf("array<double>")
+    def from_crowns(vectors: pa.Array) -> pa.Array:
+        (crowns, values), columns = tops.value, np.ascontiguousarray(as_matrix(vectors).T)
+        is_split = crowns.is_split[: len(shares)]
+        totals = np.tile((shares * values[: len(shares)])[~is_split].sum(axis=0), (len(vectors), 1))
+        for root in np.flatnonzero(is_split):
+            totals += shares[root] * values[crowns.route(columns, root)]
+        return as_vectors(totals)
+
+    def from_branches(in_lot: np.ndarray, rows: pa.Table) -> Iterator[pa.RecordBatch]:
+        block, moves = growth.bins.encode(Block.of(rows)), np.zeros((rows.num_rows, len(prunings)))
+        for roots, thicket in growth.branches(in_lot, block):
+            values = thicket.pruned_values(prunings)
+            for owner, visitors, slots in growth.visitors(roots, block):
+                reached = values.take(thicket.tree.descend(block.inputs, slots, visitors), axis=0)
+                moves[visitors] += shares[owner] * (reached - thicket.tree.value[slots, None])
+        counted = (block.folds == growth.trial.held_out_fold) | (rows[SALT].to_numpy() == 0)
+        return iter(rows.select([ROW_ID, FOLD, LABEL]).append_column("own", as_vectors(moves)).filter(counted).to_batches())
+
+    own = data.rows.select(ROW_ID, FOLD, LABEL, from_crowns(INPUTS).alias("own"))
+    moves = _in_lots(data, growth, from_branches, own.schema.toDDL(), with_held_out=True)
+    totals = ", ".join(f"sum(own[{number}])" for number in range(len(prunings)))
+    return own.union(moves).groupBy(ROW_ID, FOLD, LABEL).agg(F.expr(f"array({totals}) AS estimates"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Sequence
+from collections.abc import Hashable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from typing import Self
@@ -18,7 +18,8 @@ from typing import Self
 import numpy as np
 
 from onwing.models.base import ArrayPredictor, Predictor, Regressor, Trial
-from onwing.models.data import Block, TrainingSet, sum_over
+from onwing.models.data import Block, TrainingSet
+from onwing.models.passes import sum_over
 
 logger = logging.getLogger(__name__)
 
@@ -79,10 +80,14 @@ class SupportVectorRegression(Regressor):
         if self.kernel not in KERNELS:
             raise ValueError(f"Unknown kernel {self.kernel!r}; choose from {', '.join(KERNELS)}")
 
+    @property
+    def kinship(self) -> Hashable:
+        return self.kernel, self.gamma, self.n_landmarks, self.seed
+
     @classmethod
     def fit_trials(cls, data: TrainingSet, trials: Sequence[Trial[Self]]) -> list[Predictor]:
         draws = {(trial.settings.n_landmarks, trial.settings.seed) for trial in trials}
-        landmarks = {draw: _choose_landmarks(data, *draw) for draw in draws}
+        landmarks = {draw: data.view(("landmarks", *draw), partial(_choose_landmarks, data, *draw)) for draw in draws}
         solvers = [_Solver(data, t, landmarks[t.settings.n_landmarks, t.settings.seed]) for t in trials]
         while active := [solver for solver in solvers if not solver.done]:
             sums = sum_over(data.blocks, partial(_measure, steps=[solver.step for solver in active]))

@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
+from functools import reduce
 from typing import Self
 
 import numpy as np
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from onwing import cluster
 from onwing.functions import sql
-from onwing.models.base import FoldScore, Predictor, Regressor, Trial
+from onwing.models.base import Predictor, Regressor, Trial, as_estimates, grouped
 from onwing.models.data import INPUTS, TrainingSet, sample_inputs
 from onwing.models.kd_tree import Boxes, PointIndex
 from onwing.operators.arrays import as_matrix
@@ -40,14 +41,6 @@ _NEIGHBOURS_TYPE = f"array<struct<squared_distance: double, {ROW_ID}: bigint, {L
 _FOUND_SCHEMA = f"{ROW_ID} bigint, {NEIGHBOURS} {_NEIGHBOURS_TYPE}"
 _ONWARD_SCHEMA = f"{_FOUND_SCHEMA}, {INPUTS} array<double>, limit double, other_cells array<bigint>"
 
-# The fields of a fold's score, in order.
-_FOLD_MEASURES = (
-    "count_if(tested)",
-    "avg(error * error) FILTER (WHERE tested)",
-    "avg(error * error) FILTER (WHERE NOT tested)",
-    "avg(error) FILTER (WHERE tested)",
-)
-
 _FEWEST_CELL_ROWS, _MOST_CELL_ROWS = 4096, 250_000
 _SAMPLES_PER_CELL = 32
 _QUERY_CHUNK_ROWS = 32_768
@@ -196,26 +189,18 @@ class NeighbourPredictor(Predictor):
         return cls(settings, spark.read.parquet(files.join(folder, "training")))
 
     @classmethod
-    def score_folds(
-        cls, data: TrainingSet, predictors: Sequence[Self], folds: Sequence[int], with_mae: bool = False
-    ) -> list[FoldScore]:
+    def estimates(cls, data: TrainingSet, predictors: Sequence[Self], folds: Sequence[int]) -> DataFrame:
         """One search per fold, for the largest ``k``, serves every candidate with the same reach."""
-        searches: dict[tuple[int, float], list[int]] = {}
-        for number, (predictor, fold) in enumerate(zip(predictors, folds)):
-            searches.setdefault((fold, predictor.settings.reach), []).append(number)
 
-        def score(search: tuple[int, float]) -> dict[int, FoldScore]:
-            (fold, reach), served = search, [predictors[number] for number in searches[search]]
+        def search(numbers: list[int]) -> DataFrame:
+            served = [predictors[number] for number in numbers]
             k = max(predictor.settings.k for predictor in served)
-            found = nearest_neighbours(data.rows, served[0].training, k, reach)
-            estimates = f"posexplode(array({', '.join(own.estimate for own in served)})) AS (place, estimate)"
-            estimated = found.selectExpr(f"{FOLD} = {fold} AS tested", LABEL, estimates)
-            errors = estimated.withColumn("error", F.abs(F.col("estimate") - F.col(LABEL))).groupBy("place")
-            measured = errors.agg(*map(F.expr, _FOLD_MEASURES)).collect()
-            return {searches[search][place]: FoldScore(*measures) for place, *measures in measured}
-
-        scores = {n: s for found in cluster.map_together(data.spark, score, searches) for n, s in found.items()}
-        return [scores[number] for number in range(len(predictors))]
+            found = nearest_neighbours(data.rows, served[0].training, k, served[0].settings.reach)
+            predictions = F.expr(f"array({', '.join(own.estimate for own in served)})")
+            return as_estimates(found, predictions, numbers, [folds[number] for number in numbers])
+
+        searches = grouped(range(len(predictors)), lambda number: (folds[number], predictors[number].settings.reach))
+        return reduce(DataFrame.union, cluster.map_together(data.spark, search, searches))
 
 
 @dataclass(frozen=True)

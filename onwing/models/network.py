@@ -1,23 +1,24 @@
 """A feed-forward neural network for regression; MLlib's perceptron only classifies.
 
-Training is local stochastic descent with parameter averaging: in each pass every block runs Adam over its
-own mini-batches from the shared parameters, and the results are averaged by their numbers of rows. Rows are
-dealt to blocks by a hash of their ids, so a seed gives the same model on any cluster.
+An epoch is one pass, which sums the gradient over all rows where they lie, and one step of Adam (Kingma and Ba,
+2015), whose moments last from the first epoch to the last. So the schedule is the same for any number of rows, and
+a seed gives the same model however they are divided among tasks.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Hashable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import pairwise
-from typing import Self
+from itertools import pairwise, product
+from typing import NamedTuple, Self
 
 import numpy as np
 
-from onwing.models.base import ArrayPredictor, Predictor, Regressor, Trial
-from onwing.models.data import Block, TrainingSet, sum_over
+from onwing.models.base import ArrayPredictor, Predictor, Regressor, Trial, grouped
+from onwing.models.data import Block, TrainingSet
+from onwing.models.passes import sum_over
 
 # Each activation with its derivative, the latter in terms of the activation's output.
 ACTIVATIONS = {
@@ -25,11 +26,10 @@ ACTIVATIONS = {
     "tanh": (np.tanh, lambda y: 1 - y * y),
 }
 
-# Small blocks run several epochs per pass, so that a pass is worth its fixed cost.
-_FEWEST_STEPS_PER_PASS = 150
-_PASSES_WITHOUT_PROGRESS = 3
 _RATE_DIVISOR, _MOST_RATE_CUTS = 5, 2
 _FIRST_MOMENT_DECAY, _SECOND_MOMENT_DECAY = 0.9, 0.999
+# So many rows go through the layers at once, whose outputs then fit in the processor's cache.
+_CHUNK_ROWS = 512
 
 
 @dataclass(frozen=True)
@@ -85,19 +85,19 @@ class Network(ArrayPredictor):
 
 @dataclass(frozen=True)
 class Perceptron(Regressor):
-    """Training stops early when the squared error no longer falls by ``tolerance`` of itself.
+    """Training stops early when the squared error has not fallen by ``tolerance`` of itself for ``patience`` epochs.
 
-    With ``adaptive_rate`` it first goes on at lower learning rates.
+    With ``adaptive_rate`` it first goes on at a fifth of the learning rate, and then at a fifth of that.
     """
 
     hidden_layers: Sequence[int] = (100,)
     activation: str = "relu"
     l2: float = 1e-4
-    learning_rate: float = 1e-3
+    learning_rate: float = 0.02
     adaptive_rate: bool = False
-    batch_size: int = 200
     max_epochs: int = 500
     tolerance: float = 5e-3
+    patience: int = 10
     seed: int = 42
 
     predictor_type = Network
@@ -105,83 +105,85 @@ class Perceptron(Regressor):
     def __post_init__(self) -> None:
         if self.activation not in ACTIVATIONS:
             raise ValueError(f"Unknown activation {self.activation!r}; choose from {', '.join(ACTIVATIONS)}")
+        object.__setattr__(self, "hidden_layers", tuple(self.hidden_layers))
+
+    @property
+    def kinship(self) -> Hashable:
+        return self.hidden_layers, self.activation
 
     @classmethod
     def fit_trials(cls, data: TrainingSet, trials: Sequence[Trial[Self]]) -> list[Predictor]:
-        learners = [_Learner(data, trial) for trial in trials]
-        while active := [learner for learner in learners if not learner.done]:
-            sums = sum_over(data.blocks, partial(_practise, lessons=[learner.next_lesson() for learner in active]))
-            for learner, weighted in zip(active, sums):
-                learner.advance(weighted / learner.n_rows)
-        return [learner.network for learner in learners]
-
-
-@dataclass(frozen=True)
-class _Lesson:
-    """Some epochs of training from given parameters."""
-
-    trial: Trial[Perceptron]
+        """An adaptive rate goes on from where a constant one stops, so one learner serves both."""
+        courses = {trial: replace(trial, settings=replace(trial.settings, adaptive_rate=False)) for trial in trials}
+        longest = {courses[trial]: trial for trial in sorted(trials, key=lambda trial: trial.settings.adaptive_rate)}
+        learners = {course: _Learner(data, trial) for course, trial in longest.items()}
+        while active := [learner for learner in learners.values() if not learner.done]:
+            lessons = [learner.lesson() for learner in active]
+            n_bytes = sum(learner.network.parameters.nbytes for learner in active)
+            for learner, sums in zip(active, sum_over(data.blocks, partial(_gradient_sums, lessons), n_bytes)):
+                learner.advance(sums[:-1] / learner.n_rows, sums[-1])
+        return [learners[courses[trial]].stops[-1 if trial.settings.adaptive_rate else 0] for trial in trials]
+
+
+class _Lesson(NamedTuple):
     network: Network
-    epochs: range
-    learning_rate: float
-
-    def run(self, block: Block) -> np.ndarray:
-        """The new parameters and then the mean squared error on the way, times the number of rows used."""
-        settings = self.trial.settings
-        rows = np.arange(len(block.labels))[block.training_rows(self.trial.held_out_fold)]
-        # Single precision is ample for noisy gradient steps, and much faster.
-        network = replace(self.network, parameters=self.network.parameters.astype(np.float32))
-        inputs, labels = block.inputs.astype(np.float32), block.labels.astype(np.float32)
-        random = np.random.default_rng([settings.seed, self.epochs.start])
-        orders = [random.permutation(rows) for _ in self.epochs]
-        starts = range(0, len(rows), settings.batch_size)
-        batches = [order[start : start + settings.batch_size] for order in orders for start in starts]
-
-        first_moment = second_moment = squared_error = 0.0
-        for step, batch in enumerate(batches, 1):
-            gradient, batch_error = network.gradient(inputs[batch], labels[batch], settings.l2)
-            squared_error += batch_error
-            first_moment += (1 - _FIRST_MOMENT_DECAY) * (gradient - first_moment)
-            second_moment += (1 - _SECOND_MOMENT_DECAY) * (gradient**2 - second_moment)
-            rate = self.learning_rate * math.sqrt(1 - _SECOND_MOMENT_DECAY**step) / (1 - _FIRST_MOMENT_DECAY**step)
-            network.parameters[:] -= rate * first_moment / (np.sqrt(second_moment) + 1e-8)
-        return np.append(network.parameters * len(rows), squared_error / len(self.epochs))
+    held_out_fold: int
+    penalty_per_row: float
 
 
-def _practise(block: Block, lessons: Sequence[_Lesson]) -> list[np.ndarray]:
-    return [lesson.run(block) for lesson in lessons]
+def _gradient_sums(lessons: Sequence[_Lesson], block: Block) -> list[np.ndarray]:
+    """Per lesson, the sum of the rows' gradients and then of their squared errors. Single precision is ample."""
+    sums = [np.zeros(len(lesson.network.parameters) + 1) for lesson in lessons]
+    for numbers in grouped(range(len(lessons)), lambda number: lessons[number].held_out_fold):
+        rows = block.training_rows(lessons[numbers[0]].held_out_fold)
+        inputs, labels = block.inputs[rows].astype(np.float32), block.labels[rows].astype(np.float32)
+        for start, number in product(range(0, len(labels), _CHUNK_ROWS), numbers):
+            (network, _, penalty), chunk = lessons[number], slice(start, start + _CHUNK_ROWS)
+            n_rows = len(labels[chunk])
+            gradient, error = network.gradient(inputs[chunk], labels[chunk], penalty * n_rows)
+            sums[number][:-1] += n_rows * gradient
+            sums[number][-1] += error
+    return sums
 
 
 class _Learner:
+    """A network and its optimiser's state. ``stops`` has the network as it was whenever progress ran out."""
+
     def __init__(self, data: TrainingSet, trial: Trial[Perceptron]):
-        self.trial, self.settings = trial, trial.settings
+        self.settings, self.held_out_fold = trial.settings, trial.held_out_fold
         label = data.label_summary(trial.held_out_fold)
         self.n_rows = label.n_rows
-        steps_per_epoch = math.ceil(self.n_rows / data.blocks.getNumPartitions() / self.settings.batch_size)
-        self.epochs_per_pass = math.ceil(_FEWEST_STEPS_PER_PASS / steps_per_epoch)
-        self.epoch = self.stalled_passes = self.rate_cuts = 0
+        self.epoch = self.stalled_epochs = 0
         self.best_error = math.inf
+        self.first_moment = self.second_moment = 0.0
 
         # The uniform initialisation of Glorot and Bengio (2010).
         widths = np.array([data.n_inputs, *self.settings.hidden_layers, 1])
         limits = np.concatenate([np.full((a + 1) * b, math.sqrt(6 / (a + b))) for a, b in pairwise(widths)])
         parameters = np.random.default_rng(self.settings.seed).uniform(-limits, limits)
         self.network = Network(widths, self.settings.activation, parameters, label.mean, label.std or 1.0)
+        self.stops = [] if self.settings.max_epochs else [self.network]
 
     @property
     def done(self) -> bool:
-        return self.epoch >= self.settings.max_epochs or self.stalled_passes >= _PASSES_WITHOUT_PROGRESS
+        return self.epoch >= self.settings.max_epochs or len(self.stops) > _MOST_RATE_CUTS * self.settings.adaptive_rate
 
-    def next_lesson(self) -> _Lesson:
-        epochs = range(self.epoch, min(self.epoch + self.epochs_per_pass, self.settings.max_epochs))
-        return _Lesson(self.trial, self.network, epochs, self.settings.learning_rate / _RATE_DIVISOR**self.rate_cuts)
-
-    def advance(self, averaged: np.ndarray) -> None:
-        self.network, error = replace(self.network, parameters=averaged[:-1]), averaged[-1]
-        self.epoch += self.epochs_per_pass
-        self.stalled_passes += 1
+    def lesson(self) -> _Lesson:
+        network = replace(self.network, parameters=self.network.parameters.astype(np.float32))
+        return _Lesson(network, self.held_out_fold, self.settings.l2 / self.n_rows)
+
+    def advance(self, gradient: np.ndarray, error: float) -> None:
+        self.epoch += 1
+        self.first_moment += (1 - _FIRST_MOMENT_DECAY) * (gradient - self.first_moment)
+        self.second_moment += (1 - _SECOND_MOMENT_DECAY) * (gradient**2 - self.second_moment)
+        direction = self.first_moment / (1 - _FIRST_MOMENT_DECAY**self.epoch)
+        scale = np.sqrt(self.second_moment / (1 - _SECOND_MOMENT_DECAY**self.epoch)) + 1e-8
+        rate = self.settings.learning_rate / _RATE_DIVISOR ** len(self.stops)
+        self.network = replace(self.network, parameters=self.network.parameters - rate * direction / scale)
+
+        self.stalled_epochs += 1
         if error < self.best_error * (1 - self.settings.tolerance):
-            self.best_error, self.stalled_passes = error, 0
-        may_slow_down = self.settings.adaptive_rate and self.rate_cuts < _MOST_RATE_CUTS
-        if self.stalled_passes >= _PASSES_WITHOUT_PROGRESS and may_slow_down:
-            self.rate_cuts, self.stalled_passes = self.rate_cuts + 1, 0
+            self.best_error, self.stalled_epochs = error, 0
+        if self.stalled_epochs >= self.settings.patience or self.epoch >= self.settings.max_epochs:
+            self.stops.append(self.network)
+            self.stalled_epochs = 0

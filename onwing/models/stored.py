@@ -1,113 +1,130 @@
 """Models that are kept as rows of the ``model_terms`` and ``model_nodes`` tables.
 
-These tables describe models and do not grow with the telemetry. Each model is collected under a size check
-and applied to the readings where they lie, without a join or a shuffle.
+A model of ordinary size is collected and applied to the readings where they lie, without a join or a shuffle. No model
+is refused for its size. Of a linear one, only the terms that the readings have a column for are ever collected. A tree
+ensemble beyond the session's limit stays in its table, and is cut into parts whose predictions add up.
 """
 
 from __future__ import annotations
 
 import logging
+import math
 from abc import ABC, abstractmethod
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import groupby
+from functools import partial
 from operator import itemgetter
-from typing import ClassVar, TypeVar
+from typing import ClassVar
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from onwing import cluster
 from onwing.functions import sql
+from onwing.models.base import grouped
+from onwing.models.data import INPUTS
+from onwing.models.parts import PART, TOTAL, add_up_parts
 from onwing.models.trees import Tree, TreeEnsemble
-from onwing.schema import MODEL, PREDICTION
-from onwing.sources.tables import double_columns
+from onwing.schema import MODEL, PREDICTION, ROW_ID
 
 logger = logging.getLogger(__name__)
 
 MODEL_KIND = "model_kind"
 INTERCEPT = "intercept"
 
-# The largest single models that are loaded.
-MAX_TERMS = 100_000
-MAX_NODES = 2_000_000
-
-Loaded = TypeVar("Loaded", bound="StoredModel")
+# A report names so many of a model's unknown features.
+_NAMED_FEATURES = 1000
 
 
 @dataclass(frozen=True)
 class StoredModel(ABC):
-    """A model that could not be loaded has an ``error`` instead of rows."""
+    """``unknown_features`` are those that the readings lack."""
 
     name: str
-    rows: Sequence[Row]
-    error: str | None = None
+    unknown_features: Sequence[str]
 
     kind: ClassVar[str]
 
-    @property
-    @abstractmethod
-    def features(self) -> list[str]:
-        """The columns that the model reads."""
-
     @abstractmethod
-    def prediction(self, readings: DataFrame) -> Column:
-        """The model's estimate for readings whose non-finite values are null."""
+    def with_prediction(self, readings: DataFrame, column: str) -> DataFrame:
+        """Add the model's estimate to readings whose non-finite values are null."""
 
     @abstractmethod
     def importances(self) -> dict[str, float]:
         """How much each feature drives the model."""
 
 
+@dataclass(frozen=True)
 class StoredLinearModel(StoredModel):
+    terms: Sequence[Row]
+
     kind = "linear"
 
     @property
-    def features(self) -> list[str]:
-        return [term.feature for term in self.rows if term.feature != INTERCEPT]
-
-    def expression(self, available: Sequence[str]) -> str:
-        """A term whose value is null, or whose column is not available, adds nothing."""
-        terms = [sql.number(sum(term.weight for term in self.rows if term.feature == INTERCEPT))]
-        for term in self.rows:
-            if term.feature != INTERCEPT and term.feature in available:
+    def expression(self) -> str:
+        """A term whose value is null, or whose feature is unknown, adds nothing."""
+        terms = [sql.number(sum(term.weight for term in self.terms if term.feature == INTERCEPT))]
+        for term in self.terms:
+            if term.feature != INTERCEPT:
                 weight, center, spread = map(sql.number, (term.weight, term.center, term.spread or 1.0))
                 terms.append(f"coalesce({weight} * ({sql.quote(term.feature)} - {center}) / {spread}, 0D)")
         return " + ".join(terms)
 
-    def prediction(self, readings: DataFrame) -> Column:
-        return F.expr(self.expression(readings.columns))
+    def with_prediction(self, readings: DataFrame, column: str) -> DataFrame:
+        return sql.assign(readings, {column: self.expression})
 
     def importances(self) -> dict[str, float]:
-        return {term.feature: abs(term.weight) for term in self.rows if term.feature != INTERCEPT}
+        return {term.feature: abs(term.weight) for term in self.terms if term.feature != INTERCEPT}
 
 
+@dataclass(frozen=True)
 class StoredTreeModel(StoredModel):
-    kind = "trees"
+    """``gains`` is the squared error that the splits on each known feature removed."""
 
-    @property
-    def features(self) -> list[str]:
-        return sorted({node.feature for node in self.rows} - {None})
+    nodes: DataFrame
+    n_nodes: int
+    gains: Counter[str]
+
+    kind = "trees"
 
-    def prediction(self, readings: DataFrame) -> Column:
+    def with_prediction(self, readings: DataFrame, column: str) -> DataFrame:
         """A null value or threshold leads left. An absent node or a null contribution adds nothing."""
-        features = self.features
-        numbers = {name: number for number, name in enumerate(features)}
-        trees = [
-            _build_tree({node.node_no: node for node in nodes}, numbers)
-            for _, nodes in groupby(self.rows, itemgetter("tree_no"))
-        ]
-        inputs = F.expr(f"array({sql.quote_all(features) or '0D'})")
-        return TreeEnsemble(0.0, trees).as_column(readings.sparkSession, inputs)
+        spark, features = readings.sparkSession, sorted(self.gains)
+        inputs, limit = F.expr(f"array({sql.quote_all(features) or '0D'})"), cluster.model_nodes(spark)
+        if self.n_nodes <= limit:
+            return readings.withColumn(column, _ensemble(self.nodes.collect(), features).as_column(spark, inputs))
+        n_parts = math.ceil(2 * self.n_nodes / limit)
+        every_part = F.expr(f"explode(sequence(0, {n_parts - 1}))").alias(PART)
+        visits = readings.select(ROW_ID, inputs.alias(INPUTS), every_part)
+        totals = add_up_parts(visits, self._parts(n_parts, limit), n_parts, partial(_load_part, features))
+        return readings.join(totals.withColumnRenamed(TOTAL, column), ROW_ID)
 
     def importances(self) -> dict[str, float]:
-        gains: Counter[str] = Counter()
-        for node in self.rows:
-            if node.feature is not None:
-                gains[node.feature] += node.gain or 0.0
-        return {feature: gain / (gains.total() or 1.0) for feature, gain in gains.most_common()}
+        return {feature: gain / (self.gains.total() or 1.0) for feature, gain in self.gains.most_common()}
+
+    def _parts(self, n_parts: int, limit: int) -> DataFrame:
+        """Cut the trees into subtrees of a few levels, and deal these out, each with the splits that lead to it.
+
+        Every leaf is then in exactly one part, and an absent node adds nothing. So the parts add up to the whole.
+        """
+        levels = max(1, limit.bit_length() - 3)
+        top = f"shiftright(node_no, (length(bin(node_no)) - 1) % {levels})"
+        dealt = sql.assign(self.nodes.where("node_no > 0"), {PART: f"int(pmod(xxhash64(tree_no, {top}), {n_parts}))"})
+        above = "explode(transform(sequence(1, length(bin(node_no))), up -> shiftright(node_no, up))) AS node_no"
+        paths = dealt.where(f"node_no = {top}").selectExpr(PART, "tree_no", above).distinct()
+        return dealt.unionByName(paths.join(self.nodes.where("feature IS NOT NULL"), ["tree_no", "node_no"]))
+
+
+def _load_part(features: Sequence[str], part: pa.Table) -> Callable[[np.ndarray], np.ndarray]:
+    return _ensemble((Row(**node) for node in part.to_pylist()), features).predict_array
+
+
+def _ensemble(nodes: Iterable[Row], features: Sequence[str]) -> TreeEnsemble:
+    numbers, trees = {name: number for number, name in enumerate(features)}, grouped(nodes, itemgetter("tree_no"))
+    return TreeEnsemble(0.0, [_build_tree({node.node_no: node for node in own}, numbers) for own in trees])
 
 
 def _build_tree(nodes: Mapping[int, Row], feature_numbers: Mapping[str, int]) -> Tree:
@@ -130,37 +147,47 @@ def _build_tree(nodes: Mapping[int, Row], feature_numbers: Mapping[str, int]) ->
     return tree
 
 
-def read_linear_models(model_terms: DataFrame) -> list[StoredLinearModel]:
-    return _read_models(model_terms, StoredLinearModel, "feature", MAX_TERMS)
-
-
-def read_tree_models(model_nodes: DataFrame) -> list[StoredTreeModel]:
-    return _read_models(model_nodes, StoredTreeModel, "tree_no", MAX_NODES)
-
-
-def _read_models(table: DataFrame, kind: type[Loaded], order: str, max_rows: int) -> list[Loaded]:
-    """Load each model on its own, so that one that is too large does not stop the others."""
-
-    def load(counted: Row) -> Loaded:
-        name, n_rows = counted
-        if n_rows > max_rows:
-            return kind(name, [], f"Too large to load: {n_rows} rows, the limit is {max_rows}")
-        return kind(name, sorted(table.where(F.col(MODEL) == name).collect(), key=itemgetter(order)))
-
-    return cluster.map_together(table.sparkSession, load, sorted(table.groupBy(MODEL).count().collect()))
-
-
-def why_unusable(model: StoredModel, readings: DataFrame) -> str | None:
-    """What keeps a model from scoring these readings, if anything. It is also logged."""
-    unknown = sorted(set(model.features) - set(double_columns(readings)))
-    reason = f"Unknown features: {', '.join(unknown)}" if unknown else model.error
-    if reason:
-        logger.warning("Skipping %s model %s. %s", model.kind, model.name, reason)
+def read_linear_models(model_terms: DataFrame, columns: Sequence[str]) -> list[StoredLinearModel]:
+    """The models by name, for readings that have the given sensor columns."""
+    known = [INTERCEPT, *columns]
+    unknown = _unknown_features(model_terms, known)
+    rows = sorted(model_terms.where(F.col("feature").isin(known)).distinct().collect())
+    terms = {own[0][MODEL]: own for own in grouped(rows, itemgetter(MODEL))}
+    return [StoredLinearModel(name, unknown.get(name, []), terms.get(name, [])) for name in sorted(terms | unknown)]
+
+
+def read_tree_models(model_nodes: DataFrame, columns: Sequence[str]) -> list[StoredTreeModel]:
+    """The models by name, for readings that have the given sensor columns. Only their sizes and gains are read."""
+    unknown, models = _unknown_features(model_nodes, columns), []
+    known = F.when(F.col("feature").isin(list(columns)), F.col("feature")).alias("known")
+    sums = model_nodes.groupBy(MODEL, known).agg(*sql.named({"n_nodes": "count(*)", "gain": "coalesce(sum(gain), 0D)"}))
+    for own in grouped(sorted(sums.collect(), key=lambda row: (row[MODEL], row.known or "")), itemgetter(MODEL)):
+        name, gains = own[0][MODEL], Counter({row.known: row.gain for row in own if row.known})
+        nodes = model_nodes.where(F.col(MODEL) == name)
+        models.append(StoredTreeModel(name, unknown.get(name, []), nodes, sum(row.n_nodes for row in own), gains))
+    return models
+
+
+def _unknown_features(table: DataFrame, known: Sequence[str]) -> dict[str, list[str]]:
+    unknown = table.where(F.col("feature").isNotNull() & ~F.col("feature").isin(list(known))).select(MODEL, "feature")
+    ranked = sql.assign(unknown.distinct(), {"place": f"row_number() OVER (PARTITION BY {MODEL} ORDER BY feature)"})
+    named = ranked.where(f"place <= {_NAMED_FEATURES}").groupBy(MODEL).agg(F.sort_array(F.collect_list("feature")))
+    return dict(named.collect())
+
+
+def why_unusable(model: StoredModel) -> str | None:
+    """What keeps a model from scoring the readings, if anything. It is also logged."""
+    if not model.unknown_features:
+        return None
+    reason = f"Unknown features: {', '.join(model.unknown_features)}"
+    logger.warning("Skipping %s model %s. %s", model.kind, model.name, reason)
     return reason
 
 
 def score(readings: DataFrame, models: Sequence[StoredModel], keep: Sequence[str]) -> DataFrame:
-    """One row per model and reading, with the reading's columns in ``keep``, from a single scan."""
-    fields = f"{MODEL_KIND}: string, {MODEL}: string, {PREDICTION}: double"
-    entries = [F.struct(F.lit(model.kind), F.lit(model.name), model.prediction(readings)) for model in models]
+    """One row per model and reading, with the reading's columns in ``keep``. Models of ordinary size share a scan."""
+    entries, fields = [], f"{MODEL_KIND}: string, {MODEL}: string, {PREDICTION}: double"
+    for number, model in enumerate(models):
+        readings = model.with_prediction(readings, f"_prediction_{number}")
+        entries.append(F.struct(F.lit(model.kind), F.lit(model.name), f"_prediction_{number}"))
     return readings.select(*keep, F.inline(F.array(*entries).cast(f"array<struct<{fields}>>")))

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import io
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import Self
 
 import numpy as np
+from pyspark import RDD
 
 from onwing.functions import sql
 from onwing.models.base import ArrayPredictor
@@ -17,6 +19,9 @@ _NODE_FIELDS = {"feature": np.int32, "threshold": float, "left": np.int32, "valu
 # Bins are placed by so many quantiles of each input, whose ranks are right to within one in _SKETCH_ACCURACY.
 _SKETCH_QUANTILES = 1025
 _SKETCH_ACCURACY = 2000
+_MOST_BINS = 256
+# Rows take so many steps together before those that have arrived are set aside.
+_STEPS_TOGETHER = 10
 
 
 @dataclass(frozen=True)
@@ -66,40 +71,101 @@ class Tree:
         feature[nodes], threshold[nodes], left[nodes], gain[nodes] = features, thresholds, children.left[::2], gains
         return Tree(feature, threshold, left, value, gain, self.depth + 1)
 
-    def graft(self, leaves: np.ndarray, branches: Tree, level: int) -> Tree:
-        """Replace some leaves, all ``level`` deep, by the trees of ``branches``, whose other nodes are appended."""
-        numbers = np.concatenate([leaves, len(self) + np.arange(len(branches) - len(leaves))]).astype(np.int32)
-        branches, arrays = replace(branches, left=numbers[branches.left]), []
-        for field in _NODE_FIELDS:
-            arrays.append(np.concatenate([getattr(self, field), getattr(branches, field)[len(leaves) :]]))
-            arrays[-1][leaves] = getattr(branches, field)[: len(leaves)]
-        return Tree(*arrays, max(self.depth, level + branches.depth))
+    def grafted(self, grafts: Iterable[tuple[np.ndarray, Tree]]) -> Tree:
+        """Replace each group of leaves by as many trees in shared arrays, whose other nodes are appended."""
+        pieces = {field: [getattr(self, field).copy()] for field in _NODE_FIELDS}
+        n_nodes, depth = len(self), self.depth
+        for leaves, branches in grafts:
+            numbers = np.concatenate([leaves, n_nodes + np.arange(len(branches) - len(leaves))]).astype(np.int32)
+            branches = replace(branches, left=numbers[branches.left])
+            for field, own in pieces.items():
+                own[0][leaves], appended = np.split(getattr(branches, field), [len(leaves)])
+                own.append(appended)
+            n_nodes, depth = n_nodes + len(branches) - len(leaves), max(depth, self.depth + branches.depth)
+        return Tree(*map(np.concatenate, pieces.values()), depth)
+
+    @cached_property
+    def is_split(self) -> np.ndarray:
+        return self.left != np.arange(len(self))
+
+    @cached_property
+    def parents(self) -> np.ndarray:
+        """Each node's parent. A root is its own."""
+        parents, splits = np.arange(len(self)), np.flatnonzero(self.is_split)
+        parents[self.left[splits]] = parents[self.left[splits] + 1] = splits
+        return parents
+
+    def ends_of(self, kept: np.ndarray) -> np.ndarray:
+        """Where each node's rows end up if only the nodes marked as ``kept`` are split. Kept nodes have kept parents."""
+        ends = np.arange(len(self))
+        climbing = np.flatnonzero(~kept.take(self.parents) & (self.parents != ends))
+        ends[climbing] = self.parents[climbing]
+        while len(climbing):
+            higher = ends.take(lower := ends.take(climbing))
+            ends[climbing] = higher
+            climbing = climbing[higher != lower]
+        return ends
 
     def pruned(self, kept: np.ndarray) -> Tree:
         """The tree in which only the nodes marked as ``kept`` are split."""
         threshold, left = np.where(kept, self.threshold, np.inf), np.where(kept, self.left, np.arange(len(self)))
         return replace(self, threshold=threshold, left=left.astype(np.int32), gain=self.gain * kept)
 
-    def part(self, nodes: np.ndarray) -> Tree:
-        """Some nodes in ascending order, which must include their own children, as a tree of their own."""
-        own = Tree(*(getattr(self, field)[nodes] for field in _NODE_FIELDS), self.depth)
-        return replace(own, left=np.searchsorted(nodes, own.left).astype(np.int32))
-
-    def route(self, columns: np.ndarray, roots: int | np.ndarray = 0) -> np.ndarray:
-        """The leaf of each row, given one contiguous row of ``columns`` per input. NaN goes left.
+    def walk(self, n_roots: int) -> tuple[np.ndarray, np.ndarray]:
+        """Each node's root and depth, or -1 if no root leads to it."""
+        owners, depths = np.full((2, len(self)), -1, np.int32)
+        nodes = roots = np.arange(n_roots)
+        for depth in range(self.depth + 1):
+            owners[nodes], depths[nodes] = roots, depth
+            splits = nodes[self.is_split[nodes]]
+            nodes, roots = np.append(self.left[splits], self.left[splits] + 1), np.tile(owners[splits], 2)
+        return owners, depths
+
+    def separate(self, n_roots: int) -> list[Tree]:
+        """The trees that share these arrays, each with arrays of its own."""
+        owners, depths = self.walk(n_roots)
+        order, trees = np.argsort(owners, kind="stable"), []
+        for nodes in np.split(order, np.searchsorted(owners[order], np.arange(n_roots)))[1:]:
+            own = Tree(*(getattr(self, field)[nodes] for field in _NODE_FIELDS), int(depths[nodes].max()))
+            trees.append(replace(own, left=np.searchsorted(nodes, own.left).astype(np.int32)))
+        return trees
+
+    def step(self, columns: np.ndarray, nodes: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """Move rows down one level from the given nodes. ``columns`` has one contiguous row per input."""
+        nodes = nodes.astype(np.intp, copy=False)
+        cells = np.multiply(self.feature.take(nodes), columns.shape[1], dtype=np.intp)
+        cells += rows
+        return self.left.take(nodes) + (columns.take(cells) > self.threshold.take(nodes))
+
+    def descend(self, columns: np.ndarray, nodes: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """The leaves that rows reach from the given nodes. NaN goes left."""
+        leaves, moving = nodes.astype(np.intp), slice(None)
+        for taken in range(0, self.depth, _STEPS_TOGETHER):
+            if taken:
+                moving = np.flatnonzero(self.left.take(leaves) != leaves)
+            nodes, own_rows = leaves[moving], rows[moving]
+            for _ in range(min(_STEPS_TOGETHER, self.depth - taken) if len(nodes) else 0):
+                nodes = self.step(columns, nodes, own_rows)
+            leaves[moving] = nodes
+        return leaves
+
+    def route(self, columns: np.ndarray, root: int = 0) -> np.ndarray:
+        """The leaf of every row."""
+        return self.descend(columns, np.full(columns.shape[1], root), np.arange(columns.shape[1]))
+
+    def predict(self, columns: np.ndarray, root: int = 0) -> np.ndarray:
+        return self.value.take(self.route(columns, root))
+
+    def to_bytes(self) -> bytes:
+        buffer = io.BytesIO()
+        for field in (*_NODE_FIELDS, "depth"):
+            np.save(buffer, getattr(self, field))
+        return buffer.getvalue()
 
-        With an array of roots, the result has one row per root.
-        """
-        n_rows = columns.shape[1]
-        values, rows, starts = columns.ravel(), np.arange(n_rows), self.feature.astype(np.int64) * n_rows
-        left = self.left.astype(np.int64)
-        node = left[roots, None] + (columns[self.feature[roots]] > self.threshold[roots, None])
-        for _ in range(self.depth - 1):
-            node = left.take(node) + (values.take(starts.take(node) + rows) > self.threshold.take(node))
-        return node
-
-    def predict(self, columns: np.ndarray, roots: int | np.ndarray = 0) -> np.ndarray:
-        return self.value.take(self.route(columns, roots))
+    @classmethod
+    def from_bytes(cls, content: bytes) -> Tree:
+        buffer = io.BytesIO(content)
+        return cls(*(np.load(buffer) for _ in _NODE_FIELDS), int(np.load(buffer)))
 
 
 @dataclass(frozen=True)
@@ -130,80 +196,63 @@ class TreeEnsemble(ArrayPredictor):
 
 @dataclass(frozen=True)
 class Bins:
-    """Per input, up to 255 edges of about equally filled bins. A value's bin is the number of edges below it."""
+    """Per input, the edges of about equally filled bins. A value's bin is the number of edges below it.
+
+    Without ``n_bins``, trees grow on the values themselves, and the edges only tell which inputs vary.
+    """
 
+    n_bins: int | None
     edges: list[np.ndarray]
 
     @classmethod
-    def fit(cls, data: TrainingSet, n_bins: int) -> Bins:
+    def of(cls, data: TrainingSet, n_bins: int | None) -> Bins:
         """Place the edges by a quantile sketch of all rows, which includes each input's exact extremes.
 
         Edges lie halfway between neighbouring quantiles. The lowest and the highest value are always set apart,
         so any input that is not constant can be split on, however few rows differ.
         """
-        levels = f"from_json('{np.linspace(0, 1, _SKETCH_QUANTILES).tolist()}', 'array<double>')"
-        points = f"concat(array(min(x), max(x)), percentile_approx(x, {levels}, {_SKETCH_ACCURACY}))"
-        values = data.rows.selectExpr(f"posexplode({INPUTS}) AS (input_no, x)")
-        edges = []
-        for _, quantiles in sorted(values.groupBy("input_no").agg(*sql.named({"points": points})).collect()):
+        if n_bins is not None and not 3 <= n_bins <= _MOST_BINS:
+            raise ValueError(f"n_bins must be None or from 3 to {_MOST_BINS}, got {n_bins}")
+        edges, most = [], n_bins or 3
+        for quantiles in data.view("quantiles", lambda: _sketch_inputs(data)):
             distinct, counts = np.unique(quantiles, return_counts=True)
             midpoints = (distinct[:-1] + distinct[1:]) / 2
-            ends_bin = np.diff(np.cumsum(counts) * (n_bins - 2) // len(quantiles), prepend=0)[:-1] > 0
-            edges.append(midpoints if len(distinct) <= n_bins else np.union1d(midpoints[ends_bin], midpoints[[0, -1]]))
-        return cls(edges)
+            ends_bin = np.diff(np.cumsum(counts) * (most - 2) // len(quantiles), prepend=0)[:-1] > 0
+            edges.append(midpoints if len(distinct) <= most else np.union1d(midpoints[ends_bin], midpoints[[0, -1]]))
+        return cls(n_bins, edges)
 
     @cached_property
     def counts(self) -> np.ndarray:
         """The number of edges of each input, which is also its highest bin."""
         return np.array([len(edges) for edges in self.edges])
 
+    @property
+    def varies(self) -> np.ndarray:
+        return self.counts > 0
+
+    def shards(self, data: TrainingSet) -> RDD[Block]:
+        """The training set's shards, encoded and cached."""
+        return data.shards(("binned", self.n_bins), self.encode)
+
     def encode(self, block: Block) -> Block:
-        """The block with its inputs as bin numbers, laid out one row per input."""
+        """The block with its inputs laid out one row per input, and as bin numbers if there are bins."""
+        if not self.n_bins:
+            return replace(block, inputs=np.ascontiguousarray(block.inputs.T))
         binned = [np.searchsorted(edges, column) for edges, column in zip(self.edges, block.inputs.T)]
         return replace(block, inputs=np.array(binned, dtype=np.uint8))
 
     def decode(self, tree: Tree) -> Tree:
         """The same tree with input values instead of bin numbers as thresholds."""
+        if not self.n_bins:
+            return tree
         threshold, splits = tree.threshold.copy(), np.isfinite(tree.threshold)
         places = (np.cumsum(self.counts) - self.counts)[tree.feature[splits]] + threshold[splits].astype(int)
         threshold[splits] = np.concatenate(self.edges)[places]
         return replace(tree, threshold=threshold)
 
 
-@dataclass(frozen=True)
-class BestSplits:
-    """For each node the best cut: the place of its input in the histogram, and the last cell on the left.
-
-    ``sides`` has the shape (count or sum, node, left or right). ``gain`` is 0 if no cut is allowed.
-    """
-
-    place: np.ndarray
-    last_left: np.ndarray
-    gain: np.ndarray
-    sides: np.ndarray
-
-    @classmethod
-    def choose(
-        cls,
-        histograms: np.ndarray,
-        min_split: int | np.ndarray,
-        min_leaf: int | np.ndarray,
-        usable: np.ndarray | None = None,
-    ) -> BestSplits:
-        """``histograms`` has the shape (count or sum, node, input, cell). The limits may differ by node.
-
-        ``usable`` marks the inputs that each node may cut. Of equally good cuts, the first is taken.
-        """
-        left = histograms.cumsum(axis=-1)
-        (n_left, sum_left), (n_rows, total) = left, left[:, :, :1, -1:]
-        n_right = n_rows - n_left
-        allowed = np.minimum(n_left, n_right) >= np.reshape(np.maximum(min_leaf, 1), (-1, 1, 1))
-        if usable is not None:
-            allowed &= usable[:, :, None]
-        excess = sum_left - n_left * (total / np.maximum(n_rows, 1))
-        merits = np.divide(excess * excess, n_left * n_right, out=np.zeros(excess.shape), where=allowed)
-        nodes = np.arange(len(merits))
-        place, last_left = np.divmod(merits.reshape(len(nodes), -1).argmax(axis=1), histograms.shape[-1])
-        gain = np.where(n_rows.ravel() >= min_split, n_rows.ravel() * merits[nodes, place, last_left], 0.0)
-        chosen = left[:, nodes, place, last_left]
-        return cls(place, last_left, gain, np.stack([chosen, left[:, nodes, place, -1] - chosen], axis=-1))
+def _sketch_inputs(data: TrainingSet) -> list[list[float]]:
+    levels = f"from_json('{np.linspace(0, 1, _SKETCH_QUANTILES).tolist()}', 'array<double>')"
+    points = f"concat(array(min(x), max(x)), percentile_approx(x, {levels}, {_SKETCH_ACCURACY}))"
+    values = data.rows.selectExpr(f"posexplode({INPUTS}) AS (input_no, x)")
+    return [own for _, own in sorted(values.groupBy("input_no").agg(*sql.named({"points": points})).collect())]

@@ -5,40 +5,43 @@ from __future__ import annotations
 import logging
 import math
 import random
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
-from itertools import batched, chain, product
+from functools import cache, partial
+from itertools import batched, product
 
 import numpy as np
 
 from onwing import cluster
-from onwing.models.base import FoldScore, Model, Regressor, Trial
+from onwing.models.base import TESTED, TRIAL, FoldScore, Model, Regressor, Trial, grouped
 from onwing.models.data import TrainingSet
+from onwing.models.journal import Journal
+from onwing.models.scorers import FROM_SUMS, SCORE, Scorer, name_of, resolve
+from onwing.operators.metrics import with_residual
+from onwing.operators.skew import collect_at_most
+from onwing.sources.scratch import materialize, short_lived_checkpoints
 
 logger = logging.getLogger(__name__)
 
 DEFAULT_DRAWS = 50
 
-# What a search can minimise, from a fold's score and the variance of that fold's labels.
-SCORERS: dict[str, Callable[[FoldScore, float], float]] = {
-    "mse": lambda score, _: score.test_mse,
-    "rmse": lambda score, _: math.sqrt(score.test_mse),
-    "mae": lambda score, _: score.test_mae,
-    "r2": lambda score, variance: score.test_mse / (variance or 1.0) - 1,
-}
+_MOST_CANDIDATES_PER_BATCH = 64
+_FEWEST_BATCHES_AT_ONCE, _MOST_BATCHES_AT_ONCE = 2, 64
 
 
 @dataclass(frozen=True)
 class Search:
-    """How many candidates to draw where there are more, and by which of ``SCORERS`` to choose among them."""
+    """How many candidates to draw where there are more, and by what to choose among them.
+
+    See :func:`onwing.models.scorers.resolve` for the ways to give a scorer.
+    """
 
     n_draws: int = DEFAULT_DRAWS
-    scorer: str = "mse"
+    scorer: str | Scorer = "mse"
     seed: int = 42
 
     def __post_init__(self) -> None:
-        if self.scorer not in SCORERS:
-            raise ValueError(f"Unknown scorer {self.scorer!r}; choose from {', '.join(SCORERS)}")
+        resolve(self.scorer)
 
 
 @dataclass(frozen=True)
@@ -91,13 +94,56 @@ class Tuning:
         return {"best_settings": asdict(self.model.settings), "candidates": candidates, "error": self.error}
 
 
-def cross_validate(data: TrainingSet, candidates: Sequence[Regressor], with_mae: bool = False) -> list[CrossValidation]:
-    """Score candidates of one family on each of the training set's folds, fitted on the other folds."""
-    family = type(candidates[0])
-    groups = [_trials(data, group) for group in batched(candidates, family.candidates_at_once)]
-    scores = cluster.map_together(data.spark, lambda trials: family.score_trials(data, trials, with_mae), groups)
-    by_candidate = batched(chain.from_iterable(scores), len(data.folds))
-    return [CrossValidation(settings, list(own)) for settings, own in zip(candidates, by_candidate)]
+def cross_validate(
+    data: TrainingSet,
+    candidates: Sequence[Regressor],
+    scorers: Sequence[str | Scorer] = (),
+    journal: Journal | None = None,
+) -> list[CrossValidation]:
+    """Score candidates of one family on each of the training set's folds, fitted on the other folds.
+
+    Candidates that share work form a batch, and as many batches run at once as the cluster has room for. With a
+    ``journal``, each batch is stored as soon as it ends, and trials that are stored already are not run again.
+    """
+    own_scorers = [scorer for scorer in scorers if isinstance(scorer, Scorer)]
+    with_mae, trials = "mae" in scorers, _trials(data, candidates)
+
+    def suffices(score: FoldScore) -> bool:
+        has_own = all(scorer.name in score.test_scores for scorer in own_scorers)
+        return has_own and (score.test_mae is not None or not with_mae)
+
+    def run(batch: Sequence[Trial]) -> dict[Trial, FoldScore]:
+        family = type(batch[0].settings)
+        found = _apply_scorers(data, batch, own_scorers) if own_scorers else family.score_trials(data, batch, with_mae)
+        if journal:
+            journal.record(dict(zip(batch, found)))
+        return dict(zip(batch, found))
+
+    scores = {trial: score for trial, score in journal.scores(trials) if suffices(score)} if journal else {}
+    if scores:
+        logger.info("%d of %d trials are finished already", len(scores), len(trials))
+    kin = grouped((trial for trial in trials if trial not in scores), lambda trial: trial.settings.kinship)
+    batches = [batch for related in kin for batch in batched(related, _MOST_CANDIDATES_PER_BATCH * len(data.folds))]
+    room = max(_FEWEST_BATCHES_AT_ONCE, min(cluster.task_slots(data.spark) // data.n_shards, _MOST_BATCHES_AT_ONCE))
+    for found in cluster.map_together(data.spark, run, batches, room):
+        scores |= found
+    return [CrossValidation(own, [scores[Trial(own, fold)] for fold in data.folds]) for own in candidates]
+
+
+def _apply_scorers(data: TrainingSet, trials: Sequence[Trial], scorers: Sequence[Scorer]) -> list[FoldScore]:
+    """Store the trials' table of estimates, for as long as it takes every scorer to measure it."""
+    with short_lived_checkpoints():
+        estimates = materialize(trials[0].settings.estimate_trials(data, trials))
+        usual, measured = FoldScore.of_estimates(estimates), {}
+        for scorer in scorers:
+            groups = scorer.measure(with_residual(estimates), [TRIAL, TESTED])
+            groups = groups.selectExpr(f"struct({TRIAL}, {TESTED})", f"double({SCORE})")
+            measured[scorer.name] = dict(collect_at_most(groups, 2 * len(trials), f"rows from {scorer.name}"))
+
+    def of(number: int, tested: bool) -> dict[str, float | None]:
+        return {name: scores.get((number, tested)) for name, scores in measured.items()}
+
+    return [replace(own, test_scores=of(no, True), train_scores=of(no, False)) for no, own in enumerate(usual)]
 
 
 def fit_and_validate(data: TrainingSet, settings: Regressor) -> tuple[Model, CrossValidation]:
@@ -113,24 +159,60 @@ def _trials(data: TrainingSet, candidates: Sequence[Regressor]) -> list[Trial]:
     return [Trial(settings, fold) for settings in candidates for fold in data.folds]
 
 
-def tune(data: TrainingSet, default: Regressor, space: SearchSpace, search: Search = Search()) -> Tuning:
-    """Search a space and refit the best candidate, the earliest among equals.
+def tune(
+    data: TrainingSet, default: Regressor, space: SearchSpace, search: Search = Search(), journal: Journal | None = None
+) -> Tuning:
+    """Search a space by one scorer. See :func:`tune_by_each`."""
+    candidates = space.candidates(default, search.n_draws, search.seed)
+    (outcome,) = tune_by_each(data, default, candidates, [search.scorer], journal).values()
+    return outcome
 
-    If the search fails, the default settings are fitted instead and the error is kept.
-    """
 
-    def badness(result: CrossValidation) -> tuple[bool, float]:
-        variances = [data.fold_summary(fold).std ** 2 for fold in data.folds]
-        mean = np.mean(list(map(SCORERS[search.scorer], result.folds, variances)))
-        return math.isnan(mean), mean
-
-    try:
-        candidates = space.candidates(default, search.n_draws, search.seed)
-        ranked = sorted(cross_validate(data, candidates, with_mae=search.scorer == "mae"), key=badness)
-        return Tuning(ranked[0].settings.fit(data), ranked)
-    except Exception as error:
-        logger.exception("Tuning %s failed; fitting its default settings", type(default).__name__)
-        return Tuning(default.fit(data), [], describe_error(error))
+def tune_by_each(
+    data: TrainingSet,
+    default: Regressor,
+    candidates: Sequence[Regressor],
+    scorers: Sequence[str | Scorer],
+    journal: Journal | None = None,
+) -> dict[str, Tuning]:
+    """Fit the candidates once, and for each scorer, by its name, refit the one with the lowest mean over the folds.
+
+    The earliest wins among equals, and a mean that is null or NaN comes last. If a scorer's search fails, the default
+    settings are fitted for it instead and the error is kept; the other scorers are not affected.
+    """
+    by_name = {name_of(scorer): scorer for scorer in map(resolve, scorers)}
+    if len(by_name) < len(scorers):
+        raise ValueError("Every scorer needs a name of its own")
+
+    @cache
+    def refit(settings: Regressor) -> Model:
+        return journal.refit(settings) if journal else settings.fit(data)
+
+    def attempt(names: Sequence[str]) -> dict[str, Tuning]:
+        try:
+            results = cross_validate(data, candidates, [by_name[name] for name in names], journal)
+            rankings = {name: sorted(results, key=partial(_badness, data, by_name[name])) for name in names}
+            return {name: Tuning(refit(ranked[0].settings), ranked) for name, ranked in rankings.items()}
+        except Exception as error:
+            if len(names) > 1:
+                return {name: attempt([name])[name] for name in names}
+            logger.exception("Tuning %s by %s failed; fitting its default settings", type(default).__name__, *names)
+            return {names[0]: Tuning(refit(default), [], describe_error(error))}
+
+    return attempt(list(by_name))
+
+
+def held_out_scores(data: TrainingSet, scorer: str | Scorer, result: CrossValidation) -> np.ndarray:
+    """What a scorer made of each fold of a candidate, with NaN for null."""
+    if isinstance(scorer, Scorer):
+        return np.array([fold.test_scores[scorer.name] for fold in result.folds], float)
+    variances = [data.fold_summary(fold).std ** 2 for fold in data.folds]
+    return np.array(list(map(FROM_SUMS[scorer], result.folds, variances)), float)
+
+
+def _badness(data: TrainingSet, scorer: str | Scorer, result: CrossValidation) -> tuple[bool, float]:
+    mean = held_out_scores(data, scorer, result).mean()
+    return math.isnan(mean), mean
 
 
 def describe_error(error: Exception) -> str:

@@ -34,6 +34,11 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return values.reshape(len(vectors), len(values) // max(len(vectors), 1))
 
 
+def as_vectors(matrix: np.ndarray) -> pa.ListArray:
+    """The inverse of :func:`as_matrix`."""
+    return pa.ListArray.from_arrays(matrix.shape[1] * np.arange(len(matrix) + 1, dtype=np.int32), matrix.ravel())
+
+
 def in_chunks(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table]:
     """Gather a task's batches into tables of about ``n_rows``."""
     pending: list[pa.RecordBatch] = []

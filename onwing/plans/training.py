@@ -8,16 +8,21 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from onwing import cluster
 from onwing.functions.telemetry import with_health_code
 from onwing.models import comparison, experiments, neighbours, tuning
 from onwing.models.base import Model, Regressor
+from onwing.models.boosting import GradientBoosting
 from onwing.models.catalog import FAMILIES, Family, choose_families, load_model
 from onwing.models.data import InputScaler, TrainingSet, labelled
+from onwing.models.forest import ExtraTrees, RandomForest
+from onwing.models.journal import Journal
 from onwing.models.neighbours import NEIGHBOURS
 from onwing.models.tuning import Search
 from onwing.operators import features, splitting
@@ -31,6 +36,7 @@ from onwing.schema import (
     HEALTH_CODE,
     KEY_SENSORS,
     LABEL,
+    MODEL,
     MODEL_INPUTS,
     PREDICTION,
     ROW_ID,
@@ -45,11 +51,17 @@ logger = logging.getLogger(__name__)
 MODEL_FOLDER = "model"
 MODELS_FOLDER = "models"
 BEST_MODEL_FOLDER = "best_model"
+JOURNAL_FOLDER = "journal"
 RESULTS_FILE = "training_results.json"
 
 N_NEIGHBOURS = 5
 FEWEST_DRAWS = 3
 
+FULL_FORESTS = {
+    "random_forest": RandomForest(max_depth=None, split_inputs="all", n_bins=None),
+    "extra_trees": ExtraTrees(max_depth=None, n_bins=None),
+}
+
 
 def run_training(
     spark: SparkSession,
@@ -69,6 +81,30 @@ def run_training(
     return load_model(spark, model_dir).transform(unseen).select(ROW_ID, ENGINE, LABEL, PREDICTION)
 
 
+def run_forest_growing(
+    spark: SparkSession,
+    readings_path: str,
+    split_lists_path: str | None,
+    models_dir: str,
+    forests: Mapping[str, Regressor] = FULL_FORESTS,
+) -> DataFrame:
+    """Grow forests until each leaf's labels or inputs are all equal, and score every reading from the saved trees.
+
+    Thresholds fall among the values themselves, not between bins. Each forest is saved whole as ``models_dir/NAME``,
+    however large it gets. One row per forest and reading, with whether its engine was ``held_out`` of the training.
+    """
+    known, unseen = _read_and_hold_out(spark, readings_path, split_lists_path)
+    readings = known.withColumn("held_out", F.lit(False)).unionByName(unseen.withColumn("held_out", F.lit(True)))
+
+    def grow_and_score(name: str) -> DataFrame:
+        forests[name].fit(data).save(spark, files.join(models_dir, name))
+        scored = load_model(spark, files.join(models_dir, name)).transform(readings)
+        return scored.select(F.lit(name).alias(MODEL), ROW_ID, ENGINE, LABEL, "held_out", PREDICTION)
+
+    with TrainingSet(known, split_files.feature_columns(known)) as data:
+        return reduce(DataFrame.union, cluster.map_together(spark, grow_and_score, forests))
+
+
 def run_model_comparison(
     spark: SparkSession,
     readings_path: str,
@@ -105,15 +141,19 @@ def run_file_training(
     tune: bool = False,
     search: Search = Search(),
     n_folds: int = N_FOLDS,
+    sensors: Sequence[str] | None = None,
 ) -> DataFrame:
     """Train or tune the named families, by default all, on separate feature and label files, and rank them.
 
     ``validation_paths`` are a second pair of such files. Without them, families are ranked by cross-validation,
-    which an ``n_folds`` of 0 skips. See :func:`train_and_save` for what is written.
+    which an ``n_folds`` of 0 skips. ``sensors`` are features however few of their values are readable, and so is
+    every training feature in the validation files. See :func:`train_and_save` for what is written.
     """
     chosen = families if isinstance(families, Mapping) else choose_families(families)
-    known = split_files.read_paired(spark, features_path, labels_path)
-    unseen = split_files.read_paired(spark, *validation_paths) if validation_paths else known.where("false")
+    known = split_files.read_paired(spark, features_path, labels_path, sensors=sensors)
+    unseen = known.where("false")
+    if validation_paths:
+        unseen = split_files.read_paired(spark, *validation_paths, sensors=split_files.feature_columns(known))
     with_folds = partial(with_consecutive_folds, n_folds=n_folds) if n_folds or tune else None
     return train_and_save(known, unseen, output_dir, chosen, search if tune else None, with_folds).leaderboard(spark)
 
@@ -138,7 +178,8 @@ def train_and_save(
     """Train and compare families on all feature columns, tuned if there is a ``search``. ``with_folds`` adds folds.
 
     Writes each model to ``models/NAME``, the winner again to ``best_model``, the settings, fold scores and
-    times to ``training_results.json``, and the ranking to ``leaderboard.csv``.
+    times to ``training_results.json``, and the ranking to ``leaderboard.csv``. A search keeps its finished trials
+    and refits in ``journal`` as it goes, so running it again into the same folder goes on where it stopped.
     """
     spark = training.sparkSession
     inputs = split_files.feature_columns(training)
@@ -147,7 +188,8 @@ def train_and_save(
     tables.warn_of_nulls(n_rows, counts, "features")
 
     with TrainingSet(with_folds(labelled(training)) if with_folds else training, inputs) as data:
-        outcome = comparison.compare_families(data, validation, families, search)
+        journal = Journal(data, files.join(output_dir, JOURNAL_FOLDER))
+        outcome = comparison.compare_families(data, validation, families, search, journal)
         for name, family in outcome.trained.items():
             family.model.save(spark, files.join(output_dir, MODELS_FOLDER, name))
         if outcome.winner:
@@ -200,6 +242,17 @@ def fit_extra_trees(spark: SparkSession, data_dir: str, output_dir: str | None =
     return _predict_held_out(spark, data_dir, output_dir, "extra_trees")
 
 
+def grow_full_forests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every reading scored by 100 bootstrapped and 100 randomised trees of full depth. See :func:`run_forest_growing`."""
+    return run_forest_growing(spark, *_input_paths(data_dir), output_folder(spark, output_dir, "full_forests"))
+
+
+def fit_exact_boosting(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Held-out predictions of 100 boosted trees that try every midpoint between two values, saved as ``model``."""
+    model_dir = files.join(output_folder(spark, output_dir, "exact_boosting"), MODEL_FOLDER)
+    return run_training(spark, *_input_paths(data_dir), model_dir, GradientBoosting(n_bins=None))
+
+
 def fit_gradient_boosting(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Held-out predictions of 100 boosted trees of depth 3, saved as ``model``."""
     return _predict_held_out(spark, data_dir, output_dir, "gradient_boosting")
@@ -292,10 +345,14 @@ def cross_validate_ridge(spark: SparkSession, data_dir: str, output_dir: str | N
 def _search(
     spark: SparkSession, data_dir: str, output_dir: str | None, family: str, n_draws: int = tuning.DEFAULT_DRAWS
 ) -> list[tuning.CrossValidation]:
-    """Tune a family on all labelled readings, saving the winner as ``model`` and all scores as ``search.json``."""
+    """Tune a family on all labelled readings, saving the winner as ``model`` and all scores as ``search.json``.
+
+    Run again into the same folder, it goes on from the trials in ``journal``.
+    """
     folder = output_folder(spark, output_dir, f"{family}_search")
     with _folded_training_set(spark, data_dir) as data:
-        outcome = tuning.tune(data, FAMILIES[family].default, FAMILIES[family].space, Search(n_draws))
+        journal = Journal(data, files.join(folder, JOURNAL_FOLDER))
+        outcome = tuning.tune(data, FAMILIES[family].default, FAMILIES[family].space, Search(n_draws), journal)
         outcome.model.save(spark, files.join(folder, MODEL_FOLDER))
     files.write_json(spark, files.join(folder, "search.json"), outcome.report())
     return outcome.candidates

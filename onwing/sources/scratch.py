@@ -6,7 +6,7 @@ import logging
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -61,19 +61,25 @@ def materialize(df: DataFrame) -> DataFrame:
     return stored
 
 
-def cut_lineage(spark: SparkSession, cached_rdd: RDD) -> None:
-    """:func:`materialize` for a cached RDD that no job has used yet."""
+def cut_lineage(spark: SparkSession, cached_rdd: RDD) -> Callable[[], None]:
+    """:func:`materialize` for a cached RDD that no job has used yet. Returns a way to remove the checkpoint early."""
     shared_folder(spark)
     cached_rdd.checkpoint()
     cached_rdd.count()
-    _remove_at_exit(spark, cached_rdd.getCheckpointFile())
+    return _remove_at_exit(spark, cached_rdd.getCheckpointFile())
 
 
-def _remove_at_exit(spark: SparkSession, own_checkpoint: str) -> None:
+def _remove_at_exit(spark: SparkSession, own_checkpoint: str) -> Callable[[], None]:
     file_system, location = files.locate(spark, own_checkpoint)
     file_system.deleteOnExit(location)
+
+    def remove_now() -> None:
+        file_system.cancelDeleteOnExit(location)
+        file_system.delete(location, True)
+
     if (made := _short_lived.get()) is not None:
-        made.append((file_system, location))
+        made.append(remove_now)
+    return remove_now
 
 
 @contextmanager
@@ -84,9 +90,8 @@ def short_lived_checkpoints() -> Iterator[None]:
         yield
     finally:
         _short_lived.reset(token)
-        for file_system, location in made:
-            file_system.cancelDeleteOnExit(location)
-            file_system.delete(location, True)
+        for remove in made:
+            remove()
 
 
 @contextmanager

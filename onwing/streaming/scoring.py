@@ -10,7 +10,7 @@ from onwing.functions.risk import RiskCurve
 from onwing.models.stored import read_linear_models
 from onwing.operators import fleet, metrics
 from onwing.operators.metrics import RESIDUAL
-from onwing.schema import ENGINE, LABEL, MODEL, PREDICTION, ROW_ID
+from onwing.schema import ENGINE, LABEL, MODEL, PREDICTION, ROW_ID, SENSORS
 from onwing.sources import files, tables
 from onwing.sources.scratch import cached, output_folder
 from onwing.sources.tables import table_path
@@ -44,11 +44,11 @@ def run_risk_scoring(
     """
     spark = own_session(spark)
     terms = tables.read_declared(spark, terms_path, "model_terms").where(F.col(MODEL) == model_name)
-    (model,) = read_linear_models(terms) or [None]
-    if model is None or model.error:
-        raise LookupError(f"Cannot use model {model_name}: {model.error if model else f'{terms_path} lacks it'}")
+    (model,) = read_linear_models(terms, SENSORS) or [None]
+    if model is None:
+        raise LookupError(f"Cannot use model {model_name}: {terms_path} lacks it")
     readings = tables.null_non_finite(read_stream(spark, readings_path, "readings", settings))
-    scored = sql.assign(readings, {PREDICTION: model.expression(tables.double_columns(readings))})
+    scored = model.with_prediction(readings, PREDICTION)
     labelled = fleet.label_risk(scored, curve).withColumn("risk_pct", curve.percent(F.col(PREDICTION)))
     rows = labelled.select(ROW_ID, ENGINE, PREDICTION, "risk_pct", "risk_category", "health_status")
 

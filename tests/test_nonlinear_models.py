@@ -8,18 +8,19 @@ import pytest
 
 from onwing import cluster
 from onwing.functions import sql
-from onwing.models import boosting, forest
+from onwing.models import forest, passes
 from onwing.models.base import Trial
 from onwing.models.boosting import GradientBoosting
 from onwing.models.catalog import load_model
-from onwing.models.data import TrainingSet, sum_over
+from onwing.models.data import TrainingSet
 from onwing.models.forest import ExtraTrees, RandomForest
 from onwing.models.kernel import SupportVectorRegression
 from onwing.models.neighbours import NearestNeighbours
 from onwing.models.network import Network, Perceptron
+from onwing.models.passes import conclude_from, sum_over
 from onwing.plans import training
 from onwing.schema import MODEL_INPUTS
-from tests.support import column, pandas_readings, read_json, ridge_predictions, rmse, standardise
+from tests.support import column, pandas_readings, read_json, ridge_predictions, rmse, size_limits, standardise
 
 NAMES = ["a", "b", "c", "d", "constant"]
 N_ROWS = 1200
@@ -43,6 +44,20 @@ def data(rows):
         yield training_set
 
 
+@pytest.fixture(scope="module")
+def sharded(spark, rows):
+    """The same rows, in two shards."""
+    with size_limits(spark, task_rows=100, broadcast_rows=3):
+        training_set = TrainingSet(rows, NAMES)
+    with training_set:
+        assert training_set.n_shards == 2
+        yield training_set
+
+
+def in_memory(predictor):
+    return getattr(predictor, "ensemble", predictor)
+
+
 def predictions(model, rows):
     return np.array(column(model.transform(rows), "predicted_rul"))
 
@@ -89,6 +104,29 @@ def test_boosting_is_the_textbook_algorithm(data, rows, shape):
     np.testing.assert_allclose(predictions(settings.fit(data), rows), textbook_boosting(settings), atol=1e-8)
 
 
+def test_boosting_over_several_shards_gives_the_same_trees_and_returns_only_cuts(data, sharded, monkeypatch):
+    settings, returned = GradientBoosting(3, 0.5, max_depth=4, max_leaves=7, row_fraction=0.8), []
+    monkeypatch.setattr(passes, "conclude_from", lambda *own: returned.append(conclude_from(*own)) or returned[-1])
+    monkeypatch.setattr(passes, "sum_over", None)
+    trials = [Trial(settings, 0), Trial(settings)]
+    for one, several in zip(*(settings.fit_trials(source, trials) for source in (data, sharded))):
+        np.testing.assert_allclose(one.predict_array(scaled_inputs(data)), several.predict_array(scaled_inputs(data)))
+    assert len(returned) >= 9 and max(array.size for cuts in returned for array in cuts) <= 16
+
+
+@pytest.mark.parametrize("task_rows", [32768, 200], ids=["one shard", "two shards"])
+def test_a_step_inside_a_bin_is_found_only_with_exact_thresholds(spark, task_rows):
+    class WithAllRows(RandomForest):
+        bootstrap = False
+
+    steps = spark.range(3000).selectExpr("id AS reading_id", "double(id) AS x", "IF(id > 1234, 100, 0) + sin(id) AS rul")
+    with size_limits(spark, task_rows, 3), TrainingSet(steps, ["x"], standardise=False) as own:
+        stumps = GradientBoosting(1, max_depth=1), GradientBoosting(1, max_depth=1, n_bins=None)
+        found = [settings.fit(own).predictor for settings in (*stumps, WithAllRows(1, 1, n_bins=None))]
+    binned, *exact = (in_memory(predictor).trees[0].threshold[0] for predictor in found)
+    assert exact == [1234.5, 1234.5] and 1 < abs(binned - 1234.5) < 100
+
+
 def test_leaf_limited_trees_get_their_leaf_values_from_the_residuals(data):
     ensemble = GradientBoosting(n_trees=25, max_depth=6, max_leaves=12).fit(data).predictor
     columns = np.ascontiguousarray(scaled_inputs(data).T)
@@ -115,7 +153,7 @@ def test_candidates_that_share_their_trees_score_as_if_fitted_alone(data, candid
     together = candidates[0].score_trials(data, [Trial(settings, 1) for settings in candidates])
     for settings, score in zip(candidates, together):
         (alone,) = settings.fit_trials(data, [Trial(settings, 1)])
-        squares = (alone.predict_array(scaled_inputs(data)) - Y) ** 2
+        squares = (in_memory(alone).predict_array(scaled_inputs(data)) - Y) ** 2
         expected = squares[FOLDS == 1].mean(), squares[FOLDS != 1].mean()
         assert (score.test_mse, score.train_mse) == pytest.approx(expected)
 
@@ -130,7 +168,7 @@ def test_each_subsampled_tree_has_its_own_inputs_and_rows(data):
 
 
 def test_extra_trees_differ_and_each_predicts_the_mean_of_its_leaves(data):
-    trees = ExtraTrees(n_trees=6, max_depth=7, min_leaf=5).fit(data).predictor.trees
+    trees = ExtraTrees(n_trees=6, max_depth=7, min_leaf=5).fit(data).predictor.ensemble.trees
     columns = np.ascontiguousarray(scaled_inputs(data).T)
     assert len({tuple(tree.threshold[:7]) for tree in trees}) == 6
     for tree in trees:
@@ -150,11 +188,13 @@ def test_a_forest_tree_without_resampling_is_the_textbook_tree(data, rows):
     np.testing.assert_allclose(predictions(grown, rows), textbook_boosting(GradientBoosting(1, 1.0, **limits)))
 
 
-@pytest.mark.parametrize("settings", [RandomForest(3, 7, min_leaf=8), ExtraTrees(3, 7, min_leaf=8)], ids=repr)
+@pytest.mark.parametrize(
+    "settings", [RandomForest(3, 7, min_leaf=8), ExtraTrees(3, 7, min_leaf=8), RandomForest(3, 4, n_bins=None)], ids=repr
+)
 def test_branches_finished_in_tasks_equal_those_grown_by_passes(data, monkeypatch, settings):
-    in_tasks = settings.fit(data).predictor
-    monkeypatch.setattr(forest, "_ROWS_PER_BRANCH_TASK", 0)
-    by_passes = settings.fit(data).predictor
+    in_tasks = settings.fit(data).predictor.ensemble
+    monkeypatch.setattr(forest, "_ROWS_PER_NODE_SUMS", 0)
+    by_passes = settings.fit(data).predictor.ensemble
     np.testing.assert_allclose(*[grown.predict_array(scaled_inputs(data)) for grown in (in_tasks, by_passes)])
 
 
@@ -164,7 +204,7 @@ def test_deep_trees_have_no_hidden_limit_and_rare_values_are_split_on(spark):
     label = f"smooth_0 + smooth_1 * smooth_2 + 1000 * ({' + '.join(rare)})"
     many = sql.assign(sql.assign(spark.range(30_000), rare | smooth), {"reading_id": "id", "rul": label})
     with TrainingSet(many, [*rare, *smooth]) as large:
-        (deep,) = ExtraTrees(n_trees=1, max_depth=20).fit(large).predictor.trees
+        (deep,) = ExtraTrees(n_trees=1, max_depth=20).fit(large).predictor.ensemble.trees
         (boosted,) = GradientBoosting(n_trees=1, max_depth=4).fit(large).predictor.trees
     assert np.isinf(deep.threshold).sum() > 4096
     assert set(boosted.feature[boosted.gain > 1000]) == {0, 1, 2, 3}
@@ -179,6 +219,41 @@ def test_the_network_does_not_depend_on_the_number_of_task_slots(spark, monkeypa
     np.testing.assert_allclose(*fitted, atol=1e-5)
 
 
+def textbook_network(x, y, settings):
+    """Adam on the whole table for one hidden layer of tanh units, in double precision and without stopping early."""
+    (width,), x, target = settings.hidden_layers, np.column_stack([x, np.ones(len(x))]), (y - y.mean()) / y.std()
+    random, shapes = np.random.default_rng(settings.seed), [(x.shape[1], width), (width + 1, 1)]
+    layers = [random.uniform(-1, 1, shape) * np.sqrt(6 / (sum(shape) - 1)) for shape in shapes]
+    means, squares = [0, 0], [0, 0]
+    for step in range(1, settings.max_epochs + 2):
+        hidden = np.column_stack([np.tanh(x @ layers[0]), np.ones(len(x))])
+        errors = hidden @ layers[1] - target[:, None]
+        gradients = x.T @ (errors @ layers[1].T * (1 - hidden**2))[:, :-1] / len(x), hidden.T @ errors / len(x)
+        for no, gradient in enumerate(gradients):
+            means[no], squares[no] = 0.9 * means[no] + 0.1 * gradient, 0.999 * squares[no] + 0.001 * gradient**2
+            scale = np.sqrt(squares[no] / (1 - 0.999**step)) + 1e-8
+            layers[no] = layers[no] - settings.learning_rate * means[no] / (1 - 0.9**step) / scale
+    return y + y.std() * errors[:, 0]
+
+
+@pytest.mark.parametrize(("n_rows", "n_tasks"), [(2400, 1), (7600, 4)])
+def test_the_network_is_plain_adam_however_many_tasks_hold_its_rows(spark, n_rows, n_tasks):
+    many = spark.range(n_rows).selectExpr("id reading_id", "sin(id) a", "cos(3 * id) b", "9 * abs(sin(id)) + 2 AS rul")
+    settings, ids = Perceptron((6,), "tanh", l2=0, max_epochs=25, patience=25), np.arange(n_rows)
+    with TrainingSet(many, ["a", "b"], standardise=False) as own:
+        assert own.blocks.getNumPartitions() == n_tasks
+        fitted = settings.fit(own).predictor
+    x = np.column_stack([np.sin(ids), np.cos(3 * ids)])
+    np.testing.assert_allclose(fitted.predict_array(x), textbook_network(x, 9 * np.abs(x[:, 0]) + 2, settings), atol=1e-3)
+
+
+def test_an_adaptive_rate_goes_on_from_where_a_constant_one_stops(data):
+    constant, adaptive = (Perceptron((8,), adaptive_rate=own, tolerance=0.2, patience=4) for own in (False, True))
+    stopped, continued = Perceptron.fit_trials(data, [Trial(constant), Trial(adaptive)])
+    np.testing.assert_array_equal(stopped.parameters, constant.fit(data).predictor.parameters)
+    assert rmse(continued.predict_array(scaled_inputs(data)) - Y) < rmse(stopped.predict_array(scaled_inputs(data)) - Y)
+
+
 def test_support_vector_regression_warns_when_it_stops_early(data, caplog):
     SupportVectorRegression(n_landmarks=20, max_passes=2).fit(data)
     assert "Stopped before converging" in caplog.text
@@ -249,24 +324,25 @@ def test_every_family_learns_scores_its_folds_and_survives_saving(spark, data, r
 def test_labels_of_the_held_out_fold_have_no_influence(data, rows, settings):
     spoiled = rows.selectExpr("* EXCEPT (rul)", "IF(fold_no = 2, -999, rul) AS rul")
     with TrainingSet(spoiled, NAMES) as other:
-        first, second = (settings.fit_trials(source, [Trial(settings, 2)])[0] for source in (data, other))
+        first, second = (in_memory(settings.fit_trials(source, [Trial(settings, 2)])[0]) for source in (data, other))
     np.testing.assert_allclose(first.predict_array(X / 10 - 1), second.predict_array(X / 10 - 1))
 
 
-def test_losing_every_cached_block_again_and_again_does_not_change_the_model(spark, data, monkeypatch):
-    settings = GradientBoosting(n_trees=12, row_fraction=0.7)
-    undisturbed = settings.fit(data).predictor
-    passes = itertools.count(1)
+def test_losing_every_cached_block_again_and_again_does_not_change_the_model(spark, sharded, monkeypatch):
+    settings, pass_numbers = GradientBoosting(n_trees=12, row_fraction=0.7), itertools.count(1)
+    undisturbed = settings.fit(sharded).predictor
 
-    def sum_after_losses(*arguments):
-        if next(passes) % 8 == 0:
+    def conclude_after_losses(*arguments):
+        if next(pass_numbers) % 8 == 0:
             for rdd_id in spark._jsc.getPersistentRDDs():
                 spark._jsc.env().blockManager().master().removeRdd(rdd_id, True)
-        return sum_over(*arguments)
+        return conclude_from(*arguments)
 
-    monkeypatch.setattr(boosting, "sum_over", sum_after_losses)
-    monkeypatch.setattr(boosting, "_TREES_PER_CHECKPOINT", 5)
-    np.testing.assert_array_equal(settings.fit(data).predictor.predict_array(X / 9), undisturbed.predict_array(X / 9))
+    monkeypatch.setattr(passes, "conclude_from", conclude_after_losses)
+    monkeypatch.setattr(passes, "_CHANGES_PER_CHECKPOINT", 15)
+    disturbed = settings.fit(sharded).predictor
+    assert next(pass_numbers) > 32
+    np.testing.assert_array_equal(disturbed.predict_array(X / 9), undisturbed.predict_array(X / 9))
 
 
 def test_sums_over_many_partitions_are_added_in_a_tree(spark, data):
@@ -292,6 +368,7 @@ HELD_OUT_QUERIES = [
     training.fit_leaf_limited_boosting,
     training.fit_subsampled_boosting,
     training.fit_gradient_boosting,
+    training.fit_exact_boosting,
     training.train_random_forest,
     training.fit_extra_trees,
     training.fit_svr,

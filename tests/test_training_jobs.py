@@ -14,10 +14,20 @@ from onwing.models.linear import Ridge
 from onwing.models.tuning import SearchSpace
 from onwing.operators.features import FeatureSettings
 from onwing.operators.preprocessor import PreprocessSettings
-from onwing.plans import scoring, training, worklist
+from onwing.plans import scoring, scoring_sql, training, worklist
 from onwing.schema import FAN_MARGIN, HPC_TEMPERATURE, HPT_TEMPERATURE
 from onwing.sources import run_archive
-from tests.support import assert_same_rows, pandas_readings, read_csv_folder, read_json, rmse
+from tests.support import (
+    assert_same_rows,
+    pandas_readings,
+    plan_of,
+    read_csv_folder,
+    read_json,
+    rmse,
+    run_sql,
+    size_limits,
+    write_tables,
+)
 
 
 @dataclass(frozen=True)
@@ -141,12 +151,16 @@ def test_skipped_models_are_reported_with_their_unknown_features(spark, odd_dir,
     }
 
 
-def test_an_oversized_model_fails_alone(spark, small_dir, tmp_path, monkeypatch):
-    sizes = pd.read_parquet(f"{small_dir}/model_nodes.parquet").model_name.value_counts()
-    monkeypatch.setattr("onwing.models.stored.MAX_NODES", sizes.max() - 1)
-    board = scoring.evaluate_saved_models(spark, small_dir, tmp_path).toPandas().set_index("model_name")
-    assert board.failed[sizes.idxmax()] and board.rmse[sizes.index].notna().any()
-    assert read_json(tmp_path / "evaluation_results.json")[sizes.idxmax()]["error"].startswith("Too large to load")
+@pytest.mark.parametrize(("tables", "limit"), [("small_dir", 60), ("odd_dir", 2)])
+def test_stored_ensembles_beyond_the_size_limit_are_scored_in_parts(spark, request, tables, limit, tmp_path):
+    """The limits are below the size of single trees. Only the first trees are kept, or there would be hundreds of parts."""
+    given = {name: run_sql(request.getfixturevalue(tables), f"FROM {name}") for name in ("readings", "model_nodes")}
+    nodes = [node for node in given["model_nodes"].to_pylist() if node["tree_no"] < 3]
+    folder = write_tables(tmp_path, readings=given["readings"].to_pylist(), model_nodes=nodes)
+    with size_limits(spark, task_rows=300, broadcast_rows=3, model_nodes=limit):
+        scored = scoring.score_tree_models(spark, folder)
+        assert "CoGroups" in plan_of(scored)
+        assert_same_rows(scored, run_sql(folder, scoring_sql.SCORE_TREE_MODELS))
 
 
 def test_the_worklist_ranks_each_engine_by_its_latest_reading(spark, medium_dir, tmp_path):
