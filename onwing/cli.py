@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from onwing.functions.risk import RiskCurve
 from onwing.models.catalog import FAMILIES
-from onwing.models.tuning import SCORERS, Search
+from onwing.models.journal import read_trials
+from onwing.models.tuning import Search
 from onwing.operators.fleet import EngineNotFoundError, FleetFilter
 from onwing.operators.folds import N_FOLDS
 from onwing.operators.metrics import ErrorSettings
@@ -22,6 +23,8 @@ from onwing.operators.preprocessor import OUTLIER_RULES, PreprocessSettings
 from onwing.operators.scaling import SCALING_METHODS
 from onwing.operators.splitting import SplitSettings
 from onwing.plans import dashboard, evaluation, exploration, ingestion, preprocessing, scoring, splits, training
+from onwing.plans.bundles import run_bundle_scoring, run_bundle_training
+from onwing.plans.scorer_search import run_scorer_search
 from onwing.plans.worklist import STAGES, run_worklist
 from onwing.streaming.engine_features import run_engine_features
 from onwing.streaming.fleet import run_daily_alerts, run_fleet_upsert
@@ -82,12 +85,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _add_data_commands(commands: argparse._SubParsersAction) -> None:
-    _Command(commands, "worklist", run_worklist, "input_path", "output_dir").option("stage", choices=STAGES)
-    _Command(commands, "query", run_query, "name", "data_dir").option("save_to")
-    _Command(commands, "ingest", ingestion.run_ingestion, "input_path", "output_dir")
-    _Command(commands, "trace", exploration.engine_traces, "data_dir").option("engine_id", type=int)
-    _Command(commands, "preprocess", preprocessing.run_preprocessing, "input_path", "output_dir").settings(
+def _offer_preprocessing(command: _Command) -> _Command:
+    return command.settings(
         "settings",
         PreprocessSettings,
         outlier_rule={"choices": OUTLIER_RULES},
@@ -97,6 +96,16 @@ def _add_data_commands(commands: argparse._SubParsersAction) -> None:
         n_components={"type": int},
         causal={"action": "store_true"},
     )
+
+
+def _add_data_commands(commands: argparse._SubParsersAction) -> None:
+    _Command(commands, "worklist", run_worklist, "input_path", "output_dir").option("stage", choices=STAGES)
+    _Command(commands, "query", run_query, "name", "data_dir").option("save_to")
+    _Command(commands, "ingest", ingestion.run_ingestion, "input_path", "output_dir")
+    _Command(commands, "trace", exploration.engine_traces, "data_dir").option("engine_id", type=int)
+    load = _Command(commands, "load-csv", ingestion.run_csv_loading, "input_path", "output_dir")
+    load.option("sensors", nargs="+", default=()).option("texts", nargs="+", default=())
+    _offer_preprocessing(_Command(commands, "preprocess", preprocessing.run_preprocessing, "input_path", "output_dir"))
     apply_saved = preprocessing.run_saved_preprocessor
     _Command(commands, "apply-preprocessor", apply_saved, "input_path", "preprocessor_path", "output_dir")
     _Command(commands, "split", splits.run_split, "input_path", "output_dir").settings(
@@ -117,11 +126,22 @@ def _add_model_commands(commands: argparse._SubParsersAction) -> None:
     compare.option("spare_test_engines", action="store_true")
     file_pair = ("features_path", "labels_path")
     from_files = _Command(commands, "train-files", training.run_file_training, *file_pair, "output_dir")
-    from_files.option("validation_paths", nargs=2, metavar=("FEATURES", "LABELS"))
+    from_files.option("validation_paths", nargs=2, metavar=("FEATURES", "LABELS")).option("sensors", nargs="+")
     for command in (compare, from_files):
         command.option("families", nargs="+", choices=FAMILIES).option("n_folds", type=int, default=N_FOLDS)
         command.option("tune", action="store_true")
-        command.settings("search", Search, n_draws={"type": int}, scorer={"choices": SCORERS})
+        command.settings("search", Search, n_draws={"type": int}, scorer={"metavar": "NAME[=AGGREGATE]"})
+
+    forests = _Command(commands, "grow-forests", training.run_forest_growing, "readings_path", "models_dir")
+    forests.option("split_lists_path")
+    by_scorers = _Command(commands, "tune", run_scorer_search, "readings_path", "output_dir")
+    by_scorers.option("scorers", nargs="+", required=True, metavar="NAME[=AGGREGATE]")
+    by_scorers.option("grid", type=json.loads, help="a JSON object with the values to try for each setting")
+    bundle = _offer_preprocessing(_Command(commands, "train-bundle", run_bundle_training, "readings_path", "bundle_dir"))
+    for command in (by_scorers, bundle):
+        command.option("family", choices=FAMILIES, default="ridge").option("n_folds", type=int, default=N_FOLDS)
+    _Command(commands, "score-bundle", run_bundle_scoring, "readings_path", "bundle_dir", "output_dir")
+    _Command(commands, "trials", read_trials, "folder")
 
     deploy = _Command(commands, "train-preprocessed", training.run_preprocessed_training, "readings_path", "output_dir")
     deploy.option("model", choices=FAMILIES, default="ridge")
@@ -147,6 +167,7 @@ def _add_fleet_commands(commands: argparse._SubParsersAction) -> None:
     build = dashboard.run_evaluation_dashboard
     from_results = _Command(commands, "dashboard", build, "results_dir", "advice_path", "output_dir")
     from_results.option("as_of", type=datetime.fromisoformat)
+    _Command(commands, "changes", dashboard.run_snapshot_comparison, "dashboard_dir")
     export = _Command(commands, "export", dashboard.export_fleet, "data_dir", "output_dir")
     export.option("category").option("term").option("as_of", type=datetime.fromisoformat)
     search = _Command(commands, "search", dashboard.search_fleet, "data_dir")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from onwing.functions import sql
 from onwing.operators.features import engine_history
 from onwing.operators.ordered import OrderedGroups
+from onwing.operators.skew import Lookup
 from onwing.schema import CYCLE, ENGINE, ROW_ID
 from onwing.sources.tables import require_columns
 
@@ -36,6 +37,14 @@ def with_engine_folds(df: DataFrame, n_folds: int = N_FOLDS, seed: int = 42) ->
     return sql.assign(df, {FOLD: f"int(pmod(xxhash64({ENGINE}, {seed}), {n_folds}))"})
 
 
+def dealt_engine_folds(readings: DataFrame, n_folds: int = N_FOLDS) -> Lookup:
+    """Each engine's ``fold_no``, dealt in turn by ascending id, so that folds differ by at most one engine."""
+    if n_folds < 2:
+        raise ValueError(f"Cross-validation needs at least two folds, got {n_folds}")
+    engines = OrderedGroups.of(readings.select(ENGINE).distinct(), (), [ENGINE]).numbered("place").result()
+    return Lookup.of_growing(engines.selectExpr(ENGINE, f"int((place - 1) % {n_folds}) AS {FOLD}"))
+
+
 def with_test_fold(readings: DataFrame, n_folds: int = N_FOLDS) -> DataFrame:
     """Add ``tested_in``, the expanding fold that tests the reading. All later folds train on it.
 
