@@ -25,7 +25,7 @@ def connected_components(links: DataFrame, work: Workspace, so_far: Stored | Non
     roots = so_far
     while True:
         hooks = edges.table.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("root"))
-        merged = _compress(work.store(hooks), work)
+        merged = compress(work.store(hooks), work)
         roots = work.store(find(roots.table, "root", merged).unionByName(merged.table)) if roots else merged
         edges = work.store(_oriented(find(find(edges.table, "a", merged), "b", merged)))
         if not edges.n_rows:
@@ -47,7 +47,7 @@ def _oriented(links: DataFrame) -> DataFrame:
     return links.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
 
 
-def _compress(parents: Stored, work: Workspace) -> Stored:
+def compress(parents: Stored, work: Workspace) -> Stored:
     """Follow parent pointers until no node's parent has a parent."""
     while not parents.attach_to(parents.table, "root", ["node"], "semi", names=["root", "above"]).isEmpty():
         jumped = parents.table
