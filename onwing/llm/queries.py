@@ -9,14 +9,17 @@ from onwing.llm import (
     decontamination,
     html_extraction,
     language_id,
+    lexical_search,
     line_dedup,
     near_dedup,
     packing,
+    personal_data,
     quality,
     sharding,
     url_filter,
     vector_search,
 )
+from onwing.llm.span_candidates import STRICT
 from onwing.llm.tables import read_corpus_table
 from onwing.llm.vocabularies import read_ranked_pieces, vocabulary_path
 from onwing.sources import scratch
@@ -111,6 +114,21 @@ def predicted_languages(spark: SparkSession, data_dir: str, tokenizer_dir: str |
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every benchmark item, exactly the ten documents that score highest for its terms under BM25."""
+    docs, items = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return lexical_search.rank_documents(docs, items)
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, its number of certain spans of each kind with a digest of them, and all spans to redact."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = personal_data.find_personal_data(docs).selectExpr("doc_id", "spans", "filter(spans, s -> s.certain) certain")
+    counts = [F.expr(f"bigint(size(filter(certain, s -> s.kind = '{own.kind}'))) AS n_{own.kind}") for own in STRICT]
+    digest = F.sha2(personal_data.describe_spans(F.col("certain")), 256).alias("base_sha256")
+    return found.select("doc_id", *counts, digest, personal_data.describe_spans(F.col("spans")).alias("spans"))
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether the CRC-32 of a document's id, written as text, leaves this remainder. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
