@@ -1,8 +1,8 @@
 """A feed-forward neural network for regression; MLlib's perceptron only classifies.
 
-An epoch is one pass, which sums the gradient over all rows where they lie, and one step of Adam (Kingma and Ba,
-2015), whose moments last from the first epoch to the last. So the schedule is the same for any number of rows, and
-a seed gives the same model however they are divided among tasks.
+Rows are dealt to a fixed number of batches by a hash of their ids. A step sums one batch's gradient over all shards,
+and moves the parameters by Adam (Kingma and Ba, 2015), whose moments last from the first step to the last. So the
+schedule is the same for any number of rows, and a seed gives the same model however they are divided among tasks.
 """
 
 from __future__ import annotations
@@ -17,8 +17,8 @@ from typing import NamedTuple, Self
 import numpy as np
 
 from onwing.models.base import ArrayPredictor, Predictor, Regressor, Trial, grouped
-from onwing.models.data import Block, TrainingSet
-from onwing.models.passes import sum_over
+from onwing.models.data import Block, LabelSummary, TrainingSet
+from onwing.models.passes import Holder, run_beside
 
 # Each activation with its derivative, the latter in terms of the activation's output.
 ACTIVATIONS = {
@@ -93,11 +93,12 @@ class Perceptron(Regressor):
     hidden_layers: Sequence[int] = (100,)
     activation: str = "relu"
     l2: float = 1e-4
-    learning_rate: float = 0.02
+    learning_rate: float = 0.005
     adaptive_rate: bool = False
+    n_batches: int = 16
     max_epochs: int = 500
-    tolerance: float = 5e-3
-    patience: int = 10
+    tolerance: float = 0.015
+    patience: int = 3
     seed: int = 42
 
     predictor_type = Network
@@ -116,13 +117,34 @@ class Perceptron(Regressor):
         """An adaptive rate goes on from where a constant one stops, so one learner serves both."""
         courses = {trial: replace(trial, settings=replace(trial.settings, adaptive_rate=False)) for trial in trials}
         longest = {courses[trial]: trial for trial in sorted(trials, key=lambda trial: trial.settings.adaptive_rate)}
-        learners = {course: _Learner(data, trial) for course, trial in longest.items()}
-        while active := [learner for learner in learners.values() if not learner.done]:
-            lessons = [learner.lesson() for learner in active]
-            n_bytes = sum(learner.network.parameters.nbytes for learner in active)
-            for learner, sums in zip(active, sum_over(data.blocks, partial(_gradient_sums, lessons), n_bytes)):
-                learner.advance(sums[:-1] / learner.n_rows, sums[-1])
-        return [learners[courses[trial]].stops[-1 if trial.settings.adaptive_rate else 0] for trial in trials]
+        labels = {trial.held_out_fold: data.label_summary(trial.held_out_fold) for trial in trials}
+        stops = {}
+        for alike in grouped(longest.values(), lambda trial: trial.settings.n_batches):
+            n_batches = alike[0].settings.n_batches
+            shards = data.shards(("batched", n_batches), partial(_deal_batches, n_batches))
+            learners = [_Learner(trial, data.n_inputs, labels[trial.held_out_fold]) for trial in alike]
+            stops |= zip(map(courses.get, alike), run_beside(data.spark, shards, partial(_train, learners)))
+        return [stops[courses[trial]][-1 if trial.settings.adaptive_rate else 0] for trial in trials]
+
+
+def _deal_batches(n_batches: int, shard: Block) -> list[Block]:
+    """Single precision is ample for noisy gradient steps, and much faster."""
+    arrays = shard.keys, shard.folds, shard.inputs.astype(np.float32), shard.labels.astype(np.float32)
+    batches = shard.keys % np.uint64(n_batches)
+    return [Block(*(array[batches == number] for array in arrays)) for number in range(n_batches)]
+
+
+def _train(learners: Sequence[_Learner], shards: Holder) -> list[list[Network]]:
+    """Train some networks side by side, so that they share their passes."""
+    while active := [learner for learner in learners if not learner.done]:
+        n_bytes = sum(learner.network.parameters.nbytes for learner in active)
+        for batch_no in range(active[0].settings.n_batches):
+            measure = partial(_gradient_sums, [learner.lesson() for learner in active], batch_no)
+            for learner, sums in zip(active, shards.add_up(measure, n_bytes)):
+                learner.step(sums[:-2], *sums[-2:])
+        for learner in active:
+            learner.end_epoch()
+    return [learner.stops for learner in learners]
 
 
 class _Lesson(NamedTuple):
@@ -131,34 +153,32 @@ class _Lesson(NamedTuple):
     penalty_per_row: float
 
 
-def _gradient_sums(lessons: Sequence[_Lesson], block: Block) -> list[np.ndarray]:
-    """Per lesson, the sum of the rows' gradients and then of their squared errors. Single precision is ample."""
-    sums = [np.zeros(len(lesson.network.parameters) + 1) for lesson in lessons]
+def _gradient_sums(lessons: Sequence[_Lesson], batch_no: int, batches: Sequence[Block]) -> list[np.ndarray]:
+    """Per lesson, the sum of the gradients of its rows in a batch, then that of their squared errors, and their number."""
+    batch, sums = batches[batch_no], [np.zeros(len(lesson.network.parameters) + 2) for lesson in lessons]
     for numbers in grouped(range(len(lessons)), lambda number: lessons[number].held_out_fold):
-        rows = block.training_rows(lessons[numbers[0]].held_out_fold)
-        inputs, labels = block.inputs[rows].astype(np.float32), block.labels[rows].astype(np.float32)
+        rows = batch.training_rows(lessons[numbers[0]].held_out_fold)
+        inputs, labels = batch.inputs[rows], batch.labels[rows]
         for start, number in product(range(0, len(labels), _CHUNK_ROWS), numbers):
             (network, _, penalty), chunk = lessons[number], slice(start, start + _CHUNK_ROWS)
             n_rows = len(labels[chunk])
             gradient, error = network.gradient(inputs[chunk], labels[chunk], penalty * n_rows)
-            sums[number][:-1] += n_rows * gradient
-            sums[number][-1] += error
+            sums[number][:-2] += n_rows * gradient
+            sums[number][-2:] += error, n_rows
     return sums
 
 
 class _Learner:
     """A network and its optimiser's state. ``stops`` has the network as it was whenever progress ran out."""
 
-    def __init__(self, data: TrainingSet, trial: Trial[Perceptron]):
-        self.settings, self.held_out_fold = trial.settings, trial.held_out_fold
-        label = data.label_summary(trial.held_out_fold)
-        self.n_rows = label.n_rows
-        self.epoch = self.stalled_epochs = 0
-        self.best_error = math.inf
+    def __init__(self, trial: Trial[Perceptron], n_inputs: int, label: LabelSummary):
+        self.settings, self.held_out_fold, self.n_rows = trial.settings, trial.held_out_fold, label.n_rows
+        self.n_steps = self.epoch = self.stalled_epochs = 0
+        self.error, self.best_error = 0.0, math.inf
         self.first_moment = self.second_moment = 0.0
 
         # The uniform initialisation of Glorot and Bengio (2010).
-        widths = np.array([data.n_inputs, *self.settings.hidden_layers, 1])
+        widths = np.array([n_inputs, *self.settings.hidden_layers, 1])
         limits = np.concatenate([np.full((a + 1) * b, math.sqrt(6 / (a + b))) for a, b in pairwise(widths)])
         parameters = np.random.default_rng(self.settings.seed).uniform(-limits, limits)
         self.network = Network(widths, self.settings.activation, parameters, label.mean, label.std or 1.0)
@@ -172,18 +192,23 @@ class _Learner:
         network = replace(self.network, parameters=self.network.parameters.astype(np.float32))
         return _Lesson(network, self.held_out_fold, self.settings.l2 / self.n_rows)
 
-    def advance(self, gradient: np.ndarray, error: float) -> None:
-        self.epoch += 1
+    def step(self, gradient_sum: np.ndarray, squared_error: float, n_rows: float) -> None:
+        """A batch without rows is passed over."""
+        if not n_rows:
+            return
+        gradient, self.n_steps, self.error = gradient_sum / n_rows, self.n_steps + 1, self.error + squared_error
         self.first_moment += (1 - _FIRST_MOMENT_DECAY) * (gradient - self.first_moment)
         self.second_moment += (1 - _SECOND_MOMENT_DECAY) * (gradient**2 - self.second_moment)
-        direction = self.first_moment / (1 - _FIRST_MOMENT_DECAY**self.epoch)
-        scale = np.sqrt(self.second_moment / (1 - _SECOND_MOMENT_DECAY**self.epoch)) + 1e-8
+        direction = self.first_moment / (1 - _FIRST_MOMENT_DECAY**self.n_steps)
+        scale = np.sqrt(self.second_moment / (1 - _SECOND_MOMENT_DECAY**self.n_steps)) + 1e-8
         rate = self.settings.learning_rate / _RATE_DIVISOR ** len(self.stops)
         self.network = replace(self.network, parameters=self.network.parameters - rate * direction / scale)
 
-        self.stalled_epochs += 1
-        if error < self.best_error * (1 - self.settings.tolerance):
-            self.best_error, self.stalled_epochs = error, 0
+    def end_epoch(self) -> None:
+        self.epoch, self.stalled_epochs = self.epoch + 1, self.stalled_epochs + 1
+        if self.error < self.best_error * (1 - self.settings.tolerance):
+            self.best_error, self.stalled_epochs = self.error, 0
         if self.stalled_epochs >= self.settings.patience or self.epoch >= self.settings.max_epochs:
             self.stops.append(self.network)
             self.stalled_epochs = 0
+        self.error = 0.0

@@ -189,5 +189,5 @@ def score(readings: DataFrame, models: Sequence[StoredModel], keep: Sequence[str
     entries, fields = [], f"{MODEL_KIND}: string, {MODEL}: string, {PREDICTION}: double"
     for number, model in enumerate(models):
         readings = model.with_prediction(readings, f"_prediction_{number}")
-        entries.append(F.struct(F.lit(model.kind), F.lit(model.name), f"_prediction_{number}"))
+        entries.append(F.struct(F.lit(model.kind), F.lit(model.name), F.col(f"_prediction_{number}").alias(PREDICTION)))
     return readings.select(*keep, F.inline(F.array(*entries).cast(f"array<struct<{fields}>>")))

@@ -219,32 +219,36 @@ def test_the_network_does_not_depend_on_the_number_of_task_slots(spark, monkeypa
     np.testing.assert_allclose(*fitted, atol=1e-5)
 
 
-def textbook_network(x, y, settings):
-    """Adam on the whole table for one hidden layer of tanh units, in double precision and without stopping early."""
+def textbook_network(x, y, batches, settings):
+    """Mini-batch Adam for one hidden layer of tanh units, in double precision and without stopping early."""
     (width,), x, target = settings.hidden_layers, np.column_stack([x, np.ones(len(x))]), (y - y.mean()) / y.std()
     random, shapes = np.random.default_rng(settings.seed), [(x.shape[1], width), (width + 1, 1)]
     layers = [random.uniform(-1, 1, shape) * np.sqrt(6 / (sum(shape) - 1)) for shape in shapes]
     means, squares = [0, 0], [0, 0]
-    for step in range(1, settings.max_epochs + 2):
-        hidden = np.column_stack([np.tanh(x @ layers[0]), np.ones(len(x))])
-        errors = hidden @ layers[1] - target[:, None]
-        gradients = x.T @ (errors @ layers[1].T * (1 - hidden**2))[:, :-1] / len(x), hidden.T @ errors / len(x)
-        for no, gradient in enumerate(gradients):
+
+    def hidden(rows):
+        return np.column_stack([np.tanh(rows @ layers[0]), np.ones(len(rows))])
+
+    for step in range(1, settings.max_epochs * settings.n_batches + 1):
+        own = batches == (step - 1) % settings.n_batches
+        units = hidden(x[own])
+        errors = (units @ layers[1] - target[own, None]) / own.sum()
+        for no, gradient in enumerate([x[own].T @ (errors @ layers[1].T * (1 - units**2))[:, :-1], units.T @ errors]):
             means[no], squares[no] = 0.9 * means[no] + 0.1 * gradient, 0.999 * squares[no] + 0.001 * gradient**2
             scale = np.sqrt(squares[no] / (1 - 0.999**step)) + 1e-8
             layers[no] = layers[no] - settings.learning_rate * means[no] / (1 - 0.9**step) / scale
-    return y + y.std() * errors[:, 0]
+    return y.mean() + y.std() * (hidden(x) @ layers[1])[:, 0]
 
 
-@pytest.mark.parametrize(("n_rows", "n_tasks"), [(2400, 1), (7600, 4)])
-def test_the_network_is_plain_adam_however_many_tasks_hold_its_rows(spark, n_rows, n_tasks):
+@pytest.mark.parametrize(("n_rows", "task_rows"), [(2400, 32768), (7600, 32768), (7600, 400)])
+def test_the_network_is_plain_adam_however_many_rows_and_shards(spark, n_rows, task_rows):
     many = spark.range(n_rows).selectExpr("id reading_id", "sin(id) a", "cos(3 * id) b", "9 * abs(sin(id)) + 2 AS rul")
-    settings, ids = Perceptron((6,), "tanh", l2=0, max_epochs=25, patience=25), np.arange(n_rows)
-    with TrainingSet(many, ["a", "b"], standardise=False) as own:
-        assert own.blocks.getNumPartitions() == n_tasks
+    settings = Perceptron((6,), "tanh", l2=0, n_batches=4, max_epochs=5, patience=5)
+    with size_limits(spark, task_rows, 3), TrainingSet(many, ["a", "b"], standardise=False) as own:
         fitted = settings.fit(own).predictor
-    x = np.column_stack([np.sin(ids), np.cos(3 * ids)])
-    np.testing.assert_allclose(fitted.predict_array(x), textbook_network(x, 9 * np.abs(x[:, 0]) + 2, settings), atol=1e-3)
+    known = many.selectExpr("*", "pmod(xxhash64(reading_id), 4) AS batch").toPandas()
+    x, y = known[["a", "b"]].to_numpy(), known.rul.to_numpy()
+    np.testing.assert_allclose(fitted.predict_array(x), textbook_network(x, y, known.batch, settings), atol=1e-4)
 
 
 def test_an_adaptive_rate_goes_on_from_where_a_constant_one_stops(data):
