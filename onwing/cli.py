@@ -137,7 +137,8 @@ def _add_model_commands(commands: argparse._SubParsersAction) -> None:
     by_scorers = _Command(commands, "tune", run_scorer_search, "readings_path", "output_dir")
     by_scorers.option("scorers", nargs="+", required=True, metavar="NAME[=AGGREGATE]")
     by_scorers.option("grid", type=json.loads, help="a JSON object with the values to try for each setting")
-    bundle = _offer_preprocessing(_Command(commands, "train-bundle", run_bundle_training, "readings_path", "bundle_dir"))
+    bundle = _Command(commands, "train-bundle", run_bundle_training, "readings_path", "bundle_dir")
+    _offer_preprocessing(bundle)
     for command in (by_scorers, bundle):
         command.option("family", choices=FAMILIES, default="ridge").option("n_folds", type=int, default=N_FOLDS)
     _Command(commands, "score-bundle", run_bundle_scoring, "readings_path", "bundle_dir", "output_dir")

@@ -95,8 +95,11 @@ class _Team:
 
     def score(self, shards: Holder) -> dict[Trial, FoldScore]:
         lengths, measure = {trial.settings.n_trees for trial in self.trials}, partial(_Shard.errors, folds=self.folds)
-        sums = {n_trees: shards.add_up(measure) for n_trees, _ in enumerate(self._boost(shards), 1) if n_trees in lengths}
-        return {t: FoldScore.from_sums(sums[t.settings.n_trees][self.folds.index(t.held_out_fold)]) for t in self.trials}
+        sums = {}
+        for n_trees, _ in enumerate(self._boost(shards), 1):
+            if n_trees in lengths:
+                sums[n_trees] = dict(zip(self.folds, shards.add_up(measure)))
+        return {trial: FoldScore.from_sums(sums[trial.settings.n_trees][trial.held_out_fold]) for trial in self.trials}
 
     def _boost(self, shards: Holder) -> Iterator[Tree]:
         """Every model's next tree, in shared arrays, after it has been taken off the shards' residuals."""
@@ -224,7 +227,8 @@ class _Saplings:
         if self.settings.max_leaves:
             known = np.flatnonzero(self.trees.is_split)
             for model in range(self.n_models):
-                ranked, own = np.sort(-self.priorities[known[self.owners[known] == model]]), self.owners[splits] == model
+                ranked = np.sort(-self.priorities[known[self.owners[known] == model]])
+                own = self.owners[splits] == model
                 hopeful[own] = np.searchsorted(ranked, -self.priorities[splits[own]]) < self.settings.max_leaves - 2
         return hopeful
 

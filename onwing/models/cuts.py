@@ -90,7 +90,7 @@ class Cuts(NamedTuple):
 
 
 def of_histograms(histograms: np.ndarray, inputs: np.ndarray, min_leaf: int) -> Cuts:
-    """The best cuts between bins, from tallies by (node, place in ``inputs``, bin). A threshold is the last left bin."""
+    """The best cuts between bins, from tallies by (node, place in ``inputs``, bin). Thresholds are last left bins."""
     nodes, left = np.arange(len(histograms)), histograms.cumsum(axis=-1)
     total = left[:, :1, -1:]
     merits = _merits(left, total.real, _mean(total), min_leaf)

@@ -397,7 +397,8 @@ def _estimate(data: TrainingSet, growth: _Growth, prunings: Sequence[_Forest]) -
                 reached = values.take(thicket.tree.descend(block.inputs, slots, visitors), axis=0)
                 moves[visitors] += shares[owner] * (reached - thicket.tree.value[slots, None])
         counted = (block.folds == growth.trial.held_out_fold) | (rows[SALT].to_numpy() == 0)
-        return iter(rows.select([ROW_ID, FOLD, LABEL]).append_column("own", as_vectors(moves)).filter(counted).to_batches())
+        moved = rows.select([ROW_ID, FOLD, LABEL]).append_column("own", as_vectors(moves))
+        return iter(moved.filter(counted).to_batches())
 
     own = data.rows.select(ROW_ID, FOLD, LABEL, from_crowns(INPUTS).alias("own"))
     moves = _in_lots(data, growth, from_branches, own.schema.toDDL(), with_held_out=True)

@@ -154,7 +154,7 @@ class _Lesson(NamedTuple):
 
 
 def _gradient_sums(lessons: Sequence[_Lesson], batch_no: int, batches: Sequence[Block]) -> list[np.ndarray]:
-    """Per lesson, the sum of the gradients of its rows in a batch, then that of their squared errors, and their number."""
+    """Per lesson, over its rows in a batch: the sum of their gradients, that of their squared errors, their number."""
     batch, sums = batches[batch_no], [np.zeros(len(lesson.network.parameters) + 2) for lesson in lessons]
     for numbers in grouped(range(len(lessons)), lambda number: lessons[number].held_out_fold):
         rows = batch.training_rows(lessons[numbers[0]].held_out_fold)

@@ -96,7 +96,7 @@ class Tree:
         return parents
 
     def ends_of(self, kept: np.ndarray) -> np.ndarray:
-        """Where each node's rows end up if only the nodes marked as ``kept`` are split. Kept nodes have kept parents."""
+        """Where each node's rows end up if only the ``kept`` nodes are split, whose parents must be kept too."""
         ends = np.arange(len(self))
         climbing = np.flatnonzero(~kept.take(self.parents) & (self.parents != ends))
         ends[climbing] = self.parents[climbing]

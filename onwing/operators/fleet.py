@@ -170,8 +170,10 @@ def changes(earlier: DataFrame, later: DataFrame) -> DataFrame:
     """Every engine of two snapshots, with its ``change`` of category: new, gone, escalated, eased or same."""
     keys = [ENGINE, "display_id"]
     previous = {PREDICTION: "previous_rul", "risk_category": "previous_category", "priority": "previous_priority"}
-    both = earlier.select(*keys, *previous).withColumnsRenamed(previous).join(later.select(*keys, *previous), keys, "full")
-    was, now = (F.array_position(F.lit(list(RISK_CATEGORIES)), F.col(n)) for n in ("previous_category", "risk_category"))
+    before, after = (records.select(*keys, *previous) for records in (earlier, later))
+    both = before.withColumnsRenamed(previous).join(after, keys, "full")
+    by_severity = F.lit(list(RISK_CATEGORIES))
+    was, now = (F.array_position(by_severity, F.col(name)) for name in ("previous_category", "risk_category"))
     moved = F.when(now > was, "escalated").when(now < was, "eased").otherwise("same")
     return both.withColumn("change", F.when(was.isNull(), "new").when(now.isNull(), "gone").otherwise(moved))
 

@@ -122,7 +122,8 @@ def _head_within_bytes(df: DataFrame, n_rows: int) -> pa.Table | None:
         return head.toArrow()
     size = " + ".join(f"coalesce(octet_length(string({sql.quote(name)})), 0L)" for name in unbounded)
     # Spark drops the limit of a table that it knows to be short, so the rows are brought together explicitly.
-    placed = sql.assign(head.repartition(1), {"_part": "spark_partition_id()", "_place": "monotonically_increasing_id()"})
+    together = head.repartition(1)
+    placed = sql.assign(together, {"_part": "spark_partition_id()", "_place": "monotonically_increasing_id()"})
     over = "OVER (PARTITION BY _part)"
     flags = {"_fits": f"sum({size}) {over} <= {_MAX_BROADCAST_BYTES}", "_is_first": f"_place = min(_place) {over}"}
     rows = sql.assign(placed, flags).where("_fits OR _is_first").drop("_part", "_place", "_is_first").toArrow()

@@ -243,7 +243,7 @@ def fit_extra_trees(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def grow_full_forests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Every reading scored by 100 bootstrapped and 100 randomised trees of full depth. See :func:`run_forest_growing`."""
+    """Every reading scored by both forest families, with 100 trees of full depth. See :func:`run_forest_growing`."""
     return run_forest_growing(spark, *_input_paths(data_dir), output_folder(spark, output_dir, "full_forests"))
 
 

@@ -134,7 +134,8 @@ def _survey(df: DataFrame, columns: Sequence[str]) -> dict[str, Row]:
         "n_booleans": "count_if(lower(cell) IN ('true', 'false'))",
     }
     stacked = df.selectExpr(f"posexplode(array({', '.join(f'string({sql.quote(name)})' for name in columns)}))")
-    found = stacked.toDF("place", "cell").groupBy("place").agg(F.struct(*sql.named(counts))).collect() if columns else []
+    by_place = stacked.toDF("place", "cell").groupBy("place")
+    found = by_place.agg(F.struct(*sql.named(counts))).collect() if columns else []
     return {name: dict(found).get(place, Row(**dict.fromkeys(counts, 0))) for place, name in enumerate(columns)}
 
 

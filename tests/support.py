@@ -36,7 +36,7 @@ def write_tables(folder: Path, **tables: Sequence[dict]) -> str:
 
 
 @contextmanager
-def size_limits(spark: SparkSession, task_rows: int, broadcast_rows: int, model_nodes: int | None = None) -> Iterator[None]:
+def size_limits(spark: SparkSession, task_rows: int, broadcast_rows: int, model_nodes: int = 0) -> Iterator[None]:
     """Lower the size limits, so that small tables take the paths that are meant for huge ones."""
     settings = {cluster.TASK_ROWS_SETTING: task_rows, cluster.BROADCAST_ROWS_SETTING: broadcast_rows}
     settings[cluster.MODEL_NODES_SETTING] = model_nodes or cluster.model_nodes(spark)

@@ -35,7 +35,8 @@ def test_files_with_their_own_columns_and_line_ends_are_numbered_in_order(spark,
     for number, (end, note) in enumerate(product(["\n", "\r\n"], ["plain", 'two\nlines, "quoted"', "two\r\nlines"])):
         names, text = ["engine_id", "rul", "note"][:: 1 if number % 2 else -1], io.StringIO()
         records = [{"engine_id": number, "rul": rul, "note": note} for rul in (9, 8)]
-        csv.writer(text, lineterminator=end).writerows([names, *([record[name] for name in names] for record in records)])
+        lines = [names, *([record[name] for name in names] for record in records)]
+        csv.writer(text, lineterminator=end).writerows(lines)
         write_file(tmp_path / "in" / f"{number}.csv", "\ufeff" * (number > 3) + text.getvalue())
         expected += [(2 * number, number, 9, note), (2 * number + 1, number, 8, note)]
     loaded = read_telemetry(spark, tmp_path / "in").select("reading_id", "engine_id", "rul", "note")
@@ -46,7 +47,8 @@ def test_a_file_is_split_among_tasks_unless_a_field_spans_lines(spark, tmp_path)
     session, lines = spark.newSession(), "".join(f'{n},"a, ""b""",5" pipe\n' for n in range(300))
     session.conf.set("spark.sql.files.maxPartitionBytes", 2000)
     for last, is_split in (("300,x,y\n", True), ('300,5" pipe,"x\ny"\n', False)):
-        cells = csv_files.read_cells(session, str(write_file(tmp_path / f"{is_split}.csv", f"no,a,b\n{lines}{last}")), "no")
+        path = write_file(tmp_path / f"{is_split}.csv", f"no,a,b\n{lines}{last}")
+        cells = csv_files.read_cells(session, str(path), "no")
         assert (cells.rdd.getNumPartitions() > 1) == is_split
         assert cells.count() == 301 and cells.first() == ("0", 'a, "b"', '5" pipe')
 
@@ -76,7 +78,7 @@ def test_a_header_alone_is_an_empty_table(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("text", "complaint"),
-    [("engine_id,x\n1,2\n", "columns: rul"), ("rul,RUL\n", "once"), ('rul,"a\nb"\n', "one line"), ("\n", "has a header")],
+    [("engine_id,x\n1,2\n", "columns: rul"), ("rul,RUL\n", "once"), ('rul,"a\nb"\n', "one line"), ("\n", "a header")],
 )
 def test_unusable_files_are_refused(spark, tmp_path, text, complaint):
     with pytest.raises(ValueError, match=complaint):

@@ -29,7 +29,8 @@ class InPieces:
 def made_up_members(seed, n_rows=900):
     """Inputs that are smooth, heavy-tailed, tied and constant. Node 0 has equal labels, and node 1 a single row."""
     random = np.random.default_rng(seed)
-    x = np.array([random.normal(size=n_rows), random.standard_cauchy(n_rows), random.integers(0, 4, n_rows), [1] * n_rows])
+    smooth, heavy, tied = random.normal(size=n_rows), random.standard_cauchy(n_rows), random.integers(0, 4, n_rows)
+    x = np.array([smooth, heavy, tied, np.ones(n_rows)])
     slots = np.append(1, random.choice([0, 2, 3, 4, 5], n_rows - 1))
     labels = np.rint(seed % 2 * 20 * np.sin(3 * x[0]) + 9 * random.standard_t(3, n_rows)) * (slots > 0) + 500
     return Members(Columns(x), np.arange(n_rows), slots, random.integers(1, 4, n_rows) * (1 + 1j * labels))
@@ -50,7 +51,8 @@ def brute_force(members, node, min_leaf):
 
 
 def search(holder, min_leaf=1, n_bins=None):
-    return cuts.best_cuts(OpenNodes(holder, lambda own: [own], N_NODES, min_leaf), np.tile(range(4), (N_NODES, 1)), n_bins)
+    nodes = OpenNodes(holder, lambda own: [own], N_NODES, min_leaf)
+    return cuts.best_cuts(nodes, np.tile(range(4), (N_NODES, 1)), n_bins)
 
 
 @pytest.mark.parametrize(("seed", "min_leaf"), [(0, 1), (1, 1), (2, 25), (3, 7)])
@@ -81,6 +83,7 @@ def test_histograms_and_sorting_agree_on_bins():
 
 def test_neighbouring_doubles_are_parted():
     x = np.array([[np.nextafter(1, 0), 1.0]])
-    nodes = OpenNodes(InOneTask(Members(Columns(x), np.arange(2), np.zeros(2, int), 1 + 1j * np.arange(2))), lambda m: [m], 1, 1)
+    members = Members(Columns(x), np.arange(2), np.zeros(2, int), 1 + 1j * np.arange(2))
+    nodes = OpenNodes(InOneTask(members), lambda own: [own], 1, 1)
     for found in (cuts.best_cuts(nodes, np.zeros((1, 1), int), None), cuts.random_cuts(nodes, np.array([[0.99]]))):
         assert (x[0] > found.threshold).tolist() == [False, True] and found.gain == 0.5

@@ -19,7 +19,7 @@ def snapshot(spark, data_dir, folder):
 
 def published(spark, folder):
     version = Path(versions.current(spark, folder))
-    lines = [line for part in sorted((version / "engines.json").glob("part-*")) for line in part.read_text().split("\n")]
+    lines = [line for part in sorted(version.glob("engines.json/part-*")) for line in part.read_text().split("\n")]
     return [json.loads(line) for line in lines if line], read_json(version / "summary.json")
 
 
@@ -34,7 +34,7 @@ def test_a_refresh_replaces_the_snapshot(spark, odd_dir, small_dir, tmp_path):
     assert summary["data_quality"] == {"n_records": len(expected), "n_missing_cells": 0, "completeness_pct": 100}
 
 
-def test_a_refresh_that_fails_half_way_leaves_the_earlier_dashboard_whole(spark, odd_dir, small_dir, tmp_path, monkeypatch):
+def test_a_failed_refresh_leaves_the_earlier_dashboard_whole(spark, odd_dir, small_dir, tmp_path, monkeypatch):
     def fail(*_):
         raise OSError("made to fail")
 

@@ -22,7 +22,9 @@ def rows(spark):
     return placed.selectExpr("*", "round(200 + 90 * a * b + 40 * c + reading_id % 7) AS rul")
 
 
-@pytest.mark.parametrize("settings", [RandomForest(3, None, split_inputs="all", n_bins=None), ExtraTrees(3, None)], ids=repr)
+@pytest.mark.parametrize(
+    "settings", [RandomForest(3, None, split_inputs="all", n_bins=None), ExtraTrees(3, None)], ids=["exact", "binned"]
+)
 def test_a_forest_beyond_every_limit_equals_one_grown_in_one_piece(spark, rows, tmp_path, monkeypatch, settings):
     with TrainingSet(rows, INPUTS, standardise=False) as data:
         whole, (score,) = settings.fit(data), settings.score_trials(data, [Trial(settings, 2)])
@@ -42,7 +44,8 @@ def test_a_forest_beyond_every_limit_equals_one_grown_in_one_piece(spark, rows,
     assert len(reloaded.predictor.crowns.nodes) < 200 and len(sizes) > 4 and max(sizes.values()) < 1600
     assert reloaded.predictor.n_nodes == whole.predictor.n_nodes
     assert reloaded.importances() == pytest.approx(whole.importances())
-    assert (in_lots.n_test, in_lots.test_mse, in_lots.train_mse) == pytest.approx((500, score.test_mse, score.train_mse))
+    assert in_lots.n_test == 500
+    assert (in_lots.test_mse, in_lots.train_mse) == pytest.approx((score.test_mse, score.train_mse))
 
 
 def test_nodes_split_even_if_no_single_cut_removes_error(spark):

@@ -119,7 +119,7 @@ def test_a_step_inside_a_bin_is_found_only_with_exact_thresholds(spark, task_row
     class WithAllRows(RandomForest):
         bootstrap = False
 
-    steps = spark.range(3000).selectExpr("id AS reading_id", "double(id) AS x", "IF(id > 1234, 100, 0) + sin(id) AS rul")
+    steps = spark.range(3000).selectExpr("id AS reading_id", "double(id) AS x", "IF(id > 1234, 100, 0) + sin(id) rul")
     with size_limits(spark, task_rows, 3), TrainingSet(steps, ["x"], standardise=False) as own:
         stumps = GradientBoosting(1, max_depth=1), GradientBoosting(1, max_depth=1, n_bins=None)
         found = [settings.fit(own).predictor for settings in (*stumps, WithAllRows(1, 1, n_bins=None))]
@@ -189,7 +189,9 @@ def test_a_forest_tree_without_resampling_is_the_textbook_tree(data, rows):
 
 
 @pytest.mark.parametrize(
-    "settings", [RandomForest(3, 7, min_leaf=8), ExtraTrees(3, 7, min_leaf=8), RandomForest(3, 4, n_bins=None)], ids=repr
+    "settings",
+    [RandomForest(3, 7, min_leaf=8), ExtraTrees(3, 7, min_leaf=8), RandomForest(3, 4, n_bins=None)],
+    ids=["forest", "extra trees", "exact forest"],
 )
 def test_branches_finished_in_tasks_equal_those_grown_by_passes(data, monkeypatch, settings):
     in_tasks = settings.fit(data).predictor.ensemble

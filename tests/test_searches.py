@@ -27,7 +27,8 @@ BRUTE_FORCE = {
 
 @pytest.fixture(scope="module")
 def rows(spark):
-    return spark.range(90).selectExpr("id reading_id", "int(id % 3) fold_no", "sin(id) x", "round(50 + 40 * sin(id)) rul")
+    columns = "id AS reading_id", "int(id % 3) AS fold_no", "sin(id) AS x", "round(50 + 40 * sin(id)) AS rul"
+    return spark.range(90).selectExpr(*columns)
 
 
 def test_both_scorers_match_brute_force_on_every_fold(spark, odd_dir, tmp_path, tight_limits):
@@ -45,19 +46,24 @@ def test_both_scorers_match_brute_force_on_every_fold(spark, odd_dir, tmp_path,
     np.testing.assert_allclose(found.cv_std, by_candidate.transform("std", ddof=0))
     for name, own in found.groupby("scorer"):
         best = own.sort_values(["cv_mean", "alpha"]).alpha.iloc[0]
-        assert own.is_best.equals(own.alpha == best) and load_model(spark, tmp_path / "models" / name).settings == Ridge(best)
+        assert own.is_best.equals(own.alpha == best)
+        assert load_model(spark, tmp_path / "models" / name).settings == Ridge(best)
 
 
 def test_scorers_choose_apart_and_one_that_fails_gets_the_default_settings(spark, rows, tmp_path):
     rows.selectExpr("reading_id", "reading_id AS engine_id", "x", "rul").write.parquet(str(tmp_path / "in"))
     measures = ["mae", "timid=stddev(predicted_rul)", Scorer.of_aggregate("broken", "avg(no_such_column)")]
-    found = scorer_search.run_scorer_search(spark, tmp_path / "in", tmp_path, measures, "ridge", {"alpha": [0.1, 1e4]}, 2)
-    assert {row.scorer: json.loads(row.settings)["alpha"] for row in found.collect() if row.is_best} == {"mae": 0.1, "timid": 1e4}
+    grid = {"alpha": [0.1, 1e4]}
+    found = scorer_search.run_scorer_search(spark, tmp_path / "in", tmp_path, measures, "ridge", grid, n_folds=2)
+    chosen = {row.scorer: json.loads(row.settings)["alpha"] for row in found.collect() if row.is_best}
+    assert chosen == {"mae": 0.1, "timid": 1e4}
     assert "no_such_column" in read_json(tmp_path / "search.json")["broken"]["error"]
     assert load_model(spark, tmp_path / "models/broken").settings == Ridge()
 
 
-@pytest.mark.parametrize("settings", [GradientBoosting(3), ExtraTrees(2, 3), NearestNeighbours(2)], ids=lambda s: type(s).__name__)
+@pytest.mark.parametrize(
+    "settings", [GradientBoosting(3), ExtraTrees(2, 3), NearestNeighbours(2)], ids=lambda own: type(own).__name__
+)
 def test_a_scorer_sees_each_folds_own_predictions(rows, settings):
     worst = Scorer.of_aggregate("worst", "max(abs(residual))")
     with TrainingSet(rows, ["x"]) as data:
@@ -87,7 +93,8 @@ def test_a_stopped_search_fits_nothing_again_that_had_finished(spark, rows, tmp_
             return score(data, trials, *options)
 
         monkeypatch.setattr(GradientBoosting, "score_trials", staticmethod(watched))
-        return training.train_and_save(rows.drop("fold_no"), rows, folder, families, Search(), lambda _: rows).trained["boosting"]
+        outcome = training.train_and_save(rows.drop("fold_no"), rows, folder, families, Search(), lambda _: rows)
+        return outcome.trained["boosting"]
 
     monkeypatch.setattr(GradientBoosting, "fit_trials", staticmethod(lambda *own: refitted.append(own) or fit(*own)))
     with pytest.raises(KeyboardInterrupt):

@@ -153,7 +153,7 @@ def test_skipped_models_are_reported_with_their_unknown_features(spark, odd_dir,
 
 @pytest.mark.parametrize(("tables", "limit"), [("small_dir", 60), ("odd_dir", 2)])
 def test_stored_ensembles_beyond_the_size_limit_are_scored_in_parts(spark, request, tables, limit, tmp_path):
-    """The limits are below the size of single trees. Only the first trees are kept, or there would be hundreds of parts."""
+    """The limits are below the size of single trees. Only a few trees are kept, or there would be hundreds of parts."""
     given = {name: run_sql(request.getfixturevalue(tables), f"FROM {name}") for name in ("readings", "model_nodes")}
     nodes = [node for node in given["model_nodes"].to_pylist() if node["tree_no"] < 3]
     folder = write_tables(tmp_path, readings=given["readings"].to_pylist(), model_nodes=nodes)
