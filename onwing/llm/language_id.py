@@ -5,8 +5,8 @@ expectation-maximisation. A text's likelihood under a language is the sum over e
 pieces, which the forward algorithm gives.
 
 Texts are lower-cased, and ASCII characters other than letters only separate words. No piece spans two words,
-so the sum factorises and each distinct word of a batch is scored once. A run of over 47 bytes counts as
-several words.
+so the sum factorises and each distinct word of a batch is scored once. A word may have any length, as in
+scripts that are written without spaces.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from onwing.llm import texts
 from onwing.llm.documents import free_name, lottery, with_fields
-from onwing.llm.lattice import MAX_WORD_BYTES, WORD_START, PieceTrie, Spellings
+from onwing.llm.lattice import WORD_START, PieceTrie, Spellings
 from onwing.llm.workspace import Workspace
 from onwing.operators.skew import collect_at_most, literal_table
 
@@ -147,11 +147,6 @@ def _distinct_words(batch: pa.Array) -> tuple[Spellings, np.ndarray, np.ndarray]
     """The distinct words of some texts, the number of each word as it is used, and the texts' bounds in those."""
     data, bounds = texts.flat_bytes(pc.utf8_lower(batch))
     starts, lengths = texts.find_runs(texts.translated(data, _WORD_BYTES, bool), bounds)
-    if lengths.max(initial=0) > MAX_WORD_BYTES:
-        n_parts = -(-lengths // MAX_WORD_BYTES)
-        skipped = MAX_WORD_BYTES * texts.ranges(0, n_parts)
-        starts = np.repeat(starts, n_parts) + skipped
-        lengths = np.minimum(np.repeat(lengths, n_parts) - skipped, MAX_WORD_BYTES)
     encoded = pc.dictionary_encode(texts.hash_runs(data, starts, lengths))
     uses = encoded.indices.to_numpy().astype(np.int64)
     examples = np.empty(len(encoded.dictionary), np.int64)

@@ -1,25 +1,30 @@
-"""Sums over all ways to spell words from a vocabulary of pieces, for many words at once."""
+"""Sums over all ways to spell words from a vocabulary of pieces, for many words of any length at once.
+
+A word is divided into legs of a few bytes, which pieces may cross. From each *post*, a place at which a spelling can
+enter a leg, the forward algorithm sums the ways to each post of a later leg. All legs of all words do so side by side.
+These crossings are then chained in logarithms, so nothing underflows and no segmentation is left out.
+"""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
-MAX_WORD_BYTES = 47
+from onwing.llm import texts
+
 WORD_START = b" "
 
-# Each byte multiplies a path's weight by this, which keeps the weight of the longest word within the range
-# of a double as long as no piece has a probability under 1e-10.
-_BYTE_SCALE = 1e4
-# The most words times languages whose lattices are held at once.
+# The weight of so many pieces is within the range of a double, as long as none has a probability under 1e-10.
+_LEG_BYTES = 28
+# The most posts times languages whose lattices are held at once.
 _BLOCK_CELLS = 1 << 15
 
 
 class Spellings(NamedTuple):
-    """Words as stretches of a byte array, none of them empty or over ``MAX_WORD_BYTES`` long."""
+    """Words as non-empty stretches of a byte array."""
 
     data: np.ndarray
     starts: np.ndarray
@@ -27,11 +32,11 @@ class Spellings(NamedTuple):
 
 
 class _Arcs(NamedTuple):
-    """The words in which a piece spans the bytes from ``start`` up to ``stop``, and those pieces."""
+    """The posts from which a piece spans the bytes from ``start`` up to ``stop``, and those pieces."""
 
     start: int
     stop: int
-    words: np.ndarray
+    posts: np.ndarray
     pieces: np.ndarray
 
 
@@ -51,70 +56,109 @@ class PieceTrie:
         self._edges_through = np.cumsum(np.bitwise_count(self._edge_bits), dtype=np.int64)
         self._piece_at = np.full(len(nodes), -1, np.int64)
         self._piece_at[[nodes[piece] for piece in self.pieces]] = np.arange(len(self.pieces))
-        self._scales = _BYTE_SCALE ** np.minimum([len(piece) for piece in self.pieces], MAX_WORD_BYTES + 1)
 
     def log_likelihoods(self, words: Spellings, probabilities: np.ndarray) -> np.ndarray:
         """The log of each word's probability, summed over its segmentations, under each column of probabilities."""
-        weights = probabilities * self._scales[:, None]
-        result = np.empty((len(words.starts), weights.shape[1]))
-        for numbers, grid, ends in _blocks(words, max(1, _BLOCK_CELLS // weights.shape[1])):
-            totals = _forward(self._arcs(grid, ends), grid, weights)[ends, np.arange(len(ends))]
-            result[numbers] = np.log(totals) - math.log(_BYTE_SCALE) * ends[:, None]
-        return result
+        course = _Course(self, words)
+        return course.chained(course.firsts, *course.crossings(probabilities))[course.lasts]
 
     def expected_counts(self, words: Spellings, counts: np.ndarray, probabilities: np.ndarray) -> np.ndarray:
         """How often each piece is used in spelling each word ``counts`` times, by the forward-backward algorithm."""
-        weights = probabilities * self._scales
-        expected = np.zeros(len(weights))
-        for numbers, grid, ends in _blocks(words, _BLOCK_CELLS):
-            arcs = list(self._arcs(grid, ends))
-            before = _forward(arcs, grid, weights)
-            after = np.zeros_like(before)
-            final = ends, np.arange(len(ends))
-            after[final] = 1
-            shares = counts[numbers] / before[final]
-            for start, stop, where, pieces in reversed(arcs):
-                onward = weights[pieces] * after[stop, where]
+        course, expected = _Course(self, words), np.zeros(len(probabilities))
+        origins, targets, logs, legs = course.crossings(probabilities[:, None])
+        arriving = course.chained(course.firsts, origins, targets, logs, legs)[:, 0]
+        leaving = course.chained(course.lasts, targets, origins, logs, -legs)[:, 0]
+        arriving -= arriving[course.lasts][course.words]
+        for block in course.blocks(probabilities[:, None]):
+            before, after, origins = block.totals[:, :, 0], np.zeros(block.totals.shape[:2]), block.origins
+            after[block.exits] = counts[course.words[origins]] * np.exp(arriving[origins] + leaving[block.targets])
+            for start, stop, where, pieces in reversed(block.arcs):
+                onward = probabilities[pieces] * after[stop, where]
                 after[start, where] += onward
-                np.add.at(expected, pieces, before[start, where] * onward * shares[where])
+                np.add.at(expected, pieces, before[start, where] * onward)
         return expected
 
-    def _arcs(self, grid: np.ndarray, ends: np.ndarray) -> Iterator[_Arcs]:
-        """Walk the trie from every byte of every word. Arcs come in the order of their starts."""
-        for start in range(len(grid) - 1):
-            words = np.flatnonzero(ends > start)
-            nodes = np.zeros(len(words), np.int64)
-            stop = start
-            while len(words):
-                letters = grid[stop].take(words)
+    def arcs(self, data: np.ndarray, places: np.ndarray, n_starts: np.ndarray) -> Iterator[_Arcs]:
+        """Walk the trie from the first ``n_starts`` bytes at each place. Arcs come in the order of their starts."""
+        for start in range(n_starts.max(initial=0)):
+            posts = np.flatnonzero(n_starts > start)
+            nodes, stop = np.zeros(len(posts), np.int64), start
+            while len(posts):
+                letters = data[stop:].take(places.take(posts))
                 cells = 4 * nodes + (letters >> 6)
                 from_here = self._edge_bits.take(cells) >> (letters & 63)
                 alive = np.flatnonzero((from_here & 1).astype(bool))
                 nodes = (self._edges_through.take(cells) + 1 - np.bitwise_count(from_here)).take(alive)
-                words, stop = words.take(alive), stop + 1
+                posts, stop = posts.take(alive), stop + 1
                 pieces = self._piece_at.take(nodes)
                 if len(whole := np.flatnonzero(pieces >= 0)):
-                    yield _Arcs(start, stop, words.take(whole), pieces.take(whole))
-
-
-def _blocks(words: Spellings, size: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Words of similar length: their numbers, their bytes as columns padded with zeros, and their ends."""
-    order = np.argsort(words.lengths.astype(np.uint8), kind="stable")
-    for first in range(0, len(order), size):
-        numbers = order[first : first + size]
-        lengths = words.lengths[numbers]
-        steps = np.arange(lengths.max())[:, None]
-        grid = np.zeros((len(steps) + 2, len(numbers)), np.uint8)
-        grid[0] = ord(WORD_START)
-        grid[1:-1] = words.data.take(words.starts[numbers] + steps, mode="clip") * (steps < lengths)
-        yield numbers, grid, lengths + 1
-
-
-def _forward(arcs: Iterable[_Arcs], grid: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """The total weight of the segmentations of every prefix of every word."""
-    totals = np.zeros((*grid.shape, *weights.shape[1:]))
-    totals[0] = 1
-    for start, stop, words, pieces in arcs:
-        arriving = totals[start].take(words, axis=0) * weights.take(pieces, axis=0)
-        totals[stop, words] = totals[stop].take(words, axis=0) + arriving
-    return totals
+                    yield _Arcs(start, stop, posts.take(whole), pieces.take(whole))
+
+
+class _Block(NamedTuple):
+    """The lattices of some posts: the weight of reaching each later byte, and the cells where they leave their legs."""
+
+    arcs: list[_Arcs]
+    totals: np.ndarray
+    exits: tuple[np.ndarray, np.ndarray]
+    origins: np.ndarray
+    targets: np.ndarray
+
+
+class _Course:
+    """Words end to end, each between ``WORD_START`` and a zero, with the ``places`` of their posts in that array."""
+
+    def __init__(self, trie: PieceTrie, words: Spellings):
+        bounds = texts.bounds_of(words.lengths + 2)
+        starts, ends = bounds[:-1], bounds[1:] - 1
+        self.trie, self.data = trie, np.zeros(bounds[-1], np.uint8)
+        self.data[starts] = ord(WORD_START)
+        self.data[texts.ranges(starts + 1, words.lengths)] = words.data[texts.ranges(words.starts, words.lengths)]
+
+        is_post = np.zeros(len(self.data), bool)
+        is_post[starts] = is_post[ends] = True
+        n_inner = words.lengths // _LEG_BYTES
+        inner_legs = np.repeat(starts, n_inner) + _LEG_BYTES * texts.ranges(0, n_inner)
+        for arcs in trie.arcs(self.data, inner_legs, np.full(len(inner_legs), _LEG_BYTES)):
+            if arcs.stop >= _LEG_BYTES:
+                is_post[inner_legs[arcs.posts] + arcs.stop] = True
+        self.places, self.post_at = np.flatnonzero(is_post), np.cumsum(is_post, dtype=np.int32) - 1
+        self.firsts, self.lasts = self.post_at[starts], self.post_at[ends]
+        self.words = np.repeat(np.arange(len(starts)), self.lasts - self.firsts + 1)
+        self.legs, into_leg = np.divmod(self.places - starts[self.words], _LEG_BYTES)
+        self.left_in_leg = np.minimum(_LEG_BYTES - into_leg, ends[self.words] - self.places)
+
+    def blocks(self, probabilities: np.ndarray) -> Iterator[_Block]:
+        """Run the forward algorithm from every post but the words' last, taking posts with similar legs together."""
+        order = np.argsort(self.left_in_leg.astype(np.uint8), kind="stable")[len(self.lasts) :]
+        size = max(1, _BLOCK_CELLS // probabilities.shape[1])
+        for first in range(0, len(order), size):
+            posts = order[first : first + size]
+            places, left_in_leg = self.places[posts], self.left_in_leg[posts]
+            arcs = list(self.trie.arcs(self.data, places, left_in_leg))
+            totals = np.zeros((max(own.stop for own in arcs) + 1, len(posts), probabilities.shape[1]))
+            totals[0] = 1
+            for start, stop, where, pieces in arcs:
+                arriving = totals[start].take(where, axis=0) * probabilities.take(pieces, axis=0)
+                totals[stop, where] = totals[stop].take(where, axis=0) + arriving
+            steps, where = exits = np.nonzero((np.arange(len(totals))[:, None] >= left_in_leg) & (totals[:, :, 0] > 0))
+            yield _Block(arcs, totals, exits, posts[where], self.post_at[places[where] + steps])
+
+    def crossings(self, probabilities: np.ndarray) -> list[np.ndarray]:
+        """For every way out of a leg: the posts that it goes from and to, the logs of its weights, and the leg."""
+        found = [(self.firsts[:0], self.lasts[:0], probabilities[:0])]
+        found += [(own.origins, own.targets, np.log(own.totals[own.exits])) for own in self.blocks(probabilities)]
+        origins, targets, logs = map(np.concatenate, zip(*found))
+        return [origins, targets, logs, self.legs[origins]]
+
+    def chained(
+        self, sources: np.ndarray, origins: np.ndarray, targets: np.ndarray, logs: np.ndarray, turns: np.ndarray
+    ) -> np.ndarray:
+        """The log of the total weight of all chains of crossings from a source to each post, taken by their turns."""
+        totals = np.full((len(self.places), logs.shape[1]), -np.inf)
+        totals[sources] = 0
+        order = np.argsort(turns, kind="stable")
+        origins, targets, logs = origins[order], targets[order], logs[order]
+        for start, stop in pairwise([0, *np.flatnonzero(np.diff(turns[order])) + 1, len(order)]):
+            np.logaddexp.at(totals, targets[start:stop], totals[origins[start:stop]] + logs[start:stop])
+        return totals

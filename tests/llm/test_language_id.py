@@ -3,10 +3,11 @@ import random
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from onwing.llm import queries
-from onwing.llm.language_id import identify_languages, keep_identified, train_language_model
+from onwing.llm.language_id import LanguageModel, identify_languages, keep_identified, train_language_model
 from onwing.llm.lattice import PieceTrie, Spellings
 from tests.llm.support import table, with_clashing_columns
 
@@ -28,13 +29,38 @@ def segmentations(word):
             yield from ([number, *rest] for rest in segmentations(word[len(piece) :]))
 
 
-def test_the_forward_algorithm_sums_all_segmentations():
+@pytest.fixture(params=[28, 3, 1], ids="legs of {} bytes".format)
+def leg_bytes(request, monkeypatch):
+    monkeypatch.setattr("onwing.llm.lattice._LEG_BYTES", request.param)
+
+
+def plain_forward_sum(word, probabilities):
+    logs = np.append(0, np.full(len(word), -np.inf))
+    for start in range(len(word)):
+        for piece, probability in zip(TRIE.pieces, probabilities):
+            if word.startswith(piece, start):
+                logs[start + len(piece)] = np.logaddexp(logs[start + len(piece)], logs[start] + math.log(probability))
+    return logs[-1]
+
+
+def test_whole_texts_with_long_unspaced_runs_equal_a_plain_forward_sum():
+    draw, probabilities = random.Random(0), np.random.default_rng(2).dirichlet(np.ones(len(TRIE.pieces)), 2).T
+    runs = ["".join(draw.choices("ab", k=length)) for length in (1, 26, 27, 28, 29, 55, 56, 3000)]
+    texts = [*runs, ", ".join(runs).upper()]
+    words = [[b" " + word for word in text.lower().encode().split(b", ")] for text in texts]
+    expected = [[sum(plain_forward_sum(word, column) for word in own) for column in probabilities.T] for own in words]
+    model = LanguageModel(("x", "y"), TRIE, probabilities)
+    np.testing.assert_allclose(model.log_likelihoods(pa.array(texts)), expected)
+    assert model.predict(pa.array(texts)).field("lang_pred").to_pylist() == ["xy"[np.argmax(own)] for own in expected]
+
+
+def test_the_forward_algorithm_sums_all_segmentations(leg_bytes):
     probabilities = np.random.default_rng(0).dirichlet(np.ones(len(TRIE.pieces)), 3).T
     expected = [sum(probabilities[path].prod(axis=0) for path in segmentations(b" " + word)) for word in WORDS]
     np.testing.assert_allclose(TRIE.log_likelihoods(spellings(WORDS), probabilities), np.log(expected))
 
 
-def test_expected_counts_weigh_all_segmentations():
+def test_expected_counts_weigh_all_segmentations(leg_bytes):
     probabilities, counts = np.random.default_rng(1).dirichlet(np.ones(len(TRIE.pieces))), np.arange(1, 6)
     expected = np.zeros(len(TRIE.pieces))
     for word, count in zip(WORDS, counts):
@@ -44,9 +70,9 @@ def test_expected_counts_weigh_all_segmentations():
     np.testing.assert_allclose(TRIE.expected_counts(spellings(WORDS), counts, probabilities), expected)
 
 
-def test_the_longest_and_least_likely_word_does_not_underflow():
-    logs = TRIE.log_likelihoods(spellings([b"\xff" * 47]), np.full((len(TRIE.pieces), 1), 1e-10))
-    assert logs[0, 0] == pytest.approx(48 * math.log(1e-10))
+def test_a_long_and_most_unlikely_word_does_not_underflow():
+    logs = TRIE.log_likelihoods(spellings([b"\xff" * 4700]), np.full((len(TRIE.pieces), 1), 1e-10))
+    assert logs[0, 0] == pytest.approx(4701 * math.log(1e-10))
 
 
 def test_accuracy_on_held_out_documents_whose_labels_are_never_read(spark, medium_dir, tmp_path):
