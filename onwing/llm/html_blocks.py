@@ -46,18 +46,36 @@ _FURNITURE_WORDS = frozenset(
     "promo recommended related replies reply respond search share sharing side sidebar signup skip social sponsor "
     "sponsored subscribe toolbar topbar widget".split()
 )
+# Words that only say where or in what form a part appears. With any other word, a name may well mean something else.
+_LAYOUT_WORDS = frozenset(
+    "area bar block bottom box container inner item left links list page panel primary right secondary section site "
+    "top wrap wrapper".split()
+)
+_KNOWN_WORDS = _CONTENT_WORDS | _HEADER_WORDS | _FURNITURE_WORDS | _LAYOUT_WORDS
 # A class that starts like this tells what the page has or is about, not what the element is.
 _DESCRIPTIVE_WORDS = frozenset("category has no tag with without".split())
 
+# By what factor the text of a marked part must lead to be taken for the story, and the words that count as any text.
+_CLEAR_LEAD, _SHORTEST_STORY = 4, 5
+
 
 class Role(IntEnum):
-    """What an element's markup says that it is."""
+    """What an element's markup says that it is. A name such as ``binary-search`` is ``DOUBTFUL``."""
 
     UNKNOWN = 0
     CONTENT = 1
-    HEADER = 2
-    FURNITURE = 3
-    UNREAD = 4
+    DOUBTFUL = 2
+    HEADER = 3
+    FURNITURE = 4
+    UNREAD = 5
+
+
+@dataclass(eq=False, slots=True)
+class _Part:
+    """An element that is marked as something other than content, and the next such element around it."""
+
+    role: Role
+    around: _Part | None
 
 
 class _Element(NamedTuple):
@@ -66,6 +84,7 @@ class _Element(NamedTuple):
     tag: str
     role: Role
     role_from: str
+    part: _Part | None
     content_rank: int
     container: int
     in_link: bool
@@ -83,6 +102,7 @@ class Block:
     content_rank: int
     container: int
     tag: str
+    part: _Part | None
 
 
 FEATURES = (
@@ -119,16 +139,50 @@ def split_blocks(page: str) -> list[Block]:
             reader.open(tag.lower(), attributes)
     reader.add_text(page[position:])
     reader.end_block()
+    _clear_wrappers(reader.blocks)
     return reader.blocks
 
 
+def _clear_wrappers(blocks: list[Block]) -> None:
+    """Take the marks off the elements that hold the page's own story, whatever they are named or if left unclosed.
+
+    The story is in the part where most unlinked words follow a headline. Without a headline, it is in the heaviest
+    part only if that outweighs all unmarked text several times over.
+    """
+    words, headed = Counter(), {}
+    for block in blocks:
+        unlinked = block.n_words * (1 - block.link_density)
+        words[block.part] += unlinked
+        if block.tag == "h1" and unlinked:
+            in_own_header = block.part and block.part.role == Role.HEADER and block.content_rank
+            headed.setdefault(block.part.around if in_own_header else block.part, 0)
+        elif block.part in headed:
+            headed[block.part] += unlinked
+    stories = {part: weight for part, weight in headed.items() if weight and not (part and part.role == Role.HEADER)}
+    if stories:
+        stories.setdefault(None, words[None] / _CLEAR_LEAD)
+    else:
+        stories = {None: _CLEAR_LEAD * (words.pop(None, 0) + _SHORTEST_STORY), **words}
+    part, roles = max(stories, key=stories.get), {}
+    while part:
+        roles[part], part = Role.UNKNOWN, part.around
+    for block in blocks if roles else ():
+        inner, part = [], block.part
+        while part and part not in roles:
+            inner.append(part)
+            part = part.around
+        for part in reversed(inner):
+            roles[part] = max(part.role, roles.get(part.around, Role.UNKNOWN))
+        block.role = max(roles.get(block.part, Role.UNKNOWN), Role(block.content_rank > 0))
+
+
 def describe(blocks: list[Block]) -> list[tuple[float, ...]]:
     """The ``FEATURES`` of each block of a page.
 
-    A container's weight is its number of unlinked words, relative to the heaviest container. Blocks that are
-    marked as a header or as furniture add nothing to it, and have the weight -1.
+    A container's weight is its number of unlinked words, relative to the heaviest container. Headers and furniture
+    add nothing to it, and blocks that are plainly furniture have the weight -1.
     """
-    open_blocks = [block for block in blocks if block.role <= Role.CONTENT]
+    open_blocks = [block for block in blocks if block.role <= Role.DOUBTFUL]
     best_rank = max((block.content_rank for block in open_blocks), default=0)
     title = next((block.container for block in open_blocks if block.tag == "h1" and block.link_density < 1), None)
     weights = Counter()
@@ -146,7 +200,7 @@ def describe(blocks: list[Block]) -> list[tuple[float, ...]]:
             block.content_rank < best_rank,
             int(block.tag[1]) if block.tag in _HEADINGS else 7,
             block.tag in _TEXT_BLOCKS,
-            weights[block.container] / heaviest if block.role <= Role.CONTENT else -1,
+            weights[block.container] / heaviest if block.role != Role.FURNITURE else -1,
             block.container == title,
         )
         for number, block in enumerate(blocks)
@@ -156,11 +210,13 @@ def describe(blocks: list[Block]) -> list[tuple[float, ...]]:
 @lru_cache(maxsize=4096)
 def _role_by_names(tag: str, names: str) -> Role:
     parts = [[part.lower() for part in _NAME_PART.findall(name)] for name in names.split()]
-    words = {tag}.union(*[name for name in parts if name and name[0] not in _DESCRIPTIVE_WORDS])
+    telling = [{tag}, *(set(name) for name in parts if name and name[0] not in _DESCRIPTIVE_WORDS)]
+    words = set().union(*telling)
     if tag in ("html", "body"):
         return Role.UNKNOWN
     if tag != "main" and words & _FURNITURE_WORDS:
-        return Role.FURNITURE
+        is_plain = any(name & _FURNITURE_WORDS and name <= _KNOWN_WORDS for name in telling)
+        return Role.FURNITURE if is_plain else Role.DOUBTFUL
     return Role.HEADER if words & _HEADER_WORDS else Role.CONTENT if words & _CONTENT_WORDS else Role.UNKNOWN
 
 
@@ -176,7 +232,7 @@ class _Reader:
 
     def __init__(self):
         self.blocks: list[Block] = []
-        self._open = [_Element("", Role.UNKNOWN, "", 0, 0, False, "")]
+        self._open = [_Element("", Role.UNKNOWN, "", None, 0, 0, False, "")]
         self._open_tags = Counter()
         self._pieces: list[tuple[str, _Element]] = []
         self._n_containers = 0
@@ -214,7 +270,7 @@ class _Reader:
             sized = [(size, element) for text, element in pieces if (size := len(text.strip()))]
             density = sum(size for size, element in sized if element.in_link) / sum(size for size, _ in sized)
             where = min((element for _, element in sized), key=lambda element: element.role)
-            context = where.role, where.content_rank, where.container, where.text_tag
+            context = where.role, where.content_rank, where.container, where.text_tag, where.part
             self.blocks.append(Block(" ".join(words), len(words), density, *context))
 
     def _line_break(self) -> None:
@@ -228,11 +284,13 @@ class _Reader:
         # What holds the main element is a wrapper, whatever its name, and so is a form that holds an article.
         unwrapped = parent.role != Role.UNREAD and (tag == "main" or tag == "article" and parent.role_from == "form")
         role, role_from = (own, tag) if own > parent.role or unwrapped else (parent.role, parent.role_from)
+        around = None if unwrapped else parent.part
         self._n_containers += tag in _CONTAINERS
         return _Element(
             tag,
             role,
             tag if own == role and role_from == "form" else role_from,
+            _Part(own, around) if own > Role.CONTENT else around,
             max(parent.content_rank, 2 if tag == "article" else int(own == Role.CONTENT)),
             self._n_containers if tag in _CONTAINERS else parent.container,
             parent.in_link or tag == "a",

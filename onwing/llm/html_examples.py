@@ -15,9 +15,13 @@ _MAIN, _OTHER = "main", "rest"
 # How a page marks its parts: by HTML5 elements, by telling class names, or not at all.
 _SEMANTIC, _NAMED, _BARE = range(3)
 _STYLES = (_SEMANTIC, _NAMED, _BARE)
+# So many pages have hardly anything but their article.
+_SHARE_OF_PLAIN_PAGES = 0.25
+# Names that sound like furniture. They are given both to sections of the article and to real furniture.
+_MISLEADING_NAMES = ("side-effects", "social-history", "job-search", "acme-widget", "blue-menu")
 
 
-def labelled_pages(n_pages: int = 450, seed: int = 0) -> list[tuple[str, str]]:
+def labelled_pages(n_pages: int = 1200, seed: int = 0) -> list[tuple[str, str]]:
     """Pairs of a page's HTML and its main text."""
     draw = random.Random(seed)
     pages = [_Writer(draw, _STYLES[number % len(_STYLES)]).page() for number in range(n_pages)]
@@ -29,10 +33,13 @@ class _Writer:
         self._draw, self._style = draw, style
 
     def page(self) -> str:
+        if self._draw.random() < _SHARE_OF_PLAIN_PAGES:
+            return self._some_of(self._menu(), self._advert()) + self._article() + self._sometimes(self._footer(), 0.4)
         masthead = self._part("header", "site-header", self._site_name() + self._sometimes(self._menu()))
         top = self._some_of(self._notice(), masthead, self._menu(), self._advert(), self._stray())
         sidebar = self._sometimes(self._sidebar())
-        after = self._some_of(self._related(), self._advert(), self._comments(), self._form())
+        box = self._misnamed(self._draw.choice([self._loose_links(), self._paragraph(_OTHER, 3, 60)]))
+        after = self._some_of(self._related(), self._advert(), self._comments(), self._form(), box)
         column = self._sometimes(self._menu(), 0.2) + self._article() + after
         if self._draw.random() < 0.4:
             column = self._part("main", "main", column)
@@ -41,24 +48,27 @@ class _Writer:
 
     def _article(self) -> str:
         title = f"<h1>{self._words(_MAIN, 1, 14)}</h1>"
-        inserts = [self._related]
+        inserts = [self._related, self._loose_links]
         if self._style != _BARE:
             inserts += [self._advert, self._form, self._footer, self._sidebar]
-            if self._draw.random() < 0.3:
-                title = self._part("header", "entry-header", title + self._sometimes(self._paragraph(_OTHER, 2, 10)))
+            if self._draw.random() < 0.5:
+                lead, byline = f"<p>{self._words(_MAIN, 20, 90)}</p>", f"<p>{self._words(_OTHER, 2, 10)}</p>"
+                title = self._part("header", "entry-header", title + self._some_of(lead, byline))
         parts = [title] if self._draw.random() < 0.85 else []
         for number in range(self._draw.choice([1, 2, 4, 6, 9, 14])):
             parts.append(self._passage() if number else self._paragraph(_MAIN, 3, 200))
-            parts.append(self._sometimes(self._draw.choice(inserts)(), 0.08))
+            parts.append(self._sometimes(self._draw.choice(inserts)(), 0.12))
         return self._part("article", "post-content", "".join(parts))
 
     def _passage(self) -> str:
         items = self._several(lambda: f"<li>{self._words(_MAIN, 1, 25)}</li>", 2, 5)
         cells = self._several(lambda: f"<td>{self._words(_MAIN, 1, 6)}</td>", 2, 4)
+        section = self._subheading(_MAIN) + self._several(lambda: self._paragraph(_MAIN, 12, 200), 1, 3)
         choices = {
             self._paragraph(_MAIN, 15, 300): 10,
             self._paragraph(_MAIN, 1, 15): 4,
-            f"<h2>{self._words(_MAIN, 1, 10)}</h2>{self._paragraph(_MAIN, 5, 200)}": 2,
+            self._subheading(_MAIN) + self._paragraph(_MAIN, 5, 200): 2,
+            self._misnamed(section): 0 if self._style == _BARE else 0.7,
             f"<ul>{items}</ul>": 1,
             f"<blockquote>{self._words(_MAIN, 4, 60)}</blockquote>": 1,
             f"{self._words(_MAIN, 3, 200)}<br><br>": 1,
@@ -67,6 +77,17 @@ class _Writer:
         }
         return self._draw.choices(list(choices), list(choices.values()))[0]
 
+    def _subheading(self, word: str) -> str:
+        tag = self._draw.choice(["h2", "h3", "p"])
+        return f"<{tag}>{self._words(word, 1, 10)}</{tag}>"
+
+    def _loose_links(self) -> str:
+        """A heading that only the links after it tell from a subheading of the article."""
+        return self._subheading(_OTHER) + self._several(lambda: f"<p>{self._link(1, 14)}</p>", 2, 5)
+
+    def _misnamed(self, inner: str) -> str:
+        return f'<section id="{self._draw.choice(_MISLEADING_NAMES)}">{inner}</section>'
+
     def _site_name(self) -> str:
         plain = "div" if self._style == _BARE else self._draw.choice(["div", "h1"])
         return self._draw.choice([f"<h1>{self._link(1, 4)}</h1>", f"<{plain}>{self._words(_OTHER, 1, 10)}</{plain}>"])

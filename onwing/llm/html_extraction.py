@@ -20,8 +20,8 @@ from onwing.llm.decision_tree import Tree
 from onwing.llm.html_blocks import FEATURES, Block, describe, split_blocks
 from onwing.operators.skew import collect_at_most
 
-MAX_DEPTH = 9
-MIN_LEAF_BLOCKS = 12
+MAX_DEPTH = 14
+MIN_LEAF_BLOCKS = 4
 
 
 def train_block_classifier(labelled: DataFrame, max_pages: int = 2000) -> Tree:

@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from onwing.llm import html_examples, queries
+from onwing.llm import decision_tree, html_examples, html_extraction, queries
 from onwing.llm.html_blocks import FEATURES, describe, split_blocks
 from onwing.llm.html_extraction import extract_main_text, train_block_classifier
 from tests.llm.support import made_up_text, table, with_clashing_columns
@@ -16,6 +16,7 @@ PAGES = "page_id bigint, html string"
 
 TITLE, FIRST, SHORT, LAST = ARTICLE = [made_up_text(n_words, n_words) for n_words in (6, 70, 2, 45)]
 BODY = f"<p>{FIRST}</p><p>{SHORT}</p><p>{LAST}</p>"
+STORY = f"<h1>{TITLE}</h1>{BODY}"
 OTHER, CHATTER = made_up_text(25, "other"), made_up_text(300, "chatter")
 MENU = "<ul><li><a href=/>Home</a><li><a href=/news>World news</a></ul>"
 LAYOUTS = {
@@ -32,6 +33,16 @@ LAYOUTS = {
     "wrapped": f"""<form><div class=sidebar-layout><main><h1>{TITLE}</h1><p hidden>{OTHER}</p>{BODY}
         <div style="display: none">{OTHER}</div></main><aside>{OTHER}</aside></div></form>""",
     "unnamed strays": f"<div><p>{CHATTER}</p></div><article><h1>{TITLE}</h1>{BODY}</article><div>{CHATTER}</div>",
+    "wrapper as a sidebar": f"<div class=content-sidebar-wrap><article>{STORY}</article><aside>{OTHER}</aside></div>",
+    "layout class": f'<div class="site right-sidebar"><article>{STORY}</article></div><div>All rights reserved</div>',
+    "state in a class": f'<article class="post comments-open">{STORY}<div class=comments>{CHATTER}</div></article>',
+    "topic in a class": f'<article class="post topic-social">{STORY}</article>',
+    "unclosed menu": f"<nav>{MENU}<article>{STORY}</article><footer>{OTHER}</footer>",
+    "whole page in a form": f"<form><div class=content>{STORY}</div></form>",
+    "misleading section": f"""<article><h1>{TITLE}</h1><p>{FIRST}</p>
+        <section id=binary-search><h2>{SHORT}</h2><p>{LAST}</p></section></article>""",
+    "lead in the header": f"<article><header><h1>{TITLE}</h1><p>{FIRST}<p>by Ann</header><p>{SHORT}<p>{LAST}</article>",
+    "loose links": f"<article>{STORY}<h2>Read more</h2>{MENU}</article>",
 }
 
 
@@ -72,6 +83,20 @@ def test_accuracy_on_layouts_that_the_tree_has_not_seen(spark):
     assert min(right / n_found, right / n_expected) > 0.97 and np.mean(np.equal(found, expected)) > 0.8
 
 
+def test_accuracy_falls_without_the_shapes_of_the_neighbours():
+    def blocks(n_pages, seed):
+        pages = [split_blocks(page) for page, _ in html_examples.labelled_pages(n_pages, seed)]
+        labels = [block.text.startswith("main") for own in pages for block in own]
+        return np.array([row for own in pages for row in describe(own)], float), np.array(labels)
+
+    def n_errors(columns):
+        tree = decision_tree.grow(known[:, columns], labels, html_extraction.MAX_DEPTH, html_extraction.MIN_LEAF_BLOCKS)
+        return (decision_tree.classify(tree, unseen[:, columns]) != truth).sum()
+
+    (known, labels), (unseen, truth) = blocks(750, seed=0), blocks(300, seed=1)
+    assert n_errors([not name.startswith(("previous", "next")) for name in FEATURES]) > 1.2 * n_errors(slice(None))
+
+
 def test_the_query_returns_exactly_the_articles(spark, medium_dir):
     found = queries.main_texts(spark, medium_dir).toPandas()
     for page in pd.read_parquet(f"{medium_dir}/pages.parquet").merge(found, "left").itertuples():
