@@ -122,7 +122,9 @@ class TopScores:
                 chosen = by_document[start : start + _PAIRS_AT_ONCE]
                 stack.append((item_level, document_level, items[chosen], docs[chosen]))
 
-    def _products(self, items: SparseVectors, documents: SparseVectors, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    def _products(
+        self, items: SparseVectors, documents: SparseVectors, left: np.ndarray, right: np.ndarray
+    ) -> np.ndarray:
         """The products of pairs that come in the order of their documents, which are spread out in a table in turn."""
         self.n_bounds += len(left)
         width, products = self._items.width, np.empty(len(left), np.int64)
@@ -134,7 +136,8 @@ class TopScores:
             spread, asking = documents.take(distinct[rows[start] : rows[stop - 1] + 1]), items.take(left[start:stop])
             cells = np.repeat(width * np.arange(spread.n_vectors), spread.sizes) + spread.coordinates
             self._table[cells] = spread.values
-            met = self._table.take(np.repeat(width * (rows[start:stop] - rows[start]), asking.sizes) + asking.coordinates)
+            row_starts = np.repeat(width * (rows[start:stop] - rows[start]), asking.sizes)
+            met = self._table.take(row_starts + asking.coordinates)
             products[start:stop] = texts.reduce_runs(np.add, met * asking.values, asking.bounds)
             self._table[cells] = 0
         return products

@@ -36,7 +36,7 @@ class Ranking:
     """BM25 with ``k1`` in tenths and ``b`` in hundredths, so that scores are integers.
 
     With N documents that have a term, L terms in all, and n in the document, its length factor is
-    ``m = 100 - b + (b * n * N) div L``. A term that df documents hold weighs ``floor(1000 * ln((2N + 2) / (2df + 1)))``,
+    ``m = 100 - b + (b * n * N) div L``. A term in df documents weighs ``floor(1000 * ln((2N + 2) / (2df + 1)))``,
     and that times ``(10^9 * tf) div (1000 * tf + k1 * m)`` is added for each of its occurrences in the item.
 
     ``block_terms`` bounds the terms of the items that are searched together, beyond those of one item.
@@ -61,7 +61,7 @@ def rank_documents(
     item_id_column: str = "item_id",
     item_text_column: str = "text",
 ) -> DataFrame:
-    """For each item its ``item_id`` and its ``k`` best documents with a positive score: ``rank``, ``doc_id``, ``score``.
+    """Each item's ``k`` best documents with a positive score, as ``item_id``, ``rank``, ``doc_id`` and ``score``.
 
     Terms are the runs of ASCII letters and digits and of all other than ASCII characters, with A to Z lower-cased.
     Texts are read whole, however long; a null or empty one has no terms, and so no rows. Equal scores go by ascending
@@ -75,7 +75,8 @@ def rank_documents(
         split = asked.select("item_id", F.xxhash64("item_id", "text").alias("place"), terms)
         sized = work.store(split.withColumn("size", F.size("terms")).where("size > 0")).table
         summed = OrderedGroups.of(sized, (), ["place"]).running({"so_far": (Running.SUM, "size")}).result()
-        blocks = work.store(summed.selectExpr("item_id", "terms", f"(so_far - size) div {ranking.block_terms} block")).table
+        block = f"(so_far - size) div {ranking.block_terms} AS block"
+        blocks = work.store(summed.selectExpr("item_id", "terms", block)).table
         results = []
         for number in range((blocks.agg(F.max("block")).first()[0] or 0) + 1):
             results.append(_search_block(corpus, blocks.where(F.col("block") == number), ranking))
@@ -154,7 +155,8 @@ def _search_block(corpus: DataFrame, items: DataFrame, ranking: Ranking) -> Data
     uses = _count_terms(vocabulary, hashes, texts.bounds_of(terms.value_lengths().to_numpy()))
     counts = _CorpusCounts.of(corpus, vocabulary)
     weighted = Hierarchy.of(uses._replace(values=uses.values * counts.weights()[uses.coordinates]), len(vocabulary))
-    shared = corpus.sparkSession.sparkContext.broadcast(_Search(block["item_id"], weighted, vocabulary, counts, ranking))
+    search = _Search(block["item_id"], weighted, vocabulary, counts, ranking)
+    shared = corpus.sparkSession.sparkContext.broadcast(search)
     found = corpus.mapInArrow(lambda batches: shared.value.best_in(batches), nothing.schema)
     best = retain(_top_per_item(found, ranking.k)).table
     shared.destroy()
@@ -202,6 +204,7 @@ class _Search:
             yield pa.concat_arrays(ids), Hierarchy.of(SparseVectors.joined(vectors), len(self.vocabulary))
 
     def _first_k(self, found: Iterable[pa.Table]) -> pa.Table:
-        ranked = pa.concat_tables(found).sort_by([("item", "ascending"), ("score", "descending"), ("doc_id", "ascending")])
+        order = [("item", "ascending"), ("score", "descending"), ("doc_id", "ascending")]
+        ranked = pa.concat_tables(found).sort_by(order)
         items = ranked["item"].to_numpy()
         return ranked.filter(np.arange(len(items)) - np.searchsorted(items, items) < self.ranking.k)

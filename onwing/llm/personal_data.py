@@ -86,7 +86,8 @@ def find_personal_data(
 
     Positions count code points from 0, and an end is exclusive. Spans are ordered by start, and then as in ``KINDS``.
     Certain spans always stay. A selected candidate that lies within another span is left out, and of equal ones the
-    likelier stays. Texts are read whole, however long. A null or empty text has no spans, and repeated rows get the same.
+    likelier stays. Texts are read whole, however long. A null or empty text has no spans, and repeated rows get the
+    same ones.
     """
     model = model or default_span_model(docs.sparkSession)
     text = f"coalesce({sql.quote(text_column)}, '')"
@@ -111,7 +112,8 @@ def redact(
     name, text = free_name(docs, "_spans"), sql.quote(text_column)
     done = "coalesce(get(reach, no - 1), 0)"
     marked = f"IF(span.start < {done}, '', concat({stretch('chars', done, 'span.start')}, '[', upper(span.kind), ']'))"
-    pieces = f"concat(array_join(transform({name}, (span, no) -> {marked}), ''), {stretch('chars', 'array_max(reach)')})"
+    rest = stretch("chars", "array_max(reach)")
+    pieces = f"concat(array_join(transform({name}, (span, no) -> {marked}), ''), {rest})"
     rewritten = let("chars", addressable(text), let("reach", running(f"{name}.end", "greatest({x}, {y})"), pieces))
     results = {text_column: f"IF(size({name}) > 0, {rewritten}, {text})", count_column: f"bigint(size({name}))"}
     return sql.assign(find_personal_data(docs, model, text_column, name), results).drop(name)

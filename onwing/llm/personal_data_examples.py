@@ -12,7 +12,13 @@ from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 from typing import NamedTuple
 
 # In a format, each of these signs stands for one random character.
-_PLACEHOLDERS = {"#": digits, "!": "23456789", "~": digits + "abcdef", "^": ascii_uppercase, "*": ascii_letters + digits}
+_PLACEHOLDERS = {
+    "#": digits,
+    "!": "23456789",
+    "~": digits + "abcdef",
+    "^": ascii_uppercase,
+    "*": ascii_letters + digits,
+}
 _FILLERS = "the of and to in is for on with as we it this that from please here der und die le et la que el de".split()
 _ENDINGS = ("", ".", ",", "!", ")", ";", "\n", "!!", "***", "###")
 
@@ -74,7 +80,11 @@ _ADDRESS = _formats("{p}[.]{q}[.]{r}[.]{s}", "{p}.{q}.{r}[.]{s}", "2001:db8:~~~~
 _CASES: tuple[tuple[str | None, Value, str], ...] = (
     ("email", _DISGUISED_EMAIL, "{}|{}|write to {}|E-Mail: {}|contact {}|correo {}"),
     ("ip", _ADDRESS, "{}|{}|client {}|IP address: {}|login from {}|host={}"),
-    ("card", _with_luhn_digit(_CARD), "{}|card {}|Visa: {}|credit card {} 12/27|Kreditkarte {}|carte {}|tarjeta {} 123"),
+    (
+        "card",
+        _with_luhn_digit(_CARD),
+        "{}|card {}|Visa: {}|credit card {} 12/27|Kreditkarte {}|carte {}|tarjeta {} 123",
+    ),
     ("card", _with_luhn_digit(_CARD), "2 {}|0417 {}|{} 0326|31 {} 08"),
     ("phone", _TYPICAL_PHONE, "{}|{}|call {}|Phone: {}|Tel. {}|fax {}|téléphone : {}|mobile {}"),
     ("phone", _PLAIN_PHONE, "call me on {}|phone number is {}|Tel: {}|Handy {}|móvil {}|WhatsApp {}|phone={}"),

@@ -123,7 +123,7 @@ def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, its number of certain spans of each kind with a digest of them, and all spans to redact."""
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
-    found = personal_data.find_personal_data(docs).selectExpr("doc_id", "spans", "filter(spans, s -> s.certain) certain")
+    found = personal_data.find_personal_data(docs).withColumn("certain", F.filter("spans", lambda span: span.certain))
     counts = [F.expr(f"bigint(size(filter(certain, s -> s.kind = '{own.kind}'))) AS n_{own.kind}") for own in STRICT]
     digest = F.sha2(personal_data.describe_spans(F.col("certain")), 256).alias("base_sha256")
     return found.select("doc_id", *counts, digest, personal_data.describe_spans(F.col("spans")).alias("spans"))

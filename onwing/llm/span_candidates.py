@@ -42,7 +42,8 @@ def running(values: str, combine: str) -> str:
     """Running totals of non-negative integers under ``combine(x, y)``, by doubling the distance that is looked back."""
     earlier = "coalesce(get(so_far, place - shiftleft(1, power)), 0)"
     step = f"transform(so_far, (own, place) -> {combine.format(x='own', y=earlier)})"
-    return let("terms", values, f"aggregate(sequence(0, length(bin(size(terms))) - 1), terms, (so_far, power) -> {step})")
+    powers = "sequence(0, length(bin(size(terms))) - 1)"
+    return let("terms", values, f"aggregate({powers}, terms, (so_far, power) -> {step})")
 
 
 def addressable(text: str) -> str:
@@ -64,7 +65,8 @@ def _passes_luhn(value: str, fewest: int = 1, most: int = 19) -> str:
     digit = "ascii(substring(digits, -place, 1)) - 48"
     term = f"IF(place % 2 = 1, {digit}, array(0, 2, 4, 6, 8, 1, 3, 5, 7, 9)[{digit}])"
     total = f"aggregate(sequence(1, length(digits)), 0, (total, place) -> total + {term})"
-    return let("digits", _only("0-9", value), f"IF(length(digits) BETWEEN {fewest} AND {most}, {total} % 10 = 0, false)")
+    passes = f"IF(length(digits) BETWEEN {fewest} AND {most}, {total} % 10 = 0, false)"
+    return let("digits", _only("0-9", value), passes)
 
 
 def _passes_mod_97(value: str) -> str:
@@ -132,7 +134,9 @@ GENERATORS = (
     ),
     Generator(IP, "has.digit", rf"(?=[0-9])(?<![0-9]){_OCTET}(?:(?:\[\.\]|\(\.\)|\.){_OCTET}){{3}}(?![0-9])"),
     Generator(IP, "has.digit", r"(?<![\w:])(?:\p{XDigit}{0,4}+:){2,7}\p{XDigit}{1,4}+(?![\w:])"),
-    Generator(CARD, "has.digit", r"(?=\d)(?<!\d)(?:\d{13,19}+|\d{4}([ .-])(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{4,5}))(?!\d)"),
+    Generator(
+        CARD, "has.digit", r"(?=\d)(?<!\d)(?:\d{13,19}+|\d{4}([ .-])(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{4,5}))(?!\d)"
+    ),
     Generator(
         PHONE,
         "has.digit",

@@ -55,7 +55,8 @@ class SpanModel:
         trees, margins, own = [], np.zeros(len(labels)), ~held_out
         for _ in range(training.n_trees):
             chances = _logistic(margins[own])
-            trees.append(_grow(features[own], labels[own] - chances, chances * (1 - chances), training.max_depth, training))
+            pulls, weights = labels[own] - chances, chances * (1 - chances)
+            trees.append(_grow(features[own], pulls, weights, training.max_depth, training))
             margins += _evaluate(trees[-1], features)
         slope, intercept = _calibrate(margins[held_out], labels[held_out])
         chances, groups = _logistic(slope * margins + intercept), {kind: held_out & (kinds == kind) for kind in KINDS}
@@ -79,7 +80,9 @@ def _logistic(margins: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(margins / 2)) / 2
 
 
-def _grow(features: np.ndarray, pulls: np.ndarray, weights: np.ndarray, depth: int, training: Training) -> Branch | float:
+def _grow(
+    features: np.ndarray, pulls: np.ndarray, weights: np.ndarray, depth: int, training: Training
+) -> Branch | float:
     """``pulls`` and ``weights`` are the negated first and the second derivatives of each candidate's loss."""
     pull, weight = pulls.sum(), weights.sum()
     if depth and len(pulls):
@@ -98,13 +101,15 @@ def _grow(features: np.ndarray, pulls: np.ndarray, weights: np.ndarray, depth: i
 def _evaluate(tree: Branch | float, features: np.ndarray) -> np.ndarray:
     if not isinstance(tree, Branch):
         return np.full(len(features), tree)
-    return np.where(features[:, tree.feature] <= tree.level, _evaluate(tree.low, features), _evaluate(tree.high, features))
+    goes_low = features[:, tree.feature] <= tree.level
+    return np.where(goes_low, _evaluate(tree.low, features), _evaluate(tree.high, features))
 
 
 def _as_sql(tree: Branch | float, features: str) -> str:
     if not isinstance(tree, Branch):
         return sql.number(tree)
-    return f"IF({features}[{tree.feature}] <= {tree.level}, {_as_sql(tree.low, features)}, {_as_sql(tree.high, features)})"
+    low, high = _as_sql(tree.low, features), _as_sql(tree.high, features)
+    return f"IF({features}[{tree.feature}] <= {tree.level}, {low}, {high})"
 
 
 def _calibrate(margins: np.ndarray, labels: np.ndarray) -> list[float]:

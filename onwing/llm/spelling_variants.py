@@ -67,7 +67,9 @@ def word_occurrences(
     return docs.select(id_column, F.explode(runs).alias("word")).withColumn("word", lowered)
 
 
-def group_variants(occurrences: DataFrame, rules: VariantRules = VariantRules(), word_column: str = "word") -> DataFrame:
+def group_variants(
+    occurrences: DataFrame, rules: VariantRules = VariantRules(), word_column: str = "word"
+) -> DataFrame:
     """From one row per occurrence of a word, one row for each distinct ``word`` that is long and frequent enough.
 
     ``n`` counts its occurrences, and ``n_near`` the words that differ from it by exactly one inserted, deleted or
@@ -109,19 +111,22 @@ def _sorted_lists(vocabulary: DataFrame, rules: VariantRules, work: Workspace) -
     members = reduce(DataFrame.unionByName, settled, pending)
     # Spark would merge these partitions by their few bytes, but scanning them is the costly part.
     spread = members.repartition(cluster.shuffle_width(members.sparkSession, 4 * vocabulary.count()), "list")
-    lists = spread.groupBy("list", "size", "start", "stop").agg(F.expr("sort_array(collect_list(struct(word, n))) members"))
+    in_order = F.expr("sort_array(collect_list(struct(word, n))) AS members")
+    lists = spread.groupBy("list", "size", "start", "stop").agg(in_order)
     return lists.where("size(members) > 1")
 
 
 def _listed(members: DataFrame) -> DataFrame:
     """A collision of these hashes would only join two lists, which changes nothing that their scan finds."""
-    return members.withColumn("list", F.expr("xxhash64(size, start, stop, left(word, start), right(word, size - stop))"))
+    outside_window = "left(word, start), right(word, size - stop)"
+    return members.withColumn("list", F.expr(f"xxhash64(size, start, stop, {outside_window})"))
 
 
 def _crowded_lists(members: DataFrame, rules: VariantRules, work: Workspace) -> Stored:
     """The lists that are too long. One whose window is a single position is bounded by the alphabet instead."""
     crowded = f"count(*) > {rules.list_words} OR (count(*) > 2 AND sum(octet_length(word)) > {rules.list_bytes})"
-    return work.store(members.where("stop - start > 1").groupBy("list").agg(F.expr(f"{crowded} crowded")).where("crowded"))
+    divisible = members.where("stop - start > 1").groupBy("list")
+    return work.store(divisible.agg(F.expr(f"{crowded} AS crowded")).where("crowded"))
 
 
 def _scan_lists(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -38,7 +38,8 @@ def brute_force(docs, items, k):
 
     def score(text, own):
         m = 100 - 75 + 75 * own.total() * len(counted) // total
-        weights = [(math.floor(1000 * math.log((2 * len(counted) + 2) / (2 * holders[t] + 1))), own[t]) for t in terms(text)]
+        odds = [((2 * len(counted) + 2) / (2 * holders[term] + 1), own[term]) for term in terms(text)]
+        weights = [(math.floor(1000 * math.log(ratio)), tf) for ratio, tf in odds]
         return sum(weight * (10**9 * tf // (1000 * tf + 8 * m)) for weight, tf in weights)
 
     rows = []
@@ -65,7 +66,8 @@ def test_the_search_meets_every_best_pair_and_prunes_most_others(monkeypatch, ta
 
 
 def test_the_query_matches_its_sql_without_shuffling_a_text(spark, medium_dir, stored_plans):
-    assert_same_rows(queries.ranked_documents(spark, medium_dir), run_corpus_sql(medium_dir, queries_sql.RANKED_DOCUMENTS))
+    expected = run_corpus_sql(medium_dir, queries_sql.RANKED_DOCUMENTS)
+    assert_same_rows(queries.ranked_documents(spark, medium_dir), expected)
     assert "Exchange" not in stored_plans[-1].partition("MapInArrow")[2]
 
 
@@ -74,7 +76,8 @@ def test_odd_rows_equal_brute_force(spark, block_terms):
     draw, words = random.Random(0), [*made_up_words(30, 0), "Émile", "émile", "X9", "x9", "a_b", "语言"]
     texts = [" ".join(draw.choices(words, k=draw.randint(1, 30))) for _ in range(60)]
     copies = [(doc_id, texts[0]) for doc_id in (None, 100, 100, -5, *range(200, 230))]
-    docs = [*enumerate(texts), *copies, (61, None), (62, ""), (63, "?!"), (None, "lonely"), (64, "lonely " * 120_000 + "end")]
+    odd = [(61, None), (62, ""), (63, "?!"), (None, "lonely"), (64, "lonely " * 120_000 + "end")]
+    docs = [*enumerate(texts), *copies, *odd]
     items = [(str(n), " ".join(draw.choices(words, k=6))) for n in range(5)]
     items += [items[0], ("0", "END"), ("copy", texts[0]), (None, "lonely lonely"), ("none", None), ("new", "unheard")]
     given = with_clashing_columns(table(spark, docs).repartition(3)), with_clashing_columns(table(spark, items, ITEMS))
@@ -82,7 +85,7 @@ def test_odd_rows_equal_brute_force(spark, block_terms):
     assert Counter(map(tuple, found.collect())) == brute_force(docs, items, k=4)
 
 
-@pytest.mark.parametrize(("docs", "items"), [([], [("a", "word")]), ([(1, "word")], []), ([(1, None)], [("a", "word")])])
+@pytest.mark.parametrize(("docs", "items"), [([], [("a", "x")]), ([(1, "x")], []), ([(1, None)], [("a", "x")])])
 def test_tables_without_terms(spark, docs, items):
     found = rank_documents(table(spark, docs), table(spark, items, ITEMS))
     assert found.collect() == []

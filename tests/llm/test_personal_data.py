@@ -35,7 +35,8 @@ PLAIN_RULES = {
 
 def plain_spans(text):
     found = [(kind, match) for kind, (pattern, _) in PLAIN_RULES.items() for match in re.finditer(pattern, text or "")]
-    return sorted(((kind, *match.span()) for kind, match in found if PLAIN_RULES[kind][1](match[0])), key=lambda s: s[1])
+    valid = [(kind, *match.span()) for kind, match in found if PLAIN_RULES[kind][1](match[0])]
+    return sorted(valid, key=lambda span: span[1])
 
 
 def spans_in(spark, texts):
@@ -44,7 +45,7 @@ def spans_in(spark, texts):
 
 def test_certain_spans_equal_the_plain_patterns_on_jumbled_texts(spark):
     draw = random.Random(0)
-    pieces = ["a@b.c", "_", "@", ".", "-", " ", "+1", "(", ")", "\n", "é", "🙂", "﻿", "٣", "1.2.3.4", "0255", "256", "7"]
+    pieces = ["a@b.c", *"_@.- ()\né🙂٣7", "\N{BYTE ORDER MARK}", "+1", "1.2.3.4", "0255", "256"]
     pieces += ["4111 1111 1111 1111", "+44 20 7946 0000", "00000000000000", "x.y"]
     texts = ["".join(draw.choices(pieces, k=draw.randint(1, 14))) for _ in range(500)]
     found = [[tuple(span[:3]) for span in spans if span.certain] for spans in spans_in(spark, texts)]
@@ -54,14 +55,18 @@ def test_certain_spans_equal_the_plain_patterns_on_jumbled_texts(spark):
 def test_the_query_digests_the_certain_spans_natively_and_leaves_prose_alone(spark, medium_dir):
     found = queries.personal_data_spans(spark, medium_dir)
     assert not PYTHON_NODES.search(plan_of(found)) and "Exchange" not in plan_of(found)
-    texts, rows = dict(spark.read.parquet(f"{medium_dir}/documents.parquet").select("doc_id", "text").collect()), found.collect()
+    texts = dict(spark.read.parquet(f"{medium_dir}/documents.parquet").select("doc_id", "text").collect())
+    rows = found.collect()
     assert len(rows) == len(texts)
     for row in rows:
         expected = [":".join(map(str, span)) for span in plain_spans(texts[row.doc_id])]
         assert row.base_sha256 == hashlib.sha256(",".join(expected).encode()).hexdigest()
         assert row[1:5] == tuple(sum(span.startswith(kind) for span in expected) for kind in PLAIN_RULES)
-        secrets = [f"secret:{m.start(1)}:{m.end(1)}" for m in re.finditer(r'(?i)token = "(\w{40})"', texts[row.doc_id])]
-        assert row.spans == ",".join(sorted(expected + secrets, key=lambda span: int(span.split(":")[1])))
+        # Two cards in a row are one overlong match for the strict pattern, so only the model can find them.
+        cards = [match for match in re.finditer(r"\b([0-9]{16})\b", texts[row.doc_id]) if is_card(match[1])]
+        added = {"secret": re.finditer(r'(?i)token = "(\w{40})"', texts[row.doc_id]), "card": cards}
+        expected += [f"{kind}:{match.start(1)}:{match.end(1)}" for kind, own in added.items() for match in own]
+        assert row.spans == ",".join(sorted(set(expected), key=lambda span: int(span.split(":")[1])))
 
 
 def test_the_model_tells_alike_values_apart_by_format_and_context(spark):
@@ -90,7 +95,7 @@ def unseen(spark):
 
 def test_held_out_spans_are_found_with_few_false_alarms(unseen):
     rows = find_personal_data(unseen, into="found").collect()
-    true, found = ({(no, *span[:3]) for no, row in enumerate(rows) for span in row[name]} for name in ("spans", "found"))
+    true, found = ({(no, *own[:3]) for no, row in enumerate(rows) for own in row[name]} for name in ("spans", "found"))
     assert len(true & found) > 0.95 * len(true) and len(true & found) > 0.93 * len(found)
 
 

@@ -43,13 +43,18 @@ def variants(spark, occurrences, rules=VariantRules()):
     return sorted(group_variants(rows, rules).collect())
 
 
+def sized_lists(size):
+    return st.tuples(st.just(size), st.sets(st.text("ab\0🙂", min_size=size, max_size=size + 1), min_size=1))
+
+
 @settings(max_examples=60, deadline=None, database=None)
-@given(st.integers(1, 5).flatmap(lambda n: st.tuples(st.just(n), st.sets(st.text("ab\0🙂", min_size=n, max_size=n + 1), min_size=1))))
+@given(st.integers(1, 5).flatmap(sized_lists))
 def test_the_scan_finds_exactly_the_words_one_edit_away(drawn):
     size, words = drawn[0], sorted(drawn[1])
     lists = SortedLists.of(CodePoints.of(pa.array(words * 2)), np.array([0, len(words), 2 * len(words)]))
     found = zip(*lists.one_edit_from(np.flatnonzero(lists.words.lengths == size)))
-    near = [(a, b) for a, x in enumerate(words) for b, y in enumerate(words) if len(x) == size and edit_distance(x, y) == 1]
+    asking = [(a, word) for a, word in enumerate(words) if len(word) == size]
+    near = [(a, b) for a, word in asking for b, other in enumerate(words) if edit_distance(word, other) == 1]
     assert sorted(found) == near + [(a + len(words), b + len(words)) for a, b in near]
 
 
@@ -90,7 +95,8 @@ def test_ties_limits_and_very_long_words(spark):
 
 
 def test_words_are_maximal_runs_with_only_ascii_lower_cased(spark):
-    docs = with_clashing_columns(table(spark, [*[(1, "ÉCOLIER short Straße7über_lang ŒUVRES")] * 2, (None, "x" * 50_000), (3, None)]))
+    rows = [(1, "ÉCOLIER short Straße7über_lang ŒUVRES")] * 2 + [(None, "x" * 50_000), (3, None), (4, "")]
+    docs = with_clashing_columns(table(spark, rows))
     assert word_occurrences(docs).collect() == [(1, "Écolier"), (1, "straße")] * 2 + [(None, "x" * 50_000)]
 
 
