@@ -135,7 +135,7 @@ def _add_model_commands(commands: argparse._SubParsersAction) -> None:
     forests = _Command(commands, "grow-forests", training.run_forest_growing, "readings_path", "models_dir")
     forests.option("split_lists_path")
     by_scorers = _Command(commands, "tune", run_scorer_search, "readings_path", "output_dir")
-    by_scorers.option("scorers", nargs="+", required=True, metavar="NAME[=AGGREGATE]")
+    by_scorers.option("scorers", nargs="+", default=["mse"], metavar="NAME[=AGGREGATE]")
     by_scorers.option("grid", type=json.loads, help="a JSON object with the values to try for each setting")
     bundle = _Command(commands, "train-bundle", run_bundle_training, "readings_path", "bundle_dir")
     _offer_preprocessing(bundle)
