@@ -4,16 +4,18 @@ Each distinct line gets a MinHash signature of its character shingles. Lines tha
 it share a bucket, bucket mates are compared by their exact Jaccard similarity, and a union-find joins the
 confirmed links. Of all occurrences of a component's lines, the first stays.
 
-Lines and shingles are identified by 64-bit hashes. Only the texts of lines that share a bucket are shuffled.
+Lines and shingles are identified by 64-bit hashes. As long as the ids of the lines that share a bucket can be
+broadcast, only their texts are shuffled. Beyond that, all lines are shuffled once, and so are the documents.
 """
 
 from __future__ import annotations
 
+import math
 import random
 from collections import Counter
 from dataclasses import dataclass
 from functools import cached_property, reduce
-from itertools import product
+from itertools import product, starmap
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -26,8 +28,10 @@ from onwing.llm.workspace import Stored, Workspace, retain
 _CONTROL_SPACE = "\t\r\f\v"
 # Characters are UTF-16 code units, so that any shingle of a line is reached in constant time.
 _CHAR_BYTES = 2
-# Shingles hashed per exploded row. The aggregation's cost per row is shared among them.
-_SHINGLES_PER_ROW = 32
+# Hashes per exploded row. The aggregation's cost per row is shared among them, but Spark compiles no wider rows.
+_HASHES_PER_ROW, _MOST_SHINGLES_PER_ROW = 96, 32
+# A 64-bit hash gives so many orders of the shingles, each led by another of its bytes.
+_ORDERS_PER_HASH = 8
 # Comparisons are dealt out in blocks of about so many lines at most.
 _BLOCK_LINES = 256
 
@@ -78,7 +82,7 @@ def remove_duplicate_lines(
 ) -> DataFrame:
     """Return every row with its duplicate lines cut from the text, and with their number in ``count_column``.
 
-    Lines end at ``\\n`` and are compared whole, without the white space around them. Blank lines always stay.
+    Lines end at ``\\n`` and are compared whole, however long, without the white space around them. Blank ones stay.
     The occurrence that stays is the earliest in the document with the smallest id; between different texts
     with one id, their hashes decide. Repeats of a row get the same result. A null text stays null, and a text
     that loses all its lines becomes empty.
@@ -133,37 +137,48 @@ def _last_start(chars: str, similarity: LineSimilarity) -> str:
     return f"greatest(length({chars}) - {similarity.shingle_chars * _CHAR_BYTES - 1}, 1)"
 
 
-def _hashed_stretches(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+def _hashed_stretches(lines: DataFrame, similarity: LineSimilarity, per_row: int) -> DataFrame:
     """(``line``, ``start``, ``h0``, ``h1``, ...): the hashes of all of a line's shingles, a fixed number to a row.
 
     The last stretch overlaps the one before it, and a short line repeats its first shingle; neither changes a minimum.
     Constant offsets into a stretch that cannot be null keep the generated code small enough for the JVM to inline.
     """
     width = similarity.shingle_chars * _CHAR_BYTES
-    offsets = range(0, _SHINGLES_PER_ROW * _CHAR_BYTES, _CHAR_BYTES)
+    offsets = range(0, per_row * _CHAR_BYTES, _CHAR_BYTES)
     encoded = lines.select("line", _once(F.expr(f"coalesce({_encoded('content')}, X'')")).alias("chars"))
     starts = encoded.withColumn("final", F.expr(_last_start("chars", similarity))).withColumn(
         "start", F.expr(f"explode(sequence(1, final, {offsets.stop}))")
     )
     stretch = f"substring(chars, greatest(least(start, final - {offsets[-1]}), 1), {offsets[-1] + width})"
     shingles = [f"substring(stretch, if(final > {offset}, {offset + 1}, 1), {width})" for offset in offsets]
-    hashes = [f"hash({shingle}) AS h{step}" for step, shingle in enumerate(shingles)]
+    hashes = [f"xxhash64({shingle}) AS h{step}" for step, shingle in enumerate(shingles)]
     return starts.withColumn("stretch", F.expr(stretch)).selectExpr("line", "start", *hashes)
 
 
 def _band_buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """One row per distinct line, with whether it is ``repeated`` and its bucket in each band.
 
-    Each minimum orders the shingles anew, by hashing their hashes again with a seed of its own. The recall rests
-    on these orders being independent, however few shingles a line has.
+    The recall rests on the minima of a band ordering the shingles independently, however few a line has. Each
+    shingle's hash is hashed again with a seed if need be, and these hashes are rotated so that each byte leads in turn.
+    An order also serves in reverse, for the next place in the same row of the grid, with which it shares no band.
     """
-    n_minima = similarity.band_rows * similarity.grid_columns
+    orders_per_row = math.ceil(similarity.grid_columns / 2)
     draw = random.Random(0)
-    seeds = [draw.getrandbits(31) for _ in range(n_minima)]
-    steps = range(_SHINGLES_PER_ROW)
-
-    minima = [f"min(least({', '.join(f'hash(h{step} ^ {seed})' for step in steps)}))" for seed in seeds]
-    signatures = _hashed_stretches(lines, similarity).groupBy("line").agg(
+    seeds = [draw.getrandbits(63) for _ in range((similarity.band_rows * orders_per_row - 1) // _ORDERS_PER_HASH)]
+    steps = range(min(_MOST_SHINGLES_PER_ROW, max(2, _HASHES_PER_ROW // (len(seeds) + 1))))
+    rehashes = ["{}", *(f"xxhash64({{}} ^ {seed}L)" for seed in seeds)]
+    hashes = [f"{own.format(f'h{step}')} AS h{step}_{no}" for no, own in enumerate(rehashes) for step in steps]
+
+    def first_in_order(row: int, column: int) -> str:
+        number, turn = divmod(row * orders_per_row + column // 2, _ORDERS_PER_HASH)
+        bits = turn * (64 // _ORDERS_PER_HASH)
+        rotated = f"shiftleft({{0}}, {bits}) | shiftrightunsigned({{0}}, {64 - bits})" if bits else "{0}"
+        values = ", ".join(rotated.format(f"h{step}_{number}") for step in steps)
+        return f"max(greatest({values}))" if column % 2 else f"min(least({values}))"
+
+    minima = starmap(first_in_order, product(range(similarity.band_rows), range(similarity.grid_columns)))
+    stretches = _hashed_stretches(lines, similarity, len(steps)).selectExpr("line", "start", *hashes)
+    signatures = stretches.groupBy("line").agg(
         F.expr("count_if(start = 1) > 1 AS repeated"),
         *[F.expr(minimum).alias(f"m{place}") for place, minimum in enumerate(minima)],
     )

@@ -1,10 +1,12 @@
 import math
 import random
 import string
+from collections import Counter
 from contextlib import nullcontext
 
 import pytest
 
+from onwing.llm import queries
 from onwing.llm.line_dedup import LineSimilarity, _stray_is_similar, remove_duplicate_lines
 from tests.llm.support import (
     PYTHON_NODES,
@@ -48,6 +50,17 @@ def test_families_of_variants_are_thinned_as_by_comparing_all_pairs(spark, store
     assert not PYTHON_NODES.search("".join([*stored_plans, plan_of(result)]))
 
 
+def test_the_query_cuts_what_comparing_all_pairs_would(spark, small_dir):
+    """The search is randomised, so it may miss one line in a hundred. It may never cut a line that should stay."""
+    documents = [row.text for row in sorted(spark.read.parquet(f"{small_dir}/documents.parquet").collect())]
+    found = sorted(queries.deduplicated_lines(spark, small_dir).collect())
+    kept, expected = (
+        Counter((number, line) for number, text in enumerate(texts) for line in text.split("\n") if line.strip())
+        for texts in ([row.text for row in found], brute_force(documents))
+    )
+    assert expected <= kept and 100 * (kept - expected).total() < sum(row.n_removed for row in found)
+
+
 def test_pairs_at_the_threshold_are_found_and_those_just_below_never(spark):
     """A line of 107 characters has 100 shingles, of which its first 87 characters have 80."""
     originals = [made_up_text(60, number).replace(" ", "é")[:107] for number in range(1000)]
