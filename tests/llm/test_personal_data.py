@@ -81,7 +81,9 @@ def test_the_model_tells_alike_values_apart_by_format_and_context(spark):
         "4111 1111 1111 1111 5500 0000 0000 0004": "[CARD] [CARD]",
         'secret_key = "9f86d081884c7d659a2feaa0c55ad015"': 'secret_key = "[SECRET]"',
         "fixed in commit 9f86d081884c7d659a2feaa0c55ad015": None,
-        "🙂﻿a@example.org, 10.0.0.1@example.org +1 212 555 0187": "🙂﻿[EMAIL], [EMAIL] [PHONE]",
+        "🙂\N{BYTE ORDER MARK}a@example.org, 10.0.0.1@example.org +1 212 555 0187": (
+            "🙂\N{BYTE ORDER MARK}[EMAIL], [EMAIL] [PHONE]"
+        ),
         "From 1999-2004 about 1 250 000 people came at 12:30:45": None,
     }
     found = redact(table(spark, enumerate(expected))).collect()
