@@ -2,24 +2,27 @@
 
 An exact solver needs the kernel between all pairs of rows. Here the kernel is approximated through a
 fixed number of landmark points (Williams and Seeger, 2001), which makes the model linear in that many
-features. Its epsilon-insensitive loss over all rows is minimised by iteratively reweighted least squares,
-one pass per step.
+features. Its epsilon-insensitive loss over all rows is minimised one pass per step, in rounds. A round starts with
+a step of iteratively reweighted least squares, whose curvature costs the square of the landmarks per row. Quasi-Newton
+steps (Nocedal, 1980) then correct that curvature from gradients alone. Fits with the same kernel evaluate it together.
+
+All matrices are factorised in tasks. In the application, the threads of many concurrent fits would fight for its cores.
 """
 
 from __future__ import annotations
 
 import logging
-import math
-from collections.abc import Hashable, Sequence
+from collections.abc import Hashable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
-from typing import Self
+from itertools import batched, chain
+from typing import NamedTuple, Self
 
 import numpy as np
 
-from onwing.models.base import ArrayPredictor, Predictor, Regressor, Trial
+from onwing.models.base import ArrayPredictor, Predictor, Regressor, Trial, grouped
 from onwing.models.data import Block, TrainingSet
-from onwing.models.passes import sum_over
+from onwing.models.passes import conclude_from, sum_over
 
 logger = logging.getLogger(__name__)
 
@@ -28,18 +31,19 @@ KERNELS = ("rbf", "poly", "sigmoid")
 _CHUNK_ROWS = 1024
 _SAMPLES_PER_LANDMARK = 16
 _CLUSTERING_STEPS = 5
+_PASSES_PER_ROUND = 6
 # Residuals closer than this share of the label's deviation to a kink of the loss count as that close.
 _SMOOTHING = 1e-3
 
 
 @dataclass(frozen=True)
 class KernelPredictor(ArrayPredictor):
-    """``weights`` has one entry per landmark, then the intercept."""
+    """``weights`` has one entry per landmark, then the intercept. Without them, this is only the kernel."""
 
     kernel: str
     gamma: float
     landmarks: np.ndarray
-    weights: np.ndarray
+    weights: np.ndarray | None
 
     def similarities(self, inputs: np.ndarray) -> np.ndarray:
         products = inputs @ (self.gamma * self.landmarks.T)
@@ -62,7 +66,7 @@ class SupportVectorRegression(Regressor):
     """Minimises ``|f|^2 / 2 + c * sum(max(0, |error| - epsilon))``.
 
     ``gamma`` is a number, ``auto`` for 1 / inputs, or ``scale`` for 1 / their total variance. A fit that
-    is still improving by more than ``tolerance`` after ``max_passes`` ends with a warning.
+    is still improving by more than ``tolerance`` a round after ``max_passes`` ends with a warning.
     """
 
     c: float = 10.0
@@ -88,14 +92,17 @@ class SupportVectorRegression(Regressor):
     def fit_trials(cls, data: TrainingSet, trials: Sequence[Trial[Self]]) -> list[Predictor]:
         draws = {(trial.settings.n_landmarks, trial.settings.seed) for trial in trials}
         landmarks = {draw: data.view(("landmarks", *draw), partial(_choose_landmarks, data, *draw)) for draw in draws}
-        solvers = [_Solver(data, t, landmarks[t.settings.n_landmarks, t.settings.seed]) for t in trials]
+        kernels = {
+            own.kinship: KernelPredictor(own.kernel, own.gamma_for(data), landmarks[own.n_landmarks, own.seed], None)
+            for own in (trial.settings for trial in trials)
+        }
+        bases = data.spark.sparkContext.parallelize(kernels.items(), len(kernels)).mapValues(_basis).collectAsMap()
+        solvers = [_Solver(data, t, kernels[t.settings.kinship], bases[t.settings.kinship]) for t in trials]
         while active := [solver for solver in solvers if not solver.done]:
-            sums = sum_over(data.blocks, partial(_measure, steps=[solver.step for solver in active]))
-            for solver, products, loss in zip(active, sums[::2], sums[1::2]):
-                solver.advance(products, float(loss))
+            _make_pass(data, grouped(active, lambda solver: solver.settings.kinship))
         for settings in {solver.settings for solver in solvers if not solver.converged}:
             logger.warning("Stopped before converging: %s", settings)
-        return [solver.step.predictor for solver in solvers]
+        return [solver.predictor_at(solver.best.coefficients) for solver in solvers]
 
     def gamma_for(self, data: TrainingSet) -> float:
         if self.gamma == "scale":
@@ -113,70 +120,148 @@ def _choose_landmarks(data: TrainingSet, n_landmarks: int, seed: int) -> np.ndar
     return centres
 
 
-@dataclass(frozen=True)
-class _Step:
-    """A model so far, with what a task needs to weigh its rows for the next least-squares problem."""
+class _Step(NamedTuple):
+    """A model to try, with what a task needs to measure it."""
 
     predictor: KernelPredictor
     held_out_fold: int
     epsilon: float
     closest: float
-
-    def measure(self, inputs: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, float]:
-        """The weighted cross products of the features and the target, and the loss at the current weights.
-
-        The loss equals ``(|r - epsilon| + |r + epsilon|) / 2 - epsilon``. Each absolute value is replaced
-        by the parabola that touches it at the current residual, so every step lowers the objective.
-        """
-        features = np.column_stack([self.predictor.similarities(inputs), np.ones(len(labels)), labels])
-        residuals = labels - features[:, :-1] @ self.predictor.weights
-        upper, lower = (0.5 / np.maximum(np.abs(residuals - e), self.closest) for e in (self.epsilon, -self.epsilon))
-        features[:, -1] -= self.epsilon * (upper - lower) / (upper + lower)
-        features *= np.sqrt(upper + lower)[:, None]
-        return features.T @ features, np.maximum(np.abs(residuals) - self.epsilon, 0).sum()
-
-
-def _measure(block: Block, steps: Sequence[_Step]) -> list[np.ndarray]:
-    sums = []
-    for step in steps:
-        rows = block.training_rows(step.held_out_fold)
-        n_chunks = math.ceil(len(block.labels) / _CHUNK_ROWS)
-        inputs, labels = np.array_split(block.inputs[rows], n_chunks), np.array_split(block.labels[rows], n_chunks)
-        sums += map(sum, zip(*map(step.measure, inputs, labels)))
+    with_curvature: bool
+
+
+def _make_pass(data: TrainingSet, teams: Sequence[Sequence[_Solver]]) -> None:
+    """Advance teams of solvers that share a kernel. All have made the same number of passes."""
+    solvers = list(chain(*teams))
+    measure = partial(_measure, teams=[[solver.step for solver in team] for team in teams])
+    if solvers[0].starts_round:
+        invert = partial(_invert_curvatures, [(solver.basis, solver.penalty) for solver in solvers])
+        sums = conclude_from(data.blocks, measure, invert, sum(8 * len(solver.basis) ** 2 for solver in solvers))
+    else:
+        sums = sum_over(data.blocks, measure)
+    for solver, own in zip(solvers, batched(sums, 3), strict=True):
+        solver.advance(*own)
+
+
+def _invert_curvatures(spaces: Sequence[tuple[np.ndarray, np.ndarray]], sums: list[np.ndarray]) -> list[np.ndarray]:
+    """Replace each loss's curvature by the inverse curvature of the objective, given each basis and penalty."""
+    inverted = []
+    for (basis, penalty), (loss, gradient, curvature) in zip(spaces, batched(sums, 3), strict=True):
+        inverted += loss, gradient, np.linalg.inv(basis.T @ curvature @ basis + np.diag(penalty))
+    return inverted
+
+
+def _measure(block: Block, teams: Sequence[Sequence[_Step]]) -> list[np.ndarray]:
+    """The sums of :func:`_measure_chunk` over a block, for each team of steps with the same kernel."""
+    sums = [0.0] * (3 * sum(map(len, teams)))
+    for start in range(0, len(block.labels), _CHUNK_ROWS):
+        chunk = Block(*(values[start : start + _CHUNK_ROWS] for values in vars(block).values()))
+        for place, value in enumerate(chain.from_iterable(_measure_chunk(chunk, team) for team in teams)):
+            sums[place] += value
     return sums
 
 
+def _measure_chunk(chunk: Block, team: Sequence[_Step]) -> Iterator[np.ndarray]:
+    """Per step: its loss, the loss's gradient by the weights, and its curvature if that is asked for, else 0.
+
+    The loss equals ``(|r - epsilon| + |r + epsilon|) / 2 - epsilon``. The curvature is that of the parabolas which
+    touch each absolute value at the current residual from above, so a step by it always lowers the objective.
+    """
+    predictors, folds, epsilons, closest, with_curvature = zip(*team)
+    features = np.column_stack([predictors[0].similarities(chunk.inputs), np.ones(len(chunk.labels))])
+    residuals = np.array([predictor.weights for predictor in predictors]) @ features.T - chunk.labels
+    trained, epsilons = chunk.folds != np.array(folds)[:, None], np.array(epsilons)[:, None]
+
+    from_kinks = np.array([residuals - epsilons, residuals + epsilons])
+    distances = np.maximum(np.abs(from_kinks), np.array(closest)[:, None])
+    slopes = from_kinks / distances
+    losses = (((slopes * from_kinks + distances).mean(axis=0) / 2 - epsilons) * trained).sum(axis=1)
+    gradients = (slopes.mean(axis=0) * trained) @ features
+    for no, rows in enumerate(trained):
+        curvature = 0.0
+        if with_curvature[no]:
+            weighed = features[rows]
+            weighed *= np.sqrt((1 / distances[:, no, rows]).mean(axis=0))[:, None]
+            curvature = weighed.T @ weighed
+        yield from (losses[no], gradients[no], curvature)
+
+
+class _Point(NamedTuple):
+    """Coefficients, and there the objective divided by ``c`` with its gradient."""
+
+    coefficients: np.ndarray
+    objective: float
+    gradient: np.ndarray
+
+
 class _Solver:
-    def __init__(self, data: TrainingSet, trial: Trial[SupportVectorRegression], landmarks: np.ndarray):
-        self.settings = settings = trial.settings
-        label = data.label_summary(trial.held_out_fold)
-        weights = np.append(np.zeros(len(landmarks)), label.mean)
-        predictor = KernelPredictor(settings.kernel, settings.gamma_for(data), landmarks, weights)
-        # Weights start nearly equal, which makes the first step a robust least-squares fit.
-        self.step = _Step(predictor, trial.held_out_fold, settings.epsilon, closest=label.std or 1.0)
-        self.final_closest = _SMOOTHING * self.step.closest
-        self.objectives: list[float] = []
-        self.squared_norm = 0.0
+    """One fit. ``proposal`` is what the next pass measures, and ``best`` the lowest point of the current round."""
 
+    def __init__(self, data: TrainingSet, trial: Trial, kernel: KernelPredictor, basis: np.ndarray):
+        self.settings, self.held_out_fold, self.kernel, self.basis = trial.settings, trial.held_out_fold, kernel, basis
+        label = data.label_summary(trial.held_out_fold)
+        self.label_std = label.std or 1.0
         # In this basis the norm of the function is that of its coefficients, apart from the intercept.
-        sizes, directions = np.linalg.eigh(predictor.similarities(landmarks))
-        kept = sizes > 1e-10 * max(sizes[-1], 1e-10)
-        self.basis = np.pad(directions[:, kept] / np.sqrt(sizes[kept]), [(0, 1), (0, 1)])
-        self.basis[-1, -1] = 1
+        self.penalty = np.append(np.full(self.basis.shape[1] - 1, 1 / self.settings.c), 0)
+        self.proposal = np.append(np.zeros(self.basis.shape[1] - 1), label.mean)
+        self.best = self.round_start = _Point(self.proposal, np.inf, np.zeros_like(self.proposal))
+        self.inverse_curvature: np.ndarray | None = None
+        self.secants: list[tuple[np.ndarray, np.ndarray]] = []
+        self.n_passes, self.converged = 0, False
 
     @property
     def done(self) -> bool:
-        return self.converged or len(self.objectives) >= self.settings.max_passes
+        return self.converged or self.n_passes >= self.settings.max_passes
+
+    @property
+    def starts_round(self) -> bool:
+        """The first pass is a round of its own."""
+        return self.n_passes == 0 or self.n_passes % _PASSES_PER_ROUND == 1
 
     @property
-    def converged(self) -> bool:
-        return len(self.objectives) > 2 and self.objectives[-1] >= self.objectives[-2] * (1 - self.settings.tolerance)
-
-    def advance(self, products: np.ndarray, loss: float) -> None:
-        self.objectives.append(self.squared_norm / 2 + self.settings.c * loss)
-        penalty = np.diag(np.append(np.ones(self.basis.shape[1] - 1), 0)) / self.settings.c
-        curvature = self.basis.T @ products[:-1, :-1] @ self.basis + penalty
-        coefficients = np.linalg.solve(curvature, self.basis.T @ products[:-1, -1])
-        self.squared_norm = coefficients[:-1] @ coefficients[:-1]
-        predictor = replace(self.step.predictor, weights=self.basis @ coefficients)
-        self.step = replace(self.step, predictor=predictor, closest=self.final_closest)
+    def step(self) -> _Step:
+        # Rows start with nearly equal weights, which makes the first step a robust least-squares fit.
+        closest = self.label_std * (_SMOOTHING if self.n_passes else 1)
+        predictor = self.predictor_at(self.proposal)
+        return _Step(predictor, self.held_out_fold, self.settings.epsilon, closest, self.starts_round)
+
+    def predictor_at(self, coefficients: np.ndarray) -> KernelPredictor:
+        return replace(self.kernel, weights=self.basis @ coefficients)
+
+    def advance(self, loss: float, gradient: np.ndarray, inverse_curvature: np.ndarray) -> None:
+        shrinkage = self.penalty * self.proposal
+        point = _Point(self.proposal, shrinkage @ self.proposal / 2 + loss, shrinkage + gradient @ self.basis)
+        if self.starts_round:
+            self.inverse_curvature = inverse_curvature
+            self.best, self.round_start, self.secants = point, point, []
+        else:
+            # A step that went too far is taken back. Its secant still counts, and shortens the next one.
+            moved, turned = point.coefficients - self.best.coefficients, point.gradient - self.best.gradient
+            if moved @ turned > 0:
+                self.secants.append((moved, turned))
+            self.best = min(self.best, point, key=lambda own: own.objective)
+        self.n_passes += 1
+
+        if self.starts_round and self.n_passes > 1:
+            self.converged = self.best.objective >= self.round_start.objective * (1 - self.settings.tolerance)
+            self.proposal = self.best.coefficients
+        else:
+            self.proposal = self.best.coefficients - self._newton_step(self.best.gradient, len(self.secants))
+
+    def _newton_step(self, gradient: np.ndarray, n_secants: int) -> np.ndarray:
+        """The gradient times the inverse curvature, after a BFGS update for each of the round's first secants."""
+        if not n_secants:
+            return self.inverse_curvature @ gradient
+        moved, turned = self.secants[n_secants - 1]
+        along = moved @ gradient / (moved @ turned)
+        rest = self._newton_step(gradient - along * turned, n_secants - 1)
+        return rest + (along - turned @ rest / (moved @ turned)) * moved
+
+
+def _basis(kernel: KernelPredictor) -> np.ndarray:
+    """As columns, the weights of orthonormal functions that span the landmarks' space, and then of the intercept."""
+    sizes, directions = np.linalg.eigh(kernel.similarities(kernel.landmarks))
+    kept = sizes > 1e-10 * max(sizes[-1], 1e-10)
+    basis = np.pad(directions[:, kept] / np.sqrt(sizes[kept]), [(0, 1), (0, 1)])
+    basis[-1, -1] = 1
+    return basis

@@ -265,6 +265,15 @@ def test_support_vector_regression_warns_when_it_stops_early(data, caplog):
     assert "Stopped before converging" in caplog.text
 
 
+def test_support_vector_fits_that_share_their_passes_equal_those_made_alone(data):
+    options = [("rbf", 1.0), ("poly", 1.0), ("rbf", 30.0)]
+    candidates = [SupportVectorRegression(c, kernel=kernel, n_landmarks=20, tolerance=1e-2) for kernel, c in options]
+    together = SupportVectorRegression.fit_trials(data, [Trial(settings) for settings in candidates])
+    for settings, shared in zip(candidates, together):
+        alone, inputs = settings.fit(data).predictor, scaled_inputs(data)
+        np.testing.assert_allclose(shared.predict_array(inputs), alone.predict_array(inputs), atol=1e-4)
+
+
 def test_support_vector_regression_meets_the_conditions_of_the_exact_problem(rows):
     """With every row a landmark, a row's weight is c outside the tube, 0 inside it, and the weights sum to 0."""
     few = rows.where("reading_id < 60")
