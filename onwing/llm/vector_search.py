@@ -2,13 +2,16 @@
 
 Vectors are dealt to shards of bounded size by a hash of their ids, so no cluster of vectors makes a shard hot.
 One task builds each shard's graph. The index is an ordinary DataFrame that can be written and read again.
-Queries go to every shard in bounded blocks, and the shards' best results are merged.
+A search loads each shard once: a task holds as many as fit a size in bytes, and all queries stream past them in
+bounded blocks. Only each task's best matches are shuffled and merged.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +25,8 @@ from onwing.llm.workspace import Workspace, retain
 
 _INDEX = "shard int, node int, ids array<bigint>, vector array<double>, neighbours array<int>, is_entry boolean"
 _MATCHES = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
-_QUERIES_AT_ONCE = 256
+# Queries carry this in place of a shard's number, so that they sort after all nodes.
+_AFTER_SHARDS = 2**31 - 1
 
 
 def build_index(
@@ -52,31 +56,32 @@ def search(
     queries: DataFrame,
     k: int = 20,
     beam: int = 128,
-    block_rows: int = 20_000,
+    block_rows: int = 256,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
+    task_bytes: int = 128 << 20,
 ) -> DataFrame:
     """Return (``query_id``, ``rank``, ``vec_id``, ``score``) for the ``k`` best matches found for each usable query.
 
     The score is the inner product of the original vectors in double precision; a shorter vector counts as padded
     with zeros. Ranks start at 1, and ties go to the smaller id. A query never matches its own id, and gets all
     candidates if there are fewer than ``k``. A wider ``beam`` finds more of the true matches.
+
+    A task holds about ``task_bytes`` of the index at most, and searches for ``block_rows`` queries at a time.
     """
     spark = index.sparkSession
-    cluster.ship_package(spark)
-    asked = retain(_usable(queries, id_column, vector_column))
-    n_shards = 1 + (index.agg(F.max("shard")).first()[0] or 0)
-    n_blocks = max(1, math.ceil(asked.n_rows / block_rows))
-    n_tiles = n_shards * n_blocks
-    nodes = index.withColumn("tile", F.expr(f"explode(sequence(shard * {n_blocks}, (shard + 1) * {n_blocks} - 1))"))
-    block = f"int(pmod(xxhash64(id), {n_blocks}))"
-    visits = asked.table.withColumn("tile", F.expr(f"explode(sequence({block}, {n_tiles - 1}, {n_blocks}))"))
-    by_tile = [side.repartitionById(n_tiles, "tile").groupBy("tile") for side in (nodes, visits)]
-
-    search_tile = partial(_search_tile, k=k, beam=max(beam, k + 1))
-    matches = by_tile[0].cogroup(by_tile[1]).applyInArrow(
-        lambda shard, block: search_tile(shard, block), "query_id bigint, vec_id bigint, score double"
-    )
+    texts.prepare_workers(spark)
+    node_bytes = "8 * (size(ids) + size(vector)) + 4 * size(neighbours)"
+    n_shards, n_bytes = index.selectExpr("nvl(max(shard), 0) + 1", f"nvl(sum({node_bytes}), 0)").first()
+    n_tasks = min(n_shards, max(cluster.task_slots(spark), math.ceil(n_bytes / task_bytes)))
+    nodes = index.withColumn("task", F.col("shard") % n_tasks)
+    asked = retain(_usable(queries, id_column, vector_column)).table
+    visits = asked.selectExpr("*", f"{_AFTER_SHARDS} AS shard", f"explode(sequence(0, {n_tasks - 1})) AS task")
+    dealt = nodes.unionByName(visits, allowMissingColumns=True).repartitionById(n_tasks, "task")
+
+    search_shards = partial(_search_shards, k=k, beam=max(beam, k + 1), block_rows=block_rows)
+    ordered = dealt.sortWithinPartitions("shard", "node", "id")
+    matches = ordered.mapInArrow(search_shards, "query_id bigint, vec_id bigint, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return matches.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
@@ -118,28 +123,51 @@ def _build_shard(rows: pa.Table, shape: GraphShape) -> pa.Table:
     )
 
 
-def _search_tile(shard: pa.Table, block: pa.Table, k: int, beam: int) -> pa.Table:
-    if not shard.num_rows or not block.num_rows:
-        return _MATCHES.empty_table()
-    shard, block = shard.sort_by("node"), block.sort_by("id")
-    vectors, edges = _padded(shard["vector"], 0), _padded(shard["neighbours"], -1)
-    entries = np.flatnonzero(shard["is_entry"].to_numpy())
-    node_ids = shard["ids"].combine_chunks()
-    ids, id_bounds = node_ids.flatten().to_numpy(), texts.bounds_of(node_ids.value_lengths().to_numpy())
+def _search_shards(batches: Iterable[pa.RecordBatch], k: int, beam: int, block_rows: int) -> Iterator[pa.RecordBatch]:
+    """Load the shards, whose rows come first, and then give each query's best matches among them all."""
+    shards = []
+    for number, parts in groupby(_runs_of_one_shard(batches), lambda part: part["shard"][0].as_py()):
+        if number != _AFTER_SHARDS:
+            shards.append(_Shard(pa.Table.from_batches(parts)))
+        elif shards:
+            for block in (part.slice(first, block_rows) for part in parts for first in range(0, len(part), block_rows)):
+                found = zip(*(shard.best_matches(pa.table(block), k, beam) for shard in shards))
+                rows, ids, scores = map(np.concatenate, found)
+                best = _best_per_row(rows, ids, scores, k)
+                yield pa.record_batch([block["id"].take(rows[best]), ids[best], scores[best]], _MATCHES)
+
+
+def _runs_of_one_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        starts = np.flatnonzero(np.diff(batch["shard"].to_numpy().astype(np.int64), prepend=-1))
+        yield from (batch[start:stop] for start, stop in pairwise([*starts.tolist(), len(batch)]))
+
 
-    def best_matches(part: pa.Table) -> pa.RecordBatch:
-        query_ids = part["id"].to_numpy()
-        queries = _padded(part["vector"], 0, vectors.shape[1])[:, : vectors.shape[1]]
-        nodes, scores = pruned_graph.beam_search(vectors, edges, entries, queries, beam)
+def _best_per_row(rows: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
+    """The places of each row's ``k`` highest scores, with ties to the smaller id."""
+    return np.lexsort([ids, -scores, rows])[texts.ranges(0, np.bincount(rows)) < k]
+
+
+class _Shard:
+    """A graph in memory, from its rows of the index in the order of their nodes."""
+
+    def __init__(self, nodes: pa.Table):
+        self.vectors, self.edges = _padded(nodes["vector"], 0), _padded(nodes["neighbours"], -1)
+        self.entries = np.flatnonzero(nodes["is_entry"].to_numpy())
+        ids = nodes["ids"].combine_chunks()
+        self.ids, self.id_bounds = np.array(ids.flatten()), texts.bounds_of(ids.value_lengths().to_numpy())
+
+    def best_matches(self, block: pa.Table, k: int, beam: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per match: its query's row in the block, the id that was found, and the score."""
+        query_ids, width = block["id"].to_numpy(), self.vectors.shape[1]
+        queries = _padded(block["vector"], 0, width)[:, :width]
+        nodes, scores = pruned_graph.beam_search(self.vectors, self.edges, self.entries, queries, beam)
         rows, places = np.nonzero(nodes >= 0)
-        n_ids = np.minimum(np.diff(id_bounds)[nodes[rows, places]], k + 1)
-        found = ids[texts.ranges(id_bounds[nodes[rows, places]], n_ids)]
+        n_ids = np.minimum(np.diff(self.id_bounds)[nodes[rows, places]], k + 1)
+        found = self.ids[texts.ranges(self.id_bounds[nodes[rows, places]], n_ids)]
         others = found != np.repeat(query_ids[rows], n_ids)
         rows, places, found = np.repeat(rows, n_ids)[others], np.repeat(places, n_ids)[others], found[others]
-        best = np.lexsort([found, -scores[rows, places], rows])[texts.ranges(0, np.bincount(rows)) < k]
+        best = _best_per_row(rows, found, scores[rows, places], k)
         # Summed strictly from left to right, so that equal vectors tie exactly in whichever shards they lie.
-        exact = np.cumsum(queries[rows[best]] * vectors[nodes[rows[best], places[best]]], axis=1)[:, -1]
-        return pa.record_batch([query_ids[rows[best]], found[best], exact], _MATCHES)
-
-    parts = (block.slice(first, _QUERIES_AT_ONCE) for first in range(0, block.num_rows, _QUERIES_AT_ONCE))
-    return pa.Table.from_batches(map(best_matches, parts), _MATCHES)
+        exact = np.cumsum(queries[rows[best]] * self.vectors[nodes[rows[best], places[best]]], axis=1)[:, -1]
+        return rows[best], found[best], exact

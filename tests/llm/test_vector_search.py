@@ -45,6 +45,21 @@ def test_recall_over_several_shards_and_blocks_of_a_saved_index(spark, tmp_path,
     assert recall(found, vectors, range(0, 6000, 50)) > 0.95
 
 
+def test_a_task_with_many_shards_finds_what_a_task_for_each_does(spark, monkeypatch):
+    vectors = np.random.default_rng(1).normal(size=(900, 8)).astype(np.float32)
+    rows = table(spark, enumerate(vectors.tolist()), VECTORS)
+    index, asked = build_index(rows, shard_rows=150), rows.where("vec_id % 10 = 0")
+    monkeypatch.setattr("onwing.cluster.task_slots", lambda spark: 1)
+    together, apart = search(index, asked, block_rows=7), search(index, asked, task_bytes=1)
+    # Batches that end inside shards, and hold both nodes and queries.
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 64)
+    try:
+        assert sorted(together.collect()) == sorted(apart.collect())
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert recall(together.toPandas(), vectors, range(0, 900, 10)) > 0.99
+
+
 def test_pruning_prefers_a_new_direction_to_a_second_edge_the_same_way():
     angles = np.array([0, 0.1, 0.11, 0.12, -0.5])
     points = np.column_stack([np.cos(angles), np.sin(angles)]).astype(np.float32)
