@@ -37,7 +37,7 @@ def plan_packing(histogram: np.ndarray, capacity: int) -> Counter[Pattern]:
     draw = np.random.default_rng(0)
     remaining = np.pad(histogram.astype(np.int64), (0, capacity + 1 - len(histogram)))
     fewest_possible = -(-int(remaining @ np.arange(capacity + 1)) // capacity)
-    fixed, best = Counter(), None
+    fixed, best, greedy = Counter(), None, best_fit(Counter(), remaining)
     for _ in range(_ROUNDINGS):
         if not remaining.any() or (best is not None and best.total() == fewest_possible):
             break
@@ -48,7 +48,8 @@ def plan_packing(histogram: np.ndarray, capacity: int) -> Counter[Pattern]:
             completed = best_fit(fixed + taken, left)
             best = completed if best is None or completed.total() <= best.total() else best
         fixed, remaining = fixed + taken, left
-    return best or fixed
+    # With few pieces of each length, rounding can lose more than the program gains.
+    return min(best or fixed, greedy, key=Counter.total)
 
 
 @dataclass(frozen=True)

@@ -18,6 +18,7 @@ from onwing import cluster
 from onwing.llm import texts, tokenizing
 from onwing.llm.configuration_lp import Pattern, plan_packing
 from onwing.llm.workspace import retain
+from onwing.operators.skew import HeavyKeys
 
 SEQUENCE_TOKENS = 2048
 ID_BYTES = 4
@@ -62,12 +63,16 @@ def cut_into_pieces(
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Add to each piece its ``sequence_id`` and its ``offset`` there. Both count from 0 and leave no gaps.
 
-    Only ``length`` is read, which must be from 1 to ``capacity``. Every row gets a place of its own, repeats too.
+    ``length`` must be from 1 to ``capacity``. Every row gets a place of its own, repeats too. Pieces of equal length
+    take their places in the order of a hash of all their columns, however the input is ordered or partitioned.
     """
     spark = pieces.sparkSession
-    # The lots are stored with the rows, so a task that is rerun later sees the same ones.
-    lots = F.xxhash64(F.monotonically_increasing_id()).alias("lot")
-    stored = retain(pieces.select(F.col("length").cast("long"), lots, F.struct("*").alias("whole"))).table
+    whole = F.struct("*")
+    # Spark hashes no maps.
+    lot = F.xxhash64(F.to_json(whole) if "map<" in pieces.schema.simpleString() else whole).alias("lot")
+    # The serial numbers are stored with the rows, so a task that is rerun later sees the same ones.
+    serial = F.xxhash64(F.monotonically_increasing_id()).alias("serial")
+    stored = retain(pieces.select(F.col("length").cast("long"), lot, serial, whole.alias("whole"))).table
     histogram = _histogram(stored, capacity)
     slots, page_sizes = _slot_table(spark, plan_packing(histogram, capacity), histogram)
 
@@ -119,11 +124,17 @@ def _slot_table(spark: SparkSession, plan: Counter[Pattern], histogram: np.ndarr
 
 
 def _with_ranks(pieces: DataFrame, histogram: np.ndarray) -> DataFrame:
-    """Number the pieces of each length from 0. A frequent length is dealt into groups that are ranked apart."""
+    """Number the pieces of each length from 0. A frequent length is cut into ranges of lots that are ranked apart.
+
+    A row with too many repeats for one task gets consecutive groups of its own, after those ranges.
+    """
     n_pieces = max(int(histogram.sum()), 1)
     group_rows = n_pieces / (_GROUPS_PER_PARTITION * cluster.shuffle_width(pieces.sparkSession, n_pieces))
     n_groups = _by_length(np.ceil(histogram / group_rows))
-    grouped = pieces.withColumn("group", F.pmod("lot", n_groups))
+    lot_range = F.floor((F.col("lot") / 2.0**64 + 0.5) * n_groups)
+    own_group = F.expr("array(1, lot, pmod(serial, n_parts))")
+    group = F.when(F.col("n_parts") > 1, own_group).otherwise(F.array(F.lit(0), lot_range))
+    grouped = HeavyKeys.find(pieces, ["lot"]).with_piece_counts(pieces, ["lot"], "n_parts").withColumn("group", group)
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("group")) - F.col("count")
     # One row per length, plus a few per shuffle partition.
     group_starts = F.broadcast(grouped.groupBy("length", "group").count().withColumn("earlier", earlier))

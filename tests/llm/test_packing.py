@@ -130,3 +130,21 @@ def test_an_empty_table_and_pieces_that_cannot_fit(spark, tokenizer_path):
     assert packing.pack_pieces(packing.cut_into_pieces(table(spark, []), tokenizer_path)).collect() == []
     with pytest.raises(ValueError, match="2 pieces have no length"):
         packing.pack_pieces(table(spark, [(5,), (21,), (None,)], "length int"), capacity=20)
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_a_plan_is_never_worse_than_best_fit(seed):
+    histogram = np.bincount(np.random.default_rng(seed).integers(1, 2049, 1500), minlength=2049)
+    assert plan_packing(histogram, 2048).total() <= best_fit(Counter(), histogram).total()
+
+
+def test_equal_lengths_get_the_same_places_however_the_rows_arrive(spark, tight_limits):
+    rows = [(number, 1 + number % 3, {"part": 1}) for number in range(200)] + [(None, 2, None)] * 400
+    pieces = table(spark, rows, "doc_id bigint, length int, notes map<string, int>")
+    first, second = (
+        sorted(packing.pack_pieces(own, 8).select("sequence_id", "offset", "length", "doc_id").collect())
+        for own in (pieces.coalesce(1), pieces.repartition(3))
+    )
+    assert first == second and Counter(row.doc_id for row in first) == Counter(row[0] for row in rows)
+    ends = {(row.sequence_id, row.offset + row.length) for row in first}
+    assert len({row[:2] for row in first}) == len(rows) and all(row[:2] in ends for row in first if row.offset)
