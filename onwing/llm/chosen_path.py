@@ -73,9 +73,9 @@ class Forest:
 
 
 def candidate_links(sets: Stored, forest: Forest, work: Workspace) -> DataFrame:
-    """Links (``a``, ``b``) that connect every candidate pair among ``sets``, which has ``set_id`` and ``tokens``.
+    """Links (``node``, ``a``, ``b``) that cover every candidate pair of ``sets``, which has ``set_id`` and ``tokens``.
 
-    A node gives fewer links than it has sets.
+    The sets that a node proposes to each other are all linked to the same ``a``, so it gives one link per set at most.
     """
     signatures = sets.table.select("set_id", "tokens")
     in_roots = signatures.withColumn("node", F.expr(f"explode(sequence(1L, {forest.trees(sets.n_rows)}L))"))
@@ -94,14 +94,13 @@ def candidate_links(sets: Stored, forest: Forest, work: Workspace) -> DataFrame:
         shared = _shared_nodes(_descend(branching, forest), work)
         leaves.append(shared.where(is_leaf))
         large = shared.where(~is_leaf)
-    to_leaders = reduce(DataFrame.unionByName, dense, large).selectExpr("leader AS a", "set_id AS b")
+    to_leaders = reduce(DataFrame.unionByName, dense, large).selectExpr("node", "leader AS a", "set_id AS b")
     return _compare_leaves(reduce(DataFrame.unionByName, leaves), signatures, forest).union(to_leaders)
 
 
-def links_to_roots(ids: np.ndarray, roots: np.ndarray) -> pa.RecordBatch:
-    """A link from each item to its root, which is given as an index into ``ids``."""
-    others = roots != np.arange(len(roots))
-    return pa.record_batch({"a": ids[roots[others]], "b": ids[others]})
+def links_to_roots(ids: np.ndarray, roots: np.ndarray, **labels: np.ndarray) -> pa.RecordBatch:
+    """Each item's ``labels`` and a link to its root, which is given as an index into ``ids``."""
+    return pa.record_batch({**labels, "a": ids[roots], "b": ids}).filter(roots != np.arange(len(roots)))
 
 
 def _descend(placed: DataFrame, forest: Forest) -> DataFrame:
@@ -141,6 +140,7 @@ def _compare_leaves(leaves: DataFrame, signatures: DataFrame, forest: Forest) ->
         for batch in batches:
             ids, tokens = batch["sets"].flatten().flatten()
             bounds = texts.bounds_of(batch["sets"].value_lengths().to_numpy())
-            yield links_to_roots(ids.to_numpy(), shingles.roots_by_tokens(as_matrix(tokens), bounds, min_agreement))
+            roots = shingles.roots_by_tokens(as_matrix(tokens), bounds, min_agreement)
+            yield links_to_roots(ids.to_numpy(), roots, node=np.repeat(batch["leaf"].to_numpy(), np.diff(bounds)))
 
-    return filled.select("sets").mapInArrow(compare, "a bigint, b bigint")
+    return filled.mapInArrow(compare, "node bigint, a bigint, b bigint")

@@ -1,10 +1,12 @@
 """Near-duplicate documents: connected components of the pairs whose word-shingle sets are similar.
 
 1. Documents with equal sets are folded into one, so any number of exact copies costs one row.
-2. Chosen-path trees over MinHash signatures join the distinct sets into groups of candidates.
-3. Within each group, links are confirmed on the whole sets, in tiles of bounded size.
+2. The nodes of chosen-path trees over MinHash signatures propose candidates among the distinct sets.
+3. Links are confirmed on the whole sets, in tiles of bounded size. Connected candidates form a *group* and share
+   their first tiles, so that a text travels once however many trees propose it.
 
-Only the texts of candidates are shuffled. Shingles and sets are identified by 64-bit hashes.
+As long as the candidates' ids can be broadcast, only their texts are shuffled; beyond that, all texts are, once.
+Shingles and sets are identified by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -48,7 +50,7 @@ def find_near_duplicates(
 
     ``component_id`` is the smallest id that links lead to, the document's own included, and ``kept`` says that it
     is the document's own. A text that is null or has no word is linked with nothing. Repeated rows each get the
-    same result. A component's id is null only if all its documents' ids are.
+    same result. A component's id is null only if all its documents' ids are. Texts of any length are compared whole.
     """
     labelled = _with_keepers(docs, similarity, id_column, text_column)
     own, smallest = F.col(DOCUMENT)["id"], F.col("keeper")["id"]
@@ -82,6 +84,32 @@ def drop_near_duplicates(
     return apply_findings(docs, identity(id_column, text_column), surplus, thin)
 
 
+def drop_remnants(
+    docs: DataFrame,
+    originals: DataFrame,
+    similarity: DocumentSimilarity = DocumentSimilarity(),
+    id_column: str = "doc_id",
+    text_column: str = "text",
+) -> DataFrame:
+    """Drop what is left of near copies whose shared passages have been cut, so that they no longer look alike.
+
+    ``originals`` has the uncut texts. A row goes if its text has changed, and its original lies in one component with
+    that of a smaller id in ``docs``. A row stays if its id is null, or has no original or several different ones.
+    Repeated rows share their fate, and all columns are kept.
+    """
+    key = identity(id_column, text_column)
+    by_id = _with_keepers(originals, similarity, id_column, text_column).groupBy(f"{DOCUMENT}.id")
+    hashes = [F.expr(f"{extreme}({DOCUMENT}.text_hash) AS {extreme}_hash") for extreme in ("min", "max")]
+    with Workspace(docs.sparkSession) as work:
+        uncut = work.store(by_id.agg(F.min("keeper.id").alias("component"), *hashes).where("min_hash = max_hash"))
+        keys = work.store(docs.select(key, F.col(id_column).alias("id")).distinct()).table
+        present = work.store(uncut.attach_to(keys, "id", [DOCUMENT])).table
+        smallest = present.groupBy("component").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
+        copies = work.store(smallest.where("first_id != last_id")).attach_to(present, "component", [DOCUMENT])
+        remnants = retain(copies.where(f"id != first_id AND {DOCUMENT}.text_hash != min_hash").select(DOCUMENT))
+    return apply_findings(docs, key, remnants, lambda rows, finding: rows.where(finding.isNull()))
+
+
 def _with_keepers(docs: DataFrame, similarity: DocumentSimilarity, id_column: str, text_column: str) -> DataFrame:
     """Each row's ``document`` and ``n_shingles``, and as ``keeper`` the smallest document of its component."""
     keyed = docs.select(identity(id_column, text_column), F.col(text_column).alias("text"))
@@ -94,8 +122,9 @@ def _with_keepers(docs: DataFrame, similarity: DocumentSimilarity, id_column: st
         rows = work.store(keyed.select(DOCUMENT, sketch("text").alias("sketch")).select(DOCUMENT, "sketch.*")).table
         by_set = rows.where("n_shingles > 0").groupBy("set_id")
         sets = work.store(by_set.agg(F.min(DOCUMENT).alias(DOCUMENT), F.first("tokens").alias("tokens")))
-        groups = union_find.connected_components(chosen_path.candidate_links(sets, similarity, work), work)
-        roots = _confirmed_components(_candidate_texts(keyed, sets, groups, work), similarity, work)
+        proposals = work.store(chosen_path.candidate_links(sets, similarity, work)).table
+        groups = union_find.connected_components(proposals, work)
+        roots = _confirmed_components(_candidate_texts(keyed, sets, groups, work), proposals, similarity, work)
 
         components = union_find.find(rows.drop("tokens"), "set_id", roots)
         by_component = components.where("n_shingles > 0").groupBy("set_id")
@@ -112,11 +141,13 @@ def _candidate_texts(keyed: DataFrame, sets: Stored, groups: Stored, work: Works
     return work.store(keyed.join(wanted.join_side, DOCUMENT).drop(DOCUMENT).distinct()).table
 
 
-def _confirmed_components(candidates: DataFrame, similarity: DocumentSimilarity, work: Workspace) -> Stored:
-    """The components that comparing all pairs of each group would give.
+def _confirmed_components(
+    candidates: DataFrame, proposals: DataFrame, similarity: DocumentSimilarity, work: Workspace
+) -> Stored:
+    """Components of exact links, which hold every similar pair that a node proposed.
 
     A small group is one tile. A large one is first dealt into blocks twice over, which joins any large family of
-    copies in linear time. Only the documents outside the group's main component then need to meet all others.
+    copies in linear time. Only proposed pairs that are then still in different components need to meet.
     """
     n_blocks = _blocks_for(F.count("*"), F.sum(F.octet_length("text")), similarity)
     large = work.store(candidates.groupBy("group").agg(n_blocks.alias("blocks")).where("blocks > 1"))
@@ -127,11 +158,13 @@ def _confirmed_components(candidates: DataFrame, similarity: DocumentSimilarity,
     if not large.n_rows:
         return roots
 
-    labelled = union_find.find(sized.where("blocks > 1"), "set_id", roots, into="component")
-    divided = work.store(_divided_groups(labelled, similarity))
-    if not divided.n_rows:
+    in_large = sized.where("blocks > 1")
+    measured = in_large.selectExpr("set_id", "group", "octet_length(text) AS size")
+    circles = _open_circles(union_find.find(measured, "set_id", roots, into="component"), proposals, similarity, work)
+    if not circles.n_rows:
         return roots
-    further = _links_in_tiles(_stray_tiles(divided.attach_to(labelled, "group", ["set_id"])), similarity)
+    filled = in_large.select("set_id", "text").join(circles.join_side, "set_id")
+    further = _links_in_tiles(_stray_tiles(filled), similarity)
     return union_find.connected_components(further.union(union_find.as_links(roots)), work)
 
 
@@ -140,23 +173,51 @@ def _blocks_for(n_documents: Column, n_bytes: Column, similarity: DocumentSimila
     return F.least(F.ceil(needed), n_documents)
 
 
-def _divided_groups(labelled: DataFrame, similarity: DocumentSimilarity) -> DataFrame:
-    """For the groups with several components: the ``main`` one, and how many blocks the others fill."""
-    sizes = labelled.groupBy("group", "component").agg(F.expr("count(*) AS n"), F.expr("sum(octet_length(text)) size"))
-    totals = sizes.groupBy("group").agg(
-        F.expr("max(struct(n, size, component)) AS largest"), F.expr("sum(n) AS n"), F.expr("sum(size) AS size")
+def _open_circles(labelled: DataFrame, proposals: DataFrame, similarity: DocumentSimilarity, work: Workspace) -> Stored:
+    """The members of each ``circle`` of sets that must still meet each other.
+
+    The sets that one node proposed to each other are a circle, so the far ends of a chain of candidates never meet.
+    Where a group's circles overlap so much that they hold more pairs than the group does, it is one circle instead.
+    """
+    proposed = proposals.selectExpr("xxhash64(node, a) AS circle", "explode(array(a, b)) AS set_id").distinct()
+    whole_groups = labelled.withColumn("circle", F.col("group"))
+    members = work.store(proposed.join(labelled, "set_id").unionByName(whole_groups)).table
+    divided = work.store(_divided_circles(members, similarity)).table
+    plans = work.store(divided.groupBy("group").agg(F.expr("sum(if(is_whole, pairs, -pairs)) <= 0 AS take_whole")))
+    chosen = plans.attach_to(divided, "group", ["circle"]).where("is_whole = take_whole")
+    layouts = work.store(chosen.select("circle", "main", "blocks", "stray_blocks"))
+    return work.store(layouts.attach_to(members.select("circle", "set_id", "component"), "circle", ["set_id"]))
+
+
+def _divided_circles(members: DataFrame, similarity: DocumentSimilarity) -> DataFrame:
+    """For the distinct circles with several components: the ``main`` one, and the blocks that it and the rest fill."""
+    sizes = members.groupBy("group", "circle", "component").agg(
+        F.expr("count(*) AS n"), F.expr("sum(size) AS size"), F.expr("bit_xor(set_id) AS digest")
+    )
+    totals = sizes.groupBy("group", "circle").agg(
+        F.expr("max(struct(n, size, component)) AS largest"),
+        F.expr("sum(n) AS n"),
+        F.expr("sum(size) AS size"),
+        F.expr("bit_xor(digest) AS digest"),
+    )
+    divided = totals.where("n > largest.n").withColumn("is_whole", F.expr("circle = group"))
+    return divided.dropDuplicates(["group", "is_whole", "digest"]).select(
+        "group",
+        "circle",
+        "is_whole",
+        F.expr("largest.component AS main"),
+        F.expr("double(n - largest.n) * n AS pairs"),
+        _blocks_for(F.col("largest.n"), F.col("largest.size"), similarity).alias("blocks"),
+        _blocks_for(F.expr("n - largest.n"), F.expr("size - largest.size"), similarity).alias("stray_blocks"),
     )
-    stray_blocks = _blocks_for(F.expr("n - largest.n"), F.expr("size - largest.size"), similarity)
-    divided = totals.where("n > largest.n")
-    return divided.select("group", F.expr("largest.component AS main"), stray_blocks.alias("stray_blocks"))
 
 
 def _stray_tiles(rows: DataFrame) -> DataFrame:
-    """Put each block of documents outside the main component into a ``tile`` with every block of its group."""
+    """Put each block of documents outside the main component into a ``tile`` with every block of its circle."""
     block = "if(component = main, stray_blocks + pmod(set_id, blocks), pmod(set_id, stray_blocks)) AS block"
     partner = "explode(sequence(0, stray_blocks - 1 + if(component = main, 0, blocks))) AS partner"
-    paired = rows.selectExpr("group", "set_id", "text", block, partner)
-    return paired.withColumn("tile", F.expr("xxhash64(group, least(block, partner), greatest(block, partner))"))
+    paired = rows.selectExpr("circle", "set_id", "text", block, partner)
+    return paired.withColumn("tile", F.expr("xxhash64(circle, least(block, partner), greatest(block, partner))"))
 
 
 def _links_in_tiles(tiled: DataFrame, similarity: DocumentSimilarity) -> DataFrame:

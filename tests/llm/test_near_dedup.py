@@ -3,8 +3,8 @@ from contextlib import nullcontext
 
 import pytest
 
-from onwing.llm import queries, queries_sql
-from onwing.llm.near_dedup import DocumentSimilarity, drop_near_duplicates, find_near_duplicates
+from onwing.llm import near_dedup, queries, queries_sql
+from onwing.llm.near_dedup import DocumentSimilarity, drop_near_duplicates, drop_remnants, find_near_duplicates
 from tests.llm.support import (
     brute_force_roots,
     made_up_text,
@@ -63,6 +63,45 @@ def test_hot_groups_give_the_components_of_comparing_all_pairs(spark, huge):
     assert found == [(number, len(sets[number]), root, root == number) for number, root in enumerate(roots)]
 
 
+def test_a_chain_of_candidates_is_confirmed_node_by_node(spark, monkeypatch):
+    """Excerpts of one text that overlap the next by 0.82, or every tenth time by 0.90, are one group of candidates."""
+    n_excerpts, n_pairs, compare = 2000, [], near_dedup._links_in_tiles
+    words = made_up_words(10 * n_excerpts + 104, "excerpts")
+    starts = [10 * number - 5 * (number // 10) for number in range(n_excerpts)]
+
+    def count_and_compare(tiled, similarity):
+        n_pairs.append(tiled.groupBy("tile").count().selectExpr("sum(count * (count - 1) / 2)").first()[0])
+        return compare(tiled, similarity)
+
+    monkeypatch.setattr(near_dedup, "_links_in_tiles", count_and_compare)
+    docs = table(spark, enumerate(" ".join(words[start : start + 104]) for start in starts))
+    dropped = find_near_duplicates(docs, DocumentSimilarity(block_documents=16)).where("NOT kept")
+    assert sorted(dropped.select("doc_id", "component_id").collect()) == [(n, n - 1) for n in range(10, n_excerpts, 10)]
+    assert len(n_pairs) == 2 and sum(n_pairs) < 50 * n_excerpts
+
+
+def test_only_cut_copies_of_a_document_that_is_still_there_are_remnants(spark):
+    shared, orphaned = made_up_text(100, "shared"), made_up_text(100, "orphaned")
+    versions = [
+        (1, f"{shared} menu", shared),
+        (2, f"{shared} edit", "edit"),
+        (2, f"{shared} edit", "edit"),
+        (3, shared, shared),
+        (4, f"menu {made_up_text(9, 4)}", made_up_text(9, 4)),
+        (6, f"{orphaned} menu", orphaned),
+        (7, f"{orphaned} edit", None),
+        (8, shared, "one id"),
+        (8, orphaned, "for two texts"),
+        (9, None, ""),
+        (None, shared, "nameless"),
+    ]
+    originals = table(spark, [(5, orphaned), *(row[:2] for row in versions)])
+    docs = with_clashing_columns(table(spark, [*(row[::2] for row in versions), (10, "new")]))
+    kept = drop_remnants(docs, with_clashing_columns(originals))
+    assert kept.columns == docs.columns
+    assert sorted(row.doc_id or 99 for row in kept.collect()) == [1, 3, 4, 6, 8, 8, 9, 10, 99]
+
+
 def test_pairs_at_the_threshold_are_linked_and_those_just_below_are_not(spark):
     """A text of 104 words has 100 shingles, of which its first 89 words have 85."""
     rows = []
