@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences, in five stages that each work on all that the last one kept.
 
 A stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus's tables. All but the last
-return the columns that they were given. Any column may hold nulls, and an empty table passes through.
+return the columns that they were given. Any column may hold nulls, and an empty table passes through. Every stage
+reads whole texts, however long, and takes extra columns of any name. Repeats of a row share one fate until the
+near-duplicate stage, which keeps one of them.
 """
 
 from __future__ import annotations
@@ -36,8 +38,12 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the smallest id, of each group of documents that are linked by a similarity of 0.8."""
-    return near_dedup.drop_near_duplicates(docs, NEAR_DUPLICATES)
+    """Keep one row, with the smallest id, of each group of documents that are linked by a similarity of 0.8.
+
+    The line stage leaves only the edited lines of a near copy, so a document that it cut is also judged as it was.
+    """
+    whole = near_dedup.drop_remnants(docs, read_corpus_table(spark, sf_dir, "documents"), NEAR_DUPLICATES)
+    return near_dedup.drop_near_duplicates(whole, NEAR_DUPLICATES)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
