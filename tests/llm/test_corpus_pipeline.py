@@ -18,6 +18,7 @@ def write_corpus(spark, folder, rows):
 def test_each_stage_removes_what_is_planted_for_it_and_nothing_else(spark, tmp_path):
     words, own = made_up_words(300, "original"), made_up_text(30, "own")
     rewrapped = "\n".join([with_edits(words[:150], 2, random.Random(0)), " ".join(words[150:])])
+    lines = [made_up_text(12, f"line {number}") for number in range(30)]
     texts = {
         1: " ".join(words) + "\nSubscribe now",
         2: None,
@@ -27,6 +28,8 @@ def test_each_stage_removes_what_is_planted_for_it_and_nothing_else(spark, tmp_p
         6: " ".join(words),
         7: rewrapped,
         8: f"{made_up_text(40, 'leak')} {PASSAGE.upper()}",
+        10: "\n".join(lines),
+        11: "\n".join([*lines[:15], made_up_text(12, "edited line"), *lines[16:]]),
         9: made_up_text(30_000, "long"),
     }
     rows = [(doc_id, text, "xx", "web", len(text or "")) for doc_id, text in texts.items()]
@@ -35,16 +38,16 @@ def test_each_stage_removes_what_is_planted_for_it_and_nothing_else(spark, tmp_p
 
     outputs = {name: pd.read_parquet(tmp_path / "out" / name) for name, _ in corpus_pipeline.STAGES[:-1]}
     assert {name: sorted(kept.doc_id.fillna(0)) for name, kept in outputs.items()} == {
-        "language_id": [0, 1, 5, 6, 7, 8, 9, 9],
-        "line_dedup": [0, 1, 5, 7, 8, 9, 9],
-        "near_dedup": [0, 1, 5, 8, 9],
-        "decontamination": [0, 1, 5, 9],
+        "language_id": [0, 1, 5, 6, 7, 8, 9, 9, 10, 11],
+        "line_dedup": [0, 1, 5, 7, 8, 9, 9, 10, 11],
+        "near_dedup": [0, 1, 5, 8, 9, 10],
+        "decontamination": [0, 1, 5, 9, 10],
     }
     columns = list(pd.read_parquet(tmp_path / "documents.parquet").columns)
     assert all(list(kept.columns) == columns for kept in outputs.values())
     clean = outputs["decontamination"].set_index("doc_id")
     assert list(clean.text[[1, 5, 9]]) == [texts[1], own, texts[9]] and clean.n_chars[5] == len(own)
-    assert set(packed.doc_id.fillna(0)) == {0, 1, 5, 9} and (packed.ids.map(len) == 4 * packed.length).all()
+    assert set(packed.doc_id.fillna(0)) == {0, 1, 5, 9, 10} and (packed.ids.map(len) == 4 * packed.length).all()
 
 
 @pytest.mark.parametrize("rows", [[], [(None, None, None, None, None)]], ids=["no rows", "only nulls"])
