@@ -52,7 +52,7 @@ def find_near_duplicates(
     is the document's own. A text that is null or has no word is linked with nothing. Repeated rows each get the
     same result. A component's id is null only if all its documents' ids are. Texts of any length are compared whole.
     """
-    labelled = _with_keepers(docs, similarity, id_column, text_column)
+    labelled = _with_keepers(_keyed(docs, id_column, text_column), similarity)
     own, smallest = F.col(DOCUMENT)["id"], F.col("keeper")["id"]
     kept = own.eqNullSafe(smallest)
     return labelled.select(own.alias(id_column), "n_shingles", smallest.alias("component_id"), kept.alias("kept"))
@@ -63,13 +63,26 @@ def drop_near_duplicates(
     similarity: DocumentSimilarity = DocumentSimilarity(),
     id_column: str = "doc_id",
     text_column: str = "text",
+    originals: DataFrame | None = None,
 ) -> DataFrame:
     """Keep exactly one row, with all its columns, of each component of :func:`find_near_duplicates`.
 
     It has the smallest id. Among several such rows the hash of the text decides, and then the other columns.
+
+    Near copies no longer look alike once their shared passages have been cut. Given the uncut ``originals``, a row
+    whose text has changed takes part with both texts, and stays only if it comes first with both. A null id has no
+    original, and neither has an id with several different ones.
     """
-    labelled = _with_keepers(docs, similarity, id_column, text_column)
-    counted = labelled.groupBy(DOCUMENT, (F.col(DOCUMENT) == F.col("keeper")).alias("kept")).count()
+    versions = _keyed(docs, id_column, text_column).withColumn("uncut", F.lit(False))
+    if originals is not None:
+        versions = versions.unionByName(_uncut_versions(versions, _keyed(originals, id_column, text_column)))
+    marked = versions.select(F.col(DOCUMENT).withField("uncut", F.col("uncut")).alias(DOCUMENT), "text")
+    own, keeper = (F.col(name).dropFields("uncut") for name in (DOCUMENT, "keeper"))
+    labelled = _with_keepers(marked, similarity)
+    verdicts = labelled.select(own.alias(DOCUMENT), keeper.alias("keeper"), f"{DOCUMENT}.uncut")
+    counted = verdicts.groupBy(DOCUMENT).agg(
+        F.expr(f"every({DOCUMENT} = keeper) AS kept"), F.expr("count_if(NOT uncut) AS count")
+    )
     surplus = retain(counted.where("NOT kept OR count > 1").drop("count"))
 
     def thin(rows: DataFrame, finding: Column) -> DataFrame:
@@ -84,41 +97,29 @@ def drop_near_duplicates(
     return apply_findings(docs, identity(id_column, text_column), surplus, thin)
 
 
-def drop_remnants(
-    docs: DataFrame,
-    originals: DataFrame,
-    similarity: DocumentSimilarity = DocumentSimilarity(),
-    id_column: str = "doc_id",
-    text_column: str = "text",
-) -> DataFrame:
-    """Drop what is left of near copies whose shared passages have been cut, so that they no longer look alike.
+def _keyed(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    return docs.select(identity(id_column, text_column), F.col(text_column).alias("text"))
 
-    ``originals`` has the uncut texts. A row goes if its text has changed, and its original lies in one component with
-    that of a smaller id in ``docs``. A row stays if its id is null, or has no original or several different ones.
-    Repeated rows share their fate, and all columns are kept.
-    """
-    key = identity(id_column, text_column)
-    by_id = _with_keepers(originals, similarity, id_column, text_column).groupBy(f"{DOCUMENT}.id")
-    hashes = [F.expr(f"{extreme}({DOCUMENT}.text_hash) AS {extreme}_hash") for extreme in ("min", "max")]
-    with Workspace(docs.sparkSession) as work:
-        uncut = work.store(by_id.agg(F.min("keeper.id").alias("component"), *hashes).where("min_hash = max_hash"))
-        keys = work.store(docs.select(key, F.col(id_column).alias("id")).distinct()).table
-        present = work.store(uncut.attach_to(keys, "id", [DOCUMENT])).table
-        smallest = present.groupBy("component").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
-        copies = work.store(smallest.where("first_id != last_id")).attach_to(present, "component", [DOCUMENT])
-        remnants = retain(copies.where(f"id != first_id AND {DOCUMENT}.text_hash != min_hash").select(DOCUMENT))
-    return apply_findings(docs, key, remnants, lambda rows, finding: rows.where(finding.isNull()))
-
-
-def _with_keepers(docs: DataFrame, similarity: DocumentSimilarity, id_column: str, text_column: str) -> DataFrame:
+
+def _uncut_versions(keyed: DataFrame, originals: DataFrame) -> DataFrame:
+    """The original ``text`` of each ``document`` that differs from it."""
+    named = originals.selectExpr(f"{DOCUMENT}.id", f"{DOCUMENT}.text_hash", "text")
+    hashes = named.groupBy("id").agg(F.min("text_hash").alias("uncut_hash"), F.max("text_hash").alias("other_hash"))
+    with Workspace(keyed.sparkSession) as work:
+        unambiguous = work.store(hashes.where("uncut_hash = other_hash").drop("other_hash"))
+        paired = unambiguous.attach_to(keyed.select(DOCUMENT, f"{DOCUMENT}.id"), "id", [DOCUMENT])
+        changed = retain(paired.where(f"{DOCUMENT}.text_hash != uncut_hash").select("id", DOCUMENT).distinct())
+    return changed.attach_to(named, "id", ["text_hash"]).selectExpr(DOCUMENT, "text", "true AS uncut")
+
+
+def _with_keepers(keyed: DataFrame, similarity: DocumentSimilarity) -> DataFrame:
     """Each row's ``document`` and ``n_shingles``, and as ``keeper`` the smallest document of its component."""
-    keyed = docs.select(identity(id_column, text_column), F.col(text_column).alias("text"))
     sketch = texts.text_function(
-        docs.sparkSession,
+        keyed.sparkSession,
         partial(shingles.sketch, shingle_words=similarity.shingle_words, n_tokens=similarity.n_tokens),
         "struct<n_shingles:bigint,set_id:bigint,tokens:array<smallint>>",
     )
-    with Workspace(docs.sparkSession) as work:
+    with Workspace(keyed.sparkSession) as work:
         rows = work.store(keyed.select(DOCUMENT, sketch("text").alias("sketch")).select(DOCUMENT, "sketch.*")).table
         by_set = rows.where("n_shingles > 0").groupBy("set_id")
         sets = work.store(by_set.agg(F.min(DOCUMENT).alias(DOCUMENT), F.first("tokens").alias("tokens")))

@@ -4,7 +4,7 @@ from contextlib import nullcontext
 import pytest
 
 from onwing.llm import near_dedup, queries, queries_sql
-from onwing.llm.near_dedup import DocumentSimilarity, drop_near_duplicates, drop_remnants, find_near_duplicates
+from onwing.llm.near_dedup import DocumentSimilarity, drop_near_duplicates, find_near_duplicates
 from tests.llm.support import (
     brute_force_roots,
     made_up_text,
@@ -80,7 +80,7 @@ def test_a_chain_of_candidates_is_confirmed_node_by_node(spark, monkeypatch):
     assert len(n_pairs) == 2 and sum(n_pairs) < 50 * n_excerpts
 
 
-def test_only_cut_copies_of_a_document_that_is_still_there_are_remnants(spark):
+def test_whole_and_cut_copies_go_if_their_first_document_is_still_there(spark):
     shared, orphaned = made_up_text(100, "shared"), made_up_text(100, "orphaned")
     versions = [
         (1, f"{shared} menu", shared),
@@ -97,9 +97,9 @@ def test_only_cut_copies_of_a_document_that_is_still_there_are_remnants(spark):
     ]
     originals = table(spark, [(5, orphaned), *(row[:2] for row in versions)])
     docs = with_clashing_columns(table(spark, [*(row[::2] for row in versions), (10, "new")]))
-    kept = drop_remnants(docs, with_clashing_columns(originals))
+    kept = drop_near_duplicates(docs, originals=with_clashing_columns(originals))
     assert kept.columns == docs.columns
-    assert sorted(row.doc_id or 99 for row in kept.collect()) == [1, 3, 4, 6, 8, 8, 9, 10, 99]
+    assert sorted(row.doc_id or 99 for row in kept.collect()) == [1, 4, 6, 8, 8, 9, 10, 99]
 
 
 def test_pairs_at_the_threshold_are_linked_and_those_just_below_are_not(spark):
