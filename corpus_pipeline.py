@@ -42,8 +42,8 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     The line stage leaves only the edited lines of a near copy, so a document that it cut is also judged as it was.
     """
-    whole = near_dedup.drop_remnants(docs, read_corpus_table(spark, sf_dir, "documents"), NEAR_DUPLICATES)
-    return near_dedup.drop_near_duplicates(whole, NEAR_DUPLICATES)
+    originals = read_corpus_table(spark, sf_dir, "documents")
+    return near_dedup.drop_near_duplicates(docs, NEAR_DUPLICATES, originals=originals)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
