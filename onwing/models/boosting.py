@@ -134,35 +134,46 @@ class _Shard:
         drawn = self.block.folds != np.array(folds, np.int16)[:, None]
         if fraction < 1:
             drawn &= (self.block.keys * multiplier) >> 11 < fraction * 2**53
-        roots = np.broadcast_to(np.arange(len(folds), dtype=np.int32)[:, None], drawn.shape)
+        roots = np.broadcast_to(np.arange(len(folds))[:, None], drawn.shape)
         return replace(self, nodes=roots, drawn=drawn)
 
     def descend(self, trees: Tree) -> _Shard:
-        return replace(self, nodes=trees.step(self.block.inputs, self.nodes, np.arange(len(self.block.labels))))
+        """Move the rows of the nodes that were just split. Low in a leaf-limited tree, those are few."""
+        inputs, moves = self.block.inputs, trees.is_split.take(self.nodes)
+        if 2 * np.count_nonzero(moves) > moves.size:
+            return replace(self, nodes=trees.step(inputs, self.nodes, np.arange(inputs.shape[1])).astype(np.intp))
+        pairs, nodes = np.flatnonzero(moves), self.nodes.copy()
+        nodes.put(pairs, trees.step(inputs, nodes.take(pairs), self._rows_of(pairs)))
+        return replace(self, nodes=nodes)
+
+    def _rows_of(self, pairs: np.ndarray) -> np.ndarray:
+        # NumPy divides by a constant several times faster than it takes a remainder.
+        n_rows = len(self.block.labels)
+        return pairs - pairs // n_rows * n_rows
 
     def settle(self, steps: np.ndarray) -> _Shard:
         return _Shard(self.block, self.columns, self.residuals - steps.take(self.nodes))
 
     def members(self, slot_of_node: np.ndarray) -> list[Members]:
-        slots, n_rows = slot_of_node.take(self.nodes), len(self.block.labels)
-        pairs = np.flatnonzero((slots >= 0) & self.drawn)
+        pairs = np.flatnonzero((slot_of_node >= 0).take(self.nodes) & self.drawn)
         tallies = np.ones(len(pairs), complex)
         tallies.imag = self.residuals.take(pairs)
-        return [Members(self.columns, pairs % n_rows, slots.take(pairs), tallies)]
+        return [Members(self.columns, self._rows_of(pairs), slot_of_node.take(self.nodes.take(pairs)), tallies)]
 
     def measure(self, slot_of_node: np.ndarray, parents: np.ndarray | None, inputs: np.ndarray, n_bins: int) -> _Shard:
         """Histograms of the nodes that have a slot, followed by those of their siblings if they have ``parents``."""
         (members,) = self.members(slot_of_node)
-        measured = np.zeros((slot_of_node.max() + 1, len(inputs), n_bins), complex)
+        n_measured = slot_of_node.max() + 1
+        histograms = np.zeros((n_measured if parents is None else 2 * n_measured, len(inputs), n_bins), complex)
+        measured, others = histograms[:n_measured], histograms[n_measured:]
         firsts = members.slots * (len(inputs) * n_bins)
         for place, number in enumerate(inputs):
             cells = firsts + self.block.inputs[number].take(members.rows)
             np.add.at(measured.ravel()[place * n_bins :], cells, members.tallies)
-        if parents is None:
-            return replace(self, histograms=measured)
-        others = self.histograms[parents] - measured
-        others.imag *= others.real > 0
-        return replace(self, histograms=np.concatenate([measured, others]))
+        if parents is not None:
+            np.subtract(self.histograms[parents], measured, out=others)
+            others.imag *= others.real > 0
+        return replace(self, histograms=histograms)
 
     def errors(self, folds: Sequence[int]) -> list[np.ndarray]:
         return [FoldScore.sums(own, self.block.folds == fold) for own, fold in zip(self.residuals, folds)]
@@ -189,7 +200,8 @@ class _Saplings:
             made = np.flatnonzero((best.gain > 0) & ((best.left + best.right).real >= self.settings.min_split))
             self._split(leaves[made], best, made)
             shards.apply(partial(_Shard.descend, trees=self.trees))
-            parents = made[self._may_be_kept(leaves[made])]
+            has_large_child = np.maximum(best.left.real, best.right.real)[made] >= self.settings.min_split
+            parents = made[has_large_child & self._may_be_kept(leaves[made])]
             lefts, right_is_smaller = self.trees.left[leaves[parents]], (best.right.real < best.left.real)[parents]
             leaves = np.concatenate([lefts + right_is_smaller, lefts + ~right_is_smaller])
         kept = self._kept_splits()

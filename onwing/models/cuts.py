@@ -25,6 +25,8 @@ NO_CUT, EQUAL_LABELS = -1.0, -2.0
 _CELLS_PER_SPAN = 64
 _SPANS_PER_PASS = 16_384
 _ROUNDING_SLACK = 1e-9
+# Histograms are searched about so many bins at a time, which keeps the working arrays in the processor's cache.
+_BINS_TOGETHER = 16_384
 
 
 @dataclass(frozen=True)
@@ -91,12 +93,19 @@ class Cuts(NamedTuple):
 
 def of_histograms(histograms: np.ndarray, inputs: np.ndarray, min_leaf: int) -> Cuts:
     """The best cuts between bins, from tallies by (node, place in ``inputs``, bin). Thresholds are last left bins."""
+    inputs, step = np.broadcast_to(inputs, histograms.shape[:2]), max(1, _BINS_TOGETHER // histograms[0].size)
+    parts = [slice(first, first + step) for first in range(0, len(histograms), step)]
+    found = [_between_bins(histograms[part], inputs[part], min_leaf) for part in parts]
+    return Cuts(*map(np.concatenate, zip(*found)))
+
+
+def _between_bins(histograms: np.ndarray, inputs: np.ndarray, min_leaf: int) -> Cuts:
     nodes, left = np.arange(len(histograms)), histograms.cumsum(axis=-1)
     total = left[:, :1, -1:]
     merits = _merits(left, total.real, _mean(total), min_leaf)
     place, last_left = np.divmod(merits.reshape(len(nodes), -1).argmax(axis=1), histograms.shape[-1])
-    features, chosen = np.broadcast_to(inputs, histograms.shape[:2])[nodes, place], (nodes, place, last_left)
-    return _cuts(features, last_left, merits[chosen], left[chosen], left[nodes, place, -1])
+    chosen = nodes, place, last_left
+    return _cuts(inputs[nodes, place], last_left, merits[chosen], left[chosen], left[nodes, place, -1])
 
 
 def best_cuts(nodes: OpenNodes, inputs: np.ndarray, n_bins: int | None) -> Cuts:
@@ -136,8 +145,12 @@ def _merits(left: np.ndarray, n_rows: np.ndarray, mean: np.ndarray, min_leaf: in
     n_left = np.ascontiguousarray(left.real)
     n_right, excess = n_rows - n_left, left.imag - n_left * mean
     excess *= excess
-    excess /= np.maximum(n_left * n_right, 1)
-    return np.where(np.minimum(n_left, n_right) >= max(min_leaf, 1), excess, NO_CUT)
+    too_small = (n_left < max(min_leaf, 1)) | (n_right < max(min_leaf, 1))
+    n_right *= n_left
+    with np.errstate(divide="ignore", invalid="ignore"):
+        excess /= n_right
+    np.putmask(excess, too_small, NO_CUT)
+    return excess
 
 
 def _cuts(feature: np.ndarray, threshold: np.ndarray, merit: np.ndarray, left: np.ndarray, total: np.ndarray) -> Cuts:

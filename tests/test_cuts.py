@@ -74,7 +74,9 @@ def test_refining_takes_few_passes_over_many_rows():
     assert holder.n_passes <= 7
 
 
-def test_histograms_and_sorting_agree_on_bins():
+@pytest.mark.parametrize("bins_together", [1, 200, 16_384])
+def test_histograms_and_sorting_agree_on_bins(monkeypatch, bins_together):
+    monkeypatch.setattr(cuts, "_BINS_TOGETHER", bins_together)
     members = made_up_members(1)
     members = members._replace(columns=Columns(np.clip(2 * members.columns.values + 8, 0, 15).astype(np.uint8)))
     for by_histograms, by_sorting in zip(search(InPieces(members), 3, 16), search(InOneTask(members), 3, 256)):

@@ -96,8 +96,12 @@ def textbook_boosting(settings):
 
 @pytest.mark.parametrize(
     "shape",
-    [{"max_depth": 3, "min_split": 200, "min_leaf": 60}, {"max_depth": 5, "max_leaves": 9}],
-    ids=["size limits", "best leaf first"],
+    [
+        {"max_depth": 3, "min_split": 200, "min_leaf": 60},
+        {"max_depth": 5, "max_leaves": 9},
+        {"max_depth": 12, "min_split": 300, "min_leaf": 20},
+    ],
+    ids=["size limits", "best leaf first", "branches that end early"],
 )
 def test_boosting_is_the_textbook_algorithm(data, rows, shape):
     settings = GradientBoosting(n_trees=5, learning_rate=0.5, **shape)
