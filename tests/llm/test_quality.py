@@ -20,6 +20,40 @@ def test_features_of_a_text_worked_by_hand():
     assert {name: values[name] for name in expected} == pytest.approx(expected)
 
 
+def tree_on_rows(values, residuals, curvatures, boosting, depth=2):
+    """Each row's Newton step under the best tree on one feature, trying every cut. None if no cut gains enough."""
+
+    def step(rows):
+        return residuals[rows].sum() / (curvatures[rows].sum() + boosting.leaf_penalty)
+
+    def merit(rows):
+        return step(rows) * residuals[rows].sum()
+
+    gains = {cut: merit(values <= cut) + merit(values > cut) - merit(slice(None)) for cut in np.unique(values)[:-1]}
+    if not depth or max(gains.values(), default=0) < boosting.min_gain:
+        return None
+    cut, steps = max(gains, key=gains.get), np.zeros(len(values))
+    for side in (values <= cut, values > cut):
+        below = tree_on_rows(values[side], residuals[side], curvatures[side], boosting, depth - 1)
+        steps[side] = step(side) if below is None else below
+    return steps
+
+
+def test_lookup_tables_equal_trees_boosted_in_turn_on_the_raw_rows():
+    """Each feature has so few values that binning loses nothing."""
+    draw, boosting = np.random.default_rng(2), Boosting(n_pairs=0, max_cycles=40)
+    features = draw.integers(0, 8, (1500, 3)).astype(float)
+    labels = (draw.logistic(size=1500) < 2 * np.sin(features[:, 0]) + (features[:, 1] > 4)).astype(float)
+    log_odds = np.full(1500, np.log((labels.sum() + 0.5) / (1500 - labels.sum() + 0.5)))
+    for values in [*features.T] * boosting.max_cycles:
+        chances = 1 / (1 + np.exp(-log_odds))
+        if (steps := tree_on_rows(values, labels - chances, chances * (1 - chances), boosting)) is not None:
+            log_odds += boosting.learning_rate * steps
+    found = AdditiveModel.fit(features, labels, boosting).probabilities(features)
+    assert np.ptp(found) > 0.5
+    np.testing.assert_allclose(found, 1 / (1 + np.exp(-log_odds)))
+
+
 def test_a_pair_table_learns_what_no_single_feature_tells():
     features = np.random.default_rng(0).random((6000, 4))
     labels = ((features[:, 1] > 0.5) ^ (features[:, 3] > 0.5)).astype(float)

@@ -1,6 +1,8 @@
+import hashlib
 from collections import Counter
 
 import pytest
+import xxhash
 
 from onwing.llm import queries
 from onwing.llm.sharding import ShardTable, assign_shards, write_shards
@@ -8,6 +10,39 @@ from tests.llm.support import PYTHON_NODES, table, with_clashing_columns
 from tests.support import plan_of
 
 
+def owners_by_turns(n_shards, n_slots):
+    """Each shard in turn walks on from its last slot, by its own step, until it finds a free one."""
+    digests = [int(hashlib.sha256(b"%d" % shard).hexdigest(), 16) for shard in range(n_shards)]
+    places, owners = [(digest >> 128) % n_slots for digest in digests], {}
+    while len(owners) < n_slots:
+        shard = len(owners) % n_shards
+        while places[shard] in owners:
+            places[shard] = (places[shard] + 1 + digests[shard] % 2**128 % (n_slots - 1)) % n_slots
+        owners[places[shard]] = shard
+    return owners
+
+
+def slot_of(doc_id, n_slots):
+    """Spark's hash is signed and has the seed 42, which is also what it gives for null."""
+    hashed = 42 if doc_id is None else xxhash.xxh64_intdigest(doc_id.to_bytes(8, "little", signed=True), seed=42)
+    return int.from_bytes(hashed.to_bytes(8), signed=True) % n_slots
+
+
+def test_the_query_places_documents_as_plain_python_does(spark, medium_dir):
+    owners = owners_by_turns(64, 65_537)
+    found = queries.shard_assignments(spark, medium_dir).select("doc_id", "slot", "shard").collect()
+    slots = [slot_of(row.doc_id, 65_537) for row in found]
+    assert found and [(row.slot, row.shard) for row in found] == [(slot, owners[slot]) for slot in slots]
+
+
+def test_null_keys_repeats_and_clashing_columns_are_written_whole(spark, tmp_path):
+    docs = with_clashing_columns(table(spark, [(1, None), (None, "a"), (None, "a"), (-(2**63), ""), (7, "x" * 10**6)]))
+    write_shards(docs, ShardTable.fill(5, 101), str(tmp_path / "shards"))
+    owners, rows = owners_by_turns(5, 101), docs.collect()
+    expected = [(*row, slot_of(row.doc_id, 101), owners[slot_of(row.doc_id, 101)]) for row in rows]
+    assert Counter(spark.read.parquet(str(tmp_path / "shards")).collect()) == Counter(expected)
+
+
 def test_shards_hold_equally_many_slots():
     sizes = Counter(ShardTable.fill(100).owners)
     assert set(sizes) == set(range(100)) and set(sizes.values()) == {655, 656}
