@@ -65,13 +65,14 @@ def test_hosts_that_lead_to_blocked_ones_are_blocked_unless_trusted_more(spark,
     assert not PYTHON_NODES.search("".join([*stored_plans, plan_of(result)]))
 
 
-def test_scores_solve_the_pagerank_equations_on_a_graph_with_cycles(spark):
+@pytest.mark.parametrize("settings", [Propagation(damping=0.4), Propagation()], ids=["short reach", "standard"])
+def test_scores_solve_the_pagerank_equations_on_a_graph_with_cycles(spark, settings):
     adjacent = (np.random.default_rng(0).random((20, 20)) < 0.2) & ~np.eye(20, dtype=bool)
     links = {f"h{host}": [f"h{target}" for target in np.flatnonzero(row)] for host, row in enumerate(adjacent)}
-    rules, settings = rule_table(spark, ["h0/", "h1/"], ["h2/"]), Propagation(damping=0.4, tolerance=1e-3)
+    rules = rule_table(spark, ["h0/", "h1/"], ["h2/"])
     found = judge_urls(linking_pages(spark, links), rules, propagation=settings).orderBy("page_id").toPandas()
     for scores, matrix, seeds in ((found.trust, adjacent, [0, 1]), (found.distrust, adjacent.T, [2])):
-        shares = 0.4 * matrix / np.maximum(matrix.sum(axis=1, keepdims=True), 1)
+        shares = settings.damping * matrix / np.maximum(matrix.sum(axis=1, keepdims=True), 1)
         exact = np.linalg.solve(np.eye(20) - shares.T, np.isin(range(20), seeds))
         np.testing.assert_allclose(scores, exact, atol=1e-3)
 
