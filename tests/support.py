@@ -133,3 +133,9 @@ def student_t(degrees: int, confidence: float = 0.95) -> float:
         middle = (low + high) / 2
         low, high = (middle, high) if mass(middle) < confidence else (low, middle)
     return math.sqrt(degrees) * math.tan(low) if degrees else math.nan
+
+
+def shuffle_files(spark: SparkSession) -> set[Path]:
+    """The shuffle outputs that a local session has on disk."""
+    folders = spark._jsc.env().blockManager().diskBlockManager().localDirsString()
+    return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}

@@ -5,10 +5,24 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from onwing.models import neighbours
+from onwing.models.base import Trial
+from onwing.models.data import TrainingSet
 from onwing.models.kd_tree import PointIndex
 from onwing.plans import training
 from onwing.schema import KEY_SENSORS
-from tests.support import pandas_readings, read_json, standardise, write_tables
+from onwing.sources import scratch
+from tests.support import (
+    assert_same_rows,
+    column,
+    pandas_readings,
+    plan_of,
+    read_json,
+    shuffle_files,
+    size_limits,
+    standardise,
+    write_tables,
+)
 
 
 def all_distances(data_dir, inputs):
@@ -86,3 +100,24 @@ def test_grid_search_equals_a_brute_force_cross_validation(spark, odd_dir, tmp_p
             own.append(np.mean((np.average(labels[nearest], 1, weights) - labels[tested]) ** 2))
     np.testing.assert_allclose(grid.cv_mse, np.mean(list(errors.values()), axis=1))
     assert read_json(tmp_path / "model/model.json")["settings"]["k"] == grid.k.iloc[0]
+
+
+def scattered_rows(spark):
+    inputs = [f"xxhash64(id, {number}) / 1e19 AS x{number}" for number in range(8)]
+    return spark.range(100).selectExpr("id AS reading_id", "int(id % 2) AS fold_no", "id % 9 AS rul", *inputs)
+
+
+def test_queries_near_every_cell_visit_them_in_waves_that_leave_no_shuffle_files(spark, monkeypatch):
+    rows = scattered_rows(spark).selectExpr("reading_id", "rul", "array(x0, x1, x2, x3, x4, x5, x6, x7) AS inputs")
+    waves, plan_waves = [], neighbours._waves_of_cells
+    monkeypatch.setattr(neighbours, "_GROUPS_PER_WAVE", 1)
+    monkeypatch.setattr(neighbours, "_waves_of_cells", lambda found: waves.extend(plan_waves(found)) or waves)
+    with size_limits(spark, task_rows=20, broadcast_rows=3):
+        found = column(neighbours.nearest_neighbours(rows, rows, 5), "neighbours")
+    points = np.array(column(rows, "inputs"))
+    nearest = ((points[:, None] - points) ** 2).sum(axis=2).argsort(axis=1)[:, :5]
+    assert len(waves) > 1 and [[one.reading_id for one in own] for own in found] == nearest.tolist()
+
+    before = shuffle_files(spark)
+    stored = scratch.union_of_waves([5, 6], lambda size: spark.range(size).repartition(3))
+    assert shuffle_files(spark) <= before and stored.count() == 11
