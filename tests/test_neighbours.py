@@ -121,3 +121,15 @@ def test_queries_near_every_cell_visit_them_in_waves_that_leave_no_shuffle_files
     before = shuffle_files(spark)
     stored = scratch.union_of_waves([5, 6], lambda size: spark.range(size).repartition(3))
     assert shuffle_files(spark) <= before and stored.count() == 11
+
+
+def test_folds_of_several_shards_keep_only_their_estimates(spark):
+    rows, settings = scattered_rows(spark), neighbours.NearestNeighbours(3)
+    with TrainingSet(rows, rows.columns[3:]) as data:
+        expected = settings.estimate_trials(data, [Trial(settings, 1)]).toArrow()
+    with size_limits(spark, task_rows=10, broadcast_rows=3):
+        sharded = TrainingSet(rows, rows.columns[3:])
+    with sharded:
+        estimates = settings.estimate_trials(sharded, [Trial(settings, 1)])
+    assert "Exchange" not in plan_of(estimates)
+    assert_same_rows(estimates, expected)
