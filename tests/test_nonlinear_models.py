@@ -422,3 +422,11 @@ def test_feature_importance(spark, odd_dir, tmp_path):
     assert forest.importance["fan_speed_demand_pct"] == forest.importance.min() == 0
     assert forest.sort_values("rank_no").importance.is_monotonic_decreasing
     assert read_json(tmp_path / "feature_importance.json")["random_forest"] == forest.importance.to_dict()
+
+
+@pytest.mark.parametrize("settings", [RandomForest(3, 4), ExtraTrees(3, 4)], ids=["forest", "extra trees"])
+def test_a_shallow_forest_of_several_shards_moves_no_row(data, sharded, settings):
+    one, several = (settings.fit(source).predictor for source in (data, sharded))
+    assert several.branches.count() == 0 < one.branches.count()
+    np.testing.assert_allclose(*[grown.ensemble.predict_array(scaled_inputs(data)) for grown in (one, several)])
+    np.testing.assert_allclose(*[grown.importances(len(NAMES)) for grown in (one, several)])
