@@ -89,3 +89,15 @@ def test_neighbouring_doubles_are_parted():
     nodes = OpenNodes(InOneTask(members), lambda own: [own], 1, 1)
     for found in (cuts.best_cuts(nodes, np.zeros((1, 1), int), None), cuts.random_cuts(nodes, np.array([[0.99]]))):
         assert (x[0] > found.threshold).tolist() == [False, True] and found.gain == 0.5
+
+
+@pytest.mark.parametrize("kind", [np.uint8, float])
+def test_random_cuts_of_sorted_runs_equal_those_of_scattered_rows(monkeypatch, kind):
+    random = np.random.default_rng(1)
+    columns = cuts.Columns(random.uniform(0, 256, (3, 900)).astype(kind))
+    members = cuts.Members(columns, np.arange(900), random.integers(0, 5, 900), 1 + 1j * random.integers(0, 99, 900))
+    nodes, shares = cuts.OpenNodes(cuts.InOneTask(members), lambda own: [own], 5, 1), random.random((3, 5))
+    assert cuts._in_runs(members)
+    in_runs = cuts.random_cuts(nodes, shares)
+    monkeypatch.setattr(cuts, "_ROWS_PER_RUN", 1000)
+    np.testing.assert_array_equal(in_runs, cuts.random_cuts(nodes, shares))
