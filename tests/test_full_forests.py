@@ -3,12 +3,14 @@
 import numpy as np
 import pytest
 
+from onwing import cluster
 from onwing.models import forest, grown_forest
 from onwing.models.base import Trial
 from onwing.models.catalog import load_model
 from onwing.models.data import TrainingSet
 from onwing.models.forest import ExtraTrees, RandomForest
 from onwing.plans import training
+from onwing.sources import scratch
 from tests.support import column, pandas_readings, ridge_predictions, rmse, size_limits, standardise
 
 INPUTS = ["a", "b", "c"]
@@ -76,3 +78,21 @@ def test_full_forests_reproduce_their_training_rows_and_generalise(spark, medium
             assert rmse((own.predicted_rul - own.rul)[part]) < share * rmse((least_squares - own.rul)[part])
     identical = train.rul.groupby([point.tobytes() for point in standardise(train, train)]).transform("mean")
     np.testing.assert_allclose(by_model["extra_trees"].predicted_rul[train.index], identical, atol=1e-6)
+
+
+def test_a_deep_forest_is_grown_and_scored_a_few_trees_at_a_time(spark, rows, monkeypatch):
+    settings, steps, materialize_step = ExtraTrees(3, None, n_bins=None), [], scratch.materialize_step
+    with TrainingSet(rows, INPUTS, standardise=False) as data:
+        expected = column(settings.fit(data).transform(rows), "predicted_rul")
+
+    monkeypatch.setattr(forest, "_THICKET_ROWS", 400)
+    monkeypatch.setattr(forest, "_COPIES_PER_WAVE", 1)
+    monkeypatch.setattr(grown_forest, "_TREES_PER_WAVE", 1)
+    monkeypatch.setattr(cluster, "task_slots", lambda _: 1)
+    monkeypatch.setattr(scratch, "materialize_step", lambda df: steps.append(df) or materialize_step(df))
+    with size_limits(spark, task_rows=100, broadcast_rows=3, model_nodes=800):
+        with TrainingSet(rows, INPUTS, standardise=False) as data:
+            model = settings.fit(data)
+        n_growing = len(steps)
+        np.testing.assert_allclose(column(model.transform(rows), "predicted_rul"), expected)
+    assert n_growing > 1 and len(steps) - n_growing > 1
