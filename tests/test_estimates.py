@@ -4,10 +4,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from onwing.operators import relevance
+from onwing.operators import peer_distances, relevance
 from onwing.plans import evaluation, exploration, preprocessing
 from onwing.plans.shared_sql import HEALTH_CODE, PAIRS
-from tests.support import pandas_readings, run_sql
+from tests.support import assert_same_rows, pandas_readings, run_sql, size_limits
 
 
 def assert_within_rank_error(estimate, values, level):
@@ -110,3 +110,15 @@ def test_neighbour_mutual_information_ranks_every_candidate(spark, small_dir):
     information = scores.mutual_info
     assert information["cycle_percentage"] > 0.4 > 0.05 > information["fan_stall_margin_trend"]
     assert information["fan_speed_demand_pct"] == 0
+
+
+def test_only_points_at_the_ends_of_stretches_become_rows(spark, monkeypatch):
+    rows = spark.range(6000).selectExpr("id AS reading_id", "id % 5 AS rul", "id % 5 + sin(id) AS a", "id % 3 AS b")
+    whole = relevance.neighbour_mutual_information(rows, ["a", "b"]).toArrow()
+    sizes, open_radii = [], peer_distances._open_radii
+    monkeypatch.setattr(peer_distances, "_open_radii", lambda rim, k: sizes.append(rim.count()) or open_radii(rim, k))
+    monkeypatch.setattr(relevance, "_FEWEST_FEATURES_TOGETHER", 1)
+    monkeypatch.setattr(relevance, "_POINTS_TOGETHER", 1)
+    with size_limits(spark, task_rows=100, broadcast_rows=1000):
+        assert_same_rows(relevance.neighbour_mutual_information(rows, ["a", "b"]), whole, tolerance=1e-12)
+    assert len(sizes) == 2 and max(sizes) < 300
