@@ -96,3 +96,15 @@ def test_collecting_more_than_expected_is_an_error(spark):
 def test_the_latest_row_wins_whole_with_its_nulls(spark):
     notes = spark.createDataFrame([(1, 1, "old"), (1, 2, None), (1, None, "undated")], "key int, at int, note string")
     assert latest_per_key(notes, ["key"], ["at"]).collect() == [(1, 2, None)]
+
+
+def test_a_long_but_light_lookup_leaves_the_rows_where_they_are(spark, monkeypatch):
+    summary = spark.range(150_000).selectExpr("id AS key", "id % 3 AS tag")
+    rows = spark.range(0, 300_000, 10).selectExpr("id AS key")
+    light = Lookup.of_growing(summary)
+    joined = light.attach_to(rows, ["key"], "left")
+    assert light.local is None and "BroadcastHashJoin" in plan_of(joined) and "hashpartitioning" not in plan_of(joined)
+    monkeypatch.setattr("onwing.cluster._MOST_BROADCAST_BYTES", 1 << 20)
+    heavy = Lookup.of_growing(summary)
+    assert light.is_light and not heavy.is_light
+    assert_same_rows(joined, heavy.attach_to(rows, ["key"], "left").toArrow())
