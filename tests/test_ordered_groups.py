@@ -108,3 +108,11 @@ def test_a_long_but_light_lookup_leaves_the_rows_where_they_are(spark, monkeypat
     heavy = Lookup.of_growing(summary)
     assert light.is_light and not heavy.is_light
     assert_same_rows(joined, heavy.attach_to(rows, ["key"], "left").toArrow())
+
+
+def test_a_shuffled_lookup_is_joined_once_for_all_passes(spark, tight_limits):
+    lookup = Lookup.of_growing(spark.range(9).selectExpr("id AS key", "id % 3 AS tag"))
+    rows = spark.range(30).selectExpr("id", "id % 10 AS key")
+    joined = lookup.attach_for_passes(rows, ["key"])
+    assert "Join" not in plan_of(joined)
+    assert_same_rows(joined, rows.join(lookup.table, "key").toArrow())
