@@ -10,7 +10,7 @@ from onwing.operators.splitting import SplitSettings
 from onwing.plans import splits
 from onwing.sources import split_files
 from onwing.sources.tables import read_readings
-from tests.support import column, pandas_readings, read_csv_folder, read_json, write_tables
+from tests.support import column, pandas_readings, plan_of, read_csv_folder, read_json, write_tables
 
 
 @given(st.lists(st.integers(0, 10**12), min_size=1, max_size=18), st.fractions(0, 1))
@@ -131,3 +131,12 @@ def test_lifecycle_strata_fall_back_to_label_bins_without_cycles(spark):
     readings = spark.range(5).selectExpr("id AS reading_id", "1 AS engine_id", "id AS flight_cycle_number", "id AS rul")
     assert column(splitting.lifecycle_strata(readings), "stratum") == [None, "Early", "Mid_Early", "Mid_Late", "Late"]
     assert column(splitting.lifecycle_strata(readings.drop("flight_cycle_number")), "stratum") == list("01234")
+
+
+def test_lists_too_long_to_broadcast_are_not_joined_again_by_every_pass(spark, tight_limits):
+    readings = spark.range(40).selectExpr("id AS reading_id", "id % 10 AS engine_id")
+    lists = spark.range(6).selectExpr("id AS engine_id", "'test' AS split_name")
+    parts = [*splitting.hold_out(readings, lists), splitting.with_split(readings, lists)]
+    parts.append(splitting.with_strictest_split(readings, lists))
+    assert [part.count() for part in parts] == [16, 24, 24, 40]
+    assert not any("Join" in plan_of(part) for part in parts)
