@@ -2,7 +2,7 @@
 
 import pytest
 
-from onwing.sources import files, run_archive, split_files
+from onwing.sources import files, run_archive, split_files, tables
 from onwing.sources.tables import read_telemetry
 
 
@@ -69,3 +69,13 @@ def test_only_whole_documents_count_and_a_repeated_key_spoils_nothing(spark):
     trained = run_archive.training_results(archive).select("run_id", "model_name", "train_rmse")
     evaluated = run_archive.evaluation_results(archive).select("run_id", "model_name", "rmse")
     assert sorted(trained.union(evaluated).collect()) == [(0, "good", 1), (0, "odd", 2), (5, "good", 1), (5, "odd", 2)]
+
+
+def test_sensors_are_only_counted_and_words_read_as_a_plain_cast_reads_them(spark):
+    cells = ["ERR", "7", " 1e3", "-.5", "NaN", "inf", "Infinity", "none", "", "é", "true", None]
+    texts = spark.createDataFrame([(cell, cell) for cell in cells], "probe string, other string")
+    guarded, plain = zip(*texts.selectExpr(tables._as_double("probe"), "try_cast(probe AS double)").collect())
+    assert str(guarded) == str(plain)
+    found = tables._survey(texts, texts.columns, {"probe"})
+    assert found["probe"][:3] == found["other"][:3] == (12, 10, 6)
+    assert (found["probe"].n_integers, found["other"].n_integers) == (0, 2)
