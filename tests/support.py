@@ -8,6 +8,7 @@ import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 import numpy as np
@@ -20,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from onwing import cluster
 from onwing.schema import MODEL_INPUTS, TABLE_SCHEMAS
+from onwing.sources import scratch
 
 
 def write_rows(path: Path, table: str, rows: Sequence[dict]) -> None:
@@ -139,3 +141,9 @@ def shuffle_files(spark: SparkSession) -> set[Path]:
     """The shuffle outputs that a local session has on disk."""
     folders = spark._jsc.env().blockManager().diskBlockManager().localDirsString()
     return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
+
+
+def checkpoint_files(spark: SparkSession) -> set[Path]:
+    """The checkpointed partitions that a local session has on disk."""
+    scratch.shared_folder(spark)
+    return set(Path(urlparse(spark.sparkContext.getCheckpointDir()).path).rglob("part-*"))
