@@ -101,3 +101,8 @@ def test_random_cuts_of_sorted_runs_equal_those_of_scattered_rows(monkeypatch, k
     in_runs = cuts.random_cuts(nodes, shares)
     monkeypatch.setattr(cuts, "_ROWS_PER_RUN", 1000)
     np.testing.assert_array_equal(in_runs, cuts.random_cuts(nodes, shares))
+
+
+def test_few_ranges_are_divided_finely_enough_to_save_passes():
+    search(holder := InPieces(made_up_members(1, n_rows=100_000)))
+    assert holder.n_passes <= 3
