@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +22,7 @@ from onwing.plans import training
 from onwing.plans.preprocessing import PREPROCESSOR_FILE
 from onwing.schema import CYCLE, ENGINE, LABEL, MODEL, PREDICTION, ROW_ID, SPLIT
 from onwing.sources import files, tables
-from onwing.sources.scratch import materialize, output_folder
+from onwing.sources.scratch import materialize, output_folder, short_lived_checkpoints
 
 logger = logging.getLogger(__name__)
 
@@ -102,13 +102,14 @@ class _Stages:
 
     def preprocess(self) -> None:
         """Fit on the training engines only, and write all readings to ``processed``."""
-        splits = self.read("splits")
+        readings, splits = self.readings, self.read("splits")
         preprocessor = Preprocessor(self.settings.preprocessing)
-        candidates = preprocessor.candidates(self.readings)
-        known = splitting.with_split(candidates.rows, splits.where(F.col(SPLIT) == TRAIN))
-        preprocessor.fit_candidates(replace(candidates, rows=known)).save(self.spark, self.path(PREPROCESSOR_FILE))
-        processed = splitting.with_split(preprocessor.transform_candidates(candidates), splits)
-        tables.write_parquet(processed, self.folder, "processed")
+        with short_lived_checkpoints():
+            known = splitting.with_split(readings, splits.where(F.col(SPLIT) == TRAIN))
+            preprocessor.fit(known).save(self.spark, self.path(PREPROCESSOR_FILE))
+        with short_lived_checkpoints():
+            processed = splitting.with_split(preprocessor.transform(readings), splits)
+            tables.write_parquet(processed, self.folder, "processed")
 
     def train(self) -> None:
         """Save every model, and as ``best_model`` the one with the lowest validation error."""
