@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -76,11 +75,11 @@ def causal_preprocess(spark: SparkSession, data_dir: str, output_dir: str | None
     ``preprocessor.json``. So no held-out label, and no later held-out reading, changes any feature.
     """
     preprocessor = Preprocessor(PreprocessSettings(causal=True))
-    candidates = preprocessor.candidates(read_readings(spark, data_dir))
-    known, _ = splitting.hold_out(candidates.rows, read_table(spark, data_dir, "split_lists"))
+    readings = read_readings(spark, data_dir)
+    known, _ = splitting.hold_out(readings, read_table(spark, data_dir, "split_lists"))
     path = files.join(output_folder(spark, output_dir, "causal_preprocess"), PREPROCESSOR_FILE)
-    preprocessor.fit_candidates(replace(candidates, rows=known)).save(spark, path)
-    return _numbered_features(preprocessor.transform_candidates(candidates))
+    preprocessor.fit(known).save(spark, path)
+    return _numbered_features(preprocessor.transform(readings))
 
 
 def apply_preprocessor(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
