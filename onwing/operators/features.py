@@ -197,9 +197,13 @@ def with_baselines(history: OrderedGroups, sensors: Sequence[str] = KEY_SENSORS)
     return history.overall(moments | extremes).assign(exact).assign(deviations).drop(*extremes)
 
 
-def with_life_fraction(history: OrderedGroups) -> OrderedGroups:
-    """Add ``engine_max_cycle`` and ``cycle_percentage``, the fraction of the observed life passed."""
-    with_maximum = history.overall({"engine_max_cycle": f"max({CYCLE})"})
+def with_life_fraction(history: OrderedGroups, for_passes: bool = False) -> OrderedGroups:
+    """Add ``engine_max_cycle`` and ``cycle_percentage``, the fraction of the observed life passed.
+
+    ``for_passes`` suits a history that gets no other window and is read many times.
+    """
+    overall = history.overall_for_passes if for_passes else history.overall
+    with_maximum = overall({"engine_max_cycle": f"max({CYCLE})"})
     return with_maximum.assign({"cycle_percentage": f"try_divide({CYCLE}, engine_max_cycle)"})
 
 
