@@ -106,7 +106,7 @@ def repeated_readings(readings: DataFrame) -> DataFrame:
     # The hash only picks the few rows that are worth shuffling whole; equality is decided by the columns themselves.
     hashed = readings.withColumn("_content_hash", key_hash(content))
     seen_twice = Lookup.of_growing(hashed.groupBy("_content_hash").count().where("count > 1").drop("count"))
-    suspects = materialize(seen_twice.attach_to(hashed, ["_content_hash"], "left_semi"))
+    suspects = materialize(seen_twice.screen(hashed, "_content_hash"))
     copies = OrderedGroups.of(suspects, ["_content_hash", *content], [ROW_ID]).running(
         {"first_reading_id": (Running.MIN, ROW_ID), "copy_no": (Running.COUNT, None)}
     )
