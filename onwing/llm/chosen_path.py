@@ -81,16 +81,18 @@ def candidate_links(sets: Stored, forest: Forest, work: Workspace) -> DataFrame:
     in_roots = signatures.withColumn("node", F.expr(f"explode(sequence(1L, {forest.trees(sets.n_rows)}L))"))
     shared = _shared_nodes(_descend(in_roots, forest), work)
     # Most sets are alone in all their nodes by now, and their signatures are not needed again.
-    accompanied = work.store(shared.select("set_id").distinct())
-    signatures = work.store(signatures.join(accompanied.join_side, "set_id", "semi")).table
+    signatures = _signatures_of(shared, signatures, work)
 
     is_leaf = F.col("size") <= forest.leaf_size
     leaves, large, dense = [shared.where(is_leaf)], shared.where(~is_leaf), []
     for _ in range(forest.passes(sets.n_rows) - 1):
-        if large.isEmpty() or not (sparse := work.store(_sparse_nodes(large, signatures, forest, work))).n_rows:
+        if large.isEmpty():
+            break
+        in_large = _signatures_of(large, signatures, work)
+        if not (sparse := work.store(_sparse_nodes(large, in_large, forest, work))).n_rows:
             break
         dense.append(sparse.attach_to(large, "node", ["set_id"], "anti"))
-        branching = sparse.attach_to(large, "node", ["set_id"], "semi").join(signatures, "set_id")
+        branching = sparse.attach_to(large, "node", ["set_id"], "semi").join(in_large, "set_id")
         shared = _shared_nodes(_descend(branching, forest), work)
         leaves.append(shared.where(is_leaf))
         large = shared.where(~is_leaf)
@@ -113,10 +115,22 @@ def _descend(placed: DataFrame, forest: Forest) -> DataFrame:
     return placed.select("node", "set_id")
 
 
+def _signatures_of(members: DataFrame, signatures: DataFrame, work: Workspace) -> DataFrame:
+    """The signatures of some nodes' members, stored apart so that later joins shuffle no others."""
+    wanted = work.store(members.select("set_id").distinct())
+    return work.store(signatures.join(wanted.join_side, "set_id", "semi")).table
+
+
 def _shared_nodes(members: DataFrame, work: Workspace) -> DataFrame:
-    """The members of the nodes that have several, each with its node's ``size`` and smallest set as ``leader``."""
-    sizes = members.groupBy("node").agg(F.count("*").alias("size"), F.min("set_id").alias("leader"))
-    return work.store(work.store(sizes.where("size > 1")).attach_to(members, "node", ["set_id"])).table
+    """The members of the nodes that have several, each with its node's ``size`` and smallest set as ``leader``.
+
+    Most of these nodes hold just their smallest and their largest set, so only the others are joined to their members.
+    """
+    ends = F.min("set_id").alias("leader"), F.max("set_id").alias("largest")
+    nodes = work.store(members.groupBy("node").agg(F.count("*").alias("size"), *ends).where("size > 1")).table
+    pairs = nodes.where("size = 2").selectExpr("node", "explode(array(leader, largest)) AS set_id", "size", "leader")
+    crowds = work.store(nodes.where("size > 2").drop("largest"))
+    return work.store(crowds.attach_to(members, "node", ["set_id"]).unionByName(pairs)).table
 
 
 def _sparse_nodes(large: DataFrame, signatures: DataFrame, forest: Forest, work: Workspace) -> DataFrame:

@@ -6,7 +6,7 @@
    their first tiles, so that a text travels once however many trees propose it.
 
 As long as the candidates' ids can be broadcast, only their texts are shuffled; beyond that, all texts are, once.
-Shingles and sets are identified by 64-bit hashes.
+A step's shuffle files are freed as soon as its result is stored. Shingles and sets are identified by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from onwing.llm import chosen_path, shingles, texts, union_find
 from onwing.llm.documents import DOCUMENT, apply_findings, identity
 from onwing.llm.workspace import Stored, Workspace, retain
+from onwing.sources.scratch import short_lived_shuffles
 
 
 @dataclass(frozen=True)
@@ -105,7 +106,7 @@ def _uncut_versions(keyed: DataFrame, originals: DataFrame) -> DataFrame:
     """The original ``text`` of each ``document`` that differs from it."""
     named = originals.selectExpr(f"{DOCUMENT}.id", f"{DOCUMENT}.text_hash", "text")
     hashes = named.groupBy("id").agg(F.min("text_hash").alias("uncut_hash"), F.max("text_hash").alias("other_hash"))
-    with Workspace(keyed.sparkSession) as work:
+    with Workspace(keyed.sparkSession) as work, short_lived_shuffles(keyed.sparkSession):
         unambiguous = work.store(hashes.where("uncut_hash = other_hash").drop("other_hash"))
         paired = unambiguous.attach_to(keyed.select(DOCUMENT, f"{DOCUMENT}.id"), "id", [DOCUMENT])
         changed = retain(paired.where(f"{DOCUMENT}.text_hash != uncut_hash").select("id", DOCUMENT).distinct())
@@ -119,10 +120,11 @@ def _with_keepers(keyed: DataFrame, similarity: DocumentSimilarity) -> DataFrame
         partial(shingles.sketch, shingle_words=similarity.shingle_words, n_tokens=similarity.n_tokens),
         "struct<n_shingles:bigint,set_id:bigint,tokens:array<smallint>>",
     )
-    with Workspace(keyed.sparkSession) as work:
+    with Workspace(keyed.sparkSession) as work, short_lived_shuffles(keyed.sparkSession):
         rows = work.store(keyed.select(DOCUMENT, sketch("text").alias("sketch")).select(DOCUMENT, "sketch.*")).table
         by_set = rows.where("n_shingles > 0").groupBy("set_id")
-        sets = work.store(by_set.agg(F.min(DOCUMENT).alias(DOCUMENT), F.first("tokens").alias("tokens")))
+        has_copies = F.expr("count(*) > 1 AS has_copies")
+        sets = work.store(by_set.agg(F.min(DOCUMENT).alias(DOCUMENT), F.first("tokens").alias("tokens"), has_copies))
         proposals = work.store(chosen_path.candidate_links(sets, similarity, work)).table
         groups = union_find.connected_components(proposals, work)
         roots = _confirmed_components(_candidate_texts(keyed, sets, groups, work), proposals, similarity, work)
@@ -136,10 +138,15 @@ def _with_keepers(keyed: DataFrame, similarity: DocumentSimilarity) -> DataFrame
 
 
 def _candidate_texts(keyed: DataFrame, sets: Stored, groups: Stored, work: Workspace) -> DataFrame:
-    """(``set_id``, ``group``, ``text``) for one document of each set that has candidates."""
+    """(``set_id``, ``group``, ``text``) for one document of each set that has candidates.
+
+    Only the document of a set with copies can be a repeated row, so the other texts are stored without a shuffle.
+    """
     members = groups.table.selectExpr("explode(array(node, root)) AS set_id", "root AS group").distinct()
-    wanted = work.store(members.join(sets.table.select("set_id", DOCUMENT), "set_id"))
-    return work.store(keyed.join(wanted.join_side, DOCUMENT).drop(DOCUMENT).distinct()).table
+    wanted = work.store(members.join(sets.table.drop("tokens"), "set_id"))
+    found = keyed.join(wanted.join_side, DOCUMENT)
+    single, copied = (found.where(own).select("set_id", "group", "text") for own in ("NOT has_copies", "has_copies"))
+    return work.store(single.union(copied.distinct())).table
 
 
 def _confirmed_components(
